@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 PADDING = "".join(map(chr, range(0x21)))
 
 # The number formats that are accepted. A bare cast would also take "1e0", "NaN", ".5" and "3d".
-INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
-DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
+INTEGER_PATTERN = r"[+-]?[0-9]+"
+DECIMAL_PATTERN = r"[+-]?[0-9]+(?:\.[0-9]+)?"
 
 
 def literal_pattern(text: Column) -> Column:
@@ -16,16 +16,21 @@ def literal_pattern(text: Column) -> Column:
     return F.regexp_replace(text, r"[\\.\[\]{}()*+?^$|]", r"\\$0")
 
 
-def trimmed_field(fields: Column, index: int) -> Column:
-    """The field at a zero-based index without its padding; null if the line is too short."""
-    return F.btrim(F.get(fields, index), F.lit(PADDING))
+def trim_field(field: Column) -> Column:
+    """A field without its padding."""
+    return F.btrim(field, F.lit(PADDING))
 
 
 def parse_integer(field: Column) -> Column:
-    """Optionally signed ASCII digits as a 64-bit integer; null for anything else."""
-    return F.when(field.rlike(INTEGER_PATTERN), field.try_cast("long"))
+    """Optionally signed and padded ASCII digits as a 64-bit integer; null for anything else."""
+    return _parse(field, INTEGER_PATTERN, "long")
 
 
 def parse_decimal(field: Column) -> Column:
-    """Optionally signed ASCII digits with an optional fraction; null for anything else."""
-    return F.when(field.rlike(DECIMAL_PATTERN), field.try_cast("double"))
+    """Optionally signed and padded ASCII digits with an optional fraction; null for anything else."""
+    return _parse(field, DECIMAL_PATTERN, "double")
+
+
+def _parse(field: Column, pattern: str, data_type: str) -> Column:
+    # The cast skips padding by itself, much faster than trimming first would.
+    return F.when(field.rlike(rf"\A[\x00-\x20]*{pattern}[\x00-\x20]*\z"), field.try_cast(data_type))

@@ -18,11 +18,14 @@ from kindred.plans.joins import skew_join, union_all
 from kindred.plans.ranking import Order, number_rows, top_n
 from kindred.plans.scratch import materialize
 
-# Everyone reads the first positions, so this many are broadcast. Deeper ones go through a shuffle.
-BROADCAST_POSITIONS = 32_768
+# Positions are joined in chunks of this many, which takes one lookup per chunk instead of one per item.
+CHUNK = 32
 
-# A user who reads further than this has the positions spread over several tasks.
-POSITIONS_PER_ROW = 1_024
+# Everyone reads the first chunks, so this many per lane are broadcast. Deeper ones go through a shuffle.
+BROADCAST_CHUNKS = 2_048
+
+# A user who reads more chunks than this has them spread over several tasks.
+CHUNKS_PER_ROW = 128
 
 # How much deeper a user may go in one round. A better last place often saves the rest of the way.
 DEEPENING = 16
@@ -40,7 +43,7 @@ class RankedCatalogue:
     whole ranges of items tie for them and are then ordered by id.
     """
 
-    lanes: DataFrame
+    chunks: DataFrame
     pages: DataFrame
     traits: tuple[float, float, float]
     size: int
@@ -57,7 +60,7 @@ class RankedCatalogue:
         numbered, n_rows = number_rows(stacked.orderBy("lane", F.desc("merit"), "item_id"))
         size = n_rows // len(traits)
         lanes = numbered.withColumn("position", F.expr(f"position - lane * {size}L"))
-        return cls(lanes.select("lane", "position", *items.columns), _page_ceilings(lanes), traits, size)
+        return cls(_chunked(lanes, items.columns, ["lane"]), _page_ceilings(lanes), traits, size)
 
     def best_unseen(self, users: DataFrame, seen: DataFrame, score: Column, n: int) -> DataFrame:
         """`user_id`, `item_id`, rounded `score` and `rank` of each user's best `n` items that are not `seen`.
@@ -75,7 +78,7 @@ class RankedCatalogue:
         finished = []
         while True:
             scored = (
-                _read_positions(pending, self.lanes, self.size, ["lane"])
+                _read_positions(pending, self.chunks, self.size)
                 .withColumn("score", round_score(score))
                 .where("last_score IS NULL OR score >= last_score")
             )
@@ -114,7 +117,7 @@ def first_unseen(users: DataFrame, items: DataFrame, order: Order, seen: DataFra
     `users` has `user_id` and `n_seen`, which is no less than their number of seen items.
     """
     numbered, size = number_rows(items.orderBy(*order))
-    offered = _read_positions(users.selectExpr("*", f"n_seen + {n} AS depth"), numbered, size)
+    offered = _read_positions(users.selectExpr("*", f"n_seen + {n} AS depth"), _chunked(numbered, items.columns), size)
     firsts = top_n(_without_seen(offered, seen), ["user_id"], ["position"], n)
     return firsts.select(*users.columns, *items.columns)
 
@@ -139,21 +142,28 @@ def _page_ceilings(lanes: DataFrame) -> DataFrame:
     )
 
 
-def _read_positions(users: DataFrame, numbered: DataFrame, size: int, keys: Sequence[str] = ()) -> DataFrame:
+def _chunked(numbered: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    chunks = numbered.groupBy(*keys, F.expr(f"position DIV {CHUNK} AS chunk"))
+    return chunks.agg(F.collect_list(F.struct("position", *columns)).alias("items"))
+
+
+def _read_positions(users: DataFrame, chunks: DataFrame, size: int) -> DataFrame:
     """Each user with each item above their `depth`."""
-    end = f"least(depth, {max(size, 1)}L)"
-    positions = (
-        users.selectExpr("*", f"explode(sequence(0L, {end} - 1, {POSITIONS_PER_ROW}L)) AS start")
+    last = f"(least(depth, {max(size, 1)}L) - 1) DIV {CHUNK}"
+    wanted = (
+        users.selectExpr("*", f"explode(sequence(0L, {last}, {CHUNKS_PER_ROW}L)) AS start")
         .repartition(int(users.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id", "start")
-        .selectExpr("*", f"explode(sequence(start, least(start + {POSITIONS_PER_ROW}, {end}) - 1)) AS position")
+        .selectExpr("*", f"explode(sequence(start, least(start + {CHUNKS_PER_ROW - 1}, {last}))) AS chunk")
     )
-    keys, is_near = [*keys, "position"], f"position < {BROADCAST_POSITIONS}"
-    near = positions.join(F.broadcast(numbered.where(is_near)), keys)
-    if size <= BROADCAST_POSITIONS:
-        return near
-    far = positions.where(f"depth > {BROADCAST_POSITIONS} AND NOT {is_near}")
-    return near.unionByName(skew_join(far, numbered, keys))
+    keys, is_near = chunks.drop("items").columns, f"chunk < {BROADCAST_CHUNKS}"
+    found = wanted.join(F.broadcast(chunks.where(is_near)), keys)
+    if size > BROADCAST_CHUNKS * CHUNK:
+        far = wanted.where(f"depth > {BROADCAST_CHUNKS * CHUNK} AND NOT {is_near}")
+        found = found.unionByName(skew_join(far, chunks.hint("merge"), keys))
+    return found.select(*users.columns, F.inline("items")).where("position < depth")
 
 
 def _without_seen(candidates: DataFrame, seen: DataFrame) -> DataFrame:
-    return candidates.join(seen.select(PAIR).distinct(), PAIR, "left_anti")
+    # An anti join would be pushed into both branches of a union, and sort `seen` twice.
+    marked = candidates.join(seen.select(PAIR).distinct().selectExpr("*", "true AS is_seen"), PAIR, "left")
+    return marked.where("is_seen IS NULL").drop("is_seen")

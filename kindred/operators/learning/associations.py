@@ -5,6 +5,7 @@ movies they are likely to pick in the first place.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ from kindred.functions.scale import FIVE_STARS, Scale
 from kindred.operators.catalogue import first_unseen
 from kindred.operators.ratings import PAIR
 from kindred.operators.recommend import LIST_LENGTH, as_lists, titled_items
+from kindred.operators.similarity import kernels
 from kindred.operators.similarity.neighbors import best_matches
+from kindred.operators.similarity.offers import SCORED_ITEM_SCHEMA, VETO, offer_tiles
 from kindred.operators.similarity.tiles import Tiles
 from kindred.plans.joins import skew_join, union_all
 from kindred.plans.ranking import top_n
@@ -65,12 +68,19 @@ class AssociationModel:
         Items that nothing leads to score below 0, the most rated first, and fill up short lists.
         """
         order = [F.desc("score"), "item_id"]
-        scores = (
-            skew_join(pairs, self.associations, "item_id")
-            .groupBy("user_id", F.expr("next_item_id AS item_id"))
-            .agg(round_score(F.sum("strength")).alias("score"))
-        )
-        associated = materialize(top_n(scores.join(pairs, PAIR, "left_anti"), ["user_id"], order, n))
+        sizes = pairs.groupBy("user_id").agg(F.expr("count(*) AS n_items"))
+        links = skew_join(pairs, sizes, "user_id").selectExpr("user_id", "item_id AS via", "1D AS weight", "n_items")
+        offers = self.associations.selectExpr("item_id AS via", "next_item_id AS item_id", "strength AS weight")
+        tiles = offer_tiles(links, offers.union(self.items.selectExpr("item_id", "item_id", VETO)), size="n_items")
+        scores = tiles.run(partial(kernels.best_weighted_sums, n=n), SCORED_ITEM_SCHEMA)
+        if tiles.has_wide_users:
+            sums = (
+                skew_join(tiles.wide, self.associations, "item_id")
+                .groupBy("user_id", F.expr("next_item_id AS item_id"))
+                .agg(round_score(F.sum("strength")).alias("score"))
+            )
+            scores = scores.unionByName(sums.join(tiles.wide, PAIR, "left_anti"))
+        associated = materialize(top_n(scores, ["user_id"], order, n))
 
         unfilled = skew_join(
             pairs.select(PAIR).union(associated.select(PAIR)), associated.where(f"rank = {n}"), "user_id", "left_anti"

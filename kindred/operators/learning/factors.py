@@ -21,7 +21,7 @@ RATINGS_PER_BLOCK = 5_000_000
 
 @dataclass(frozen=True)
 class FactorSettings:
-    rank: int = 6
+    rank: int = 4
     iterations: int = 8
     regularization: float = 0.15
     # A bias is shrunk as if there were this many more ratings without one.

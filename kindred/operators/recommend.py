@@ -1,6 +1,7 @@
 """Top-n recommendation lists: `user_id`, `rank`, `item_id`, `title` and the rounded `prediction`."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from kindred.operators.baseline import BaselineModel
 from kindred.operators.catalogue import RankedCatalogue, first_unseen
 from kindred.operators.predictors import DEFAULT_K_WITH_SELF, TrainingSet, predict_by_k
 from kindred.operators.ratings import PAIR
-from kindred.operators.similarity.neighbors import best_matches
-from kindred.operators.similarity.tiles import Tiles
+from kindred.operators.similarity import kernels
+from kindred.operators.similarity.neighbors import other_neighbors_with_self
+from kindred.operators.similarity.offers import SCORED_ITEM_SCHEMA, VETO, offer_tiles
 from kindred.operators.similarity.vectors import UserVectors
-from kindred.operators.similarity.votes import neighbor_deviations
+from kindred.plans.concurrency import together
 from kindred.plans.joins import skew_join, union_all
 from kindred.plans.ranking import running_totals, top_n
 from kindred.plans.scratch import materialize
@@ -102,27 +104,35 @@ def recommend_all_knn(
     Only items that a neighbour rated are scored. All others tie at the user's mean, so the smallest
     ids among them are the only ones that can fill a list.
     """
-    neighbors = best_matches(Tiles(vectors.weights, vectors.weights), k - 1, population=vectors.n_users - 1)
     catalogue = titled_items(titles).select("item_id")
-    opinions = skew_join(vectors.entries, catalogue, "item_id", "left_semi").selectExpr(
-        "user_id AS neighbor_id", "item_id", "deviation"
+    neighbors, offers = together(
+        titles.sparkSession,
+        lambda: materialize(other_neighbors_with_self(vectors, k)),
+        lambda: materialize(
+            skew_join(vectors.entries, catalogue, "item_id", "left_semi").selectExpr(
+                "user_id AS via", "item_id", "deviation AS weight"
+            )
+        ),
     )
-    voted = neighbor_deviations(skew_join(neighbors, opinions, "neighbor_id")).join(vectors.entries, PAIR, "left_anti")
-    prediction = round_score(denormalize_rating(F.col("user_avg"), F.col("deviation"), vectors.scale))
-    voted = materialize(skew_join(voted, vectors.users, "user_id").select(*PAIR, prediction.alias("prediction")))
+    links = neighbors.selectExpr("user_id", "neighbor_id AS via", "similarity AS weight").union(
+        vectors.users.selectExpr("user_id", "user_id", VETO)
+    )
+    tiles = offer_tiles(links.join(vectors.users.select("user_id", "user_avg"), "user_id"), offers, size="1")
+    kernel = partial(kernels.best_predictions, n=n, low=vectors.scale.low, high=vectors.scale.high)
+    voted = materialize(tiles.run(kernel, SCORED_ITEM_SCHEMA))
 
-    order = [F.desc("prediction"), "item_id"]
-    best_voted = materialize(top_n(voted, ["user_id"], order, n))
-    last_places = best_voted.where(f"rank = {n}").selectExpr("user_id", "prediction AS last_prediction")
+    at_mean = vectors.users.select("user_id", round_score(F.col("user_avg")).alias("mean"))
     unfilled = (
-        vectors.users.select("user_id", round_score(F.col("user_avg")).alias("prediction"))
-        .join(last_places, "user_id", "left")
-        .where("last_prediction IS NULL OR last_prediction <= prediction")
+        at_mean.join(voted, "user_id", "left")
+        .groupBy("user_id", "mean")
+        .agg(F.expr("count_if(score > mean) AS n_above"))
+        .where(F.col("n_above") < n)
     )
-    seen = skew_join(voted.select(PAIR).union(vectors.entries.select(PAIR)), unfilled, "user_id", "left_semi")
-    unfilled = unfilled.join(seen.groupBy("user_id").agg(F.expr("count(*) AS n_seen")), "user_id")
+    seen = materialize(skew_join(links.join(unfilled, "user_id"), offers, "via", "left").selectExpr(*PAIR, "mean AS score"))
+    unfilled = seen.groupBy("user_id", "score").agg(F.expr("count(*) AS n_seen"))
     fillers = first_unseen(unfilled, catalogue, ["item_id"], seen, n)
-    return as_lists(top_n(union_all([best_voted, fillers]), ["user_id"], order, n), titles)
+    best = top_n(union_all([voted, fillers]), ["user_id"], [F.desc("score"), "item_id"], n)
+    return as_lists(best.withColumnRenamed("score", "prediction"), titles)
 
 
 def as_lists(ranked: DataFrame, titles: DataFrame, scores: Sequence[str] = ("prediction",)) -> DataFrame:

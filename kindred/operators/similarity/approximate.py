@@ -17,6 +17,9 @@ from kindred.plans.scratch import materialize
 # Prefixes are only lengthened by items with at most this many raters.
 RARE_ITEM_RATERS = 200
 
+# A set of items is summed up in this many 64-bit words, with one bit flipped per item.
+SIGNATURE_WORDS = 4
+
 # Keeps floating-point error from pushing a whole number over the next one when it is rounded up.
 EPSILON = 1e-9
 
@@ -53,21 +56,27 @@ def similar_item_sets(ratings: DataFrame, threshold: float = 0.5) -> DataFrame:
     With each user's items ordered from the rarest, two such users must share one of their first few.
     Hits come last, so they only bring together users who rated little else.
     """
-    entries = _item_sets(ratings)
-    prefixes = materialize(_prefixes(entries, threshold))
+    entries, users = _item_sets(ratings)
+    counted = skew_join(_with_sizes(entries, users), _audiences(entries), "item_id", "left")
+    prefixes = materialize(_prefixes(counted, threshold))
     smaller, larger = (
-        prefixes.where(f"position <= {length}").selectExpr(*PAIR, "weight", "n_items", f"n_items - {length} AS n_hidden")
-        for length in ("short_prefix", "long_prefix")
+        prefixes.where(f"position <= {size}").selectExpr(*PAIR, "weight", "n_items", f"n_items - {size} AS n_hidden")
+        for size in ("short_prefix", "long_prefix")
     )
-    needed_overlap = f"{threshold / (1 + threshold)}D * (n_items + neighbor_n_items) - {EPSILON}"
+    needed_overlap = f"{threshold / (1 + threshold)}D * n_both - {EPSILON}"
     candidates = (
         overlapping_pairs(Tiles(smaller, larger), ["n_items", "n_hidden"])
+        .selectExpr("*", "n_items + neighbor_n_items AS n_both")
         .where("n_items < neighbor_n_items OR (n_items = neighbor_n_items AND user_id < neighbor_id)")
         .where(f"least(n_items, overlap + greatest(n_hidden, neighbor_n_hidden)) >= {needed_overlap}")
-        .selectExpr("user_id", "neighbor_id", "n_items + neighbor_n_items AS n_both")
     )
+    # Each bit in which two signatures differ stands for at least one item that only one of the users has.
+    signed = skew_join(candidates, users.select("user_id", "signature"), "user_id", "left")
+    signed = skew_join(signed, users.selectExpr("user_id AS neighbor_id", "signature AS theirs"), "neighbor_id", "left")
+    differing = " + ".join(f"bit_count(signature[{word}] ^ theirs[{word}])" for word in range(SIGNATURE_WORDS))
+    plausible = signed.where(f"(n_both - ({differing})) / 2 >= {needed_overlap}")
     return (
-        user_pairs(entries, materialize(candidates))
+        user_pairs(entries, materialize(plausible.select("user_id", "neighbor_id", "n_both")))
         .selectExpr(
             "least(user_id, neighbor_id) AS user_id",
             "greatest(user_id, neighbor_id) AS neighbor_id",
@@ -85,14 +94,14 @@ def approx_similarity_storage(ratings: DataFrame, draws: int = 10_000, relative_
     number of products times the mean of 1 / overlap over them (Karp and Luby, 1983), which random
     products estimate. More are drawn until the standard error is within `relative_error`.
     """
-    entries = _item_sets(ratings)
-    n_users, n_entries, n_products = entries.selectExpr(
-        "count(DISTINCT user_id)", "count(*)", "nvl(sum(n_raters), 0)"
-    ).first()
+    entries, users = _item_sets(ratings)
+    n_users = users.count()
+    totals = _audiences(entries).selectExpr("nvl(sum(n_raters), 0)", "nvl(sum(n_raters * n_raters), 0)")
+    n_entries, n_products = totals.first()
     between_users = n_products - n_entries
     while True:
         n_buckets = max(1, between_users // draws)
-        mean, error = _mean_inverse_overlap(entries, n_buckets)
+        mean, error = _mean_inverse_overlap(entries, users, n_buckets)
         if n_buckets == 1 or error < relative_error * mean:
             break
         draws *= 8
@@ -107,12 +116,23 @@ def approx_similarity_storage(ratings: DataFrame, draws: int = 10_000, relative_
     )
 
 
-def _item_sets(ratings: DataFrame) -> DataFrame:
-    """The distinct pairs at weight 1, with their user's `n_items` and their item's `n_raters`."""
-    pairs = ratings.select(PAIR).distinct()
-    sized = skew_join(pairs, pairs.groupBy("user_id").agg(F.expr("count(*) AS n_items")), "user_id")
-    sized = skew_join(sized, pairs.groupBy("item_id").agg(F.expr("count(*) AS n_raters")), "item_id")
-    return materialize(sized).withColumn("weight", F.lit(1.0))
+def _item_sets(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct pairs at weight 1, and the users with `n_items` and a bitmap `signature`."""
+    pairs = materialize(ratings.select(PAIR).distinct())
+    bits = pairs.selectExpr("user_id", f"CAST(pmod(xxhash64(item_id), {64 * SIGNATURE_WORDS}) AS INT) AS bit")
+    words = (f"bit_xor(if(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0L))" for word in range(SIGNATURE_WORDS))
+    users = materialize(
+        bits.groupBy("user_id").agg(F.expr("count(*) AS n_items"), F.expr(f"array({', '.join(words)}) AS signature"))
+    )
+    return pairs.selectExpr("*", "1D AS weight"), users
+
+
+def _with_sizes(entries: DataFrame, users: DataFrame) -> DataFrame:
+    return skew_join(entries, users.select("user_id", "n_items"), "user_id", "left")
+
+
+def _audiences(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("item_id").agg(F.expr("count(*) AS n_raters"))
 
 
 def _prefixes(entries: DataFrame, threshold: float) -> DataFrame:
@@ -145,13 +165,13 @@ def _prefixes(entries: DataFrame, threshold: float) -> DataFrame:
     return union_all([sorted_entries, whole]).where("position <= long_prefix").drop("n_rare", "n_raters")
 
 
-def _mean_inverse_overlap(entries: DataFrame, n_buckets: int) -> tuple[float, float]:
+def _mean_inverse_overlap(entries: DataFrame, users: DataFrame, n_buckets: int) -> tuple[float, float]:
     """The mean and its standard error, over one in `n_buckets` of the products between different users.
 
     Each rating is hashed into a bucket once for either side, and only equal buckets meet.
     """
     left, right = (
-        entries.selectExpr(
+        _with_sizes(entries, users).selectExpr(
             "item_id",
             f"struct(n_items, user_id) AS {side}",
             f"pmod(xxhash64('{side}', user_id, item_id), {n_buckets}) AS bucket",

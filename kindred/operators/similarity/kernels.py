@@ -64,19 +64,22 @@ class Tile:
 
 
 class Pairs:
-    """The left users of one step and the other users they share an item with, ordered by both ids."""
-
-    def __init__(self, tile: Tile, entries: np.ndarray):
-        left, right, key = tile.meet(entries)
-        order = np.argsort(key, kind="stable")
-        starts = run_starts(key[order])
-        dot = np.add.reduceat((tile.left["weight"][left] * tile.right["weight"][right])[order], starts)
-        first = order[starts]
-        others = tile.left["user_id"][left[first]] != tile.right["user_id"][right[first]]
-        first = first[others]
-
-        self.tile, self.left, self.right, self.key = tile, left[first], right[first], key[first]
-        self.dot, self.overlap = dot[others], np.diff(starts, append=len(key))[others]
+    """The left users of one step and the right users they share an item with, ordered by both ids."""
+
+    def __init__(self, tile: Tile, entries: np.ndarray, skip_equal_ids: bool = True):
+        self.tile = tile
+        self.left_terms, right_terms, key = tile.meet(entries)
+        self._order = np.argsort(key, kind="stable")
+        self._starts = run_starts(key[self._order])
+        first = self._order[self._starts]
+        self._kept = slice(None)
+        if skip_equal_ids:
+            self._kept = tile.left["user_id"][self.left_terms[first]] != tile.right["user_id"][right_terms[first]]
+        first = first[self._kept]
+
+        self.left, self.right, self.key = self.left_terms[first], right_terms[first], key[first]
+        self.dot = self.total(tile.left["weight"][self.left_terms] * tile.right["weight"][right_terms])
+        self.overlap = np.diff(self._starts, append=len(key))[self._kept]
         # Hits may have been taken out of the lists and attached to their raters as columns instead.
         self.shared_hits = np.zeros_like(self.overlap)
         for hit in (field for field in tile.left.fields if field.startswith("hit_")):
@@ -86,6 +89,10 @@ class Pairs:
             self.shared_hits += is_shared
         self.overlap += self.shared_hits
 
+    def total(self, terms: np.ndarray) -> np.ndarray:
+        """Per pair, the sum of a value that is given for each of `left_terms`."""
+        return np.add.reduceat(terms[self._order], self._starts)[self._kept]
+
     def of_user(self, field: str) -> np.ndarray:
         return self.tile.left[field][self.left]
 
@@ -95,10 +102,7 @@ class Pairs:
     def similarity(self, metric: str) -> np.ndarray:
         if metric == "jaccard":
             return self.overlap / (self.of_user("n_items") + self.of_neighbor("n_items") - self.overlap)
-        if metric == "cosine":
-            unit = 10.0**SCORE_DECIMALS
-            return np.trunc(self.dot * unit + np.copysign(0.5, self.dot)) / unit
-        return self.dot
+        return round_scores(self.dot) if metric == "cosine" else self.dot
 
     def best(self, similarity: np.ndarray, k: int, population: int | None) -> tuple[np.ndarray, np.ndarray]:
         """The pairs within their user's first `k` places, and those places.
@@ -128,6 +132,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(values, prepend=-1))
 
 
+def round_scores(scores: np.ndarray) -> np.ndarray:
+    """The same rounding as the column function `round_score`."""
+    unit = 10.0**SCORE_DECIMALS
+    return np.trunc(scores * unit + np.copysign(0.5, scores)) / unit
+
+
 def as_arrow_function(kernel: Kernel) -> Callable:
     def reduce_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in kernel(Tile(pa.Table.from_batches(batches))):
@@ -220,3 +230,33 @@ def vote_totals(tile: Tile, metric: str) -> Iterator[Columns]:
             "weight": np.add.reduceat(np.abs(similarity), starts),
             "weighted_deviation": np.add.reduceat(similarity * cast["deviation"], starts),
         }
+
+
+def best_weighted_sums(tile: Tile, n: int) -> Iterator[Columns]:
+    """Each left user's `n` right ids, which are items here, with the highest positive dot product."""
+    for entries in tile.steps():
+        pairs = Pairs(tile, entries, skip_equal_ids=False)
+        score = round_scores(pairs.dot)
+        yield _best_items(pairs, score, score, n)
+
+
+def best_predictions(tile: Tile, n: int, low: float, high: float) -> Iterator[Columns]:
+    """Each left user's `n` items with the highest neighbour prediction on the scale from `low` to `high`.
+
+    Left weights are similarities and right weights are deviations, and the two meet on the neighbour.
+    """
+    for entries in tile.steps():
+        pairs = Pairs(tile, entries, skip_equal_ids=False)
+        mean = pairs.of_user("user_avg")
+        deviation = pairs.dot / pairs.total(np.abs(tile.left["weight"][pairs.left_terms]))
+        score = round_scores(mean + deviation * np.where(deviation > 0, high - mean, mean - low))
+        yield _best_items(pairs, score, score - low + 1, n)
+
+
+def _best_items(pairs: Pairs, score: np.ndarray, positive_score: np.ndarray, n: int) -> Columns:
+    index, _ = pairs.best(positive_score, n, None)
+    return {
+        "user_id": pairs.tile.left["user_id"][pairs.left[index]],
+        "item_id": pairs.tile.right["user_id"][pairs.right[index]],
+        "score": score[index],
+    }

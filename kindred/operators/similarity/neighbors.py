@@ -40,8 +40,13 @@ def nearest_neighbors_with_self(vectors: UserVectors, k: int, metric: str = "cos
         F.expr("count(*) AS overlap"),
         F.expr("1L AS rank"),
     )
+    return other_neighbors_with_self(vectors, k, metric).unionByName(selves)
+
+
+def other_neighbors_with_self(vectors: UserVectors, k: int, metric: str = "cosine") -> DataFrame:
+    """Places 2 to `k` of `nearest_neighbors_with_self`."""
     others = best_matches(Tiles(vectors.weights, vectors.weights), k - 1, metric, vectors.n_users - 1)
-    return others.withColumn("rank", F.col("rank") + 1).unionByName(selves)
+    return others.withColumn("rank", F.col("rank") + 1)
 
 
 def positive_neighbors(vectors: UserVectors, k: int, metric: str = "cosine") -> DataFrame:

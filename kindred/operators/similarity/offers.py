@@ -1,0 +1,24 @@
+"""Top items through one hop: from a user to their neighbours or their rated items, and on to items.
+
+This is the same sparse product as similarity, so it runs in the same tiles. `links` have `user_id`,
+`via` and `weight`, and take the left side; `offers` have `via`, `item_id` and `weight`, and take the
+right side. Only each user's best items leave a tile.
+"""
+
+from pyspark.sql import DataFrame
+
+from kindred.operators.similarity.tiles import Tiles
+
+SCORED_ITEM_SCHEMA = "user_id long, item_id long, score double"
+
+# A path with this weight spoils the sum, which rules its item out. It marks what the user has rated.
+VETO = "double('NaN')"
+
+
+def offer_tiles(links: DataFrame, offers: DataFrame, size: str) -> Tiles:
+    """`size` is an SQL expression for the number of links of a link's user."""
+    return Tiles(
+        links.withColumnRenamed("via", "item_id"),
+        offers.selectExpr("item_id AS user_id", "via AS item_id", "weight"),
+        size,
+    )

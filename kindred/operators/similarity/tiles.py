@@ -66,6 +66,7 @@ class Tiles:
         self.products = sum(row.products for row in census)
         self.has_wide_users = any(row.has_wide for row in census)
         self.is_ruled_by_hits = 2 * sum(row.hit_products for row in census) > self.products
+        self.longest_list = max((row.longest_list for row in census), default=0)
         self.blocks, self.shards = self._shape(census)
 
     def run(self, kernel: Kernel, schema: str) -> DataFrame:
@@ -87,7 +88,8 @@ class Tiles:
         totals = items.groupBy(F.expr("floor(log2(n_left))")).agg(
             F.expr("sum(n_left) AS n_left"),
             F.expr("sum(n_right) AS n_right"),
-            F.expr("max(if(n_left > 0, n_right, 0)) AS longest_list"),
+            F.expr("max(greatest(n_left, n_right)) AS longest_list"),
+            F.expr("max(n_right) AS longest_right_list"),
             F.expr("sum(products) AS products"),
             F.expr(f"sum(if(products > {self.limits.hit_raters**2}, products, 0)) AS hit_products"),
             F.expr("bool_or(has_wide) AS has_wide"),
@@ -101,19 +103,26 @@ class Tiles:
         blocks = max(1, busy, ceil(sum(row.n_left for row in census) / limits.block_ratings))
         # An item's right list goes to a given block with a chance of at most n_left / blocks.
         right_values = len(self.right.columns) * sum(min(row.n_right, row.products / blocks) for row in census)
-        longest_list = max((row.longest_list for row in census), default=0)
-        shards = max(1, ceil(right_values / limits.tile_values), ceil(longest_list / limits.list_ratings))
+        longest = max((row.longest_right_list for row in census), default=0)
+        shards = max(1, ceil(right_values / limits.tile_values), ceil(longest / limits.list_ratings))
         return max(blocks, ceil(self.products / shards / limits.tile_products)), shards
 
     @cached_property
     def _rows(self) -> DataFrame:
-        left = self._lists(self.left, "left", "block", self.blocks)
-        right = self._lists(self.right, "right", "shard", self.shards)
-        to_shards = left.selectExpr("*", f"explode(sequence(0L, {self.shards - 1}L)) AS shard")
+        """One row per tile and item, with the two lists of raters."""
+        # Without a hot item, one shuffle by item serves both the grouping and the join.
+        is_even = self.longest_list <= self.limits.list_ratings and self.shards == 1
+        left, right = (side.repartition(*self.keys) if is_even else side for side in (self.left, self.right))
+        left = self._lists(left, "left", "block", self.blocks)
         # The planner takes a list for a single value, and would broadcast a side far larger than it thinks.
-        rows = skew_join(to_shards, right.hint("merge"), [*self.keys, "shard"]).selectExpr(
-            f"CAST(block * {self.shards} + shard AS INT) AS tile", "item_id", "left", "right"
-        )
+        right = self._lists(right, "right", "shard", self.shards).hint("merge")
+        if is_even:
+            rows = left.join(right, self.keys)
+        else:
+            to_shards = left.selectExpr("*", f"explode(sequence(0L, {self.shards - 1}L)) AS shard")
+            rows = skew_join(to_shards, right, [*self.keys, "shard"])
+
+        rows = rows.selectExpr(f"CAST(block * {self.shards} + shard AS INT) AS tile", "item_id", "left", "right")
         cores = self.spark.sparkContext.defaultParallelism
         tasks = max(4 * cores, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         # Tiles are dealt out in turn: hashing a few of them would leave some cores with two and some with none.

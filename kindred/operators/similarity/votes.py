@@ -36,8 +36,8 @@ class Poll:
         metric, tiles = metric_name(metric), self._tiles
         population = self.vectors.n_users if population is None else population
         if not ranks_in_tile(tiles):
-            askers = skew_join(self.vectors.weights, distinct_keys(self.requests, ["user_id"]), "user_id", "left_semi")
-            return self._votes_of(best_matches(Tiles(materialize(askers), self.vectors.weights), k, metric, population))
+            askers = self._entries.where("NOT is_target").select(self.vectors.weights.columns)
+            return self._votes_of(best_matches(Tiles(askers, self.vectors.weights), k, metric, population))
 
         # The tile that ranks a user's neighbours also has the raters of their targets.
         votes = tiles.run(partial(kernels.votes, metric=metric, k=k, population=population), VOTE_SCHEMA)
@@ -76,16 +76,17 @@ class Poll:
         return neighbor_votes(self.vectors, materialize(neighbors), self.requests)
 
     @cached_property
-    def _tiles(self) -> Tiles:
-        """The ratings and targets of the users who ask, against the ratings of everyone."""
+    def _entries(self) -> DataFrame:
+        """The ratings and the targets of the users who ask."""
         askers = self.requests.groupBy("user_id").agg(F.expr("count(*) AS n_targets"))
         ratings = self.vectors.weights.selectExpr("*", "false AS is_target")
         targets = self.requests.selectExpr("*", "0D AS weight", "0L AS n_items", "true AS is_target")
-        return Tiles(
-            skew_join(ratings.unionByName(targets), askers, "user_id"),
-            self.vectors.entries.select(*self.vectors.weights.columns, "deviation"),
-            size="greatest(n_items, n_targets)",
-        )
+        return materialize(skew_join(ratings.unionByName(targets), askers, "user_id"))
+
+    @cached_property
+    def _tiles(self) -> Tiles:
+        raters = self.vectors.entries.select(*self.vectors.weights.columns, "deviation")
+        return Tiles(self._entries, raters, size="greatest(n_items, n_targets)")
 
 
 def neighbor_votes(vectors: UserVectors, neighbors: DataFrame, requests: DataFrame) -> DataFrame:

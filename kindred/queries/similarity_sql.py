@@ -45,11 +45,9 @@ NEW_USER_NEIGHBORS = f"""
     FROM {sql.all_pairs(_SHEETS, TRAIN)} WHERE cosine > 0 AND user_id != neighbor_id QUALIFY rank <= 30"""
 
 REFRESH_NEIGHBORS = f"""
-    SELECT user_id, neighbor_id, similarity, rank, previous_rank
-    FROM {sql.places(sql.union(TRAIN, _SHEETS))}
-    LEFT JOIN (SELECT user_id, neighbor_id, rank AS previous_rank FROM {sql.places(TRAIN)} WHERE rank <= 30)
-        USING (user_id, neighbor_id)
-    WHERE rank <= 30"""
+    SELECT user_id, neighbor_id, new.similarity, new.rank, if(old.rank <= 30, old.rank, NULL) AS previous_rank
+    FROM {sql.places(sql.union(TRAIN, _SHEETS))} new LEFT JOIN {sql.places(TRAIN)} old USING (user_id, neighbor_id)
+    WHERE new.rank <= 30"""
 
 SIMILAR_ITEM_SETS = f"""
     SELECT user_id, neighbor_id, overlap, jaccard AS similarity

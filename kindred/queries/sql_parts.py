@@ -129,13 +129,12 @@ def places(train: str, metric: str = "cosine", with_self: bool = False, everyone
     if everyone:
         pairs = f"""(SELECT * FROM (SELECT DISTINCT user_id FROM {train}) CROSS JOIN {everyone}
                      LEFT JOIN {pairs} USING (user_id, neighbor_id))"""
+    similarity = f"if(user_id = neighbor_id AND NOT {with_self}, 0, coalesce({metric}, 0))"
     return f"""(
-        SELECT user_id, neighbor_id,
-            if(user_id = neighbor_id AND NOT {with_self}, 0, coalesce({metric}, 0)) AS similarity, overlap,
-            row_number() OVER (
-                PARTITION BY user_id ORDER BY {with_self} AND user_id = neighbor_id DESC, similarity DESC, neighbor_id
-            ) AS rank
-        FROM {pairs}
+        SELECT *, row_number() OVER (
+            PARTITION BY user_id ORDER BY {with_self} AND user_id = neighbor_id DESC, similarity DESC, neighbor_id
+        ) AS rank
+        FROM (SELECT user_id, neighbor_id, {similarity} AS similarity, overlap FROM {pairs})
         QUALIFY similarity != 0 OR ({with_self} AND user_id = neighbor_id))"""
 
 

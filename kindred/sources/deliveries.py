@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.functions.text import literal_pattern, trimmed_field
+from kindred.functions.text import literal_pattern
 from kindred.plans.joins import skew_join
+from kindred.plans.scratch import materialize
 
 
 class LineCountError(ValueError):
@@ -19,31 +20,34 @@ class Delivery:
 
     `lines` has `file_id` and `line_text`. `files` has one row per declared file: `file_id`, the literal
     separator `sep`, `expected_lines` (null if the sender gave no number), and any further columns
-    that describe the file, which its lines inherit.
+    that describe the file, which its lines inherit. Without `checks_counts`, lines are parsed without
+    being counted first.
     """
 
     files: DataFrame
     lines: DataFrame
+    checks_counts: bool = True
 
     def __add__(self, other: "Delivery") -> "Delivery":
-        return Delivery(self.files.unionByName(other.files), self.lines.unionByName(other.lines))
+        files, lines = self.files.unionByName(other.files), self.lines.unionByName(other.lines)
+        return Delivery(files, lines, self.checks_counts or other.checks_counts)
 
 
 def text_file(
-    spark: SparkSession, path: str, sep: str, expected_lines: int | None = None, **declared: int | str | None
+    spark: SparkSession, path: str, file_id: str, sep: str, expected_lines: int | None, **declared: int | str | None
 ) -> Delivery:
     """A delivery of one file. A folder or glob counts as one file that arrived in parts."""
     if not sep:
         raise ValueError("The separator must not be empty")
-    described = {"sep": sep, "expected_lines": expected_lines, **declared}
+    described = {"file_id": file_id, "sep": sep, "expected_lines": expected_lines, **declared}
     columns = [
         F.lit(value).cast("string" if isinstance(value, str) else "long").alias(name)
         for name, value in described.items()
     ]
-    file_id = F.xxhash64(F.lit(path), *columns).alias("file_id")
     return Delivery(
-        spark.range(1, numPartitions=1).select(file_id, *columns),
-        spark.read.text(path).select(file_id, F.col("value").alias("line_text")),
+        spark.range(1, numPartitions=1).select(columns),
+        spark.read.text(path).select(F.lit(file_id).alias("file_id"), F.col("value").alias("line_text")),
+        checks_counts=expected_lines is not None,
     )
 
 
@@ -72,19 +76,24 @@ def check_row_count(delivery: Delivery, strict: bool = False) -> DataFrame:
 
 
 def split_lines(delivery: Delivery, fields: list[str]) -> DataFrame:
-    """Every line with its leading `fields`, trimmed, and with its file's declaration.
+    """Every line with its leading `fields`, still padded, and with its file's declaration.
 
     A field that the line lacks is null. `refusal` is set on all lines of a file that is not declared or
     has the wrong number of lines.
     """
-    files = _counted_files(delivery, "inner").withColumn("sep", literal_pattern(F.col("sep")))
+    if delivery.checks_counts:
+        # Stored, the verdicts have a known size, so the text is not shuffled just to meet a short manifest.
+        files = materialize(_counted_files(delivery, "inner"))
+    else:
+        files = delivery.files.withColumn("status", F.lit("ok"))
+    files = files.withColumn("sep", literal_pattern(F.col("sep")))
     lines = skew_join(delivery.lines.select("file_id", "line_text"), files, "file_id", "left")
     split = lines.selectExpr(
         "*",
         f"split(line_text, sep, {len(fields) + 1}) AS fields",
         "CASE WHEN status IS NULL THEN 'unknown_file' WHEN status != 'ok' THEN 'line_count' END AS refusal",
     )
-    named = split.withColumns({name: trimmed_field(F.col("fields"), index) for index, name in enumerate(fields)})
+    named = split.selectExpr("*", *(f"get(fields, {index}) AS {name}" for index, name in enumerate(fields)))
     return named.drop("fields", "sep", "status", "n_lines", "expected_lines")
 
 

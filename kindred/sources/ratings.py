@@ -18,9 +18,8 @@ def rating_file(
     max_item_id: int | None = None,
 ) -> Delivery:
     """Declare a 'train' or 'test' rating file, optionally with its line count and matrix shape."""
-    return text_file(
-        spark, path, sep, expected_lines, file_kind=kind, max_user_id=max_user_id, max_item_id=max_item_id
-    )
+    shape = {"max_user_id": max_user_id, "max_item_id": max_item_id}
+    return text_file(spark, path, f"{path} ({kind})", sep, expected_lines, file_kind=kind, **shape)
 
 
 def parse_ratings(delivery: Delivery, scale: Scale = FIVE_STARS, within_shape: bool = False) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.functions.scale import FIVE_STARS, Scale
-from kindred.functions.text import parse_decimal, parse_integer
+from kindred.functions.text import parse_decimal, parse_integer, trim_field
 from kindred.sources.deliveries import Delivery, split_lines, text_file
 
 # What a sheet may say instead of leaving the rating of an unrated movie blank.
@@ -15,7 +15,7 @@ def sheet_file(
     spark: SparkSession, path: str, user_id: int, sep: str = ",", expected_lines: int | None = None
 ) -> Delivery:
     """Declare the personal sheet of one user."""
-    return text_file(spark, path, sep, expected_lines, user_id=user_id)
+    return text_file(spark, path, f"{path} (user {user_id})", sep, expected_lines, user_id=user_id)
 
 
 def parse_sheets(delivery: Delivery, scale: Scale = FIVE_STARS) -> DataFrame:
@@ -24,13 +24,17 @@ def parse_sheets(delivery: Delivery, scale: Scale = FIVE_STARS) -> DataFrame:
     An empty title and the rating of an unrated movie are null.
     """
     typed = split_lines(delivery, ["item_text", "title", "rating_text"]).withColumns(
-        {"item_id": parse_integer(F.col("item_text")), "rating": parse_decimal(F.col("rating_text"))}
+        {
+            "item_id": parse_integer(F.col("item_text")),
+            "title": trim_field(F.col("title")),
+            "rating": parse_decimal(F.col("rating_text")),
+        }
     )
     rating = F.col("rating")
     fault = (
         F.when(F.expr("title IS NULL"), "too_few_fields")
         .when(F.expr("item_id IS NULL"), "bad_id")
-        .when(F.expr("rating_text != '' AND rating IS NULL"), "bad_rating")
+        .when(rating.isNull() & (trim_field(F.col("rating_text")) != ""), "bad_rating")
         .when((rating != UNRATED) & ~scale.contains(rating), "out_of_range")
     )
     return typed.withColumn("reason", F.coalesce("refusal", fault)).selectExpr(

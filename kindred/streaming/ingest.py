@@ -27,7 +27,6 @@ def ingest_rating_lines(
     ratings = Table(spark, f"{folder}/ratings", partition_by=["file_kind"])
     quarantine = Table(spark, f"{folder}/quarantine/rating_lines", partition_by=["reason"])
     progress = Table(spark, f"{folder}/progress", key=["file_id"])
-    uncounted_files = files.withColumn("expected_lines", F.lit(None).cast("long"))
 
     def progress_after(parsed: DataFrame) -> DataFrame:
         counts = parsed.groupBy("file_id").agg(
@@ -46,7 +45,7 @@ def ingest_rating_lines(
         return declared.selectExpr(*counts.columns, "n_lines <=> expected_lines AS is_complete")
 
     def handle(batch: DataFrame, label: str) -> None:
-        parsed = materialize(parse_ratings(Delivery(uncounted_files, batch), scale))
+        parsed = materialize(parse_ratings(Delivery(files, batch, checks_counts=False), scale))
         together(
             spark,
             lambda: ratings.append(accepted_lines(parsed), label),
