@@ -18,7 +18,9 @@ from kindred.sources.tables import publish
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The parsed lines that have a fault, as their sender needs to see them."""
-    return parsed.where("reason IS NOT NULL").select("file_id", "line_text", "reason")
+    rejected = parsed.where("reason IS NOT NULL").select("file_id", "line_text", "reason")
+    # Bad lines are thinly spread; gathered, they do not make a tiny file for every task and reason.
+    return rejected.hint("rebalance", "reason")
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kindred.functions.rounding import round_metric, round_score
-from kindred.operators.predictors import PREDICTORS, TrainingSet, model_names, predict_by_k, predict_many
+from kindred.operators.predictors import (
+    PREDICTORS,
+    TrainingSet,
+    model_names,
+    predict_baseline,
+    predict_by_k,
+    predict_many,
+)
 from kindred.operators.ratings import PAIR, distinct_keys, highest_ratings
 from kindred.operators.similarity.pairs import knn_storage_by_k, overlap_stats, similarity_pair_counts
 from kindred.operators.similarity.tiles import metric_name
@@ -113,21 +120,28 @@ def select_k(
     Of the sizes that beat the baseline, the smallest `is_lowest_k` and the one that beats it by least
     `is_closest_k`. The baseline is fitted here unless its error is given.
     """
+    ks = sorted(set(ks))
+    sizes = knn_storage_by_k(training.vectors.users, ks)
     if baseline_mae is None:
-        to_beat = compare_models(training, test, ["baseline"]).select("mae").scalar()
+        to_beat = error_table(predict_baseline(training, test), "k", dict.fromkeys(ks, "prediction"))
+        sizes = sizes.join(to_beat.selectExpr("k", "mae AS baseline_mae"), "k")
     else:
-        to_beat = F.lit(baseline_mae)
-    errors = (
+        sizes = sizes.withColumn("baseline_mae", F.lit(baseline_mae))
+    return (
         knn_mae_by_k(training, test, ks, include_self=True)
-        .select("k", round_metric(F.col("mae")).alias("mae"), round_metric(to_beat).alias("baseline_mae"))
+        .join(sizes, "k")
+        .withColumns({error: round_metric(F.col(error)) for error in ("mae", "baseline_mae")})
         .withColumn("margin", round_metric(F.expr("mae - baseline_mae")))
         .selectExpr(
-            "*",
+            "k",
+            "mae",
+            "baseline_mae",
+            "margin",
             "k <=> min(if(margin < 0, k, NULL)) OVER () AS is_lowest_k",
             "k <=> max_by(k, if(margin < 0, struct(margin, -k), NULL)) OVER () AS is_closest_k",
+            "storage_bytes",
         )
     )
-    return errors.join(knn_storage_by_k(training.ratings, sorted(set(ks))), "k")
 
 
 def popularity_threshold_sweep(

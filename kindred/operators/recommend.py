@@ -128,7 +128,9 @@ def recommend_all_knn(
         .agg(F.expr("count_if(score > mean) AS n_above"))
         .where(F.col("n_above") < n)
     )
-    seen = materialize(skew_join(links.join(unfilled, "user_id"), offers, "via", "left").selectExpr(*PAIR, "mean AS score"))
+    # The outer join keeps the users who have seen no titled item at all.
+    seen = skew_join(links.join(unfilled, "user_id"), offers, "via", "left")
+    seen = materialize(seen.selectExpr(*PAIR, "mean AS score"))
     unfilled = seen.groupBy("user_id", "score").agg(F.expr("count(*) AS n_seen"))
     fillers = first_unseen(unfilled, catalogue, ["item_id"], seen, n)
     best = top_n(union_all([voted, fillers]), ["user_id"], [F.desc("score"), "item_id"], n)

@@ -16,6 +16,7 @@ from kindred.operators.similarity import kernels
 from kindred.operators.similarity.neighbors import best_matches, joined_matches, ranks_in_tile
 from kindred.operators.similarity.tiles import Tiles, joined_pairs, metric_name, pair_similarity
 from kindred.operators.similarity.vectors import UserVectors
+from kindred.plans.concurrency import together
 from kindred.plans.joins import skew_join
 from kindred.plans.scratch import materialize
 
@@ -31,34 +32,26 @@ class Poll:
         self.vectors = vectors
         self.requests = distinct_keys(targets, PAIR)
 
-    def votes(self, k: int, metric: str = "cosine", population: int | None = None) -> DataFrame:
-        """The votes of each user's first `k` places in the `population`, by default all users with ratings."""
-        metric, tiles = metric_name(metric), self._tiles
-        population = self.vectors.n_users if population is None else population
-        if not ranks_in_tile(tiles):
-            askers = self._entries.where("NOT is_target").select(self.vectors.weights.columns)
-            return self._votes_of(best_matches(Tiles(askers, self.vectors.weights), k, metric, population))
+    def votes(
+        self, k: int, metric: str = "cosine", include_self: bool = False, population: int | None = None
+    ) -> DataFrame:
+        """The votes of each user's first `k` places in the `population`, by default all users with ratings.
 
-        # The tile that ranks a user's neighbours also has the raters of their targets.
-        votes = tiles.run(partial(kernels.votes, metric=metric, k=k, population=population), VOTE_SCHEMA)
-        if tiles.has_wide_users:
-            neighbors = joined_matches(tiles.wide.where("NOT is_target"), tiles.right, k, metric, population)
-            votes = votes.unionByName(self._votes_of(neighbors))
-        return votes
+        With `include_self`, users take the first of their own places, but do not vote.
+        """
+        metric, own_places = metric_name(metric), int(include_self)
+        tiles, n_users = together(self.requests.sparkSession, lambda: self._tiles, lambda: self.vectors.n_users)
+        votes = self._votes_of_others(tiles, k - own_places, metric, (population or n_users) - own_places)
+        return votes.withColumn("rank", F.expr(f"rank + {own_places}"))
 
     def deviations_by_k(
         self, ks: Sequence[int], metric: str = "cosine", include_self: bool = False, population: int | None = None
     ) -> DataFrame:
-        """`neighbor_deviations` for several sizes from one search, in columns that end in `_<k>`.
-
-        With `include_self`, users take the first of their own places, but do not vote.
-        """
+        """`neighbor_deviations` for several sizes from one search, in columns that end in `_<k>`."""
         if min(ks) < 1:
             raise ValueError("A neighbourhood has at least one place")
-        own_places = int(include_self)
-        population = (population or self.vectors.n_users) - own_places
-        votes = self.votes(max(ks) - own_places, metric, population)
-        tallies = [column for k in ks for column in _tally(f"rank <= {k - own_places}", f"_{k}")]
+        votes = self.votes(max(ks), metric, include_self, population)
+        tallies = [column for k in ks for column in _tally(f"rank <= {k}", f"_{k}")]
         return votes.selectExpr(*PAIR, "rank", *VOTE_AS_TOTALS).groupBy(PAIR).agg(*tallies)
 
     def deviations_of_all(self, metric: str = "cosine") -> DataFrame:
@@ -72,6 +65,18 @@ class Poll:
             totals = totals.unionByName(votes.selectExpr(*PAIR, *VOTE_AS_TOTALS))
         return totals.groupBy(PAIR).agg(*_tally())
 
+    def _votes_of_others(self, tiles: Tiles, k: int, metric: str, population: int) -> DataFrame:
+        if not ranks_in_tile(tiles):
+            askers = self._entries.where("NOT is_target").select(self.vectors.weights.columns)
+            return self._votes_of(best_matches(Tiles(askers, self.vectors.weights), k, metric, population))
+
+        # The tile that ranks a user's neighbours also has the raters of their targets.
+        votes = tiles.run(partial(kernels.votes, metric=metric, k=k, population=population), VOTE_SCHEMA)
+        if tiles.has_wide_users:
+            neighbors = joined_matches(tiles.wide.where("NOT is_target"), tiles.right, k, metric, population)
+            votes = votes.unionByName(self._votes_of(neighbors))
+        return votes
+
     def _votes_of(self, neighbors: DataFrame) -> DataFrame:
         return neighbor_votes(self.vectors, materialize(neighbors), self.requests)
 

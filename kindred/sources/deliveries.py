@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.functions.text import literal_pattern
+from kindred.plans.concurrency import over_all_cores
 from kindred.plans.joins import skew_join
 from kindred.plans.scratch import materialize
 
@@ -87,7 +88,7 @@ def split_lines(delivery: Delivery, fields: list[str]) -> DataFrame:
     else:
         files = delivery.files.withColumn("status", F.lit("ok"))
     files = files.withColumn("sep", literal_pattern(F.col("sep")))
-    lines = skew_join(delivery.lines.select("file_id", "line_text"), files, "file_id", "left")
+    lines = skew_join(over_all_cores(delivery.lines.select("file_id", "line_text")), files, "file_id", "left")
     split = lines.selectExpr(
         "*",
         f"split(line_text, sep, {len(fields) + 1}) AS fields",
