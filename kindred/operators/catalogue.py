@@ -27,7 +27,7 @@ BROADCAST_CHUNKS = 2_048
 # A user who reads more chunks than this has them spread over several tasks.
 CHUNKS_PER_ROW = 128
 
-# How much deeper a user may go in one round. A better last place often saves the rest of the way.
+# How much deeper a user may go in one pass. A better last place often saves the rest of the way.
 DEEPENING = 16
 
 # Covers the floating-point error of interpolating a ceiling.

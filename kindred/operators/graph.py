@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kindred.plans.joins import skew_join, union_all
 from kindred.plans.scratch import materialize
 
-# Once a graph has been contracted to this many links, one task finishes it faster than more rounds would.
+# Once a graph has been contracted to this many links, one task finishes it faster than more steps would.
 LINKS_PER_TASK = 1_000_000
 
 # The share of influence that is handed on along edges.
@@ -38,8 +38,8 @@ def taste_groups(users: DataFrame, neighbors: DataFrame, links_per_task: int = L
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """A `component` for each `node` of the undirected links between `one` and `other`.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each round merges every node into
-    the one around it with the smallest hash, so even a long chain takes a logarithmic number of rounds.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each step merges every node into
+    the one around it with the smallest hash, so even a long chain takes a logarithmic number of steps.
     """
     links, merges = materialize(links), []
     while True:

@@ -17,8 +17,7 @@ from kindred.operators.ratings import PAIR
 from kindred.operators.recommend import LIST_LENGTH, as_lists, titled_items
 from kindred.operators.similarity import kernels
 from kindred.operators.similarity.neighbors import best_matches
-from kindred.operators.similarity.offers import SCORED_ITEM_SCHEMA, VETO, offer_tiles
-from kindred.operators.similarity.tiles import Tiles
+from kindred.operators.similarity.tiles import VETO, Tiles, offer_tiles
 from kindred.plans.joins import skew_join, union_all
 from kindred.plans.ranking import top_n
 from kindred.plans.scratch import materialize
@@ -72,7 +71,7 @@ class AssociationModel:
         links = skew_join(pairs, sizes, "user_id").selectExpr("user_id", "item_id AS via", "1D AS weight", "n_items")
         offers = self.associations.selectExpr("item_id AS via", "next_item_id AS item_id", "strength AS weight")
         tiles = offer_tiles(links, offers.union(self.items.selectExpr("item_id", "item_id", VETO)), size="n_items")
-        scores = tiles.run(partial(kernels.best_weighted_sums, n=n), SCORED_ITEM_SCHEMA)
+        scores = tiles.run(partial(kernels.best_weighted_sums, n=n), kernels.SCORED_ITEM_SCHEMA)
         if tiles.has_wide_users:
             sums = (
                 skew_join(tiles.wide, self.associations, "item_id")

@@ -135,8 +135,8 @@ def _take_out_bias(residuals: DataFrame, side: str, other: str, settings: Factor
         F.expr(f"ceil(count(*) / {settings.ratings_per_piece}) AS n_pieces"),
         F.expr(f"sum(residual) / (count(*) + {settings.bias_damping}D) AS bias"),
     )
-    # The pieces of one id are generated together, so they get consecutive positions.
-    pieces, _ = number_rows(biases.selectExpr("*", "explode(sequence(0, n_pieces - 1)) AS piece"))
+    # ALS seeds a vector by its index, so a fixed order makes the fit repeatable.
+    pieces, _ = number_rows(biases.selectExpr("*", "explode(sequence(0, n_pieces - 1)) AS piece").orderBy(key, "piece"))
     indexed = skew_join(residuals, pieces.where("piece = 0"), key).selectExpr(
         *residuals.drop("residual").columns,
         "residual - bias AS residual",

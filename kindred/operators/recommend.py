@@ -14,7 +14,7 @@ from kindred.operators.predictors import DEFAULT_K_WITH_SELF, TrainingSet, predi
 from kindred.operators.ratings import PAIR
 from kindred.operators.similarity import kernels
 from kindred.operators.similarity.neighbors import other_neighbors_with_self
-from kindred.operators.similarity.offers import SCORED_ITEM_SCHEMA, VETO, offer_tiles
+from kindred.operators.similarity.tiles import VETO, offer_tiles
 from kindred.operators.similarity.vectors import UserVectors
 from kindred.plans.concurrency import together
 from kindred.plans.joins import skew_join, union_all
@@ -119,7 +119,7 @@ def recommend_all_knn(
     )
     tiles = offer_tiles(links.join(vectors.users.select("user_id", "user_avg"), "user_id"), offers, size="1")
     kernel = partial(kernels.best_predictions, n=n, low=vectors.scale.low, high=vectors.scale.high)
-    voted = materialize(tiles.run(kernel, SCORED_ITEM_SCHEMA))
+    voted = materialize(tiles.run(kernel, kernels.SCORED_ITEM_SCHEMA))
 
     at_mean = vectors.users.select("user_id", round_score(F.col("user_avg")).alias("mean"))
     unfilled = (

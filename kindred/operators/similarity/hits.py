@@ -1,14 +1,15 @@
 """Exact neighbour search when a few items are rated by a large share of all users.
 
-Comparing everyone who rated a hit is quadratic in its audience, and nearly all of that work is spent
-on users who share nothing else. So the search is split:
-
-- Users who share another item are found through it. Their weights for the hits come along as columns,
-  which makes their similarity complete.
-- Users who share only hits are compared only where a bound shows that they could take a place.
+Comparing everyone who rated a hit, its fans, is quadratic in their number, and nearly all of that work
+is spent on users who share nothing else. So the search is split into three disjoint parts:
+
+1. Everyone is compared with a few leaders, who are likely neighbours through the hits. That gives each
+   user a floor, the score to reach for a place.
+2. Other users who share an item besides the hits are found through it. Their weights for the hits come
+   along as columns, which makes their similarity complete.
+3. Other users who share only hits are compared where a bound shows that they could reach the floor.
 """
 
-from bisect import bisect_right
 from collections.abc import Sequence
 from functools import partial
 
@@ -17,13 +18,11 @@ from pyspark.sql import functions as F
 
 from kindred.functions.rounding import SCORE_DECIMALS
 from kindred.operators.similarity import kernels
-from kindred.operators.similarity.tiles import Limits, Tiles
+from kindred.operators.similarity.tiles import VETO, Limits, Tiles
 from kindred.plans.joins import skew_join, union_all
 from kindred.plans.ranking import top_n
 from kindred.plans.scratch import materialize
 
-NEIGHBOR_SCHEMA = "user_id long, neighbor_id long, similarity double, overlap long, rank long"
-
 # Every hit adds a column to every rating, so only the largest are set apart. The rest stay in the tiles.
 MAX_HITS = 16
 MIN_HIT_SHARE = 0.01
@@ -34,7 +33,7 @@ BAND_QUANTILES = [1 - 3.0**-step for step in range(1, 10)]
 
 def tile_candidates(tiles: Tiles, metric: str, k: int) -> DataFrame:
     """Each left user's `k` best positive pairs in each of their tiles."""
-    return tiles.run(partial(kernels.best_pairs, metric=metric, k=k, population=None), NEIGHBOR_SCHEMA)
+    return tiles.run(partial(kernels.best_pairs, metric=metric, k=k, population=None), kernels.NEIGHBOR_SCHEMA)
 
 
 def rank_candidates(candidates: DataFrame, k: int) -> DataFrame:
@@ -52,18 +51,18 @@ def search_around_hits(left: DataFrame, right: DataFrame, metric: str, k: int) -
     if not hits:
         return rank_candidates(tile_candidates(Tiles(left, right), metric, k), k)
 
-    left_fans, right_fans = materialize(hit_columns(left, hits)), materialize(hit_columns(right, hits))
-    through_other_items = Tiles(without_hits(left, left_fans, hits), without_hits(right, right_fans, hits))
-    left = _of_users(left, left_fans)
-    leaders = materialize(_jaccard_leaders(right_fans, k) if metric == "jaccard" else _strongest_raters(right, hits, k))
-    against_leaders = Tiles(left, _of_users(right, leaders))
-    best = _merge([tile_candidates(tiles, metric, k) for tiles in (through_other_items, against_leaders)], k)
-    if metric == "jaccard":
-        return best
+    right_fans = materialize(hit_columns(right, hits))
+    leaders = _jaccard_leaders(right_fans, k) if metric == "jaccard" else _strongest_raters(right, hits, k)
+    leaders = materialize(leaders)
+    with_leaders = materialize(tile_candidates(Tiles(left, _of_users(right, leaders)), metric, k))
+    floors = with_leaders.where(f"rank = {k}").groupBy("user_id").agg(F.expr("max(similarity) AS floor"))
+    left_fans = materialize(hit_columns(left, hits).join(floors, "user_id", "left"))
 
-    best = materialize(best)
-    challengers = _challengers(left, left_fans, right, right_fans.join(leaders, "user_id", "left_anti"), best, k)
-    return _merge([best, tile_candidates(challengers, metric, k)], k)
+    others = _of_users(right, leaders, "left_anti")
+    searches = [Tiles(without_hits(left, left_fans, hits), without_hits(others, right_fans, hits))]
+    if metric != "jaccard":
+        searches.append(_challengers(left, left_fans, right, _of_users(right_fans, leaders, "left_anti"), hits))
+    return rank_candidates(union_all([with_leaders, *(tile_candidates(tiles, metric, k) for tiles in searches)]), k)
 
 
 def find_hits(left: DataFrame, right: DataFrame) -> list[int]:
@@ -106,48 +105,40 @@ def _jaccard_leaders(fans: DataFrame, k: int) -> DataFrame:
 
 
 def _strongest_raters(entries: DataFrame, hits: Sequence[int], k: int) -> DataFrame:
-    """Those who weigh each hit most, for and against. They set the score that any other fan must reach."""
+    """Those who weigh each hit most, for and against, with enough to spare for a high floor."""
     ratings = entries.where(F.col("item_id").isin(hits) & (F.col("weight") != 0))
-    strongest = top_n(ratings, ["item_id", F.signum("weight")], [F.abs("weight").desc(), "user_id"], k + 1)
+    strongest = top_n(ratings, ["item_id", F.signum("weight")], [F.abs("weight").desc(), "user_id"], 2 * k + 1)
     return strongest.select("user_id").distinct()
 
 
 def _challengers(
-    left: DataFrame, left_fans: DataFrame, right: DataFrame, right_fans: DataFrame, best: DataFrame, k: int
+    left: DataFrame, left_fans: DataFrame, right: DataFrame, right_fans: DataFrame, hits: Sequence[int]
 ) -> Tiles:
-    """Each left fan against the right fans who might still reach their last place.
+    """Each left fan against the right fans who share only hits with them and might reach their floor.
 
     Through hits alone, two users score at most the product of their strengths, the lengths of their
     hit weights. Right fans are banded by strength, and a left fan skips the bands that are too weak.
     """
     strength = f"sqrt({' + '.join(f'nvl({hit} * {hit}, 0)' for hit in _hit_names(left_fans))}) AS strength"
-    left_fans, right_fans = (
-        fans.selectExpr("user_id", strength).where("strength > 0") for fans in (left_fans, right_fans)
-    )
+    left_fans, right_fans = (fans.selectExpr("*", strength).where("strength > 0") for fans in (left_fans, right_fans))
     *edges, strongest = right_fans.approxQuantile("strength", [*BAND_QUANTILES, 1.0], 1e-5) or [0.0]
     edges = sorted(set(edges))
 
     def band(value: str) -> str:
         return " + ".join(["0", *(f"CAST({value} >= {edge!r}D AS INT)" for edge in edges)])
 
-    last_places = best.where(f"rank = {k}").select("user_id", "similarity")
     left_bands = (
-        left_fans.join(last_places, "user_id", "left")
-        .selectExpr("user_id", f"(nvl(similarity, 0) - 1e-{SCORE_DECIMALS}) / strength AS needed")
+        left_fans.selectExpr("*", f"(nvl(floor, 0) - 1e-{SCORE_DECIMALS}) / strength AS needed")
         .where(F.col("needed") <= strongest)
-        .selectExpr("user_id", f"explode(sequence({band('needed')}, {bisect_right(edges, strongest)})) AS band")
+        .selectExpr("user_id", "floor", f"explode(sequence({band('needed')}, {len(edges)})) AS band")
     )
     right_bands = right_fans.selectExpr("user_id", f"{band('strength')} AS band")
-    return Tiles(skew_join(left, left_bands, "user_id"), skew_join(right, right_bands, "user_id"), within=["band"])
-
-
-def _merge(candidates: Sequence[DataFrame], k: int) -> DataFrame:
-    pairs = union_all(candidates).groupBy("user_id", "neighbor_id")
-    return rank_candidates(pairs.agg(F.expr("max(similarity) AS similarity"), F.expr("max(overlap) AS overlap")), k)
+    only_hits = left.withColumn("weight", F.when(F.col("item_id").isin(hits), F.col("weight")).otherwise(F.expr(VETO)))
+    return Tiles(skew_join(only_hits, left_bands, "user_id"), skew_join(right, right_bands, "user_id"), within=["band"])
 
 
-def _of_users(entries: DataFrame, users: DataFrame) -> DataFrame:
-    return skew_join(entries, users.select("user_id"), "user_id", "left_semi")
+def _of_users(rows: DataFrame, users: DataFrame, how: str = "left_semi") -> DataFrame:
+    return skew_join(rows, users.select("user_id"), "user_id", how)
 
 
 def _hit_names(fans: DataFrame) -> list[str]:

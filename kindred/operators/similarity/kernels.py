@@ -21,6 +21,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Products handled at a time: few enough for the processor's cache, enough to hide the cost of a call.
 STEP_PRODUCTS = 100_000
 
+# What the kernels yield.
+COUNT_SCHEMA = "overlap long, n_pairs long"
+NEIGHBOR_SCHEMA = "user_id long, neighbor_id long, similarity double, overlap long, rank long"
+VOTE_SCHEMA = "user_id long, item_id long, neighbor_id long, rank long, similarity double, deviation double"
+VOTE_TOTALS_SCHEMA = "user_id long, item_id long, n_votes long, weight double, weighted_deviation double"
+SCORED_ITEM_SCHEMA = "user_id long, item_id long, score double"
+
 Columns = dict[str, np.ndarray]
 Kernel = Callable[["Tile"], Iterator[Columns]]
 
@@ -52,7 +59,7 @@ class Tile:
         work = np.bincount(self.left.user, self.right.list_sizes[self.left.item])
         step = (np.cumsum(work) - work) // STEP_PRODUCTS
         entries = np.argsort(self.left.user, kind="stable")
-        return np.split(entries, run_starts(step[self.left.user[entries]])[1:])
+        return np.split(entries, runs(step[self.left.user[entries]])[0][1:])
 
     def meet(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Left entries against the right entries of the same item, and a key for each two users."""
@@ -70,7 +77,7 @@ class Pairs:
         self.tile = tile
         self.left_terms, right_terms, key = tile.meet(entries)
         self._order = np.argsort(key, kind="stable")
-        self._starts = run_starts(key[self._order])
+        self._starts, n_terms = runs(key[self._order])
         first = self._order[self._starts]
         self._kept = slice(None)
         if skip_equal_ids:
@@ -79,7 +86,7 @@ class Pairs:
 
         self.left, self.right, self.key = self.left_terms[first], right_terms[first], key[first]
         self.dot = self.total(tile.left["weight"][self.left_terms] * tile.right["weight"][right_terms])
-        self.overlap = np.diff(self._starts, append=len(key))[self._kept]
+        self.overlap = n_terms[self._kept]
         # Hits may have been taken out of the lists and attached to their raters as columns instead.
         self.shared_hits = np.zeros_like(self.overlap)
         for hit in (field for field in tile.left.fields if field.startswith("hit_")):
@@ -110,26 +117,37 @@ class Pairs:
         The rest of the `population` scores 0 and stands between the positive and the negative pairs.
         Without a population, only positive pairs are ranked.
         """
-        starts = run_starts(self.tile.left.user[self.left])
-        user = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(similarity)))
-        contends = similarity > 0
+        starts, sizes = runs(self.tile.left.user[self.left])
+        user = np.repeat(np.arange(len(starts)), sizes)
+        contends, n_strangers = similarity > 0, np.zeros_like(sizes)
         if population is not None:
-            n_negative = np.add.reduceat(similarity < 0, starts)
-            contends |= (similarity < 0) & (population - n_negative < k)[user]
+            n_others = population - np.add.reduceat(similarity < 0, starts)
+            n_strangers = n_others - np.add.reduceat(contends, starts)
+            contends |= (similarity < 0) & (n_others < k)[user]
+
         index = np.flatnonzero(contends)
+        index = index[may_be_in_top(user[index], similarity[index], k)]
         index = index[np.lexsort((-similarity[index], user[index]))]
-
-        starts = run_starts(user[index])
-        sizes = np.diff(starts, append=len(index))
+        starts, sizes = runs(user[index])
         place = np.arange(1, len(index) + 1) - np.repeat(starts, sizes)
-        if population is not None:
-            place += np.where(similarity[index] < 0, np.repeat(population - sizes, sizes), 0)
+        place += np.where(similarity[index] < 0, n_strangers[user[index]], 0)
         return index[place <= k], place[place <= k]
 
 
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal, non-negative values begins."""
-    return np.flatnonzero(np.diff(values, prepend=-1))
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each run of equal, non-negative values."""
+    starts = np.flatnonzero(np.diff(values, prepend=-1) != 0)
+    return starts, np.diff(starts, append=len(values))
+
+
+def may_be_in_top(group: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
+    """Marks the `k` highest scores of each ascending group, and their near ties.
+
+    Sorting bare numbers is ten times as fast as an exact, stable sort, which is left with few rows.
+    """
+    key = group * 4.0 * np.abs(score).max(initial=0) - score
+    starts, sizes = runs(group)
+    return key <= np.repeat(np.sort(key)[starts + np.minimum(sizes, k) - 1], sizes)
 
 
 def round_scores(scores: np.ndarray) -> np.ndarray:
@@ -174,10 +192,12 @@ def overlap_counts(tile: Tile) -> Iterator[Columns]:
 
 
 def best_pairs(tile: Tile, metric: str, k: int, population: int | None) -> Iterator[Columns]:
-    """Each left user's first `k` places."""
+    """Each left user's first `k` places. A user with a `floor` gets no pair that scores less."""
     for entries in tile.steps():
         pairs = Pairs(tile, entries)
         similarity = pairs.similarity(metric)
+        if "floor" in tile.left.fields:
+            similarity = np.where(similarity < pairs.of_user("floor"), 0.0, similarity)
         index, place = pairs.best(similarity, k, population)
         yield {
             "user_id": tile.left["user_id"][pairs.left[index]],

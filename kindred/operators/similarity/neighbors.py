@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.operators.similarity import kernels
-from kindred.operators.similarity.hits import NEIGHBOR_SCHEMA, rank_candidates, search_around_hits, tile_candidates
+from kindred.operators.similarity.hits import rank_candidates, search_around_hits, tile_candidates
 from kindred.operators.similarity.tiles import Tiles, joined_pairs, metric_name, pair_similarity
 from kindred.operators.similarity.vectors import UserVectors
 from kindred.plans.concurrency import together
-from kindred.plans.joins import skew_join, union_all
+from kindred.plans.joins import skew_join
 from kindred.plans.scratch import materialize
 
 NEIGHBOR_COLUMNS = ["user_id", "neighbor_id", "similarity", "overlap", "rank"]
@@ -93,7 +93,8 @@ def best_matches(tiles: Tiles, k: int, metric: str = "cosine", population: int |
     if k < 0:
         raise ValueError("A neighbourhood cannot have fewer than no places")
     if ranks_in_tile(tiles):
-        matches = tiles.run(partial(kernels.best_pairs, metric=metric, k=k, population=population), NEIGHBOR_SCHEMA)
+        kernel = partial(kernels.best_pairs, metric=metric, k=k, population=population)
+        matches = tiles.run(kernel, kernels.NEIGHBOR_SCHEMA)
     else:
         matches = _merged_matches(tiles, k, metric, population)
     if tiles.has_wide_users:
@@ -127,16 +128,18 @@ def _merged_matches(tiles: Tiles, k: int, metric: str, population: int | None) -
     if population is None or metric == "jaccard":
         return positive
 
-    # A negative neighbour needs a user with places to spare who overlaps with nearly everyone.
-    positive = materialize(positive)
-    unfilled = skew_join(tiles.left, positive.where(f"rank = {k}").select("user_id"), "user_id", "left_anti")
-    audiences = tiles.right.where("weight != 0").groupBy("item_id").agg(F.expr("count(*) AS audience"))
-    surrounded = (
-        skew_join(unfilled.where("weight != 0"), audiences, "item_id")
+    # A negative neighbour needs a user who disagrees with nearly everyone and has places to spare.
+    own_side = "weight > 0 AS is_for"
+    opponents = tiles.right.where("weight != 0").groupBy("item_id", F.expr("weight < 0 AS is_for")).count()
+    opposed = (
+        skew_join(tiles.left.where("weight != 0").selectExpr("*", own_side), opponents, ["item_id", "is_for"])
         .groupBy("user_id")
-        .agg(F.expr("sum(audience) AS reach"))
-        .where(F.col("reach") > population - k)
+        .agg(F.expr("sum(count) AS n_disagreements"))
+        .where(F.col("n_disagreements") > population - k)
     )
-    their_weights = skew_join(tiles.left, surrounded, "user_id", "left_semi")
-    negative = joined_matches(their_weights, tiles.right, k, metric, population).where("similarity < 0")
-    return union_all([positive, negative])
+    if opposed.isEmpty():
+        return positive
+    positive = materialize(positive)
+    unfilled = opposed.join(positive.where(f"rank = {k}"), "user_id", "left_anti")
+    their_weights = skew_join(tiles.left, unfilled, "user_id", "left_semi")
+    return positive.unionByName(joined_matches(their_weights, tiles.right, k, metric, population).where("similarity < 0"))

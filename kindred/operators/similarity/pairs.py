@@ -130,7 +130,7 @@ def knn_storage_by_k(train: DataFrame, ks: Sequence[int]) -> DataFrame:
 
 def _counts_between_users(tiles: Tiles, hits: Sequence[str] = ()) -> DataFrame:
     """What `kernels.overlap_counts` gives, for the users outside the tiles too."""
-    counts = tiles.run(kernels.overlap_counts, "overlap long, n_pairs long")
+    counts = tiles.run(kernels.overlap_counts, kernels.COUNT_SCHEMA)
     if not tiles.has_wide_users:
         return counts
     shared_hits = " + ".join(["0L", *(f"nvl2({hit} * neighbor_{hit}, 1, 0)" for hit in hits)])

@@ -23,6 +23,9 @@ from kindred.plans.joins import skew_join, union_all
 
 METRICS = ("cosine", "jaccard", "dot")
 
+# A term with this weight spoils its pair's dot product, and the kernels rank no such pair.
+VETO = "double('NaN')"
+
 # Below this many products, another task costs more than it saves.
 MIN_TILE_PRODUCTS = 100_000
 
@@ -114,8 +117,10 @@ class Tiles:
         is_even = self.longest_list <= self.limits.list_ratings and self.shards == 1
         left, right = (side.repartition(*self.keys) if is_even else side for side in (self.left, self.right))
         left = self._lists(left, "left", "block", self.blocks)
+        # Kernels merge the right lists, which is three times as fast when they are sorted.
+        right = self._lists(right, "right", "shard", self.shards).withColumn("right", F.sort_array("right"))
         # The planner takes a list for a single value, and would broadcast a side far larger than it thinks.
-        right = self._lists(right, "right", "shard", self.shards).hint("merge")
+        right = right.hint("merge")
         if is_even:
             rows = left.join(right, self.keys)
         else:
@@ -130,9 +135,18 @@ class Tiles:
 
     def _lists(self, side: DataFrame, name: str, part: str, n_parts: int) -> DataFrame:
         entry = ", ".join(["user_id", *(column for column in side.columns if column not in ("user_id", *self.keys))])
-        return side.groupBy(*self.keys, F.expr(f"pmod(xxhash64(user_id), {n_parts}) AS {part}")).agg(
-            F.expr(f"sort_array(collect_list(struct({entry}))) AS {name}")
-        )
+        parts = side.groupBy(*self.keys, F.expr(f"pmod(xxhash64(user_id), {n_parts}) AS {part}"))
+        return parts.agg(F.expr(f"collect_list(struct({entry})) AS {name}"))
+
+
+def offer_tiles(links: DataFrame, offers: DataFrame, size: str) -> Tiles:
+    """Tiles from users to items in two hops, such as through their neighbours: the same sparse product.
+
+    `links` have `user_id`, `via` and `weight`; `offers` have `via`, `item_id` and `weight`. Kernels find
+    the items in the place of the right users.
+    """
+    items = offers.selectExpr("item_id AS user_id", "via AS item_id", "weight")
+    return Tiles(links.withColumnRenamed("via", "item_id"), items, size)
 
 
 def joined_pairs(left: DataFrame, right: DataFrame, user_fields: Sequence[str] = ("n_items",)) -> DataFrame:

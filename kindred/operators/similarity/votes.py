@@ -20,8 +20,6 @@ from kindred.plans.concurrency import together
 from kindred.plans.joins import skew_join
 from kindred.plans.scratch import materialize
 
-VOTE_SCHEMA = "user_id long, item_id long, neighbor_id long, rank long, similarity double, deviation double"
-TOTALS_SCHEMA = "user_id long, item_id long, n_votes long, weight double, weighted_deviation double"
 VOTE_AS_TOTALS = ["1L AS n_votes", "abs(similarity) AS weight", "similarity * deviation AS weighted_deviation"]
 
 
@@ -57,28 +55,34 @@ class Poll:
     def deviations_of_all(self, metric: str = "cosine") -> DataFrame:
         """`neighbor_deviations` when every other rater of the item is a neighbour."""
         metric, tiles = metric_name(metric), self._tiles
-        totals = tiles.run(partial(kernels.vote_totals, metric=metric), TOTALS_SCHEMA)
+        totals = tiles.run(partial(kernels.vote_totals, metric=metric), kernels.VOTE_TOTALS_SCHEMA)
         if tiles.has_wide_users:
             pairs = joined_pairs(tiles.wide.where("NOT is_target"), tiles.right)
-            neighbors = pairs.withColumns({"similarity": pair_similarity(metric), "rank": F.lit(1)})
-            votes = self._votes_of(neighbors.where("similarity != 0"))
+            raters = tiles.right.selectExpr("user_id AS neighbor_id", "item_id", "deviation")
+            votes = (
+                skew_join(self._wide_requests(), raters, "item_id")
+                .transform(skew_join, pairs, ["user_id", "neighbor_id"])
+                .withColumn("similarity", pair_similarity(metric))
+                .where("similarity != 0")
+            )
             totals = totals.unionByName(votes.selectExpr(*PAIR, *VOTE_AS_TOTALS))
         return totals.groupBy(PAIR).agg(*_tally())
 
     def _votes_of_others(self, tiles: Tiles, k: int, metric: str, population: int) -> DataFrame:
         if not ranks_in_tile(tiles):
             askers = self._entries.where("NOT is_target").select(self.vectors.weights.columns)
-            return self._votes_of(best_matches(Tiles(askers, self.vectors.weights), k, metric, population))
+            neighbors = best_matches(Tiles(askers, self.vectors.weights), k, metric, population)
+            return neighbor_votes(self.vectors.entries, materialize(neighbors), self.requests, k)
 
         # The tile that ranks a user's neighbours also has the raters of their targets.
-        votes = tiles.run(partial(kernels.votes, metric=metric, k=k, population=population), VOTE_SCHEMA)
-        if tiles.has_wide_users:
-            neighbors = joined_matches(tiles.wide.where("NOT is_target"), tiles.right, k, metric, population)
-            votes = votes.unionByName(self._votes_of(neighbors))
-        return votes
+        votes = tiles.run(partial(kernels.votes, metric=metric, k=k, population=population), kernels.VOTE_SCHEMA)
+        if not tiles.has_wide_users:
+            return votes
+        neighbors = joined_matches(tiles.wide.where("NOT is_target"), tiles.right, k, metric, population)
+        return votes.unionByName(neighbor_votes(self.vectors.entries, materialize(neighbors), self._wide_requests(), k))
 
-    def _votes_of(self, neighbors: DataFrame) -> DataFrame:
-        return neighbor_votes(self.vectors, materialize(neighbors), self.requests)
+    def _wide_requests(self) -> DataFrame:
+        return skew_join(self.requests, distinct_keys(self._tiles.wide, ["user_id"]), "user_id", "left_semi")
 
     @cached_property
     def _entries(self) -> DataFrame:
@@ -94,17 +98,16 @@ class Poll:
         return Tiles(self._entries, raters, size="greatest(n_items, n_targets)")
 
 
-def neighbor_votes(vectors: UserVectors, neighbors: DataFrame, requests: DataFrame) -> DataFrame:
-    """The votes on distinct requested pairs, from a stored neighbour table.
+def neighbor_votes(entries: DataFrame, neighbors: DataFrame, requests: DataFrame, k: int) -> DataFrame:
+    """The votes on distinct requested pairs, from vector `entries` and stored lists of up to `k` neighbours.
 
     Each request goes through the shorter of two lists, the user's neighbours or the item's raters, so
     neither a hit nor a large neighbourhood multiplies the work.
     """
     neighbors = neighbors.select("user_id", "neighbor_id", "rank", "similarity")
-    ratings = vectors.entries.selectExpr("user_id AS neighbor_id", "item_id", "deviation")
-    sized = skew_join(requests, neighbors.groupBy("user_id").agg(F.expr("count(*) AS n_neighbors")), "user_id")
-    sized = skew_join(sized, ratings.groupBy("item_id").agg(F.expr("count(*) AS n_raters")), "item_id")
-    routed = materialize(sized.selectExpr(*PAIR, "n_neighbors <= n_raters AS by_neighbors"))
+    ratings = entries.selectExpr("user_id AS neighbor_id", "item_id", "deviation")
+    routes = ratings.groupBy("item_id").agg(F.expr(f"count(*) > {k} AS by_neighbors"))
+    routed = materialize(skew_join(requests, routes, "item_id"))
 
     asked = skew_join(routed.where("by_neighbors"), neighbors, "user_id")
     offered = skew_join(routed.where("NOT by_neighbors"), ratings, "item_id")

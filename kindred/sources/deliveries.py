@@ -53,11 +53,15 @@ def text_file(
 
 
 def text_folder(spark: SparkSession, folder: str, manifest: DataFrame) -> Delivery:
-    """A delivery of every file in a folder. The manifest's `file_id` is the name of the file."""
-    lines = spark.read.text(folder).selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_id", "value AS line_text"
-    )
-    return Delivery(manifest, lines)
+    """A delivery of every file in a folder.
+
+    The manifest's `file_id` is the name of the file. Files that arrive in parts may instead each lie in
+    a subfolder `file_id=<id>`.
+    """
+    text = spark.read.text(folder)
+    file_id = "file_id" if "file_id" in text.columns else "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    typed_id = F.expr(file_id).cast(manifest.schema["file_id"].dataType)
+    return Delivery(manifest, text.select(typed_id.alias("file_id"), F.col("value").alias("line_text")))
 
 
 def check_row_count(delivery: Delivery, strict: bool = False) -> DataFrame:

@@ -77,7 +77,11 @@ def start_query(stream: DataFrame, handle: BatchHandler, checkpoint: str, interv
 
     writer = stream.writeStream.outputMode("update").foreachBatch(hand_over).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _defaults(spark, STATE_SETTINGS):
+    settings = dict(STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Every state partition is a store of its own, and one machine has no use for the default 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _defaults(spark, settings):
         return writer.start()
 
 

@@ -30,19 +30,19 @@ def lists_and_brute_force(spark, means, deviations, seen):
 
 
 @pytest.fixture
-def rounds(monkeypatch):
-    """Grows by one for every round of the search."""
-    seen_rounds, read = [], catalogue._read_positions
+def passes(monkeypatch):
+    """Grows by one for every pass of the search."""
+    seen_passes, read = [], catalogue._read_positions
 
     def counted_read(*arguments):
-        seen_rounds.append(arguments)
+        seen_passes.append(arguments)
         return read(*arguments)
 
     monkeypatch.setattr(catalogue, "_read_positions", counted_read)
-    return seen_rounds
+    return seen_passes
 
 
-def test_near_ties_and_well_read_users_make_the_search_go_deeper(spark, monkeypatch, rounds):
+def test_near_ties_and_well_read_users_make_the_search_go_deeper(spark, monkeypatch, passes):
     monkeypatch.setattr(catalogue, "BROADCAST_CHUNKS", 2)
     monkeypatch.setattr(catalogue, "CHUNKS_PER_ROW", 4)
     rng = random.Random(3)
@@ -51,10 +51,10 @@ def test_near_ties_and_well_read_users_make_the_search_go_deeper(spark, monkeypa
     seen = {(7, item) for item, deviation in enumerate(deviations) if deviation > -0.8}
     seen |= {(8, item) for item in range(3, 700)}
     assert_rows(*lists_and_brute_force(spark, means, deviations, seen))
-    assert len(rounds) > 1
+    assert len(passes) > 1
 
 
-def test_a_long_tie_at_the_top_is_settled_in_one_round(spark, rounds):
+def test_a_long_tie_at_the_top_is_settled_in_one_pass(spark, passes):
     deviations = [-0.5] * 100 + [0.0] * 100 + [0.5] * 1500
     assert_rows(*lists_and_brute_force(spark, [1.0, 2.3, 10 / 3, 5.0], deviations, {(1, 200), (3, 100)}))
-    assert len(rounds) == 1
+    assert len(passes) == 1

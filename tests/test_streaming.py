@@ -13,6 +13,11 @@ from tests.faults import stopped_after_writing
 from tests.sample_data import OFF_SCALE, awkward_tables, frame, write_table
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(configure):
+    configure({"spark.sql.shuffle.partitions": 2})
+
+
 @pytest.fixture
 def tables(spark, awkward_dir):
     return Warehouse(spark, awkward_dir).table
