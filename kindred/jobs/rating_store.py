@@ -35,7 +35,7 @@ class CurrentRatings:
     def start_from(self, log: DataFrame) -> None:
         """Store the current ratings of a log, unless the table has been started already."""
         current = latest_ratings(usable_ratings(log, self.scale))
-        self.table.replace(current.selectExpr(*PAIR, "rating", "rated_at", "'unchanged' AS outcome"), label="log")
+        self.table.create(lambda: current.selectExpr(*PAIR, "rating", "rated_at", "'unchanged' AS outcome"))
 
     def merge(self, updates: DataFrame) -> None:
         """Write the pairs that `updates` change. A late or repeated update changes nothing."""

@@ -33,12 +33,10 @@ class StoredBaseline:
 
     def fit(self, log: DataFrame) -> None:
         """Fit on a rating log. Tables from an earlier attempt are kept."""
-        ratings = usable_ratings(log, self.scale).selectExpr(*PAIR, "rating", "CAST(NULL AS BIGINT) AS update_id")
-        self.ledger.append(ratings, FIRST_FIT)
-        ratings = self.ledger.read_label(FIRST_FIT)
-        self.users.replace(user_means(ratings), FIRST_FIT)
-        items = item_deviations(ratings, self.scale, self.users.read_label(FIRST_FIT))
-        self.items.replace(items.drop("item_avg"), FIRST_FIT)
+        logged = usable_ratings(log, self.scale).selectExpr(*PAIR, "rating", "CAST(NULL AS BIGINT) AS update_id")
+        ratings = self.ledger.create(lambda: logged, FIRST_FIT)
+        users = self.users.create(lambda: user_means(ratings), FIRST_FIT)
+        self.items.create(lambda: item_deviations(ratings, self.scale, users).drop("item_avg"), FIRST_FIT)
 
     def refresh(self, updates: DataFrame) -> None:
         """Take in the usable updates whose `update_id` is not in the ledger yet."""
@@ -113,10 +111,9 @@ class StoredNeighbors:
 
     def fit(self, ratings: DataFrame) -> None:
         """Fit on a rating table. Tables from an earlier attempt are kept."""
-        self.vectors.replace(unit_deviations(usable_ratings(ratings, self.scale), self.scale), FIRST_FIT)
-        if not self.neighbors.has_label(FIRST_FIT):
-            vectors = UserVectors(self.vectors.read_label(FIRST_FIT), self.scale)
-            self.neighbors.replace(nearest_neighbors(vectors, self.k), FIRST_FIT)
+        ratings = usable_ratings(ratings, self.scale)
+        vectors = UserVectors(self.vectors.create(lambda: unit_deviations(ratings, self.scale), FIRST_FIT), self.scale)
+        self.neighbors.create(lambda: nearest_neighbors(vectors, self.k), FIRST_FIT)
 
     def refresh(self, added: DataFrame) -> None:
         """Add ratings. A pair keeps its highest rating, so adding the same ones again changes nothing."""

@@ -33,6 +33,9 @@ DEEPENING = 16
 # Covers the floating-point error of interpolating a ceiling.
 CEILING_SLACK = 1e-14
 
+# Whether unread items with scores up to `ceiling` and ids from `first_id` could displace a last place.
+COULD_ENTER = "last_score IS NULL OR ceiling > last_score OR (ceiling = last_score AND first_id < last_id)"
+
 
 @dataclass(frozen=True)
 class RankedCatalogue:
@@ -62,17 +65,17 @@ class RankedCatalogue:
         lanes = numbered.withColumn("position", F.expr(f"position - lane * {size}L"))
         return cls(_chunked(lanes, items.columns, ["lane"]), _page_ceilings(lanes), traits, size)
 
-    def best_unseen(self, users: DataFrame, seen: DataFrame, score: Column, n: int) -> DataFrame:
+    def best_unseen(self, users: DataFrame, seen: DataFrame, score: Column, n: int, depth: int = 0) -> DataFrame:
         """`user_id`, `item_id`, rounded `score` and `rank` of each user's best `n` items that are not `seen`.
 
         `users` has `user_id`, `trait`, the rough count `n_seen`, and what `score` needs besides the items'
-        columns. Ties go to the smaller item id.
+        columns. Ties go to the smaller item id. Loose ceilings take fewer passes from a greater `depth`.
         """
         low, _, high = self.traits
         pending = users.selectExpr(
             "*",
             f"CASE WHEN trait <= {low}D THEN 0 WHEN trait < {high}D THEN 1 ELSE 2 END AS lane",
-            f"{_page_end(f'{2 * n} + n_seen DIV 4')} AS depth",
+            f"{_page_end(f'{max(2 * n, depth)} + n_seen DIV 4')} AS depth",
             "CAST(NULL AS DOUBLE) AS last_score",
         )
         finished = []
@@ -83,11 +86,10 @@ class RankedCatalogue:
                 .where("last_score IS NULL OR score >= last_score")
             )
             unseen = _without_seen(scored.select(*PAIR, "score"), seen)
-            lists = materialize(top_n(unseen, ["user_id"], [F.desc("score"), "item_id"], n))
-            pending = self._unsettled(pending, lists, n)
+            lists = materialize(first_places(unseen, n))
+            pending = materialize(self._unsettled(pending, lists, n))
             if pending.isEmpty():
                 return union_all([*finished, lists])
-            pending = materialize(pending)
             finished.append(lists.join(pending, "user_id", "left_anti"))
 
     def _unsettled(self, users: DataFrame, lists: DataFrame, n: int) -> DataFrame:
@@ -96,14 +98,13 @@ class RankedCatalogue:
         # The best of several linear functions is convex, so it lies below its chords.
         ceiling = f"""top_1 + if(trait < {middle}D, (top_0 - top_1) * ({middle}D - trait) / {middle - low}D,
                                                     (top_2 - top_1) * (trait - {middle}D) / {high - middle}D)"""
-        last_places = lists.where(f"rank = {n}").selectExpr("user_id", "score AS last_score", "item_id AS last_id")
         threats = (
             users.select("user_id", "trait", "lane", "depth")
-            .join(last_places, "user_id", "left")
+            .join(last_places(lists, n), "user_id", "left")
             .join(F.broadcast(self.pages), "lane")
             .where("page_end > depth")
             .withColumn("ceiling", round_score(F.expr(f"{ceiling} + {CEILING_SLACK}")))
-            .where("last_score IS NULL OR ceiling > last_score OR (ceiling = last_score AND first_id < last_id)")
+            .where(COULD_ENTER)
         )
         deeper = threats.groupBy("user_id", "last_score").agg(
             F.expr(f"max(least(page_end, depth * {DEEPENING})) AS depth")
@@ -122,6 +123,16 @@ def first_unseen(users: DataFrame, items: DataFrame, order: Order, seen: DataFra
     return firsts.select(*users.columns, *items.columns)
 
 
+def first_places(scored: DataFrame, n: int) -> DataFrame:
+    """Each user's `n` items with the highest `score`, by `rank`. Ties go to the smaller item id."""
+    return top_n(scored, ["user_id"], [F.desc("score"), "item_id"], n)
+
+
+def last_places(lists: DataFrame, n: int) -> DataFrame:
+    """The `last_score` and `last_id` of each user whose list has all `n` places."""
+    return lists.where(f"rank = {n}").selectExpr("user_id", "score AS last_score", "item_id AS last_id")
+
+
 def _page_end(position: str) -> str:
     """The smallest power of two above a position."""
     return f"shiftleft(1L, length(bin({position})))"

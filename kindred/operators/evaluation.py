@@ -163,7 +163,8 @@ def error_by_segment(training: TrainingSet, test: DataFrame, floors: Sequence[in
     """Baseline and neighbour error by how many training ratings the user, and the item, have."""
 
     def segment(count: str) -> str:
-        return f"CASE {' '.join(f'WHEN nvl({count}, 0) >= {floor} THEN {floor}L' for floor in sorted(floors)[::-1])} END"
+        cases = (f"WHEN nvl({count}, 0) >= {floor} THEN {floor}L" for floor in sorted(floors, reverse=True))
+        return f"CASE {' '.join(cases)} END"
 
     model = training.baseline
     segments = f"stack(2, 'user', {segment('n_user_ratings')}, 'item', {segment('n_item_ratings')})"

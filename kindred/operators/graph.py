@@ -1,6 +1,7 @@
 """The neighbour table as a graph: circles of shared taste, and the users who steer the most others."""
 
 from collections.abc import Iterator
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,10 @@ LINKS_PER_TASK = 1_000_000
 DAMPING = 0.85
 
 # Influence is handed on this many times between two looks at whether it has settled.
-STEPS_PER_CHECK = 5
+STEPS_PER_CHECK = 10
+
+# Overshooting each step by this factor halves their number on graphs whose edges are mostly mutual.
+OVERSHOOT = 1.28
 
 
 def taste_groups(users: DataFrame, neighbors: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -48,7 +52,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         leaders = materialize(around.groupBy("node").agg(F.expr(f"min(least({itself}, {other})).id AS leader")))
         merges.append(leaders)
         for end in ("one", "other"):
-            links = skew_join(links, leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
+            led = skew_join(links, leaders.withColumnRenamed("node", end), end)
+            links = led.drop(end).withColumnRenamed("leader", end)
         ordered = links.where("one != other").selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
         links = materialize(ordered.distinct())
         if links.count() <= links_per_task:
@@ -73,38 +78,45 @@ def neighbor_influence(
     edges = neighbors.where("similarity > 0").selectExpr(
         "user_id", "neighbor_id", "similarity / sum(similarity) OVER (PARTITION BY user_id) AS share"
     )
-    # A user has a bounded number of neighbours, but any number of followers.
-    followed = materialize(edges.groupBy("user_id").agg(F.expr("collect_list(struct(neighbor_id, share)) AS followed")))
-    followers = followed.selectExpr("explode(followed.neighbor_id) AS user_id").groupBy("user_id").count()
-
-    def hand_on(received: DataFrame) -> DataFrame:
-        return (
-            followed.join(received, "user_id", "left")
-            .selectExpr(f"{1 - damping}D + {damping}D * nvl(received, 0) AS influence", "inline(followed)")
-            .groupBy(F.expr("neighbor_id AS user_id"))
-            .agg(F.expr("sum(influence * share) AS received"))
-        )
+    # A user has a bounded number of edges, but any number of followers. One more edge, without a share,
+    # carries the user's own values from step to step.
+    nodes = materialize(
+        union_all([edges, users.selectExpr("user_id", "user_id AS neighbor_id")])
+        .groupBy("user_id")
+        .agg(F.expr("collect_list(struct(neighbor_id, share)) AS edges"))
+    )
 
     # A step that moves no value by more than e * (1 - damping) leaves all within the relative error e.
     # The final rescaling can double that.
     settled_at = tolerance / (2 + tolerance) * (1 - damping)
-    received, change = followed.selectExpr("user_id", "1D AS received"), float("inf")
+    state, change, overshoot = nodes.selectExpr("user_id", "1D AS guess", "1D AS last_guess"), inf, OVERSHOOT
     while change > settled_at:
         for _ in range(STEPS_PER_CHECK):
-            before, received = received, hand_on(received)
-        steps = union_all([received, before.withColumnRenamed("received", "before")]).groupBy("user_id")
-        compared = materialize(steps.agg(F.expr("max(received) AS received"), F.expr("max(before) AS before")))
-        change = damping * compared.selectExpr("nvl(max(abs(received - before)), 0D)").first()[0]
-        received = compared.drop("before")
-
-    scores = (
-        users.join(received, "user_id", "left")
-        .join(followers, "user_id", "left")
-        .selectExpr(
-            "user_id", "nvl(count, 0) AS n_followers", f"{1 - damping}D + {damping}D * nvl(received, 0) AS influence"
+            state = _hand_on(nodes, state, damping, overshoot)
+        state, last_change = materialize(state), change
+        change = state.selectExpr("nvl(max(abs(influence - last_guess)), 0D)").first()[0]
+        if change > last_change * damping**STEPS_PER_CHECK:
+            # Long one-way cycles make overshooting oscillate. Plain steps always converge.
+            overshoot = 1.0
+
+    rescaled = F.col("influence") / state.selectExpr("least(avg(influence), 1D)").scalar()
+    return state.select("user_id", "n_followers", rescaled.alias("influence"))
+
+
+def _hand_on(nodes: DataFrame, state: DataFrame, damping: float, overshoot: float) -> DataFrame:
+    """One step: the `influence` that follows from everyone's `guess`, and the next guess."""
+    return (
+        nodes.join(state.hint("shuffle_hash"), "user_id")
+        .selectExpr("guess", "last_guess", "inline(edges)")
+        .groupBy(F.expr("neighbor_id AS user_id"))
+        .agg(
+            F.expr("count(share) AS n_followers"),
+            F.expr(f"{1 - damping}D + {damping}D * nvl(sum(guess * share), 0D) AS influence"),
+            F.expr("max(guess) FILTER (WHERE share IS NULL) AS last_guess"),
+            F.expr("max(last_guess) FILTER (WHERE share IS NULL) AS older_guess"),
         )
+        .selectExpr("*", f"older_guess + {overshoot}D * (influence - older_guess) AS guess")
     )
-    return scores.withColumn("influence", F.col("influence") / scores.agg(F.avg("influence")).scalar())
 
 
 def _small_graph_components(links: DataFrame) -> DataFrame:

@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from kindred.functions.rounding import round_score
 from kindred.functions.scale import FIVE_STARS, Scale
-from kindred.operators.catalogue import first_unseen
+from kindred.operators.catalogue import first_places, first_unseen
 from kindred.operators.ratings import PAIR
 from kindred.operators.recommend import LIST_LENGTH, as_lists, titled_items
 from kindred.operators.similarity import kernels
 from kindred.operators.similarity.neighbors import best_matches
 from kindred.operators.similarity.tiles import VETO, Tiles, offer_tiles
 from kindred.plans.joins import skew_join, union_all
-from kindred.plans.ranking import top_n
 from kindred.plans.scratch import materialize
 
 ASSOCIATIONS_PER_ITEM = 20
@@ -49,7 +48,7 @@ class AssociationModel:
 
         # This is a neighbour search on the transposed matrix: items take the part of users.
         def transposed(rows: DataFrame, weight: str) -> DataFrame:
-            return rows.selectExpr("item_id AS user_id", "user_id AS item_id", f"{weight} AS weight", "n_raters AS n_items")
+            return rows.selectExpr("item_id", "user_id", weight, "n_raters").toDF(*PAIR, "weight", "n_items")
 
         sources = transposed(rated, f"1 / (n_raters + {SHRINKAGE}D)")
         destinations = transposed(
@@ -66,7 +65,6 @@ class AssociationModel:
 
         Items that nothing leads to score below 0, the most rated first, and fill up short lists.
         """
-        order = [F.desc("score"), "item_id"]
         sizes = pairs.groupBy("user_id").agg(F.expr("count(*) AS n_items"))
         links = skew_join(pairs, sizes, "user_id").selectExpr("user_id", "item_id AS via", "1D AS weight", "n_items")
         offers = self.associations.selectExpr("item_id AS via", "next_item_id AS item_id", "strength AS weight")
@@ -79,7 +77,7 @@ class AssociationModel:
                 .agg(round_score(F.sum("strength")).alias("score"))
             )
             scores = scores.unionByName(sums.join(tiles.wide, PAIR, "left_anti"))
-        associated = materialize(top_n(scores, ["user_id"], order, n))
+        associated = materialize(first_places(scores, n))
 
         unfilled = skew_join(
             pairs.select(PAIR).union(associated.select(PAIR)), associated.where(f"rank = {n}"), "user_id", "left_anti"
@@ -88,5 +86,5 @@ class AssociationModel:
             return as_lists(associated, titles, ["score"])
         popular = self.items.join(titled_items(titles), "item_id").selectExpr("item_id", "-1 / n_raters AS score")
         users = unfilled.groupBy("user_id").agg(F.expr("count(*) AS n_seen"))
-        fillers = first_unseen(users, popular, order, unfilled, n)
-        return as_lists(top_n(union_all([associated, fillers]), ["user_id"], order, n), titles, ["score"])
+        fillers = first_unseen(users, popular, [F.desc("score"), "item_id"], unfilled, n)
+        return as_lists(first_places(union_all([associated, fillers]), n), titles, ["score"])

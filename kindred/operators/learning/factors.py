@@ -18,6 +18,9 @@ from kindred.plans.scratch import materialize
 # ALS solves a block of users or items in one task.
 RATINGS_PER_BLOCK = 5_000_000
 
+# Vector lengths say nothing about directions, so few lists are settled before this many items are read.
+FIRST_DEPTH = 400
+
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -92,15 +95,15 @@ class FactorModel:
         lengths, which rules out most of the catalogue unread.
         """
         items = self._describe_items(titled_items(titles).select("item_id"))
-        items = items.withColumn("item_length", F.sqrt(self._dot("item_vector", "item_vector")))
+        items = items.withColumn("length", F.sqrt(self._dot("item_vector", "item_vector")))
         users = self.users.withColumns(
             {"trait": F.sqrt(self._dot("user_vector", "user_vector")), "n_seen": F.col("n_items")}
         )
         typical, longest = users.selectExpr("nvl(avg(trait), 0D)", "nvl(max(trait), 0D)").first()
         traits = (0.0, typical, 2 * longest) if longest else (0.0, 1.0, 2.0)
-        catalogue = RankedCatalogue.build(items, lambda trait: F.col("item_bias") + trait * F.col("item_length"), traits)
+        catalogue = RankedCatalogue.build(items, lambda trait: F.col("item_bias") + trait * F.col("length"), traits)
         best = (
-            catalogue.best_unseen(users, ratings, self._appeal(), n)
+            catalogue.best_unseen(users, ratings, self._appeal(), n, FIRST_DEPTH)
             .join(self.users.select("user_id", "user_base"), "user_id")
             .withColumn("score", F.expr("user_base + score"))
             .withColumn("prediction", self._on_scale(F.col("score")))
@@ -127,7 +130,9 @@ class FactorModel:
         return F.when(rating < low, low).when(rating > high, high).otherwise(rating)
 
 
-def _take_out_bias(residuals: DataFrame, side: str, other: str, settings: FactorSettings) -> tuple[DataFrame, DataFrame]:
+def _take_out_bias(
+    residuals: DataFrame, side: str, other: str, settings: FactorSettings
+) -> tuple[DataFrame, DataFrame]:
     """One side's pieces, with the bias and the 32-bit index that ALS needs, and the residuals without it."""
     key = f"{side}_id"
     biases = residuals.groupBy(key).agg(

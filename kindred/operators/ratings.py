@@ -1,9 +1,10 @@
 """Selecting, reshaping and merging rating rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.functions.scale import FIVE_STARS, Scale
+from kindred.plans.joins import look_up
 
 PAIR = ["user_id", "item_id"]
 HAS_PAIR = "user_id IS NOT NULL AND item_id IS NOT NULL"
@@ -34,14 +35,14 @@ def highest_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy(PAIR).agg(F.expr("max(rating) AS rating"))
 
 
-def latest_rating() -> Column:
-    """An aggregate for the `rated_at` and `rating` that stand: the latest, then the highest. Null is oldest."""
-    return F.max(F.struct("rated_at", "rating"))
-
-
 def latest_ratings(ratings: DataFrame) -> DataFrame:
-    """Each user's current rating of each item, with the number of rows behind it in `n_updates`."""
-    current = ratings.groupBy(PAIR).agg(latest_rating().alias("latest"), F.expr("count(*) AS n_updates"))
+    """Each user's current rating of each item, with the number of rows behind it in `n_updates`.
+
+    The latest `rated_at` stands, null counting as the oldest. Ties go to the highest rating.
+    """
+    current = ratings.groupBy(PAIR).agg(
+        F.expr("max(struct(rated_at, rating)) AS latest"), F.expr("count(*) AS n_updates")
+    )
     return current.select(*PAIR, "latest.rating", "latest.rated_at", "n_updates")
 
 
@@ -53,8 +54,7 @@ def newer_ratings(current: DataFrame, updates: DataFrame) -> DataFrame:
     """
     stored = current.selectExpr(*PAIR, "struct(rated_at, rating) AS stored", "outcome")
     return (
-        latest_ratings(updates)
-        .join(stored, PAIR, "left")
+        look_up(latest_ratings(updates), stored, PAIR)
         .where("stored IS NULL OR struct(rated_at, rating) > stored")
         .selectExpr(*PAIR, "rating", "rated_at", "if(outcome != 'inserted', 'updated', 'inserted') AS outcome")
     )

@@ -1,7 +1,6 @@
 """Top-n recommendation lists: `user_id`, `rank`, `item_id`, `title` and the rounded `prediction`."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,17 +8,11 @@ from pyspark.sql import functions as F
 from kindred.functions.rounding import SCORE_DECIMALS, round_score
 from kindred.functions.scale import POPULARITY_THRESHOLD, damp_prediction, denormalize_rating, popularity_sigmoid
 from kindred.operators.baseline import BaselineModel
-from kindred.operators.catalogue import RankedCatalogue, first_unseen
-from kindred.operators.predictors import DEFAULT_K_WITH_SELF, TrainingSet, predict_by_k
+from kindred.operators.catalogue import RankedCatalogue
+from kindred.operators.predictors import TrainingSet, predict_by_k
 from kindred.operators.ratings import PAIR
-from kindred.operators.similarity import kernels
-from kindred.operators.similarity.neighbors import other_neighbors_with_self
-from kindred.operators.similarity.tiles import VETO, offer_tiles
-from kindred.operators.similarity.vectors import UserVectors
-from kindred.plans.concurrency import together
 from kindred.plans.joins import skew_join, union_all
 from kindred.plans.ranking import running_totals, top_n
-from kindred.plans.scratch import materialize
 
 LIST_LENGTH = 5
 
@@ -51,7 +44,8 @@ def recommend_baseline_popular(
     model = training.baseline
     scores = {"baseline": model.baseline_prediction(), "popular": model.popularity_prediction(threshold)}
     predicted = model.describe(candidates).withColumns(scores)
-    return top_n_items(predicted.unpivot([*PAIR, "title"], list(scores), "model", "prediction"), n, ["user_id", "model"])
+    by_model = predicted.unpivot([*PAIR, "title"], list(scores), "model", "prediction")
+    return top_n_items(by_model, n, ["user_id", "model"])
 
 
 def recommend_knn(
@@ -96,47 +90,6 @@ def recommend_all(
     return BaselineRecommender(model, titles, threshold).recommend(model.users, ratings, n)
 
 
-def recommend_all_knn(
-    vectors: UserVectors, titles: DataFrame, k: int = DEFAULT_K_WITH_SELF, n: int = LIST_LENGTH
-) -> DataFrame:
-    """Every user's best unrated items from the whole catalogue, by `k` places of which they take the first.
-
-    Only items that a neighbour rated are scored. All others tie at the user's mean, so the smallest
-    ids among them are the only ones that can fill a list.
-    """
-    catalogue = titled_items(titles).select("item_id")
-    neighbors, offers = together(
-        titles.sparkSession,
-        lambda: materialize(other_neighbors_with_self(vectors, k)),
-        lambda: materialize(
-            skew_join(vectors.entries, catalogue, "item_id", "left_semi").selectExpr(
-                "user_id AS via", "item_id", "deviation AS weight"
-            )
-        ),
-    )
-    links = neighbors.selectExpr("user_id", "neighbor_id AS via", "similarity AS weight").union(
-        vectors.users.selectExpr("user_id", "user_id", VETO)
-    )
-    tiles = offer_tiles(links.join(vectors.users.select("user_id", "user_avg"), "user_id"), offers, size="1")
-    kernel = partial(kernels.best_predictions, n=n, low=vectors.scale.low, high=vectors.scale.high)
-    voted = materialize(tiles.run(kernel, kernels.SCORED_ITEM_SCHEMA))
-
-    at_mean = vectors.users.select("user_id", round_score(F.col("user_avg")).alias("mean"))
-    unfilled = (
-        at_mean.join(voted, "user_id", "left")
-        .groupBy("user_id", "mean")
-        .agg(F.expr("count_if(score > mean) AS n_above"))
-        .where(F.col("n_above") < n)
-    )
-    # The outer join keeps the users who have seen no titled item at all.
-    seen = skew_join(links.join(unfilled, "user_id"), offers, "via", "left")
-    seen = materialize(seen.selectExpr(*PAIR, "mean AS score"))
-    unfilled = seen.groupBy("user_id", "score").agg(F.expr("count(*) AS n_seen"))
-    fillers = first_unseen(unfilled, catalogue, ["item_id"], seen, n)
-    best = top_n(union_all([voted, fillers]), ["user_id"], [F.desc("score"), "item_id"], n)
-    return as_lists(best.withColumnRenamed("score", "prediction"), titles)
-
-
 def as_lists(ranked: DataFrame, titles: DataFrame, scores: Sequence[str] = ("prediction",)) -> DataFrame:
     """Ranked items in the shape of a recommendation list."""
     return attach_titles(ranked, titles).select("user_id", "rank", "item_id", "title", *scores)
@@ -157,7 +110,8 @@ def recommendation_agreement(lists: DataFrame, ks: tuple[int, int] = SHEET_KS) -
     """How much each user's lists from `recommend_knn` for two sizes have in common."""
     first, second = ks
     items = lists.groupBy(PAIR).agg(
-        *(F.expr(f"max({column}) FILTER (WHERE k = {k}) AS {column}_{k}") for k in ks for column in ("rank", "prediction"))
+        *(F.expr(f"max(rank) FILTER (WHERE k = {k}) AS rank_{k}") for k in ks),
+        *(F.expr(f"max(prediction) FILTER (WHERE k = {k}) AS prediction_{k}") for k in ks),
     )
     return items.groupBy("user_id").agg(
         F.expr(f"count(rank_{first}) AS n_items"),

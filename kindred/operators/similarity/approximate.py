@@ -39,8 +39,15 @@ def approx_nearest_neighbors(
     shortlist = best_matches(Tiles(weights, strong), shortlist_factor * k, "dot")
     shortlist = materialize(shortlist.selectExpr("user_id", "neighbor_id", "similarity AS term"))
 
-    weak = weights.join(strong, PAIR, "left_anti").selectExpr("user_id AS neighbor_id", "item_id", "weight AS theirs")
-    left_out = skew_join(skew_join(shortlist, weak, "neighbor_id"), weights, PAIR)
+    weak = weights.join(strong, PAIR, "left_anti").withColumnsRenamed({"user_id": "neighbor_id", "weight": "theirs"})
+    own = weights.drop("n_items")
+    # Terms are found from the neighbour's few weak ratings, or from the user's if the neighbour is prolific.
+    is_prolific = f"n_items > {Limits.of(weights.sparkSession).prolific_items}"
+    left_out = skew_join(skew_join(shortlist, weak.where(f"NOT {is_prolific}"), "neighbor_id"), own, PAIR)
+    prolific = vectors.users.where(is_prolific).selectExpr("user_id AS neighbor_id")
+    if not prolific.isEmpty():
+        asked = skew_join(skew_join(shortlist, prolific, "neighbor_id"), own, "user_id")
+        left_out = left_out.unionByName(skew_join(asked, weak.where(is_prolific), ["neighbor_id", "item_id"]))
     completed = (
         shortlist.union(left_out.selectExpr("user_id", "neighbor_id", "weight * theirs"))
         .groupBy("user_id", "neighbor_id")

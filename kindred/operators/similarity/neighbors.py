@@ -142,4 +142,5 @@ def _merged_matches(tiles: Tiles, k: int, metric: str, population: int | None) -
     positive = materialize(positive)
     unfilled = opposed.join(positive.where(f"rank = {k}"), "user_id", "left_anti")
     their_weights = skew_join(tiles.left, unfilled, "user_id", "left_semi")
-    return positive.unionByName(joined_matches(their_weights, tiles.right, k, metric, population).where("similarity < 0"))
+    negative = joined_matches(their_weights, tiles.right, k, metric, population).where("similarity < 0")
+    return positive.unionByName(negative)

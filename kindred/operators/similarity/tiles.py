@@ -44,6 +44,8 @@ class Limits:
     tile_products: int = 200_000_000
     # An item with more raters than this is a hit.
     hit_raters: int = 20_000
+    # A user with more items than this is too prolific to go through them for everyone they are similar to.
+    prolific_items: int = 10_000
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Limits":
@@ -116,16 +118,17 @@ class Tiles:
         # Without a hot item, one shuffle by item serves both the grouping and the join.
         is_even = self.longest_list <= self.limits.list_ratings and self.shards == 1
         left, right = (side.repartition(*self.keys) if is_even else side for side in (self.left, self.right))
-        left = self._lists(left, "left", "block", self.blocks)
+        left = self._lists(left, "left", _part("block", self.blocks))
         # Kernels merge the right lists, which is three times as fast when they are sorted.
-        right = self._lists(right, "right", "shard", self.shards).withColumn("right", F.sort_array("right"))
+        right = self._lists(right, "right", _part("shard", self.shards)).withColumn("right", F.sort_array("right"))
         # The planner takes a list for a single value, and would broadcast a side far larger than it thinks.
         right = right.hint("merge")
         if is_even:
             rows = left.join(right, self.keys)
         else:
-            to_shards = left.selectExpr("*", f"explode(sequence(0L, {self.shards - 1}L)) AS shard")
-            rows = skew_join(to_shards, right, [*self.keys, "shard"])
+            # A left list learns its item's shards first, so that each shard of a hit is joined by another task.
+            shards = self.right.select(*self.keys, _part("shard", self.shards)).distinct()
+            rows = skew_join(skew_join(left.hint("merge"), shards, self.keys), right, [*self.keys, "shard"])
 
         rows = rows.selectExpr(f"CAST(block * {self.shards} + shard AS INT) AS tile", "item_id", "left", "right")
         cores = self.spark.sparkContext.defaultParallelism
@@ -133,10 +136,9 @@ class Tiles:
         # Tiles are dealt out in turn: hashing a few of them would leave some cores with two and some with none.
         return rows.repartitionById(min(self.blocks * self.shards, tasks), "tile")
 
-    def _lists(self, side: DataFrame, name: str, part: str, n_parts: int) -> DataFrame:
+    def _lists(self, side: DataFrame, name: str, part: Column) -> DataFrame:
         entry = ", ".join(["user_id", *(column for column in side.columns if column not in ("user_id", *self.keys))])
-        parts = side.groupBy(*self.keys, F.expr(f"pmod(xxhash64(user_id), {n_parts}) AS {part}"))
-        return parts.agg(F.expr(f"collect_list(struct({entry})) AS {name}"))
+        return side.groupBy(*self.keys, part).agg(F.expr(f"collect_list(struct({entry})) AS {name}"))
 
 
 def offer_tiles(links: DataFrame, offers: DataFrame, size: str) -> Tiles:
@@ -176,3 +178,7 @@ def pair_similarity(metric: str) -> Column:
     if metric == "jaccard":
         return F.expr("overlap / (n_items + neighbor_n_items - overlap)")
     return round_score(F.col("dot")) if metric == "cosine" else F.col("dot")
+
+
+def _part(name: str, n_parts: int) -> Column:
+    return F.expr(f"pmod(xxhash64(user_id), {n_parts}) AS {name}")

@@ -49,7 +49,7 @@ def absolute_deviation(averages: DataFrame, center: Column | float, epsilon: flo
 
 def distance_from_global(averages: DataFrame, ratings: DataFrame, epsilon: float = CLOSE_DISTANCE) -> DataFrame:
     """`absolute_deviation` from the mean of all `ratings`."""
-    return absolute_deviation(averages, global_average(ratings).select("avg_rating").scalar(), epsilon)
+    return absolute_deviation(averages, _global_mean(ratings), epsilon)
 
 
 def average_summary() -> list[Column]:
@@ -69,11 +69,12 @@ def ratio_close() -> list[Column]:
 
 def rating_profile(ratings: DataFrame, epsilon: float = CLOSE_DISTANCE) -> DataFrame:
     """How the means of users and of items spread around the global mean: one row per level."""
-    global_avg = F.expr("sum(avg_rating * n_ratings) / sum(n_ratings) AS global_avg")
     levels = (
-        distance_from_global(level_averages(ratings), ratings, epsilon)
+        level_averages(ratings)
+        .withColumn("global_avg", _global_mean(ratings))
+        .transform(absolute_deviation, F.col("global_avg"), epsilon)
         .groupBy("level")
-        .agg(global_avg, *average_summary(), *ratio_close())
+        .agg(F.max("global_avg").alias("global_avg"), *average_summary(), *ratio_close())
     )
     return levels.select(
         "level", "n_ids", "global_avg", "min_avg", "max_avg", "avg_of_avgs", "ratio_close", "all_close"
@@ -181,3 +182,7 @@ def approx_matrix_growth(ratings: DataFrame) -> DataFrame:
 
 def _averages(ratings: DataFrame, *keys: str) -> DataFrame:
     return ratings.groupBy(*keys).agg(F.expr("count(*) AS n_ratings"), F.expr("avg(rating) AS avg_rating"))
+
+
+def _global_mean(ratings: DataFrame) -> Column:
+    return global_average(ratings).select("avg_rating").scalar()

@@ -4,7 +4,6 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,6 +21,15 @@ def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how:
     return joined.drop("key_hash")
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join of a few rows with a large table, both with unique keys.
+
+    A left join cannot broadcast its left side, and would shuffle the whole table. Here the table is first
+    cut to the wanted keys, which are broadcast if Spark finds them small and share the shuffle if not.
+    """
+    return rows.join(table.join(rows, list(keys), "left_semi"), list(keys), "left")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null in its rows."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)

@@ -5,10 +5,12 @@ from kindred.queries.sql_parts import FEED, LOG, RATING_LINES, TRAIN
 
 _DATED = f"(SELECT *, {sql.RATED_ON} AS rated_on FROM {FEED} WHERE rated_at IS NOT NULL)"
 _MESSAGES = """(
-    SELECT DISTINCT update_id, user_id, item_id FROM rating_updates WHERE user_id IS NOT NULL AND item_id IS NOT NULL)"""
+    SELECT DISTINCT update_id, user_id, item_id FROM rating_updates
+    WHERE user_id IS NOT NULL AND item_id IS NOT NULL)"""
 
 FILE_PROGRESS = f"""
-    SELECT file_id, n_lines, coalesce(n, 0) AS n_good, avg_rating, coalesce(n_lines = expected_lines, false) AS is_complete
+    SELECT file_id, n_lines, coalesce(n, 0) AS n_good, avg_rating,
+        coalesce(n_lines = expected_lines, false) AS is_complete
     FROM (SELECT DISTINCT file_id, n_lines, expected_lines FROM {RATING_LINES})
     LEFT JOIN (SELECT file_id, count(*) AS n, avg(rating) AS avg_rating FROM {sql.usable(RATING_LINES)} GROUP BY ALL)
         USING (file_id)"""

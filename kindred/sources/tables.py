@@ -9,7 +9,7 @@ safe. A table takes one writer at a time.
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,6 +38,12 @@ class Table:
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
 
+    def create(self, build: Callable[[], DataFrame], label: str = "") -> DataFrame:
+        """Write what `build` returns, unless an earlier run has made the table, and read the table."""
+        if not self.exists():
+            self.replace(build(), label)
+        return self.read()
+
     def replace(self, rows: DataFrame, label: str = "") -> bool:
         """Make `rows` the whole table. Like every write, it tells whether it took place."""
         return self._write(rows, "full", label)
@@ -94,7 +100,9 @@ class Table:
         return bool(self._finished_with(label))
 
     def last_label(self) -> str | None:
-        return next((commit["label"] for commit in reversed(self._commits()) if self._is_finished(commit)), None)
+        """The label of the latest finished write that had one."""
+        labelled = (commit for commit in reversed(self._commits()) if commit["label"])
+        return next((commit["label"] for commit in labelled if self._is_finished(commit)), None)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> bool:
         if label and self.has_label(label):

@@ -8,7 +8,7 @@ from kindred.functions.scale import FIVE_STARS, Scale
 from kindred.operators.ratings import PAIR, distinct_keys, usable_ratings
 from kindred.operators.sheets import RATINGS_ASKED_FOR
 from kindred.operators.statistics import level_averages
-from kindred.plans.joins import skew_join
+from kindred.plans.joins import look_up, skew_join
 from kindred.plans.ranking import top_n
 from kindred.sources.tables import Table
 from kindred.streaming.runner import StreamJob, once_per_update, start_query
@@ -27,7 +27,7 @@ def track_running_averages(
 
     def handle(changed: DataFrame, label: str) -> None:
         combined = (
-            changed.join(logged, ["level", "id"], "left")
+            look_up(changed, logged, means.key)
             .fillna(0, ["n_logged", "logged_avg"])
             .selectExpr(
                 "level",

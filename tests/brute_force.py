@@ -41,11 +41,12 @@ class DenseRatings:
             if scores[v]
         ]
 
-    def predictions(self, targets: list[tuple], k: int | None, metric: str = "cosine") -> list[tuple]:
-        """The targets, each with the prediction of its user's first `k` places, or of everyone."""
-        weights = self.similarity(metric)
+    def predictions(self, targets: list[tuple], k: int | None, include_self: bool = False) -> list[tuple]:
+        """The targets, each with the cosine prediction of its user's first `k` places, or of everyone."""
+        weights = self.similarity()
         if k is not None:
-            np.put_along_axis(weights, np.argsort(-weights, axis=1, kind="stable")[:, k:], 0, axis=1)
+            standing = weights + 2 * include_self * np.eye(len(weights))
+            np.put_along_axis(weights, np.argsort(-standing, axis=1, kind="stable")[:, k:], 0, axis=1)
         deviation = weights @ self.deviations / np.maximum(np.abs(weights) @ self.rated, 1e-300)
 
         def predict(user: int, item: int) -> float | None:

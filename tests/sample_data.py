@@ -12,7 +12,12 @@ from kindred.sources.warehouse import SCHEMAS
 
 RATING_SCHEMA = SCHEMAS["train_ratings"]
 
-ARROW_TYPES = {"long": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
+ARROW_TYPES = {
+    "long": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 # Twenty ratings that can be checked by hand. User 5 shares no item with anyone, user 3 has no positive
 # cosine, and users 3 and 4 share three items at a cosine of exactly 0.
@@ -60,8 +65,19 @@ DAMAGED_RATING_LINES = [
     "9223372036854775807|-9223372036854775808|3",
     "0|2|3",
     "5000|2|3",
+    "1:::2::3",
+]
+DAMAGED_SHEET_LINES = [
+    "",
+    "id|title|rating",
+    "7",
+    "7|",
+    "8||4",
+    "9|Delta| The|3",
+    "10|Bad|six",
+    "11|Low|0",
+    " 12 | Pad | -1 ",
 ]
-DAMAGED_SHEET_LINES = ["", "id|title|rating", "7", "7|", "8||4", "9|Delta| The|3", "10|Bad|six", "11|Low|0", " 12 | Pad | -1 "]
 TITLES = [None, "", " padded ", 'Quote " and \\', "Semi;colon, comma", "Ünï 映画 🎬", "\uffff", "Same", "Same"]
 
 
@@ -110,9 +126,9 @@ def skewed_ratings(seed: int, n_users: int = 90, n_items: int = 70, extreme_ids:
     return rows
 
 
-def awkward_tables() -> dict[str, list[tuple]]:
+def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """A whole warehouse of skewed ratings, with nulls, copies, extreme ids and damaged text."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
 
     def dirty(rows: list[tuple]) -> list[tuple]:
         return rows + rng.sample(rows, 20) + [(None, 1, 3.0), (1, None, 3.0), *((2, 9, bad) for bad in OFF_SCALE)]
@@ -121,44 +137,56 @@ def awkward_tables() -> dict[str, list[tuple]]:
         odd = [None, datetime(1969, 12, 31, 23, 59, 59, 500_000, UTC), start, start - timedelta(seconds=1)]
         return rng.choice(odd) if rng.random() < 0.1 else start + timedelta(hours=rng.randrange(24 * days))
 
-    def sheet(n_rated: int) -> list[tuple]:
-        items = rng.choices(range(1, 80), k=n_rated + 15)
-        ratings = [float(rng.randint(1, 5)) for _ in range(n_rated)] + rng.choices([None, -1.0], k=15)
-        return [(item, rng.choice([f"Movie {item}", f"movie {item}", *TITLES]), r) for item, r in zip(items, ratings)]
-
-    new_year = datetime(2024, 1, 1, tzinfo=UTC)
+    last_year, new_year = (datetime(year, 1, 1, tzinfo=UTC) for year in (2023, 2024))
     # Counts on both sides of the popularity threshold, and where its weight starts to show.
     replays = [(GUEST, item, 4.0) for item, n in ((1, 420), (2, 352), (71, 379), (72, 381)) for _ in range(n)]
-    messages = dirty(skewed_ratings(4, n_items=80)) + [(500, item, 2.0) for item in range(1, 21)]
+    messages = dirty(skewed_ratings(seed, n_items=80)) + [(500, item, 2.0) for item in range(1, 21)]
     feed = [(number, *row, moment(new_year, 20), new_year) for number, row in enumerate(messages)]
-    tables = {
-        "ratings": [(*row, moment(datetime(2023, 1, 1, tzinfo=UTC), 365)) for row in dirty(skewed_ratings(1) + replays)],
-        "train_ratings": dirty(skewed_ratings(2)),
-        "test_ratings": dirty(skewed_ratings(3, n_users=100, n_items=75)),
+    owners = {5: 3, 900: 0, 901: 30, 2**63 - 1: 8}
+    return {
+        "ratings": [(*row, moment(last_year, 365)) for row in dirty(skewed_ratings(seed + 1) + replays)],
+        "train_ratings": dirty(skewed_ratings(seed + 2)),
+        "test_ratings": dirty(skewed_ratings(seed + 3, n_users=100, n_items=75)),
         "rating_updates": rng.sample(feed + feed[::5], len(feed) + len(feed[::5])),
         "movies": [(item, rng.choice([f"Movie {item}", *TITLES])) for item in [*range(1, 78), *EXTREME_IDS[1:]]],
         "personal_sheets": [
-            *((user, *row) for user, n_rated in ((5, 3), (900, 0), (901, 30), (2**63 - 1, 8)) for row in sheet(n_rated)),
+            *((user, *entry) for user, n_rated in owners.items() for entry in _sheet(rng, n_rated)),
             *((902, 1, "Movie 1", bad) for bad in OFF_SCALE),
             (903, 1, "Movie 1", 9.0),
         ],
-        "rating_files": [(90, "train", ",", 5, 10, 10), (91, "test", ",", 0, 10, 10)],
-        "rating_lines": [(99, 1, "1,2,3")],
-        "sheet_files": [],
-        "sheet_lines": [(99, 1, "1,Movie 1,3")],
+        **_rating_files(seed),
+        **_sheet_files(rng),
     }
 
-    files = [("train", "\t", 0), ("train", "::", 0), ("test", "|", 0), ("test", "\\E$", 0), ("train", ",", 1), ("test", ";", -1)]
-    for file_id, (kind, sep, miscount) in enumerate(files):
-        lines = [f"{user}|{item}|{rating:g}|978" for user, item, rating in skewed_ratings(file_id, extreme_ids=False)]
-        lines = [line.replace("|", sep) for line in lines + DAMAGED_RATING_LINES] + ["1:::2::3"]
-        tables["rating_files"].append((file_id, kind, sep, len(lines) + miscount, 120 + 20 * file_id, 65))
-        tables["rating_lines"] += [(file_id, number, line) for number, line in enumerate(lines, 1)]
 
+def _sheet(rng: random.Random, n_rated: int) -> list[tuple]:
+    items = rng.choices(range(1, 80), k=n_rated + 15)
+    ratings = [float(rng.randint(1, 5)) for _ in range(n_rated)] + rng.choices([None, -1.0], k=15)
+    return [(item, rng.choice([f"Movie {item}", f"movie {item}", *TITLES]), r) for item, r in zip(items, ratings)]
+
+
+def _rating_files(seed: int) -> dict[str, list[tuple]]:
+    """Four whole files, a short one, a long one, a missing one, an empty one and an undeclared one."""
+    files, lines = [(90, "train", ",", 5, 10, 10), (91, "test", ",", 0, 10, 10)], [(99, 1, "1,2,3")]
+    whole = [("train", "\t", 0), ("train", "::", 0), ("test", "|", 0), ("test", "\\E$", 0)]
+    for file_id, (kind, sep, miscount) in enumerate([*whole, ("train", ",", 1), ("test", ";", -1)]):
+        ratings = skewed_ratings(seed + file_id, extreme_ids=False)
+        texts = [f"{user}|{item}|{rating:g}|978" for user, item, rating in ratings] + DAMAGED_RATING_LINES
+        files.append((file_id, kind, sep, len(texts) + miscount, 120 + 20 * file_id, 65))
+        lines += [(file_id, number, text.replace("|", sep)) for number, text in enumerate(texts, 1)]
+    return {"rating_files": files, "rating_lines": lines}
+
+
+def _sheet_files(rng: random.Random) -> dict[str, list[tuple]]:
+    """Sheets of owners who are new, known, without ratings or there twice; one is short and one undeclared."""
+    files, lines = [], [(99, 1, "1,Movie 1,3")]
     sheets = [(900, ";", 25, 0), (900, ",", 2, 0), (901, ",", 0, 0), (5, "|", 0, 0), (902, ";", 4, 0), (903, ";", 9, 2)]
     for sheet_id, (user, sep, n_rated, miscount) in enumerate(sheets):
-        lines = [f"{item}|{title or ''}" + (f"|{r}" if r else rng.choice(["", "|"])) for item, title, r in sheet(n_rated)]
-        lines = [line.replace("|", sep) for line in lines + (DAMAGED_SHEET_LINES if n_rated else [])]
-        tables["sheet_files"].append((sheet_id, user, sep, len(lines) + miscount))
-        tables["sheet_lines"] += [(sheet_id, number, line) for number, line in enumerate(lines, 1)]
-    return tables
+        texts = [
+            f"{item}|{title or ''}" + (f"|{rating}" if rating else rng.choice(["", "|"]))
+            for item, title, rating in _sheet(rng, n_rated)
+        ]
+        texts += DAMAGED_SHEET_LINES if n_rated else []
+        files.append((sheet_id, user, sep, len(texts) + miscount))
+        lines += [(sheet_id, number, text.replace("|", sep)) for number, text in enumerate(texts, 1)]
+    return {"sheet_files": files, "sheet_lines": lines}

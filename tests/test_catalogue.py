@@ -12,13 +12,10 @@ from tests.sample_data import frame
 
 
 def lists_and_brute_force(spark, means, deviations, seen):
+    users, items = ([(key, 1, value) for key, value in enumerate(values)] for values in (means, deviations))
     model = BaselineModel(
-        frame(spark, [(user, 1, mean) for user, mean in enumerate(means)], "user_id long, n_user_ratings long, user_avg double"),
-        frame(
-            spark,
-            [(item, 1, deviation) for item, deviation in enumerate(deviations)],
-            "item_id long, n_item_ratings long, item_deviation double",
-        ),
+        frame(spark, users, "user_id long, n_user_ratings long, user_avg double"),
+        frame(spark, items, "item_id long, n_item_ratings long, item_deviation double"),
     )
     titles = frame(spark, [(item, "") for item in range(len(deviations))], "item_id long, title string")
     expected = []

@@ -94,4 +94,5 @@ def test_fields_parse_as_their_definition_says(spark, fields):
 
 def test_separators_are_literal(spark):
     rows = [(f"a{sep}{sep}b", sep) for sep in ["|", ".", "::", "\\E", "[a]", "$^", "\t", "(?i)"]]
-    assert values(spark, rows, "x string, y string", F.split(F.col("x"), literal_pattern(F.col("y")))) == [["a", "", "b"]] * len(rows)
+    fields = F.split(F.col("x"), literal_pattern(F.col("y")))
+    assert values(spark, rows, "x string, y string", fields) == [["a", "", "b"]] * len(rows)

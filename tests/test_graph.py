@@ -5,14 +5,15 @@ from kindred.operators import graph
 from kindred.queries import similarity
 from kindred.queries.inputs import training_set
 from tests.brute_force import DenseRatings
+from tests.compare import assert_rows
 from tests.sample_data import frame
 
 
 @pytest.mark.parametrize("links_per_task", [20, graph.LINKS_PER_TASK])
 def test_long_chains_become_one_component_each(spark, links_per_task):
     links = [(node, node + 1) for node in range(299) if node != 199] + [(-1, -2), (-2, -3), (-3, -1)]
-    members = {}
-    for node, component in graph.connected_components(frame(spark, links, "one long, other long"), links_per_task).collect():
+    components, members = graph.connected_components(frame(spark, links, "one long, other long"), links_per_task), {}
+    for node, component in components.collect():
         members.setdefault(component, set()).add(node)
     assert sorted(members.values(), key=min) == [{-3, -2, -1}, set(range(200)), set(range(200, 300))]
 
@@ -33,3 +34,12 @@ def test_influence_is_within_one_percent_of_the_exact_solution(spark, awkward_di
     assert (result["user_id"], result["n_followers"]) == (dense.users, list(followers))
     assert result["influence"] == pytest.approx(exact, rel=0.01)
     assert sum(result["influence"]) == pytest.approx(n_users)
+
+
+def test_influence_settles_on_a_one_way_cycle(spark):
+    rows = [(0, 1, 1.0), (1, 2, 1.0), (2, 0, 1.0), (3, 0, 1.0)]
+    edges = frame(spark, rows, "user_id long, neighbor_id long, similarity double")
+    first = 0.15 * (1 + 2 * 0.85 + 0.85**2) / (1 - 0.85**3)
+    second = 0.15 + 0.85 * first
+    expected = [(0, 2, first), (1, 1, second), (2, 1, 0.15 + 0.85 * second), (3, 0, 0.15)]
+    assert_rows(graph.neighbor_influence(edges.select("user_id"), edges), expected, tolerance=0.005)

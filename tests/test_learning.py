@@ -34,7 +34,8 @@ def test_the_blend_is_the_least_squares_one(spark, awkward_dir):
     design = predicted[[f"{model}_prediction" for model in BLENDED_MODELS]].assign(intercept=1.0)
     weights, (squared_error,), _, _ = np.linalg.lstsq(design, predicted.rating)
     rmse = float(np.sqrt(squared_error / len(design)))
-    expected = [(term, float(weight), rmse, len(design)) for term, weight in zip([*BLENDED_MODELS, "intercept"], weights)]
+    terms = [*BLENDED_MODELS, "intercept"]
+    expected = [(term, float(weight), rmse, len(design)) for term, weight in zip(terms, weights)]
     assert_rows(prediction.blend_predictors(spark, awkward_dir), expected)
 
 

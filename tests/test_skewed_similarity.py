@@ -1,9 +1,11 @@
 """The plans that only large or skewed data calls for, forced on small data and held against brute force."""
 
 from collections import Counter
+from itertools import groupby
 
 import pytest
 
+from kindred.operators import neighbor_lists
 from kindred.operators.predictors import TrainingSet, predict_cosine, predict_knn
 from kindred.operators.similarity import approximate, hits, neighbors, pairs
 from kindred.operators.similarity.tiles import Tiles
@@ -67,7 +69,8 @@ def test_the_search_around_a_hit_does_a_fraction_of_the_work(spark, configure, m
 
     monkeypatch.setattr(hits, "tile_candidates", counted_search)
     configure({"spark.kindred.hit_raters": 500})
-    assert_rows(neighbors.positive_neighbors(vectors, 5), [row for row in DenseRatings(rows).neighbors(5) if row[2] > 0])
+    expected = [row for row in DenseRatings(rows).neighbors(5) if row[2] > 0]
+    assert_rows(neighbors.positive_neighbors(vectors, 5), expected)
     assert 0 < sum(products) < n_users**2 / 10
 
 
@@ -108,3 +111,29 @@ def test_similar_item_sets_misses_no_pair(spark, configure, monkeypatch, thresho
     ]
     assert (GUEST, 777) in {row[:2] for row in expected}
     assert_rows(approximate.similar_item_sets(frame(spark, rows), threshold), expected)
+
+
+@pytest.mark.parametrize("k", [12, LARGE_K])
+def test_lists_are_exact_for_followers_of_prolific_users(spark, training, configure, monkeypatch, k):
+    configure({"spark.kindred.prolific_items": 10})
+    monkeypatch.setattr(neighbor_lists, "FAVORITES", 6)
+    titled = [item for item in [*DENSE.items, 500, 501] if item % 7]
+    rated = {row[:2] for row in ROWS}
+    unrated = [(user, item) for user in DENSE.users for item in titled if (user, item) not in rated]
+    scored = sorted((u, -round(p, 9), i) for u, i, p in DENSE.predictions(unrated, k, include_self=True))
+    expected = [
+        (user, rank, item, "", -score)
+        for user, theirs in groupby(scored, key=lambda row: row[0])
+        for rank, (_, score, item) in zip(range(1, 6), theirs)
+    ]
+    titles = frame(spark, [(item, "") for item in titled], "item_id long, title string")
+    assert_rows(neighbor_lists.recommend_all_knn(training.vectors, titles, k), expected)
+
+
+def test_approximate_neighbors_have_true_scores_also_when_they_are_prolific(training, configure):
+    configure({"spark.kindred.prolific_items": 10})
+    found = approximate.approx_nearest_neighbors(training.vectors, k=20, raters_per_item=3).collect()
+    scores = DENSE.similarity()
+    assert GUEST in {row.neighbor_id for row in found}
+    for user, neighbor, similarity, _ in found:
+        assert similarity == pytest.approx(scores[DENSE.row_of[user], DENSE.row_of[neighbor]], abs=2e-9)

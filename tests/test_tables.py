@@ -22,8 +22,9 @@ def test_a_label_is_written_once(spark, tmp_path):
 def test_a_stopped_write_is_invisible_and_can_be_repeated(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.append(frame(spark, [(1, "a")], SCHEMA), "first")
-    with pytest.raises(Exception, match="executor lost"):
-        table.append(spark.range(9).selectExpr("id AS key", "if(id < 8, '', raise_error('executor lost')) AS text"), "next")
+    failing = spark.range(9).selectExpr("id AS key", "if(id < 8, '', raise_error('stopped for the test')) AS text")
+    with pytest.raises(Exception, match="stopped for the test"):
+        table.append(failing, "next")
     assert table.last_label() == "first"
     assert table.append(frame(spark, [(2, "b")], SCHEMA), "next")
     assert_rows(table.read(), [(1, "a"), (2, "b")])

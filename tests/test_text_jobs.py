@@ -37,7 +37,8 @@ def run(spark, tmp_path):
         main([*arguments, "--folder", str(tmp_path / "out"), "--report", str(tmp_path / "report")])
         if (tmp_path / "report").is_file():
             return json.loads((tmp_path / "report").read_text())
-        return [json.loads(line) for part in tmp_path.glob("report/*/part-*") for line in part.read_bytes().splitlines()]
+        parts = tmp_path.glob("report/*/part-*")
+        return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
 
     return run_job
 
@@ -52,9 +53,8 @@ def test_a_clean_file_is_read_and_a_bad_line_fails(spark, tmp_path):
 def test_sheets_mark_unrated_movies_and_quarantine_split_titles(spark, tmp_path):
     path = write_lines(tmp_path / "sheet.csv", ["1,Alpha,", "2,Beta,5", "3,Gamma", "4,Delta, The,3", "5,,-1.0"])
     entries = ingest.load_sheets(sheet_file(spark, path, user_id=7), str(tmp_path))
-    assert_rows(
-        entries.drop("sheet_id"), [(7, 1, "Alpha", None), (7, 2, "Beta", 5.0), (7, 3, "Gamma", None), (7, 5, None, None)]
-    )
+    expected = [(7, 1, "Alpha", None), (7, 2, "Beta", 5.0), (7, 3, "Gamma", None), (7, 5, None, None)]
+    assert_rows(entries.drop("sheet_id"), expected)
     rejected = Table(spark, f"{tmp_path}/quarantine/sheet_lines").read()
     assert_rows(rejected.drop("file_id"), [("4,Delta, The,3", "bad_rating")])
 
@@ -125,7 +125,8 @@ def test_ratings_outside_the_declared_shape_are_quarantined(spark, run, split, t
 )
 def test_recommendation_reports(run, tmp_path, job, which, items):
     data = write_lines(tmp_path / "others.txt", rating_lines(row for row in WORKED_TRAIN if row[0] != 1))
-    sheet = write_lines(tmp_path / "mine.csv", ["1,One,5", "2,Two,3", "3,Three,1", *(f'{n},"Été" {n},' for n in range(4, 8))])
+    unrated = [f'{n},"Été" {n},' for n in range(4, 8)]
+    sheet = write_lines(tmp_path / "mine.csv", ["1,One,5", "2,Two,3", "3,Three,1", *unrated])
     records = run(*job, "--data", data, "--personal", sheet, "--user", "1")
     (record,) = [record for record in records if which.items() <= record.items()]
     assert [(entry["item_id"], entry["title"]) for entry in record["items"]] == [(n, f'"Été" {n}') for n in items]
@@ -133,7 +134,8 @@ def test_recommendation_reports(run, tmp_path, job, which, items):
 
 def test_fit_and_score_are_separate_commands(spark, tmp_path):
     write_table(tmp_path / "train.parquet", "train_ratings", WORKED_TRAIN)
-    write_table(tmp_path / "requests.parquet", "test_ratings", [(1, 4, None), (1, 4, 9.0), (9, 1, None), (None, 1, 3.0)])
+    requests = [(1, 4, None), (1, 4, 9.0), (9, 1, None), (None, 1, 3.0)]
+    write_table(tmp_path / "requests.parquet", "test_ratings", requests)
     model, scores = str(tmp_path / "model"), str(tmp_path / "scores")
     main(["fit", "--train", str(tmp_path / "train.parquet"), "--model", model, "--k", "2"])
     write_table(tmp_path / "train.parquet", "train_ratings", [])

@@ -3,7 +3,7 @@
 import pytest
 
 from kindred.functions.scale import Scale
-from kindred.operators import evaluation, ratings, recommend, statistics
+from kindred.operators import evaluation, neighbor_lists, ratings, recommend, statistics
 from kindred.operators.predictors import TrainingSet, predict
 from kindred.operators.similarity import neighbors, pairs, vectors
 from tests.compare import assert_rows
@@ -119,5 +119,5 @@ def test_recommendations(spark, worked):
 
     by_baseline = recommend.recommend_all(worked.baseline, worked.ratings, titles)
     assert_rows(first_users(by_baseline), [(1, 6, 5.0), (2, 4, 3.65), (3, 5, 3.333333), (4, 7, 1.8)])
-    by_neighbors = recommend.recommend_all_knn(worked.vectors, titles, k=3)
+    by_neighbors = neighbor_lists.recommend_all_knn(worked.vectors, titles, k=3)
     assert_rows(first_users(by_neighbors), [(1, 5, 5.0), (2, 4, 4.246235), (3, 6, 3.0), (4, 7, 3.0)])
