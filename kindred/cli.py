@@ -2,12 +2,14 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from inspect import signature
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kindred.functions.scale import FIVE_STARS, POPULARITY_THRESHOLD, Scale
 from kindred.jobs import ingest, studies
-from kindred.jobs.stored_model import StoredModel, fit_model
+from kindred.jobs.stored_model import StoredModel, UnfinishedModelError, fit_model
 from kindred.operators.evaluation import K_GRID, SIMPLE_MODELS
 from kindred.operators.predictors import DEFAULT_K, PREDICTORS
 from kindred.operators.recommend import SHEET_KS
@@ -82,7 +84,10 @@ def score(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made queries on a warehouse folder."""
-    result = all_queries()[args.name](spark, args.warehouse)
+    run = all_queries()[args.name]
+    if args.folder and "folder" not in signature(run).parameters:
+        raise SystemExit(f"kindred: {args.name} keeps nothing from run to run, so it takes no --folder")
+    result = run(spark, args.warehouse, folder=args.folder) if args.folder else run(spark, args.warehouse)
     return publish(result, args.output) if args.output else result
 
 
@@ -133,6 +138,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     options.add_argument("--warehouse", required=True, help="folder of the input tables")
     options.add_argument("--output", help="table for the result")
+    options.add_argument("--folder", help="where a stream, a merge or a refresh keeps its tables between runs")
     return parser
 
 
@@ -144,7 +150,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             result = args.job(spark, args)
             if result is not None:
                 result.show(SHOWN_ROWS, truncate=False)
-    except (LineCountError, FileExistsError) as refusal:
+    except (AnalysisException, FileExistsError, LineCountError, UnfinishedModelError) as refusal:
         raise SystemExit(f"kindred: {refusal}") from refusal
 
 

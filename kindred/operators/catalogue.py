@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kindred.functions.rounding import round_score
 from kindred.operators.ratings import PAIR
 from kindred.plans.joins import skew_join, union_all
-from kindred.plans.ranking import Order, number_rows, top_n
+from kindred.plans.ranking import COULD_ENTER, Order, number_rows, top_n
 from kindred.plans.scratch import materialize
 
 # Positions are joined in chunks of this many, which takes one lookup per chunk instead of one per item.
@@ -33,9 +33,6 @@ DEEPENING = 16
 # Covers the floating-point error of interpolating a ceiling.
 CEILING_SLACK = 1e-14
 
-# Whether unread items with scores up to `ceiling` and ids from `first_id` could displace a last place.
-COULD_ENTER = "last_score IS NULL OR ceiling > last_score OR (ceiling = last_score AND first_id < last_id)"
-
 
 @dataclass(frozen=True)
 class RankedCatalogue:

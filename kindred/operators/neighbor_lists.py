@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kindred.functions.rounding import round_score
 from kindred.functions.scale import denormalize_rating
-from kindred.operators.catalogue import COULD_ENTER, first_places, first_unseen, last_places
+from kindred.operators.catalogue import first_places, first_unseen, last_places
 from kindred.operators.predictors import DEFAULT_K_WITH_SELF
 from kindred.operators.ratings import PAIR
 from kindred.operators.recommend import LIST_LENGTH, as_lists, titled_items
@@ -25,7 +25,7 @@ from kindred.operators.similarity.vectors import UserVectors
 from kindred.operators.similarity.votes import neighbor_deviations
 from kindred.plans.concurrency import together
 from kindred.plans.joins import skew_join, union_all
-from kindred.plans.ranking import top_n
+from kindred.plans.ranking import COULD_ENTER, top_n
 from kindred.plans.scratch import materialize
 
 # How many of a prolific neighbour's favourites are scored before the rest is judged by a bound.

@@ -16,11 +16,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.functions.rounding import SCORE_DECIMALS
 from kindred.operators.similarity import kernels
-from kindred.operators.similarity.tiles import VETO, Limits, Tiles
+from kindred.operators.similarity.tiles import VETO, Limits, Tiles, pair_similarity
 from kindred.plans.joins import skew_join, union_all
-from kindred.plans.ranking import top_n
+from kindred.plans.ranking import COULD_ENTER, top_n
 from kindred.plans.scratch import materialize
 
 # Every hit adds a column to every rating, so only the largest are set apart. The rest stay in the tiles.
@@ -28,7 +27,7 @@ MAX_HITS = 16
 MIN_HIT_SHARE = 0.01
 
 # Right users are banded by strength at these quantiles: each band is a third the size of the one below.
-BAND_QUANTILES = [1 - 3.0**-step for step in range(1, 10)]
+BAND_QUANTILES = [*(1 - 3.0**-step for step in range(1, 10)), 1.0]
 
 
 def tile_candidates(tiles: Tiles, metric: str, k: int) -> DataFrame:
@@ -55,13 +54,21 @@ def search_around_hits(left: DataFrame, right: DataFrame, metric: str, k: int) -
     leaders = _jaccard_leaders(right_fans, k) if metric == "jaccard" else _strongest_raters(right, hits, k)
     leaders = materialize(leaders)
     with_leaders = materialize(tile_candidates(Tiles(left, _of_users(right, leaders)), metric, k))
-    floors = with_leaders.where(f"rank = {k}").groupBy("user_id").agg(F.expr("max(similarity) AS floor"))
-    left_fans = materialize(hit_columns(left, hits).join(floors, "user_id", "left"))
+    last_places = (
+        with_leaders.where(f"rank = {k}")
+        .groupBy("user_id")
+        .agg(F.expr("max(similarity) AS floor"), F.expr("max_by(neighbor_id, similarity) AS last_id"))
+    )
+    left_fans = materialize(hit_columns(left, hits).join(last_places, "user_id", "left"))
 
-    others = _of_users(right, leaders, "left_anti")
-    searches = [Tiles(without_hits(left, left_fans, hits), without_hits(others, right_fans, hits))]
+    others, other_fans = (_of_users(rows, leaders, "left_anti") for rows in (right, right_fans))
+    searches = [Tiles(without_hits(left, left_fans.drop("last_id"), hits), without_hits(others, right_fans, hits))]
     if metric != "jaccard":
-        searches.append(_challengers(left, left_fans, right, _of_users(right_fans, leaders, "left_anti"), hits))
+        left_bands, right_bands = _bands(left_fans, other_fans, metric)
+        is_hit = F.col("item_id").isin(hits)
+        only_hits = left.withColumn("weight", F.when(is_hit, F.col("weight")).otherwise(F.expr(VETO)))
+        banded = skew_join(only_hits, left_bands, "user_id"), skew_join(right, right_bands, "user_id")
+        searches.append(Tiles(*banded, within=["band"]))
     return rank_candidates(union_all([with_leaders, *(tile_candidates(tiles, metric, k) for tiles in searches)]), k)
 
 
@@ -111,30 +118,32 @@ def _strongest_raters(entries: DataFrame, hits: Sequence[int], k: int) -> DataFr
     return strongest.select("user_id").distinct()
 
 
-def _challengers(
-    left: DataFrame, left_fans: DataFrame, right: DataFrame, right_fans: DataFrame, hits: Sequence[int]
-) -> Tiles:
-    """Each left fan against the right fans who share only hits with them and might reach their floor.
+def _bands(left_fans: DataFrame, right_fans: DataFrame, metric: str) -> tuple[DataFrame, DataFrame]:
+    """Each left fan with the bands of right fans who could still win a place, and each right fan's `band`.
 
     Through hits alone, two users score at most the product of their strengths, the lengths of their
-    hit weights. Right fans are banded by strength, and a left fan skips the bands that are too weak.
+    hit weights. Bands are ranges of strength. Each edge is a band of its own, because a crowd of equal
+    strength can only be ruled out by its ids.
     """
     strength = f"sqrt({' + '.join(f'nvl({hit} * {hit}, 0)' for hit in _hit_names(left_fans))}) AS strength"
     left_fans, right_fans = (fans.selectExpr("*", strength).where("strength > 0") for fans in (left_fans, right_fans))
-    *edges, strongest = right_fans.approxQuantile("strength", [*BAND_QUANTILES, 1.0], 1e-5) or [0.0]
-    edges = sorted(set(edges))
-
-    def band(value: str) -> str:
-        return " + ".join(["0", *(f"CAST({value} >= {edge!r}D AS INT)" for edge in edges)])
-
+    edges = set(right_fans.approxQuantile("strength", BAND_QUANTILES, 1e-5))
+    band = " + ".join(["0", *(f"CAST(signum(strength - {edge!r}D) AS INT)" for edge in edges)])
+    right_bands = right_fans.selectExpr("user_id", "strength", f"{band} AS band")
+
+    bands = (
+        right_bands.groupBy("band")
+        .agg(F.expr("max(strength) AS strongest"), F.expr("min(user_id) AS first_id"))
+        .agg(F.collect_list(F.struct("*")))
+    )
     left_bands = (
-        left_fans.selectExpr("*", f"(nvl(floor, 0) - 1e-{SCORE_DECIMALS}) / strength AS needed")
-        .where(F.col("needed") <= strongest)
-        .selectExpr("user_id", "floor", f"explode(sequence({band('needed')}, {len(edges)})) AS band")
+        left_fans.withColumn("bands", bands.scalar())
+        .selectExpr("*", "floor AS last_score", "inline(bands)")
+        .withColumn("dot", F.expr("strength * strongest"))
+        .withColumn("ceiling", pair_similarity(metric))
+        .where(COULD_ENTER)
     )
-    right_bands = right_fans.selectExpr("user_id", f"{band('strength')} AS band")
-    only_hits = left.withColumn("weight", F.when(F.col("item_id").isin(hits), F.col("weight")).otherwise(F.expr(VETO)))
-    return Tiles(skew_join(only_hits, left_bands, "user_id"), skew_join(right, right_bands, "user_id"), within=["band"])
+    return materialize(left_bands.select("user_id", "floor", "band")), right_bands.drop("strength")
 
 
 def _of_users(rows: DataFrame, users: DataFrame, how: str = "left_semi") -> DataFrame:

@@ -11,6 +11,9 @@ from kindred.plans.scratch import materialize
 # monotonically_increasing_id() is documented as the partition number above a row counter of this width.
 ROW_COUNTER_BITS = 33
 
+# Whether unread rows with scores up to `ceiling` and ids from `first_id` could displace the last place of a list.
+COULD_ENTER = "last_score IS NULL OR ceiling > last_score OR (ceiling = last_score AND first_id < last_id)"
+
 Order = Sequence[Column | str]
 
 

@@ -1,6 +1,6 @@
 """Ready-made queries over a warehouse folder. Each is a function of `(spark, data_dir)`.
 
-A query that writes tables or reports puts them in a new folder under `spark.checkpoint.dir`; the jobs
-behind it take a folder of your choice. The `*_sql` modules state the same results in plain DuckDB SQL,
-by brute force, and the tests compare the two.
+A query that writes tables or reports puts them in a new folder under `spark.checkpoint.dir`. Those that
+keep tables from run to run also take a `folder` to go on from. The `*_sql` modules state the same
+results in plain DuckDB SQL, by brute force, and the tests compare the two.
 """

@@ -75,10 +75,10 @@ def new_user_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbors.new_user_neighbors(*together(spark, lambda: sheets.vectors, lambda: known.vectors), k=30)
 
 
-def refresh_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_neighbors(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A stored table of 30 neighbours after the personal ratings were added, and how each place moved."""
     warehouse = Warehouse(spark, data_dir)
-    stored = StoredNeighbors(spark, new_folder(spark, "neighbors"), k=30)
+    stored = StoredNeighbors(spark, folder or new_folder(spark, "neighbors"), k=30)
     stored.fit(warehouse.table("train_ratings"))
     stored.refresh(warehouse.table("personal_sheets"))
     return stored.movements()

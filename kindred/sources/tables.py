@@ -30,7 +30,10 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Only one with a `key` takes upserts; several rows may share a key."""
+    """A stored table. Only one with a `key` takes upserts; several rows may share a key.
+
+    Every commit records its schema, key and format, so reading needs nothing but the path.
+    """
 
     spark: SparkSession
     path: str
@@ -72,19 +75,19 @@ class Table:
         commits = self._live_commits()
         if not commits:
             raise MissingTableError(f"No finished table at {self.path}")
-        deltas = [commit for commit in commits if commit["kind"] == "delta"]
-        if not self.key or not deltas:
+        key, deltas = self._layout(commits[-1])["key"], [commit for commit in commits if commit["kind"] == "delta"]
+        if not key or not deltas:
             return self._load(commits).drop("commit")
 
         changes = latest = self._load(deltas)
         if len(deltas) > 1:
-            last_commit = F.max("commit").over(Window.partitionBy(*self.key))
+            last_commit = F.max("commit").over(Window.partitionBy(key))
             latest = changes.withColumn("last_commit", last_commit).where("commit = last_commit")
         latest = latest.where("NOT is_deleted").drop("commit", "last_commit", "is_deleted")
         if len(deltas) == len(commits):
             return latest
         base = self._load(commits[:1]).drop("commit")
-        return base.join(changes, list(self.key), "left_anti").select(base.columns).unionByName(latest)
+        return base.join(changes, key, "left_anti").select(base.columns).unionByName(latest)
 
     def read_label(self, label: str) -> DataFrame:
         """The rows that the write with this label added."""
@@ -111,17 +114,19 @@ class Table:
         name = f"commit={number:010d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
         if not COMMIT_NAME.fullmatch(name):
             raise ValueError(f"A label is made of letters, digits, '_' and '-', got {label!r}")
-        # The schema is kept because an empty, partitioned or JSON commit does not describe itself.
-        SharedPath(self.spark, f"{self.path}/{name}/_schema.json").create(rows.schema.json())
+        layout = {"schema": rows.schema.jsonValue(), "key": list(self.key), "format": self.file_format}
+        SharedPath(self.spark, f"{self.path}/{name}/_layout.json").create(json.dumps(layout))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(f"{self.path}/{name}", self.file_format, "append", list(self.partition_by) or None)
         return True
 
     def _load(self, commits: Sequence[re.Match]) -> DataFrame:
-        folders = [f"{self.path}/{commit.string}" for commit in commits]
-        schema = StructType.fromJson(json.loads(SharedPath(self.spark, f"{folders[-1]}/_schema.json").read_text()))
-        schema.add("commit", "string")
-        return self.spark.read.load(folders, self.file_format, schema, basePath=self.path).select(schema.names)
+        layout, folders = self._layout(commits[-1]), [f"{self.path}/{commit.string}" for commit in commits]
+        schema = StructType.fromJson(layout["schema"]).add("commit", "string")
+        return self.spark.read.load(folders, layout["format"], schema, basePath=self.path).select(schema.names)
+
+    def _layout(self, commit: re.Match) -> dict:
+        return json.loads(SharedPath(self.spark, f"{self.path}/{commit.string}/_layout.json").read_text())
 
     def _commits(self) -> list[re.Match]:
         """Every attempt to write, finished or not, oldest first."""

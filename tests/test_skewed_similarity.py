@@ -57,23 +57,37 @@ def test_neighbors_are_exact(training, configure, limits, metric, k):
     assert_rows(neighbors.nearest_neighbors(training.vectors, k, metric), DENSE.neighbors(k, metric))
 
 
-def test_the_search_around_a_hit_does_a_fraction_of_the_work(spark, configure, monkeypatch):
-    n_users = 1500
-    rows = [(user, 0, float(1 + user % 5)) for user in range(n_users)]
-    rows += [(u, 1 + (7 * u + j * j) % 2000, 1 + (u * j + u // 7) % 9 / 2) for u in range(n_users) for j in range(3)]
-    vectors, products, search = TrainingSet(frame(spark, rows)).vectors, [], hits.tile_candidates
+@pytest.fixture
+def products(configure, monkeypatch):
+    """Takes items with over 500 raters for hits, and records the products of each part of the search."""
+    counts, search = [], hits.tile_candidates
 
     def counted_search(tiles, *options):
-        products.append(tiles.products)
+        counts.append(tiles.products)
         return search(tiles, *options)
 
     monkeypatch.setattr(hits, "tile_candidates", counted_search)
     configure({"spark.kindred.hit_raters": 500})
+    return counts
+
+
+def test_the_search_around_a_hit_does_a_fraction_of_the_work(spark, products):
+    n_users = 1500
+    rows = [(user, 0, float(1 + user % 5)) for user in range(n_users)]
+    rows += [(u, 1 + (7 * u + j * j) % 2000, 1 + (u * j + u // 7) % 9 / 2) for u in range(n_users) for j in range(3)]
     expected = [row for row in DenseRatings(rows).neighbors(5) if row[2] > 0]
-    assert_rows(neighbors.positive_neighbors(vectors, 5), expected)
+    assert_rows(neighbors.positive_neighbors(TrainingSet(frame(spark, rows)).vectors, 5), expected)
     assert 0 < sum(products) < n_users**2 / 10
 
 
+def test_a_crowd_that_ties_on_a_hit_is_ruled_out_by_its_ids(spark, products):
+    n_users = 1500
+    rows = [row for user in range(n_users) for row in ((user, -1, 5.0), (user, user, 1.0))]
+    expected = [row for row in DenseRatings(rows).neighbors(5) if row[2] > 0]
+    assert_rows(neighbors.positive_neighbors(TrainingSet(frame(spark, rows)).vectors, 5), expected)
+    assert 0 < sum(products) < 20 * n_users
+
+
 @pytest.mark.parametrize("limits", [WIDE_USERS | SHARDS, EVERYTHING])
 def test_the_overlap_histogram_is_exact(training, configure, limits):
     configure(limits)

@@ -58,7 +58,7 @@ def test_every_line_is_loaded_or_quarantined_once(spark, check, tables, awkward_
 
 def test_latest_ratings(spark, check, tmp_path):
     check(ingest.track_latest_ratings, streams_sql.LATEST_RATINGS, stop_at="current_ratings")
-    assert Table(spark, f"{tmp_path}/quarantine/updates", key=["update_id"]).read().count() == 2 + len(OFF_SCALE)
+    assert Table(spark, f"{tmp_path}/quarantine/updates").read().count() == 2 + len(OFF_SCALE)
 
 
 def test_running_averages(check, tables):

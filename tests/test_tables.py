@@ -49,7 +49,7 @@ def test_an_upsert_replaces_all_rows_of_a_key(spark, tmp_path):
     table.replace(frame(spark, [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (4, "e")], SCHEMA))
     table.upsert(frame(spark, [(1, "f"), (5, "g")], SCHEMA), deleted_keys=frame(spark, [(1,), (2,), (3,)], "key long"))
     table.upsert(frame(spark, [(3, "h"), (5, "i"), (5, "j")], SCHEMA))
-    assert_rows(table.read(), [(1, "f"), (3, "h"), (4, "e"), (5, "i"), (5, "j")])
+    assert_rows(Table(spark, str(tmp_path)).read(), [(1, "f"), (3, "h"), (4, "e"), (5, "i"), (5, "j")])
 
 
 def test_many_upserts_are_folded_without_forgetting_their_labels(spark, tmp_path, monkeypatch):

@@ -147,3 +147,15 @@ def test_any_query_runs_by_name(spark, tmp_path):
     write_table(tmp_path / "ratings.parquet", "ratings", WORKED_TRAIN)
     main(["query", "global_average", "--warehouse", str(tmp_path), "--output", str(tmp_path / "out")])
     assert_rows(Table(spark, str(tmp_path / "out")).read(), [(20, 3.3)])
+    with pytest.raises(SystemExit, match="takes no --folder"):
+        main(["query", "global_average", "--warehouse", str(tmp_path), "--folder", str(tmp_path / "job")])
+
+
+def test_a_query_goes_on_from_its_folder(spark, tmp_path):
+    arguments = ["--warehouse", str(tmp_path), "--folder", str(tmp_path / "job"), "--output", str(tmp_path / "out")]
+    write_table(tmp_path / "ratings.parquet", "ratings", [(1, 1, 2.0)])
+    for update in [(1, 1, 1, 4.0), (2, 1, 2, 3.0)]:
+        write_table(tmp_path / "rating_updates.parquet", "rating_updates", [update])
+        main(["query", "upsert_ratings", *arguments])
+    current = Table(spark, str(tmp_path / "out")).read()
+    assert_rows(current, [(1, 1, 4.0, None, "updated"), (1, 2, 3.0, None, "inserted")])
