@@ -5,7 +5,6 @@ movies they are likely to pick in the first place.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,7 +68,7 @@ class AssociationModel:
         links = skew_join(pairs, sizes, "user_id").selectExpr("user_id", "item_id AS via", "1D AS weight", "n_items")
         offers = self.associations.selectExpr("item_id AS via", "next_item_id AS item_id", "strength AS weight")
         tiles = offer_tiles(links, offers.union(self.items.selectExpr("item_id", "item_id", VETO)), size="n_items")
-        scores = tiles.run(partial(kernels.best_weighted_sums, n=n), kernels.SCORED_ITEM_SCHEMA)
+        scores = tiles.run(kernels.best_weighted_sums, kernels.SCORED_ITEM_SCHEMA, n=n)
         if tiles.has_wide_users:
             sums = (
                 skew_join(tiles.wide, self.associations, "item_id")

@@ -7,8 +7,6 @@ smallest ids among them are the only ones that can fill a list.
 from there to a titled `item_id`, and weigh as much as the neighbour's deviation.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,8 +64,8 @@ def _links(vectors: UserVectors, k: int) -> DataFrame:
 
 
 def _best_in_tiles(vectors: UserVectors, links: DataFrame, offers: DataFrame, n: int) -> DataFrame:
-    kernel = partial(kernels.best_predictions, n=n, low=vectors.scale.low, high=vectors.scale.high)
-    return offer_tiles(links, offers, size="1").run(kernel, kernels.SCORED_ITEM_SCHEMA)
+    tiles, scale = offer_tiles(links, offers, size="1"), vectors.scale
+    return tiles.run(kernels.best_predictions, kernels.SCORED_ITEM_SCHEMA, n=n, low=scale.low, high=scale.high)
 
 
 def _best_for_followers(

@@ -11,7 +11,6 @@ is spent on users who share nothing else. So the search is split into three disj
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +31,7 @@ BAND_QUANTILES = [*(1 - 3.0**-step for step in range(1, 10)), 1.0]
 
 def tile_candidates(tiles: Tiles, metric: str, k: int) -> DataFrame:
     """Each left user's `k` best positive pairs in each of their tiles."""
-    return tiles.run(partial(kernels.best_pairs, metric=metric, k=k, population=None), kernels.NEIGHBOR_SCHEMA)
+    return tiles.run(kernels.best_pairs, kernels.NEIGHBOR_SCHEMA, metric=metric, k=k, population=None)
 
 
 def rank_candidates(candidates: DataFrame, k: int) -> DataFrame:

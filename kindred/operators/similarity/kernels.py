@@ -1,7 +1,8 @@
 """Array arithmetic inside the task that holds one tile.
 
-A tile has one row per item, with the lists of its `left` and `right` raters. Each kernel takes a tile
-and yields columns. Pairs of users exist only as short-lived arrays, a few left users at a time.
+A tile has one row per item, and lists its raters on either side in columns `left_<field>` and
+`right_<field>`. Each kernel takes a tile and yields columns. Pairs of users exist only as short-lived
+arrays, a few left users at a time.
 """
 
 import sys
@@ -29,18 +30,18 @@ VOTE_TOTALS_SCHEMA = "user_id long, item_id long, n_votes long, weight double, w
 SCORED_ITEM_SCHEMA = "user_id long, item_id long, score double"
 
 Columns = dict[str, np.ndarray]
-Kernel = Callable[["Tile"], Iterator[Columns]]
+Kernel = Callable[..., Iterator[Columns]]
 
 
 class Side:
     """The entries on one side of a tile, flattened out of their lists."""
 
-    def __init__(self, lists: pa.ChunkedArray):
-        entries = pc.list_flatten(lists)
-        self.fields = {field.name: pc.struct_field(entries, field.name).to_numpy() for field in entries.type}
-        self.list_sizes = pc.list_value_length(lists).to_numpy().astype(np.int64)
+    def __init__(self, rows: pa.Table, prefix: str):
+        lists = {name.removeprefix(prefix): rows[name] for name in rows.column_names if name.startswith(prefix)}
+        self.fields = {field: pc.list_flatten(values).to_numpy() for field, values in lists.items()}
+        self.list_sizes = pc.list_value_length(lists["user_id"]).to_numpy().astype(np.int64)
         self.list_ends = np.cumsum(self.list_sizes)
-        self.item = np.repeat(np.arange(len(lists)), self.list_sizes)
+        self.item = np.repeat(np.arange(len(rows)), self.list_sizes)
         self.user, self.user_ids = pd.factorize(self.fields["user_id"], sort=True)
 
     def __getitem__(self, field: str) -> np.ndarray:
@@ -52,7 +53,7 @@ class Tile:
         # Summing in item order makes a similarity independent of the order in which rows arrived.
         rows = rows.sort_by("item_id")
         self.item_ids = rows["item_id"].to_numpy()
-        self.left, self.right = Side(rows["left"]), Side(rows["right"])
+        self.left, self.right = Side(rows, "left_"), Side(rows, "right_")
 
     def steps(self) -> list[np.ndarray]:
         """The left entries, in groups of whole users that take about `STEP_PRODUCTS` products each."""

@@ -4,8 +4,6 @@ A user ranks the whole population by signed similarity, then by id. Strangers sc
 between the positive and the negative neighbours: they take up places, but are not returned.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,8 +91,7 @@ def best_matches(tiles: Tiles, k: int, metric: str = "cosine", population: int |
     if k < 0:
         raise ValueError("A neighbourhood cannot have fewer than no places")
     if ranks_in_tile(tiles):
-        kernel = partial(kernels.best_pairs, metric=metric, k=k, population=population)
-        matches = tiles.run(kernel, kernels.NEIGHBOR_SCHEMA)
+        matches = tiles.run(kernels.best_pairs, kernels.NEIGHBOR_SCHEMA, metric=metric, k=k, population=population)
     else:
         matches = _merged_matches(tiles, k, metric, population)
     if tiles.has_wide_users:

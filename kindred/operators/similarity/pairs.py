@@ -1,7 +1,6 @@
 """Similarity and overlap of all users who share an item."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ def overlapping_pairs(tiles: Tiles, user_fields: Sequence[str] = ("n_items",), o
     """
     carried = "".join(f", {field} long, neighbor_{field} long" for field in user_fields)
     schema = f"user_id long, neighbor_id long, dot double, overlap long{carried}"
-    pairs = tiles.run(partial(kernels.all_pairs, fields=user_fields, once=once), schema)
+    pairs = tiles.run(kernels.all_pairs, schema, fields=user_fields, once=once)
     if not tiles.has_wide_users:
         return pairs
     wide = joined_pairs(tiles.wide, tiles.right, user_fields)

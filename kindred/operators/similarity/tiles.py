@@ -11,7 +11,7 @@ users are few, and `joined_pairs` spreads their work by item.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
-from functools import cached_property
+from functools import cached_property, partial
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +29,9 @@ VETO = "double('NaN')"
 # Below this many products, another task costs more than it saves.
 MIN_TILE_PRODUCTS = 100_000
 
+# Into how many parts a block may be cut so that its right lists fit into one tile.
+BLOCK_SPLITS = (1, 2, 4, 8, 16)
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -74,9 +77,12 @@ class Tiles:
         self.longest_list = max((row.longest_list for row in census), default=0)
         self.blocks, self.shards = self._shape(census)
 
-    def run(self, kernel: Kernel, schema: str) -> DataFrame:
-        """Reduce every tile with `kernel`."""
-        return self._rows.groupBy("tile").applyInArrow(as_arrow_function(kernel), schema)
+    def run(self, kernel: Kernel, schema: str, **options) -> DataFrame:
+        """Reduce every tile with `kernel(tile, **options)`."""
+        rows = self._rows
+        if options.get("metric") in ("cosine", "dot"):
+            rows = rows.drop("left_n_items", "right_n_items")
+        return rows.groupBy("tile").applyInArrow(as_arrow_function(partial(kernel, **options)), schema)
 
     def _census(self, left: DataFrame) -> list:
         """Totals over the items, by the power of two of their number of left raters: at most 64 rows."""
@@ -102,43 +108,52 @@ class Tiles:
         return totals.collect()
 
     def _shape(self, census: list) -> tuple[int, int]:
-        """The fewest blocks and shards that keep the cores busy and the tiles within their limits."""
+        """How many blocks and shards keep the cores busy and the tiles within their limits."""
         limits = self.limits
+
+        def values_per_block(blocks: int) -> float:
+            # An item's right list goes to a given block with a chance of at most n_left / blocks.
+            return len(self.right.columns) * sum(min(row.n_right, row.products / blocks) for row in census)
+
         busy = min(self.spark.sparkContext.defaultParallelism, ceil(self.products / MIN_TILE_PRODUCTS))
-        blocks = max(1, busy, ceil(sum(row.n_left for row in census) / limits.block_ratings))
-        # An item's right list goes to a given block with a chance of at most n_left / blocks.
-        right_values = len(self.right.columns) * sum(min(row.n_right, row.products / blocks) for row in census)
+        fewest = max(1, busy, ceil(sum(row.n_left for row in census) / limits.block_ratings))
+        # Smaller blocks come before more shards, because a single shard leaves no results to merge.
+        options = (fewest * split for split in BLOCK_SPLITS)
+        blocks = next((option for option in options if values_per_block(option) <= limits.tile_values), fewest)
         longest = max((row.longest_right_list for row in census), default=0)
-        shards = max(1, ceil(right_values / limits.tile_values), ceil(longest / limits.list_ratings))
+        shards = max(1, ceil(values_per_block(blocks) / limits.tile_values), ceil(longest / limits.list_ratings))
         return max(blocks, ceil(self.products / shards / limits.tile_products)), shards
 
     @cached_property
     def _rows(self) -> DataFrame:
-        """One row per tile and item, with the two lists of raters."""
+        """One row per tile and item, with the lists of its raters on both sides."""
         # Without a hot item, one shuffle by item serves both the grouping and the join.
         is_even = self.longest_list <= self.limits.list_ratings and self.shards == 1
         left, right = (side.repartition(*self.keys) if is_even else side for side in (self.left, self.right))
-        left = self._lists(left, "left", _part("block", self.blocks))
-        # Kernels merge the right lists, which is three times as fast when they are sorted.
-        right = self._lists(right, "right", _part("shard", self.shards)).withColumn("right", F.sort_array("right"))
+        block = F.expr(f"pmod(xxhash64(user_id), {self.blocks}) AS block")
+        shard = F.expr(f"pmod(xxhash64(user_id), {self.shards}) AS shard")
         # The planner takes a list for a single value, and would broadcast a side far larger than it thinks.
-        right = right.hint("merge")
+        left, right = self._lists(left, "left", block).hint("merge"), self._lists(right, "right", shard).hint("merge")
         if is_even:
             rows = left.join(right, self.keys)
         else:
             # A left list learns its item's shards first, so that each shard of a hit is joined by another task.
-            shards = self.right.select(*self.keys, _part("shard", self.shards)).distinct()
-            rows = skew_join(skew_join(left.hint("merge"), shards, self.keys), right, [*self.keys, "shard"])
+            routed = skew_join(left, self.right.select(*self.keys, shard).distinct(), self.keys)
+            rows = skew_join(routed, right, [*self.keys, "shard"])
 
-        rows = rows.selectExpr(f"CAST(block * {self.shards} + shard AS INT) AS tile", "item_id", "left", "right")
+        rows = rows.selectExpr("*", f"CAST(block * {self.shards} + shard AS INT) AS tile").drop("block", "shard")
         cores = self.spark.sparkContext.defaultParallelism
         tasks = max(4 * cores, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         # Tiles are dealt out in turn: hashing a few of them would leave some cores with two and some with none.
         return rows.repartitionById(min(self.blocks * self.shards, tasks), "tile")
 
     def _lists(self, side: DataFrame, name: str, part: Column) -> DataFrame:
-        entry = ", ".join(["user_id", *(column for column in side.columns if column not in ("user_id", *self.keys))])
-        return side.groupBy(*self.keys, part).agg(F.expr(f"collect_list(struct({entry})) AS {name}"))
+        """One array per field, which is a third smaller than an array of structs and faster to hand over."""
+        columns = ["user_id", *side.drop("user_id", *self.keys).columns]
+        # Kernels merge the lists, which is three times as fast when they are sorted.
+        entries = F.expr(f"sort_array(collect_list(struct({', '.join(columns)}))) AS entries")
+        lists = side.groupBy(*self.keys, part).agg(entries)
+        return lists.selectExpr("*", *(f"entries.{column} AS {name}_{column}" for column in columns)).drop("entries")
 
 
 def offer_tiles(links: DataFrame, offers: DataFrame, size: str) -> Tiles:
@@ -178,7 +193,3 @@ def pair_similarity(metric: str) -> Column:
     if metric == "jaccard":
         return F.expr("overlap / (n_items + neighbor_n_items - overlap)")
     return round_score(F.col("dot")) if metric == "cosine" else F.col("dot")
-
-
-def _part(name: str, n_parts: int) -> Column:
-    return F.expr(f"pmod(xxhash64(user_id), {n_parts}) AS {name}")

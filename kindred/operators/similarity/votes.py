@@ -6,7 +6,7 @@ whatever the item.
 """
 
 from collections.abc import Sequence
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +55,7 @@ class Poll:
     def deviations_of_all(self, metric: str = "cosine") -> DataFrame:
         """`neighbor_deviations` when every other rater of the item is a neighbour."""
         metric, tiles = metric_name(metric), self._tiles
-        totals = tiles.run(partial(kernels.vote_totals, metric=metric), kernels.VOTE_TOTALS_SCHEMA)
+        totals = tiles.run(kernels.vote_totals, kernels.VOTE_TOTALS_SCHEMA, metric=metric)
         if tiles.has_wide_users:
             pairs = joined_pairs(tiles.wide.where("NOT is_target"), tiles.right)
             raters = tiles.right.selectExpr("user_id AS neighbor_id", "item_id", "deviation")
@@ -75,7 +75,7 @@ class Poll:
             return neighbor_votes(self.vectors.entries, materialize(neighbors), self.requests, k)
 
         # The tile that ranks a user's neighbours also has the raters of their targets.
-        votes = tiles.run(partial(kernels.votes, metric=metric, k=k, population=population), kernels.VOTE_SCHEMA)
+        votes = tiles.run(kernels.votes, kernels.VOTE_SCHEMA, metric=metric, k=k, population=population)
         if not tiles.has_wide_users:
             return votes
         neighbors = joined_matches(tiles.wide.where("NOT is_target"), tiles.right, k, metric, population)
@@ -121,7 +121,7 @@ def neighbor_votes(entries: DataFrame, neighbors: DataFrame, requests: DataFrame
 def neighbor_deviations(votes: DataFrame) -> DataFrame:
     """Per target with votes: `n_neighbors`, their `total_weight`, and their weighted mean `deviation`.
 
-    A vote weighs as much as its absolute similarity; a negative neighbour's counts the other way round.
+    A vote weighs as much as its absolute similarity; a negative neighbour's has its sign reversed.
     """
     return votes.selectExpr(*PAIR, *VOTE_AS_TOTALS).groupBy(PAIR).agg(*_tally())
 

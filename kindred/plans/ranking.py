@@ -20,11 +20,12 @@ Order = Sequence[Column | str]
 def top_n(rows: DataFrame, keys: Order, order: Order, n: int) -> DataFrame:
     """The first `n` rows of each group, numbered from 1 in `rank`.
 
-    The bare filter on the row number makes Spark cut each group to `n` rows before the shuffle as
-    well, as long as `n` is within `spark.sql.optimizer.windowGroupLimitThreshold` (1000 by default).
+    Each input partition is cut to `n` rows per group first. Up to a threshold, Spark does so by itself
+    before the shuffle.
     """
-    numbered = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(f"rank <= {n:d}").withColumn("rank", F.expr("CAST(rank AS BIGINT)"))
+    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = _first_rows(rows.withColumn("slice", F.spark_partition_id()), [*keys, "slice"], order, n).drop("slice")
+    return _first_rows(rows, keys, order, n).withColumn("rank", F.expr("CAST(rank AS BIGINT)"))
 
 
 def number_rows(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -62,3 +63,8 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, value: st
         .withColumn("running_total", F.col("carried") + F.sum(value).over(so_far))
         .drop("slice", "carried")
     )
+
+
+def _first_rows(rows: DataFrame, keys: Order, order: Order, n: int) -> DataFrame:
+    numbered = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where(f"rank <= {n:d}")

@@ -49,6 +49,11 @@ def test_top_n_cuts_groups_before_the_shuffle(spark, capsys):
     assert_rows(best, [(0, 98, 1), (0, 96, 2), (1, 99, 1), (1, 97, 2)])
 
 
+def test_a_long_top_n_is_cut_in_two_steps(spark):
+    best = top_n(spark.range(9000, numPartitions=3).selectExpr("0 AS key", "id"), ["key"], [F.desc("id")], 1500)
+    assert_rows(best, [(0, 9000 - rank, rank) for rank in range(1, 1501)])
+
+
 def test_rows_are_numbered_across_partitions_also_empty_ones(spark):
     numbered, count = number_rows(spark.range(100, numPartitions=10).where("id < 15 OR id >= 70"))
     assert count == 45

@@ -36,6 +36,10 @@ def test_limits_select_the_plan(training, configure):
     plain = Tiles(weights, weights)
     assert (plain.has_wide_users, plain.shards, plain.is_ruled_by_hits) == (False, 1, False)
 
+    configure({"spark.kindred.tile_values": 1800})
+    finer = Tiles(weights, weights)
+    assert finer.blocks > plain.blocks and finer.shards == 1
+
     configure(EVERYTHING)
     split = Tiles(weights, weights)
     assert split.has_wide_users and split.is_ruled_by_hits and split.shards > 1 and split.blocks > 1
