@@ -77,7 +77,8 @@ class StoredBaseline:
 
         new, old = (normalize_rating(F.col("rating"), F.col(mean), self.scale) for mean in ("user_avg", "old_avg"))
         old = F.coalesce(old, F.lit(0.0))
-        # The history includes the arrivals, which were never in at the old mean; that is put right here.
+        # Every history row shifts its item by new - old. The arrivals among them had no old deviation to
+        # take out, so they come a second time to give it back, and to be counted.
         rows = union_all([history.selectExpr("*", "0 AS n"), arrived.selectExpr("*", "1 AS n")])
         shifts = (
             skew_join(rows, means, "user_id")
