@@ -1,18 +1,13 @@
 """The neighbour table as a graph: circles of shared taste, and the users who steer the most others."""
 
-from collections.abc import Iterator
 from math import inf
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kindred.plans.components import connected_components
 from kindred.plans.joins import skew_join, union_all
-from kindred.plans.scratch import materialize
-
-# Once a graph has been contracted to this many links, one task finishes it faster than more steps would.
-LINKS_PER_TASK = 1_000_000
+from kindred.plans.scratch import iterate, materialize
 
 # The share of influence that is handed on along edges.
 DAMPING = 0.85
@@ -24,7 +19,7 @@ STEPS_PER_CHECK = 10
 OVERSHOOT = 1.28
 
 
-def taste_groups(users: DataFrame, neighbors: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def taste_groups(users: DataFrame, neighbors: DataFrame) -> DataFrame:
     """Group `users` by chains of mutual, positive `neighbors`. `group_id` is the group's smallest user id."""
     mutual = (
         neighbors.where("similarity > 0")
@@ -32,40 +27,12 @@ def taste_groups(users: DataFrame, neighbors: DataFrame, links_per_task: int = L
         .count()
         .where("count = 2")
     )
-    components = connected_components(mutual.select("one", "other"), links_per_task)
-    labelled = users.join(components, F.expr("user_id = node"), "left")
+    labelled = users.join(connected_components(mutual.select("one", "other")), F.expr("user_id = node"), "left")
     labelled = materialize(labelled.selectExpr("user_id", "nvl(component, user_id) AS component"))
     groups = labelled.groupBy("component").agg(F.expr("min(user_id) AS group_id"), F.expr("count(*) AS group_size"))
     return skew_join(labelled, groups, "component").drop("component")
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """A `component` for each `node` of the undirected links between `one` and `other`.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each step merges every node into
-    the one around it with the smallest hash, so even a long chain takes a logarithmic number of steps.
-    """
-    links, merges = materialize(links), []
-    while True:
-        around = links.selectExpr("stack(2, one, other, other, one) AS (node, other)")
-        itself, other = (f"struct(xxhash64({len(merges)}, {end}) AS hash, {end} AS id)" for end in ("node", "other"))
-        leaders = materialize(around.groupBy("node").agg(F.expr(f"min(least({itself}, {other})).id AS leader")))
-        merges.append(leaders)
-        for end in ("one", "other"):
-            led = skew_join(links, leaders.withColumnRenamed("node", end), end)
-            links = led.drop(end).withColumnRenamed("leader", end)
-        ordered = links.where("one != other").selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
-        links = materialize(ordered.distinct())
-        if links.count() <= links_per_task:
-            break
-
-    components = _small_graph_components(links)
-    for leaders in reversed(merges):
-        labelled = skew_join(leaders, components.withColumnRenamed("node", "leader"), "leader", "left")
-        components = labelled.selectExpr("node", "nvl(component, leader) AS component")
-    return components
-
-
 def neighbor_influence(
     users: DataFrame, neighbors: DataFrame, damping: float = DAMPING, tolerance: float = 0.01
 ) -> DataFrame:
@@ -89,16 +56,22 @@ def neighbor_influence(
     # A step that moves no value by more than e * (1 - damping) leaves all within the relative error e.
     # The final rescaling can double that.
     settled_at = tolerance / (2 + tolerance) * (1 - damping)
-    state, change, overshoot = nodes.selectExpr("user_id", "1D AS guess", "1D AS last_guess"), inf, OVERSHOOT
-    while change > settled_at:
+    change, overshoot = inf, OVERSHOOT
+
+    def advance(state: DataFrame) -> DataFrame:
         for _ in range(STEPS_PER_CHECK):
             state = _hand_on(nodes, state, damping, overshoot)
-        state, last_change = materialize(state), change
-        change = state.selectExpr("nvl(max(abs(influence - last_guess)), 0D)").first()[0]
+        return state
+
+    def unless_settled(state: DataFrame) -> DataFrame | None:
+        nonlocal change, overshoot
+        last_change, change = change, state.selectExpr("nvl(max(abs(influence - last_guess)), 0D)").first()[0]
         if change > last_change * damping**STEPS_PER_CHECK:
             # Long one-way cycles make overshooting oscillate. Plain steps always converge.
             overshoot = 1.0
+        return advance(state) if change > settled_at else None
 
+    state = iterate(advance(nodes.selectExpr("user_id", "1D AS guess", "1D AS last_guess")), unless_settled)
     rescaled = F.col("influence") / state.selectExpr("least(avg(influence), 1D)").scalar()
     return state.select("user_id", "n_followers", rescaled.alias("influence"))
 
@@ -117,20 +90,3 @@ def _hand_on(nodes: DataFrame, state: DataFrame, damping: float, overshoot: floa
         )
         .selectExpr("*", f"older_guess + {overshoot}D * (influence - older_guess) AS guess")
     )
-
-
-def _small_graph_components(links: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.column_stack([batch["one"], batch["other"]]) for batch in batches]
-        if not ends:
-            return
-        nodes, ends = np.unique(np.concatenate(ends), return_inverse=True)
-        one, other = ends.reshape(-1, 2).T
-        root = np.arange(len(nodes))
-        while (root[one] != root[other]).any():
-            np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return links.coalesce(1).mapInArrow(label, "node long, component long")

@@ -5,6 +5,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+# A hash table of this many rows of a few numbers takes under 100 MB.
+BROADCAST_ROWS = 1_000_000
+
 
 def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which the rows of a hot key are split over many tasks.
@@ -21,6 +24,11 @@ def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how:
     return joined.drop("key_hash")
 
 
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Count stored rows of a few numbers, and mark them for broadcast if they are within `BROADCAST_ROWS`."""
+    return stored.hint("broadcast") if stored.count() <= BROADCAST_ROWS else stored
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join of a few rows with a large table, both with unique keys.
 

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -32,30 +32,65 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/kindred-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, compression: str | None = None) -> DataFrame:
     """Compute `rows` once and continue from the stored result, in `spark` if that is another session.
 
     Parquet rather than `checkpoint()` lets later steps prune columns, and tells the planner the true
-    size of the result, which it checks before it broadcasts anything.
+    size of the result, which it checks before it broadcasts anything. The files are freed at the end of
+    the surrounding `scratch_scope`, or else with the application.
     """
     spark = spark or rows.sparkSession
     path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
-    written = _written_in_scope.get()
-    if written is not None:
-        written.append(path)
+    rows.write.parquet(path, compression=compression)
+    _free_later(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[list[str]]:
     """Free what `materialize` writes inside the block. DataFrames made there are void afterwards."""
     written: list[str] = []
     token = _written_in_scope.set(written)
     try:
-        yield
+        yield written
     finally:
         _written_in_scope.reset(token)
-        for path in written:
-            own_folder = SharedPath(spark, path)
-            own_folder.file_system.delete(own_folder.hadoop_path, True)
+        _free(spark, written)
+
+
+def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `build` returns, and free everything that it stored on the way."""
+    with scratch_scope(spark) as written:
+        result = materialize(build())
+        path = written.pop()
+    _free_later(spark, path)
+    return result
+
+
+def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame | None]) -> DataFrame:
+    """Apply `step` to the stored state until it returns None. Only the latest state takes up space."""
+    spark = state.sparkSession
+    with scratch_scope(spark) as written:
+        state = materialize(state)
+        while (following := step(state)) is not None:
+            state = materialize(following)
+            _free(spark, written[:-1])
+            del written[:-1]
+        path = written.pop(0)
+    _free_later(spark, path)
+    return state
+
+
+def _free_later(spark: SparkSession, path: str) -> None:
+    written = _written_in_scope.get()
+    if written is None:
+        own_folder = SharedPath(spark, path)
+        own_folder.file_system.deleteOnExit(own_folder.hadoop_path)
+    else:
+        written.append(path)
+
+
+def _free(spark: SparkSession, written: list[str]) -> None:
+    for path in written:
+        own_folder = SharedPath(spark, path)
+        own_folder.file_system.delete(own_folder.hadoop_path, True)

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from kindred.operators import graph
+from kindred.plans.components import connected_components
 from kindred.queries import similarity
 from kindred.queries.inputs import training_set
 from tests.brute_force import DenseRatings
@@ -9,10 +10,9 @@ from tests.compare import assert_rows
 from tests.sample_data import frame
 
 
-@pytest.mark.parametrize("links_per_task", [20, graph.LINKS_PER_TASK])
-def test_long_chains_become_one_component_each(spark, links_per_task):
+def test_long_chains_become_one_component_each(spark):
     links = [(node, node + 1) for node in range(299) if node != 199] + [(-1, -2), (-2, -3), (-3, -1)]
-    components, members = graph.connected_components(frame(spark, links, "one long, other long"), links_per_task), {}
+    components, members = connected_components(frame(spark, links, "one long, other long")), {}
     for node, component in components.collect():
         members.setdefault(component, set()).add(node)
     assert sorted(members.values(), key=min) == [{-3, -2, -1}, set(range(200)), set(range(200, 300))]

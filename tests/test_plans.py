@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kindred.plans.concurrency import together
 from kindred.plans.joins import skew_join
 from kindred.plans.ranking import number_rows, running_totals, top_n
-from kindred.plans.scratch import materialize, scratch_scope, shared_folder
+from kindred.plans.scratch import iterate, materialize, scratch_scope, shared_folder, stored_result
 from kindred.queries import prediction, statistics
 from tests.compare import assert_rows
 
@@ -78,6 +78,20 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_frees_only_its_own(spark)
     assert outside.exists() and not any(path.exists() for path in inside)
 
 
+def test_iterations_and_stored_results_leave_only_their_outcome(spark):
+    def folders():
+        return set(Path(urlparse(shared_folder(spark)).path).glob("kindred-scratch-*"))
+
+    def step(state):
+        return materialize(state).selectExpr("id + 1 AS id") if state.first().id < 3 else None
+
+    before = folders()
+    iterated = iterate(spark.range(1), step)
+    stored = stored_result(spark, lambda: materialize(iterated).selectExpr("2 * id"))
+    assert len(folders() - before) == 2
+    assert_rows(iterated.union(stored), [(3,), (6,)])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
