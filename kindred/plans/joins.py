@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 # A hash table of this many rows of a few numbers takes under 100 MB.
 BROADCAST_ROWS = 1_000_000
 
+# Up to this many keys are spelled out in a filter.
+FILTER_KEYS = 200
+
 
 def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which the rows of a hot key are split over many tasks.
@@ -29,13 +32,27 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
     return stored.hint("broadcast") if stored.count() <= BROADCAST_ROWS else stored
 
 
+def matching(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of a stored table whose integer `key` occurs in `rows`.
+
+    A few keys become a filter, by which Parquet skips nearly all of a table that is sorted by the key.
+    More are broadcast, and only beyond `BROADCAST_ROWS` is the table shuffled.
+    """
+    keys = rows.select(key).dropna().distinct()
+    few = keys.take(FILTER_KEYS + 1)
+    if len(few) > FILTER_KEYS:
+        return skew_join(table, broadcast_if_few(keys), key, "left_semi").select(table.columns)
+    # Of a long IN list, Parquet would use only the smallest and the largest value.
+    return table.where(" OR ".join(["false", *(f"{key} = {row[0]}L" for row in few)]))
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join of a few rows with a large table, both with unique keys.
+    """A left join of a few rows with a large table, both with unique keys of which the first is an integer.
 
     A left join cannot broadcast its left side, and would shuffle the whole table. Here the table is first
-    cut to the wanted keys, which are broadcast if Spark finds them small and share the shuffle if not.
+    cut to the wanted part.
     """
-    return rows.join(table.join(rows, list(keys), "left_semi"), list(keys), "left")
+    return rows.join(matching(table, rows, keys[0]), list(keys), "left")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

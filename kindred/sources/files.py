@@ -1,5 +1,7 @@
 """Small files and listings on any file system that Spark can write to."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -28,11 +30,14 @@ class SharedPath:
             stream.close()
 
     def create(self, text: str) -> None:
-        """Write a new file. One that is already there is an error and stays as it is."""
+        """Write a new file, which appears whole or not at all. One that is already there is an error."""
         if self.exists():
             raise FileExistsError(self.hadoop_path.toString())
-        stream = self.file_system.create(self.hadoop_path, False)
+        draft = self.hadoop_path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = self.file_system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if not self.file_system.rename(draft, self.hadoop_path):
+            raise FileExistsError(self.hadoop_path.toString())

@@ -1,14 +1,18 @@
 """Output tables that a job can be stopped in the middle of writing.
 
-A table is a folder with one subfolder per write, called a commit. A commit counts once Spark has
-marked it as finished, so readers never see half a write, and nothing is ever overwritten. A write may
-carry a label, such as the number of a micro-batch; repeating a label does nothing, which makes retries
-safe. A table takes one writer at a time.
+Each write makes a new folder, a commit, and then a numbered manifest that lists the commits that are
+live. So readers never see half a write, and nothing is ever overwritten. A write may carry a label, such
+as the number of a micro-batch; repeating a label does nothing, which makes retries safe. A table takes
+one writer at a time.
+
+Everything lies in subfolders whose names start with an underscore. Spark and other readers skip those,
+so pointing one at the table's path cannot mix live and superseded rows.
 """
 
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -18,10 +22,9 @@ from pyspark.sql.types import StructType
 
 from kindred.sources.files import SharedPath
 
-COMMIT_NAME = re.compile(r"commit=(?P<number>\d+)\.(?P<kind>full|delta)\.(?P<label>[\w-]*)\.[0-9a-f]+")
-
-# A keyed table is written out in full after this many upserts, which bounds the work of reading it.
-MAX_DELTAS = 32
+# This many deltas of one generation are merged into one of the next. A table then has a logarithmic number
+# of live commits, and a row is rewritten a logarithmic number of times.
+MERGED_DELTAS = 8
 
 
 class MissingTableError(LookupError):
@@ -32,13 +35,15 @@ class MissingTableError(LookupError):
 class Table:
     """A stored table. Only one with a `key` takes upserts; several rows may share a key.
 
-    Every commit records its schema, key and format, so reading needs nothing but the path.
+    Every commit is written in the order of `sorted_by`, so that a filter on those columns skips most of
+    it. The manifest records the schema, key and format, so reading needs nothing but the path.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    sorted_by: Sequence[str] = ()
     file_format: str = "parquet"
 
     def create(self, build: Callable[[], DataFrame], label: str = "") -> DataFrame:
@@ -49,13 +54,13 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str = "") -> bool:
         """Make `rows` the whole table. Like every write, it tells whether it took place."""
-        return self._write(rows, "full", label)
+        return self._write(rows, False, label)
 
     def append(self, rows: DataFrame, label: str = "") -> bool:
         """Add rows to a table without a key."""
         if self.key:
             raise ValueError(f"{self.path} has a key; upsert into it")
-        return self._write(rows, "delta", label)
+        return self._write(rows, True, label)
 
     def upsert(self, rows: DataFrame, label: str = "", deleted_keys: DataFrame | None = None) -> bool:
         """Put `rows` in the place of all stored rows with their keys, and drop those with `deleted_keys`."""
@@ -65,88 +70,119 @@ class Table:
         if deleted_keys is not None:
             tombstones = deleted_keys.selectExpr(*self.key, "true AS is_deleted")
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        written = self._write(changes, "delta", label)
-        if len(self._live_commits()) > MAX_DELTAS:
-            self.replace(self.read())
-        return written
+        return self._write(changes, True, label)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        commits = self._live_commits()
-        if not commits:
-            raise MissingTableError(f"No finished table at {self.path}")
-        key, deltas = self._layout(commits[-1])["key"], [commit for commit in commits if commit["kind"] == "delta"]
+        manifest = self._finished()
+        base, deltas, key = manifest["base"], manifest["deltas"], manifest["key"]
         if not key or not deltas:
-            return self._load(commits).drop("commit")
-
-        changes = latest = self._load(deltas)
-        if len(deltas) > 1:
-            last_commit = F.max("commit").over(Window.partitionBy(key))
-            latest = changes.withColumn("last_commit", last_commit).where("commit = last_commit")
-        latest = latest.where("NOT is_deleted").drop("commit", "last_commit", "is_deleted")
-        if len(deltas) == len(commits):
+            return self._load(manifest, base + deltas).drop("commit", "is_deleted")
+        changes = self._merged(manifest, deltas)
+        latest = changes.where("NOT is_deleted").drop("is_deleted")
+        if not base:
             return latest
-        base = self._load(commits[:1]).drop("commit")
-        return base.join(changes, key, "left_anti").select(base.columns).unionByName(latest)
+        unchanged = self._load(manifest, base).join(self._load(manifest, deltas), key, "left_anti")
+        return unchanged.select(latest.columns).union(latest)
 
     def read_label(self, label: str) -> DataFrame:
         """The rows that the write with this label added."""
-        commits = self._finished_with(label)
-        if not commits:
+        manifest = self._labelled(label)
+        if not manifest:
             raise MissingTableError(f"No finished commit {label!r} at {self.path}")
-        return self._load(commits).drop("commit")
+        return self._load(manifest, [manifest["written"]]).drop("commit", "is_deleted")
+
+    def folders(self) -> list[str]:
+        """The live commits. Unless the table has had upserts, any tool can read its rows from them."""
+        manifest = self._finished()
+        return [self._folder(commit) for commit in manifest["base"] + manifest["deltas"]]
 
     def exists(self) -> bool:
-        return bool(self._live_commits())
+        return self._manifest_file(1).exists()
 
     def has_label(self, label: str) -> bool:
-        return bool(self._finished_with(label))
+        return self._labelled(label) is not None
 
     def last_label(self) -> str | None:
         """The label of the latest finished write that had one."""
-        labelled = (commit for commit in reversed(self._commits()) if commit["label"])
-        return next((commit["label"] for commit in labelled if self._is_finished(commit)), None)
+        return self._latest()["last_label"]
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> bool:
+    def _write(self, rows: DataFrame, is_delta: bool, label: str) -> bool:
+        if not re.fullmatch(r"[\w-]*", label):
+            raise ValueError(f"A label is made of letters, digits, '_' and '-', got {label!r}")
         if label and self.has_label(label):
             return False
-        number = 1 + max((int(commit["number"]) for commit in self._commits()), default=0)
-        name = f"commit={number:010d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
-        if not COMMIT_NAME.fullmatch(name):
-            raise ValueError(f"A label is made of letters, digits, '_' and '-', got {label!r}")
-        layout = {"schema": rows.schema.jsonValue(), "key": list(self.key), "format": self.file_format}
-        SharedPath(self.spark, f"{self.path}/{name}/_layout.json").create(json.dumps(layout))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(f"{self.path}/{name}", self.file_format, "append", list(self.partition_by) or None)
+        before, written = self._latest(), self._commit(rows, generation=0)
+        base, deltas = (before["base"], [*before["deltas"], written]) if is_delta else ([written], [])
+        manifest = {
+            "version": before["version"] + 1,
+            "label": label,
+            "last_label": label or before["last_label"],
+            "schema": rows.drop("is_deleted").schema.jsonValue(),
+            "key": list(self.key),
+            "format": self.file_format,
+            "written": written,
+            "base": base,
+            "deltas": deltas,
+        }
+        while len(deltas) >= MERGED_DELTAS and deltas[-MERGED_DELTAS]["generation"] == deltas[-1]["generation"]:
+            merged = self._merged(manifest, deltas[-MERGED_DELTAS:]).hint("rebalance", *self.partition_by)
+            deltas[-MERGED_DELTAS:] = [self._commit(merged, deltas[-1]["generation"] + 1)]
+        if label:
+            SharedPath(self.spark, f"{self.path}/_labels/{label}/{manifest['version']}.{written['name']}").create("")
+        self._manifest_file(manifest["version"]).create(json.dumps(manifest))
         return True
 
-    def _load(self, commits: Sequence[re.Match]) -> DataFrame:
-        layout, folders = self._layout(commits[-1]), [f"{self.path}/{commit.string}" for commit in commits]
-        schema = StructType.fromJson(layout["schema"]).add("commit", "string")
-        return self.spark.read.load(folders, layout["format"], schema, basePath=self.path).select(schema.names)
-
-    def _layout(self, commit: re.Match) -> dict:
-        return json.loads(SharedPath(self.spark, f"{self.path}/{commit.string}/_layout.json").read_text())
-
-    def _commits(self) -> list[re.Match]:
-        """Every attempt to write, finished or not, oldest first."""
-        names = sorted(SharedPath(self.spark, self.path).child_names())
-        return [commit for commit in map(COMMIT_NAME.fullmatch, names) if commit]
-
-    def _is_finished(self, commit: re.Match) -> bool:
-        return SharedPath(self.spark, f"{self.path}/{commit.string}/_SUCCESS").exists()
-
-    def _finished_with(self, label: str) -> list[re.Match]:
-        return [commit for commit in self._commits() if commit["label"] == label and self._is_finished(commit)]
-
-    def _live_commits(self) -> list[re.Match]:
-        """The last full commit, if any, and the finished deltas after it."""
-        live = []
-        for commit in filter(self._is_finished, reversed(self._commits())):
-            live.append(commit)
-            if commit["kind"] == "full":
-                break
-        return live[::-1]
+    def _commit(self, rows: DataFrame, generation: int) -> dict:
+        commit = {"name": f"{self._latest()['version'] + 1:010d}.{uuid.uuid4().hex[:8]}", "generation": generation}
+        ordered = rows.orderBy(*self.sorted_by) if self.sorted_by else rows
+        ordered.write.save(self._folder(commit), self.file_format, partitionBy=list(self.partition_by) or None)
+        return commit
+
+    def _merged(self, manifest: dict, deltas: list[dict]) -> DataFrame:
+        """The rows of several deltas; in a table with a key, only those of each key's last one."""
+        rows = self._load(manifest, deltas)
+        if manifest["key"] and len(deltas) > 1:
+            last_commit = F.max("commit").over(Window.partitionBy(manifest["key"]))
+            rows = rows.withColumn("last_commit", last_commit).where("commit = last_commit")
+        return rows.drop("commit", "last_commit")
+
+    def _load(self, manifest: dict, commits: list[dict]) -> DataFrame:
+        schema = StructType.fromJson(manifest["schema"]).add("commit", "string")
+        if manifest["key"]:
+            schema.add("is_deleted", "boolean")
+        reader = self.spark.read.option("basePath", f"{self.path}/_commits")
+        return reader.load(list(map(self._folder, commits)), manifest["format"], schema).select(schema.names)
+
+    def _folder(self, commit: dict) -> str:
+        return f"{self.path}/_commits/commit={commit['name']}"
+
+    def _manifest_file(self, version: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/_manifests/{version:010d}.json")
+
+    def _latest(self) -> dict:
+        """The last manifest. They are numbered without a gap, so it is found without listing them."""
+        beyond = 1
+        while self._manifest_file(beyond).exists():
+            beyond *= 2
+        if beyond == 1:
+            return {"version": 0, "last_label": None, "base": [], "deltas": []}
+        missing = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._manifest_file(n).exists())
+        return json.loads(self._manifest_file(missing - 1).read_text())
+
+    def _finished(self) -> dict:
+        manifest = self._latest()
+        if not manifest["version"]:
+            raise MissingTableError(f"No finished table at {self.path}")
+        return manifest
+
+    def _labelled(self, label: str) -> dict | None:
+        """The manifest of the write with this label. Every attempt has noted the version that it aimed at."""
+        for attempt in SharedPath(self.spark, f"{self.path}/_labels/{label}").child_names():
+            file = self._manifest_file(int(attempt.partition(".")[0]))
+            if file.exists() and (manifest := json.loads(file.read_text()))["label"] == label:
+                return manifest
+        return None
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

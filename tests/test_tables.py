@@ -1,5 +1,7 @@
 import pytest
+from pyspark.errors import AnalysisException
 
+from kindred.plans.joins import matching
 from kindred.sources import tables
 from kindred.sources.tables import MissingTableError, Table, publish
 from tests.compare import assert_rows
@@ -53,13 +55,44 @@ def test_an_upsert_replaces_all_rows_of_a_key(spark, tmp_path):
 
 
 def test_many_upserts_are_folded_without_forgetting_their_labels(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_DELTAS", 2)
+    monkeypatch.setattr(tables, "MERGED_DELTAS", 2)
     table = Table(spark, str(tmp_path), key=["key"])
+    table.replace(frame(spark, [(7, "deleted"), (8, "kept")], SCHEMA))
+    table.upsert(frame(spark, [], SCHEMA), deleted_keys=frame(spark, [(7,)], "key long"))
     for number in range(3):
         table.upsert(frame(spark, [(number % 2, str(number))], SCHEMA), f"batch-{number}")
     assert not table.upsert(frame(spark, [(0, "again")], SCHEMA), "batch-0")
-    assert all(".full." in path for path in table.read().inputFiles())
-    assert_rows(table.read(), [(0, "2"), (1, "1")])
+    assert len(table.folders()) == 2
+    assert_rows(table.read(), [(0, "2"), (1, "1"), (8, "kept")])
+
+
+def test_live_commits_grow_with_the_logarithm_of_the_appends(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGED_DELTAS", 2)
+    table = Table(spark, str(tmp_path), partition_by=["text"])
+    for number in range(1, 12):
+        table.append(frame(spark, [(number, "a")], SCHEMA), f"batch-{number}")
+        assert len(table.folders()) == number.bit_count()
+    assert_rows(table.read(), [(number, "a") for number in range(1, 12)])
+    assert_rows(table.read_label("batch-2"), [(2, "a")])
+
+
+def test_a_plain_reader_gets_the_live_folder_or_nothing_but_never_doubled_rows(spark, tmp_path):
+    for _ in range(2):
+        publish(frame(spark, [(1, "a")], SCHEMA), str(tmp_path))
+    assert_rows(spark.read.parquet(*Table(spark, str(tmp_path)).folders()), [(1, "a")])
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path))
+
+
+def test_a_few_keys_read_a_small_part_of_a_sorted_table(spark, tmp_path):
+    table = Table(spark, str(tmp_path), sorted_by=["key"])
+    table.replace(spark.range(2_000_000).selectExpr("id * 7919 % 2000000 AS key"))
+    wanted = [(5,), (777_777,), (1_999_999,)]
+    found = matching(table.read(), frame(spark, [*wanted, (None,), (-1,)], "key long"), "key")
+    assert_rows(found, wanted)
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 100_000
+    assert matching(table.read(), spark.range(1000).toDF("key"), "key").count() == 1000
 
 
 def test_writes_that_do_not_suit_the_table_are_refused(spark, tmp_path):
