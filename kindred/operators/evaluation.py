@@ -18,6 +18,7 @@ from kindred.operators.ratings import PAIR, distinct_keys, highest_ratings
 from kindred.operators.similarity.pairs import knn_storage_by_k, overlap_stats, similarity_pair_counts
 from kindred.operators.similarity.tiles import metric_name
 from kindred.plans.aggregation import summarize
+from kindred.plans.concurrency import together
 from kindred.plans.joins import side_by_side, skew_join, union_all
 from kindred.plans.ranking import top_n
 from kindred.plans.scratch import materialize
@@ -38,6 +39,12 @@ LIKED = 4.0
 # Errors that differ by no more than this are a tie.
 TIE_MARGIN = 1e-6
 
+# A difference of this many standard errors is significant at 5%, and one of this many all but never occurs.
+SIGNIFICANT_ERRORS, SAFE_ERRORS = 1.96, 4
+
+# A sample of users starts out with about the precision of this many independent draws.
+FIRST_DRAWS = 250
+
 
 def mean_absolute_error(predicted: DataFrame, over_all_targets: bool = False) -> DataFrame:
     """One row with `mae`, `n_scored` and `n_targets` of rows that have a `rating` and a `prediction`.
@@ -45,7 +52,7 @@ def mean_absolute_error(predicted: DataFrame, over_all_targets: bool = False) ->
     The mean is over the scored rows. With `over_all_targets`, the others count as having no error.
     """
     errors = summarize(predicted, [_error_summary("prediction")])
-    return errors.withColumn("mae", F.expr("try_divide(mae * n_scored, n_targets)")) if over_all_targets else errors
+    return _over_all_targets(errors) if over_all_targets else errors
 
 
 def error_table(
@@ -56,10 +63,13 @@ def error_table(
     return summarize(predicted, summaries, by)
 
 
-def compare_models(training: TrainingSet, test: DataFrame, models: Sequence[str] = SIMPLE_MODELS) -> DataFrame:
-    """The error of each named `model`."""
+def compare_models(
+    training: TrainingSet, test: DataFrame, models: Sequence[str] = SIMPLE_MODELS, over_all_targets: bool = False
+) -> DataFrame:
+    """The `mean_absolute_error` of each named `model`."""
     columns = {name: f"{name}_prediction" for name in model_names(models)}
-    return error_table(predict_many(training, test, columns), "model", columns)
+    errors = error_table(predict_many(training, test, columns), "model", columns)
+    return _over_all_targets(errors) if over_all_targets else errors
 
 
 def model_leaderboard(training: TrainingSet, test: DataFrame, models: Sequence[str] = tuple(PREDICTORS)) -> DataFrame:
@@ -70,18 +80,17 @@ def model_leaderboard(training: TrainingSet, test: DataFrame, models: Sequence[s
 
 def compare_similarity_models(training: TrainingSet, test: DataFrame) -> DataFrame:
     """One row on what cosine and Jaccard weights gain over the baseline, and what they cost to keep."""
-    models = ("baseline", "cosine", "jaccard")
-    errors = (
-        predict_many(training, test, models)
-        .selectExpr(*(f"{_mae(f'{name}_prediction')} AS {name}_mae" for name in models))
-        .selectExpr(
-            "*",
-            "cosine_mae - baseline_mae AS cosine_minus_baseline",
-            "jaccard_mae - cosine_mae AS jaccard_minus_cosine",
-        )
+    models, vectors = ("baseline", "cosine", "jaccard"), training.vectors
+    maes = [f"{_mae(f'{name}_prediction')} AS {name}_mae" for name in models]
+    errors, overlaps = together(
+        test.sparkSession,
+        lambda: predict_many(training, test, models).selectExpr(*maes),
+        lambda: materialize(overlap_stats(vectors)),
     )
-    report = side_by_side(errors, similarity_pair_counts(training.ratings, test), overlap_stats(training.vectors))
-    return report.withColumns({name: round_metric(F.col(name)) for name, kind in report.dtypes if kind == "double"})
+    errors = errors.selectExpr(
+        "*", "cosine_mae - baseline_mae AS cosine_minus_baseline", "jaccard_mae - cosine_mae AS jaccard_minus_cosine"
+    )
+    return _rounded(side_by_side(errors, similarity_pair_counts(training.ratings, test), overlaps))
 
 
 def knn_mae_by_k(
@@ -278,33 +287,90 @@ def approx_error_quantiles(
 
 
 def approx_knn_mae(
-    training: TrainingSet,
-    test: DataFrame,
-    ks: Sequence[int] = (30, 100, 200, 300),
-    sample_users: int = 2_500,
-    sample_rows: int = 8_000,
+    training: TrainingSet, test: DataFrame, ks: Sequence[int] = (30, 100, 200, 300), tolerance: float = 0.03
 ) -> DataFrame:
     """Estimate the neighbour model's error by searching neighbours for a sample of the test users only.
 
-    The variance between users is that of `sample_users` draws, and the variance within users that of
-    `sample_rows`; the defaults give a standard error near 0.005 stars whatever the size of the data.
-    A user's chance grows with their rows, and is 1 for any who could sway the mean alone. The sample
-    only estimates how much the neighbours improve on the user's mean, whose own error is exact.
+    The sample grows until its measured standard error fits `SAFE_ERRORS` times into the `tolerance`, or
+    everyone is in it. A user's chance grows with their rows, and is 1 for any who could sway the mean
+    alone. The sample only estimates how much the neighbours improve on the user's mean, whose own error
+    is exact.
     """
     known = skew_join(test, training.vectors.users, "user_id")
     users = materialize(
         known.groupBy("user_id").agg(F.expr("count(*) AS n_rows"), F.expr(f"{_mae('user_avg')} AS own_mae"))
     )
     n_scorable, own_mae = users.selectExpr("nvl(sum(n_rows), 0)", "nvl(sum(n_rows * own_mae) / sum(n_rows), 0)").first()
-    chance = f"least(1D, ({sample_users} * n_rows + {sample_rows}) / {max(n_scorable, 1)}) AS chance"
-    sampled = users.selectExpr("user_id", "own_mae", chance).where("xxhash64(0, user_id) / pow(2, 64) + 0.5 <= chance")
-    predicted = predict_by_k(training, skew_join(test, sampled, "user_id"), ks)
-    summaries = (
-        f"""{k}L AS k, {n_scorable}L AS n_scorable,
-            {own_mae}D + sum((abs(rating - prediction_{k}) - own_mae) / chance) / sum(1 / chance) AS mae"""
-        for k in ks
+    draws = FIRST_DRAWS
+    while True:
+        # Errors vary about three times as much within a user's rows as between users.
+        chance = f"least(1D, {draws}D * (n_rows + 3) / {max(n_scorable, 1)}) AS chance"
+        drawn = users.selectExpr("*", chance).where("xxhash64(0, user_id) / pow(2, 64) + 0.5 <= chance")
+        gains = (f"sum((abs(rating - prediction_{k}) - own_mae) / chance) AS gain_{k}" for k in ks)
+        by_user = (
+            predict_by_k(training, skew_join(test, drawn, "user_id"), ks)
+            .groupBy("user_id", "chance")
+            .agg(F.expr("sum(1 / chance) AS n"), *map(F.expr, gains))
+        )
+        summaries = (
+            f"""{k}L AS k, {n_scorable}L AS n_scorable, {own_mae}D + sum(gain_{k}) / sum(n) AS mae,
+                {_standard_error(f"gain_{k}", "n", "1 - chance")} AS std_error"""
+            for k in ks
+        )
+        estimates = materialize(summarize(by_user, summaries))
+        excess = estimates.selectExpr(f"nvl(max(std_error), 0) * {SAFE_ERRORS} / {tolerance}D").first()[0]
+        if excess <= 1:
+            return estimates.drop("std_error")
+        draws *= 1.25 * excess**2
+
+
+def judge_against_given_mae(
+    training: TrainingSet, test: DataFrame, given_mae: float, ks: Sequence[int] = K_GRID
+) -> DataFrame:
+    """Whether the baseline, the cosine model and each neighbourhood size beat a given error by more than chance.
+
+    The errors of one user are not independent, so the standard error is taken over users. The user takes
+    the first of the `k` places. `mae_all_targets` counts rows without a prediction as having no error.
+    """
+
+    def judged(predicted: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+        sums = (f"sum(abs(rating - {column})) AS {column}" for column in columns.values())
+        counts = "count(*) AS n_targets", f"count({next(iter(columns.values()))}) AS n"
+        summaries = (
+            f"""'{model}' AS model, nvl(sum(n_targets), 0) AS n_targets, nvl(sum(n), 0) AS n_scored,
+                try_divide(sum({column}), sum(n)) AS mae, sum({column}) / sum(n_targets) AS mae_all_targets,
+                try_divide(sum({column}), sum(n)) - {given_mae}D AS margin,
+                {_standard_error(column, "n")} AS std_error"""
+            for model, column in columns.items()
+        )
+        return summarize(predicted.groupBy("user_id").agg(*map(F.expr, (*counts, *sums))), summaries)
+
+    models, ks = ("baseline", "cosine"), sorted(set(ks))
+    errors = judged(predict_many(training, test, models), {name: f"{name}_prediction" for name in models}).union(
+        judged(predict_by_k(training, test, ks, include_self=True), {f"knn_{k}": f"prediction_{k}" for k in ks})
     )
-    return summarize(predicted, summaries)
+    verdict = f"""CASE WHEN abs(margin) <= {SIGNIFICANT_ERRORS} * std_error THEN 'unclear'
+                       WHEN margin < 0 THEN 'better' WHEN margin > 0 THEN 'worse' END AS verdict"""
+    return _rounded(errors.selectExpr("*", verdict))
+
+
+def _standard_error(total: str, n: str, unsampled_share: str = "1") -> str:
+    """The standard error of `sum(total) / sum(n)`, over one row per user.
+
+    The variance of total - ratio * n is spelled out, so that the ratio need not be known beforehand.
+    """
+    ratio = f"try_divide(sum({total}), sum({n}))"
+    terms = f"{total} * {total}", f"{total} * {n}", f"double({n}) * {n}"
+    squares, products, counts = (f"sum(({unsampled_share}) * {term})" for term in terms)
+    return f"try_divide(sqrt(abs({squares} - 2 * {ratio} * {products} + pow({ratio}, 2) * {counts})), sum({n}))"
+
+
+def _rounded(report: DataFrame) -> DataFrame:
+    return report.withColumns({name: round_metric(F.col(name)) for name, kind in report.dtypes if kind == "double"})
+
+
+def _over_all_targets(errors: DataFrame) -> DataFrame:
+    return errors.withColumn("mae", F.expr("try_divide(mae * n_scored, n_targets)"))
 
 
 def _by_model(predicted: DataFrame, models: Sequence[str]) -> DataFrame:

@@ -29,6 +29,9 @@ from kindred.plans.scratch import materialize
 # How many of a prolific neighbour's favourites are scored before the rest is judged by a bound.
 FAVORITES = 100
 
+# Where the bound does not settle a list, this many times as many are scored next.
+DEEPENING = 16
+
 
 def recommend_all_knn(
     vectors: UserVectors, titles: DataFrame, k: int = DEFAULT_K_WITH_SELF, n: int = LIST_LENGTH
@@ -49,10 +52,15 @@ def recommend_all_knn(
         followers = skew_join(links, prolific, "via", "left_semi").select("user_id").distinct()
         ordinary = links.join(followers, "user_id", "left_anti")
         voted = _best_in_tiles(vectors, ordinary, skew_join(offers, prolific, "via", "left_anti"), n).unionByName(
-            _best_for_followers(vectors, links.join(followers, "user_id"), offers, prolific, n)
+            _best_for_followers(vectors, links.join(followers, "user_id"), offers, prolific, n, FAVORITES)
         )
     voted = materialize(voted)
-    best = first_places(union_all([voted, _fillers(vectors, links, offers, voted, catalogue, n)]), n)
+    unfilled = links.join(_unfilled_users(vectors, voted, n), "user_id")
+    if none_is_prolific:
+        fillers = _fillers(unfilled, offers, catalogue, n)
+    else:
+        fillers = _fillers_around(prolific, unfilled, offers, catalogue, n)
+    best = first_places(union_all([voted, fillers]), n)
     return as_lists(best.withColumnRenamed("score", "prediction"), titles)
 
 
@@ -69,12 +77,12 @@ def _best_in_tiles(vectors: UserVectors, links: DataFrame, offers: DataFrame, n:
 
 
 def _best_for_followers(
-    vectors: UserVectors, links: DataFrame, offers: DataFrame, prolific: DataFrame, n: int
+    vectors: UserVectors, links: DataFrame, offers: DataFrame, prolific: DataFrame, n: int, n_favorites: int
 ) -> DataFrame:
     """The best voted items of users with a neighbour who rated much of the catalogue, such as a guest account.
 
     Such a neighbour proposes only their favourites, but votes on everything that is proposed. Any other
-    item scores at most as its best vote does. Only a user whose list that could still change gets them all.
+    item scores at most as its best vote does. Only a user whose list that could still change gets more.
     """
     neighbors = materialize(links.where("user_id != via").withColumnRenamed("weight", "similarity"))
     opinions = offers.withColumnRenamed("weight", "deviation")
@@ -82,7 +90,7 @@ def _best_for_followers(
     signed = skew_join(opinions, prolific, "via", "left_semi").selectExpr(
         "via", "item_id", "stack(2, 1D, deviation, -1D, -deviation) AS (sign, appeal)"
     )
-    favorites = materialize(top_n(signed, ["via", "sign"], [F.desc("appeal"), "item_id"], FAVORITES))
+    favorites = materialize(top_n(signed, ["via", "sign"], [F.desc("appeal"), "item_id"], n_favorites))
     followed = skew_join(neighbors, prolific, "via", "left_semi").selectExpr("*", "signum(similarity) AS sign")
 
     other_votes = skew_join(skew_join(neighbors, prolific, "via", "left_anti"), opinions, "via")
@@ -91,19 +99,22 @@ def _best_for_followers(
     best = materialize(_best_by_votes(vectors, union_all([other_votes, their_votes]), n))
 
     unsettled = (
-        skew_join(followed, _beyond_favorites(signed, favorites), ["via", "sign"])
+        skew_join(followed, _beyond_favorites(signed, favorites.where(f"rank = {n_favorites}")), ["via", "sign"])
         .join(last_places(best, n), "user_id", "left")
         .withColumn("ceiling", _score(vectors, "appeal"))
         .where(COULD_ENTER)
     )
     unsettled = materialize(unsettled.select("user_id").distinct())
-    in_full = _best_by_votes(vectors, skew_join(neighbors.join(unsettled, "user_id"), opinions, "via"), n)
-    return best.join(unsettled, "user_id", "left_anti").unionByName(in_full).drop("rank")
+    if unsettled.isEmpty():
+        return best.drop("rank")
+    links = links.join(unsettled, "user_id")
+    deeper = _best_for_followers(vectors, links, offers, prolific, n, n_favorites * DEEPENING)
+    return best.join(unsettled, "user_id", "left_anti").drop("rank").unionByName(deeper)
 
 
-def _beyond_favorites(signed: DataFrame, favorites: DataFrame) -> DataFrame:
+def _beyond_favorites(signed: DataFrame, last_favorites: DataFrame) -> DataFrame:
     """The best `appeal` and the `first_id` of the items that tie with the last favourite, and of the worse ones."""
-    last = favorites.where(f"rank = {FAVORITES}").selectExpr("via", "sign", "appeal AS cut", "item_id AS cut_id")
+    last = last_favorites.selectExpr("via", "sign", "appeal AS cut", "item_id AS cut_id")
     return (
         skew_join(signed, last, ["via", "sign"])
         .where("appeal < cut OR (appeal = cut AND item_id > cut_id)")
@@ -118,23 +129,51 @@ def _best_by_votes(vectors: UserVectors, votes: DataFrame, n: int) -> DataFrame:
     return first_places(scored, n)
 
 
-def _fillers(
-    vectors: UserVectors, links: DataFrame, offers: DataFrame, voted: DataFrame, catalogue: DataFrame, n: int
-) -> DataFrame:
-    """Items at the user's mean, for those with fewer than `n` voted items above it."""
-    unfilled = (
+def _unfilled_users(vectors: UserVectors, voted: DataFrame, n: int) -> DataFrame:
+    """The users with fewer than `n` voted items above their `mean`."""
+    return (
         vectors.users.select("user_id", round_score(F.col("user_avg")).alias("mean"))
         .join(voted, "user_id", "left")
         .groupBy("user_id", "mean")
         .agg(F.expr("count_if(score > mean) AS n_above"))
         .where(F.col("n_above") < n)
     )
-    # The outer join keeps the users who have seen no titled item at all.
-    seen = skew_join(links.join(unfilled, "user_id"), offers, "via", "left")
-    seen = materialize(seen.selectExpr(*PAIR, "mean AS score"))
-    users = seen.groupBy("user_id", "score").agg(F.expr("count(*) AS n_seen"))
+
+
+def _fillers(links: DataFrame, offers: DataFrame, catalogue: DataFrame, n: int) -> DataFrame:
+    """The first `n` items that none of a user's links leads to, which score the user's mean."""
+    seen, users = _seen_through(links, offers)
     return first_unseen(users, catalogue, ["item_id"], seen, n)
 
 
+def _fillers_around(
+    prolific: DataFrame, links: DataFrame, offers: DataFrame, catalogue: DataFrame, n: int
+) -> DataFrame:
+    """`_fillers` without going through a prolific user's items for each of their followers.
+
+    The items that the prolific ones leave over are listed once for all users who follow the same ones.
+    """
+    seen, users = _seen_through(links, skew_join(offers, prolific, "via", "left_anti"))
+    vias = F.expr("sort_array(collect_list(via)) AS vias")
+    followed = skew_join(links, prolific, "via", "left_semi").groupBy("user_id").agg(vias)
+    users = materialize(users.join(followed, "user_id", "left").withColumn("vias", F.expr("nvl(vias, array())")))
+    deepest = users.selectExpr(f"nvl(max(n_seen), 0) + {n}").first()[0]
+
+    # The smallest id of each such group stands in for it.
+    groups = materialize(users.groupBy("vias").agg(F.expr("min(user_id) AS user_id")))
+    taken, stand_ins = _seen_through(groups.selectExpr("user_id", "0D AS mean", "explode_outer(vias) AS via"), offers)
+    left_over = first_unseen(stand_ins, catalogue, ["item_id"], taken, deepest).join(groups, "user_id")
+    wanted = users.selectExpr("user_id", "score", "vias", f"explode(sequence(1L, n_seen + {n})) AS rank")
+    offered = skew_join(wanted, left_over.select("vias", "rank", "item_id"), ["vias", "rank"])
+    return offered.join(seen, PAIR, "left_anti").select(*PAIR, "score")
+
+
+def _seen_through(links: DataFrame, offers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The items that each user's links lead to, and the users with their number `n_seen` and mean as `score`."""
+    # The outer join keeps the users who have seen no titled item at all.
+    seen = materialize(skew_join(links, offers, "via", "left").selectExpr(*PAIR, "mean AS score"))
+    return seen, seen.groupBy("user_id", "score").agg(F.expr("count(*) AS n_seen"))
+
+
 def _score(vectors: UserVectors, deviation: str) -> Column:
     return round_score(denormalize_rating(F.col("user_avg"), F.col(deviation), vectors.scale))

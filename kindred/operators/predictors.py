@@ -5,7 +5,7 @@ Each takes a `TrainingSet` and rows with a `user_id` and an `item_id`, and retur
 user's mean where they know nothing about the item.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kindred.functions.scale import FIVE_STARS, POPULARITY_THRESHOLD, Scale, denormalize_rating
 from kindred.operators.baseline import BaselineModel
 from kindred.operators.ratings import PAIR, usable_ratings
-from kindred.operators.similarity.vectors import UserVectors
+from kindred.operators.similarity.vectors import ItemSets, UserVectors
 from kindred.operators.similarity.votes import Poll
 from kindred.plans.joins import skew_join
 from kindred.plans.ranking import top_n
@@ -40,6 +40,10 @@ class TrainingSet:
     def vectors(self) -> UserVectors:
         return UserVectors.fit(self.ratings, self.scale)
 
+    @cached_property
+    def item_sets(self) -> ItemSets:
+        return ItemSets.of(self.ratings)
+
     def poll(self, targets: DataFrame) -> Poll:
         if targets not in self._polls:
             self._polls[targets] = Poll(self.vectors, targets)
@@ -73,12 +77,12 @@ def predict_popularity(training: TrainingSet, targets: DataFrame, threshold: int
 
 def predict_cosine(training: TrainingSet, targets: DataFrame) -> DataFrame:
     """The user's mean, moved by all other raters of the item, weighted by adjusted cosine."""
-    return apply_deviations(training.vectors, targets, training.poll(targets).deviations_of_all("cosine"))
+    return predict_many(training, targets, ["cosine"]).withColumnRenamed("cosine_prediction", "prediction")
 
 
 def predict_jaccard(training: TrainingSet, targets: DataFrame) -> DataFrame:
     """The user's mean, moved by all other raters of the item, weighted by Jaccard similarity."""
-    return apply_deviations(training.vectors, targets, training.poll(targets).deviations_of_all("jaccard"))
+    return predict_many(training, targets, ["jaccard"]).withColumnRenamed("jaccard_prediction", "prediction")
 
 
 def predict_knn(
@@ -139,18 +143,17 @@ def predict(training: TrainingSet, targets: DataFrame, model: str, **options) ->
 def predict_many(training: TrainingSet, targets: DataFrame, models: Iterable[str]) -> DataFrame:
     """Add a column `<model>_prediction` for each model named, with its default options.
 
-    The targets are joined once with the baseline model and once with each neighbour model's result.
+    The simple models share one pair of joins, and the models of all raters share one pass over the pairs.
     """
-    rows, predictions = targets, {}
-    for name in model_names(models):
-        if name in SIMPLE_PREDICTIONS:
-            predictions[f"{name}_prediction"] = SIMPLE_PREDICTIONS[name](training.baseline)
-        else:
-            rows = apply_deviations(training.vectors, rows, _default_deviations(training.poll(targets), name))
-            rows = rows.withColumnRenamed("prediction", f"{name}_prediction")
-    if not predictions:
-        return rows
-    return training.baseline.describe(rows).withColumns(predictions).select(*rows.columns, *predictions)
+    names, rows = model_names(models), targets
+    if polled := [name for name in names if name not in SIMPLE_PREDICTIONS]:
+        rows = _with_deviations(training.vectors.users, rows, *_default_deviations(training.poll(targets), polled))
+        moved = (_moved_mean(f"deviation_{name}", training.scale).alias(f"{name}_prediction") for name in polled)
+        rows = rows.select(*targets.columns, *moved)
+    if simple := [name for name in names if name in SIMPLE_PREDICTIONS]:
+        predictions = {f"{name}_prediction": SIMPLE_PREDICTIONS[name](training.baseline) for name in simple}
+        rows = training.baseline.describe(rows).withColumns(predictions)
+    return rows.select(*targets.columns, *(f"{name}_prediction" for name in names))
 
 
 def predict_by_k(
@@ -163,17 +166,17 @@ def predict_by_k(
 ) -> DataFrame:
     """Add `prediction_<k>` and the number of voters `n_neighbors_<k>` for each size, from one search."""
     deviations = training.poll(targets).deviations_by_k(ks, metric, include_self, population)
-    return _with_deviations(training.vectors, targets, deviations).select(
+    return _with_deviations(training.vectors.users, targets, deviations).select(
         *targets.columns,
-        *(_moved_mean(training.vectors, f"deviation_{k}").alias(f"prediction_{k}") for k in ks),
+        *(_moved_mean(f"deviation_{k}", training.scale).alias(f"prediction_{k}") for k in ks),
         *(f"n_neighbors_{k}" for k in ks),
     )
 
 
-def apply_deviations(vectors: UserVectors, targets: DataFrame, deviations: DataFrame) -> DataFrame:
-    """Turn the result of `neighbor_deviations` into a `prediction` for every target row."""
-    rows = _with_deviations(vectors, targets, deviations.select(*PAIR, "deviation"))
-    return rows.select(*targets.columns, _moved_mean(vectors, "deviation").alias("prediction"))
+def apply_deviations(users: DataFrame, targets: DataFrame, deviations: DataFrame, scale: Scale) -> DataFrame:
+    """Turn the result of `neighbor_deviations` into a `prediction` around the `user_avg` of `users`."""
+    rows = _with_deviations(users, targets, deviations.select(*PAIR, "deviation"))
+    return rows.select(*targets.columns, _moved_mean("deviation", scale).alias("prediction"))
 
 
 def explain_knn_predictions(training: TrainingSet, targets: DataFrame, k: int = DEFAULT_K, n: int = 3) -> DataFrame:
@@ -193,18 +196,21 @@ def _predict_simple(training: TrainingSet, targets: DataFrame, prediction: Colum
     return training.baseline.describe(targets).select(*targets.columns, prediction.alias("prediction"))
 
 
-def _default_deviations(poll: Poll, model: str) -> DataFrame:
-    if model in ("cosine", "jaccard"):
-        return poll.deviations_of_all(model)
-    include_self = model == "knn_with_self"
-    k = DEFAULT_K_WITH_SELF if include_self else DEFAULT_K
-    return poll.deviations_by_k([k], include_self=include_self).withColumnRenamed(f"deviation_{k}", "deviation")
+def _default_deviations(poll: Poll, models: Sequence[str]) -> Iterator[DataFrame]:
+    """Tables that have a column `deviation_<model>` for each of the neighbour models."""
+    if metrics := [model for model in models if model in ("cosine", "jaccard")]:
+        yield poll.deviations_of_all(metrics)
+    for model, k in (("knn", DEFAULT_K), ("knn_with_self", DEFAULT_K_WITH_SELF)):
+        if model in models:
+            deviations = poll.deviations_by_k([k], include_self=model == "knn_with_self")
+            yield deviations.selectExpr(*PAIR, f"deviation_{k} AS deviation_{model}")
 
 
-def _with_deviations(vectors: UserVectors, targets: DataFrame, deviations: DataFrame) -> DataFrame:
-    voted = skew_join(targets, deviations, PAIR, "left").fillna(0, deviations.drop(*PAIR).columns)
-    return skew_join(voted, vectors.users.select("user_id", "user_avg"), "user_id", "left")
+def _with_deviations(users: DataFrame, targets: DataFrame, *tables: DataFrame) -> DataFrame:
+    for deviations in tables:
+        targets = skew_join(targets, deviations, PAIR, "left").fillna(0, deviations.drop(*PAIR).columns)
+    return skew_join(targets, users.select("user_id", "user_avg"), "user_id", "left")
 
 
-def _moved_mean(vectors: UserVectors, deviation: str) -> Column:
-    return denormalize_rating(F.col("user_avg"), F.col(deviation), vectors.scale)
+def _moved_mean(deviation: str, scale: Scale) -> Column:
+    return denormalize_rating(F.col("user_avg"), F.col(deviation), scale)

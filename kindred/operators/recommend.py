@@ -70,11 +70,12 @@ class BaselineRecommender:
             weight = popularity_sigmoid(F.col("n_item_ratings"), threshold)
             weight = F.when(weight * (high - low) < 0.4 * 10.0**-SCORE_DECIMALS, 0.0).otherwise(weight)
         items = model.describe_items(titled_items(titles)).select("item_id", "item_deviation", weight.alias("weight"))
+        items = items.withColumn("sector", F.lit(0))
         self.catalogue = RankedCatalogue.build(items, self._prediction, (low, (low + high) / 2, high))
 
     def recommend(self, users: DataFrame, ratings: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
         """The best `n` items that each of `users`, rows of `user_means`, has not rated in `ratings`."""
-        users = users.selectExpr("user_id", "user_avg AS trait", "n_user_ratings AS n_seen")
+        users = users.selectExpr("user_id", "0 AS sector", "user_avg AS trait", "n_user_ratings AS n_seen")
         best = self.catalogue.best_unseen(users, ratings, self._prediction(F.col("trait")), n)
         return as_lists(best.withColumnRenamed("score", "prediction"), self.titles)
 

@@ -3,5 +3,5 @@
 `vectors` turns ratings into unit vectors, `tiles` spreads their product over bounded tasks, and
 `kernels` reduces each tile inside its task. `pairs`, `neighbors` and `votes` are the operators built on
 that, `hits` keeps them from comparing everyone who rated a hit, and `approximate` answers questions
-that need only some of the pairs.
+that need only some of the pairs. `items` turns the search around to relate items.
 """

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kindred.functions.rounding import round_score
 from kindred.operators.ratings import PAIR
-from kindred.operators.similarity.hits import rank_candidates
+from kindred.operators.similarity import kernels
 from kindred.operators.similarity.neighbors import best_matches
-from kindred.operators.similarity.pairs import BYTES_PER_SIMILARITY, overlapping_pairs, user_pairs
-from kindred.operators.similarity.tiles import Limits, Tiles
+from kindred.operators.similarity.pairs import BYTES_PER_SIMILARITY, user_pairs
+from kindred.operators.similarity.tiles import Limits, Tiles, joined_pairs
 from kindred.operators.similarity.vectors import UserVectors
 from kindred.plans.joins import skew_join, union_all
 from kindred.plans.ranking import top_n
@@ -24,36 +23,42 @@ SIGNATURE_WORDS = 4
 EPSILON = 1e-9
 
 
-def approx_nearest_neighbors(
-    vectors: UserVectors, k: int, raters_per_item: int = 64, shortlist_factor: int = 2
-) -> DataFrame:
+def approx_nearest_neighbors(vectors: UserVectors, k: int, deferred_share: float = 0.1) -> DataFrame:
     """About the `k` best positive cosine neighbours of each user, with their true similarities.
 
-    An item only leads to the `raters_per_item` users who weigh it most, for and against, so the work is
-    linear in the ratings however popular the items are. Those are the terms that dominate a high
-    cosine. Each user's shortlist by the partial sum is then completed with the terms left out.
+    Most products come from ratings of popular items that are near the user's mean and so hardly matter.
+    Those are deferred: they are looked up only for the pairs that they could plausibly lift to a place.
+    No list is cut and no number of candidates is fixed, so recall does not fall as audiences grow.
     """
     weights = vectors.weights.where("weight != 0")
-    by_strength = [F.abs("weight").desc(), "user_id"]
-    strong = materialize(top_n(weights, ["item_id", F.signum("weight")], by_strength, raters_per_item).drop("rank"))
-    shortlist = best_matches(Tiles(weights, strong), shortlist_factor * k, "dot")
-    shortlist = materialize(shortlist.selectExpr("user_id", "neighbor_id", "similarity AS term"))
-
-    weak = weights.join(strong, PAIR, "left_anti").withColumnsRenamed({"user_id": "neighbor_id", "weight": "theirs"})
-    own = weights.drop("n_items")
-    # Terms are found from the neighbour's few weak ratings, or from the user's if the neighbour is prolific.
-    is_prolific = f"n_items > {Limits.of(weights.sparkSession).prolific_items}"
-    left_out = skew_join(skew_join(shortlist, weak.where(f"NOT {is_prolific}"), "neighbor_id"), own, PAIR)
-    prolific = vectors.users.where(is_prolific).selectExpr("user_id AS neighbor_id")
-    if not prolific.isEmpty():
-        asked = skew_join(skew_join(shortlist, prolific, "neighbor_id"), own, "user_id")
-        left_out = left_out.unionByName(skew_join(asked, weak.where(is_prolific), ["neighbor_id", "item_id"]))
-    completed = (
-        shortlist.union(left_out.selectExpr("user_id", "neighbor_id", "weight * theirs"))
-        .groupBy("user_id", "neighbor_id")
-        .agg(round_score(F.sum("term")).alias("similarity"))
+    return best_matches(Tiles(defer_light_entries(weights, k, deferred_share), weights), k).drop("overlap")
+
+
+def defer_light_entries(weights: DataFrame, k: int, share: float) -> DataFrame:
+    """The stored weights with `is_deferred`, and with `reach`, the length of their user's deferred weights.
+
+    An entry is light if even its item's strongest rater gets less from it than `k` users get from one of
+    the user's other entries. The costliest light ones are deferred, up to `share` of the squared length.
+    """
+    signed = weights.selectExpr("*", "weight > 0 AS is_for", "abs(weight) AS heft")
+    lists = (
+        top_n(signed, ["item_id", "is_for"], [F.desc("heft"), "user_id"], k + 1)
+        .groupBy("item_id", "is_for")
+        .agg(F.expr("max(heft) AS strongest"), F.expr(f"max(if(rank = {k + 1}, heft, 0D)) AS last_strong"))
+        .join(_audiences(weights), "item_id")
     )
-    return rank_candidates(completed.where("similarity > 0"), k)
+    # A user with too many entries to sort in one task defers none.
+    is_sortable = f"n_items <= {Limits.of(weights.sparkSession).block_ratings}"
+    user = "PARTITION BY user_id"
+    by_saving = f"{user} ORDER BY weight * weight / n_raters, item_id"
+    marked = (
+        skew_join(signed.where(is_sortable), lists, ["item_id", "is_for"])
+        .selectExpr("*", f"heft * strongest < max(heft * last_strong) OVER ({user}) AS is_light")
+        .selectExpr("*", f"sum(if(is_light, weight * weight, 0)) OVER ({by_saving}) AS spent")
+        .selectExpr(*weights.columns, f"is_light AND spent <= {share}D AS is_deferred")
+        .selectExpr("*", f"sqrt(sum(if(is_deferred, weight * weight, 0)) OVER ({user})) AS reach")
+    )
+    return materialize(marked.union(weights.where(f"NOT {is_sortable}").selectExpr("*", "false", "0D")))
 
 
 def similar_item_sets(ratings: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -72,7 +77,7 @@ def similar_item_sets(ratings: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
     needed_overlap = f"{threshold / (1 + threshold)}D * n_both - {EPSILON}"
     candidates = (
-        overlapping_pairs(Tiles(smaller, larger), ["n_items", "n_hidden"])
+        _overlapping_pairs(Tiles(smaller, larger), ["n_items", "n_hidden"])
         .selectExpr("*", "n_items + neighbor_n_items AS n_both")
         .where("n_items < neighbor_n_items OR (n_items = neighbor_n_items AND user_id < neighbor_id)")
         .where(f"least(n_items, overlap + greatest(n_hidden, neighbor_n_hidden)) >= {needed_overlap}")
@@ -123,6 +128,14 @@ def approx_similarity_storage(ratings: DataFrame, draws: int = 10_000, relative_
     )
 
 
+def _overlapping_pairs(tiles: Tiles, user_fields: list[str]) -> DataFrame:
+    """`dot` and `overlap` of every left and right user who share an item, with integer fields of both."""
+    carried = "".join(f", {field} long, neighbor_{field} long" for field in user_fields)
+    schema = f"user_id long, neighbor_id long, dot double, overlap long{carried}"
+    pairs = tiles.run(kernels.all_pairs, schema, fields=user_fields)
+    return pairs.unionByName(joined_pairs(tiles.wide, tiles.right, user_fields)) if tiles.has_wide_users else pairs
+
+
 def _item_sets(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct pairs at weight 1, and the users with `n_items` and a bitmap `signature`."""
     pairs = materialize(ratings.select(PAIR).distinct())

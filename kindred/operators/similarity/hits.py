@@ -1,97 +1,149 @@
-"""Exact neighbour search when a few items are rated by a large share of all users.
+"""Exact neighbour search when popular items, the hits, make most of the work.
 
-Comparing everyone who rated a hit, its fans, is quadratic in their number, and nearly all of that work
-is spent on users who share nothing else. So the search is split into three disjoint parts:
+Multiplying out a hit is quadratic in its raters, its fans, and two users who share many hits would meet
+once for each. So hits are taken out of the lists, and every entry carries its user's weights for them
+instead. Any two users who meet anywhere then have their whole similarity, and it remains to see to it
+that the right ones meet:
 
-1. Everyone is compared with a few leaders, who are likely neighbours through the hits. That gives each
-   user a floor, the score to reach for a place.
-2. Other users who share an item besides the hits are found through it. Their weights for the hits come
-   along as columns, which makes their similarity complete.
-3. Other users who share only hits are compared where a bound shows that they could reach the floor.
+1. Each fan meets the few strongest raters of their hits. That gives them a floor, the score to reach.
+2. Users who share another item meet on its list, as ever.
+3. Fans meet through their hits only where a bound shows that those alone could reach the floor. If they
+   typically share several, they all meet on one list, once.
 """
 
-from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+from math import inf
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kindred.operators.similarity import kernels
-from kindred.operators.similarity.tiles import VETO, Limits, Tiles, pair_similarity
-from kindred.plans.joins import skew_join, union_all
+from kindred.operators.ratings import PAIR
+from kindred.operators.similarity.tiles import Limits, Search, Tiles, pair_similarity
+from kindred.plans.joins import skew_join
 from kindred.plans.ranking import COULD_ENTER, top_n
 from kindred.plans.scratch import materialize
 
-# Every hit adds a column to every rating, so only the largest are set apart. The rest stay in the tiles.
-MAX_HITS = 16
-MIN_HIT_SHARE = 0.01
-
-# Right users are banded by strength at these quantiles: each band is a third the size of the one below.
-BAND_QUANTILES = [*(1 - 3.0**-step for step in range(1, 10)), 1.0]
-
-
-def tile_candidates(tiles: Tiles, metric: str, k: int) -> DataFrame:
-    """Each left user's `k` best positive pairs in each of their tiles."""
-    return tiles.run(kernels.best_pairs, kernels.NEIGHBOR_SCHEMA, metric=metric, k=k, population=None)
-
-
-def rank_candidates(candidates: DataFrame, k: int) -> DataFrame:
-    """Each user's `k` best candidates: by similarity, then by the smaller id."""
-    return top_n(candidates, ["user_id"], [F.desc("similarity"), "neighbor_id"], k)
-
-
-def search_around_hits(left: DataFrame, right: DataFrame, metric: str, k: int) -> DataFrame:
-    """Each left user's `k` best positive pairs."""
-    left, right = (side.select("user_id", "item_id", "weight", "n_items") for side in (left, right))
+# Costs in units of one product from the lists. A pair that meets costs one more for this many hits that
+# its entries carry, or for this many when all fans are multiplied as two matrices.
+CARRIED_HITS, MATRIX_HITS = 8, 200
+
+# About this share of a hit's products is left once signs and floors have ruled out the rest.
+SURVIVING_SHARE = 0.25
+
+# Right fans are banded by strength at these quantiles: each band is a third the size of the one below.
+BAND_QUANTILES = [*(1 - 3.0**-step for step in range(1, 16)), 1.0]
+
+
+@dataclass(frozen=True)
+class Hits:
+    """The `items` that are set apart. They `are_dense` if it is cheapest for all fans to meet on one list."""
+
+    items: list[int]
+    are_dense: bool
+
+    @classmethod
+    def find(cls, left: DataFrame, right: DataFrame) -> "Hits":
+        """The most popular items, as many as make the estimated work least. That may be none.
+
+        If the left side has targets, those stay in the lists, and fans need not meet in any other way.
+        """
+        has_targets = "is_target" in left.columns
+        on_left = "if(is_target, 'target', 'left')" if has_targets else "'left'"
+        sides = left.selectExpr(*PAIR, f"{on_left} AS side").union(right.selectExpr(*PAIR, "'right'"))
+        products, asked = (f"double(count_if(side = '{own}')) * count_if(side = 'right')" for own in ("left", "target"))
+        items = sides.groupBy("item_id").agg(F.expr(f"{products} AS products"), F.expr(f"{asked} AS asked"))
+        items = materialize(items)
+        total = items.selectExpr("nvl(sum(products + asked), 0D)").first()[0]
+        n_pairs = inf if has_targets else sides.select("user_id", "side").distinct().selectExpr(products).first()[0]
+        # Few items can be this large: at most `MATRIX_HITS`, or about 14 times as many as a user has.
+        least = max(min(n_pairs, total) / MATRIX_HITS, (Limits.of(left.sparkSession).hit_raters / 4) ** 2)
+        largest = items.where(F.col("products") > least).orderBy(F.desc("products"), "item_id").collect()
+
+        plans, surviving = [(total, 0, False)], 0 if has_targets else SURVIVING_SHARE
+        for n, set_apart in enumerate(accumulate(row.products for row in largest), 1):
+            carrying = 1 + n / CARRIED_HITS
+            plans.append(((total - set_apart + surviving * set_apart) * carrying, n, False))
+            plans.append(((total - set_apart) * carrying + n_pairs * (1 + n / MATRIX_HITS), n, True))
+        _, n, are_dense = min(plans)
+        return cls([row.item_id for row in largest[:n]], are_dense)
+
+    @property
+    def is_hit(self) -> Column:
+        return F.col("item_id").isin(self.items)
+
+    def fans(self, entries: DataFrame) -> DataFrame:
+        """The stored users who rated a hit, with their weight for each in `hits`; null where they have none."""
+        rated = F.expr("map_from_entries(collect_list(struct(item_id, weight))) AS rated")
+        weights = f"transform(array({', '.join(f'{item}L' for item in self.items)}), hit -> rated[hit]) AS hits"
+        user_fields = entries.drop("item_id", "weight", "is_deferred").columns
+        return materialize(entries.where(self.is_hit).groupBy(user_fields).agg(rated).selectExpr(*user_fields, weights))
+
+    def carried(self, entries: DataFrame, fans: DataFrame) -> DataFrame:
+        """The entries with their user's `hits`."""
+        joined = skew_join(entries, fans.select("user_id", "hits"), "user_id", "left")
+        return joined.withColumn("hits", F.expr(f"nvl(hits, array_repeat(double(NULL), {len(self.items)}))"))
+
+    def by_hit(self, fans: DataFrame, only_heaviest: bool = False) -> DataFrame:
+        """Each fan on the list of each of their hits, or of the one that they weigh most."""
+        rated = "transform(hits, (weight, place) -> struct(abs(weight) AS heft, place AS place, weight AS weight))"
+        chosen = f"array(array_max({rated}))" if only_heaviest else rated
+        listed = fans.selectExpr("*", f"inline({chosen})").where("weight IS NOT NULL").drop("heft")
+        return listed.withColumn("item_id", F.get(F.lit(self.items), F.col("place")).cast("long")).drop("place")
+
+    def listed(self, fans: DataFrame) -> DataFrame:
+        """The fans on the lists where they can meet: those of their hits or, if hits are dense, a single one."""
+        if not self.are_dense:
+            return self.by_hit(fans)
+        return fans.withColumns({"item_id": F.lit(self.items[0]).cast("long"), "weight": F.lit(0.0)})
+
+    def tiles(self, left: DataFrame, right: DataFrame, callers: DataFrame, hosts: DataFrame) -> Tiles:
+        """Tiles in which users meet on their other items, and callers meet the hosts of their list and `venue`."""
+
+        def side(entries: DataFrame, meetings: DataFrame) -> DataFrame:
+            rated = entries.selectExpr("*", "0 AS venue", "false AS is_target")
+            met = meetings.withColumns({"weight": F.lit(0.0), "is_target": F.lit(True), "is_deferred": F.lit(False)})
+            return rated.union(met.select(rated.columns))
+
+        left, right = side(left, callers), side(right, hosts).drop("is_target")
+        return Tiles(materialize(left), materialize(right), within=["venue"], n_hits=len(self.items))
+
+
+def search_around_hits(left: DataFrame, right: DataFrame, search: Search) -> DataFrame:
+    """Each left user's best positive pairs."""
+    right = right.select("user_id", "item_id", "weight", "n_items")
     # Of right users with equal vectors only the smallest ids can win a place; one may be the left user.
-    distinct_users = top_n(fingerprints(right), ["fingerprint"], ["user_id"], k + 1)
-    right = materialize(_of_users(right, distinct_users))
-    hits = find_hits(left, right)
-    if not hits:
-        return rank_candidates(tile_candidates(Tiles(left, right), metric, k), k)
-
-    right_fans = materialize(hit_columns(right, hits))
-    leaders = _jaccard_leaders(right_fans, k) if metric == "jaccard" else _strongest_raters(right, hits, k)
-    leaders = materialize(leaders)
-    with_leaders = materialize(tile_candidates(Tiles(left, _of_users(right, leaders)), metric, k))
-    last_places = (
-        with_leaders.where(f"rank = {k}")
+    right = materialize(_of_users(right, top_n(fingerprints(right), ["fingerprint"], ["user_id"], search.k + 1)))
+    hits = Hits.find(left, right)
+    if not hits.items:
+        return search.ranked(search.in_tiles(Tiles(left, right)))
+
+    fans, right_fans = hits.fans(left), hits.fans(right)
+    others = hits.carried(left.where(~hits.is_hit), fans)
+    right_others = hits.carried(right.where(~hits.is_hit), right_fans)
+    # Anyone with fewer hits can only be a neighbour through another item.
+    fans, right_fans = (side.where(f"size(array_compact(hits)) >= {search.min_overlap}") for side in (fans, right_fans))
+    if search.metric == "jaccard":
+        # Of users with the same hits, only those with the fewest items can win a place through them alone.
+        same_hits = F.expr("transform(hits, weight -> weight IS NULL)")
+        hosts = top_n(right_fans, [same_hits], ["n_items", "user_id"], search.k + 1)
+        meetings = (hits.listed(side).withColumn("venue", F.lit(1)) for side in (fans, hosts))
+        return search.ranked(search.in_tiles(hits.tiles(others, right_others, *meetings)))
+
+    by_weight = [F.abs("weight").desc(), "user_id"]
+    leaders = top_n(_by_sign(right.where(hits.is_hit)), ["item_id", "venue"], by_weight, 2 * search.k + 1)
+    leaders = materialize(hits.carried(leaders, right_fans))
+    callers = _by_sign(hits.by_hit(fans, only_heaviest=hits.are_dense))
+    with_leaders = materialize(search.in_tiles(hits.tiles(others, _of_users(right_others, leaders), callers, leaders)))
+    floors = (
+        with_leaders.where(f"rank = {search.k}")
         .groupBy("user_id")
         .agg(F.expr("max(similarity) AS floor"), F.expr("max_by(neighbor_id, similarity) AS last_id"))
     )
-    left_fans = materialize(hit_columns(left, hits).join(last_places, "user_id", "left"))
-
-    others, other_fans = (_of_users(rows, leaders, "left_anti") for rows in (right, right_fans))
-    searches = [Tiles(without_hits(left, left_fans.drop("last_id"), hits), without_hits(others, right_fans, hits))]
-    if metric != "jaccard":
-        left_bands, right_bands = _bands(left_fans, other_fans, metric)
-        is_hit = F.col("item_id").isin(hits)
-        only_hits = left.withColumn("weight", F.when(is_hit, F.col("weight")).otherwise(F.expr(VETO)))
-        banded = skew_join(only_hits, left_bands, "user_id"), skew_join(right, right_bands, "user_id")
-        searches.append(Tiles(*banded, within=["band"]))
-    return rank_candidates(union_all([with_leaders, *(tile_candidates(tiles, metric, k) for tiles in searches)]), k)
-
-
-def find_hits(left: DataFrame, right: DataFrame) -> list[int]:
-    """The hits that are worth a column: at most `MAX_HITS` items."""
-    sides = union_all([left.selectExpr("item_id", "1 AS on_left"), right.selectExpr("item_id", "1 AS on_right")])
-    items = sides.groupBy("item_id").agg(F.expr("CAST(count(on_left) AS DOUBLE) * count(on_right) AS products"))
-    floor = F.greatest(
-        items.selectExpr(f"sum(products) * {MIN_HIT_SHARE}").scalar(),
-        F.lit(Limits.of(left.sparkSession).hit_raters ** 2 / MAX_HITS),
-    )
-    largest = items.where(F.col("products") > floor).orderBy(F.desc("products"), "item_id")
-    return [row.item_id for row in largest.take(MAX_HITS)]
-
-
-def hit_columns(entries: DataFrame, hits: Sequence[int]) -> DataFrame:
-    """The fans, users who rated a hit, with `n_items` and a weight `hit_<i>` that is null where they did not."""
-    weights = [F.expr(f"max(if(item_id = {hit}, weight, NULL)) AS hit_{index}") for index, hit in enumerate(hits)]
-    return entries.where(F.col("item_id").isin(hits)).groupBy("user_id", "n_items").agg(*weights)
-
-
-def without_hits(entries: DataFrame, fans: DataFrame, hits: Sequence[int]) -> DataFrame:
-    """The entries of all other items, each with its user's `hit_columns`."""
-    return skew_join(entries.where(~F.col("item_id").isin(hits)), fans.drop("n_items"), "user_id", "left")
+    others, fans = (skew_join(rows, floors, "user_id", "left") for rows in (others, fans))
+    meetings = _promising_meetings(hits, fans, right_fans, leaders, search.metric)
+    found = search.in_tiles(hits.tiles(others.drop("last_id"), right_others, *meetings))
+    return search.ranked(found.union(with_leaders).dropDuplicates(["user_id", "neighbor_id"]))
 
 
 def fingerprints(entries: DataFrame, *user_fields: str) -> DataFrame:
@@ -104,50 +156,52 @@ def fingerprints(entries: DataFrame, *user_fields: str) -> DataFrame:
     )
 
 
-def _jaccard_leaders(fans: DataFrame, k: int) -> DataFrame:
-    """All who can win a place through hits alone: of users with the same hits, those with the fewest items."""
-    same_hits = [F.col(column).isNull() for column in _hit_names(fans)]
-    return top_n(fans, same_hits, ["n_items", "user_id"], k + 1).select("user_id")
-
+def _by_sign(entries: DataFrame) -> DataFrame:
+    """A positive score needs a positive term, so fans only have to meet those who lean the same way."""
+    return entries.where("weight != 0").withColumn("venue", F.expr("CAST(signum(weight) AS INT)"))
 
-def _strongest_raters(entries: DataFrame, hits: Sequence[int], k: int) -> DataFrame:
-    """Those who weigh each hit most, for and against, with enough to spare for a high floor."""
-    ratings = entries.where(F.col("item_id").isin(hits) & (F.col("weight") != 0))
-    strongest = top_n(ratings, ["item_id", F.signum("weight")], [F.abs("weight").desc(), "user_id"], 2 * k + 1)
-    return strongest.select("user_id").distinct()
 
+def _promising_meetings(
+    hits: Hits, fans: DataFrame, right_fans: DataFrame, leaders: DataFrame, metric: str
+) -> tuple[DataFrame, DataFrame]:
+    """The callers and hosts by which every two fans meet whose hits alone could reach the caller's floor.
 
-def _bands(left_fans: DataFrame, right_fans: DataFrame, metric: str) -> tuple[DataFrame, DataFrame]:
-    """Each left fan with the bands of right fans who could still win a place, and each right fan's `band`.
-
-    Through hits alone, two users score at most the product of their strengths, the lengths of their
-    hit weights. Bands are ranges of strength. Each edge is a band of its own, because a crowd of equal
-    strength can only be ruled out by its ids.
+    Take the caller's hits from the heaviest. If the two first agree on a given one, they score at most the
+    length of the caller's weights from there on times the host's strength, the length of all of theirs.
+    Hosts are banded by strength. Each edge is a band of its own, and leaders are apart, because a crowd
+    of equal strength can only be ruled out by its ids.
     """
-    strength = f"sqrt({' + '.join(f'nvl({hit} * {hit}, 0)' for hit in _hit_names(left_fans))}) AS strength"
-    left_fans, right_fans = (fans.selectExpr("*", strength).where("strength > 0") for fans in (left_fans, right_fans))
-    edges = set(right_fans.approxQuantile("strength", BAND_QUANTILES, 1e-5))
-    band = " + ".join(["0", *(f"CAST(signum(strength - {edge!r}D) AS INT)" for edge in edges)])
-    right_bands = right_fans.selectExpr("user_id", "strength", f"{band} AS band")
-
-    bands = (
-        right_bands.groupBy("band")
-        .agg(F.expr("max(strength) AS strongest"), F.expr("min(user_id) AS first_id"))
-        .agg(F.collect_list(F.struct("*")))
+
+    def length(weights: str) -> Column:
+        return F.expr(f"sqrt(aggregate({weights}, 0D, (total, one) -> total + one * one))")
+
+    strength = length("array_compact(hits)")
+    leading = leaders.selectExpr("user_id", "1 AS leads").distinct()
+    right_fans = skew_join(right_fans.withColumn("strength", strength), leading, "user_id", "left")
+    callers, hosts = hits.listed(fans), hits.listed(right_fans)
+    if hits.are_dense:
+        callers, hosts, remainder = callers.withColumn("venue", F.lit(1)), hosts.withColumn("venue", F.lit(1)), strength
+    else:
+        callers, hosts = _by_sign(callers), _by_sign(hosts).join(leaders, PAIR, "left_anti")
+        remainder = length("filter(hits, one -> abs(one) <= abs(weight))")
+
+    edges = set(right_fans.approxQuantile("strength", BAND_QUANTILES, 1e-6))
+    band = " + ".join(["0", *(f"CAST(signum(strength - {edge!r}D) + 1 AS INT)" for edge in edges)])
+    hosts = materialize(hosts.selectExpr("*", f"1 + nvl(leads, 0) + 2 * ({band}) AS band"))
+
+    # There are a few dozen bands for each hit.
+    bands = hosts.groupBy("item_id", "venue", "band").agg(
+        F.expr("max(strength) AS strongest"), F.expr("min(user_id) AS first_id")
     )
-    left_bands = (
-        left_fans.withColumn("bands", bands.scalar())
-        .selectExpr("*", "floor AS last_score", "inline(bands)")
-        .withColumn("dot", F.expr("strength * strongest"))
+    callers = (
+        callers.withColumns({"remainder": remainder, "last_score": F.col("floor")})
+        .join(F.broadcast(bands), ["item_id", "venue"])
+        .withColumn("dot", F.expr("remainder * strongest"))
         .withColumn("ceiling", pair_similarity(metric))
         .where(COULD_ENTER)
     )
-    return materialize(left_bands.select("user_id", "floor", "band")), right_bands.drop("strength")
-
-
-def _of_users(rows: DataFrame, users: DataFrame, how: str = "left_semi") -> DataFrame:
-    return skew_join(rows, users.select("user_id"), "user_id", how)
+    return callers.withColumn("venue", F.expr("venue * band")), hosts.withColumn("venue", F.expr("venue * band"))
 
 
-def _hit_names(fans: DataFrame) -> list[str]:
-    return [column for column in fans.columns if column.startswith("hit_")]
+def _of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    return skew_join(rows, users.select("user_id"), "user_id", "left_semi")

@@ -3,10 +3,15 @@
 A tile has one row per item, and lists its raters on either side in columns `left_<field>` and
 `right_<field>`. Each kernel takes a tile and yields columns. Pairs of users exist only as short-lived
 arrays, a few left users at a time.
+
+Besides `user_id` and `weight`, entries may have their user's weights for the `hits`, which are then in
+no list. A left entry that `is_target` brings users together without being a common item. One that
+`is_deferred` is not multiplied out, but looked up for the few pairs that can still win a place.
 """
 
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -26,7 +31,6 @@ STEP_PRODUCTS = 100_000
 COUNT_SCHEMA = "overlap long, n_pairs long"
 NEIGHBOR_SCHEMA = "user_id long, neighbor_id long, similarity double, overlap long, rank long"
 VOTE_SCHEMA = "user_id long, item_id long, neighbor_id long, rank long, similarity double, deviation double"
-VOTE_TOTALS_SCHEMA = "user_id long, item_id long, n_votes long, weight double, weighted_deviation double"
 SCORED_ITEM_SCHEMA = "user_id long, item_id long, score double"
 
 Columns = dict[str, np.ndarray]
@@ -38,15 +42,23 @@ class Side:
 
     def __init__(self, rows: pa.Table, prefix: str):
         lists = {name.removeprefix(prefix): rows[name] for name in rows.column_names if name.startswith(prefix)}
-        self.fields = {field: pc.list_flatten(values).to_numpy() for field, values in lists.items()}
+        self.fields = {field: pc.list_flatten(values, recursive=True).to_numpy() for field, values in lists.items()}
         self.list_sizes = pc.list_value_length(lists["user_id"]).to_numpy().astype(np.int64)
         self.list_ends = np.cumsum(self.list_sizes)
         self.item = np.repeat(np.arange(len(rows)), self.list_sizes)
         self.user, self.user_ids = pd.factorize(self.fields["user_id"], sort=True)
+        if "hits" in self.fields:
+            hits = self["hits"].reshape(len(self.user), -1)[np.unique(self.user, return_index=True)[1]]
+            self.hit_weights, self.hits_rated = np.nan_to_num(hits), np.isfinite(hits).astype(np.float32)
 
     def __getitem__(self, field: str) -> np.ndarray:
         return self.fields[field]
 
+    @cached_property
+    def entry_keys(self) -> np.ndarray:
+        """One ascending number per entry, for its item and user."""
+        return self.item * len(self.user_ids) + self.user
+
 
 class Tile:
     def __init__(self, rows: pa.Table):
@@ -66,8 +78,7 @@ class Tile:
         """Left entries against the right entries of the same item, and a key for each two users."""
         item = self.left.item[entries]
         sizes = self.right.list_sizes[item]
-        left = np.repeat(entries, sizes)
-        right = np.arange(len(left)) + np.repeat(self.right.list_ends[item] - np.cumsum(sizes), sizes)
+        left, right = np.repeat(entries, sizes), spans(self.right.list_ends[item], sizes)
         return left, right, self.left.user[left] * len(self.right.user_ids) + self.right.user[right]
 
 
@@ -76,31 +87,54 @@ class Pairs:
 
     def __init__(self, tile: Tile, entries: np.ndarray, skip_equal_ids: bool = True):
         self.tile = tile
-        self.left_terms, right_terms, key = tile.meet(entries)
+        self.left_terms, self.right_terms, key = tile.meet(entries)
         self._order = np.argsort(key, kind="stable")
-        self._starts, n_terms = runs(key[self._order])
+        self._starts, self._n_terms = runs(key[self._order])
         first = self._order[self._starts]
         self._kept = slice(None)
         if skip_equal_ids:
-            self._kept = tile.left["user_id"][self.left_terms[first]] != tile.right["user_id"][right_terms[first]]
+            self._kept = tile.left["user_id"][self.left_terms[first]] != tile.right["user_id"][self.right_terms[first]]
         first = first[self._kept]
 
-        self.left, self.right, self.key = self.left_terms[first], right_terms[first], key[first]
-        self.dot = self.total(tile.left["weight"][self.left_terms] * tile.right["weight"][right_terms])
-        self.overlap = n_terms[self._kept]
-        # Hits may have been taken out of the lists and attached to their raters as columns instead.
-        self.shared_hits = np.zeros_like(self.overlap)
-        for hit in (field for field in tile.left.fields if field.startswith("hit_")):
-            product = self.of_user(hit) * self.of_neighbor(hit)
-            is_shared = ~np.isnan(product)
-            self.dot += np.where(is_shared, product, 0.0)
-            self.shared_hits += is_shared
-        self.overlap += self.shared_hits
+        self.left, self.right = self.left_terms[first], self.right_terms[first]
+        self.dot = self.total(tile.left["weight"][self.left_terms] * tile.right["weight"][self.right_terms])
+        self.overlap, self.shared_hits = self._n_terms[self._kept], np.zeros(len(first), np.int64)
+        if "is_target" in tile.left.fields:
+            self.overlap = self.overlap - self.total(tile.left["is_target"][self.left_terms])
+        if "hits" in tile.left.fields and len(first):
+            users = tile.left.user[self.left], tile.right.user[self.right]
+            self.dot += row_products(tile.left.hit_weights, tile.right.hit_weights, *users)
+            self.shared_hits = row_products(tile.left.hits_rated, tile.right.hits_rated, *users).astype(np.int64)
+            self.overlap = self.overlap + self.shared_hits
 
     def total(self, terms: np.ndarray) -> np.ndarray:
         """Per pair, the sum of a value that is given for each of `left_terms`."""
         return np.add.reduceat(terms[self._order], self._starts)[self._kept]
 
+    def target_terms(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each target entry with each other user's rating of its item, and the pair of the two users."""
+        at = np.flatnonzero(self.tile.left["is_target"][self.left_terms][self._order])
+        pair = np.repeat(np.where(self._kept, np.cumsum(self._kept) - 1, -1), self._n_terms)[at]
+        terms = self._order[at[pair >= 0]]
+        return self.left_terms[terms], self.right_terms[terms], pair[pair >= 0]
+
+    def complete(self, deferred: np.ndarray, k: int) -> None:
+        """Add the deferred terms to the pairs that are within `reach` of their user's last place; zero the rest."""
+        left, right, user = self.tile.left, self.tile.right, self.tile.left.user[self.left]
+        index, place = self.best(self.dot, k, None)
+        last_score = np.bincount(user[index], self.dot[index] * (place == k), len(left.user_ids))
+        is_out = self.dot < last_score[user] * (1 - self.of_user("reach"))
+        self.dot[is_out], pair = 0, np.flatnonzero(~is_out)
+
+        counts = np.bincount(left.user[deferred], minlength=len(left.user_ids))
+        own = deferred[spans(np.cumsum(counts)[user[pair]], counts[user[pair]])]
+        pair = np.repeat(pair, counts[user[pair]])
+        wanted = left.item[own] * len(right.user_ids) + right.user[self.right[pair]]
+        theirs = np.searchsorted(right.entry_keys, wanted, "right") - 1
+        is_rated = right.entry_keys[theirs] == wanted
+        self.dot += np.bincount(pair, left["weight"][own] * right["weight"][theirs] * is_rated, len(self.dot))
+        self.overlap += np.bincount(pair[is_rated], minlength=len(self.dot))
+
     def of_user(self, field: str) -> np.ndarray:
         return self.tile.left[field][self.left]
 
@@ -141,6 +175,19 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
+def spans(ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of several runs that end before `ends`, one run after the other."""
+    return np.arange(sizes.sum()) + np.repeat(ends - np.cumsum(sizes), sizes)
+
+
+def row_products(left: np.ndarray, right: np.ndarray, left_rows: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+    """The dot products of ascending left rows with right rows: by one matrix product, if most of it is needed."""
+    block = left[left_rows[0] : left_rows[-1] + 1]
+    if len(block) * len(right) <= 8 * len(left_rows):
+        return (block @ right.T)[left_rows - left_rows[0], right_rows]
+    return sum(own[left_rows] * theirs[right_rows] for own, theirs in zip(left.T, right.T))
+
+
 def may_be_in_top(group: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
     """Marks the `k` highest scores of each ascending group, and their near ties.
 
@@ -165,38 +212,42 @@ def as_arrow_function(kernel: Kernel) -> Callable:
     return reduce_tile
 
 
-def all_pairs(tile: Tile, fields: Sequence[str], once: bool) -> Iterator[Columns]:
-    """Every pair with the named fields of both users; with `once`, only where the left id is smaller."""
+def all_pairs(tile: Tile, fields: Sequence[str]) -> Iterator[Columns]:
+    """Every pair, with the named fields of both users."""
     for entries in tile.steps():
         pairs = Pairs(tile, entries)
         columns = {"user_id": pairs.of_user("user_id"), "neighbor_id": pairs.of_neighbor("user_id")}
         columns |= {"dot": pairs.dot, "overlap": pairs.overlap}
         for field in fields:
             columns |= {field: pairs.of_user(field), f"neighbor_{field}": pairs.of_neighbor(field)}
-        kept = np.flatnonzero(columns["user_id"] < columns["neighbor_id"]) if once else slice(None)
-        yield {name: values[kept] for name, values in columns.items()}
+        yield columns
 
 
 def overlap_counts(tile: Tile) -> Iterator[Columns]:
     """Pairs by overlap, each user standing for `copies` users.
 
-    A pair is also taken off the count for the hits that it shares, where it is counted separately.
+    Unless fans meet here, a pair is also taken off the count for the hits that it shares, where it is
+    counted separately.
     """
     for entries in tile.steps():
         pairs = Pairs(tile, entries)
         copies = pairs.of_user("copies") * pairs.of_neighbor("copies")
         counts = np.zeros(pairs.overlap.max(initial=0) + 1, np.int64)
         np.add.at(counts, pairs.overlap, copies)
-        np.subtract.at(counts, pairs.shared_hits, copies)
+        if "is_target" not in tile.left.fields:
+            np.subtract.at(counts, pairs.shared_hits, copies)
         overlap = np.flatnonzero(counts[1:]) + 1
         yield {"overlap": overlap, "n_pairs": counts[overlap]}
 
 
-def best_pairs(tile: Tile, metric: str, k: int, population: int | None) -> Iterator[Columns]:
+def best_pairs(tile: Tile, metric: str, k: int, population: int | None, min_overlap: int) -> Iterator[Columns]:
     """Each left user's first `k` places. A user with a `floor` gets no pair that scores less."""
     for entries in tile.steps():
-        pairs = Pairs(tile, entries)
-        similarity = pairs.similarity(metric)
+        is_deferred = tile.left["is_deferred"][entries] if "is_deferred" in tile.left.fields else entries < 0
+        pairs = Pairs(tile, entries[~is_deferred])
+        if is_deferred.any():
+            pairs.complete(entries[is_deferred], k)
+        similarity = pairs.similarity(metric) * (pairs.overlap >= min_overlap)
         if "floor" in tile.left.fields:
             similarity = np.where(similarity < pairs.of_user("floor"), 0.0, similarity)
         index, place = pairs.best(similarity, k, population)
@@ -209,24 +260,17 @@ def best_pairs(tile: Tile, metric: str, k: int, population: int | None) -> Itera
         }
 
 
-def votes(tile: Tile, metric: str, k: int | None, population: int | None) -> Iterator[Columns]:
-    """The ratings of each target item by its user's first `k` neighbours, or by all of them at rank 1."""
+def votes(tile: Tile, metric: str, k: int, population: int) -> Iterator[Columns]:
+    """The ratings of each target item by its user's first `k` neighbours."""
     for entries in tile.steps():
-        is_target = tile.left["is_target"][entries]
-        pairs = Pairs(tile, entries[~is_target])
+        pairs = Pairs(tile, entries)
         similarity = pairs.similarity(metric)
-        if k is None:
-            rank = (similarity != 0).astype(np.int64)
-        else:
-            index, place = pairs.best(similarity, k, population)
-            rank = np.zeros(len(similarity), np.int64)
-            rank[index] = place
-
-        neighbors = np.flatnonzero(rank)
-        target, rater, key = tile.meet(entries[is_target])
-        found = np.searchsorted(pairs.key[neighbors], key)
-        is_vote = np.append(pairs.key[neighbors], -1)[found] == key
-        target, rater, pair = target[is_vote], rater[is_vote], neighbors[found[is_vote]]
+        index, place = pairs.best(similarity, k, population)
+        rank = np.zeros(len(similarity), np.int64)
+        rank[index] = place
+        target, rater, pair = pairs.target_terms()
+        is_vote = rank[pair] > 0
+        target, rater, pair = target[is_vote], rater[is_vote], pair[is_vote]
         yield {
             "user_id": tile.left["user_id"][target],
             "item_id": tile.item_ids[tile.left.item[target]],
@@ -237,20 +281,18 @@ def votes(tile: Tile, metric: str, k: int | None, population: int | None) -> Ite
         }
 
 
-def vote_totals(tile: Tile, metric: str) -> Iterator[Columns]:
-    """The votes of all neighbours, added up per target."""
-    for cast in votes(tile, metric, None, None):
-        user, item, similarity = cast["user_id"], cast["item_id"], cast["similarity"]
-        is_first = np.ones(len(user), bool)
-        is_first[1:] = (user[1:] != user[:-1]) | (item[1:] != item[:-1])
-        starts = np.flatnonzero(is_first)
-        yield {
-            "user_id": user[starts],
-            "item_id": item[starts],
-            "n_votes": np.diff(starts, append=len(user)),
-            "weight": np.add.reduceat(np.abs(similarity), starts),
-            "weighted_deviation": np.add.reduceat(similarity * cast["deviation"], starts),
-        }
+def vote_totals(tile: Tile, metrics: Sequence[str]) -> Iterator[Columns]:
+    """The votes of all raters of each target, added up under each of the metrics."""
+    for entries in tile.steps():
+        pairs = Pairs(tile, entries)
+        target, rater, pair = pairs.target_terms()
+        index, target = pd.factorize(target)
+        columns = {"user_id": tile.left["user_id"][target], "item_id": tile.item_ids[tile.left.item[target]]}
+        for metric in metrics:
+            similarity = pairs.similarity(metric)[pair]
+            for name, terms in (("weight", np.abs(similarity)), ("total", similarity * tile.right["deviation"][rater])):
+                columns[f"{name}_{metric}"] = np.bincount(index, terms).astype(float)
+        yield columns
 
 
 def best_weighted_sums(tile: Tile, n: int) -> Iterator[Columns]:

@@ -7,10 +7,9 @@ between the positive and the negative neighbours: they take up places, but are n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.operators.similarity import kernels
-from kindred.operators.similarity.hits import rank_candidates, search_around_hits, tile_candidates
-from kindred.operators.similarity.tiles import Tiles, joined_pairs, metric_name, pair_similarity
-from kindred.operators.similarity.vectors import UserVectors
+from kindred.operators.similarity.hits import search_around_hits
+from kindred.operators.similarity.tiles import Search, Tiles, joined_pairs, metric_name, pair_similarity
+from kindred.operators.similarity.vectors import ItemSets, UserVectors
 from kindred.plans.concurrency import together
 from kindred.plans.joins import skew_join
 from kindred.plans.scratch import materialize
@@ -18,9 +17,7 @@ from kindred.plans.scratch import materialize
 NEIGHBOR_COLUMNS = ["user_id", "neighbor_id", "similarity", "overlap", "rank"]
 
 
-def nearest_neighbors(
-    vectors: UserVectors, k: int, metric: str = "cosine", population: int | None = None
-) -> DataFrame:
+def nearest_neighbors(vectors: ItemSets, k: int, metric: str = "cosine", population: int | None = None) -> DataFrame:
     """The others in each user's first `k` places. Users score 0 against themselves.
 
     `population` is the number of users who compete, where that is more than those with ratings.
@@ -58,7 +55,7 @@ def new_user_neighbors(newcomers: UserVectors, known: UserVectors, k: int, metri
 
 
 def refreshed_neighbors(stored: DataFrame, vectors: UserVectors, changed_users: DataFrame, k: int) -> DataFrame:
-    """The cosine `nearest_neighbors` of `vectors`, given those from before `changed_users` rated more.
+    """The cosine `nearest_neighbors` of `vectors`, given those from before `changed_users` rated more or left.
 
     A full list of positive neighbours, none of whom changed, can only be entered by a changed user, so
     its owner is compared with those alone. Everyone else is searched for anew.
@@ -82,20 +79,22 @@ def refreshed_neighbors(stored: DataFrame, vectors: UserVectors, changed_users:
         lambda: best_matches(Tiles(weights(settled, "left_anti"), vectors.weights), k, population=vectors.n_users),
     )
     kept = stored.select(NEIGHBOR_COLUMNS).join(settled, "user_id", "left_semi")
-    return rank_candidates(kept.unionByName(entrants), k).unionByName(searched)
+    return Search("cosine", k).ranked(kept.unionByName(entrants)).unionByName(searched)
+
 
+def best_matches(
+    tiles: Tiles, k: int, metric: str = "cosine", population: int | None = None, min_overlap: int = 1
+) -> DataFrame:
+    """Each left user's first `k` places among the right users. Without a `population`, only positive ones.
 
-def best_matches(tiles: Tiles, k: int, metric: str = "cosine", population: int | None = None) -> DataFrame:
-    """Each left user's first `k` places among the right users. Without a `population`, only positive ones."""
-    metric = metric_name(metric)
+    Users with fewer than `min_overlap` common items count as strangers.
+    """
+    search = Search(metric_name(metric), k, min_overlap)
     if k < 0:
         raise ValueError("A neighbourhood cannot have fewer than no places")
-    if ranks_in_tile(tiles):
-        matches = tiles.run(kernels.best_pairs, kernels.NEIGHBOR_SCHEMA, metric=metric, k=k, population=population)
-    else:
-        matches = _merged_matches(tiles, k, metric, population)
+    matches = search.in_tiles(tiles, population) if ranks_in_tile(tiles) else _merged_matches(tiles, search, population)
     if tiles.has_wide_users:
-        matches = matches.unionByName(joined_matches(tiles.wide, tiles.right, k, metric, population))
+        matches = matches.unionByName(joined_matches(tiles.wide, tiles.right, search, population))
     return matches
 
 
@@ -104,25 +103,26 @@ def ranks_in_tile(tiles: Tiles) -> bool:
     return tiles.shards == 1 and not tiles.is_ruled_by_hits
 
 
-def joined_matches(left: DataFrame, right: DataFrame, k: int, metric: str, population: int | None) -> DataFrame:
+def joined_matches(left: DataFrame, right: DataFrame, search: Search, population: int | None) -> DataFrame:
     """`best_matches` without tiles, for a left side of few users."""
-    pairs = joined_pairs(left, right).withColumn("similarity", pair_similarity(metric))
+    pairs = joined_pairs(left, right).where(F.col("overlap") >= search.min_overlap)
+    pairs = pairs.withColumn("similarity", pair_similarity(search.metric))
     if population is None:
-        return rank_candidates(pairs.where("similarity > 0"), k).select(NEIGHBOR_COLUMNS)
+        return search.ranked(pairs.where("similarity > 0")).select(NEIGHBOR_COLUMNS)
     pairs = materialize(pairs.where("similarity != 0"))
     strangers = pairs.groupBy("user_id").agg((population - F.count("*")).alias("n_strangers"))
-    ranked = rank_candidates(pairs, k).join(strangers, "user_id")
+    ranked = search.ranked(pairs).join(strangers, "user_id")
     placed = ranked.withColumn("rank", F.expr("if(similarity > 0, rank, rank + n_strangers)"))
-    return placed.where(F.col("rank") <= k).select(NEIGHBOR_COLUMNS)
+    return placed.where(F.col("rank") <= search.k).select(NEIGHBOR_COLUMNS)
 
 
-def _merged_matches(tiles: Tiles, k: int, metric: str, population: int | None) -> DataFrame:
+def _merged_matches(tiles: Tiles, search: Search, population: int | None) -> DataFrame:
     """`best_matches` for users whose partners lie in several tiles."""
     if tiles.is_ruled_by_hits:
-        positive = search_around_hits(tiles.left, tiles.right, metric, k)
+        positive = search_around_hits(tiles.left, tiles.right, search)
     else:
-        positive = rank_candidates(tile_candidates(tiles, metric, k), k)
-    if population is None or metric == "jaccard":
+        positive = search.ranked(search.in_tiles(tiles))
+    if population is None or search.metric == "jaccard":
         return positive
 
     # A negative neighbour needs a user who disagrees with nearly everyone and has places to spare.
@@ -132,12 +132,12 @@ def _merged_matches(tiles: Tiles, k: int, metric: str, population: int | None) -
         skew_join(tiles.left.where("weight != 0").selectExpr("*", own_side), opponents, ["item_id", "is_for"])
         .groupBy("user_id")
         .agg(F.expr("sum(count) AS n_disagreements"))
-        .where(F.col("n_disagreements") > population - k)
+        .where(F.col("n_disagreements") > population - search.k)
     )
     if opposed.isEmpty():
         return positive
     positive = materialize(positive)
-    unfilled = opposed.join(positive.where(f"rank = {k}"), "user_id", "left_anti")
+    unfilled = opposed.join(positive.where(f"rank = {search.k}"), "user_id", "left_anti")
     their_weights = skew_join(tiles.left, unfilled, "user_id", "left_semi")
-    negative = joined_matches(their_weights, tiles.right, k, metric, population).where("similarity < 0")
+    negative = joined_matches(their_weights, tiles.right, search, population).where("similarity < 0")
     return positive.unionByName(negative)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.operators.similarity import kernels
-from kindred.operators.similarity.hits import find_hits, fingerprints, hit_columns, without_hits
-from kindred.operators.similarity.tiles import Tiles, joined_pairs, pair_similarity
-from kindred.operators.similarity.vectors import UserVectors
+from kindred.operators.similarity.hits import Hits, fingerprints
+from kindred.operators.similarity.tiles import Limits, Tiles, joined_pairs, pair_similarity
+from kindred.operators.similarity.vectors import ItemSets, UserVectors
 from kindred.plans.joins import skew_join, union_all
 from kindred.plans.scratch import materialize
 
@@ -16,42 +16,25 @@ from kindred.plans.scratch import materialize
 BYTES_PER_SIMILARITY = 8
 
 
-def overlapping_pairs(tiles: Tiles, user_fields: Sequence[str] = ("n_items",), once: bool = False) -> DataFrame:
-    """`dot` and `overlap` of every left and right user who share an item, with integer fields of both.
+def co_rating_counts(sets: ItemSets) -> DataFrame:
+    """The number of common items of every two users who have any, each pair once.
 
-    `once` keeps only `user_id < neighbor_id`. The result itself grows with the square of the largest
-    audience; the operators in `neighbors` and `votes` never build it.
+    Like the other pair tables, the result itself grows with the square of the largest audience. The
+    operators in `neighbors` and `votes` never build it.
     """
-    carried = "".join(f", {field} long, neighbor_{field} long" for field in user_fields)
-    schema = f"user_id long, neighbor_id long, dot double, overlap long{carried}"
-    pairs = tiles.run(kernels.all_pairs, schema, fields=user_fields, once=once)
-    if not tiles.has_wide_users:
-        return pairs
-    wide = joined_pairs(tiles.wide, tiles.right, user_fields)
-    return pairs.unionByName(wide.where("user_id < neighbor_id") if once else wide)
-
-
-def co_rating_counts(vectors: UserVectors) -> DataFrame:
-    """The number of common items of every two users who have any, each pair once."""
-    return cosine_similarity(vectors).drop("similarity")
+    return _all_pairs(sets).select("user_id", "neighbor_id", "overlap")
 
 
 def cosine_similarity(vectors: UserVectors) -> DataFrame:
     """The adjusted cosine of every two users who share an item, each pair once."""
-    pairs = overlapping_pairs(Tiles(vectors.weights, vectors.weights), user_fields=(), once=True)
-    return pairs.select("user_id", "neighbor_id", pair_similarity("cosine").alias("similarity"), "overlap")
+    similarity = pair_similarity("cosine").alias("similarity")
+    return _all_pairs(vectors).select("user_id", "neighbor_id", similarity, "overlap")
 
 
-def jaccard_similarity(vectors: UserVectors) -> DataFrame:
+def jaccard_similarity(sets: ItemSets) -> DataFrame:
     """Common items over all items of every two users who share an item, each pair once."""
-    pairs = overlapping_pairs(Tiles(vectors.weights, vectors.weights), once=True)
-    return pairs.select(
-        "user_id",
-        "neighbor_id",
-        pair_similarity("jaccard").alias("similarity"),
-        "overlap",
-        F.expr("n_items + neighbor_n_items - overlap AS union_size"),
-    )
+    pairs = _all_pairs(sets).selectExpr("*", "n_both - overlap AS union_size")
+    return pairs.selectExpr("user_id", "neighbor_id", "overlap / union_size AS similarity", "overlap", "union_size")
 
 
 def user_pairs(weights: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -70,10 +53,10 @@ def user_pairs(weights: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def overlap_histogram(vectors: UserVectors) -> DataFrame:
+def overlap_histogram(sets: ItemSets) -> DataFrame:
     """All ordered pairs of users by their number of common items, with strangers and self-pairs."""
-    entries = vectors.weights.selectExpr("user_id", "item_id", "1D AS weight", "n_items", "1L AS copies")
-    selves = vectors.users.selectExpr("n_items AS overlap", "1L AS n_self_pairs")
+    entries = sets.weights.selectExpr("user_id", "item_id", "1D AS weight", "n_items", "1L AS copies")
+    selves = sets.users.selectExpr("n_items AS overlap", "1L AS n_self_pairs")
     tiles = Tiles(entries, entries)
     if tiles.is_ruled_by_hits:
         counts = [*_counts_around_hits(entries), selves]
@@ -81,7 +64,7 @@ def overlap_histogram(vectors: UserVectors) -> DataFrame:
         counts = [_counts_between_users(tiles), selves.withColumn("n_pairs", F.col("n_self_pairs"))]
 
     # Every pair starts out as strangers, and each one that overlaps is taken off that count.
-    everyone = vectors.users.selectExpr("0L AS overlap", "count(*) * count(*) AS n_pairs")
+    everyone = sets.users.selectExpr("0L AS overlap", "count(*) * count(*) AS n_pairs")
     moves = union_all(counts).selectExpr(
         "stack(2, overlap, n_pairs, n_self_pairs, 0L, -n_pairs, 0L) AS (overlap, n_pairs, n_self_pairs)"
     )
@@ -93,10 +76,10 @@ def overlap_histogram(vectors: UserVectors) -> DataFrame:
     )
 
 
-def overlap_stats(vectors: UserVectors) -> DataFrame:
+def overlap_stats(sets: ItemSets) -> DataFrame:
     """One row on the overlap of all ordered pairs, and the bytes for a similarity per overlapping pair."""
     mean = "sum(CAST(overlap AS DOUBLE) * n_pairs) / sum(n_pairs)"
-    return overlap_histogram(vectors).selectExpr(
+    return overlap_histogram(sets).selectExpr(
         "min(overlap) AS overlap_min",
         "max(overlap) AS overlap_max",
         f"{mean} AS overlap_avg",
@@ -105,9 +88,9 @@ def overlap_stats(vectors: UserVectors) -> DataFrame:
     )
 
 
-def similarity_storage(vectors: UserVectors) -> DataFrame:
+def similarity_storage(sets: ItemSets) -> DataFrame:
     """One row with the ordered pairs that share an item, self-pairs included, and their bytes."""
-    return overlap_stats(vectors).selectExpr(
+    return overlap_stats(sets).selectExpr(
         f"storage_bytes DIV {BYTES_PER_SIMILARITY} AS overlapping_pairs", "storage_bytes"
     )
 
@@ -127,14 +110,38 @@ def knn_storage_by_k(train: DataFrame, ks: Sequence[int]) -> DataFrame:
     )
 
 
-def _counts_between_users(tiles: Tiles, hits: Sequence[str] = ()) -> DataFrame:
+def _all_pairs(sets: ItemSets) -> DataFrame:
+    """`dot`, `overlap` and the summed sizes `n_both` of every two users who share an item, the smaller id first.
+
+    An item's raters are dealt into parts, and each part is joined with itself and with the later ones,
+    so the square of a hit is spread over many tasks and its lower half is never made.
+    """
+    spark = sets.entries.sparkSession
+    n_parts = F.expr(f"ceil(count(*) / {Limits.of(spark).part_raters}) AS n_parts")
+    split_items = sets.weights.groupBy("item_id").agg(n_parts).where("n_parts > 1")
+    dealt = skew_join(sets.weights, split_items, "item_id", "left").fillna(1, "n_parts")
+    dealt = dealt.selectExpr("*", "pmod(xxhash64(user_id), n_parts) AS part")
+    left = dealt.selectExpr(*sets.weights.columns, "part AS low", "explode(sequence(part, n_parts - 1)) AS high")
+    theirs = ["item_id", *(f"{name} AS their_{name}" for name in ("user_id", "weight", "n_items"))]
+    right = dealt.selectExpr(*theirs, "explode(sequence(0L, part)) AS low", "part AS high")
+
+    # The input of the join is small against its output, so its number of tasks is not left to the input's size.
+    keys = ["item_id", "low", "high"]
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    terms = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys)
+    ends = F.expr("least(user_id, their_user_id) AS user_id"), F.expr("greatest(user_id, their_user_id) AS neighbor_id")
+    sums = ("sum(weight * their_weight) AS dot", "count(*) AS overlap", "max(n_items + their_n_items) AS n_both")
+    return terms.where("low < high OR user_id < their_user_id").groupBy(*ends).agg(*map(F.expr, sums))
+
+
+def _counts_between_users(tiles: Tiles) -> DataFrame:
     """What `kernels.overlap_counts` gives, for the users outside the tiles too."""
     counts = tiles.run(kernels.overlap_counts, kernels.COUNT_SCHEMA)
     if not tiles.has_wide_users:
         return counts
-    shared_hits = " + ".join(["0L", *(f"nvl2({hit} * neighbor_{hit}, 1, 0)" for hit in hits)])
-    wide = joined_pairs(tiles.wide, tiles.right, ["copies", *hits]).selectExpr(
-        "overlap", f"{shared_hits} AS shared_hits", "copies * neighbor_copies AS n"
+    both = "size(array_compact(zip_with(hits, neighbor_hits, (own, theirs) -> own * theirs)))" if tiles.n_hits else "0"
+    wide = joined_pairs(tiles.wide, tiles.right, ["copies", "hits"] if tiles.n_hits else ["copies"]).selectExpr(
+        "overlap", f"CAST({both} AS BIGINT) AS shared_hits", "copies * neighbor_copies AS n"
     )
     moves = wide.selectExpr("stack(2, overlap + shared_hits, n, shared_hits, -n) AS (overlap, n_pairs)")
     return counts.unionByName(moves.where("overlap > 0"))
@@ -147,18 +154,17 @@ def _counts_around_hits(entries: DataFrame) -> list[DataFrame]:
     Those who share any other item are then moved to their whole overlap.
     """
     entries = _merge_twins(entries)
-    hits = find_hits(entries, entries)
-    if not hits:
+    hits = Hits.find(entries, entries)
+    if not hits.items:
         return [_counts_between_users(Tiles(entries, entries)), _counts_among_copies(entries)]
 
-    fans = materialize(hit_columns(entries, hits))
-    others = without_hits(entries, fans, hits)
-    hit_entries = entries.where(F.col("item_id").isin(hits))
+    others, hit_entries = hits.carried(entries.where(~hits.is_hit), hits.fans(entries)), entries.where(hits.is_hit)
     by_hits = _merge_twins(hit_entries)
+    fans = hits.listed(hits.fans(by_hits)).withColumn("is_target", F.lit(True)) if hits.are_dense else by_hits
     return [
-        _counts_between_users(Tiles(by_hits, by_hits)),
+        _counts_between_users(Tiles(fans, fans, size="1", n_hits=hits.are_dense * len(hits.items))),
         _counts_among_copies(by_hits),
-        _counts_between_users(Tiles(others, others), fans.drop("user_id", "n_items").columns),
+        _counts_between_users(Tiles(others, others, n_hits=len(hits.items))),
         _counts_among_copies(entries),
         _counts_among_copies(hit_entries).withColumn("n_pairs", -F.col("n_pairs")),
     ]

@@ -10,7 +10,7 @@ users are few, and `joined_pairs` spreads their work by item.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import asdict, dataclass, fields
 from functools import cached_property, partial
 from math import ceil
 
@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.functions.rounding import round_score
+from kindred.operators.similarity import kernels
 from kindred.operators.similarity.kernels import Kernel, as_arrow_function
 from kindred.plans.joins import skew_join, union_all
+from kindred.plans.ranking import top_n
 
 METRICS = ("cosine", "jaccard", "dot")
 
@@ -45,6 +47,8 @@ class Limits:
     tile_values: int = 16_000_000
     # Multiplications in a tile.
     tile_products: int = 200_000_000
+    # Raters of an item that a pair table joins with as many others under one key.
+    part_raters: int = 500
     # An item with more raters than this is a hit.
     hit_raters: int = 20_000
     # A user with more items than this is too prolific to go through them for everyone they are similar to.
@@ -60,11 +64,14 @@ class Tiles:
 
     Both sides have one row per `user_id` and `item_id`, with a `weight`; kernels see any further
     columns too. `size` is an SQL expression for the number of rows of a left row's user. Users meet
-    only on rows that also agree on the columns `within`. Both sides are read more than once.
+    only on rows that also agree on the columns `within`. `n_hits` is the length of the column `hits`, if
+    there is one. Both sides are read more than once.
     """
 
-    def __init__(self, left: DataFrame, right: DataFrame, size: str = "n_items", within: Sequence[str] = ()):
-        self.spark = left.sparkSession
+    def __init__(
+        self, left: DataFrame, right: DataFrame, size: str = "n_items", within: Sequence[str] = (), n_hits: int = 0
+    ):
+        self.spark, self.n_hits = left.sparkSession, n_hits
         self.limits = Limits.of(self.spark)
         self.keys = ["item_id", *within]
         is_wide = f"{size} > {self.limits.block_ratings}"
@@ -82,7 +89,8 @@ class Tiles:
         rows = self._rows
         if options.get("metric") in ("cosine", "dot"):
             rows = rows.drop("left_n_items", "right_n_items")
-        return rows.groupBy("tile").applyInArrow(as_arrow_function(partial(kernel, **options)), schema)
+        tiles = rows.groupBy("task", "block", "shard")
+        return tiles.applyInArrow(as_arrow_function(partial(kernel, **options)), schema)
 
     def _census(self, left: DataFrame) -> list:
         """Totals over the items, by the power of two of their number of left raters: at most 64 rows."""
@@ -109,14 +117,15 @@ class Tiles:
 
     def _shape(self, census: list) -> tuple[int, int]:
         """How many blocks and shards keep the cores busy and the tiles within their limits."""
-        limits = self.limits
+        limits, width = self.limits, len(self.right.columns) + self.n_hits
 
         def values_per_block(blocks: int) -> float:
             # An item's right list goes to a given block with a chance of at most n_left / blocks.
-            return len(self.right.columns) * sum(min(row.n_right, row.products / blocks) for row in census)
+            return width * sum(min(row.n_right, row.products / blocks) for row in census)
 
         busy = min(self.spark.sparkContext.defaultParallelism, ceil(self.products / MIN_TILE_PRODUCTS))
-        fewest = max(1, busy, ceil(sum(row.n_left for row in census) / limits.block_ratings))
+        n_left = sum(row.n_left for row in census)
+        fewest = max(1, busy, ceil(n_left / limits.block_ratings), ceil(n_left * self.n_hits / limits.tile_values))
         # Smaller blocks come before more shards, because a single shard leaves no results to merge.
         options = (fewest * split for split in BLOCK_SPLITS)
         blocks = next((option for option in options if values_per_block(option) <= limits.tile_values), fewest)
@@ -141,11 +150,11 @@ class Tiles:
             routed = skew_join(left, self.right.select(*self.keys, shard).distinct(), self.keys)
             rows = skew_join(routed, right, [*self.keys, "shard"])
 
-        rows = rows.selectExpr("*", f"CAST(block * {self.shards} + shard AS INT) AS tile").drop("block", "shard")
         cores = self.spark.sparkContext.defaultParallelism
-        tasks = max(4 * cores, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        tasks = min(self.blocks * self.shards, max(4 * cores, int(self.spark.conf.get("spark.sql.shuffle.partitions"))))
         # Tiles are dealt out in turn: hashing a few of them would leave some cores with two and some with none.
-        return rows.repartitionById(min(self.blocks * self.shards, tasks), "tile")
+        dealt = rows.selectExpr("*", f"CAST((block * {self.shards} + shard) % {tasks} AS INT) AS task")
+        return dealt.repartitionById(tasks, "task")
 
     def _lists(self, side: DataFrame, name: str, part: Column) -> DataFrame:
         """One array per field, which is a third smaller than an array of structs and faster to hand over."""
@@ -156,6 +165,23 @@ class Tiles:
         return lists.selectExpr("*", *(f"entries.{column} AS {name}_{column}" for column in columns)).drop("entries")
 
 
+@dataclass(frozen=True)
+class Search:
+    """What is wanted for each user: the `k` best by a `metric`, of those with `min_overlap` common items."""
+
+    metric: str
+    k: int
+    min_overlap: int = 1
+
+    def in_tiles(self, tiles: Tiles, population: int | None = None) -> DataFrame:
+        """Each left user's first places in each of their tiles. Without a `population`, only positive ones."""
+        return tiles.run(kernels.best_pairs, kernels.NEIGHBOR_SCHEMA, population=population, **asdict(self))
+
+    def ranked(self, candidates: DataFrame) -> DataFrame:
+        """Each user's best candidates: by similarity, then by the smaller id."""
+        return top_n(candidates, ["user_id"], [F.desc("similarity"), "neighbor_id"], self.k)
+
+
 def offer_tiles(links: DataFrame, offers: DataFrame, size: str) -> Tiles:
     """Tiles from users to items in two hops, such as through their neighbours: the same sparse product.
 

@@ -52,15 +52,16 @@ def unit_deviations(ratings: DataFrame, scale: Scale = FIVE_STARS) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class UserVectors:
-    """The stored rows of `unit_deviations`, which every similarity operator reads several times."""
+class ItemSets:
+    """Who rated what, stored with one entry of weight 1 per pair. Overlaps and Jaccard need no more."""
 
     entries: DataFrame
-    scale: Scale = FIVE_STARS
 
     @classmethod
-    def fit(cls, ratings: DataFrame, scale: Scale = FIVE_STARS) -> "UserVectors":
-        return cls(materialize(unit_deviations(ratings, scale).drop("user_norm")), scale)
+    def of(cls, ratings: DataFrame) -> "ItemSets":
+        pairs = ratings.select("user_id", "item_id").distinct()
+        users = pairs.groupBy("user_id").agg(F.expr("count(*) AS n_items"), F.expr("min(item_id) AS first_item_id"))
+        return ItemSets(materialize(skew_join(pairs, users, "user_id", "left")).withColumn("weight", F.lit(1.0)))
 
     @cached_property
     def weights(self) -> DataFrame:
@@ -70,8 +71,20 @@ class UserVectors:
     @cached_property
     def users(self) -> DataFrame:
         """One row per user. Picking each user's first entry takes no shuffle."""
-        return self.entries.where("item_id = first_item_id").select("user_id", "n_items", "user_avg")
+        columns = [name for name in ("user_id", "n_items", "user_avg") if name in self.entries.columns]
+        return self.entries.where("item_id = first_item_id").select(columns)
 
     @cached_property
     def n_users(self) -> int:
         return self.users.count()
+
+
+@dataclass(frozen=True)
+class UserVectors(ItemSets):
+    """The stored rows of `unit_deviations`, which every similarity operator reads several times."""
+
+    scale: Scale = FIVE_STARS
+
+    @classmethod
+    def fit(cls, ratings: DataFrame, scale: Scale = FIVE_STARS) -> "UserVectors":
+        return cls(materialize(unit_deviations(ratings, scale).drop("user_norm")), scale)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from kindred.operators.ratings import PAIR, distinct_keys
 from kindred.operators.similarity import kernels
+from kindred.operators.similarity.hits import Hits
 from kindred.operators.similarity.neighbors import best_matches, joined_matches, ranks_in_tile
-from kindred.operators.similarity.tiles import Tiles, joined_pairs, metric_name, pair_similarity
+from kindred.operators.similarity.tiles import Search, Tiles, joined_pairs, metric_name, pair_similarity
 from kindred.operators.similarity.vectors import UserVectors
 from kindred.plans.concurrency import together
 from kindred.plans.joins import skew_join
@@ -52,21 +53,32 @@ class Poll:
         tallies = [column for k in ks for column in _tally(f"rank <= {k}", f"_{k}")]
         return votes.selectExpr(*PAIR, "rank", *VOTE_AS_TOTALS).groupBy(PAIR).agg(*tallies)
 
-    def deviations_of_all(self, metric: str = "cosine") -> DataFrame:
-        """`neighbor_deviations` when every other rater of the item is a neighbour."""
-        metric, tiles = metric_name(metric), self._tiles
-        totals = tiles.run(kernels.vote_totals, kernels.VOTE_TOTALS_SCHEMA, metric=metric)
+    def deviations_of_all(self, metrics: Sequence[str] = ("cosine",)) -> DataFrame:
+        """Each target's `deviation_<metric>` when every other rater of the item is a neighbour, from one pass.
+
+        Hits are not multiplied out, so a user meets all fans of one only by asking about that very hit.
+        """
+        metrics, tiles = [metric_name(metric) for metric in metrics], self._tiles
+        sums = [f"{name}_{metric}" for metric in metrics for name in ("weight", "total")]
+        schema = ", ".join(["user_id long, item_id long", *(f"{name} double" for name in sums)])
+        totals = self._tiles_around_hits().run(kernels.vote_totals, schema, metrics=metrics)
         if tiles.has_wide_users:
             pairs = joined_pairs(tiles.wide.where("NOT is_target"), tiles.right)
             raters = tiles.right.selectExpr("user_id AS neighbor_id", "item_id", "deviation")
-            votes = (
-                skew_join(self._wide_requests(), raters, "item_id")
-                .transform(skew_join, pairs, ["user_id", "neighbor_id"])
-                .withColumn("similarity", pair_similarity(metric))
-                .where("similarity != 0")
-            )
-            totals = totals.unionByName(votes.selectExpr(*PAIR, *VOTE_AS_TOTALS))
-        return totals.groupBy(PAIR).agg(*_tally())
+            votes = skew_join(skew_join(self._wide_requests(), raters, "item_id"), pairs, ["user_id", "neighbor_id"])
+            scores = map(pair_similarity, metrics)
+            terms = [term for score in scores for term in (F.abs(score), score * F.col("deviation"))]
+            totals = totals.union(votes.select(*PAIR, *terms))
+        means = (f"nvl(try_divide(sum(total_{name}), sum(weight_{name})), 0D) AS deviation_{name}" for name in metrics)
+        return totals.groupBy(PAIR).agg(*map(F.expr, means))
+
+    def _tiles_around_hits(self) -> Tiles:
+        tiles = self._tiles
+        if not tiles.is_ruled_by_hits or not (hits := Hits.find(tiles.left, tiles.right)).items:
+            return tiles
+        fans, left = hits.fans(self.vectors.weights), tiles.left.where(F.col("is_target") | ~hits.is_hit)
+        right = skew_join(tiles.right, left.select("item_id").distinct(), "item_id", "left_semi")
+        return Tiles(hits.carried(left, fans), hits.carried(right, fans), size="1", n_hits=len(hits.items))
 
     def _votes_of_others(self, tiles: Tiles, k: int, metric: str, population: int) -> DataFrame:
         if not ranks_in_tile(tiles):
@@ -78,7 +90,7 @@ class Poll:
         votes = tiles.run(kernels.votes, kernels.VOTE_SCHEMA, metric=metric, k=k, population=population)
         if not tiles.has_wide_users:
             return votes
-        neighbors = joined_matches(tiles.wide.where("NOT is_target"), tiles.right, k, metric, population)
+        neighbors = joined_matches(tiles.wide.where("NOT is_target"), tiles.right, Search(metric, k), population)
         return votes.unionByName(neighbor_votes(self.vectors.entries, materialize(neighbors), self._wide_requests(), k))
 
     def _wide_requests(self) -> DataFrame:
@@ -86,10 +98,11 @@ class Poll:
 
     @cached_property
     def _entries(self) -> DataFrame:
-        """The ratings and the targets of the users who ask."""
-        askers = self.requests.groupBy("user_id").agg(F.expr("count(*) AS n_targets"))
-        ratings = self.vectors.weights.selectExpr("*", "false AS is_target")
-        targets = self.requests.selectExpr("*", "0D AS weight", "0L AS n_items", "true AS is_target")
+        """The ratings and the targets of the known users who ask."""
+        asking = self.requests.groupBy("user_id").agg(F.expr("count(*) AS n_targets"))
+        askers = asking.join(self.vectors.users.select("user_id", "n_items"), "user_id")
+        ratings = self.vectors.weights.selectExpr(*PAIR, "weight", "false AS is_target")
+        targets = self.requests.selectExpr("*", "0D AS weight", "true AS is_target")
         return materialize(skew_join(ratings.unionByName(targets), askers, "user_id"))
 
     @cached_property

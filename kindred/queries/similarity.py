@@ -15,7 +15,7 @@ from kindred.sources.warehouse import Warehouse
 
 def co_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of common items of every two training users who have any."""
-    return pairs.co_rating_counts(training_set(spark, data_dir).vectors)
+    return pairs.co_rating_counts(training_set(spark, data_dir).item_sets)
 
 
 def cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,22 +25,22 @@ def cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Jaccard similarity of every two training users who share an item."""
-    return pairs.jaccard_similarity(training_set(spark, data_dir).vectors)
+    return pairs.jaccard_similarity(training_set(spark, data_dir).item_sets)
 
 
 def overlap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ordered user pairs by their number of common items: the evidence that similarities rest on."""
-    return pairs.overlap_histogram(training_set(spark, data_dir).vectors)
+    return pairs.overlap_histogram(training_set(spark, data_dir).item_sets)
 
 
 def overlap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extremes, mean and spread of the overlap over all ordered pairs of training users."""
-    return pairs.overlap_stats(training_set(spark, data_dir).vectors).drop("storage_bytes")
+    return pairs.overlap_stats(training_set(spark, data_dir).item_sets).drop("storage_bytes")
 
 
 def similarity_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes that one similarity per overlapping pair of training users would take."""
-    return pairs.similarity_storage(training_set(spark, data_dir).vectors)
+    return pairs.similarity_storage(training_set(spark, data_dir).item_sets)
 
 
 def similarity_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def nearest_neighbors_with_self(spark: SparkSession, data_dir: str) -> DataFrame
 
 def jaccard_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's 30 nearest users by which items they rated, whatever the ratings were."""
-    return neighbors.nearest_neighbors(training_set(spark, data_dir).vectors, k=30, metric="jaccard")
+    return neighbors.nearest_neighbors(training_set(spark, data_dir).item_sets, k=30, metric="jaccard")
 
 
 def new_user_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def refresh_neighbors(spark: SparkSession, data_dir: str, folder: str | None = N
 
 
 def approx_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About the 30 nearest users by adjusted cosine, at a cost that is linear in the ratings."""
+    """About the 30 nearest users by adjusted cosine, without multiplying out the ratings that hardly matter."""
     return approximate.approx_nearest_neighbors(training_set(spark, data_dir).vectors, k=30)
 
 

@@ -4,23 +4,42 @@ import numpy as np
 import pytest
 
 from kindred.operators.evaluation import approx_knn_mae
+from kindred.operators.predictors import TrainingSet
+from kindred.operators.similarity.approximate import approx_nearest_neighbors, defer_light_entries
 from kindred.queries import evaluation, similarity, sql_parts, statistics
 from kindred.queries.inputs import held_out, rating_log, training_set
 from kindred.queries.sql_parts import LOG, TEST, TRAIN
 from tests.brute_force import DenseRatings
 from tests.compare import duckdb_result
+from tests.sample_data import frame
 
 
-def test_approximate_neighbors_are_true_and_mostly_the_best(spark, sample_dir):
-    dense = DenseRatings(training_set(spark, sample_dir).ratings.collect())
+def dense_tastes(n_users: int) -> list[tuple]:
+    """Forty of a thousand items per user, the popular ones more often, rated by four hidden tastes."""
+    draw, popularity = np.random.default_rng(0), 1 / (np.arange(1000) + 20)
+    traits, rows = draw.normal(size=(1000, 4)), []
+    for user in range(n_users):
+        items = draw.choice(1000, 40, replace=False, p=popularity / popularity.sum())
+        stars = np.clip(np.rint(3.3 + traits[items] @ draw.normal(size=4) / 2 + draw.normal(0, 0.6, 40)), 1, 5)
+        rows += zip([user] * 40, items.tolist(), stars.tolist())
+    return rows
+
+
+@pytest.mark.parametrize("is_dense", [False, True])
+def test_approximate_neighbors_are_true_and_mostly_the_best(spark, sample_dir, is_dense):
+    training = TrainingSet(frame(spark, dense_tastes(4000))) if is_dense else training_set(spark, sample_dir)
+    dense = DenseRatings(training.ratings.collect())
     scores = dense.similarity()
-    exact = [row for row in dense.neighbors(30) if row[2] > 0]
-    last_place = {user: score for user, _, score, _, _ in exact}
+    exact = np.sort(scores, axis=1)[:, -30:]
+
+    found = approx_nearest_neighbors(training.vectors, 30).toArrow().to_pandas()
+    users, neighbors = (np.searchsorted(dense.users, found[column]) for column in ("user_id", "neighbor_id"))
+    assert np.allclose(found.similarity, scores[users, neighbors], rtol=0, atol=2e-9) and found.similarity.min() > 0
+    assert (found.similarity >= exact[users, 0]).sum() >= 0.95 * (exact > 0).sum()
 
-    found = similarity.approx_nearest_neighbors(spark, sample_dir).collect()
-    true_scores = [scores[dense.row_of[row.user_id], dense.row_of[row.neighbor_id]] for row in found]
-    assert np.allclose([row.similarity for row in found], true_scores, rtol=0, atol=2e-9) and min(true_scores) > 0
-    assert sum(row.similarity >= last_place[row.user_id] for row in found) >= 0.9 * len(exact)
+    entries = defer_light_entries(training.vectors.weights, 30, 0.1).toArrow().to_pandas()
+    products = entries.groupby("item_id").weight.transform("size")
+    assert products[entries.is_deferred].sum() > (0.4 if is_dense else 0.15) * products.sum()
 
 
 @pytest.mark.parametrize(("warehouse", "tolerance"), [("sample_dir", 0.06), ("awkward_dir", 0.0)])
@@ -56,8 +75,11 @@ def test_error_quantiles(spark, sample_dir):
         assert 100 * (errors < value - 1e-9).mean() - 0.1 <= percentile <= 100 * (errors <= value + 1e-9).mean() + 0.1
 
 
-@pytest.mark.parametrize(("sample", "tolerance"), [({}, 1e-9), ({"sample_users": 250, "sample_rows": 800}, 0.03)])
-def test_sampled_neighbor_error(spark, sample_dir, sample, tolerance):
+@pytest.mark.parametrize(("tolerance", "grows"), [(0.1, False), (0.03, True), (1e-9, True)])
+def test_the_sample_grows_until_the_neighbor_error_is_within_the_tolerance(spark, sample_dir, tolerance, grows):
     exact = duckdb_result(sample_dir, f"FROM {sql_parts.errors_by_k(TRAIN, TEST, [30, 300])} ORDER BY k").to_pylist()
-    estimates = sorted(approx_knn_mae(*held_out(spark, sample_dir), [30, 300], **sample).collect())
+    training, test = held_out(spark, sample_dir)
+    estimates = sorted(approx_knn_mae(training, test, [30, 300], tolerance).collect())
     assert estimates == [(row["k"], row["n_scored"], pytest.approx(row["mae"], abs=tolerance)) for row in exact]
+    first, *later = (sample.count() for sample in training._polls)
+    assert first < exact[0]["n_scored"] and bool(later) == grows

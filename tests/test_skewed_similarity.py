@@ -3,11 +3,13 @@
 from collections import Counter
 from itertools import groupby
 
+import numpy as np
 import pytest
 
 from kindred.operators import neighbor_lists
-from kindred.operators.predictors import TrainingSet, predict_cosine, predict_knn
-from kindred.operators.similarity import approximate, hits, neighbors, pairs
+from kindred.operators.predictors import TrainingSet, predict_cosine, predict_jaccard, predict_knn
+from kindred.operators.similarity import approximate, items, neighbors, pairs
+from kindred.operators.similarity.kernels import NEIGHBOR_SCHEMA
 from kindred.operators.similarity.tiles import Tiles
 from tests.brute_force import DenseRatings
 from tests.compare import assert_rows
@@ -63,18 +65,77 @@ def test_neighbors_are_exact(training, configure, limits, metric, k):
 
 @pytest.fixture
 def products(configure, monkeypatch):
-    """Takes items with over 500 raters for hits, and records the products of each part of the search."""
-    counts, search = [], hits.tile_candidates
+    """Takes items with over 100 raters for hits, and records the products of all tiles that are run."""
+    counts, run = [], Tiles.run
 
-    def counted_search(tiles, *options):
+    def counted_run(tiles, *arguments, **options):
         counts.append(tiles.products)
-        return search(tiles, *options)
+        return run(tiles, *arguments, **options)
 
-    monkeypatch.setattr(hits, "tile_candidates", counted_search)
-    configure({"spark.kindred.hit_raters": 500})
+    monkeypatch.setattr(Tiles, "run", counted_run)
+    configure({"spark.kindred.hit_raters": 100})
     return counts
 
 
+def with_hits(n_hits: int, n_users: int = 1200) -> list[tuple]:
+    """Every user rates each hit with a chance of a third, and three of many other items."""
+    draw = np.random.default_rng(n_hits)
+    return [
+        (user, int(item), float(draw.integers(1, 6)))
+        for user in range(n_users)
+        for item in [*np.flatnonzero(draw.random(n_hits) < 1 / 3), *(1000 + draw.choice(n_users, 3, replace=False))]
+    ]
+
+
+@pytest.mark.parametrize(("n_hits", "metric"), [(3, "cosine"), (40, "cosine"), (200, "cosine"), (40, "jaccard")])
+def test_any_number_of_hits_takes_fewer_products_than_the_plain_plan(spark, products, n_hits, metric):
+    rows = with_hits(n_hits)
+    dense, vectors = DenseRatings(rows), TrainingSet(frame(spark, rows)).vectors
+    assert_rows(neighbors.nearest_neighbors(vectors, 5, metric), dense.neighbors(5, metric))
+    assert 0 < sum(products) < dense.overlap.sum() / 3
+
+
+def test_predictions_newcomers_refreshes_and_histograms_go_around_many_hits(spark, products):
+    rows = with_hits(40, n_users=900)
+    dense, training = DenseRatings(rows), TrainingSet(frame(spark, rows))
+
+    def assert_cheaply(result, expected):
+        assert_rows(result, expected)
+        assert 0 < sum(products) < dense.overlap.sum() / 3
+        products.clear()
+
+    targets = [(user, item, 3.0) for user in range(900) for item in (user % 40, 1000 + user)]
+    assert_cheaply(predict_knn(training, frame(spark, targets), k=5), dense.predictions(targets, 5))
+    counts = Counter(dense.overlap.astype(int).ravel())
+    assert_cheaply(pairs.overlap_histogram(training.vectors).drop("n_self_pairs"), counts.items())
+
+    new, known = (TrainingSet(training.ratings.where(part)).vectors for part in ("user_id >= 450", "user_id < 450"))
+    scores = dense.similarity()[450:, :450]
+    nearest = [(450 + u, v) for u, own in enumerate(scores) for v in np.argsort(-own, kind="stable")[:2].tolist()]
+    assert_cheaply(neighbors.new_user_neighbors(new, known, 2).select("user_id", "neighbor_id"), nearest)
+    stored = frame(spark, DenseRatings([row for row in rows if row[0] < 450]).neighbors(2), NEIGHBOR_SCHEMA)
+    refreshed = neighbors.refreshed_neighbors(stored, training.vectors, new.users.select("user_id"), 2)
+    assert_cheaply(refreshed, dense.neighbors(2))
+
+
+def test_the_work_for_other_targets_grows_linearly_with_the_audience_of_a_hit(spark, products):
+    for n_users in (600, 1800):
+        rows, targets = with_hits(2, n_users), [(user, 1000 + user, 3.0) for user in range(n_users)]
+        predicted = predict_cosine(TrainingSet(frame(spark, rows)), frame(spark, targets))
+        assert_rows(predicted, DenseRatings(rows).predictions(targets, None))
+    assert products[1] < 3.5 * products[0]
+
+
+def test_a_guest_account_relates_no_items_by_itself(spark, products, configure):
+    rows = with_hits(0, n_users=600) + [(-1, 1000 + item, 1.0 + item % 5) for item in range(600)]
+    vectors = TrainingSet(frame(spark, rows)).vectors
+    titles = frame(spark, [(1000 + item, "") for item in range(600) if item % 9], "item_id long, title string")
+    around_the_guest = items.similar_items(vectors, titles).collect()
+    assert around_the_guest and sum(products) < 600**2 / 20
+    configure({"spark.kindred.hit_raters": 10_000})
+    assert_rows(items.similar_items(vectors, titles), around_the_guest)
+
+
 def test_the_search_around_a_hit_does_a_fraction_of_the_work(spark, products):
     n_users = 1500
     rows = [(user, 0, float(1 + user % 5)) for user in range(n_users)]
@@ -99,10 +160,12 @@ def test_the_overlap_histogram_is_exact(training, configure, limits):
     assert_rows(pairs.overlap_histogram(training.vectors), [(n, count, selves[n]) for n, count in everyone.items()])
 
 
-def test_every_overlapping_pair_comes_once(training, configure):
-    configure(WIDE_USERS | SHARDS)
+def test_every_overlapping_pair_comes_once_without_python(training, configure, capsys):
+    configure({"spark.kindred.part_raters": 10})
+    pairs.cosine_similarity(training.vectors).explain()
+    assert "Arrow" not in capsys.readouterr().out
     expected = [row[:4] for row in DENSE.neighbors(len(DENSE.users), "jaccard") if row[0] < row[1]]
-    assert_rows(pairs.jaccard_similarity(training.vectors).drop("union_size"), expected)
+    assert_rows(pairs.jaccard_similarity(training.item_sets).drop("union_size"), expected)
 
 
 @pytest.mark.parametrize("limits", [WIDE_USERS, SHARDS])
@@ -111,9 +174,12 @@ def test_neighbor_predictions_are_exact(spark, training, configure, limits):
     assert_rows(predict_knn(training, frame(spark, TARGETS), k=20), DENSE.predictions(TARGETS, 20))
 
 
-def test_predictions_from_all_raters_are_exact(spark, training, configure):
-    configure(WIDE_USERS | SHARDS)
+@pytest.mark.parametrize("limits", [WIDE_USERS | SHARDS, EVERYTHING])
+def test_predictions_from_all_raters_are_exact(spark, training, configure, limits):
+    by_jaccard = predict_jaccard(training, frame(spark, TARGETS)).collect()
+    configure(limits)
     assert_rows(predict_cosine(training, frame(spark, TARGETS)), DENSE.predictions(TARGETS, None))
+    assert_rows(predict_jaccard(training, frame(spark, TARGETS)), by_jaccard)
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.75])
@@ -148,9 +214,9 @@ def test_lists_are_exact_for_followers_of_prolific_users(spark, training, config
     assert_rows(neighbor_lists.recommend_all_knn(training.vectors, titles, k), expected)
 
 
-def test_approximate_neighbors_have_true_scores_also_when_they_are_prolific(training, configure):
-    configure({"spark.kindred.prolific_items": 10})
-    found = approximate.approx_nearest_neighbors(training.vectors, k=20, raters_per_item=3).collect()
+def test_approximate_neighbors_have_true_scores_under_every_plan(training, configure):
+    configure(EVERYTHING)
+    found = approximate.approx_nearest_neighbors(training.vectors, k=20, deferred_share=0.5).collect()
     scores = DENSE.similarity()
     assert GUEST in {row.neighbor_id for row in found}
     for user, neighbor, similarity, _ in found:
