@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from kindred.functions.scale import FIVE_STARS, Scale
-from kindred.operators.learning.associations import AssociationModel
+from kindred.operators.learning.associations import PENALTY, AssociationModel
 from kindred.operators.learning.factors import FactorModel, FactorSettings
 from kindred.plans.concurrency import together
 from kindred.sources.tables import publish
@@ -25,10 +25,10 @@ def train_factor_model(
 
 
 def train_association_model(
-    pairs: DataFrame, titles: DataFrame, folder: str, scale: Scale = FIVE_STARS
+    pairs: DataFrame, titles: DataFrame, folder: str, penalty: float = PENALTY, scale: Scale = FIVE_STARS
 ) -> AssociationModel:
     """Write the tables `associations` and `item_raters` from one usable rating per pair."""
-    model = AssociationModel.fit(pairs, titles, scale=scale)
+    model = AssociationModel.fit(pairs, titles, penalty, scale)
     stored = together(
         pairs.sparkSession,
         lambda: publish(model.associations, f"{folder}/associations"),

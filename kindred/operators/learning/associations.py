@@ -20,7 +20,9 @@ from kindred.operators.similarity.tiles import VETO, Tiles, offer_tiles
 from kindred.plans.joins import skew_join, union_all
 from kindred.plans.scratch import materialize
 
-ASSOCIATIONS_PER_ITEM = 20
+# Every chance is lowered by this much, as by an L1 penalty. An item's chances add up to less than 1, so
+# fewer than the inverse of this stay above 0, however large the data.
+PENALTY = 0.001
 
 # An item's associations are shrunk as if it had this many more raters who rated nothing else.
 SHRINKAGE = 10.0
@@ -30,8 +32,9 @@ SHRINKAGE = 10.0
 class AssociationModel:
     """`associations` has `item_id`, `next_item_id` and `strength`; `items` has `item_id` and `n_raters`.
 
-    The strength is the share of an item's raters who also rated the next item, each counted from 1 for
-    the highest rating down to 0 for the lowest. Both `fit` and `recommend` take one row per pair.
+    Go from an item to one of its raters, and on to one of their items. The strength is the chance to end
+    at the next item, less a penalty, with each rating counted from 1 for the highest down to 0 for the
+    lowest. All positive strengths are kept. Both `fit` and `recommend` take one row per pair.
     """
 
     associations: DataFrame
@@ -39,9 +42,9 @@ class AssociationModel:
 
     @classmethod
     def fit(
-        cls, pairs: DataFrame, titles: DataFrame, per_item: int = ASSOCIATIONS_PER_ITEM, scale: Scale = FIVE_STARS
+        cls, pairs: DataFrame, titles: DataFrame, penalty: float = PENALTY, scale: Scale = FIVE_STARS
     ) -> "AssociationModel":
-        """Find each item's strongest associations with titled items."""
+        """Find each item's associations with titled items."""
         items = materialize(pairs.groupBy("item_id").agg(F.expr("count(*) AS n_raters")))
         rated = skew_join(pairs, items, "item_id")
 
@@ -50,14 +53,14 @@ class AssociationModel:
             return rows.selectExpr("item_id", "user_id", weight, "n_raters").toDF(*PAIR, "weight", "n_items")
 
         sources = transposed(rated, f"1 / (n_raters + {SHRINKAGE}D)")
+        titled = skew_join(rated, titled_items(titles), "item_id", "left_semi")
         destinations = transposed(
-            skew_join(rated, titled_items(titles), "item_id", "left_semi"),
-            f"(rating - {scale.low}D) / {scale.high - scale.low}D",
-        )
-        strongest = best_matches(Tiles(sources, destinations), per_item, "dot")
-        return cls(
-            strongest.selectExpr("user_id AS item_id", "neighbor_id AS next_item_id", "similarity AS strength"), items
+            skew_join(titled, pairs.groupBy("user_id").count(), "user_id"),
+            f"(rating - {scale.low}D) / {scale.high - scale.low}D / count",
         )
+        chances = best_matches(Tiles(materialize(sources), materialize(destinations)), int(1 / penalty), "dot")
+        columns = "user_id AS item_id", "neighbor_id AS next_item_id", f"similarity - {penalty}D AS strength"
+        return cls(chances.selectExpr(*columns).where("strength > 0"), items)
 
     def recommend(self, pairs: DataFrame, titles: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
         """Every user's `n` unrated titles with the highest `score`: the strengths from their items, added up.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kindred.operators.ratings import PAIR
 from kindred.plans.joins import skew_join
-from kindred.plans.scratch import materialize
+from kindred.plans.scratch import iterate, materialize
 
 # A bias is shrunk as if its user or item had this many more ratings at the global mean.
 BIAS_PENALTY = 10.0
@@ -39,16 +39,17 @@ def fit_rating_biases(ratings: DataFrame, penalty: float = BIAS_PENALTY, toleran
             F.expr("sum(excess - n * bias) AS residual"),
         )
     )
-    items = materialize(items).selectExpr("*", "0D AS item_bias", "residual / diagonal AS direction")
+    steps = iter(range(MAX_STEPS, -1, -1))
 
-    for _ in range(MAX_STEPS):
-        # How the residuals respond to a move along the direction, once the users have adjusted to it.
+    def with_response(items: DataFrame) -> DataFrame:
+        """Add how the residuals respond to a move along the direction, once the users have adjusted to it."""
         moved = skew_join(pairs, items.select("item_id", "direction"), "item_id")
         adjusted = skew_join(pairs, user_biases(moved, "n * direction"), "user_id")
         absorbed = adjusted.groupBy("item_id").agg(F.expr("sum(n * bias) AS absorbed"))
         response = f"(n_item_ratings + {penalty}D) * direction - absorbed AS response"
-        items = materialize(items.join(absorbed, "item_id").selectExpr(*items.columns, response))
+        return items.join(absorbed, "item_id").selectExpr(*items.columns, response)
 
+    def descend(items: DataFrame) -> DataFrame | None:
         worst, energy, curvature, cross, response_energy = items.selectExpr(
             "nvl(max(abs(residual)), 0D)",
             "sum(residual * residual / diagonal)",
@@ -58,10 +59,12 @@ def fit_rating_biases(ratings: DataFrame, penalty: float = BIAS_PENALTY, toleran
         ).first()
         # The equations are diagonally dominant by the penalty, so no bias is off by more than this.
         if worst / penalty <= tolerance:
-            break
+            return None
+        if not next(steps):
+            raise RuntimeError(f"The biases did not settle in {MAX_STEPS} steps")
         step = energy / curvature
         momentum = (energy - 2 * step * cross + step**2 * response_energy) / energy
-        items = items.selectExpr(
+        moved = items.selectExpr(
             "item_id",
             "n_item_ratings",
             "diagonal",
@@ -69,9 +72,10 @@ def fit_rating_biases(ratings: DataFrame, penalty: float = BIAS_PENALTY, toleran
             f"item_bias + {step}D * direction AS item_bias",
             f"(residual - {step}D * response) / diagonal + {momentum}D * direction AS direction",
         )
-    else:
-        raise RuntimeError(f"The biases did not settle in {MAX_STEPS} steps")
+        return with_response(moved)
 
+    start = materialize(items).selectExpr("*", "0D AS item_bias", "residual / diagonal AS direction")
+    items = iterate(with_response(start), descend)
     users = user_biases(skew_join(pairs, items.select("item_id", "item_bias"), "item_id"), "excess - n * item_bias")
     return users.selectExpr("'user' AS level", "user_id AS id", "n_ratings", f"{mean}D + bias AS adjusted_avg").union(
         items.selectExpr("'item'", "item_id", "n_item_ratings", f"{mean}D + item_bias")

@@ -1,25 +1,23 @@
 """A latent factor model: a bias and a short vector per user and item, instead of neighbour lists."""
 
 from dataclasses import dataclass
-from math import ceil
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kindred.functions.matrices import inverted, matrix
 from kindred.functions.scale import FIVE_STARS, Scale
 from kindred.operators.catalogue import RankedCatalogue
 from kindred.operators.ratings import PAIR
 from kindred.operators.recommend import LIST_LENGTH, as_lists, titled_items
 from kindred.plans.joins import skew_join
-from kindred.plans.ranking import number_rows
-from kindred.plans.scratch import materialize
+from kindred.plans.scratch import iterate, materialize
 
-# ALS solves a block of users or items in one task.
-RATINGS_PER_BLOCK = 5_000_000
+# Users are divided into sectors by the signs of this many coordinates, and each sector has its own catalogue.
+SECTOR_AXES = 4
 
-# Vector lengths say nothing about directions, so few lists are settled before this many items are read.
-FIRST_DEPTH = 400
+# Few lists are settled before this many items are read.
+FIRST_DEPTH = 48
 
 
 @dataclass(frozen=True)
@@ -29,8 +27,6 @@ class FactorSettings:
     regularization: float = 0.15
     # A bias is shrunk as if there were this many more ratings without one.
     bias_damping: float = 3.0
-    # ALS gathers the ratings of a user or item in one task. One with more is fitted in several pieces.
-    ratings_per_piece: int = 200_000
     seed: int = 0
 
 
@@ -51,34 +47,32 @@ class FactorModel:
     def fit(
         cls, ratings: DataFrame, settings: FactorSettings = FactorSettings(), scale: Scale = FIVE_STARS
     ) -> "FactorModel":
-        """Fit damped biases, then vectors by ALS on what they leave. A repeated pair counts once, at its mean."""
+        """Fit damped biases, then vectors on what they leave, by alternating least squares.
+
+        A repeated pair counts once, at its mean. Normal equations are sums, which every task adds up for
+        its own ratings, so a hit or a guest account is spread like any other and the model does not
+        depend on the partitioning.
+        """
         pairs = materialize(ratings.groupBy(PAIR).agg(F.expr("avg(rating) AS rating")))
-        n_pairs, mean = pairs.selectExpr("count(*)", "nvl(avg(rating), 0D)").first()
+        mean = pairs.selectExpr("nvl(avg(rating), 0D)").first()[0]
         residuals = pairs.selectExpr(*PAIR, f"rating - {mean}D AS residual")
-        item_pieces, residuals = _take_out_bias(residuals, "item", "user", settings)
-        user_pieces, residuals = _take_out_bias(residuals, "user", "item", settings)
-
-        if n_pairs:
-            n_blocks = max(ratings.sparkSession.sparkContext.defaultParallelism, ceil(n_pairs / RATINGS_PER_BLOCK))
-            fitted = ALS(
-                userCol="user_index",
-                itemCol="item_index",
-                ratingCol="residual",
-                rank=settings.rank,
-                maxIter=settings.iterations,
-                regParam=settings.regularization,
-                numUserBlocks=n_blocks,
-                numItemBlocks=n_blocks,
-                seed=settings.seed,
-            ).fit(residuals)
-            user_factors, item_factors = fitted.userFactors, fitted.itemFactors
-        else:
-            user_factors = item_factors = ratings.sparkSession.createDataFrame([], "id int, features array<float>")
-
-        users = _join_pieces(user_pieces, user_factors, "user", settings.rank).selectExpr(
+        item_biases, residuals = _take_out_bias(residuals, "item_id", settings)
+        user_biases, residuals = _take_out_bias(residuals, "user_id", settings)
+        residuals = materialize(residuals)
+
+        draws = (f"xxhash64({settings.seed}, {axis}, item_id) / pow(2, 63)" for axis in range(settings.rank))
+        sides = iter([("user_id", "item_id"), ("item_id", "user_id")] * settings.iterations)
+
+        def alternate(vectors: DataFrame) -> DataFrame | None:
+            keys = next(sides, None)
+            return _best_vectors(residuals, vectors, *keys, settings) if keys else None
+
+        item_vectors = iterate(item_biases.selectExpr("item_id", f"array({', '.join(draws)}) AS vector"), alternate)
+        user_vectors = _best_vectors(residuals, item_vectors, "user_id", "item_id", settings)
+        users = user_biases.join(user_vectors, "user_id").selectExpr(
             "user_id", "n AS n_items", f"{mean}D + bias AS user_base", "vector AS user_vector"
         )
-        items = _join_pieces(item_pieces, item_factors, "item", settings.rank).selectExpr(
+        items = item_biases.join(item_vectors, "item_id").selectExpr(
             "item_id", "bias AS item_bias", "vector AS item_vector"
         )
         return cls(users, items, settings.rank, scale)
@@ -91,17 +85,27 @@ class FactorModel:
     def recommend(self, ratings: DataFrame, titles: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
         """Every user's `n` unrated titles with the highest `score`; `prediction` is that, cut to the scale.
 
-        The search is exact. An item appeals by at most its bias plus the product of the two vectors'
-        lengths, which rules out most of the catalogue unread.
+        The search is exact. A user gains only from the coordinates of an item that have the signs of their
+        own. So an item appeals by at most its bias plus the length of those times that of the user's
+        vector, which rules out most of the catalogue unread.
         """
-        items = self._describe_items(titled_items(titles).select("item_id"))
-        items = items.withColumn("length", F.sqrt(self._dot("item_vector", "item_vector")))
-        users = self.users.withColumns(
-            {"trait": F.sqrt(self._dot("user_vector", "user_vector")), "n_seen": F.col("n_items")}
+        axes = range(min(self.rank, SECTOR_AXES))
+        sector = " + ".join(f"if(user_vector[{axis}] > 0, {1 << axis}, 0)" for axis in axes)
+        counts = f"axis >= {len(axes)} OR (value > 0) = (shiftright(sector, axis) % 2 = 1)"
+        items = (
+            self._describe_items(titled_items(titles).select("item_id"))
+            .selectExpr("*", f"explode(sequence(0, {(1 << len(axes)) - 1})) AS sector")
+            .selectExpr("*", f"transform(item_vector, (value, axis) -> if({counts}, value, 0D)) AS facing")
+            .withColumn("length", F.sqrt(self._dot("facing", "facing")))
+            .drop("facing")
         )
+        trait = F.sqrt(self._dot("user_vector", "user_vector"))
+        users = self.users.withColumns({"sector": F.expr(sector), "trait": trait, "n_seen": F.col("n_items")})
         typical, longest = users.selectExpr("nvl(avg(trait), 0D)", "nvl(max(trait), 0D)").first()
         traits = (0.0, typical, 2 * longest) if longest else (0.0, 1.0, 2.0)
-        catalogue = RankedCatalogue.build(items, lambda trait: F.col("item_bias") + trait * F.col("length"), traits)
+        catalogue = RankedCatalogue.build(
+            items, lambda trait: F.col("item_bias") + trait * F.col("length"), traits, n_sectors=1 << len(axes)
+        )
         best = (
             catalogue.best_unseen(users, ratings, self._appeal(), n, FIRST_DEPTH)
             .join(self.users.select("user_id", "user_base"), "user_id")
@@ -130,27 +134,29 @@ class FactorModel:
         return F.when(rating < low, low).when(rating > high, high).otherwise(rating)
 
 
-def _take_out_bias(
-    residuals: DataFrame, side: str, other: str, settings: FactorSettings
-) -> tuple[DataFrame, DataFrame]:
-    """One side's pieces, with the bias and the 32-bit index that ALS needs, and the residuals without it."""
-    key = f"{side}_id"
-    biases = residuals.groupBy(key).agg(
-        F.expr("count(*) AS n"),
-        F.expr(f"ceil(count(*) / {settings.ratings_per_piece}) AS n_pieces"),
-        F.expr(f"sum(residual) / (count(*) + {settings.bias_damping}D) AS bias"),
-    )
-    # ALS seeds a vector by its index, so a fixed order makes the fit repeatable.
-    pieces, _ = number_rows(biases.selectExpr("*", "explode(sequence(0, n_pieces - 1)) AS piece").orderBy(key, "piece"))
-    indexed = skew_join(residuals, pieces.where("piece = 0"), key).selectExpr(
-        *residuals.drop("residual").columns,
-        "residual - bias AS residual",
-        f"CAST(position + pmod(xxhash64({other}_id), n_pieces) AS INT) AS {side}_index",
-    )
-    return pieces, indexed
+def _take_out_bias(residuals: DataFrame, key: str, settings: FactorSettings) -> tuple[DataFrame, DataFrame]:
+    """The `n` ratings and the `bias` of each id, and the residuals without it."""
+    bias = F.expr(f"sum(residual) / (count(*) + {settings.bias_damping}D) AS bias")
+    biases = materialize(residuals.groupBy(key).agg(F.expr("count(*) AS n"), bias))
+    return biases, skew_join(residuals, biases, key).selectExpr(*PAIR, "residual - bias AS residual")
+
 
+def _best_vectors(
+    residuals: DataFrame, fixed: DataFrame, key: str, fixed_key: str, settings: FactorSettings
+) -> DataFrame:
+    """The ridge solution for each `key`, given the `fixed` vectors of the other side."""
+    axes = range(settings.rank)
 
-def _join_pieces(pieces: DataFrame, factors: DataFrame, side: str, rank: int) -> DataFrame:
-    """The mean of each id's piece vectors, with its `n` and `bias`."""
-    vector = f"array({', '.join(f'avg(features[{index}])' for index in range(rank))}) AS vector"
-    return pieces.join(factors, F.expr("position = id")).groupBy(f"{side}_id", "n", "bias").agg(F.expr(vector))
+    def gram(i: int, j: int) -> str:
+        ridge = f" + {settings.regularization}D * count(*)" if i == j else ""
+        return f"sum(vector[{min(i, j)}] * vector[{max(i, j)}]){ridge}"
+
+    pull = ", ".join(f"sum(residual * vector[{i}])" for i in axes)
+    solution = ", ".join(" + ".join(f"solver.inverse[{i}][{j}] * pull[{j}]" for j in axes) for i in axes)
+    return (
+        skew_join(residuals, fixed, fixed_key)
+        .groupBy(key)
+        .agg(F.expr(f"{matrix(settings.rank, gram)} AS gram"), F.expr(f"array({pull}) AS pull"))
+        .selectExpr(key, "pull", f"{inverted('gram')} AS solver")
+        .selectExpr(key, f"array({solution}) AS vector")
+    )

@@ -14,7 +14,7 @@ class DenseRatings:
         for user, item, rating in sorted(rows, key=lambda row: row[2]):
             ratings[self.row_of[user], self.column_of[item]] = rating
 
-        self.rated = ~np.isnan(ratings)
+        self.ratings, self.rated = ratings, ~np.isnan(ratings)
         self.means = np.nanmean(ratings, axis=1)
         gap = np.nan_to_num(ratings - self.means[:, None])
         room = np.where(gap > 0, 5 - self.means[:, None], self.means[:, None] - 1)

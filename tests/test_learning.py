@@ -8,7 +8,7 @@ import pytest
 from kindred.jobs.training import train_association_model, train_factor_model
 from kindred.operators.evaluation import mean_absolute_error
 from kindred.operators.learning.blend import BLENDED_MODELS, blend_predictors
-from kindred.operators.learning.factors import FactorSettings
+from kindred.operators.learning.factors import FactorModel, FactorSettings
 from kindred.operators.predictors import predict_baseline, predict_many
 from kindred.operators.ratings import highest_ratings
 from kindred.queries import prediction, recommendation, sql_parts
@@ -16,7 +16,7 @@ from kindred.queries.inputs import held_out, movies, rating_log
 from kindred.queries.sql_parts import TEST, TRAIN
 from tests.brute_force import DenseRatings
 from tests.compare import assert_rows, duckdb_result
-from tests.sample_data import frame, skewed_ratings
+from tests.sample_data import GUEST, frame, skewed_ratings
 
 
 def test_biases_reach_the_exact_minimum(spark, awkward_dir):
@@ -52,10 +52,8 @@ def baseline_mae(spark, sample_dir):
 
 
 @pytest.fixture(scope="module")
-def pieced_model(spark, sample_dir, tmp_path_factory):
-    """A factor model whose hits had to be fitted in several pieces."""
-    ratings = held_out(spark, sample_dir)[0].ratings
-    return train_factor_model(ratings, str(tmp_path_factory.mktemp("factors")), FactorSettings(ratings_per_piece=60))
+def factor_model(spark, sample_dir, tmp_path_factory):
+    return train_factor_model(held_out(spark, sample_dir)[0].ratings, str(tmp_path_factory.mktemp("factors")))
 
 
 def test_factors_beat_the_baseline_and_score_exactly_the_known_users(spark, sample_dir, baseline_mae):
@@ -68,22 +66,30 @@ def test_factors_beat_the_baseline_and_score_exactly_the_known_users(spark, samp
     assert np.mean([abs(row.rating - row.prediction) for row in scored]) < 0.9 * baseline_mae
 
 
-def test_fitting_in_pieces_keeps_the_accuracy(spark, sample_dir, pieced_model, baseline_mae):
-    assert mean_absolute_error(pieced_model.predict(held_out(spark, sample_dir)[1])).first().mae < 0.9 * baseline_mae
+def test_a_hot_id_that_is_spread_over_many_tasks_gets_the_exact_solution(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1})
+    pairs = highest_ratings(frame(spark, skewed_ratings(seed=32)))
+    model = FactorModel.fit(pairs, FactorSettings(iterations=2, regularization=0.1))
+    guest = model.users.where(f"user_id = {GUEST}").first()
+    rated = pairs.where(f"user_id = {GUEST}").join(model.items, "item_id").collect()
+    vectors = np.array([row.item_vector for row in rated])
+    residuals = [row.rating - row.item_bias - guest.user_base for row in rated]
+    exact = np.linalg.solve(vectors.T @ vectors + 0.1 * len(rated) * np.eye(model.rank), vectors.T @ residuals)
+    assert guest.user_vector == pytest.approx(exact, abs=1e-12)
 
 
-def test_factor_lists_equal_scoring_the_whole_catalogue(spark, sample_dir, pieced_model):
+def test_factor_lists_equal_scoring_the_whole_catalogue(spark, sample_dir, factor_model):
     ratings, titles = held_out(spark, sample_dir)[0].ratings, movies(spark, sample_dir)
     catalogue = sorted(row.item_id for row in titles.dropna().collect())
-    learned = {row.item_id: [row.item_bias, *row.item_vector] for row in pieced_model.items.collect()}
-    items = np.array([learned.get(item, [0.0] * (pieced_model.rank + 1)) for item in catalogue])
+    learned = {row.item_id: [row.item_bias, *row.item_vector] for row in factor_model.items.collect()}
+    items = np.array([learned.get(item, [0.0] * (factor_model.rank + 1)) for item in catalogue])
     rated, expected = {row[:2] for row in ratings.collect()}, []
-    for user in pieced_model.users.collect():
+    for user in factor_model.users.collect():
         appeal = np.round(items @ [1.0, *user.user_vector], 9)
         unrated = [i for i in np.argsort(-appeal, kind="stable") if (user.user_id, catalogue[i]) not in rated]
         for rank, i in enumerate(unrated[:5], 1):
             expected.append((user.user_id, rank, catalogue[i], float(user.user_base + appeal[i])))
-    assert_rows(pieced_model.recommend(ratings, titles).select("user_id", "rank", "item_id", "score"), expected)
+    assert_rows(factor_model.recommend(ratings, titles).select("user_id", "rank", "item_id", "score"), expected)
 
 
 def test_factor_lists_cope_with_awkward_ratings(spark, awkward_dir):
@@ -105,17 +111,18 @@ def test_associations_beat_the_most_rated_list(spark, sample_dir):
     assert recommendation.learned_top_n(spark, sample_dir).where("is_hit").count() > 1.2 * popular_hits.num_rows
 
 
-def test_association_lists_equal_scoring_every_item(spark, configure, tmp_path):
+@pytest.mark.parametrize("penalty", [0.001, 0.03])
+def test_association_lists_equal_scoring_every_item_from_the_raw_ratings(spark, configure, tmp_path, penalty):
     configure({"spark.kindred.block_ratings": 40})
     rows = [*skewed_ratings(seed=31), (600, 600, 3.0)]
     dense, pairs = DenseRatings(rows), highest_ratings(frame(spark, rows))
     titled = [item for item in dense.items if item % 7]
     titles = frame(spark, [(item, "") for item in titled], "item_id long, title string")
-    model = train_association_model(pairs, titles, str(tmp_path))
+    model = train_association_model(pairs, titles, str(tmp_path), penalty)
 
-    strengths = np.zeros((len(dense.items), len(dense.items)))
-    for item, next_item, strength in model.associations.collect():
-        strengths[dense.column_of[item], dense.column_of[next_item]] = strength
+    to_raters = dense.rated.T / (dense.rated.sum(axis=0)[:, None] + 10)
+    to_items = np.nan_to_num((dense.ratings - 1) / 4) / dense.rated.sum(axis=1, keepdims=True)
+    strengths = np.maximum(to_raters @ to_items - penalty, 0)
     scores = np.round(dense.rated @ strengths, 9)
     scores = np.where(scores > 0, scores, -1 / dense.rated.sum(axis=0))
     expected = []
