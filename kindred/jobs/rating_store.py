@@ -9,14 +9,20 @@ from kindred.plans.concurrency import together
 from kindred.sources.tables import Table
 
 
-def append_ratings(rows: DataFrame, source: str, path: str, scale: Scale = FIVE_STARS) -> DataFrame:
-    """Add the usable `rows` to the training set at `path` and return it as stored.
-
-    Nothing is merged, so repeats stay. `source` names the rows, and a name that is already in the table
-    is not added again.
+def append_ratings(
+    rows: DataFrame, source: str, path: str, scale: Scale = FIVE_STARS, delivery: str | None = None
+) -> DataFrame:
+    """Add the usable `rows` of a `source` to the training set at `path` and return it as stored.
+
+    Nothing is merged, so repeats stay. A `delivery` with a name is added whole, unless that name has been
+    added before. Without one, each row is added as often as it occurs beyond its copies from that source
+    in the table, so a source may send everything again together with what is new.
     """
     table = Table(rows.sparkSession, path)
-    table.append(usable_ratings(rows, scale).select(*PAIR, "rating", F.lit(source).alias("source")), label=source)
+    added = usable_ratings(rows, scale).select(*PAIR, "rating", F.lit(source).alias("source"))
+    if delivery is None and table.exists():
+        added = added.exceptAll(table.read().where(F.col("source") == source))
+    table.append(added, label=f"{source}-{delivery}" if delivery else "")
     return table.read()
 
 
@@ -29,7 +35,7 @@ class CurrentRatings:
 
     def __init__(self, spark: SparkSession, folder: str, scale: Scale = FIVE_STARS):
         self.spark, self.scale = spark, scale
-        self.table = Table(spark, f"{folder}/current_ratings", key=PAIR)
+        self.table = Table(spark, f"{folder}/current_ratings", key=PAIR, sorted_by=PAIR)
         self.quarantine = Table(spark, f"{folder}/quarantine/updates", key=["update_id"])
 
     def start_from(self, log: DataFrame) -> None:

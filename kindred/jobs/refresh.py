@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from kindred.functions.rounding import round_score
 from kindred.functions.scale import FIVE_STARS, Scale, normalize_rating
+from kindred.jobs.provenance import claim_folder
 from kindred.operators.baseline import item_deviations, user_means
-from kindred.operators.ratings import PAIR, distinct_keys, usable_ratings
-from kindred.operators.similarity.neighbors import nearest_neighbors, refreshed_neighbors
+from kindred.operators.ratings import PAIR, distinct_keys, highest_ratings, usable_ratings
+from kindred.operators.similarity.neighbors import NEIGHBOR_COLUMNS, nearest_neighbors, refreshed_neighbors
 from kindred.operators.similarity.vectors import UserVectors, unit_deviations
 from kindred.plans.joins import skew_join, union_all
 from kindred.plans.scratch import materialize
@@ -26,14 +27,15 @@ class StoredBaseline:
     """
 
     def __init__(self, spark: SparkSession, folder: str, scale: Scale = FIVE_STARS):
-        self.scale = scale
+        self.folder, self.scale = folder, scale
         self.ledger = Table(spark, f"{folder}/ledger")
         self.users = Table(spark, f"{folder}/user_means", key=["user_id"])
         self.items = Table(spark, f"{folder}/item_deviations", key=["item_id"])
 
     def fit(self, log: DataFrame) -> None:
-        """Fit on a rating log. Tables from an earlier attempt are kept."""
+        """Fit on a rating log. Tables from an earlier attempt are kept, and another log is refused."""
         logged = usable_ratings(log, self.scale).selectExpr(*PAIR, "rating", "CAST(NULL AS BIGINT) AS update_id")
+        claim_folder(self.folder, logged, self.scale)
         ratings = self.ledger.create(lambda: logged, FIRST_FIT)
         users = self.users.create(lambda: user_means(ratings), FIRST_FIT)
         self.items.create(lambda: item_deviations(ratings, self.scale, users).drop("item_avg"), FIRST_FIT)
@@ -102,43 +104,54 @@ class StoredNeighbors:
     """Every user's `k` nearest cosine neighbours under `folder`, with the vectors that they come from.
 
     A refresh commits the changed users' vectors and then the changed neighbour rows, under one label.
-    One that was stopped in between is finished first.
+    One that was stopped in between is finished first. Each row remembers the refresh that wrote it, and
+    its rank before that.
     """
 
     def __init__(self, spark: SparkSession, folder: str, k: int, scale: Scale = FIVE_STARS):
-        self.k, self.scale = k, scale
-        self.vectors = Table(spark, f"{folder}/k{k}/vectors", key=PAIR)
-        self.neighbors = Table(spark, f"{folder}/k{k}/neighbors", key=["user_id", "neighbor_id"])
+        self.folder, self.k, self.scale = f"{folder}/k{k}", k, scale
+        self.vectors = Table(spark, f"{self.folder}/vectors", key=PAIR)
+        self.neighbors = Table(spark, f"{self.folder}/neighbors", key=["user_id", "neighbor_id"])
 
     def fit(self, ratings: DataFrame) -> None:
-        """Fit on a rating table. Tables from an earlier attempt are kept."""
+        """Fit on a rating table. Tables from an earlier attempt are kept, and other ratings are refused."""
         ratings = usable_ratings(ratings, self.scale)
+        claim_folder(self.folder, ratings, self.scale)
         vectors = UserVectors(self.vectors.create(lambda: unit_deviations(ratings, self.scale), FIRST_FIT), self.scale)
-        self.neighbors.create(lambda: nearest_neighbors(vectors, self.k), FIRST_FIT)
+        history = "rank AS previous_rank", f"'{FIRST_FIT}' AS written_by"
+        self.neighbors.create(lambda: nearest_neighbors(vectors, self.k).selectExpr("*", *history), FIRST_FIT)
 
     def refresh(self, added: DataFrame) -> None:
-        """Add ratings. A pair keeps its highest rating, so adding the same ones again changes nothing."""
+        """Add ratings. A pair keeps its highest rating, so adding the same ones again is no refresh at all."""
         self._apply(self.vectors.last_label())
-        added = usable_ratings(added, self.scale).select(*PAIR, "rating")
-        earlier = skew_join(self.vectors.read(), distinct_keys(added, ["user_id"]), "user_id", "left_semi")
+        added = highest_ratings(usable_ratings(added, self.scale))
+        earlier = skew_join(self.vectors.read().select(added.columns), added.select("user_id"), "user_id", "left_semi")
+        compared = added.join(earlier.withColumnRenamed("rating", "stored"), PAIR, "left")
+        news = materialize(compared.where("stored IS NULL OR rating > stored").drop("stored"))
+        if news.isEmpty():
+            return
+        theirs = skew_join(earlier, news.select("user_id"), "user_id", "left_semi")
         label = f"ratings-{uuid.uuid4().hex}"
-        self.vectors.upsert(unit_deviations(earlier.select(added.columns).union(added), self.scale), label)
+        self.vectors.upsert(unit_deviations(theirs.unionByName(news), self.scale), label)
         self._apply(label)
 
+    def current(self) -> DataFrame:
+        """The rows of `nearest_neighbors` for all ratings so far."""
+        return self.neighbors.read().select(NEIGHBOR_COLUMNS)
+
     def movements(self) -> DataFrame:
-        """The neighbour table with each row's `previous_rank` at the first fit; null for a later row."""
-        first = self.neighbors.read_label(FIRST_FIT).selectExpr("user_id", "neighbor_id", "rank AS previous_rank")
-        return self.neighbors.read().drop("overlap").join(first, list(self.neighbors.key), "left")
+        """The neighbour table with each row's `previous_rank` before the last refresh; null for a new row."""
+        previous = f"if(written_by = '{self.neighbors.last_label()}', previous_rank, rank) AS previous_rank"
+        return self.neighbors.read().selectExpr("user_id", "neighbor_id", "similarity", "rank", previous)
 
     def _apply(self, label: str) -> None:
         if self.neighbors.has_label(label):
             return
         changed_users = UserVectors(self.vectors.read_label(label)).users.select("user_id")
         vectors = UserVectors(materialize(self.vectors.read()), self.scale)
-        stored = self.neighbors.read()
+        stored, key = self.current(), list(self.neighbors.key)
         wanted = materialize(refreshed_neighbors(stored, vectors, changed_users, self.k))
-        self.neighbors.upsert(
-            wanted.join(stored, wanted.columns, "left_anti"),
-            label,
-            deleted_keys=stored.join(wanted, list(self.neighbors.key), "left_anti"),
-        )
+        changed = wanted.join(stored, wanted.columns, "left_anti")
+        moved = changed.join(stored.selectExpr(*key, "rank AS previous_rank"), key, "left")
+        gone = stored.join(wanted, key, "left_anti")
+        self.neighbors.upsert(moved.withColumn("written_by", F.lit(label)), label, deleted_keys=gone)

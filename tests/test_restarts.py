@@ -1,16 +1,19 @@
 """Jobs that keep stored tables end the same way when they are stopped, rerun or fed in parts."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from kindred.jobs.erasure import create_store, erase_users
+from kindred.jobs.provenance import OtherModelError
 from kindred.jobs.rating_store import CurrentRatings, append_ratings
 from kindred.jobs.refresh import StoredBaseline, StoredNeighbors
-from kindred.jobs.stored_model import StoredModel, UnfinishedModelError, fit_model
+from kindred.jobs.stored_model import MODEL_TABLES, StoredModel, UnfinishedModelError, fit_model
 from kindred.queries import ingest_sql, prediction_sql
 from kindred.sources.warehouse import Warehouse
 from tests.brute_force import DenseRatings
 from tests.compare import assert_rows, assert_same_table, duckdb_result
 from tests.faults import stopped_after_writing
-from tests.sample_data import OFF_SCALE, frame, skewed_ratings
+from tests.sample_data import GUEST, OFF_SCALE, WORKED_TRAIN, frame, skewed_ratings, write_table
 
 
 def test_an_append_happens_once(spark, tmp_path):
@@ -21,6 +24,60 @@ def test_an_append_happens_once(spark, tmp_path):
     assert_rows(stored, [(1, 1, 2.0, "train"), (1, 1, 4.0, "personal"), (1, 1, 4.0, "personal")])
 
 
+def test_a_grown_delivery_adds_just_its_new_rows_and_a_named_one_all(spark, tmp_path):
+    first = [(1, 1, 4.0), (1, 1, 4.0)]
+    second = [*first, (1, 1, 4.0), (2, 5, 3.0)]
+    for rows in (first, second, second):
+        stored = append_ratings(frame(spark, rows), "personal", str(tmp_path))
+        assert_rows(stored.drop("source"), rows)
+    for _ in range(2):
+        stored = append_ratings(frame(spark, first), "personal", str(tmp_path), delivery="monday")
+    assert_rows(stored.drop("source"), second + first)
+
+
+def test_previous_ranks_are_those_before_the_last_refresh(spark, tmp_path):
+    def ranks_after(added):
+        stored.fit(frame(spark, WORKED_TRAIN))
+        stored.refresh(frame(spark, added))
+        return stored.movements().where("user_id = 1").select("neighbor_id", "rank", "previous_rank")
+
+    # Users 6 and 4 are nearest to user 1. User 8 has exactly the taste of user 1, and then so has user 7.
+    stored = StoredNeighbors(spark, str(tmp_path), k=3)
+    first, second = ([(user, 1, 5.0), (user, 3, 1.0)] for user in (8, 7))
+    assert_rows(ranks_after(first), [(8, 1, None), (6, 2, 1), (4, 3, 2)])
+    for _ in range(2):
+        assert_rows(ranks_after(first + second), [(7, 1, None), (8, 2, 1), (6, 3, 2)])
+    assert_rows(ranks_after([(9, 99, 1.0)]), [(7, 1, 1), (8, 2, 2), (6, 3, 3)])
+
+
+def test_a_model_is_not_reused_for_a_file_that_was_replaced(spark, tmp_path):
+    def fit(rows):
+        write_table(tmp_path / "train.parquet", "train_ratings", rows)
+        fit_model(spark.read.parquet(str(tmp_path / "train.parquet")), str(tmp_path / "model"), k=2)
+
+    fit(WORKED_TRAIN)
+    for _ in range(2):
+        with pytest.raises(OtherModelError):
+            fit([(1, 1, 4.0), *WORKED_TRAIN[1:]])
+    fit(WORKED_TRAIN[::-1])
+
+
+def test_erasures_build_on_each_other_and_leave_no_trace(spark, tmp_path):
+    rows, erased = skewed_ratings(seed=22), {GUEST, 91, 92, 999}
+    first, second, third = (str(tmp_path / name) for name in ("first", "second", "third"))
+    create_store(frame(spark, rows), first, k=4)
+    erase_users(first, frame(spark, [(GUEST,), (GUEST,), (999,), (None,)], "user_id long"), second)
+    twins = frame(spark, [(91,), (92,)], "user_id long")
+    with stopped_after_writing("vectors"):
+        erase_users(second, twins, third)
+    model = erase_users(second, twins, third)
+
+    assert_rows(model.neighbors, DenseRatings([row for row in rows if row[0] not in erased]).neighbors(4))
+    for file in (tmp_path / "third").rglob("*.parquet"):
+        columns = pq.read_table(file).to_pydict()
+        assert not erased & {*columns.get("user_id", []), *columns.get("neighbor_id", [])}
+
+
 def test_merging_overlapping_parts_of_the_feed_equals_merging_it_whole(spark, awkward_dir, tmp_path):
     warehouse, current = Warehouse(spark, awkward_dir), CurrentRatings(spark, str(tmp_path))
     for part in ("update_id % 3 != 0", "update_id % 3 != 1"):
@@ -53,7 +110,7 @@ def test_a_stopped_neighbor_refresh_ends_like_a_fit_from_scratch(spark, tmp_path
         stored.refresh(frame(spark, first))
 
     stored.refresh(frame(spark, second))
-    assert_rows(stored.neighbors.read(), DenseRatings(known + second).neighbors(4))
+    assert_rows(stored.current(), DenseRatings(known + second).neighbors(4))
 
 
 def test_a_stopped_fit_cannot_score_and_resumes_from_its_finished_tables(spark, worked, worked_test, tmp_path):
@@ -65,6 +122,6 @@ def test_a_stopped_fit_cannot_score_and_resumes_from_its_finished_tables(spark,
         fit_model(worked.ratings, str(tmp_path), k=3)
 
     fit_model(worked.ratings, str(tmp_path), k=2)
-    assert [len(list(table.iterdir())) for table in tmp_path.iterdir()] == [1] * 5
+    assert [len(list(table.glob("_commits/*"))) for table in tmp_path.iterdir()] == [1] * len(MODEL_TABLES)
     scores = StoredModel.load(spark, str(tmp_path)).score(worked_test.where("item_id >= 5"))
     assert_rows(scores, [(1, 5, 3.333333, 5.0), (6, 8, 4.0, 4.0)])
