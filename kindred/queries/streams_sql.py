@@ -20,9 +20,10 @@ LATEST_RATINGS = f"""
     QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC NULLS LAST, rating DESC) = 1"""
 
 RUNNING_AVERAGES = f"""
-    SELECT level, id, count(*) AS n_ratings, count(update_id) AS n_new, avg(rating) AS avg_rating
+    SELECT level, id, count(rating) AS n_ratings, count(update_id) AS n_new, avg(rating) AS avg_rating
     FROM (SELECT *, unnest(['global', 'user', 'item']) AS level, unnest([0, user_id, item_id]) AS id
-          FROM (SELECT * FROM {LOG} UNION ALL BY NAME SELECT * FROM {FEED}))
+          FROM (SELECT * FROM {LOG} UNION ALL BY NAME SELECT * FROM {FEED})
+          UNION ALL BY NAME SELECT 'global' AS level, 0 AS id)
     GROUP BY ALL"""
 
 TRENDING_ITEMS = f"""

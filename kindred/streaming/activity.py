@@ -8,7 +8,7 @@ from kindred.functions.scale import FIVE_STARS, Scale
 from kindred.operators.ratings import PAIR, distinct_keys, usable_ratings
 from kindred.operators.sheets import RATINGS_ASKED_FOR
 from kindred.operators.statistics import level_averages
-from kindred.plans.joins import look_up, skew_join
+from kindred.plans.joins import look_up, matching
 from kindred.plans.ranking import top_n
 from kindred.sources.tables import Table
 from kindred.streaming.runner import StreamJob, once_per_update, start_query
@@ -20,9 +20,13 @@ def track_running_averages(
     updates: DataFrame, log: DataFrame, folder: str, interval: str | None = None, scale: Scale = FIVE_STARS
 ) -> StreamJob:
     """Keep the global, user and item means over `log` and the feed. `n_new` counts the feed's ratings."""
-    means = Table(updates.sparkSession, f"{folder}/means", key=["level", "id"])
-    logged = level_averages(usable_ratings(log, scale), LEVELS)
-    means.replace(logged.selectExpr("level", "id", "n_ratings", "0L AS n_new", "avg_rating"), label="log")
+    spark = updates.sparkSession
+    means = Table(spark, f"{folder}/means", key=["id", "level"], sorted_by=["id"])
+    # The global mean has its row even before there is any rating.
+    nothing = spark.range(1).selectExpr("'global' AS level", "id", "0L AS n_ratings", "double(NULL) AS avg_rating")
+    start = level_averages(usable_ratings(log, scale), LEVELS).union(nothing).groupBy("level", "id")
+    figures = ("sum(n_ratings) AS n_ratings", "0L AS n_new", "max(avg_rating) AS avg_rating")
+    means.replace(start.agg(*map(F.expr, figures)), label="log")
     logged = means.read_label("log").selectExpr("level", "id", "n_ratings AS n_logged", "avg_rating AS logged_avg")
 
     def handle(changed: DataFrame, label: str) -> None:
@@ -81,24 +85,32 @@ def track_ready_users(
     """Keep the users who have rated `asked_for` different items, and when they got there.
 
     A late message can move `ready_at` earlier. A repeated one cannot change a minimum, so the feed needs
-    no de-duplication here.
+    no de-duplication here. Per user, only the number of items and the earliest `asked_for` are stored, so
+    a batch does not go through anyone's history.
     """
     spark = updates.sparkSession
-    first_ratings = Table(spark, f"{folder}/first_ratings", key=PAIR)
+    earliest = Table(spark, f"{folder}/earliest_ratings", key=["user_id"], sorted_by=["user_id"])
     ready = Table(spark, f"{folder}/ready_users", key=["user_id"])
 
     def handle(changed: DataFrame, label: str) -> None:
-        first_ratings.upsert(changed, label)
-        theirs = skew_join(first_ratings.read(), distinct_keys(changed, ["user_id"]), "user_id", "left_semi")
-        counts = theirs.groupBy("user_id").agg(F.expr("count(*) AS n_items")).where(F.col("n_items") >= asked_for)
-        times = (
-            top_n(theirs, ["user_id"], ["rated_at"], asked_for)
-            .groupBy("user_id")
-            .agg(F.expr("min(rated_at) AS first_rated_at"), F.expr("max(rated_at) AS ready_at"))
-        )
-        ready.upsert(times.join(counts, "user_id"), label)
+        rows = changed.selectExpr(*PAIR, "rated_at", "CAST(is_new AS BIGINT) AS n_items")
+        if earliest.exists():
+            stored = matching(earliest.read(), changed, "user_id")
+            rows = rows.union(stored.selectExpr(*PAIR, "rated_at", "if(rank = 1, n_items, 0)"))
+        counts = rows.groupBy("user_id").agg(F.expr("sum(n_items) AS n_items"))
+        times = rows.groupBy(PAIR).agg(F.expr("min(rated_at) AS rated_at"))
+        earliest.upsert(top_n(times, ["user_id"], ["rated_at", "item_id"], asked_for).join(counts, "user_id"), label)
+
+        enough = earliest.read_label(label).where(F.col("n_items") >= asked_for).groupBy("user_id")
+        figures = ("min(rated_at) AS first_rated_at", "max(rated_at) AS ready_at", "max(n_items) AS n_items")
+        ready.upsert(enough.agg(*map(F.expr, figures)), label)
 
     dated = usable_ratings(updates, scale).where("rated_at IS NOT NULL")
-    firsts = dated.groupBy(PAIR).agg(F.expr("min(rated_at) AS rated_at"))
+    # In a stream, the current time is that of the batch, and a retry of the batch has the same.
+    firsts = (
+        dated.withColumn("batch_at", F.current_timestamp())
+        .groupBy(PAIR)
+        .agg(F.expr("min(rated_at) AS rated_at"), F.expr("min(batch_at) = max(batch_at) AS is_new"))
+    )
     query = start_query(firsts, handle, f"{folder}/checkpoint", interval)
     return StreamJob([query], ready, "user_id long, first_rated_at timestamp, ready_at timestamp, n_items long")

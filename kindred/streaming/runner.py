@@ -4,8 +4,6 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -50,17 +48,8 @@ class StreamJob:
 
 
 def once_per_update(updates: DataFrame) -> DataFrame:
-    """Each `update_id` at its first delivery.
-
-    A stream's `dropDuplicates` shuffles every copy to one task, so copies that sit together are dropped
-    first. That keeps a message that is sent in a loop from holding up the batch.
-    """
-
-    def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["update_id"].to_numpy(), return_index=True)[1])
-
-    return updates.mapInArrow(drop_local_copies, updates.schema).dropDuplicates(["update_id"])
+    """Each `update_id` at its first delivery."""
+    return updates.dropDuplicates(["update_id"])
 
 
 def start_query(stream: DataFrame, handle: BatchHandler, checkpoint: str, interval: str | None) -> StreamingQuery:

@@ -74,7 +74,7 @@ def test_trending_items(check):
 
 
 def test_ready_users(check):
-    check(activity.track_ready_users, streams_sql.READY_USERS, stop_at="first_ratings")
+    check(activity.track_ready_users, streams_sql.READY_USERS, stop_at="earliest_ratings")
 
 
 def test_baseline_error(check, tables):
@@ -95,7 +95,7 @@ def test_recommendations(check, tables):
     check(
         lambda feed, folder: serving.refresh_recommendations(feed, tables("ratings"), tables("movies"), folder),
         streams_sql.CURRENT_RECOMMENDATIONS,
-        stop_at="arrived_ratings",
+        stop_at="history",
     )
 
 
