@@ -2,21 +2,24 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from inspect import signature
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kindred.functions.scale import FIVE_STARS, POPULARITY_THRESHOLD, Scale
-from kindred.jobs import ingest, studies
+from kindred.jobs import erasure, ingest, studies
+from kindred.jobs.provenance import OtherModelError
 from kindred.jobs.stored_model import StoredModel, UnfinishedModelError, fit_model
 from kindred.operators.evaluation import K_GRID, SIMPLE_MODELS
-from kindred.operators.predictors import DEFAULT_K, PREDICTORS
+from kindred.operators.predictors import DEFAULT_K, PREDICTORS, TrainingSet
 from kindred.operators.recommend import SHEET_KS
+from kindred.operators.similarity.items import similar_items
 from kindred.plans.scratch import new_folder, scratch_scope
 from kindred.queries.listing import all_queries
 from kindred.session import build_session
-from kindred.sources.deliveries import Delivery, LineCountError, check_row_count
+from kindred.sources.deliveries import Delivery, RefusedInputError, Strictness
 from kindred.sources.files import SharedPath
 from kindred.sources.ratings import rating_file
 from kindred.sources.sheets import sheet_file
@@ -35,8 +38,8 @@ def profile(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def compare_models(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report the mean absolute error of several predictors."""
-    data = _train_and_test(spark, args)
-    return studies.compare_simple_models(data, methods=args.methods, **_study_options(spark, args))
+    data, options = _train_and_test(spark, args), _study_options(spark, args)
+    return studies.compare_simple_models(data, methods=args.methods, over_all_targets=args.all_targets, **options)
 
 
 def compare_similarities(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -46,7 +49,14 @@ def compare_similarities(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def select_k(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report error and storage by neighbourhood size, against the baseline."""
-    return studies.select_k(_train_and_test(spark, args), ks=args.k, **_study_options(spark, args))
+    data, options = _train_and_test(spark, args), _study_options(spark, args)
+    return studies.select_k(data, ks=args.k, baseline_mae=args.baseline_mae, **options)
+
+
+def judge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report which models beat a given error by more than chance."""
+    data, options = _train_and_test(spark, args), _study_options(spark, args)
+    return studies.judge_against_given_mae(data, args.baseline_mae, ks=args.k, **options)
 
 
 def evaluate_knn(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -72,9 +82,29 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
     return ratings.groupBy("file_kind").count()
 
 
+def load_whole(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load rating files, each whole or not at all, and name the first line that fails."""
+    files = [rating_file(spark, path, sep=args.separator) for path in args.files]
+    delivery = _as_asked(sum(files[1:], files[0]), args)
+    return ingest.load_whole_files(delivery, args.separator, _folder(spark, args), Scale(*args.scale))
+
+
 def fit(spark: SparkSession, args: Namespace) -> None:
     """Fit the baseline and neighbour models and store them as tables."""
-    fit_model(spark.read.parquet(args.train), args.model, args.k, Scale(*args.scale))
+    store = erasure.create_store if args.keep_ratings else fit_model
+    store(spark.read.parquet(args.train), args.model, args.k, Scale(*args.scale))
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Write a stored model and its ratings anew, without the people who withdrew."""
+    erasure.erase_users(args.model, spark.read.parquet(args.users), args.output)
+    print(f"Switch to {args.output} and delete {args.model} to complete the erasure")
+
+
+def relate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List related titles for every rated movie."""
+    training = TrainingSet(spark.read.parquet(args.ratings), Scale(*args.scale))
+    return publish(similar_items(training.vectors, spark.read.parquet(args.titles)), args.output)
 
 
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -107,11 +137,14 @@ def build_parser() -> ArgumentParser:
 
     study = (_text_options, _scale_option, _report_option)
     add(profile, _data_options, *study)
-    add(compare_models, _split_options, *study).add_argument(
-        "--methods", type=str.lower, nargs="+", choices=PREDICTORS, default=SIMPLE_MODELS
-    )
+    options = add(compare_models, _split_options, *study)
+    options.add_argument("--methods", type=str.lower, nargs="+", choices=PREDICTORS, default=SIMPLE_MODELS)
+    options.add_argument("--all-targets", action="store_true", help="divide by all test rows, not the scored ones")
     add(compare_similarities, _split_options, *study)
-    add_sizes(add(select_k, _split_options, *study), K_GRID)
+    for job in (select_k, judge):
+        options = add(job, _split_options, *study)
+        add_sizes(options, K_GRID)
+        options.add_argument("--baseline-mae", type=float, required=job is judge, help="the error to beat")
 
     options = add(evaluate_knn, _split_options, *study)
     add_sizes(options, studies.EVALUATED_KS)
@@ -123,11 +156,23 @@ def build_parser() -> ArgumentParser:
     )
     add_sizes(add(recommend_knn, _data_options, _sheet_options, *study), SHEET_KS)
     add(load, _split_options, _text_options, _scale_option)
+    add(load_whole, _text_options, _scale_option).add_argument("files", nargs="+", help="rating files")
 
     options = add(fit, _scale_option)
     options.add_argument("--train", required=True, help="Parquet with user_id, item_id and rating")
     options.add_argument("--model", required=True, help="folder for the model's tables")
     options.add_argument("--k", type=int, default=DEFAULT_K, help="neighbourhood size")
+    options.add_argument("--keep-ratings", action="store_true", help="store the ratings too, as `erase` needs")
+
+    options = add(erase)
+    options.add_argument("--model", required=True, help="folder of a fit with its ratings")
+    options.add_argument("--users", required=True, help="Parquet with the user_id of everyone to erase")
+    options.add_argument("--output", required=True, help="folder for the model and ratings without them")
+
+    options = add(relate, _scale_option)
+    options.add_argument("--ratings", required=True, help="Parquet with user_id, item_id and rating")
+    options.add_argument("--titles", required=True, help="Parquet with item_id and title")
+    options.add_argument("--output", required=True, help="table for the lists")
 
     options = add(score)
     options.add_argument("--model", required=True, help="folder of a finished fit")
@@ -150,7 +195,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             result = args.job(spark, args)
             if result is not None:
                 result.show(SHOWN_ROWS, truncate=False)
-    except (AnalysisException, FileExistsError, LineCountError, UnfinishedModelError) as refusal:
+    except (AnalysisException, FileExistsError, OtherModelError, RefusedInputError, UnfinishedModelError) as refusal:
         raise SystemExit(f"kindred: {refusal}") from refusal
 
 
@@ -168,12 +213,14 @@ def _split_options(options: ArgumentParser) -> None:
 def _sheet_options(options: ArgumentParser) -> None:
     options.add_argument("--personal", required=True, help="sheet of item, title and optional rating")
     options.add_argument("--personal-lines", type=int, help="refuse the sheet unless it has this many lines")
-    options.add_argument("--personal-separator", default=",", help="literal text between the sheet's fields")
+    options.add_argument("--personal-separator", default=",", help="text between the sheet's fields")
     options.add_argument("--user", type=int, required=True, help="user id of the sheet's owner")
 
 
 def _text_options(options: ArgumentParser) -> None:
-    options.add_argument("--separator", default="\t", help="literal text between fields; a tab by default")
+    options.add_argument("--separator", default="\t", help="text between fields; a tab by default")
+    options.add_argument("--pattern", action="store_true", help="take separators as regular expressions")
+    options.add_argument("--strict", action="store_true", help="fail if any line is bad, not only if all are")
     options.add_argument("--folder", help="folder for tables and quarantined lines; a new one by default")
 
 
@@ -187,23 +234,22 @@ def _report_option(options: ArgumentParser) -> None:
 
 
 def _data(spark: SparkSession, args: Namespace) -> Delivery:
-    return _whole(rating_file(spark, args.data, "train", args.separator, args.data_lines))
+    return _as_asked(rating_file(spark, args.data, "train", args.separator, args.data_lines), args)
 
 
 def _train_and_test(spark: SparkSession, args: Namespace, **shape: int) -> Delivery:
     train = rating_file(spark, args.train, "train", args.separator, args.train_lines, **shape)
-    return _whole(train + rating_file(spark, args.test, "test", args.separator, args.test_lines, **shape))
+    return _as_asked(train + rating_file(spark, args.test, "test", args.separator, args.test_lines, **shape), args)
 
 
 def _personal(spark: SparkSession, args: Namespace) -> Delivery:
-    return _whole(sheet_file(spark, args.personal, args.user, args.personal_separator, args.personal_lines))
+    return _as_asked(sheet_file(spark, args.personal, args.user, args.personal_separator, args.personal_lines), args)
 
 
-def _whole(delivery: Delivery) -> Delivery:
+def _as_asked(delivery: Delivery, args: Namespace) -> Delivery:
     """With one file per role, a job that went on without a refused file would report on nothing."""
-    if delivery.checks_counts:
-        check_row_count(delivery, strict=True)
-    return delivery
+    strictness = Strictness.ANY_LINE if args.strict else Strictness.WHOLE_FILE
+    return replace(delivery, are_patterns=args.pattern, strictness=strictness)
 
 
 def _folder(spark: SparkSession, args: Namespace) -> str:

@@ -3,14 +3,18 @@
 Each job writes its tables under `folder`, and rejected rows under `folder/quarantine`.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kindred.functions.scale import FIVE_STARS, Scale
 from kindred.operators.ratings import rating_matrix
 from kindred.operators.sheets import SheetSplit, item_titles, sheet_readiness, split_rated_unrated
 from kindred.plans.concurrency import together
+from kindred.plans.joins import skew_join
 from kindred.plans.scratch import materialize
-from kindred.sources.deliveries import Delivery
+from kindred.sources.deliveries import Delivery, RefusedInputError, Strictness, check_row_count, numbered_lines
 from kindred.sources.ratings import parse_ratings
 from kindred.sources.sheets import parse_sheets
 from kindred.sources.tables import publish
@@ -37,6 +41,7 @@ def load_ratings(delivery: Delivery, folder: str, scale: Scale = FIVE_STARS, wit
     """The good ratings of a delivery. The text is parsed once, and the other lines are quarantined."""
     parsed = materialize(parse_ratings(delivery, scale, within_shape))
     quarantine_rating_lines(parsed, folder)
+    _enforce_strictness(delivery, parsed)
     return accepted_lines(parsed)
 
 
@@ -44,6 +49,7 @@ def load_sheets(delivery: Delivery, folder: str, scale: Scale = FIVE_STARS) -> D
     """The good entries of a delivery of personal sheets. The other lines are quarantined."""
     parsed = materialize(parse_sheets(delivery, scale))
     publish(rejected_lines(parsed), f"{folder}/quarantine/sheet_lines", ["reason"])
+    _enforce_strictness(delivery, parsed)
     return accepted_lines(parsed).withColumnRenamed("file_id", "sheet_id")
 
 
@@ -52,6 +58,38 @@ def ingest_ratings(delivery: Delivery, folder: str, scale: Scale = FIVE_STARS) -
     return publish(load_ratings(delivery, folder, scale), f"{folder}/ratings", ["file_kind"])
 
 
+def load_whole_files(delivery: Delivery, sep: str, folder: str, scale: Scale = FIVE_STARS) -> DataFrame:
+    """Store in the table `ratings` each file whole or not at all, and return a row on every file.
+
+    All files are split at `sep`. A file's `status` is 'unknown_file', else the fault of its first bad line,
+    else 'line_count', else 'loaded'. If the delivery is strict, a failed file is an error, raised once
+    the others are stored.
+    """
+    counts = check_row_count(delivery).select("file_id", "status")
+    files = counts.join(delivery.files.select("file_id", "file_kind"), "file_id", "left").withColumn("sep", F.lit(sep))
+    files = materialize(files)
+    everything = replace(delivery, files=files, lines=numbered_lines(delivery), checks_counts=False)
+    parsed = materialize(parse_ratings(everything, scale, keep=["line_no"]))
+
+    first_fault = F.expr("min(struct(line_no, reason, line_text)) AS first")
+    faults = parsed.where("reason IS NOT NULL").groupBy("file_id").agg(F.expr("count(*) AS n_bad"), first_fault)
+    status = "if(status = 'unlisted', 'unknown_file', nvl(first.reason, if(status = 'ok', 'loaded', 'line_count')))"
+    verdicts = materialize(files.join(faults, "file_id", "left").withColumn("status", F.expr(status)))
+    whole = skew_join(parsed, verdicts.where("status = 'loaded'").select("file_id"), "file_id", "left_semi")
+    stored = publish(accepted_lines(whole).drop("line_no"), f"{folder}/ratings", ["file_kind"])
+
+    if delivery.strictness != Strictness.NOTHING:
+        if failed := verdicts.where("status != 'loaded'").orderBy("file_id").first():
+            where = f" in line {failed.first.line_no}: {failed.first.line_text[:200]!r}" if failed.first else ""
+            raise RefusedInputError(f"File {failed.file_id} was not loaded: {failed.status}{where}")
+    loaded = stored.groupBy("file_id").agg(F.expr("count(*) AS n_loaded"), F.expr("avg(rating) AS avg_rating"))
+    return (
+        verdicts.join(loaded, "file_id", "left")
+        .fillna(0, ["n_bad", "n_loaded"])
+        .selectExpr("file_id", "status", "n_bad", "first.line_no AS first_bad_line", "n_loaded", "avg_rating")
+    )
+
+
 def ingest_matrix(delivery: Delivery, folder: str, scale: Scale = FIVE_STARS) -> DataFrame:
     """Store the ratings within the declared shape as the table `matrix`, train and test apart."""
     ratings = load_ratings(delivery, folder, scale, within_shape=True)
@@ -78,3 +116,18 @@ def split_sheets(sheets: DataFrame, folder: str, scale: Scale = FIVE_STARS) -> D
         lambda: publish(split.bad, f"{folder}/quarantine/sheet_rows"),
     )
     return sheet_readiness(SheetSplit(*stored))
+
+
+def _enforce_strictness(delivery: Delivery, parsed: DataFrame) -> None:
+    if delivery.strictness == Strictness.NOTHING:
+        return
+    if delivery.checks_counts:
+        check_row_count(delivery, strict=True)
+    example = "min(struct(reason, left(line_text, 200) AS text)) FILTER (WHERE reason IS NOT NULL) AS example"
+    files = parsed.groupBy("file_id").agg(*map(F.expr, ("count(*) AS n_lines", "count(reason) AS n_bad", example)))
+    too_many = "n_bad > 0" if delivery.strictness == Strictness.ANY_LINE else "n_bad = n_lines"
+    if failed := files.where(too_many).orderBy("file_id").first():
+        raise RefusedInputError(
+            f"File {failed.file_id} has {failed.n_bad} bad lines of {failed.n_lines}, "
+            f"such as {failed.example.reason} in {failed.example.text!r}"
+        )

@@ -77,13 +77,14 @@ def users_per_item(ratings: DataFrame, page_span: int | None = None) -> DataFram
     """The sorted, distinct `user_ids` of each item.
 
     A whole set has to fit into one row. Where it may not, `page_span` gives one row per `page`, a
-    range of that many ids, instead.
+    range of that many ids, instead. Page 0 starts at id 0, and negative ids have negative pages.
     """
     return _id_sets(ratings, "item", "user", page_span)
 
 
 def _id_sets(ratings: DataFrame, owner: str, member: str, page_span: int | None) -> DataFrame:
-    page = [F.expr(f"{member}_id DIV {page_span:d} AS page")] if page_span else []
+    rounded_down = f"{member}_id DIV {page_span} - if({member}_id % {page_span} < 0, 1, 0)"
+    page = [F.expr(f"{rounded_down} AS page")] if page_span else []
     # Repeats go first, spread by pair, so that an owner's task receives no more than the row it returns.
     sets = (
         ratings.select(PAIR)

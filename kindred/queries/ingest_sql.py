@@ -1,9 +1,27 @@
 """The results of `kindred.queries.ingest`, stated in DuckDB SQL."""
 
+from kindred.queries import sql_parts as sql
 from kindred.queries.sql_parts import FEED, FILE_RATINGS, LOG, RATING_LINES, SHAPED_RATINGS, SHEET_ROWS, TRAIN, usable
 
 READ_RATINGS = f"SELECT file_id, file_kind, user_id, item_id, rating FROM {FILE_RATINGS}"
 
+_TABBED_FILES = "(SELECT DISTINCT file_id, chr(9) AS sep FROM rating_lines)"
+_TABBED_LINES = r"""(
+    SELECT file_id, line_no, regexp_replace(line_text, '[\t ,;:]+', chr(9), 'g') AS line_text FROM rating_lines)"""
+
+LOAD_RATINGS_STRICT = f"""
+    WITH parsed AS (SELECT *, CASE {sql.LINE_FAULTS} END AS reason
+                    FROM {sql.split_lines(_TABBED_FILES, _TABBED_LINES, "file_id")}),
+    arrived AS (SELECT file_id, count(*) AS n, count(reason) AS n_bad, avg(numbers[3]) AS mean,
+                       min(line_no) FILTER (reason IS NOT NULL) AS first_bad_line, arg_min(reason, line_no) AS fault
+                FROM parsed GROUP BY file_id)
+    SELECT file_id,
+        CASE WHEN sep IS NULL THEN 'unknown_file' WHEN fault IS NOT NULL THEN fault
+             WHEN coalesce(n, 0) != expected_lines THEN 'line_count' ELSE 'loaded' END AS status,
+        coalesce(n_bad, 0) AS n_bad, first_bad_line, if(status = 'loaded', coalesce(n, 0), 0) AS n_loaded,
+        if(status = 'loaded', mean, NULL) AS avg_rating
+    FROM rating_files FULL JOIN arrived USING (file_id)"""
+
 REJECTED_RATING_LINES = f"SELECT file_id, line_text, reason FROM {RATING_LINES} WHERE reason IS NOT NULL"
 
 CHECK_ROW_COUNT = """
@@ -50,3 +68,12 @@ UPSERT_RATINGS = f"""
           UNION ALL SELECT user_id, item_id, rating, rated_at, false FROM {FEED})
     QUALIFY row_number() OVER (
         PARTITION BY user_id, item_id ORDER BY rated_at DESC NULLS LAST, rating DESC, is_logged DESC) = 1"""
+
+_REMAINING = f"(SELECT * FROM {TRAIN} ANTI JOIN personal_sheets USING (user_id))"
+
+ERASE_USERS = f"""
+    SELECT 'neighbor' AS part, user_id AS id, rank, neighbor_id, similarity AS value
+    FROM {sql.places(_REMAINING)} WHERE rank <= 100
+    UNION ALL SELECT 'user', user_id, 0, NULL, round(avg(rating), 9) FROM {_REMAINING} GROUP BY user_id
+    UNION ALL SELECT 'item', item_id, 0, NULL, round(avg(deviation), 9)
+    FROM {sql.deviations(_REMAINING)} GROUP BY item_id"""

@@ -24,3 +24,16 @@ RECOMMENDATION_EXPOSURE = f"""
                 UNION ALL SELECT 'popular', * FROM ({RECOMMEND_ALL_POPULAR}))
           GROUP BY ALL)
     LEFT JOIN (SELECT item_id, count(*) AS n FROM {LOG} GROUP BY ALL) USING (item_id)"""
+
+SIMILAR_ITEMS = f"""
+    WITH entries AS (SELECT user_id, item_id, deviation,
+                            sqrt(sum(deviation * deviation) OVER (PARTITION BY item_id)) AS norm
+                     FROM {sql.vectors(LOG)}),
+    pairs AS (SELECT a.item_id, b.item_id AS similar_item_id, count(*) AS overlap,
+                     round(sum(a.deviation * b.deviation / a.norm / b.norm), 9) AS similarity
+              FROM entries a JOIN entries b USING (user_id)
+              WHERE a.item_id != b.item_id AND a.norm > 0 AND b.norm > 0 GROUP BY ALL)
+    SELECT p.item_id, row_number() OVER (PARTITION BY p.item_id ORDER BY similarity DESC, similar_item_id) AS rank,
+        similar_item_id, title, similarity, overlap
+    FROM pairs p JOIN movies m ON m.item_id = similar_item_id
+    WHERE similarity > 0 AND overlap >= 2 AND title IS NOT NULL QUALIFY rank <= 5"""

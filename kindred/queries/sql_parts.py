@@ -35,14 +35,17 @@ def split_lines(files: str, lines: str, key: str) -> str:
         FROM {lines} LEFT JOIN {files} USING ({key}))"""
 
 
+LINE_FAULTS = """
+    WHEN len(fields) < 3 THEN 'too_few_fields'
+    WHEN integers[1] IS NULL OR integers[2] IS NULL THEN 'bad_id'
+    WHEN numbers[3] IS NULL THEN 'bad_rating'
+    WHEN numbers[3] NOT BETWEEN 1 AND 5 THEN 'out_of_range'"""
+
 RATING_LINES = f"""(
     SELECT *, integers[1] AS user_id, integers[2] AS item_id, numbers[3] AS rating,
         CASE WHEN sep IS NULL THEN 'unknown_file'
              WHEN n_lines != expected_lines THEN 'line_count'
-             WHEN len(fields) < 3 THEN 'too_few_fields'
-             WHEN integers[1] IS NULL OR integers[2] IS NULL THEN 'bad_id'
-             WHEN numbers[3] IS NULL THEN 'bad_rating'
-             WHEN numbers[3] NOT BETWEEN 1 AND 5 THEN 'out_of_range' END AS reason
+             {LINE_FAULTS} END AS reason
     FROM {split_lines("rating_files", "rating_lines", "file_id")})"""
 
 FILE_RATINGS = f"(SELECT * FROM {RATING_LINES} WHERE reason IS NULL)"

@@ -81,6 +81,16 @@ def users_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.users_per_item(rating_log(spark, data_dir))
 
 
+def items_per_user_pages(spark: SparkSession, data_dir: str, page_span: int = 256) -> DataFrame:
+    """Each user's rated items in one row per range of ids, so that a shared account's rows stay small."""
+    return ratings.items_per_user(rating_log(spark, data_dir), page_span)
+
+
+def users_per_item_pages(spark: SparkSession, data_dir: str, page_span: int = 256) -> DataFrame:
+    """Each item's raters in one row per range of ids, so that a hit's rows stay small."""
+    return ratings.users_per_item(rating_log(spark, data_dir), page_span)
+
+
 def train_test_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad rows, conflicting repeats, unseen users and items, and shared pairs of the train and test tables."""
     warehouse = Warehouse(spark, data_dir)

@@ -56,6 +56,14 @@ USERS_PER_ITEM = f"""
     SELECT item_id, list_sort(list(DISTINCT user_id)) AS user_ids, count(DISTINCT user_id) AS n_users
     FROM {LOG} GROUP BY item_id"""
 
+ITEMS_PER_USER_PAGES = f"""
+    SELECT user_id, item_id >> 8 AS page, list_sort(list(DISTINCT item_id)) AS item_ids, len(item_ids) AS n_items
+    FROM {LOG} GROUP BY user_id, page"""
+
+USERS_PER_ITEM_PAGES = f"""
+    SELECT item_id, user_id >> 8 AS page, list_sort(list(DISTINCT user_id)) AS user_ids, len(user_ids) AS n_users
+    FROM {LOG} GROUP BY item_id, page"""
+
 TRAIN_TEST_AUDIT = " UNION ALL ".join(
     f"""(
     WITH mine AS {sql.usable(f"{name}_ratings")}, theirs AS {sql.usable(f"{other}_ratings")}

@@ -43,6 +43,28 @@ SELECT_K = f"""
         8 * {_N_USERS} * least(k, {_N_USERS}) AS storage_bytes
     FROM margins"""
 
+JUDGE_AGAINST_GIVEN_MAE = f"""
+    WITH loaded AS {FILE_RATINGS},
+    errors AS (
+        SELECT *, avg(error) OVER (PARTITION BY model) AS mean FROM (
+            SELECT 'baseline' AS model, user_id, abs(rating - baseline_prediction) AS error
+            FROM {sql.simple_predictions(_TRAIN, _TEST)}
+            UNION ALL SELECT 'cosine', user_id, abs(rating - prediction)
+            FROM {sql.knn_predictions(_TRAIN, _TEST, sql.EVERYONE)}
+            UNION ALL SELECT 'knn_' || k, user_id, abs(rating - prediction)
+            FROM {sql.knn_predictions(_TRAIN, _TEST, sql.NINE_SIZES, with_self=True)})),
+    users AS (SELECT model, user_id, mean, count(*) AS targets, count(error) AS scored, sum(error - mean) AS excess
+              FROM errors GROUP BY ALL),
+    models AS (SELECT model, mean, sum(targets)::BIGINT AS targets, sum(scored)::BIGINT AS scored,
+                      sqrt(sum(excess * excess)) / sum(scored) AS spread FROM users GROUP BY ALL)
+    SELECT model, coalesce(targets, 0) AS n_targets, coalesce(scored, 0) AS n_scored, round(mean, 4) AS mae,
+        round(mean * scored / targets, 4) AS mae_all_targets, round(mean - 0.7669, 4) AS margin,
+        round(spread, 4) AS std_error,
+        CASE WHEN mean - 0.7669 < -1.96 * spread THEN 'better' WHEN mean - 0.7669 > 1.96 * spread THEN 'worse'
+             WHEN mean IS NOT NULL THEN 'unclear' END AS verdict
+    FROM (SELECT unnest({["baseline", "cosine", *(f"knn_{k}" for k in sql.NINE_SIZES)]}) AS model)
+    LEFT JOIN models USING (model)"""
+
 EVALUATE_KNN = f"""
     WITH loaded AS {SHAPED_RATINGS}
     SELECT k, round(mae, 4) AS mae, n_scored, n_targets

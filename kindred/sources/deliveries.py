@@ -1,8 +1,9 @@
 """Deliveries: headerless text files, together with what their sender declares about them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from enum import Enum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.functions.text import literal_pattern
@@ -11,27 +12,41 @@ from kindred.plans.joins import skew_join
 from kindred.plans.scratch import materialize
 
 
-class LineCountError(ValueError):
+class RefusedInputError(ValueError):
+    """A delivered file cannot be used."""
+
+
+class LineCountError(RefusedInputError):
     """A file does not have the number of lines that was declared for it."""
 
 
+class Strictness(Enum):
+    """What stops a job. Rejected lines are quarantined in any case."""
+
+    NOTHING = "nothing"
+    WHOLE_FILE = "a file with a wrong line count, or none of whose lines can be used"
+    ANY_LINE = "a file with a wrong line count, or any line that cannot be used"
+
+
 @dataclass(frozen=True)
 class Delivery:
     """Text files and their manifest.
 
-    `lines` has `file_id` and `line_text`. `files` has one row per declared file: `file_id`, the literal
+    `lines` has `file_id` and `line_text`. `files` has one row per declared file: `file_id`, the
     separator `sep`, `expected_lines` (null if the sender gave no number), and any further columns
     that describe the file, which its lines inherit. Without `checks_counts`, lines are parsed without
-    being counted first.
+    being counted first. Separators are literal text, or regular expressions if they `are_patterns`.
     """
 
     files: DataFrame
     lines: DataFrame
     checks_counts: bool = True
+    are_patterns: bool = False
+    strictness: Strictness = Strictness.NOTHING
 
     def __add__(self, other: "Delivery") -> "Delivery":
         files, lines = self.files.unionByName(other.files), self.lines.unionByName(other.lines)
-        return Delivery(files, lines, self.checks_counts or other.checks_counts)
+        return replace(self, files=files, lines=lines, checks_counts=self.checks_counts or other.checks_counts)
 
 
 def text_file(
@@ -45,11 +60,8 @@ def text_file(
         F.lit(value).cast("string" if isinstance(value, str) else "long").alias(name)
         for name, value in described.items()
     ]
-    return Delivery(
-        spark.range(1, numPartitions=1).select(columns),
-        spark.read.text(path).select(F.lit(file_id).alias("file_id"), F.col("value").alias("line_text")),
-        checks_counts=expected_lines is not None,
-    )
+    lines = _text_lines(spark.read.text(path), F.lit(file_id))
+    return Delivery(spark.range(1, numPartitions=1).select(columns), lines, checks_counts=expected_lines is not None)
 
 
 def text_folder(spark: SparkSession, folder: str, manifest: DataFrame) -> Delivery:
@@ -61,7 +73,17 @@ def text_folder(spark: SparkSession, folder: str, manifest: DataFrame) -> Delive
     text = spark.read.text(folder)
     file_id = "file_id" if "file_id" in text.columns else "url_decode(replace(_metadata.file_name, '+', '%2B'))"
     typed_id = F.expr(file_id).cast(manifest.schema["file_id"].dataType)
-    return Delivery(manifest, text.select(typed_id.alias("file_id"), F.col("value").alias("line_text")))
+    return Delivery(manifest, _text_lines(text, typed_id))
+
+
+def numbered_lines(delivery: Delivery) -> DataFrame:
+    """The lines with their `line_no`. Those of text files are numbered from 1 here, split by split."""
+    if "line_no" in delivery.lines.columns:
+        return delivery.lines
+    lines = materialize(delivery.lines.withColumn("row", F.monotonically_increasing_id()))
+    before = "sum(count(*)) OVER (PARTITION BY file_id ORDER BY split) - count(*)"
+    shifts = lines.groupBy("file_id", "split").agg(F.expr(f"{before} - min(row) + 1 AS shift"))
+    return skew_join(lines, shifts, ["file_id", "split"]).selectExpr("file_id", "row + shift AS line_no", "line_text")
 
 
 def check_row_count(delivery: Delivery, strict: bool = False) -> DataFrame:
@@ -91,8 +113,9 @@ def split_lines(delivery: Delivery, fields: list[str]) -> DataFrame:
         files = materialize(_counted_files(delivery, "inner"))
     else:
         files = delivery.files.withColumn("status", F.lit("ok"))
-    files = files.withColumn("sep", literal_pattern(F.col("sep")))
-    lines = skew_join(over_all_cores(delivery.lines.select("file_id", "line_text")), files, "file_id", "left")
+    if not delivery.are_patterns:
+        files = files.withColumn("sep", literal_pattern(F.col("sep")))
+    lines = skew_join(over_all_cores(delivery.lines.drop("split")), files, "file_id", "left")
     split = lines.selectExpr(
         "*",
         f"split(line_text, sep, {len(fields) + 1}) AS fields",
@@ -102,6 +125,12 @@ def split_lines(delivery: Delivery, fields: list[str]) -> DataFrame:
     return named.drop("fields", "sep", "status", "n_lines", "expected_lines")
 
 
+def _text_lines(text: DataFrame, file_id: Column) -> DataFrame:
+    """Each line with the `split` of the file that it was read from."""
+    split = F.expr("struct(_metadata.file_path, _metadata.file_block_start) AS split")
+    return text.select(file_id.alias("file_id"), F.col("value").alias("line_text"), split)
+
+
 def _counted_files(delivery: Delivery, how: str) -> DataFrame:
     counts = delivery.lines.groupBy("file_id").agg(F.count("*").alias("n_lines"))
     status = """

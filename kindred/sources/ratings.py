@@ -1,5 +1,7 @@
 """Rating files: one line per rating, with user, item, rating and any further fields."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +24,13 @@ def rating_file(
     return text_file(spark, path, f"{path} ({kind})", sep, expected_lines, file_kind=kind, **shape)
 
 
-def parse_ratings(delivery: Delivery, scale: Scale = FIVE_STARS, within_shape: bool = False) -> DataFrame:
+def parse_ratings(
+    delivery: Delivery, scale: Scale = FIVE_STARS, within_shape: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per line: a typed rating if `reason` is null, otherwise the line's text and its first fault.
 
-    With `within_shape`, ids must also run from 1 to the maxima that the line's file declares.
+    With `within_shape`, ids must also run from 1 to the maxima that the line's file declares. `keep` names
+    further columns of the lines to pass on.
     """
     typed = split_lines(delivery, ["user_text", "item_text", "rating_text"]).withColumns(
         {
@@ -51,6 +56,7 @@ def parse_ratings(delivery: Delivery, scale: Scale = FIVE_STARS, within_shape: b
         "rating",
         "if(reason IS NULL, NULL, line_text) AS line_text",
         "reason",
+        *keep,
     )
 
 

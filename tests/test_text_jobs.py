@@ -6,11 +6,13 @@ import pytest
 
 from kindred.cli import main
 from kindred.jobs import ingest
+from kindred.queries import ingest_sql
 from kindred.sources.deliveries import LineCountError, check_row_count, text_folder
 from kindred.sources.ratings import read_ratings_delimited
 from kindred.sources.sheets import sheet_file
 from kindred.sources.tables import Table
-from tests.compare import assert_rows
+from kindred.sources.warehouse import Warehouse
+from tests.compare import assert_rows, assert_same_table, duckdb_result
 from tests.sample_data import WORKED_TEST, WORKED_TRAIN, frame, write_table
 
 
@@ -37,7 +39,7 @@ def run(spark, tmp_path):
         main([*arguments, "--folder", str(tmp_path / "out"), "--report", str(tmp_path / "report")])
         if (tmp_path / "report").is_file():
             return json.loads((tmp_path / "report").read_text())
-        parts = tmp_path.glob("report/*/part-*")
+        parts = tmp_path.glob("report/_commits/*/part-*")
         return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
 
     return run_job
@@ -73,7 +75,45 @@ def test_a_folder_is_loaded_by_its_manifest_and_a_rerun_changes_nothing(spark, t
         assert_rows(ingest.ingest_ratings(delivery, str(tmp_path)), [("a b+c%.txt", "train", 1, 2, 3.0)] * 2)
     rejected = Table(spark, f"{tmp_path}/quarantine/rating_lines").read().drop("file_id")
     assert_rows(rejected, [("", "too_few_fields"), ("1;2;3", "line_count"), ("1,2,3", "unknown_file")])
-    assert list(tmp_path.glob("ratings/*/file_kind=train")) and list(tmp_path.glob("quarantine/*/*/reason=line_count"))
+    assert list(tmp_path.glob("ratings/**/file_kind=train")) and list(tmp_path.glob("quarantine/**/reason=line_count"))
+
+
+def test_files_in_parts_with_mixed_separators_load_like_landed_lines(spark, awkward_dir, tmp_path):
+    warehouse, inbox = Warehouse(spark, awkward_dir), str(tmp_path / "inbox")
+    warehouse.table("rating_lines").drop("line_no").repartition(3).write.partitionBy("file_id").text(inbox)
+    loaded = ingest.ingest_ratings(text_folder(spark, inbox, warehouse.table("rating_files")), str(tmp_path))
+    assert_same_table(loaded.toArrow(), duckdb_result(awkward_dir, ingest_sql.READ_RATINGS))
+
+
+def test_files_load_whole_or_not_at_all_and_the_failing_line_is_named(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 0})
+    good = write_lines(tmp_path / "good.txt", ["1 2\t\t3", "1  2 3"])
+    bad = write_lines(tmp_path / "bad.txt", [*["4 5 1"] * 300, "4 5 nine", *["4 5 1"] * 99, "4 five"])
+    for _ in range(2):
+        with pytest.raises(SystemExit, match="bad.txt .* bad_rating in line 301: '4 5 nine'"):
+            main(["load-whole", good, bad, "--separator", r"\s+", "--pattern", "--folder", str(tmp_path)])
+        assert_rows(Table(spark, f"{tmp_path}/ratings").read().drop("file_id"), [("train", 1, 2, 3.0)] * 2)
+
+
+def test_a_wrong_separator_or_in_strict_mode_any_bad_line_stops_the_job(run, split):
+    with pytest.raises(SystemExit, match="has 6 bad lines of 6, such as too_few_fields"):
+        run("compare-models", *split, "--separator", ":+")
+    with pytest.raises(SystemExit, match="has 1 bad lines of 21, such as bad_rating in '1::2::many'"):
+        run("compare-models", *split, "--separator", ":+", "--pattern", "--strict")
+
+
+def test_the_error_can_be_taken_over_all_targets(run, split, tmp_path):
+    write_lines(tmp_path / "test.txt", rating_lines([*WORKED_TEST, (9, 1, 5.0), (9, 2, 5.0), (9, 3, 5.0)], "::"))
+    report = run("compare-models", *split, "--methods", "user", "--all-targets")
+    assert report == {"methods": {"user": {"mae": 0.5, "n_scored": 6, "n_targets": 9}}}
+
+
+def test_verdict_report(run, split):
+    # With one place everyone gets their own mean. The users' errors add up to 2, 1, 0, 0.5 and 1.
+    report = run("judge", *split, "--baseline-mae", "0.4", "--k", "1")
+    figures = {"mae": 0.75, "mae_all_targets": 0.75, "margin": 0.35, "std_error": 0.1667, "verdict": "worse"}
+    assert report["given_mae"] == 0.4 and report["models"]["knn_1"] == {"n_targets": 6, "n_scored": 6, **figures}
+    assert report["models"]["cosine"]["verdict"] == "unclear"
 
 
 def test_profile_report_is_written_once(run, tmp_path):
@@ -112,6 +152,11 @@ def test_size_selection_report(run, split):
     assert report["by_k"]["2"] == {"mae": 0.6389, "margin": 0.1016, "storage_bytes": 96}
 
 
+def test_sizes_are_held_against_a_given_baseline(run, split):
+    report = run("select-k", *split, "--k", "2", "6", "--baseline-mae", "0.7")
+    assert (report["baseline_mae"], report["lowest_k"]) == (0.7, 2)
+
+
 def test_ratings_outside_the_declared_shape_are_quarantined(spark, run, split, tmp_path):
     report = run("evaluate-knn", *split, "--k", "1", "--users", "6", "--movies", "7")
     assert report == {"by_k": {"1": {"mae": 0.5667, "n_scored": 5, "n_targets": 5}}}

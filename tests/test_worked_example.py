@@ -1,11 +1,15 @@
 """Twenty ratings whose statistics, neighbours and predictions were worked out from the formulas."""
 
+from datetime import UTC, date, datetime
+from math import log2
+
 import pytest
 
 from kindred.functions.scale import Scale
-from kindred.operators import evaluation, neighbor_lists, ratings, recommend, statistics
+from kindred.operators import evaluation, neighbor_lists, ratings, recommend, statistics, validation
 from kindred.operators.predictors import TrainingSet, predict
 from kindred.operators.similarity import neighbors, pairs, vectors
+from kindred.sources.warehouse import SCHEMAS
 from tests.compare import assert_rows
 from tests.sample_data import WORKED_TEST, WORKED_TRAIN, frame
 
@@ -121,3 +125,46 @@ def test_recommendations(spark, worked):
     assert_rows(first_users(by_baseline), [(1, 6, 5.0), (2, 4, 3.65), (3, 5, 3.333333), (4, 7, 1.8)])
     by_neighbors = neighbor_lists.recommend_all_knn(worked.vectors, titles, k=3)
     assert_rows(first_users(by_neighbors), [(1, 5, 5.0), (2, 4, 4.246235), (3, 6, 3.0), (4, 7, 3.0)])
+
+
+def test_ranking_quality(spark, worked):
+    # By their means, the items stand in the order 6, 1, 4, 5, 2, 3, 7. User 2 has no choice and user 9 is unseen.
+    test = [(1, item, r) for item, r in [(6, 2.0), (6, 5.0), (1, 1.0), (4, 4.0), (5, 3.0), (2, 2.0), (7, 5.0)]]
+    test += [(2, item, 5.0) for item in range(1, 6)] + [(9, item, 5.0) for item in range(1, 8)]
+    gain, ideal = (sum(r / log2(at + 2) for at, r in enumerate(picks)) for picks in ([5, 1, 4, 3, 2], [5, 5, 4, 3, 2]))
+    assert_rows(evaluation.ranking_quality(worked, frame(spark, test), ["item"]), [("item", 1, 0.4, gain / ideal)])
+
+
+def test_error_by_segment(spark, worked):
+    # Users 5 and 6 have two and three ratings, item 1 has four, and user 9 and item 8 have none.
+    test = frame(spark, [(5, 1, 4.0), (6, 8, 3.0), (9, 1, 1.0)])
+    by_user = [("user", 0, 1, 0, None, None), ("user", 1, 1, 1, 0.0625, 0.5), ("user", 3, 1, 1, 1.0, 1.0)]
+    by_item = [("item", 0, 1, 1, 1.0, 1.0), ("item", 3, 2, 1, 0.0625, 0.5)]
+    assert_rows(evaluation.error_by_segment(worked, test, floors=(0, 1, 3)), by_user + by_item)
+
+
+def test_calibration(worked, worked_test):
+    bands = [("user", 6, 4, 3.0, 2.75, 0.75), ("user", 7, 1, 3.5, 4.0, 0.5), ("user", 8, 1, 4.0, 3.0, 1.0)]
+    assert_rows(evaluation.prediction_calibration(worked, worked_test, ["user"]), bands)
+
+
+def test_exposure(spark, worked):
+    lists = frame(spark, [(1, 1, 8), (1, 2, 4), (2, 1, 4), (2, 2, 6)], "user_id long, rank long, item_id long")
+    expected = [("some", 4, 2, 1, 4, 0.5), ("some", 6, 1, 0, 1, 0.75), ("some", 8, 1, 1, 0, 1.0)]
+    assert_rows(recommend.recommendation_exposure({"some": lists}, worked.baseline), expected)
+
+
+def test_a_fold_is_predicted_from_the_other_folds_alone(spark):
+    # Fold 0 is the last two rows. Without them the mean is 3, user 1 has 2, and item 4 has 5 and deviation 1.
+    log = frame(spark, [(1, 1, 2.0), (2, 4, 5.0), (2, 1, 2.0), (1, 4, 4.0), (3, 2, 1.0)])
+    expected = [(0, "global", 1.5, 2, 2), (0, "user", 2.0, 1, 2), (0, "item", 1.5, 2, 2), (0, "baseline", 1.0, 1, 2)]
+    assert_rows(validation.cross_validate_simple_models(log).where("fold = 0"), expected)
+
+
+def test_a_quarter_is_predicted_from_all_earlier_ones(spark):
+    # In spring, user 2's mean of 3 moves by item 1's deviation of 1/2. By autumn that user's mean is 4.
+    rows = [(1, 1, 4.0, 1), (1, 2, 2.0, 2), (2, 2, 3.0, 3), (2, 1, 5.0, 4), (3, 1, 1.0, 6), (2, 9, 2.0, 12)]
+    log = [(*row[:3], datetime(2023, row[3], 1, tzinfo=UTC)) for row in rows]
+    quarters = validation.backtest_baseline(frame(spark, log, SCHEMAS["ratings"]))
+    expected = [(1, None, 0, 3), (4, 1.0, 1, 2), (10, 2.0, 1, 1)]
+    assert_rows(quarters, [(date(2023, month, 1), *figures) for month, *figures in expected])
