@@ -60,10 +60,9 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
 def _components(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     def build() -> DataFrame:
         rows = materialize(_sketches(docs, resemblance).withColumn("row", F.monotonically_increasing_id()))
-        nodes = rows.where("n_shingles > 0").groupBy("fingerprint")
-        nodes = materialize(nodes.agg(F.expr("min(row) AS node"), F.expr("min(doc_id) AS first_id")))
-        sketches = rows.withColumnRenamed("row", "node").join(nodes, "node", "left_semi")
-        circles = materialize(_circles(sketches, resemblance))
+        sets = rows.where("n_shingles > 0").groupBy("fingerprint", "n_shingles", "sketch")
+        nodes = materialize(sets.agg(F.expr("min(row) AS node"), F.expr("min(doc_id) AS first_id")))
+        circles = stored_result(docs.sparkSession, lambda: _circles(nodes, resemblance))
         labels = _link_circles(circles, _texts_of(docs, rows, circles), resemblance)
 
         labelled = nodes.join(labels, "node", "left").selectExpr("fingerprint", "first_id", "nvl(label, node) AS label")
@@ -102,10 +101,11 @@ def _circles(sketches: DataFrame, resemblance: Resemblance) -> DataFrame:
     # Where the union of two sets fits into a sketch, the sketches overlap exactly as the sets do.
     needed = f"least({resemblance.least_matches}, ({top} * n_shingles + {bottom - 1}) DIV {bottom})"
     postings = sketches.selectExpr("node", f"CAST({needed} AS INT) AS needed", "explode(sketch) AS value")
-    shared = postings.groupBy("value").count().where("count > 1")
+    # With one side stored, a plain join can split a hot value, and postings need not carry a second hash.
+    shared = materialize(postings.groupBy("value").count().where("count > 1"))
     # Of `needed` common values, the rarest cannot be among either node's last `needed - 1`.
     listed = materialize(
-        skew_join(postings, shared, "value")
+        postings.join(shared, "value")
         .groupBy("node", "needed")
         .agg(F.expr("sort_array(collect_list(struct(count, value))).value AS values"), F.expr("sum(count) AS typical"))
         .where("size(values) >= needed")
