@@ -155,11 +155,12 @@ def _fit_shard(batches: Iterator[pa.RecordBatch], training: Training) -> Iterato
     """The weights that are not 0 after learning from these examples, of which copies count once."""
     examples = {}
     for batch in slices(batches):
-        for row, (text, label) in enumerate(zip(batch["text"].to_pylist(), batch["toxic"].to_pylist())):
-            if (text, label) not in examples:
-                _, hashes, n_words = hashed_features(batch["text"][row : row + 1])
-                hashes, counts = np.unique(hashes, return_counts=True)
-                examples[text, label] = hashes, _values(counts, n_words).astype(np.float32)
+        document, feature, n_words = hashed_features(batch["text"])
+        ends = np.cumsum(np.bincount(document, minlength=len(n_words)))
+        by_text = np.split(feature[np.argsort(document, kind="stable")], ends[:-1])
+        for example, own, length in zip(zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()), by_text, n_words):
+            hashes, counts = np.unique(own, return_counts=True)
+            examples[example] = hashes, _values(counts, length).astype(np.float32)
     labels = [label for _, label in examples]
     base_rate = (sum(labels) + 0.5) / (len(labels) + 1.5)
 
