@@ -2,12 +2,14 @@
 
 import json
 import re
+import string
 from array import array
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -36,7 +38,10 @@ WORD_SPLITTERS = [
 ]
 
 # Latin-1 letters and closing punctuation. Those steps only lower-case such a word and part the two.
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&)*,.:;?]*)")
+LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+CLOSERS = "!#$%&)*,.:;?"
+PLAIN_WORD = f"^[{LETTERS}]+[{CLOSERS}]*$"
+PLAIN_PIECE = re.compile(f"[{LETTERS.lower()}]+")
 
 
 class Vocabulary:
@@ -81,6 +86,7 @@ class Encoder:
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
+        self.model = self.library.model
         self.is_by_words = _treats_words_alone(json.loads(definition))
         self.words = WordCache(self._encode_word)
 
@@ -90,8 +96,12 @@ class Encoder:
             encoded = [_id_bytes(self.text_ids(text)) for text in texts.to_pylist()]
             return from_binary(pa.array(encoded, pa.binary()), np.uint32)
         words, first_words = split_words(texts)
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array(list(map(self.words.__getitem__, distinct)), pa.binary())
+        distinct = words.dictionary
+        is_plain = pc.match_substring_regex(distinct, PLAIN_WORD)
+        heads = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(distinct, CLOSERS)), distinct)
+        tails = pc.if_else(is_plain, pc.utf8_ltrim(distinct, LETTERS), "").dictionary_encode()
+        tail_ids = self._cached_ids(tails.dictionary).take(tails.indices)
+        encoded = pc.binary_join_element_wise(self._cached_ids(heads), tail_ids, b"")
         ids, offsets = from_binary(encoded.take(words.indices), np.uint32)
         return ids, offsets[first_words]
 
@@ -106,15 +116,14 @@ class Encoder:
 
     def piece_ids(self, piece: str) -> list[int]:
         """The ids of one piece of prepared text, spelled in byte symbols."""
-        return [token.id for token in self.library.model.tokenize(piece)]
+        return [token.id for token in self.model.tokenize(piece)]
+
+    def _cached_ids(self, words: pa.Array) -> pa.BinaryArray:
+        return pa.array(list(map(self.words.__getitem__, words.to_numpy(zero_copy_only=False))), pa.binary())
 
     def _encode_word(self, word: str) -> bytes:
-        plain = PLAIN_WORD.fullmatch(word)
-        if not plain:
+        if not PLAIN_PIECE.fullmatch(word):
             return _id_bytes(self.text_ids(word))
-        letters = plain[1].lower()
-        if letters != word:
-            return self.words[letters] + self.words[plain[2]]
         piece = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SYMBOLS)
         return _id_bytes(self.piece_ids(piece))
 
