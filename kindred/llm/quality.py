@@ -71,21 +71,24 @@ def text_statistics(rows: DataFrame) -> DataFrame:
     """
 
     def count(pattern: str) -> Column:
-        return F.regexp_count("text", F.lit(pattern))
+        return F.regexp_count("unusual", F.lit(pattern))
 
     split = rows.withColumns(
         {
             "words": F.regexp_extract_all("text", F.lit(WORD), 0),
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
+            "unusual": F.regexp_replace("text", "[a-z ]+", ""),
         }
     )
-    windows = f"""
+    # Most texts repeat no window, which a hash of some words of each shows sooner than the windows themselves.
+    some_words = ", ".join(f"words[at + {ahead}]" for ahead in range(1, WINDOW_WORDS, 2))
+    hashes = f"""
         transform(slice(words, 1, greatest(size(words) - {WINDOW_WORDS - 1}, 0)),
-                  (word, at) -> concat_ws(' ', slice(words, at + 1, {WINDOW_WORDS}))) AS windows"""
-    # Sorting brings equal windows together. Most texts have none, which a hash set tells sooner.
-    ordered = """
-        sort_array(transform(if(size(array_distinct(windows)) < size(windows), windows, array()),
-                             (passage, at) -> named_struct('passage', passage, 'at', at))) AS ordered"""
+                  (word, at) -> hash(word, {some_words})) AS hashes"""
+    # In the others, sorting brings equal windows together.
+    ordered = f"""
+        sort_array(transform(if(size(array_distinct(hashes)) < size(hashes), hashes, array()), (one, at) ->
+            named_struct('passage', concat_ws(' ', slice(words, at + 1, {WINDOW_WORDS})), 'at', at))) AS ordered"""
     repeated = """
         sort_array(filter(ordered, (one, k) ->
             one.passage = get(ordered, k - 1).passage OR one.passage = get(ordered, k + 1).passage).at)"""
@@ -103,7 +106,7 @@ def text_statistics(rows: DataFrame) -> DataFrame:
         "n_upper": count(r"\p{Lu}"),
         "n_non_letters": count(r"[^\p{L}\p{M}\x20\x09-\x0D]"),
     }
-    listed = split.selectExpr("*", windows).selectExpr("*", ordered)
+    listed = split.selectExpr("*", hashes).selectExpr("*", ordered)
     named = (value.cast("long").alias(name) for name, value in counts.items())
     return listed.select(*rows.drop("text").columns, *named)
 
