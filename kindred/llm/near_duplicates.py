@@ -26,7 +26,7 @@ from kindred.plans.components import connected_components
 from kindred.plans.joins import broadcast_if_few, skew_join
 from kindred.plans.scratch import materialize, stored_result
 
-# A circle is first compared in parts of about this many nodes.
+# A circle is first compared in parts of about this many nodes, or fewer if they would not fit into a block.
 PART_NODES = 48
 
 # One side of a tile holds about this many shingles, with each node counting as this many more.
@@ -96,24 +96,24 @@ def _sketches(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 
 def _circles(sketches: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Each `node` with the `leader` of every list that it shares with another node."""
+    """Each `node`, with its `n_shingles`, and the `leader` of every list that it shares with another node."""
     top, bottom = resemblance.ratio
     # Where the union of two sets fits into a sketch, the sketches overlap exactly as the sets do.
     needed = f"least({resemblance.least_matches}, ({top} * n_shingles + {bottom - 1}) DIV {bottom})"
-    postings = sketches.selectExpr("node", f"CAST({needed} AS INT) AS needed", "explode(sketch) AS value")
+    postings = sketches.selectExpr("node", "n_shingles", "explode(sketch) AS value")
     # With one side stored, a plain join can split a hot value, and postings need not carry a second hash.
     shared = materialize(postings.groupBy("value").count().where("count > 1"))
     # Of `needed` common values, the rarest cannot be among either node's last `needed - 1`.
     listed = materialize(
         postings.join(shared, "value")
-        .groupBy("node", "needed")
+        .groupBy("node", "n_shingles")
         .agg(F.expr("sort_array(collect_list(struct(count, value))).value AS values"), F.expr("sum(count) AS typical"))
-        .where("size(values) >= needed")
-        .selectExpr("node", "typical", "explode(slice(values, 1, size(values) - needed + 1)) AS value")
+        .selectExpr("*", f"CAST(greatest(size(values) - {needed} + 1, 0) AS INT) AS n_listed")
+        .selectExpr("node", "n_shingles", "typical", "explode(slice(values, 1, n_listed)) AS value")
     )
     leader = F.expr("max_by(node, struct(typical, node)) AS leader")
     lists = listed.groupBy("value").agg(leader, F.expr("count(*) AS n"))
-    return skew_join(listed, lists.where("n > 1"), "value").select("leader", "node").distinct()
+    return skew_join(listed, lists.where("n > 1"), "value").select("leader", "node", "n_shingles").distinct()
 
 
 def _texts_of(docs: DataFrame, rows: DataFrame, circles: DataFrame) -> DataFrame:
@@ -125,11 +125,11 @@ def _texts_of(docs: DataFrame, rows: DataFrame, circles: DataFrame) -> DataFrame
 
 def _link_circles(circles: DataFrame, candidates: DataFrame, resemblance: Resemblance) -> DataFrame:
     """A `label` for every `node` with a near copy, equal for those that are connected."""
-    sizes = circles.groupBy("leader").agg(F.expr(f"ceil(count(*) / {PART_NODES}) AS n_parts"))
-    circles = skew_join(circles, sizes, "leader")
-    own_parts = "if(node = leader, sequence(0, n_parts - 1), array(pmod(xxhash64(leader, node), n_parts)))"
-    parts = circles.selectExpr("leader", "node", "node AS label", f"explode({own_parts}) AS block")
-    labels = _link_tiles(parts.selectExpr("*", "block AS against"), candidates, resemblance)
+    n_parts = f"ceil(greatest(count(*) / {PART_NODES}, sum(n_shingles) / {BLOCK_SHINGLES})) AS n_parts"
+    circles = skew_join(circles, circles.groupBy("leader").agg(F.expr(n_parts)), "leader")
+    part = "pmod(xxhash64(leader, node), n_parts) AS block"
+    parts = circles.selectExpr("leader", part, "explode(array(node, leader)) AS node").distinct()
+    labels = _link_tiles(parts.selectExpr("*", "node AS label", "block AS against"), candidates, resemblance)
 
     crowds = circles.where("n_parts > 1").join(labels, "node", "left")
     unsettled = materialize(_split_circles(crowds.selectExpr("leader", "node", "nvl(label, node) AS label")))
