@@ -7,13 +7,12 @@ from the shorter tiers, and sequences of like cost are grouped into steps (after
 
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
-from itertools import batched, count, pairwise
+from itertools import batched, chain, count, pairwise
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -70,9 +69,12 @@ def pack_documents(
     vocabulary = Vocabulary(docs.sparkSession, tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << POOL_SHIFT
+        head = next(batches, None)
+        if head is None:
+            return
+        first = head["pool"][0].as_py() << POOL_SHIFT
         sequence_ids, step_ids = count(first), count(first)
-        for doc_ids, ids in _pools(batches, vocabulary.load(Encoder), end_id, 2 * pool_bytes):
+        for doc_ids, ids in _pools(chain([head], batches), vocabulary.load(Encoder), end_id, 2 * pool_bytes):
             for size, step in plan_steps([len(own) for own in ids], tiers, step_tokens):
                 step_id, rows = next(step_ids), []
                 for window, sequence_id in zip(step, sequence_ids):
@@ -85,7 +87,9 @@ def pack_documents(
                 yield pa.record_batch(list(zip(*rows)), PIECE_SCHEMA)
 
     weight = texts(docs).select(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
-    pooled = texts(docs, row_key()).repartition(ceil(weight / pool_bytes), "row_key").sortWithinPartitions("row_key")
+    n_pools = ceil(weight / pool_bytes)
+    dealt = texts(docs, row_key()).selectExpr("*", f"CAST(pmod(row_key, {n_pools}) AS INT) AS pool")
+    pooled = dealt.repartitionById(n_pools, "pool").sortWithinPartitions("row_key")
     return pooled.mapInArrow(pack, from_arrow_schema(PIECE_SCHEMA))
 
 

@@ -104,7 +104,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         chosen = hash_sample(labelled, "doc_id", training.max_examples)
         examples = materialize(texts(docs, row_key()).join(F.broadcast(chosen), "doc_id"))
         n_shards = ceil(examples.selectExpr("nvl(sum(octet_length(text) + 1), 1)").first()[0] / training.shard_bytes)
-        shards = examples.repartition(n_shards, "row_key").sortWithinPartitions("row_key")
+        shard = F.expr(f"CAST(pmod(row_key, {n_shards}) AS INT)")
+        shards = examples.repartitionById(n_shards, shard).sortWithinPartitions("row_key")
         weights = shards.mapInArrow(lambda batches: _fit_shard(batches, training), "feature long, weight double")
         mean = weights.groupBy("feature").agg((F.sum("weight") / n_shards).alias("weight"))
         strongest = mean.orderBy(F.col("feature").isNotNull(), F.abs("weight").desc(), "feature")
