@@ -16,10 +16,11 @@ MIXERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint6
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about `SLICE_BYTES` in `column`."""
+    """The same rows in batches with about `SLICE_BYTES` of the bytes, or of the elements, in `column`."""
     for batch in batches:
         if batch.num_rows:
-            starts = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
+            length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+            starts = offsets_of(length(batch[column]).to_numpy())[:-1]
             cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1
             yield from (batch[start:end] for start, end in pairwise([0, *cuts, batch.num_rows]))
 

@@ -7,31 +7,20 @@ are summed by bands of distance, and the nearest bands are added up. So a group
 points costs no more shuffle than any other, and nothing comes to the driver.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 from math import exp, lgamma, log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kindred.functions.matrices import inverted, matrix
 from kindred.plans.joins import skew_join
 from kindred.plans.scratch import iterate
 
 # Bands of distance per doubling of the distance.
 BANDS = 24
 
-# Gauss-Jordan sweeps, which turn a covariance into its negated inverse; the pivots multiply to its determinant.
-SWEEP = """
-    aggregate(
-        sequence(0, size(covariance) - 1),
-        named_struct('matrix', covariance, 'log_determinant', 0D),
-        (swept, k) -> named_struct(
-            'matrix', transform(swept.matrix, (line, i) -> transform(line, (cell, j) ->
-                CASE WHEN i = k AND j = k THEN -1 / cell
-                     WHEN i = k OR j = k THEN cell / swept.matrix[k][k]
-                     ELSE cell - line[k] * swept.matrix[k][j] / swept.matrix[k][k] END)),
-            'log_determinant', swept.log_determinant + ln(swept.matrix[k][k])))"""
-
 
 def robust_estimates(points: DataFrame, least_spreads: Sequence[float], support: float, steps: int) -> DataFrame:
     """Per `pool` of the stored points `x`: the `center`, and the `precision` matrix that `distance` needs.
@@ -46,7 +35,7 @@ def robust_estimates(points: DataFrame, least_spreads: Sequence[float], support:
     medians = ", ".join(f"median(rint(x[{i}] / {step}D)) * {step}D" for i, step in enumerate(grid))
     moments = points.groupBy("pool").agg(*_moments(size), F.expr(f"array({medians}) AS median"))
     center, covariance = _estimate(least_spreads)
-    ball = _matrix(size, lambda i, j: f"{least_spreads[i] ** 2 * (i == j)}D")
+    ball = matrix(size, lambda i, j: f"{least_spreads[i] ** 2 * (i == j)}D")
     starts = moments.selectExpr(
         "pool",
         f"""inline(array(struct(0 AS start, {center} AS center, {covariance} AS covariance),
@@ -116,22 +105,12 @@ def _estimate(least_spreads: Sequence[float], shrinkage: float = 1.0) -> tuple[s
         return f"{plain} / {shrinkage!r}D + {least_spreads[i] ** 2 * (i == j)}D"
 
     size = len(least_spreads)
-    return f"array({', '.join(f'sum_{i} / n' for i in range(size))})", _matrix(size, cell)
+    return f"array({', '.join(f'sum_{i} / n' for i in range(size))})", matrix(size, cell)
 
 
 def _inverted(estimates: DataFrame) -> DataFrame:
-    return estimates.selectExpr("*", f"{SWEEP} AS swept").selectExpr(
-        "pool",
-        "start",
-        "center",
-        "transform(swept.matrix, line -> transform(line, cell -> -cell)) AS precision",
-        "swept.log_determinant",
-    )
-
-
-def _matrix(size: int, cell: Callable[[int, int], str]) -> str:
-    lines = (f"array({', '.join(cell(i, j) for j in range(size))})" for i in range(size))
-    return f"array({', '.join(lines)})"
+    solved = estimates.selectExpr("*", f"{inverted('covariance')} AS solved")
+    return solved.selectExpr("pool", "start", "center", "solved.inverse AS precision", "solved.log_determinant")
 
 
 def _pairs(size: int) -> list[tuple[int, int]]:
