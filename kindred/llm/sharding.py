@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
@@ -145,7 +145,7 @@ def _find_cuts(placed: DataFrame, nodes: dict[int, Node], shard_bytes: float, he
     aims = {first: node.aim(shard_bytes) for first, node in nodes.items()}
     keyed = placed.select("shard", "size", _key({first: node.axis for first, node in nodes.items()}).alias("key"))
     while spans:
-        for first, low, high, before, n_bytes in _median_bins(keyed, spans, {first: aims[first] for first in spans}):
+        for first, low, high, before, n_bytes in _median_bins(keyed, spans, aims):
             spans[first] = low, high
             is_light_group = low >> ID_BITS == high >> ID_BITS and n_bytes <= heaviest
             if low == high or is_light_group or n_bytes <= TOLERANCE * shard_bytes:
@@ -154,20 +154,25 @@ def _find_cuts(placed: DataFrame, nodes: dict[int, Node], shard_bytes: float, he
                 del spans[first]
 
 
-def _median_bins(keyed: DataFrame, spans: dict[int, tuple[int, int]], aims: dict[int, int]) -> list:
+def _median_bins(keyed: DataFrame, spans: dict[int, tuple[int, int]], aims: dict[int, int]) -> list[tuple]:
     """For each node, the one of `BINS` parts of its span of keys in which the byte that it aims at lies."""
     low, high = (_per_node({first: span[end] for first, span in spans.items()}) for end in (0, 1))
     within = f"(key - low) DIV ((high - low) DIV {BINS} + 1)"
     part = F.expr(f"CASE WHEN key < low THEN -1 WHEN key > high THEN {BINS} ELSE {within} END")
-    return (
+    last_before_aim = """
+        aggregate(bins, named_struct('low', 0L, 'high', 0L, 'before', 0L, 'n_bytes', 0L), (last, bin) ->
+            if(last.before + last.n_bytes > aim, last, named_struct(
+                'low', bin.low, 'high', bin.high, 'before', last.before + last.n_bytes, 'n_bytes', bin.n_bytes)))"""
+    medians = (
         keyed.withColumns({"low": low, "high": high})
         .groupBy("shard", part.alias("bin"))
         .agg(F.expr("min(key) AS low"), F.expr("max(key) AS high"), F.expr("sum(size) AS n_bytes"))
-        .withColumn("before", F.sum("n_bytes").over(Window.partitionBy("shard").orderBy("bin")) - F.col("n_bytes"))
-        .where((_per_node(aims) - F.col("before")).between(0, F.col("n_bytes") - 1))
-        .select("shard", "low", "high", "before", "n_bytes")
-        .collect()
+        .groupBy("shard")
+        .agg(F.expr("sort_array(collect_list(struct(low, high, n_bytes))) AS bins"))
+        .withColumn("aim", _per_node(aims))
+        .selectExpr("shard", last_before_aim)
     )
+    return [(first, *median) for first, median in medians.collect() if first in spans]
 
 
 def _key(axes: dict[int, int]) -> Column:
