@@ -4,7 +4,7 @@ The estimate is the mean and covariance of the share of points whose covariance
 A concentration step (Rousseeuw and Van Driessen, 1999) refits on the points nearest to the current
 estimate, which can only lower the determinant. Here it is one aggregation over all points: their moments
 are summed by bands of distance, and the nearest bands are added up. So a group that holds a third of all
-points costs no more shuffle than any other, and nothing comes to the driver.
+points costs no more shuffle than any other, and nothing is collected.
 """
 
 from collections.abc import Sequence

@@ -92,6 +92,18 @@ def shard_documents(
     return stored_result(docs.sparkSession, build)
 
 
+def write_shards(docs: DataFrame, places: DataFrame, folder: str) -> None:
+    """Write the rows of `docs` to a new `folder`, in a subfolder per shard of `shard_documents`, by their ids.
+
+    A large shard is written by several tasks. A column of `docs` that is called `shard` is replaced.
+    """
+    rows = docs.select(id_column(), F.crc32(text_column().cast("binary")).alias("crc"), F.struct("*").alias("document"))
+    shards = places.groupBy(F.col("doc_id").alias("placed_id"), "text_crc32").agg(F.min("shard").alias("placed_in"))
+    placed = rows.join(shards, F.expr("doc_id <=> placed_id AND crc = text_crc32"))
+    whole = placed.select(F.col("document").withField("shard", F.col("placed_in")).alias("document"))
+    whole.select("document.*").orderBy("shard", "doc_id").write.partitionBy("shard").parquet(folder)
+
+
 def _points(docs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """The stored sizes of all rows, with one of the `keys` for each dimension."""
     text = text_column()
@@ -129,7 +141,7 @@ def _position(docs: DataFrame, name: str) -> Column:
 
 
 def _find_cuts(placed: DataFrame, nodes: dict[int, Node], shard_bytes: float, heaviest: int) -> None:
-    """Give every node its axis and its cut. The driver sees one row per node."""
+    """Give every node its axis and its cut. Each pass collects one row per node."""
     extents = placed.select("shard", F.posexplode("keys").alias("axis", "key")).groupBy("shard", "axis")
     width = f"shiftright(high, {TEXT_BITS + ID_BITS}) - shiftright(low, {TEXT_BITS + ID_BITS})"
     widest = (

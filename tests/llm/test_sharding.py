@@ -4,7 +4,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from kindred.llm import queries
-from kindred.llm.sharding import shard_documents
+from kindred.llm.sharding import shard_documents, write_shards
+from tests.compare import assert_rows
 from tests.llm.samples import documents, odd_rows, prose
 
 
@@ -45,14 +46,19 @@ def test_a_hot_text_in_a_hot_source_is_spread(spark):
     assert len({row.shard for rows in shards.values() for row in rows if row.doc_id % 3 == 0}) > 1
 
 
-def test_odd_rows_all_get_a_place(spark):
+def test_odd_rows_all_get_a_place_and_are_written_there(spark, tmp_path):
     docs = documents(spark, odd_rows()).selectExpr("*", "if(doc_id % 2 = 0, double('nan'), double(doc_id)) AS odd")
-    shards = by_shard(shard_documents(docs, ["lang", "odd", "n_chars"], n_shards=3))
+    places = shard_documents(docs, ["lang", "odd", "n_chars"], n_shards=3)
+    shards = by_shard(places)
     assert_balanced(shards, 3)
     texts = [(doc_id, (text or "").encode()) for doc_id, text, *_ in odd_rows()]
     expected = Counter((doc_id, len(text) + 8, zlib.crc32(text)) for doc_id, text in texts)
     assert Counter(row[:3] for rows in shards.values() for row in rows) == expected
 
+    write_shards(docs, places, str(tmp_path / "shards"))
+    written = spark.read.parquet(f"{tmp_path}/shards").selectExpr("doc_id", "8 + octet_length(nvl(text, ''))", "shard")
+    assert_rows(written, places.select("doc_id", "size", "shard").collect())
+
 
 def test_no_documents_give_no_rows(spark):
     assert shard_documents(documents(spark, []), ["lang"], n_shards=4).isEmpty()
