@@ -80,14 +80,17 @@ class MultiIndex:
         By the pigeonhole principle, a code at distance `r` has a substring that differs in at most
         `r // n_tables` bits. So one more bit flipped in one more table completes one more distance.
         """
-        distances = np.full(self.words.shape[1], -1, np.int16)
+        is_unseen = np.ones(self.words.shape[1], bool)
+        rows, distances, n_found = np.empty(len(is_unseen), np.intp), np.empty(len(is_unseen), np.int16), 0
         own_buckets = code.view(np.uint16) + self.first_buckets
         for distance in range(self.n_tables * SUBSTRING_BITS + 1):
             n_flipped, table = divmod(distance, self.n_tables)
             buckets = self.flips[n_flipped] ^ own_buckets[table]
-            buckets = buckets[self.is_filled[buckets]]
+            buckets = buckets.compress(self.is_filled.take(buckets))
             if len(buckets):
-                found = self.rows[ranges(self.starts[buckets], self.sizes[buckets])]
+                found = self.rows.take(ranges(self.starts.take(buckets), self.sizes.take(buckets)))
+                found = found.compress(is_unseen.take(found))
                 differing = np.bitwise_count(self.words.take(found, axis=1) ^ code[:, None])
-                distances[found] = differing.sum(axis=0, dtype=np.int16)
-            yield distance, np.flatnonzero(distances == distance)
+                new, n_found = slice(n_found, n_found + len(found)), n_found + len(found)
+                is_unseen[found], rows[new], distances[new] = False, found, differing.sum(axis=0, dtype=np.int16)
+            yield distance, rows[:n_found].compress(distances[:n_found] == distance)
