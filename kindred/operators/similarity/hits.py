@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from kindred.operators.ratings import PAIR
 from kindred.operators.similarity.tiles import Limits, Search, Tiles, pair_similarity
+from kindred.plans.concurrency import together
 from kindred.plans.joins import skew_join
 from kindred.plans.ranking import COULD_ENTER, top_n
 from kindred.plans.scratch import materialize
@@ -106,7 +107,8 @@ class Hits:
             return rated.union(met.select(rated.columns))
 
         left, right = side(left, callers), side(right, hosts).drop("is_target")
-        return Tiles(materialize(left), materialize(right), within=["venue"], n_hits=len(self.items))
+        stored = together(left.sparkSession, lambda: materialize(left), lambda: materialize(right))
+        return Tiles(*stored, within=["venue"], n_hits=len(self.items))
 
 
 def search_around_hits(left: DataFrame, right: DataFrame, search: Search) -> DataFrame:
@@ -118,7 +120,7 @@ def search_around_hits(left: DataFrame, right: DataFrame, search: Search) -> Dat
     if not hits.items:
         return search.ranked(search.in_tiles(Tiles(left, right)))
 
-    fans, right_fans = hits.fans(left), hits.fans(right)
+    fans, right_fans = together(left.sparkSession, lambda: hits.fans(left), lambda: hits.fans(right))
     others = hits.carried(left.where(~hits.is_hit), fans)
     right_others = hits.carried(right.where(~hits.is_hit), right_fans)
     # Anyone with fewer hits can only be a neighbour through another item.

@@ -40,10 +40,16 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, compression:
     the surrounding `scratch_scope`, or else with the application.
     """
     spark = spark or rows.sparkSession
+    path = write_scratch(spark, lambda folder: rows.write.parquet(folder, compression=compression))
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def write_scratch(spark: SparkSession, write: Callable[[str], None]) -> str:
+    """The path of a new scratch folder, once `write` has filled it."""
     path = new_folder(spark, "scratch")
-    rows.write.parquet(path, compression=compression)
+    write(path)
     _free_later(spark, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return path
 
 
 @contextmanager
