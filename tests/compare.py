@@ -9,8 +9,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from kindred.sources.warehouse import SCHEMAS
-
 # Two engines may round a sum to neighbouring ninth decimals.
 TOLERANCE = 1e-8
 
@@ -18,9 +16,8 @@ TOLERANCE = 1e-8
 def duckdb_result(data_dir: str, statement: str) -> pa.Table:
     """Run a statement with the warehouse's tables as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(statement))
 
 
