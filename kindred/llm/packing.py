@@ -7,7 +7,7 @@ from the shorter tiers, and sequences of like cost are grouped into steps (after
 
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
-from itertools import batched, chain, count, pairwise
+from itertools import batched, count, groupby, pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -29,6 +29,9 @@ ROW_BYTES = 256
 # Sequences and steps are numbered within their pool, below the pool's own number.
 POOL_SHIFT = 32
 
+# In a large corpus a task packs up to this many pools in turn, so that the shuffle has no tiny partitions.
+POOLS_PER_TASK = 64
+
 PIECE_SCHEMA = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")]
     + [("tier", pa.int64()), ("step_id", pa.int64()), ("ids", pa.binary())]
@@ -57,8 +60,8 @@ def pack_documents(
     lies at `offset` in its sequence. A step is `step_tokens` tokens in sequences of one `tier`.
 
     Documents are dealt by a hash into pools of about `pool_bytes`, which is the only shuffle, and each
-    task encodes and packs one pool. All sequences and steps are full, but for the last of each pool. The
-    result does not depend on how `docs` is partitioned.
+    pool is encoded and packed on its own. All sequences and steps are full, but for the last of each pool.
+    The result does not depend on how `docs` is partitioned.
 
     A null or empty text is just `end_id`, and a long one is cut into whole sequences and a rest. Every
     row is packed, also a repeated one or one without an id. No documents give no pieces.
@@ -69,27 +72,17 @@ def pack_documents(
     vocabulary = Vocabulary(docs.sparkSession, tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head = next(batches, None)
-        if head is None:
-            return
-        first = head["pool"][0].as_py() << POOL_SHIFT
-        sequence_ids, step_ids = count(first), count(first)
-        for doc_ids, ids in _pools(chain([head], batches), vocabulary.load(Encoder), end_id, 2 * pool_bytes):
-            for size, step in plan_steps([len(own) for own in ids], tiers, step_tokens):
-                step_id, rows = next(step_ids), []
-                for window, sequence_id in zip(step, sequence_ids):
-                    offset = 0
-                    for length, document, start in window:
-                        origin = doc_ids[document], start, length, len(ids[document])
-                        content = ids[document][start : start + length].tobytes()
-                        rows.append((*origin, sequence_id, offset, size, step_id, content))
-                        offset += length
-                yield pa.record_batch(list(zip(*rows)), PIECE_SCHEMA)
+        for pool, parts in groupby(_apart_by_pool(slices(batches)), key=lambda part: part["pool"][0].as_py()):
+            sequence_ids, step_ids = count(pool << POOL_SHIFT), count(pool << POOL_SHIFT)
+            for doc_ids, ids in _encoded_pool(parts, vocabulary.load(Encoder), end_id, 2 * pool_bytes):
+                for size, step in plan_steps([len(own) for own in ids], tiers, step_tokens):
+                    yield _step_rows(doc_ids, ids, zip(step, sequence_ids), size, next(step_ids))
 
     weight = texts(docs).select(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
-    n_pools = ceil(weight / pool_bytes)
+    n_pools, n_partitions = ceil(weight / pool_bytes), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = ceil(n_pools / min(max(n_pools // n_partitions, 1), POOLS_PER_TASK))
     dealt = texts(docs, row_key()).selectExpr("*", f"CAST(pmod(row_key, {n_pools}) AS INT) AS pool")
-    pooled = dealt.repartitionById(n_pools, "pool").sortWithinPartitions("row_key")
+    pooled = dealt.repartitionById(n_tasks, F.col("pool") % n_tasks).sortWithinPartitions("pool", "row_key")
     return pooled.mapInArrow(pack, from_arrow_schema(PIECE_SCHEMA))
 
 
@@ -138,12 +131,18 @@ def plan_steps(lengths: list[int], tiers: Sequence[int], step_tokens: int) -> It
         yield from ((size, step) for step in batched(windows, per_step))
 
 
-def _pools(
+def _apart_by_pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cuts = np.flatnonzero(np.diff(batch["pool"])) + 1
+        yield from (batch[start:end] for start, end in pairwise([0, *cuts, batch.num_rows]))
+
+
+def _encoded_pool(
     batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, most_bytes: int
 ) -> Iterator[tuple[list, list[np.ndarray]]]:
-    """The task's document ids and token ids: as one pool, unless repeated rows have made it too large."""
+    """A pool's document ids and token ids: all at once, unless repeated rows have made it too large."""
     doc_ids, ids, weight = [], [], 0
-    for batch in slices(batches):
+    for batch in batches:
         flat, offsets = encoder.encode_with_end(batch["text"], end_id)
         doc_ids += batch["doc_id"].to_pylist()
         ids += np.split(flat.astype("<u4", copy=False), offsets[1:-1])
@@ -154,6 +153,19 @@ def _pools(
     yield doc_ids, ids
 
 
+def _step_rows(
+    doc_ids: list, ids: list[np.ndarray], windows: Iterator[tuple[list[Piece], int]], tier: int, step_id: int
+) -> pa.RecordBatch:
+    rows = []
+    for window, sequence_id in windows:
+        offset = 0
+        for length, document, start in window:
+            origin, content = (doc_ids[document], start, length, len(ids[document])), ids[document][start:][:length]
+            rows.append((*origin, sequence_id, offset, tier, step_id, content.tobytes()))
+            offset += length
+    return pa.record_batch(list(zip(*rows)), PIECE_SCHEMA)
+
+
 def _tokens(pieces: Sequence[Piece]) -> int:
     return sum(piece.length for piece in pieces)
 

@@ -1,7 +1,7 @@
 """Shards of equal bytes that keep documents with similar metadata together: the leaves of a k-d tree.
 
 Each node is cut at a weighted median of its widest dimension. All medians of a level are found together,
-by histograms that close in on them, so the tree is built from counts and no document is shuffled.
+by histograms that close in on them, so the tree is built from counts and no text is shuffled.
 """
 
 from collections.abc import Sequence

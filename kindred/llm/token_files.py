@@ -33,7 +33,8 @@ from kindred.plans.ranking import running_totals
 from kindred.plans.scratch import materialize, scratch_scope
 from kindred.sources.files import SharedPath
 
-FILE_TOKENS = 8_000_000
+# A file has about this many tokens. It may be as small as the second number, to give every task some work.
+FILE_TOKENS, SMALLEST_FILE_TOKENS = 500_000_000, 1_000_000
 
 BLOCK_SCHEMA = """part long, position long, file string, n_bytes long, first_doc_id long, last_doc_id long,
                   n_docs long, n_tokens long"""
@@ -42,7 +43,7 @@ BLOCK_SCHEMA = """part long, position long, file string, n_bytes long, first_doc
 def write_token_files(
     docs: DataFrame, tokenizer_path: str, end_id: int, folder: str, file_tokens: int = FILE_TOKENS
 ) -> None:
-    """Encode every whole text, add `end_id`, and write files of about `file_tokens` to a new `folder`.
+    """Encode every whole text, add `end_id`, and write files of up to about `file_tokens` to a new `folder`.
 
     The folder lies on a file system that all executors reach through PyArrow. Texts are encoded once,
     and only coded bytes are shuffled. A null or empty text is just `end_id`. Every row is written: those
@@ -61,7 +62,8 @@ def write_token_files(
         rank_of = np.zeros(n_ids, np.uint32)
         rank_of[ranks["token_id"].to_numpy()] = ranks["rank"].to_numpy()
 
-        n_files = max(1, ceil(ranks["frequency"].to_numpy().sum() / file_tokens))
+        total, n_tasks = int(ranks["frequency"].to_numpy().sum()), int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_files = max(1, ceil(total / file_tokens), min(n_tasks, total // SMALLEST_FILE_TOKENS))
         coded = _coded(encoded, id_type, rank_of, _boundaries(encoded, n_files))
         ordered = coded.repartitionById(n_files, "part").sortWithinPartitions("doc_id", "n_tokens", "data")
         blocks = materialize(_write_blocks(ordered, _token_folder(spark, folder)))

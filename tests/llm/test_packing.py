@@ -44,12 +44,13 @@ def test_every_token_is_placed_once_and_only_the_last_window_has_room(lengths):
     assert all(size * len(step) == 128 for size, step in steps[:-1])
 
 
-def test_odd_rows_are_packed_whole_in_any_layout(spark):
+def test_odd_rows_are_packed_whole_in_any_layout(spark, configure):
     def packed(docs):
         return pack_documents(docs, vocabulary_path(), 2, step_tokens=4096, pool_bytes=200_000)
 
     table = packed(documents(spark, ROWS))
     pieces = table.collect()
+    configure({"spark.sql.shuffle.partitions": 1})
     assert Counter(pieces) == Counter(packed(documents(spark, ROWS[::-1]).repartition(3)).collect())
     placed = Counter((p.doc_id, p.start + at, token) for p in pieces for at, token in enumerate(unpacked(p.ids)))
     assert placed == Counter((row[0], at, token) for row in ROWS for at, token in enumerate([*library_ids(row[1]), 2]))
