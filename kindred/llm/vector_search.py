@@ -55,8 +55,7 @@ def nearest_vectors(
     length, n_vectors = commonest
     vectors = vectors.where(f"size(embedding) = {length}")
     queries = materialize(_usable(queries).where(f"size(embedding) = {length}"))
-    sample = hash_sample(vectors, "vec_id", settings.sample_size).toArrow().sort_by("vec_id")
-    code = BinaryCode.fit(Vectors(sample).units(slice(None)), settings.n_bits)
+    code = _learn_code(hash_sample(vectors, "vec_id", settings.sample_size), settings.n_bits)
 
     def search(tile: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_search_tile(tile, code, k, settings.margin), FOUND_SCHEMA)
@@ -88,6 +87,17 @@ def _usable(rows: DataFrame) -> DataFrame:
     return usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
+def _learn_code(sample: DataFrame, n_bits: int) -> BinaryCode:
+    """Fit on the bounded sample in a task, where the many small decompositions do not fight over threads."""
+
+    def fit(rows: pa.Table) -> pa.Table:
+        code = BinaryCode.fit(Vectors(rows.sort_by("vec_id")).units(slice(None)), n_bits)
+        return pa.table({"center": [code.center], "projection": [code.projection.ravel()]})
+
+    center, projection = sample.groupBy().applyInArrow(fit, "center array<double>, projection array<double>").first()
+    return BinaryCode(np.array(center), np.reshape(projection, (-1, n_bits)))
+
+
 def _tiles(vectors: DataFrame, queries: DataFrame, n_shards: int, least_blocks: int) -> GroupedData:
     """One group for each shard of the vectors and block of the queries."""
     cores = vectors.sparkSession.sparkContext.defaultParallelism

@@ -37,7 +37,7 @@ def test_probing_retrieves_exactly_the_codes_at_each_distance():
     bits = draw.random((400, 128)) < np.linspace(0, 1, 400)[:, None]
     codes = np.packbits(bits ^ (draw.random(128) < 0.5), axis=1).view(np.uint64)
     shells = list(MultiIndex(codes).shells(codes[0]))
-    assert [rows.tolist() for _, rows in shells] == [np.flatnonzero(bits.sum(axis=1) == r).tolist() for r in range(129)]
+    assert [sorted(rows) for _, rows in shells] == [np.flatnonzero(bits.sum(axis=1) == r).tolist() for r in range(129)]
 
 
 def test_the_learned_rotation_loses_less_than_a_random_one():
