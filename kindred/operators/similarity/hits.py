@@ -57,7 +57,7 @@ class Hits:
         items = materialize(items)
         total = items.selectExpr("nvl(sum(products + asked), 0D)").first()[0]
         n_pairs = inf if has_targets else sides.select("user_id", "side").distinct().selectExpr(products).first()[0]
-        # Few items can be this large: at most `MATRIX_HITS`, or about 14 times as many as a user has.
+        # Few items can be this large: `MATRIX_HITS`, or its square root times the items of an average user.
         least = max(min(n_pairs, total) / MATRIX_HITS, (Limits.of(left.sparkSession).hit_raters / 4) ** 2)
         largest = items.where(F.col("products") > least).orderBy(F.desc("products"), "item_id").collect()
 

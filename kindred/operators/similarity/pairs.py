@@ -118,7 +118,7 @@ def _all_pairs(sets: ItemSets) -> DataFrame:
     """
     spark = sets.entries.sparkSession
     n_parts = F.expr(f"ceil(count(*) / {Limits.of(spark).part_raters}) AS n_parts")
-    split_items = sets.weights.groupBy("item_id").agg(n_parts).where("n_parts > 1")
+    split_items = materialize(sets.weights.groupBy("item_id").agg(n_parts).where("n_parts > 1"))
     dealt = skew_join(sets.weights, split_items, "item_id", "left").fillna(1, "n_parts")
     dealt = dealt.selectExpr("*", "pmod(xxhash64(user_id), n_parts) AS part")
     left = dealt.selectExpr(*sets.weights.columns, "part AS low", "explode(sequence(part, n_parts - 1)) AS high")

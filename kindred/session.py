@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Every sort and aggregate starts by clearing a page, which by default is up to 64 MB.
     "spark.buffer.pageSize": "4m",
+    # Adaptive execution describes the whole plan anew after every stage, by default at great length.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -15,7 +15,6 @@ TEST_SETTINGS = {
     "spark.sql.session.timeZone": "America/Los_Angeles",
     # Tests run many tiny jobs, on which the JVM's optimising compiler costs more than it gains.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    "spark.sql.ui.explainMode": "simple",
 }
 
 
