@@ -3,8 +3,9 @@
 import json
 import re
 import string
-from array import array
 from collections.abc import Callable
+from functools import reduce
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,11 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from kindred.llm.arrays import from_binary, split_words
+from kindred.llm.arrays import as_binary, chain_hashes, from_binary, offsets_of, ranges, split_words
 
-# A worker remembers the ids of this many words, in about 100 MB, if they are no longer than this.
-CACHED_WORDS = 600_000
-CACHED_LENGTH = 48
+# A worker remembers the ids of this many words, in 64 bytes each, if they are shorter than a key.
+CACHED_WORDS = 1_000_000
+KEY_BYTES = 24
 
 # Byte-level vocabularies spell a printable Latin-1 byte as itself, and the others from U+0100 on.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -58,21 +59,44 @@ class Vocabulary:
         return shared[kind.__name__]
 
 
-class WordCache(dict):
-    """Encodes words on demand. When it is full it forgets the later half, since common words come early."""
+class WordCache:
+    """Encodes words on demand, and keeps their ids in a hash table of arrays that takes many lookups at once.
 
-    def __init__(self, encode: Callable[[str], bytes]):
-        super().__init__()
-        self.encode = encode
+    A slot points to the last word that hashed to it. When the table is full it forgets its later half,
+    since common words come early.
+    """
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(word)
-        if len(self) >= CACHED_WORDS:
-            for _ in range(CACHED_WORDS // 2):
-                self.popitem()
-        if len(word) <= CACHED_LENGTH:
-            self[word] = ids
-        return ids
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self.encode, self.n_words = encode, 0
+        self.slots = np.zeros(4 * CACHED_WORDS, np.int32)
+        self.keys = np.zeros((CACHED_WORDS, KEY_BYTES // 8), np.uint64)
+        self.offsets, self.ids = np.zeros(CACHED_WORDS + 1, np.int32), np.zeros(5 * CACHED_WORDS, np.uint32)
+
+    def ids_of(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The bytes of each word's ids."""
+        padded = pc.binary_slice(pc.ascii_rpad(words, KEY_BYTES).cast(pa.binary()), 0, KEY_BYTES)
+        keys = from_binary(padded, np.uint64)[0].reshape(-1, KEY_BYTES // 8)
+        slots = (reduce(chain_hashes, keys.T) % np.uint64(len(self.slots))).astype(np.intp)
+        entries = self.slots.take(slots)
+        is_new = (entries >= self.n_words) | (self.keys.take(entries, axis=0) != keys).any(axis=1)
+
+        new = [self.encode(word) for word in words.filter(is_new).to_numpy(zero_copy_only=False)]
+        new_ids, new_lengths = np.fromiter(chain.from_iterable(new), np.uint32), np.fromiter(map(len, new), np.int32)
+        starts = self.offsets.take(entries)
+        lengths = np.where(is_new, 0, self.offsets.take(entries + 1) - starts)
+        known = as_binary(self.ids.take(ranges(starts, lengths)), offsets_of(lengths))
+
+        fits = pc.binary_length(words).to_numpy()[is_new] < KEY_BYTES
+        self._add(slots[is_new][fits], keys[is_new][fits], new_ids[np.repeat(fits, new_lengths)], new_lengths[fits])
+        return pc.replace_with_mask(known, pa.array(is_new), as_binary(new_ids, offsets_of(new_lengths)))
+
+    def _add(self, slots: np.ndarray, keys: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
+        first, end, at = self.n_words, self.n_words + len(keys), self.offsets[self.n_words]
+        if end > len(self.keys) or at + len(ids) > len(self.ids):
+            self.n_words //= 2
+            return
+        self.slots[slots], self.keys[first:end], self.n_words = np.arange(first, end), keys, end
+        self.offsets[first : end + 1], self.ids[at : at + len(ids)] = at + offsets_of(lengths), ids
 
 
 class Encoder:
@@ -88,20 +112,20 @@ class Encoder:
         self.library.no_padding()
         self.model = self.library.model
         self.is_by_words = _treats_words_alone(json.loads(definition))
-        self.words = WordCache(self._encode_word)
+        self.words = WordCache(self._word_ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as unsigned 32-bit numbers, and the offset of each text's first id."""
         if not self.is_by_words:
-            encoded = [_id_bytes(self.text_ids(text)) for text in texts.to_pylist()]
-            return from_binary(pa.array(encoded, pa.binary()), np.uint32)
+            whole = [self.text_ids(text) for text in texts.to_pylist()]
+            return np.fromiter(chain.from_iterable(whole), np.uint32), offsets_of(list(map(len, whole)))
         words, first_words = split_words(texts)
         distinct = words.dictionary
         is_plain = pc.match_substring_regex(distinct, PLAIN_WORD)
         heads = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(distinct, CLOSERS)), distinct)
         tails = pc.if_else(is_plain, pc.utf8_ltrim(distinct, LETTERS), "").dictionary_encode()
-        tail_ids = self._cached_ids(tails.dictionary).take(tails.indices)
-        encoded = pc.binary_join_element_wise(self._cached_ids(heads), tail_ids, b"")
+        tail_ids = self.words.ids_of(tails.dictionary).take(tails.indices)
+        encoded = pc.binary_join_element_wise(self.words.ids_of(heads), tail_ids, b"")
         ids, offsets = from_binary(encoded.take(words.indices), np.uint32)
         return ids, offsets[first_words]
 
@@ -118,18 +142,10 @@ class Encoder:
         """The ids of one piece of prepared text, spelled in byte symbols."""
         return [token.id for token in self.model.tokenize(piece)]
 
-    def _cached_ids(self, words: pa.Array) -> pa.BinaryArray:
-        return pa.array(list(map(self.words.__getitem__, words.to_numpy(zero_copy_only=False))), pa.binary())
-
-    def _encode_word(self, word: str) -> bytes:
+    def _word_ids(self, word: str) -> list[int]:
         if not PLAIN_PIECE.fullmatch(word):
-            return _id_bytes(self.text_ids(word))
-        piece = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SYMBOLS)
-        return _id_bytes(self.piece_ids(piece))
-
-
-def _id_bytes(ids: list[int]) -> bytes:
-    return array("I", ids).tobytes()
+            return self.text_ids(word)
+        return self.piece_ids(word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SYMBOLS))
 
 
 def _treats_words_alone(spec: dict) -> bool:

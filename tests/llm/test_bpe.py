@@ -65,9 +65,12 @@ def test_merges_that_get_in_each_others_way_are_resolved_as_in_the_library(seed)
 
 def test_a_full_cache_forgets_words_and_stays_right(monkeypatch):
     monkeypatch.setattr(tokenizer, "CACHED_WORDS", 50)
-    encoder, text = tokenizer.Encoder(Path(vocabulary_path()).read_text()), prose(0, 2000)
-    assert encoder.encode(pa.array([text]))[0].tolist() == library_ids(text)
-    assert len(encoder.words) <= 50
+    encoder, sizes = tokenizer.Encoder(Path(vocabulary_path()).read_text()), set()
+    around_the_key_size = " ".join("é" * 11 + "xy"[:n] + end for n in range(3) for end in ("", "a", "b"))
+    for text in [*(prose(seed % 40, 12) for seed in range(200)), prose(0, 2000), *[around_the_key_size] * 5]:
+        assert encoder.encode(pa.array([text]))[0].tolist() == library_ids(text)
+        sizes.add(encoder.words.n_words)
+    assert 40 < max(sizes) <= 50
 
 
 def test_a_vocabulary_with_other_rules_is_refused():
