@@ -9,20 +9,24 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 # Tasks work on about this much text at a time, plus one document, which bounds their memory.
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 512 * 1024
 
 # The multipliers of the SplitMix64 generator.
 MIXERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about `SLICE_BYTES` of the bytes, or of the elements, in `column`."""
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about `size` of the bytes, or of the elements, in `column`."""
     for batch in batches:
         if batch.num_rows:
             length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
             starts = offsets_of(length(batch[column]).to_numpy())[:-1]
-            cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1
+            cuts = np.flatnonzero(np.diff(starts // size)) + 1
             yield from (batch[start:end] for start, end in pairwise([0, *cuts, batch.num_rows]))
+    # The worker goes on to other tasks, whose NumPy arrays could not use what Arrow keeps in reserve.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
