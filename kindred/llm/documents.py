@@ -29,12 +29,19 @@ def row_key(*more: str) -> Column:
     return F.xxhash64(id_column(), text_column(), *more).alias("row_key")
 
 
-def rows_with_keys(docs: DataFrame, chosen: DataFrame, key: Column) -> DataFrame:
-    """The whole rows of `docs` whose `doc_id` and `key` are a `doc_id` and `row_key` in `chosen`.
+def rows_with_keys(docs: DataFrame, listed: DataFrame, key: Column) -> DataFrame:
+    """The whole rows of `docs` whose `doc_id` and `key` are a `doc_id` and `row_key` in `listed`."""
+    return _by_keys(docs, listed, key, "left_semi")
 
-    The texts are only shuffled if the chosen keys are too many to broadcast.
-    """
-    keys = broadcast_if_few(materialize(chosen.select("doc_id", "row_key")))
+
+def rows_without_keys(docs: DataFrame, listed: DataFrame, key: Column) -> DataFrame:
+    """The rows that `rows_with_keys` leaves out."""
+    return _by_keys(docs, listed, key, "left_anti")
+
+
+def _by_keys(docs: DataFrame, listed: DataFrame, key: Column, how: str) -> DataFrame:
+    """The texts are only shuffled if the listed keys are too many to broadcast."""
+    keys = broadcast_if_few(materialize(listed.select("doc_id", "row_key")))
     keyed = docs.select(id_column(), key, F.struct("*").alias("document"))
-    is_chosen = (keyed["row_key"] == keys["row_key"]) & keyed["doc_id"].eqNullSafe(keys["doc_id"])
-    return keyed.join(keys, is_chosen, "left_semi").select("document.*")
+    is_listed = (keyed["row_key"] == keys["row_key"]) & keyed["doc_id"].eqNullSafe(keys["doc_id"])
+    return keyed.join(keys, is_listed, how).select("document.*")

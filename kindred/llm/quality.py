@@ -11,7 +11,7 @@ from math import sqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kindred.llm.documents import WORD, row_key, rows_with_keys, texts
+from kindred.llm.documents import WORD, row_key, rows_without_keys, texts
 from kindred.llm.robust import chi_square_quantile, distance, robust_estimates
 from kindred.plans.joins import skew_join
 from kindred.plans.scratch import materialize, stored_result
@@ -60,7 +60,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The whole rows that `judge_quality` keeps."""
-    return rows_with_keys(docs, _verdicts(docs, rules).where("kept"), row_key("lang", "source"))
+    return rows_without_keys(docs, _verdicts(docs, rules).where("NOT kept"), row_key("lang", "source"))
 
 
 def text_statistics(rows: DataFrame) -> DataFrame:
