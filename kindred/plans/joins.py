@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-# A hash table of this many rows of a few numbers takes under 100 MB.
+# A hash table of this many rows of a few numbers takes about 100 MB.
 BROADCAST_ROWS = 1_000_000
 
 # Up to this many keys are spelled out in a filter.
