@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.llm.arrays import offsets_of, slices
-from kindred.llm.documents import id_column, texts
+from kindred.llm.documents import id_column, texts, use_small_batches
 from kindred.llm.tokenizer import BYTE_SYMBOLS, Encoder, Vocabulary
 
 # A byte symbol that ends a word is a letter of its own, this far above the plain symbol.
@@ -37,6 +37,7 @@ def encode(docs: DataFrame, tokenizer_path: str, with_decoded: bool = False) ->
     A null or empty text has no ids, and a text of any length is encoded whole. `with_decoded` adds what
     `decode` makes of the ids, in the same pass.
     """
+    use_small_batches(docs.sparkSession)
     vocabulary = Vocabulary(docs.sparkSession, tokenizer_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

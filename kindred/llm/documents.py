@@ -1,6 +1,6 @@
 """What all operators assume about a table of documents: an integer `doc_id` and a `text`."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.plans.joins import broadcast_if_few
@@ -9,6 +9,17 @@ from kindred.plans.scratch import materialize
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python a few megabytes at a time, unless it has a choice of its own.
+
+    By default a batch of texts is a whole partition, which both the JVM and Python hold outside the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def text_column() -> Column:
     """The text, with null as the empty text."""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from kindred.llm.arrays import offsets_of, slices
-from kindred.llm.documents import row_key, rows_with_keys, rows_without_keys, texts
+from kindred.llm.documents import row_key, rows_with_keys, rows_without_keys, texts, use_small_batches
 from kindred.llm.sketches import Comparison, Resemblance, shingle_sets
 from kindred.plans.components import connected_components
 from kindred.plans.joins import broadcast_if_few, skew_join
@@ -73,6 +73,7 @@ def _components(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
             .selectExpr("*", "doc_id <=> component_id AS kept")
         )
 
+    use_small_batches(docs.sparkSession)
     return stored_result(docs.sparkSession, build)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from kindred.llm.arrays import slices
-from kindred.llm.documents import row_key, texts
+from kindred.llm.documents import row_key, texts, use_small_batches
 from kindred.llm.tokenizer import Encoder, Vocabulary
 
 TIERS = (512, 2048, 4096)
@@ -69,6 +69,7 @@ def pack_documents(
     tiers = sorted(set(tiers), reverse=True)
     if not tiers or tiers[-1] < 1 or any(step_tokens % size for size in tiers):
         raise ValueError("Tiers are positive sizes that divide the tokens of a step")
+    use_small_batches(docs.sparkSession)
     vocabulary = Vocabulary(docs.sparkSession, tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.llm.arrays import chain_hashes, hash_words, slices, split_words
-from kindred.llm.documents import id_column, row_key, text_column, texts
+from kindred.llm.documents import id_column, row_key, text_column, texts, use_small_batches
 from kindred.llm.sampling import hash_sample
 from kindred.plans.scratch import materialize, scratch_scope
 
@@ -99,6 +99,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     Without any example, the model finds every text harmless.
     """
     known = labels.select(id_column(), F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+    use_small_batches(docs.sparkSession)
     with scratch_scope(docs.sparkSession):
         labelled = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         chosen = hash_sample(labelled, "doc_id", training.max_examples)
@@ -140,6 +141,7 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def _score(spark: SparkSession, model: ToxicityModel) -> Column:
+    use_small_batches(spark)
     shared = spark.sparkContext.broadcast((model.bias, model.features, model.weights))
 
     @F.arrow_udf("double")
