@@ -113,25 +113,43 @@ def knn_storage_by_k(train: DataFrame, ks: Sequence[int]) -> DataFrame:
 def _all_pairs(sets: ItemSets) -> DataFrame:
     """`dot`, `overlap` and the summed sizes `n_both` of every two users who share an item, the smaller id first.
 
+    Pairs far outnumber ratings. So if the ratings are few enough to broadcast, each task finishes the pairs
+    of its own users, and no pair is shuffled.
+    """
+    spark = sets.entries.sparkSession
+    limits = Limits.of(spark)
+    theirs = sets.weights.toDF(*(name if name == "item_id" else f"their_{name}" for name in sets.weights.columns))
+    # The input of the join is small against its output, so its number of tasks is not left to the input's size.
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if sets.entries.count() <= limits.broadcast_ratings:
+        own = sets.weights.repartition(tasks, "user_id").sortWithinPartitions("user_id")
+        terms = own.join(F.broadcast(theirs), "item_id").where("user_id < their_user_id")
+        ends = "user_id", "their_user_id AS neighbor_id"
+    else:
+        terms = _terms_by_parts(sets.weights, theirs, limits.part_raters, tasks)
+        ends = "least(user_id, their_user_id) AS user_id", "greatest(user_id, their_user_id) AS neighbor_id"
+    sums = ("sum(weight * their_weight) AS dot", "count(*) AS overlap", "max(n_items + their_n_items) AS n_both")
+    return terms.groupBy(*map(F.expr, ends)).agg(*map(F.expr, sums))
+
+
+def _terms_by_parts(own: DataFrame, theirs: DataFrame, part_raters: int, tasks: int) -> DataFrame:
+    """Every two ratings of an item side by side, once.
+
     An item's raters are dealt into parts, and each part is joined with itself and with the later ones,
     so the square of a hit is spread over many tasks and its lower half is never made.
     """
-    spark = sets.entries.sparkSession
-    n_parts = F.expr(f"ceil(count(*) / {Limits.of(spark).part_raters}) AS n_parts")
-    split_items = materialize(sets.weights.groupBy("item_id").agg(n_parts).where("n_parts > 1"))
-    dealt = skew_join(sets.weights, split_items, "item_id", "left").fillna(1, "n_parts")
-    dealt = dealt.selectExpr("*", "pmod(xxhash64(user_id), n_parts) AS part")
-    left = dealt.selectExpr(*sets.weights.columns, "part AS low", "explode(sequence(part, n_parts - 1)) AS high")
-    theirs = ["item_id", *(f"{name} AS their_{name}" for name in ("user_id", "weight", "n_items"))]
-    right = dealt.selectExpr(*theirs, "explode(sequence(0L, part)) AS low", "part AS high")
+    n_parts = F.expr(f"ceil(count(*) / {part_raters}) AS n_parts")
+    split_items = materialize(own.groupBy("item_id").agg(n_parts).where("n_parts > 1"))
 
-    # The input of the join is small against its output, so its number of tasks is not left to the input's size.
+    def dealt(side: DataFrame, user: str, *parts: str) -> DataFrame:
+        rows = skew_join(side, split_items, "item_id", "left").fillna(1, "n_parts")
+        return rows.selectExpr("*", f"pmod(xxhash64({user}), n_parts) AS part").selectExpr(*side.columns, *parts)
+
+    left = dealt(own, "user_id", "part AS low", "explode(sequence(part, n_parts - 1)) AS high")
+    right = dealt(theirs, "their_user_id", "explode(sequence(0L, part)) AS low", "part AS high")
     keys = ["item_id", "low", "high"]
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     terms = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys)
-    ends = F.expr("least(user_id, their_user_id) AS user_id"), F.expr("greatest(user_id, their_user_id) AS neighbor_id")
-    sums = ("sum(weight * their_weight) AS dot", "count(*) AS overlap", "max(n_items + their_n_items) AS n_both")
-    return terms.where("low < high OR user_id < their_user_id").groupBy(*ends).agg(*map(F.expr, sums))
+    return terms.where("low < high OR user_id < their_user_id")
 
 
 def _counts_between_users(tiles: Tiles) -> DataFrame:

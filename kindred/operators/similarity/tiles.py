@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from kindred.functions.rounding import round_score
 from kindred.operators.similarity import kernels
 from kindred.operators.similarity.kernels import Kernel, as_arrow_function
-from kindred.plans.joins import skew_join, union_all
+from kindred.plans.joins import BROADCAST_ROWS, skew_join, union_all
 from kindred.plans.ranking import top_n
 
 METRICS = ("cosine", "jaccard", "dot")
@@ -47,6 +47,8 @@ class Limits:
     tile_values: int = 16_000_000
     # Multiplications in a tile.
     tile_products: int = 200_000_000
+    # Ratings that a pair table hands to every task.
+    broadcast_ratings: int = BROADCAST_ROWS
     # Raters of an item that a pair table joins with as many others under one key.
     part_raters: int = 500
     # An item with more raters than this is a hit.

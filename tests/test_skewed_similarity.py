@@ -160,8 +160,9 @@ def test_the_overlap_histogram_is_exact(training, configure, limits):
     assert_rows(pairs.overlap_histogram(training.vectors), [(n, count, selves[n]) for n, count in everyone.items()])
 
 
-def test_every_overlapping_pair_comes_once_without_python(training, configure, capsys):
-    configure({"spark.kindred.part_raters": 10})
+@pytest.mark.parametrize("broadcast_ratings", [0, 1_000_000])
+def test_every_overlapping_pair_comes_once_without_python(training, configure, capsys, broadcast_ratings):
+    configure({"spark.kindred.part_raters": 10, "spark.kindred.broadcast_ratings": broadcast_ratings})
     pairs.cosine_similarity(training.vectors).explain()
     assert "Arrow" not in capsys.readouterr().out
     expected = [row[:4] for row in DENSE.neighbors(len(DENSE.users), "jaccard") if row[0] < row[1]]
