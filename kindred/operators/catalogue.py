@@ -40,62 +40,51 @@ class RankedCatalogue:
 
     Users differ in one number that matters to the ceiling, their `trait`. Lanes are sorted for the
     lowest trait, a typical one and the highest. Users at either end have a lane of their own because
-    whole ranges of items tie for them and are then ordered by id. Where users fall into sectors with
-    ceilings of their own, each sector has three such lanes.
+    whole ranges of items tie for them and are then ordered by id.
     """
 
     chunks: DataFrame
     pages: DataFrame
     traits: tuple[float, float, float]
     size: int
-    n_sectors: int
 
     @classmethod
     def build(
-        cls,
-        items: DataFrame,
-        ceiling: Callable[[Column], Column],
-        traits: tuple[float, float, float],
-        n_sectors: int = 1,
+        cls, items: DataFrame, ceiling: Callable[[Column], Column], traits: tuple[float, float, float]
     ) -> "RankedCatalogue":
-        """Rank `items`, which have a row for each `sector` from 0 on.
-
-        `ceiling(trait)` bounds an item's score in that sector from above and is linear in the trait.
-        """
+        """Rank `items`. `ceiling(trait)` bounds an item's score from above and is linear in the trait."""
         topped = items.withColumns({f"top_{lane}": ceiling(F.lit(trait)) for lane, trait in enumerate(traits)})
         # The middle lane serves a range of traits, so it may only level out floating-point noise.
         merits = F.array(round_score(F.col("top_0")), round_score(F.col("top_1"), 12), round_score(F.col("top_2")))
         stacked = topped.select("*", F.posexplode(merits).alias("lane", "merit"))
-        stacked = stacked.withColumn("lane", F.expr(f"{len(traits)} * sector + lane"))
         numbered, n_rows = number_rows(stacked.orderBy("lane", F.desc("merit"), "item_id"))
-        size = n_rows // (len(traits) * n_sectors)
+        size = n_rows // len(traits)
         lanes = numbered.withColumn("position", F.expr(f"position - lane * {size}L"))
-        chunks = _chunked(lanes, items.drop("sector").columns, ["lane"])
-        return cls(chunks, _page_ceilings(lanes), traits, size, n_sectors)
+        chunks = _chunked(lanes, items.columns, ["lane"])
+        return cls(chunks, _page_ceilings(lanes), traits, size)
 
-    def best_unseen(self, users: DataFrame, seen: DataFrame, score: Column, n: int, depth: int = 0) -> DataFrame:
+    def best_unseen(self, users: DataFrame, seen: DataFrame, score: Column, n: int) -> DataFrame:
         """`user_id`, `item_id`, rounded `score` and `rank` of each user's best `n` items that are not `seen`.
 
-        `users` has `user_id`, `sector`, `trait`, the rough count `n_seen`, and what `score` needs besides the
-        items' columns. Ties go to the smaller item id. Loose ceilings take fewer passes from a greater
-        `depth`. No pass scores an item that an earlier one has read.
+        `users` has `user_id`, `trait`, the rough count `n_seen`, and what `score` needs besides the items'
+        columns. Ties go to the smaller item id. No pass scores an item that an earlier one has read.
         """
         low, _, high = self.traits
         pending = users.selectExpr(
             "*",
-            f"3 * sector + CASE WHEN trait <= {low}D THEN 0 WHEN trait < {high}D THEN 1 ELSE 2 END AS lane",
-            f"{_page_end(f'{max(2 * n, depth)} + n_seen DIV 4')} AS depth",
+            f"CASE WHEN trait <= {low}D THEN 0 WHEN trait < {high}D THEN 1 ELSE 2 END AS lane",
+            f"{_page_end(f'{2 * n} + n_seen DIV 4')} AS depth",
             "0L AS n_read",
             "CAST(NULL AS DOUBLE) AS last_score",
         )
         finished, carried, catalogue, seen = [], [], self, seen.select(PAIR).distinct()
         while True:
             scored = (
-                _read_positions(pending, catalogue.chunks, self.size, self.n_sectors)
+                _read_positions(pending, catalogue.chunks, self.size)
                 .withColumn("score", round_score(score))
                 .where("last_score IS NULL OR score >= last_score")
             )
-            unseen = _without_seen(scored.select(*PAIR, "score"), seen)
+            unseen = without_seen(scored.select(*PAIR, "score"), seen)
             lists = materialize(first_places(union_all([unseen, *carried]), n))
             pending = materialize(catalogue._unsettled(pending, lists, n))
             if pending.isEmpty():
@@ -134,7 +123,7 @@ def first_unseen(users: DataFrame, items: DataFrame, order: Order, seen: DataFra
     numbered, size = number_rows(items.orderBy(*order))
     readers = users.selectExpr("*", "0L AS n_read", f"n_seen + {n} AS depth")
     offered = _read_positions(readers, _chunked(numbered, items.columns), size)
-    firsts = top_n(_without_seen(offered, seen.select(PAIR).distinct()), ["user_id"], ["position"], n)
+    firsts = top_n(without_seen(offered, seen.select(PAIR).distinct()), ["user_id"], ["position"], n)
     return firsts.select(*users.columns, *items.columns, "rank")
 
 
@@ -173,24 +162,24 @@ def _chunked(numbered: DataFrame, columns: Sequence[str], keys: Sequence[str] =
     return chunks.agg(F.collect_list(F.struct("position", *columns)).alias("items"))
 
 
-def _read_positions(users: DataFrame, chunks: DataFrame, size: int, n_sectors: int = 1) -> DataFrame:
+def _read_positions(users: DataFrame, chunks: DataFrame, size: int) -> DataFrame:
     """Each user with each item from their `n_read` up to their `depth`."""
-    n_near = max(1, BROADCAST_CHUNKS // n_sectors)
     last = f"(least(depth, {max(size, 1)}L) - 1) DIV {CHUNK}"
     wanted = (
         users.selectExpr("*", f"explode(sequence(n_read DIV {CHUNK}, {last}, {CHUNKS_PER_ROW}L)) AS start")
         .repartition(int(users.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id", "start")
         .selectExpr("*", f"explode(sequence(start, least(start + {CHUNKS_PER_ROW - 1}, {last}))) AS chunk")
     )
-    keys, is_near = chunks.drop("items").columns, f"chunk < {n_near}"
+    keys, is_near = chunks.drop("items").columns, f"chunk < {BROADCAST_CHUNKS}"
     found = wanted.join(F.broadcast(chunks.where(is_near)), keys)
-    if size > n_near * CHUNK:
-        far = wanted.where(f"depth > {n_near * CHUNK} AND NOT {is_near}")
+    if size > BROADCAST_CHUNKS * CHUNK:
+        far = wanted.where(f"depth > {BROADCAST_CHUNKS * CHUNK} AND NOT {is_near}")
         found = found.unionByName(skew_join(far, chunks.hint("merge"), keys))
     return found.select(*users.columns, F.inline("items")).where("position >= n_read AND position < depth")
 
 
-def _without_seen(candidates: DataFrame, seen: DataFrame) -> DataFrame:
+def without_seen(candidates: DataFrame, seen: DataFrame) -> DataFrame:
+    """The candidates that are not among the distinct pairs in `seen`."""
     # An anti join would be pushed into both branches of a union, and sort `seen` twice.
     marked = candidates.join(seen.selectExpr("*", "true AS is_seen"), PAIR, "left")
     return marked.where("is_seen IS NULL").drop("is_seen")

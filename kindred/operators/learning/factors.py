@@ -7,18 +7,12 @@ from pyspark.sql import functions as F
 
 from kindred.functions.matrices import inverted, matrix
 from kindred.functions.scale import FIVE_STARS, Scale
-from kindred.operators.catalogue import RankedCatalogue
+from kindred.operators.learning.factor_search import appeal, best_unseen
 from kindred.operators.ratings import PAIR
 from kindred.operators.recommend import LIST_LENGTH, as_lists, titled_items
 from kindred.plans.joins import skew_join
 from kindred.plans.scratch import iterate, materialize
 
-# Users are divided into sectors by the signs of this many coordinates, and each sector has its own catalogue.
-SECTOR_AXES = 4
-
-# Few lists are settled before this many items are read.
-FIRST_DEPTH = 48
-
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -80,34 +74,17 @@ class FactorModel:
     def predict(self, targets: DataFrame) -> DataFrame:
         """Add a `prediction` on the scale; null for an unseen user."""
         known = self._describe_items(skew_join(targets, self.users, "user_id", "left"))
-        return known.select(*targets.columns, self._on_scale(F.col("user_base") + self._appeal()).alias("prediction"))
+        prediction = self._on_scale(F.col("user_base") + appeal(self.rank))
+        return known.select(*targets.columns, prediction.alias("prediction"))
 
     def recommend(self, ratings: DataFrame, titles: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
         """Every user's `n` unrated titles with the highest `score`; `prediction` is that, cut to the scale.
 
-        The search is exact. A user gains only from the coordinates of an item that have the signs of their
-        own. So an item appeals by at most its bias plus the length of those times that of the user's
-        vector, which rules out most of the catalogue unread.
+        The search is exact, though it scores only a few items for each user.
         """
-        axes = range(min(self.rank, SECTOR_AXES))
-        sector = " + ".join(f"if(user_vector[{axis}] > 0, {1 << axis}, 0)" for axis in axes)
-        counts = f"axis >= {len(axes)} OR (value > 0) = (shiftright(sector, axis) % 2 = 1)"
-        items = (
-            self._describe_items(titled_items(titles).select("item_id"))
-            .selectExpr("*", f"explode(sequence(0, {(1 << len(axes)) - 1})) AS sector")
-            .selectExpr("*", f"transform(item_vector, (value, axis) -> if({counts}, value, 0D)) AS facing")
-            .withColumn("length", F.sqrt(self._dot("facing", "facing")))
-            .drop("facing")
-        )
-        trait = F.sqrt(self._dot("user_vector", "user_vector"))
-        users = self.users.withColumns({"sector": F.expr(sector), "trait": trait, "n_seen": F.col("n_items")})
-        typical, longest = users.selectExpr("nvl(avg(trait), 0D)", "nvl(max(trait), 0D)").first()
-        traits = (0.0, typical, 2 * longest) if longest else (0.0, 1.0, 2.0)
-        catalogue = RankedCatalogue.build(
-            items, lambda trait: F.col("item_bias") + trait * F.col("length"), traits, n_sectors=1 << len(axes)
-        )
+        items = self._describe_items(titled_items(titles).select("item_id"))
         best = (
-            catalogue.best_unseen(users, ratings, self._appeal(), n, FIRST_DEPTH)
+            best_unseen(self.users, items, ratings, self.rank, n)
             .join(self.users.select("user_id", "user_base"), "user_id")
             .withColumn("score", F.expr("user_base + score"))
             .withColumn("prediction", self._on_scale(F.col("score")))
@@ -123,12 +100,6 @@ class FactorModel:
             }
         )
 
-    def _appeal(self) -> Column:
-        return F.col("item_bias") + self._dot("user_vector", "item_vector")
-
-    def _dot(self, one: str, other: str) -> Column:
-        return F.expr(" + ".join(f"{one}[{index}] * {other}[{index}]" for index in range(self.rank)))
-
     def _on_scale(self, rating: Column) -> Column:
         low, high = self.scale.low, self.scale.high
         return F.when(rating < low, low).when(rating > high, high).otherwise(rating)
