@@ -4,6 +4,9 @@ Vectors get learned binary codes. They are dealt by a hash into shards of bounde
 indexes the substrings of its codes. A query takes from it every code within a Hamming radius, and those
 candidates are ranked by their exact cosine. The radius follows from the best candidates so far: it is
 small where near neighbours exist, and grows where they do not, so that recall holds either way.
+
+Most shards hold none of a query's near neighbours, and on their own would search far for their best. So all
+shards are first probed within a small radius, and what they find together limits the radius of each.
 """
 
 from collections.abc import Iterator
@@ -22,7 +25,8 @@ from kindred.llm.sampling import hash_sample
 from kindred.plans.ranking import top_n
 from kindred.plans.scratch import materialize
 
-FOUND_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+# `reach` is the Hamming radius that holds the vectors which are as near as this one.
+FOUND_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "reach": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -30,6 +34,8 @@ class SearchSettings:
     n_bits: int = 128
     # The radius lies this many standard deviations above the distance to expect of the last neighbour.
     margin: float = 2.0
+    # The radius of the first pass, as a share of the bits.
+    first_reach: float = 0.24
     # The code is learned from at most this many vectors. All vectors are indexed.
     sample_size: int = 10_000
     # A task holds one shard and one block of queries, each of about this many numbers.
@@ -61,9 +67,19 @@ def nearest_vectors(
         return pa.Table.from_batches(_search_tile(tile, code, k, settings.margin), FOUND_SCHEMA)
 
     tile_rows = max(1, settings.tile_values // max(length, settings.n_bits // 2))
-    tiles = _tiles(vectors, queries, ceil(n_vectors / tile_rows), ceil(queries.count() / tile_rows))
-    found = tiles.applyInArrow(search, from_arrow_schema(FOUND_SCHEMA))
-    best = top_n(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+
+    def probe(asking: DataFrame) -> DataFrame:
+        tiles = _tiles(vectors, asking, ceil(n_vectors / tile_rows), ceil(asking.count() / tile_rows))
+        return tiles.applyInArrow(search, from_arrow_schema(FOUND_SCHEMA))
+
+    def ranked(found: DataFrame) -> DataFrame:
+        return top_n(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+
+    first_radius = int(settings.first_reach * settings.n_bits)
+    best = materialize(ranked(probe(queries.withColumn("radius", F.lit(first_radius)))))
+    unsettled = materialize(_with_radius(queries, best, k, settings.n_bits).where(f"radius > {first_radius}"))
+    if not unsettled.isEmpty():
+        best = ranked(best.union(ranked(probe(unsettled))).dropDuplicates(["query_id", "vec_id"]))
     return best.selectExpr("query_id", "CAST(rank AS INT) AS rank", "vec_id", "score")
 
 
@@ -98,6 +114,13 @@ def _learn_code(sample: DataFrame, n_bits: int) -> BinaryCode:
     return BinaryCode(np.array(center), np.reshape(projection, (-1, n_bits)))
 
 
+def _with_radius(queries: DataFrame, best: DataFrame, k: int, n_bits: int) -> DataFrame:
+    """Add the `radius` beyond which nothing should beat a query's `best`. Without a full list there is none."""
+    lists = best.groupBy(F.col("query_id").alias("vec_id"))
+    radii = lists.agg(F.expr(f"if(count(*) = {k}, max(reach), NULL) AS radius"))
+    return queries.join(radii, "vec_id", "left").fillna(n_bits, "radius")
+
+
 def _tiles(vectors: DataFrame, queries: DataFrame, n_shards: int, least_blocks: int) -> GroupedData:
     """One group for each shard of the vectors and block of the queries."""
     cores = vectors.sparkSession.sparkContext.defaultParallelism
@@ -113,7 +136,7 @@ def _tiles(vectors: DataFrame, queries: DataFrame, n_shards: int, least_blocks:
 
     # Tiles are dealt out in turn, since hashing a few would leave some cores with two and some with none.
     n_tasks = min(n_shards * counts["block"], max(*counts.values(), 4 * cores))
-    rows = side(vectors, "shard", "block").unionByName(side(queries, "block", "shard"))
+    rows = side(vectors, "shard", "block").unionByName(side(queries, "block", "shard"), allowMissingColumns=True)
     rows = rows.selectExpr("*", f"CAST((block * {n_shards} + shard) % {n_tasks} AS INT) AS task")
     return rows.repartitionById(n_tasks, "task").groupBy("task", "shard", "block")
 
@@ -123,7 +146,7 @@ def _search_tile(tile: pa.Table, code: BinaryCode, k: int, margin: float) -> Ite
     if not all(side.num_rows for side in sides):
         return
     shard, queries = map(Vectors, sides)
-    index = MultiIndex(code.encode(shard.units(slice(None))))
+    index, limits = MultiIndex(code.encode(shard.units(slice(None)))), sides[1]["radius"].to_numpy()
     for query, own_code in enumerate(code.encode(queries.units(slice(None)))):
         best, scores, radius = np.empty(0, np.int64), np.empty(0), np.inf
         for distance, rows in index.shells(own_code):
@@ -138,7 +161,8 @@ def _search_tile(tile: pa.Table, code: BinaryCode, k: int, margin: float) -> Ite
                     order = np.lexsort((shard.ids[best], -scores))[:k]
                     best, scores = best[order], scores[order]
                     if len(best) == k:
-                        radius = code.radius(queries.units(query), shard.units(best), margin)
-            if distance >= radius:
+                        radius = code.radii(queries.units(query), shard.units(best), margin).max()
+            if distance >= min(radius, limits[query]):
                 break
-        yield pa.record_batch([np.full(len(best), queries.ids[query]), shard.ids[best], scores], FOUND_SCHEMA)
+        reaches = code.radii(queries.units(query), shard.units(best), margin)
+        yield pa.record_batch([np.full(len(best), queries.ids[query]), shard.ids[best], scores, reaches], FOUND_SCHEMA)

@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kindred.llm import queries
+from kindred.llm import queries, vector_search
 from kindred.llm.binary_codes import BinaryCode, MultiIndex
 from kindred.llm.vector_search import SearchSettings, nearest_vectors
 from tests.compare import assert_rows
@@ -58,6 +58,21 @@ def test_recall_holds_over_several_shards(spark, length, cluster_weight, shift):
     assert recall(nearest_vectors(table, table.where("vec_id % 50 = 0"), 5, settings), matrix) >= 0.95
 
 
+def test_near_neighbours_in_some_shards_spare_the_others_a_wide_search(spark, monkeypatch):
+    radii, tiles = [], vector_search._tiles
+
+    def recorded_tiles(vectors, asking, *shape):
+        radii.extend(row.radius for row in asking.collect())
+        return tiles(vectors, asking, *shape)
+
+    monkeypatch.setattr(vector_search, "_tiles", recorded_tiles)
+    draw = np.random.default_rng(0)
+    matrix = np.repeat(draw.normal(size=(400, 64)), 10, axis=0) + 0.35 * draw.normal(size=(4000, 64))
+    table, settings = embeddings(spark, range(4000), list(matrix)), SearchSettings(tile_values=250 * 64)
+    assert recall(nearest_vectors(table, table.where("vec_id % 50 = 0"), 5, settings), matrix) >= 0.95
+    assert max(radii) < settings.n_bits / 3
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [1.0, 0.0, 0.0]]
     rows = [*enumerate(odd), (None, [1, 0]), (10, [1, 0]), (10, [1, 0])]
