@@ -5,8 +5,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-# A hash table of this many rows of a few numbers takes about 100 MB.
-BROADCAST_ROWS = 1_000_000
+from kindred.plans.scratch import measured
+
+# A hash table of this many rows of a few numbers, at about this many bytes each, may be broadcast.
+BROADCAST_ROWS, ROW_BYTES = 1_000_000, 100
 
 # Up to this many keys are spelled out in a filter.
 FILTER_KEYS = 200
@@ -32,6 +34,15 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
     return stored.hint("broadcast") if stored.count() <= BROADCAST_ROWS else stored
 
 
+def stored_side(rows: DataFrame, more_bytes: str = "0") -> DataFrame:
+    """Store one side of a join, and mark it for broadcast if it proves small enough while it is written.
+
+    `more_bytes` is SQL for what a row holds beyond a few numbers.
+    """
+    stored, found = measured(rows, f"nvl(sum({ROW_BYTES}L + {more_bytes}), 0) AS n_bytes")
+    return stored.hint("broadcast") if found["n_bytes"] <= BROADCAST_ROWS * ROW_BYTES else stored
+
+
 def matching(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The part of a stored table whose integer `key` occurs in `rows`.
 

@@ -5,8 +5,10 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from kindred.sources.files import SharedPath
 
@@ -44,6 +46,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, compression:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, and the values of named SQL aggregates. They are taken during the write, without another job."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *map(F.expr, aggregates))), observation.get
+
+
 def write_scratch(spark: SparkSession, write: Callable[[str], None]) -> str:
     """The path of a new scratch folder, once `write` has filled it."""
     path = new_folder(spark, "scratch")
