@@ -1,8 +1,9 @@
 """Turning a text corpus into training data for language models.
 
-Filters:    `url_filter`, `toxicity`, `quality` and `near_duplicates`
+Filters:    `url_filter`, `toxicity`, `quality`, `near_duplicates` and `simhash`
 Tokens:     `bpe`, `token_counts`, `packing` and `token_files`
-Placement:  `sharding` and `vector_search`
+Placement:  `sharding`
+Search:     `vector_search`, `lexical_search` and `spelling`
 
 Operators take DataFrames and read only the columns that they name, so other columns may be called
 anything. `queries` applies each of them to a folder of tables. Nothing else in the library depends on

@@ -6,11 +6,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from kindred.llm import bpe
+from kindred.llm.lexical_index import LexicalIndex
+from kindred.llm.lexical_search import search_index
 from kindred.llm.near_duplicates import drop_near_duplicates
 from kindred.llm.packing import TIERS, pack_documents
 from kindred.llm.quality import drop_low_quality
 from kindred.llm.sharding import shard_documents, write_shards
+from kindred.llm.simhash import SimHash, drop_simhash_duplicates
 from kindred.llm.sketches import Resemblance
+from kindred.llm.spelling import spelling_variants, word_occurrences
 from kindred.llm.token_counts import length_histogram, suffix_sums
 from kindred.llm.token_files import write_token_files
 from kindred.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity
@@ -47,6 +51,16 @@ def deduplicate(docs: DataFrame, args: Namespace) -> DataFrame:
     return drop_near_duplicates(docs, Resemblance(args.shingle_words, args.threshold))
 
 
+def deduplicate_simhash(docs: DataFrame, args: Namespace) -> DataFrame:
+    """Keep one document of each group with near fingerprints."""
+    return drop_simhash_duplicates(docs, SimHash(args.shingle_words, args.radius))
+
+
+def group_spellings(docs: DataFrame, args: Namespace) -> DataFrame:
+    """List the common words, each with the spelling that it is a variant of."""
+    return spelling_variants(word_occurrences(docs))
+
+
 def encode(docs: DataFrame, args: Namespace) -> DataFrame:
     """Turn every text into token ids."""
     return bpe.encode(docs, args.tokenizer)
@@ -77,6 +91,16 @@ def search(vectors: DataFrame, args: Namespace) -> DataFrame:
     return nearest_vectors(vectors, vectors.sparkSession.read.parquet(args.queries), args.k)
 
 
+def index_texts(docs: DataFrame, args: Namespace) -> None:
+    """Store an inverted index of all terms."""
+    LexicalIndex.build(docs, args.output)
+
+
+def search_texts(queries: DataFrame, args: Namespace) -> DataFrame:
+    """Rank the documents of a stored index for every item_id and text of the input."""
+    return search_index(LexicalIndex.load(queries.sparkSession, args.index), queries, args.k)
+
+
 OPTIONS = {
     "input": {"required": True, "help": "Parquet table to work on"},
     "output": {"required": True, "help": "unused path for the result"},
@@ -85,13 +109,15 @@ OPTIONS = {
     "model": {"required": True, "help": "what learn-toxicity wrote"},
     "threshold": {"type": float, "help": "%(default)s by default"},
     "shingle-words": {"type": int, "default": Resemblance.shingle_words},
+    "radius": {"type": int, "default": SimHash.radius, "help": "bits in which fingerprints may differ"},
     "tokenizer": {"required": True, "help": "JSON file of the tokenizers library"},
     "end-id": {"required": True, "type": int, "help": "token id that closes every document"},
     "tiers": {"type": int, "nargs": "+", "default": TIERS, "help": "context sizes"},
     "dimensions": {"required": True, "nargs": "+", "help": "columns whose values should stay together"},
     "target-bytes": {"required": True, "type": int},
     "queries": {"required": True, "help": "Parquet with vec_id and embedding"},
-    "k": {"type": int, "default": 5, "help": "neighbours per query"},
+    "index": {"required": True, "help": "what index-texts wrote"},
+    "k": {"type": int, "default": 5, "help": "results per query"},
 }
 
 
@@ -110,12 +136,16 @@ def build_parser() -> ArgumentParser:
     add(filter_toxic, "model", "threshold", threshold=0.5)
     add(filter_quality)
     add(deduplicate, "shingle-words", "threshold", threshold=Resemblance.threshold)
+    add(deduplicate_simhash, "shingle-words", "radius")
+    add(group_spellings)
     add(encode, "tokenizer")
     add(count_tokens, "tokenizer")
     add(pack, "tokenizer", "end-id", "tiers")
     add(write_tokens, "tokenizer", "end-id")
     add(shard, "dimensions", "target-bytes")
     add(search, "queries", "k")
+    add(index_texts)
+    add(search_texts, "index", "k")
     return parser
 
 

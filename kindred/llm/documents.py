@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.plans.joins import broadcast_if_few
-from kindred.plans.scratch import materialize
+from kindred.plans.joins import stored_side
+from kindred.plans.scratch import measured
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -50,9 +50,20 @@ def rows_without_keys(docs: DataFrame, listed: DataFrame, key: Column) -> DataFr
     return _by_keys(docs, listed, key, "left_anti")
 
 
+def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The whole rows whose verdict, found by `doc_id` and `row_key`, is `kept`; of those with equal id and text, one."""
+    counted = verdicts.groupBy("doc_id", "row_key", "kept").count()
+    counted, found = measured(counted, "count_if(kept AND count > 1) AS n_repeated")
+    single = rows_without_keys(docs, counted.where("NOT kept OR count > 1"), row_key())
+    if not found["n_repeated"]:
+        return single
+    repeated = rows_with_keys(docs, counted.where("kept AND count > 1"), row_key())
+    return single.union(repeated.dropDuplicates(["doc_id", "text"]))
+
+
 def _by_keys(docs: DataFrame, listed: DataFrame, key: Column, how: str) -> DataFrame:
     """The texts are only shuffled if the listed keys are too many to broadcast."""
-    keys = broadcast_if_few(materialize(listed.select("doc_id", "row_key")))
+    keys = stored_side(listed.select("doc_id", "row_key"))
     keyed = docs.select(id_column(), key, F.struct("*").alias("document"))
     is_listed = (keyed["row_key"] == keys["row_key"]) & keyed["doc_id"].eqNullSafe(keys["doc_id"])
     return keyed.join(keys, is_listed, how).select("document.*")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from kindred.llm.arrays import offsets_of, slices
-from kindred.llm.documents import row_key, rows_with_keys, rows_without_keys, texts, use_small_batches
+from kindred.llm.documents import kept_rows, row_key, texts, use_small_batches
 from kindred.llm.sketches import Comparison, Resemblance, shingle_sets
 from kindred.plans.components import connected_components
 from kindred.plans.joins import broadcast_if_few, skew_join
@@ -49,12 +49,7 @@ def near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """The whole rows that `near_duplicates` keeps; of those with equal id and text, one."""
-    rows = materialize(_components(docs, resemblance).groupBy("doc_id", "row_key", "kept").count())
-    single = rows_without_keys(docs, rows.where("NOT kept OR count > 1"), row_key())
-    repeated = rows.where("kept AND count > 1")
-    if repeated.isEmpty():
-        return single
-    return single.union(rows_with_keys(docs, repeated, row_key()).dropDuplicates(["doc_id", "text"]))
+    return kept_rows(docs, _components(docs, resemblance))
 
 
 def _components(docs: DataFrame, resemblance: Resemblance) -> DataFrame:

@@ -1,8 +1,8 @@
 """Each corpus operator with its production settings, as a function of `(spark, data_dir)`.
 
-`data_dir` holds the Parquet tables `documents`, `labels`, `pages` and `embeddings`, and the environment
-variable TOKENIZER_DIR names the folder of the vocabulary. Where an operator's output is bulky, the query
-returns checksums of it, by which two runs or two systems can be compared.
+`data_dir` holds the Parquet tables `documents`, `labels`, `pages`, `embeddings` and `benchmark`, and the
+environment variable TOKENIZER_DIR names the folder of the vocabulary. Where an operator's output is bulky, the
+query returns checksums of it, by which two runs or two systems can be compared.
 """
 
 import os
@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.llm import bpe
+from kindred.llm.lexical_search import ranked_search
 from kindred.llm.near_duplicates import near_duplicates
 from kindred.llm.packing import pack_documents
 from kindred.llm.quality import judge_quality
 from kindred.llm.sharding import shard_documents
+from kindred.llm.simhash import SimHash, simhash_groups
 from kindred.llm.sketches import Resemblance
 from kindred.llm.token_counts import length_histogram, suffix_sums
 from kindred.llm.token_files import read_token_files, write_token_files
@@ -123,3 +125,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest of all embeddings to each one whose id is divisible by 50."""
     embeddings = table(spark, data_dir, "embeddings")
     return nearest_vectors(embeddings, embeddings.where("vec_id % 50 = 0"), k=5)
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint over three-word shingles, and its group within three differing bits."""
+    return simhash_groups(table(spark, data_dir, "documents"), SimHash(shingle_words=3, radius=3))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by BM25, which is where to look for leaked items."""
+    return ranked_search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), k=20)

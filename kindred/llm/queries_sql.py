@@ -79,3 +79,26 @@ SELECT doc_id, len(words) AS n_words,
        coalesce(n, 0) AS n_repeat_words,
        n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
 FROM split LEFT JOIN covered USING (doc_id)"""
+
+BENCHMARK_MATCHES = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents
+), occurrences AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), counts AS MATERIALIZED (
+    SELECT id AS doc_id, term, count(*) AS tf, (sum(count(*)) OVER (PARTITION BY id))::BIGINT AS n_terms,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM occurrences WHERE NOT is_item GROUP BY id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_docs, sum(tf)::BIGINT AS all_terms FROM counts
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(
+        floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+        * ((1000000000 * tf) // (1000 * tf + 12 * (75 + (25 * n_terms * n_docs) // all_terms))))::BIGINT AS score
+    FROM occurrences JOIN counts USING (term), corpus WHERE is_item GROUP BY id, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20"""
