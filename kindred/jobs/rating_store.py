@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kindred.functions.scale import FIVE_STARS, Scale
 from kindred.operators.ratings import PAIR, latest_ratings, newer_ratings, unusable_ratings, usable_ratings
 from kindred.plans.concurrency import together
+from kindred.plans.joins import matching
 from kindred.sources.tables import Table
 
 
@@ -18,10 +19,10 @@ def append_ratings(
     added before. Without one, each row is added as often as it occurs beyond its copies from that source
     in the table, so a source may send everything again together with what is new.
     """
-    table = Table(rows.sparkSession, path)
+    table = Table(rows.sparkSession, path, sorted_by=PAIR)
     added = usable_ratings(rows, scale).select(*PAIR, "rating", F.lit(source).alias("source"))
     if delivery is None and table.exists():
-        added = added.exceptAll(table.read().where(F.col("source") == source))
+        added = added.exceptAll(matching(table.read().where(F.col("source") == source), added, "user_id"))
     table.append(added, label=f"{source}-{delivery}" if delivery else "")
     return table.read()
 

@@ -20,3 +20,8 @@ def over_all_cores(scanned: DataFrame) -> DataFrame:
     """Spread a scan that is too small to be split well. A larger one is not shuffled."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
     return scanned.repartition(cores) if 4 * scanned.rdd.getNumPartitions() <= cores else scanned
+
+
+def many_tasks(spark: SparkSession) -> int:
+    """The partitions for a step whose work is far larger than its input, and so cannot be sized by that."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

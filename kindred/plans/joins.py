@@ -2,16 +2,21 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import batched, pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kindred.plans.scratch import measured
 
 # A hash table of this many rows of a few numbers, at about this many bytes each, may be broadcast.
 BROADCAST_ROWS, ROW_BYTES = 1_000_000, 100
 
-# Up to this many keys are spelled out in a filter.
-FILTER_KEYS = 200
+# A filter on keys has at most this many lists of them, or else ranges that are picked from this many bins.
+FILTER_TERMS, FILTER_BINS = 40, 4096
+
+# Of a list longer than this setting, Parquet uses only the smallest and the largest value.
+LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,6 +34,23 @@ def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how:
     return joined.drop("key_hash")
 
 
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], part_rows: int) -> DataFrame:
+    """An inner `skew_join` for keys that are hot on both sides, whose input says little of their work.
+
+    The right rows of a key are dealt into parts of about `part_rows`, and each part is joined under a key of
+    its own. The right side is read twice.
+    """
+    keys, n_parts = list(keys), F.expr(f"ceil(count(*) / {part_rows}) AS n_parts")
+    split_keys = stored_side(right.groupBy(keys).agg(n_parts).where("n_parts > 1"))
+
+    def dealt(side: DataFrame, part: str) -> DataFrame:
+        return skew_join(side, split_keys, keys, "left").selectExpr(*side.columns, f"{part} AS part")
+
+    left = dealt(left, "explode(sequence(0L, nvl(n_parts, 1) - 1))")
+    right = dealt(right, f"pmod(xxhash64({', '.join(right.columns)}), nvl(n_parts, 1))")
+    return skew_join(left, right.hint("merge"), [*keys, "part"]).drop("part")
+
+
 def broadcast_if_few(stored: DataFrame) -> DataFrame:
     """Count stored rows of a few numbers, and mark them for broadcast if they are within `BROADCAST_ROWS`."""
     return stored.hint("broadcast") if stored.count() <= BROADCAST_ROWS else stored
@@ -46,15 +68,18 @@ def stored_side(rows: DataFrame, more_bytes: str = "0") -> DataFrame:
 def matching(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The part of a stored table whose integer `key` occurs in `rows`.
 
-    A few keys become a filter, by which Parquet skips nearly all of a table that is sorted by the key.
-    More are broadcast, and only beyond `BROADCAST_ROWS` is the table shuffled.
+    The table is `narrowed` first. Keys that are too many to spell out are then broadcast, and only beyond
+    `BROADCAST_ROWS` is the table shuffled.
     """
     keys = rows.select(key).dropna().distinct()
-    few = keys.take(FILTER_KEYS + 1)
-    if len(few) > FILTER_KEYS:
-        return skew_join(table, broadcast_if_few(keys), key, "left_semi").select(table.columns)
-    # Of a long IN list, Parquet would use only the smallest and the largest value.
-    return table.where(" OR ".join(["false", *(f"{key} = {row[0]}L" for row in few)]))
+    condition, is_exact = _key_filter(keys, key)
+    part = table.where(condition)
+    return part if is_exact else skew_join(part, broadcast_if_few(keys), key, "left_semi").select(table.columns)
+
+
+def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """At least the rows of `matching`, by a filter with which Parquet skips the other pages of a sorted table."""
+    return table.where(_key_filter(rows.select(key).dropna().distinct(), key)[0])
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -75,3 +100,22 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     """One row with the columns of several one-row summaries."""
     stacked = union_all(summaries)
     return stacked.selectExpr(*(f"max({name}) AS {name}" for name in stacked.columns))
+
+
+def _key_filter(keys: DataFrame, key: str) -> tuple[str, bool]:
+    """SQL that holds for all of the distinct `keys`, and whether it holds for no others."""
+    per_list = max(1, int(keys.sparkSession.conf.get(LIST_SETTING)))
+    few = sorted(row[0] for row in keys.take(FILTER_TERMS * per_list + 1))
+    if len(few) <= FILTER_TERMS * per_list:
+        lists = (
+            f"{key} BETWEEN {some[0]}L AND {some[-1]}L AND {key} IN ({', '.join(f'{one}L' for one in some)})"
+            for some in batched(few, per_list)
+        )
+        return " OR ".join(["false", *lists]), True
+
+    low, high = keys.selectExpr(f"min({key})", f"max({key})").first()
+    bins = keys.groupBy(F.expr(f"{key} DIV {(high - low) // FILTER_BINS + 1}L")).agg(F.min(key), F.max(key))
+    filled = sorted(row[1:] for row in bins.collect())
+    gaps = sorted(((end, start) for (_, end), (start, _) in pairwise(filled)), key=lambda gap: gap[0] - gap[1])
+    edges = sorted([low, high, *(edge for gap in gaps[: FILTER_TERMS - 1] for edge in gap)])
+    return " OR ".join(f"{key} BETWEEN {start}L AND {end}L" for start, end in batched(edges, 2)), False

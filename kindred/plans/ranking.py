@@ -40,7 +40,13 @@ def number_rows(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, value: str) -> DataFrame:
-    """Add the sum of `value` up to each row (`running_total`) and over its group (`group_total`).
+    """Add the sum of `value` up to each row (`running_total`) and over its group (`group_total`)."""
+    names = {f"{value}_total": "group_total", f"{value}_so_far": "running_total"}
+    return running_sums(rows, keys, order, [value]).withColumnsRenamed(names)
+
+
+def running_sums(rows: DataFrame, keys: Sequence[str], order: Order, values: Sequence[str]) -> DataFrame:
+    """Add the sum of each of the `values` over its group (`<value>_total`) and up to each row (`<value>_so_far`).
 
     A group is cut into sorted slices. Each slice is summed on its own and starts from the totals of
     the slices before it.
@@ -49,19 +55,19 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, value: st
     group = Window.partitionBy(*keys)
     slices = (
         sliced.groupBy(*keys, "slice")
-        .agg(F.sum(value).alias("slice_total"))
+        .agg(*(F.sum(value).alias(value) for value in values))
         .select(
             *keys,
             "slice",
-            (F.sum("slice_total").over(group.orderBy("slice")) - F.col("slice_total")).alias("carried"),
-            F.sum("slice_total").over(group).alias("group_total"),
+            *((F.sum(value).over(group.orderBy("slice")) - F.col(value)).alias(f"{value}_carried") for value in values),
+            *(F.sum(value).over(group).alias(f"{value}_total") for value in values),
         )
     )
     so_far = Window.partitionBy(*keys, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         sliced.join(slices, [*keys, "slice"])
-        .withColumn("running_total", F.col("carried") + F.sum(value).over(so_far))
-        .drop("slice", "carried")
+        .withColumns({f"{value}_so_far": F.col(f"{value}_carried") + F.sum(value).over(so_far) for value in values})
+        .drop("slice", *(f"{value}_carried" for value in values))
     )
 
 

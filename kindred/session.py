@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Ratings compress to a few bytes each, so a megabyte of shuffle is still worth splitting.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Parquet skips pages by every value of a list up to this long; see kindred.plans.joins.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "250",
     # Every sort and aggregate starts by clearing a page, which by default is up to 64 MB.
     "spark.buffer.pageSize": "4m",
     # Adaptive execution describes the whole plan anew after every stage, by default at great length.

@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Options for Parquet files that are looked up by key. A page is the least that a filter can skip.
+SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 
 class SharedPath:
     """A path on HDFS, an object store or a local disk, resolved with the session's Hadoop settings."""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kindred.sources.files import SharedPath
+from kindred.sources.files import SMALL_PAGES, SharedPath
 
 # This many deltas of one generation are merged into one of the next. A table then has a logarithmic number
 # of live commits, and a row is rewritten a logarithmic number of times.
@@ -135,8 +135,8 @@ class Table:
 
     def _commit(self, rows: DataFrame, generation: int) -> dict:
         commit = {"name": f"{self._latest()['version'] + 1:010d}.{uuid.uuid4().hex[:8]}", "generation": generation}
-        ordered = rows.orderBy(*self.sorted_by) if self.sorted_by else rows
-        ordered.write.save(self._folder(commit), self.file_format, partitionBy=list(self.partition_by) or None)
+        writer = rows.orderBy(*self.sorted_by).write.options(**SMALL_PAGES) if self.sorted_by else rows.write
+        writer.save(self._folder(commit), self.file_format, partitionBy=list(self.partition_by) or None)
         return commit
 
     def _merged(self, manifest: dict, deltas: list[dict]) -> DataFrame:

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from kindred.plans.concurrency import together
-from kindred.plans.joins import skew_join
+from kindred.plans.joins import skew_join, spread_join
 from kindred.plans.ranking import number_rows, running_totals, top_n
-from kindred.plans.scratch import iterate, materialize, scratch_scope, shared_folder, stored_result
+from kindred.plans.scratch import iterate, materialize, measured, scratch_scope, shared_folder, stored_result
 from kindred.queries import prediction, statistics
 from tests.compare import assert_rows
 
@@ -43,6 +43,22 @@ def test_a_hot_key_is_split_where_a_plain_join_would_leave_it_whole(spark, confi
     assert not is_split(rows.join(smallest, "key", "left"))
 
 
+def test_a_key_that_is_hot_on_both_sides_is_joined_in_many_tasks(spark, configure):
+    configure(NO_COALESCING)
+    left, right = (spark.range(300).selectExpr("if(id < 200, 0, id) AS key", f"id AS {name}") for name in "ab")
+    joined = spread_join(left, right, ["key"], part_rows=5).selectExpr("a", "b", "spark_partition_id() AS task")
+    assert joined.select("a", "b").distinct().count() == joined.count() == 200 * 200 + 100
+    assert joined.groupBy("task").count().agg(F.max("count")).first()[0] < 200 * 200 / 3
+
+
+def test_figures_are_taken_by_the_job_that_writes(spark):
+    spark.sparkContext.setJobGroup("measured", "")
+    figures = [measured(spark.range(n), "count(*) AS n", "max(id) AS last")[1] for n in (0, 5)]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert figures == [{"n": 0, "last": None}, {"n": 5, "last": 4}]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("measured")) == 2
+
+
 def test_top_n_cuts_groups_before_the_shuffle(spark, capsys):
     best = top_n(spark.range(100).selectExpr("id % 2 AS key", "id"), ["key"], [F.desc("id")], 2)
     assert "row_number(), 2, Partial" in plan_of(best, capsys)

@@ -5,6 +5,7 @@ from kindred.plans.joins import matching
 from kindred.sources import tables
 from kindred.sources.tables import MissingTableError, Table, publish
 from tests.compare import assert_rows
+from tests.plan_metrics import rows_read
 from tests.sample_data import frame
 
 SCHEMA = "key long, text string"
@@ -95,6 +96,16 @@ def test_a_few_keys_read_a_small_part_of_a_sorted_table(spark, tmp_path):
     assert matching(table.read(), spark.range(1000).toDF("key"), "key").count() == 1000
 
 
+def test_a_batch_of_any_size_reads_a_small_part_of_a_sorted_table(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "history"), sorted_by=["key"])
+    table.replace(spark.range(5_000_000).toDF("key"))
+    in_many_places = spark.range(5000).selectExpr("id DIV 20 * 19997 + id % 20 * 3 AS key")
+    in_a_few_ranges = spark.range(60_000).selectExpr("id DIV 2000 * 160000 + id % 2000 * 3 AS key")
+    for keys in (in_many_places, in_a_few_ranges):
+        found = matching(table.read(), keys, "key")
+        assert found.count() == keys.count() < rows_read(found, "history") < 400_000
+
+
 def test_writes_that_do_not_suit_the_table_are_refused(spark, tmp_path):
     rows = frame(spark, [], SCHEMA)
     with pytest.raises(ValueError, match="no key"):
