@@ -6,23 +6,29 @@ that are not, so it is broadcast, and scoring shuffles nothing.
 
 A feature's value is the square root of its rate in the text. No weight is negative, so there are no
 words that excuse a text.
+
+There is one learner, however many labels there are and however they are partitioned. Spark counts the
+features over all examples and cuts each example down to those that speak for toxicity. Only these short rows,
+of a bounded sample, stream through the learner.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from math import ceil
+from itertools import pairwise
+from math import log
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.llm.arrays import chain_hashes, hash_words, slices, split_words
-from kindred.llm.documents import id_column, row_key, text_column, texts, use_small_batches
+from kindred.llm.arrays import chain_hashes, hash_words, offsets_of, slices, split_words
+from kindred.llm.documents import id_column, text_column, texts, use_small_batches
 from kindred.llm.sampling import hash_sample
-from kindred.plans.scratch import materialize, scratch_scope
+from kindred.plans.scratch import materialize, measured, scratch_scope
 
 # A word is paired with the words this far ahead: 1 gives bigrams, and the others skip-grams.
 PAIR_DISTANCES = (1, 2, 3)
@@ -39,6 +45,9 @@ PRIOR_EXAMPLES = 4
 # Features are first looked up in a bitmap of this size, which rules out nearly all of them.
 SCREEN_SIZE = 1 << 20
 
+# While features are counted, their bitmap has at most this many 64-bit words.
+COUNTING_SCREEN_WORDS = 1 << 21
+
 
 @dataclass(frozen=True)
 class Training:
@@ -46,10 +55,10 @@ class Training:
 
     # At most this many labelled documents are learned from, chosen by a hash of their id.
     max_examples: int = 200_000
-    # Each task learns from this much text, and the tasks' weights are averaged.
-    shard_bytes: int = 6 * 1024 * 1024
-    # The model keeps at most this many weights, the strongest, at 16 bytes each.
-    max_weights: int = 1_000_000
+    # A feature is learned if it multiplies the odds of being toxic by at least this.
+    min_odds_ratio: float = 3.0
+    # More such features than this, at 16 bytes each, are not broadcast but an error.
+    max_features: int = 8_000_000
     epochs: int = 10
     # A coordinate learns at the rate alpha / (beta + the root of its summed squared gradients).
     alpha: float = 2.0
@@ -67,13 +76,17 @@ class ToxicityModel:
     weights: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
+        document, _, terms = self.terms(texts)
+        return _logistic(self.bias + np.bincount(document, terms, len(texts)))
+
+    def terms(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each of the model's features in each text, in that order: both numbers, and weight times value."""
         document, feature, n_words = hashed_features(texts)
         passes = self._screen[feature & (SCREEN_SIZE - 1)]
         index, is_known = _look_up(self.features, feature[passes])
         found, counts = np.unique((document[passes] * len(self.features) + index)[is_known], return_counts=True)
         document, index = np.divmod(found, max(1, len(self.features)))
-        terms = self.weights[index] * _values(counts, n_words[document])
-        return _logistic(self.bias + np.bincount(document, terms, len(texts)))
+        return document, index, self.weights[index] * _values(counts, n_words[document])
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a new Parquet table, with the bias as the weight of no feature."""
@@ -95,26 +108,29 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the texts of the documents that `labels` marks as `toxic` 1 or 0.
 
-    Labels that are null or name no document are not used, and a document with both labels is toxic.
-    Without any example, the model finds every text harmless.
+    Labels that are null or name no document are not used. Copies of a text count once, and are toxic if any
+    of their labels says so. Of different texts under one id, one is learned. A null text is an empty one, and
+    long ones count whole. Without any example, the model finds every text harmless.
     """
-    known = labels.select(id_column(), F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-    use_small_batches(docs.sparkSession)
-    with scratch_scope(docs.sparkSession):
-        labelled = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-        chosen = hash_sample(labelled, "doc_id", training.max_examples)
-        examples = materialize(texts(docs, row_key()).join(F.broadcast(chosen), "doc_id"))
-        n_shards = ceil(examples.selectExpr("nvl(sum(octet_length(text) + 1), 1)").first()[0] / training.shard_bytes)
-        shard = F.expr(f"CAST(pmod(row_key, {n_shards}) AS INT)")
-        shards = examples.repartitionById(n_shards, shard).sortWithinPartitions("row_key")
-        weights = shards.mapInArrow(lambda batches: _fit_shard(batches, training), "feature long, weight double")
-        mean = weights.groupBy("feature").agg((F.sum("weight") / n_shards).alias("weight"))
-        strongest = mean.orderBy(F.col("feature").isNotNull(), F.abs("weight").desc(), "feature")
-        return ToxicityModel.from_table(strongest.limit(training.max_weights + 1))
+    spark = docs.sparkSession
+    use_small_batches(spark)
+    with scratch_scope(spark):
+        examples, base_rate = _examples(docs, labels, training.max_examples)
+        features, scales = _telling_features(examples, base_rate, training)
+        if not len(features):
+            return ToxicityModel(float(_logit(base_rate)), features, scales)
+        rows = _training_rows(examples, spark.sparkContext.broadcast((0.0, features, scales)))
+        learned = _learn(rows, len(features), _logit(base_rate), training).toArrow()
+    at, weights = learned["coordinate"].to_numpy()[:-1], learned["weight"].to_numpy()
+    return ToxicityModel(float(weights[-1]), features[at], weights[:-1] * scales[at])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """A `score` from 0 to 1 for every row, from its whole text alone. A null or empty text gets the bias."""
+    """A `score` from 0 to 1 for every row, from its whole text alone. A null or empty text gets the bias.
+
+    Repeated rows get equal scores, ids are only passed on, and other columns are not read. No documents give
+    no rows.
+    """
     return docs.select(id_column(), _score(docs.sparkSession, model).alias("score"))
 
 
@@ -154,60 +170,127 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
     return score(text_column())
 
 
-def _fit_shard(batches: Iterator[pa.RecordBatch], training: Training) -> Iterator[pa.RecordBatch]:
-    """The weights that are not 0 after learning from these examples, of which copies count once."""
-    examples = {}
-    for batch in slices(batches):
-        document, feature, n_words = hashed_features(batch["text"])
-        ends = np.cumsum(np.bincount(document, minlength=len(n_words)))
-        by_text = np.split(feature[np.argsort(document, kind="stable")], ends[:-1])
-        for example, own, length in zip(zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()), by_text, n_words):
-            hashes, counts = np.unique(own, return_counts=True)
-            examples[example] = hashes, _values(counts, length).astype(np.float32)
-    labels = [label for _, label in examples]
-    base_rate = (sum(labels) + 0.5) / (len(labels) + 1.5)
-
-    # Only a feature of toxic examples can gain weight, and that of a single one would just learn it by heart.
-    of_toxic = [hashes for (_, label), (hashes, _) in examples.items() if label]
-    features, n_toxic = np.unique(np.concatenate([np.empty(0, np.int64), *of_toxic]), return_counts=True)
-    features, n_toxic = features[n_toxic > 1], n_toxic[n_toxic > 1]
-    rows, n_examples = [], np.zeros(len(features))
-    for hashes, values in examples.values():
-        index, is_known = _look_up(features, hashes)
-        rows.append((index[is_known], values[is_known]))
-        n_examples[index[is_known]] += 1
-
-    # Scaling features by their log odds ratio (Wang and Manning, 2012) lets a few examples go further.
-    rates = (n_toxic + PRIOR_EXAMPLES * base_rate) / (n_examples + PRIOR_EXAMPLES)
-    scales = np.maximum(_logit(rates) - _logit(base_rate), 0)
-    rows = [(np.append(at, len(features)), np.append(values * scales[at], 1.0)) for at, values in rows]
-    weights = follow_the_leader(rows, labels, len(features), _logit(base_rate), training) * np.append(scales, 1.0)
-    kept = np.flatnonzero(weights[:-1])
-    hashes = pa.array([*features[kept].tolist(), None], pa.int64())
-    yield pa.record_batch({"feature": hashes, "weight": np.append(weights[kept], weights[-1])})
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[DataFrame, float]:
+    """The distinct labelled texts, each with its hash as `example`, and the smoothed share that is toxic."""
+    known = labels.select(id_column(), F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+    chosen = hash_sample(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id", max_examples)
+    labelled = texts(docs).join(F.broadcast(chosen), "doc_id")
+    rows = materialize(labelled.selectExpr("*", "xxhash64(text) AS example", "monotonically_increasing_id() AS row"))
+    firsts, counts = measured(
+        rows.groupBy("doc_id", "toxic")
+        .agg(F.expr("min(example) AS example"), F.expr("min_by(row, example) AS row"))
+        .groupBy("example")
+        .agg(F.expr("min(row) AS row"), F.expr("max(toxic) AS toxic")),
+        "(count_if(toxic = 1) + 0.5D) / (count(*) + 1.5D) AS base_rate",
+    )
+    return rows.select("row", "text").join(F.broadcast(firsts), "row"), counts["base_rate"]
+
+
+def _telling_features(examples: DataFrame, base_rate: float, training: Training) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending features that speak for toxicity over all examples, and their log odds ratios.
+
+    Scaling features by those (Wang and Manning, 2012) lets a few examples go further.
+    """
+    # A feature of a single toxic example would just learn it by heart.
+    repeated = _holders(examples.where("toxic = 1"), "n_toxic").where("n_toxic > 1")
+    repeated, found = measured(repeated, "count(*) AS n")
+    in_clean = _holders(examples.where("toxic = 0"), "n_clean", _bitmap(repeated, found["n"]))
+    odds = f"(n_toxic + {PRIOR_EXAMPLES * base_rate!r}D) / (nvl(n_clean, 0) + {PRIOR_EXAMPLES * (1 - base_rate)!r}D)"
+    scale = f"ln({odds} * {(1 - base_rate) / base_rate!r}D) AS scale"
+    scaled = repeated.join(in_clean, "feature", "left").selectExpr("feature", scale)
+    telling, found = measured(scaled.where(F.col("scale") >= log(training.min_odds_ratio)), "count(*) AS n")
+    if found["n"] > training.max_features:
+        raise ValueError(f"{found['n']} features are too many; raise min_odds_ratio or lower max_examples")
+    table = telling.toArrow().sort_by("feature")
+    return table["feature"].to_numpy(), table["scale"].to_numpy()
+
+
+def _holders(examples: DataFrame, name: str, bitmap: Broadcast | None = None) -> DataFrame:
+    """The number of examples that have each feature, or each that passes the `bitmap`."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            document, feature, _ = hashed_features(batch["text"])
+            if bitmap is not None:
+                passes = bitmap.value[(feature >> 6) & (len(bitmap.value) - 1)] >> (feature & 63) & 1 == 1
+                document, feature = document[passes], feature[passes]
+            coded = pa.array(feature).dictionary_encode()
+            held = np.sort(coded.indices.to_numpy() * np.int64(len(batch)) + document)
+            counts = np.bincount(held[np.diff(held, prepend=-1) != 0] // len(batch))
+            yield pa.record_batch({"feature": coded.dictionary, "n": counts})
+
+    counted = examples.select("text").mapInArrow(count, "feature long, n long")
+    return counted.groupBy("feature").agg(F.sum("n").alias(name))
+
+
+def _bitmap(features: DataFrame, n_features: int) -> Broadcast:
+    """One bit set for every feature. Others that pass by chance only cost a row of shuffle."""
+    words = np.zeros(min(1 << (n_features // 4).bit_length(), COUNTING_SCREEN_WORDS), np.int64)
+    by_word = features.groupBy(F.expr(f"shiftright(feature, 6) & {len(words) - 1} AS word"))
+    filled = by_word.agg(F.expr("bit_or(shiftleft(1L, CAST(feature & 63 AS INT))) AS bits")).toArrow()
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return features.sparkSession.sparkContext.broadcast(words)
+
+
+def _training_rows(examples: DataFrame, scales: Broadcast) -> DataFrame:
+    """Each example's scaled `values`, and the coordinates that they stand `at`.
+
+    `scales` is a model with the scales as its weights.
+    """
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scaling = ToxicityModel(*scales.value)
+        for batch in slices(batches):
+            document, *columns = scaling.terms(batch["text"])
+            offsets = offsets_of(np.bincount(document, minlength=len(batch)))
+            lists = [pa.ListArray.from_arrays(offsets, column) for column in columns]
+            yield pa.record_batch([batch["example"], batch["toxic"], *lists], ["example", "toxic", "at", "values"])
+
+    return examples.mapInArrow(code, "example long, toxic int, at array<long>, values array<double>")
+
+
+def _learn(rows: DataFrame, n_features: int, first_bias: float, training: Training) -> DataFrame:
+    """The `weight` of each `coordinate` that has one, and last the bias. The learner holds no examples."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = follow_the_leader(_one_by_one(batches), n_features, first_bias, training)
+        kept = np.append(np.flatnonzero(weights[:-1]), n_features)
+        yield pa.record_batch({"coordinate": kept, "weight": weights[kept]})
+
+    epochs = rows.repartition(1).selectExpr("*", f"explode(sequence(1, {training.epochs})) AS epoch")
+    shuffled = epochs.sortWithinPartitions("epoch", F.xxhash64("example", "epoch"))
+    return shuffled.select("at", "values", "toxic").mapInArrow(learn, "coordinate long, weight double")
+
+
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    for batch in batches:
+        at, values = (batch[name].flatten().to_numpy() for name in ("at", "values"))
+        spans = pairwise(offsets_of(pc.list_value_length(batch["at"]).to_numpy()).tolist())
+        yield from ((at[a:b], values[a:b], label) for (a, b), label in zip(spans, batch["toxic"].to_pylist()))
 
 
 def follow_the_leader(
-    rows: list[tuple[np.ndarray, np.ndarray]], labels: list[int], n_features: int, first_bias: float, training: Training
+    rows: Iterable[tuple[np.ndarray, np.ndarray, int]], n_features: int, first_bias: float, training: Training
 ) -> np.ndarray:
-    """FTRL-proximal over rows of coordinates and values. The coordinate after the features is the bias."""
-    pull, squares = np.zeros(n_features + 1), np.zeros(n_features + 1)
-
-    def weights(at: np.ndarray) -> np.ndarray:
-        excess = np.where(at < n_features, np.maximum(-pull[at] - training.l1, 0), -pull[at])
-        return excess / ((training.beta + np.sqrt(squares[at])) / training.alpha + training.l2)
-
-    order = np.random.default_rng(0)
-    for _ in range(training.epochs):
-        for example in order.permutation(len(rows)):
-            at, values = rows[example]
-            current, before = weights(at), squares[at]
-            gradient = (_logistic(first_bias + current @ values) - labels[example]) * values
-            squares[at] = after = before + gradient**2
-            pull[at] += gradient - (np.sqrt(after) - np.sqrt(before)) / training.alpha * current
-    final = weights(np.arange(n_features + 1))
-    final[-1] += first_bias
-    return final
+    """FTRL-proximal over rows of coordinates, values and label. The weight after the features' is the bias."""
+    pulls, roots, weights = np.zeros((3, n_features))
+    bias_pull = bias_root = bias = 0.0
+
+    def step(pull, root, weight, gradient):
+        """The summed gradients less the moves so far, the root of their summed squares, and the learning rate."""
+        grown = (root * root + gradient * gradient) ** 0.5
+        rate = training.alpha / (grown + (training.beta + training.alpha * training.l2))
+        return pull + gradient - (grown - root) * weight / training.alpha, grown, rate
+
+    for at, values, label in rows:
+        current = weights[at]
+        error = float(_logistic(first_bias + bias + current @ values)) - label
+        bias_pull, bias_root, rate = step(bias_pull, bias_root, bias, error)
+        bias = -bias_pull * rate
+        if len(at):
+            pull, roots[at], rate = step(pulls[at], roots[at], current, error * values)
+            pulls[at], weights[at] = pull, np.maximum(-training.l1 - pull, 0) * rate
+    return np.append(weights, first_bias + bias)
 
 
 def _look_up(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,11 +1,15 @@
 """The insults here are made up for the tests."""
 
+import math
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from xxhash import xxh64_intdigest
 
-from kindred.llm import queries
+from kindred.llm import queries, toxicity
 from kindred.llm.sampling import hash_sample
 from kindred.llm.toxicity import ToxicityModel, Training, drop_toxic, fit_toxicity, follow_the_leader, score_toxicity
 from tests.compare import assert_rows
@@ -25,15 +29,71 @@ def example(seed: int) -> tuple[int, str]:
 def model(spark):
     labels = [(seed, int(seed % 4 == 0)) for seed in range(100, 700)] + [(None, 1), (5, None), (100, 0), (99_999, 1)]
     docs = documents(spark, [*map(example, range(100, 700)), *odd_rows()])
-    return fit_toxicity(docs, frame(spark, labels, LABEL_SCHEMA), Training(shard_bytes=150_000))
+    return fit_toxicity(docs, frame(spark, labels, LABEL_SCHEMA))
 
 
 def test_one_update_by_hand():
     training = Training(epochs=1, alpha=1, beta=1, l1=1, l2=0.5)
-    weights = follow_the_leader([(np.arange(4), np.array([6.0, 1.0, -6.0, 1.0]))], [1], 3, 0.0, training)
+    weights = follow_the_leader([(np.arange(3), np.array([6.0, 1.0, -6.0]), 1)], 3, 0.0, training)
     assert weights == pytest.approx([(3 - 1) / (1 + 3 + 0.5), 0, 0, 0.5 / (1 + 0.5 + 0.5)])
 
 
+def plain_fit(examples: dict[str, int], training: Training = Training()) -> dict[int | None, float]:
+    """Sequential FTRL-proximal on dictionaries, one coordinate at a time. The bias is that of feature None."""
+    hashed = {text: toxicity.hashed_features(pa.array([text])) for text in examples}
+    counts = {text: Counter(features.tolist()) for text, (_, features, _) in hashed.items()}
+    clean, toxic = (Counter(f for text in examples if examples[text] == label for f in counts[text]) for label in (0, 1))
+    rate = (sum(examples.values()) + 0.5) / (len(examples) + 1.5)
+    ratios = {f: (n + 4 * rate) / (clean[f] + 4 * (1 - rate)) * (1 - rate) / rate for f, n in toxic.items() if n > 1}
+    scales = {f: math.log(ratio) for f, ratio in ratios.items() if ratio >= training.min_odds_ratio}
+    z, squares, prior = defaultdict(float), defaultdict(float), math.log(rate / (1 - rate))
+
+    def weight(f: int | None) -> float:
+        excess = -z[f] if f is None else max(-z[f] - training.l1, 0)
+        return excess * training.alpha / (training.beta + math.sqrt(squares[f]))
+
+    def turn(text: str, epoch: int) -> int:
+        seed = xxh64_intdigest(xxh64_intdigest(text.encode(), 42).to_bytes(8, "little"), 42)
+        return xxh64_intdigest(epoch.to_bytes(4, "little"), seed) ^ 2**63
+
+    for epoch in range(1, training.epochs + 1):
+        for text in sorted(examples, key=lambda text: turn(text, epoch)):
+            length = hashed[text][2][0] + 64
+            x = {None: 1.0} | {f: scales[f] * math.sqrt(320 * n / length) for f, n in counts[text].items() if f in scales}
+            error = 1 / (1 + math.exp(-prior - sum(weight(f) * x[f] for f in x))) - examples[text]
+            for f in x:
+                sigma = (math.sqrt(squares[f] + (error * x[f]) ** 2) - math.sqrt(squares[f])) / training.alpha
+                z[f] += error * x[f] - sigma * weight(f)
+                squares[f] += (error * x[f]) ** 2
+    return {None: prior + weight(None)} | {f: weight(f) * scale for f, scale in scales.items() if weight(f)}
+
+
+@pytest.mark.parametrize("n_partitions", [1, 40])
+def test_any_layout_with_any_copies_gives_the_plain_sequential_fit(spark, n_partitions):
+    rows = [(doc_id, example(doc_id % 120)[1]) for doc_id in range(200)]
+    labels = frame(spark, [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(200)], LABEL_SCHEMA)
+    fitted = fit_toxicity(documents(spark, rows).repartition(n_partitions), labels)
+    expected = plain_fit({text: int(doc_id % 4 == 0) for doc_id, text in rows})
+    assert len(expected) > 1
+    assert {None: fitted.bias} | dict(zip(fitted.features.tolist(), fitted.weights)) == pytest.approx(expected)
+
+
+def test_rare_insults_are_still_learned_among_many_clean_labels(spark):
+    def text(seed: int, is_toxic: bool) -> str:
+        return f"{prose(seed, 100)} {f'q{seed % 100}zgrump' * is_toxic} {prose(10**6 + seed, 100)}"
+
+    docs = documents(spark, [(seed, text(seed, seed < 1000)) for seed in range(20_000)], clashing=False)
+    fitted = fit_toxicity(docs, spark.range(20_000).selectExpr("id AS doc_id", "int(id < 1000) AS toxic"))
+    rude, clean = (fitted.scores(pa.array([text(30_000 + n, kind) for n in range(100)])) for kind in (True, False))
+    assert (rude >= 0.5).sum() >= 95 and (clean >= 0.5).sum() <= 1
+
+
+def test_too_many_features_are_an_error_and_not_cut(spark):
+    labels = frame(spark, [(seed, int(seed % 4 == 0)) for seed in range(80)], LABEL_SCHEMA)
+    with pytest.raises(ValueError, match="too many"):
+        fit_toxicity(documents(spark, [*map(example, range(80))]).coalesce(1), labels, Training(max_features=1))
+
+
 def test_word_pairs_with_gaps_are_learned_in_a_few_weights(spark, model):
     docs = documents(spark, [*map(example, range(1000, 1200))])
     kept = drop_toxic(docs, model)
