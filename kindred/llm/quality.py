@@ -2,7 +2,8 @@
 
 What is normal differs between sources, and junk is often odd only in a combination of its statistics.
 So each document is held against a robust estimate of its own language and source, which the junk among
-them does not move. All of it is Spark SQL, and texts are read once and never shuffled.
+them does not move. The fewer documents a source has, the more its estimate leans on that of its language,
+and that on the corpus. All of it is Spark SQL, and texts are read once and never shuffled.
 """
 
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kindred.llm.documents import WORD, row_key, rows_without_keys, texts
-from kindred.llm.robust import chi_square_quantile, distance, robust_estimates
+from kindred.llm.robust import chi_square_quantile, distance, robust_estimates, shrunk, with_precision
 from kindred.plans.joins import skew_join
 from kindred.plans.scratch import materialize, stored_result
 
@@ -43,8 +44,8 @@ class QualityRules:
     support: float = 0.7
     # The share of normally distributed documents that would be rejected.
     false_alarms: float = 1e-6
-    # A smaller group is held against its whole language, and a smaller language against the corpus.
-    min_group: int = 60
+    # A group of this many documents goes by its own estimate to about two thirds.
+    prior_documents: float = 20
     concentration_steps: int = 5
 
 
@@ -120,15 +121,10 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
         fails = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
         rows = materialize(counted).selectExpr("*", f"{fails} AS base_failed", f"array({', '.join(FEATURES)}) AS x")
 
-        passed = rows.where("NOT base_failed")
-        choices = materialize(_choose_pools(passed, rules.min_group))
-        points = passed.selectExpr("explode(array(own, language, '[]')) AS pool", "x")
-        points = materialize(skew_join(points, choices.select("pool"), "pool", "left_semi"))
-        estimates = robust_estimates(points, list(FEATURES.values()), rules.support, rules.concentration_steps)
-
+        estimates = materialize(_estimates(rows.where("NOT base_failed"), rules))
         limit = sqrt(chi_square_quantile(1 - rules.false_alarms, len(FEATURES)))
         return (
-            skew_join(rows, materialize(skew_join(choices, estimates, "pool")), "own", "left")
+            skew_join(rows, estimates, "own", "left")
             .withColumn("distance", F.when(~F.col("base_failed"), distance(len(FEATURES))))
             .withColumn("kept", F.expr(f"nvl(distance <= {limit!r}D, false)"))
             .select("doc_id", "row_key", *COUNTS, "base_failed", "kept", "distance")
@@ -137,9 +133,12 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     return stored_result(docs.sparkSession, build)
 
 
-def _choose_pools(rows: DataFrame, min_group: int) -> DataFrame:
-    """For each language and source (`own`), the narrowest `pool` with enough documents for an estimate."""
-    groups = rows.groupBy("own", "language").count()
-    languages = groups.groupBy("language").agg(F.expr("sum(count) AS n_language"))
-    pool = f"CASE WHEN count >= {min_group} THEN own WHEN n_language >= {min_group} THEN language ELSE '[]' END"
-    return skew_join(groups, languages, "language").selectExpr("own", f"{pool} AS pool")
+def _estimates(rows: DataFrame, rules: QualityRules) -> DataFrame:
+    """The `center` and `precision` of each language and source (`own`)."""
+    pools = "stack(3, 0, '[]', '', 1, language, '[]', 2, own, language) AS (depth, pool, parent)"
+    points = materialize(rows.selectExpr(pools, "x"))
+    fits = robust_estimates(points.select("pool", "x"), [*FEATURES.values()], rules.support, rules.concentration_steps)
+    fits = materialize(points.groupBy("depth", "pool", "parent").agg(F.expr("count(*) AS n")).join(fits, "pool"))
+    corpus, languages, sources = (fits.where(f"depth = {depth}") for depth in range(3))
+    sources = shrunk(sources, shrunk(languages, corpus, rules.prior_documents), rules.prior_documents)
+    return with_precision(sources).selectExpr("pool AS own", "center", "precision")

@@ -23,7 +23,7 @@ BANDS = 24
 
 
 def robust_estimates(points: DataFrame, least_spreads: Sequence[float], support: float, steps: int) -> DataFrame:
-    """Per `pool` of the stored points `x`: the `center`, and the `precision` matrix that `distance` needs.
+    """Per `pool` of the stored points `x`: the `center` and the `covariance` matrix.
 
     `least_spreads` are added to the standard deviations in square, which keeps a matrix regular where
     most points agree on a coordinate. There are two starts, the mean and the coordinate-wise median
@@ -47,11 +47,38 @@ def robust_estimates(points: DataFrame, least_spreads: Sequence[float], support:
     def step(fits: DataFrame) -> DataFrame | None:
         return _concentrate(points, fits, least_spreads, support) if next(remaining) else None
 
-    fits = iterate(_inverted(starts), step).groupBy("pool")
-    best = fits.agg(F.expr("min_by(struct(center, precision), struct(log_determinant, start)) AS best"))
+    fits = iterate(with_precision(starts), step).groupBy("pool")
+    best = fits.agg(F.expr("min_by(struct(center, covariance), struct(log_determinant, start)) AS best"))
     return best.select("pool", "best.*")
 
 
+def shrunk(estimates: DataFrame, parents: DataFrame, prior_points: float) -> DataFrame:
+    """Each `pool`'s estimate from `n` points, drawn towards that of its `parent` pool.
+
+    The result has the moments of a mixture of both clouds, so it is wide where they disagree. The pool's own
+    share rises smoothly with `n`: it is 1% at a tenth of `prior_points`, and 98% at twice as many.
+    """
+    theirs = parents.selectExpr("pool AS parent", "center AS parent_center", "covariance AS parent_covariance")
+    own_share = f"-expm1(-pow(n / {float(prior_points)!r}D, 2)) AS share"
+    gap = "zip_with(center, parent_center, (own, parent) -> own - parent) AS gap"
+    return (
+        skew_join(estimates, theirs, "parent")
+        .selectExpr("*", own_share, gap)
+        .selectExpr(
+            "pool",
+            "transform(parent_center, (place, i) -> place + share * gap[i]) AS center",
+            """transform(covariance, (cells, i) -> transform(cells, (cell, j) ->
+                   share * cell + (1 - share) * (parent_covariance[i][j] + share * gap[i] * gap[j]))) AS covariance""",
+        )
+    )
+
+
+def with_precision(estimates: DataFrame) -> DataFrame:
+    """Add the inverse of the `covariance`, which `distance` needs, and its `log_determinant`."""
+    solved = estimates.selectExpr("*", f"{inverted('covariance')} AS solved")
+    return solved.selectExpr(*estimates.columns, "solved.inverse AS precision", "solved.log_determinant")
+
+
 def distance(size: int) -> Column:
     """The Mahalanobis distance of `x` from `center`."""
     offset = [f"(x[{i}] - center[{i}])" for i in range(size)]
@@ -88,7 +115,7 @@ def _concentrate(points: DataFrame, fits: DataFrame, least_spreads: Sequence[flo
     # The nearest points of a normal cloud spread less than the whole, by this factor.
     shrinkage = _chi_square_share(chi_square_quantile(support, size), size + 2) / support
     center, covariance = _estimate(least_spreads, shrinkage)
-    return _inverted(nearest.selectExpr("pool", "start", f"{center} AS center", f"{covariance} AS covariance"))
+    return with_precision(nearest.selectExpr("pool", "start", f"{center} AS center", f"{covariance} AS covariance"))
 
 
 def _moments(size: int) -> list[Column]:
@@ -108,10 +135,5 @@ def _estimate(least_spreads: Sequence[float], shrinkage: float = 1.0) -> tuple[s
     return f"array({', '.join(f'sum_{i} / n' for i in range(size))})", matrix(size, cell)
 
 
-def _inverted(estimates: DataFrame) -> DataFrame:
-    solved = estimates.selectExpr("*", f"{inverted('covariance')} AS solved")
-    return solved.selectExpr("pool", "start", "center", "solved.inverse AS precision", "solved.log_determinant")
-
-
 def _pairs(size: int) -> list[tuple[int, int]]:
     return list(combinations_with_replacement(range(size), 2))

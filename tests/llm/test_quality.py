@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from kindred.llm import queries, queries_sql
-from kindred.llm.quality import COUNTS, drop_low_quality, judge_quality, text_statistics
+from kindred.llm.quality import COUNTS, FEATURES, drop_low_quality, judge_quality, text_statistics
 from kindred.llm.robust import chi_square_quantile, robust_estimates
 from kindred.plans.scratch import materialize
 from tests.compare import assert_rows, assert_same_table
@@ -51,7 +51,7 @@ def test_a_cluster_of_outliers_does_not_move_the_estimate(spark):
     spoiled = np.vstack([clean[:4800], draw.normal([8, -6, 3], 0.1, (1200, 3))])
     table = pa.table({"pool": ["clean"] * 6000 + ["spoiled"] * 6000, "x": [*clean, *spoiled]})
     estimates = robust_estimates(materialize(spark.createDataFrame(table)), [0.01] * 3, support=0.7, steps=6)
-    found = {pool: (center, np.linalg.inv(precision)) for pool, center, precision in estimates.collect()}
+    found = {pool: (center, np.array(spread)) for pool, center, spread in estimates.collect()}
     assert found["clean"][1] == pytest.approx(covariance, abs=0.2)
     for center, spread in found.values():
         assert center == pytest.approx([1, 2, 3], abs=0.1)
@@ -69,6 +69,43 @@ def test_a_document_is_held_against_its_own_source(spark, without_python):
     assert_rows(kept.select("doc_id", "text", "lang", "source"), rows[:170])
 
 
+def plain_distances(points: np.ndarray, center: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,jk,ik->i", points - center, np.linalg.inv(covariance), points - center))
+
+
+def plain_estimate(points: np.ndarray, parent: tuple | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Five concentration steps from two starts, on exactly the nearest 70%, mixed with the parent's estimate."""
+    floors, fits = np.diag(np.square([*FEATURES.values()])), []
+    for center, covariance in ((points.mean(0), np.cov(points.T, bias=True) + floors), (np.median(points, 0), floors)):
+        for _ in range(5):
+            nearest = points[np.argsort(plain_distances(points, center, covariance))]
+            parts = np.clip(0.7 * len(points) - np.arange(len(points)), 0, 1)
+            # The nearest 70% of a normal cloud in six dimensions have 0.6973 of its variance.
+            center = np.average(nearest, 0, parts)
+            covariance = np.cov(nearest.T, bias=True, aweights=parts) / 0.6973 + floors
+        fits.append((center, covariance))
+    center, covariance = min(fits, key=lambda fit: np.linalg.det(fit[1]))
+    if parent is None:
+        return center, covariance
+    share, gap = 1 - np.exp(-((len(points) / 20) ** 2)), center - parent[0]
+    return parent[0] + share * gap, share * covariance + (1 - share) * (parent[1] + share * np.outer(gap, gap))
+
+
+def test_sources_of_all_sizes_equal_a_plain_estimate_and_have_no_edge(spark):
+    rows = [(seed, prose(seed, 60 + seed % 200), "en" if seed % 40 else "de", "stories") for seed in range(600)]
+    for size in (1, 8, 25, 59, 60):
+        rows += [(1000 * size + n, table_row(1000 * size + n), "en", f"tables{size}") for n in range(size)]
+    docs = documents(spark, rows, clashing=False)
+    described = text_statistics(docs).selectExpr("doc_id", "lang", "source", f"array({', '.join(FEATURES)}) AS x")
+    table = described.join(judge_quality(docs), "doc_id").toArrow().to_pandas()
+
+    corpus = plain_estimate(np.stack(table.x))
+    for (language, _), group in table.groupby(["lang", "source"]):
+        estimate = plain_estimate(np.stack(group.x), plain_estimate(np.stack(table.x[table.lang == language]), corpus))
+        assert group.distance.to_numpy() == pytest.approx(plain_distances(np.stack(group.x), *estimate), 0.03, 0.03)
+    assert table.source[~table.kept].tolist() == ["tables1"]
+
+
 def test_odd_rows_each_get_a_verdict(spark):
     verdicts = judge_quality(documents(spark, odd_rows())).selectExpr("doc_id", "base_failed", "kept", "distance >= 0")
     failed = [(number, True, False, None) for number in range(len(ODD_TEXTS))]
