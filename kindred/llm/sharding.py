@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, NumericType, TimestampNTZType, Timestamp
 from kindred.llm.documents import id_column, text_column
 from kindred.plans.joins import skew_join
 from kindred.plans.ranking import running_totals
-from kindred.plans.scratch import materialize, stored_result
+from kindred.plans.scratch import materialize, measured, stored_result
 
 # What a stored document takes besides its text.
 ID_BYTES = 8
@@ -60,33 +60,33 @@ def shard_documents(
 ) -> DataFrame:
     """Each row's `size`, `text_crc32`, `shard`, and its `slot` there in the order of ids.
 
-    Give either the number of shards or the bytes that each should have. A shard differs from the mean
-    by at most the largest document or `TOLERANCE`. `dimensions` name columns: numbers are placed on a
-    logarithmic scale, times on a linear one and all else by a hash, with null and NaN before everything.
+    Give either the number of shards or the bytes that each should have. `dimensions` name columns: numbers
+    are placed on a logarithmic scale, times on a linear one and all else by a hash, with null and NaN before
+    everything.
 
-    Equal texts take the metadata of the first of them and stay together, unless they lie on a cut and
-    outweigh the largest document. So a third of the corpus in one source or one text is spread like the
-    rest. A null text has no bytes. Rows that repeat both id and text share a shard, and null ids take
-    the first slots. No documents give no rows.
+    Equal texts take the metadata of the first of them and share a shard, unless they are too heavy for one.
+    So a third of the corpus in one source or one text is spread like the rest. A shard differs from the mean
+    by at most `TOLERANCE` or the heaviest document or group that stays whole. A null text has no bytes. Rows
+    that repeat both id and text share a shard, and null ids take the first slots. No documents give no rows.
     """
     if (n_shards is None) == (target_bytes is None) or (n_shards or target_bytes or 0) < 1 or not dimensions:
         raise ValueError("Give at least one dimension, and a positive n_shards or target_bytes")
 
     def build() -> DataFrame:
-        points = _points(docs, dimensions)
-        total, heaviest = points.selectExpr("nvl(sum(size), 0)", "nvl(max(size), 0)").first()
+        rows, total, extents = _measured_rows(docs, dimensions)
         count = n_shards or max(1, ceil(total / target_bytes))
+        points = _points(rows, extents, total / count)
         # Until a document reaches a leaf, `shard` is the first shard of its node.
         placed, nodes = points.withColumn("shard", F.lit(0)), [Node(0, count, 0, total)]
         while nodes := [node for node in nodes if node.end - node.first > 1 and node.n_bytes]:
-            _find_cuts(placed, {node.first: node for node in nodes}, total / count, heaviest)
+            _find_cuts(placed, {node.first: node for node in nodes}, total / count)
             middle, cut = (_per_node({node.first: getattr(node, name) for node in nodes}) for name in ("middle", "cut"))
             goes_right = _key({node.first: node.axis for node in nodes}) >= cut
             placed = placed.withColumn("shard", F.when(goes_right, middle.cast("int")).otherwise(F.col("shard")))
             nodes = [child for node in nodes for child in node.children()]
 
-        rows = placed.selectExpr("doc_id", "size", "text_crc32", "shard", "1L AS one")
-        numbered = running_totals(rows, ["shard"], ["doc_id", "text_crc32"], "one")
+        counted = placed.selectExpr("doc_id", "size", "text_crc32", "shard", "1L AS one")
+        numbered = running_totals(counted, ["shard"], ["doc_id", "text_crc32"], "one")
         return numbered.selectExpr("doc_id", "size", "text_crc32", "shard", "running_total - 1 AS slot")
 
     return stored_result(docs.sparkSession, build)
@@ -104,30 +104,36 @@ def write_shards(docs: DataFrame, places: DataFrame, folder: str) -> None:
     whole.select("document.*").orderBy("shard", "doc_id").write.partitionBy("shard").parquet(folder)
 
 
-def _points(docs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """The stored sizes of all rows, with one of the `keys` for each dimension."""
+def _measured_rows(docs: DataFrame, dimensions: Sequence[str]) -> tuple[DataFrame, int, list[tuple]]:
+    """The stored size and `position` of all rows, their total size, and the ends of each dimension."""
     text = text_column()
-    measured = materialize(
-        docs.select(
-            id_column(),
-            (F.octet_length(text).cast("long") + ID_BYTES).alias("size"),
-            F.crc32(text.cast("binary")).alias("text_crc32"),
-            F.xxhash64(text).alias("text_hash"),
-            F.array(*(_position(docs, name) for name in dimensions)).alias("position"),
-        )
+    rows = docs.select(
+        id_column(),
+        (F.octet_length(text).cast("long") + ID_BYTES).alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"),
+        F.array(*(_position(docs, name) for name in dimensions)).alias("position"),
     )
-    axes = range(len(dimensions))
-    extents = measured.selectExpr(*(f"struct(min(position[{axis}]), max(position[{axis}]))" for axis in axes)).first()
-    ties = f"shiftleft(pmod(text_hash, {1 << TEXT_BITS}), {ID_BITS}) + pmod(xxhash64(doc_id), {1 << ID_BITS})"
+    axes, ends = range(len(dimensions)), ("min", "max")
+    extents = (f"nvl({end}(position[{axis}]), 0D) AS {end}_{axis}" for axis in axes for end in ends)
+    rows, found = measured(rows, "nvl(sum(size), 0) AS total", *extents)
+    return rows, found["total"], [tuple(found[f"{end}_{axis}"] for end in ends) for axis in axes]
 
-    def key(axis: int) -> str:
-        low, high = (end or 0.0 for end in extents[axis])
+
+def _points(rows: DataFrame, extents: list[tuple], shard_bytes: float) -> DataFrame:
+    """The stored rows with one of the `keys` for each dimension. No cut can part rows with equal keys."""
+    own_tie = f"if(group_size > {shard_bytes!r}D, pmod(xxhash64(doc_id), {1 << ID_BITS}), 0)"
+    ties = f"shiftleft(pmod(text_hash, {1 << TEXT_BITS}), {ID_BITS}) + {own_tie}"
+
+    def key(axis: int, low: float, high: float) -> str:
         share = f"(position[{axis}] - {low!r}D) / {(high - low) or 1.0!r}D"
         return f"shiftleft(nvl(1 + floor({share} * {(1 << COORDINATE_BITS) - 2}), 0), {TEXT_BITS + ID_BITS}) + {ties}"
 
-    groups = measured.groupBy("text_hash").agg(F.expr("min(struct(doc_id, position)).position AS position"))
-    grouped = skew_join(measured.drop("position"), groups, "text_hash")
-    keys = f"array({', '.join(map(key, axes))}) AS keys"
+    groups = rows.groupBy("text_hash").agg(
+        F.expr("min(struct(doc_id, position)).position AS position"), F.expr("sum(size) AS group_size")
+    )
+    keys = f"array({', '.join(key(axis, *ends) for axis, ends in enumerate(extents))}) AS keys"
+    grouped = skew_join(rows.drop("position"), groups, "text_hash")
     return materialize(grouped.selectExpr("doc_id", "size", "text_crc32", keys))
 
 
@@ -140,7 +146,7 @@ def _position(docs: DataFrame, name: str) -> Column:
     return F.when(column.isNotNull(), F.xxhash64(column).cast("double"))
 
 
-def _find_cuts(placed: DataFrame, nodes: dict[int, Node], shard_bytes: float, heaviest: int) -> None:
+def _find_cuts(placed: DataFrame, nodes: dict[int, Node], shard_bytes: float) -> None:
     """Give every node its axis and its cut. Each pass collects one row per node."""
     extents = placed.select("shard", F.posexplode("keys").alias("axis", "key")).groupBy("shard", "axis")
     width = f"shiftright(high, {TEXT_BITS + ID_BITS}) - shiftright(low, {TEXT_BITS + ID_BITS})"
@@ -159,8 +165,7 @@ def _find_cuts(placed: DataFrame, nodes: dict[int, Node], shard_bytes: float, he
     while spans:
         for first, low, high, before, n_bytes in _median_bins(keyed, spans, aims):
             spans[first] = low, high
-            is_light_group = low >> ID_BITS == high >> ID_BITS and n_bytes <= heaviest
-            if low == high or is_light_group or n_bytes <= TOLERANCE * shard_bytes:
+            if low == high or n_bytes <= TOLERANCE * shard_bytes:
                 is_left = 2 * (aims[first] - before) > n_bytes
                 nodes[first].cut, nodes[first].left_bytes = (high + 1, before + n_bytes) if is_left else (low, before)
                 del spans[first]

@@ -1,6 +1,8 @@
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from kindred.llm import queries
@@ -19,10 +21,43 @@ def by_shard(placed) -> dict[int, list]:
 
 
 def assert_balanced(shards: dict[int, list], n_shards: int) -> None:
-    sizes = [row.size for rows in shards.values() for row in rows]
+    """Equal texts that fit into a shard are in one, and no shard is further off than the heaviest whole piece."""
+    rows, groups = [row for rows in shards.values() for row in rows], defaultdict(list)
+    mean = sum(row.size for row in rows) / n_shards
+    for row in rows:
+        groups[row.size, row.text_crc32].append(row.shard)
+    whole = {text: own for text, own in groups.items() if text[0] * len(own) <= mean}
+    assert all(len(set(own)) == 1 for own in whole.values())
+    heaviest = max(size * len(whole.get((size, crc), [0])) for size, crc in groups)
     assert set(shards) <= set(range(n_shards))
     for shard in range(n_shards):
-        assert abs(sum(row.size for row in shards[shard]) - sum(sizes) / n_shards) <= max(sizes) + 1
+        assert abs(sum(row.size for row in shards[shard]) - mean) <= heaviest + 1
+
+
+def plain_tree(places: np.ndarray, sizes: np.ndarray, n_shards: int) -> np.ndarray:
+    """The shard of every point, by sorting each node along its widest side and cutting at the nearest border."""
+    places, shards = (places - places.min(0)) / np.ptp(places, axis=0), np.empty(len(sizes), int)
+
+    def split(members: np.ndarray, first: int, end: int, before: int) -> None:
+        shards[members], middle = first, (first + end) // 2
+        if end - first > 1:
+            members = members[np.argsort(places[members, np.ptp(places[members], axis=0).argmax()])]
+            borders = before + np.cumsum([0, *sizes[members]])
+            cut = np.abs(borders - round(sizes.sum() / n_shards * middle)).argmin()
+            split(members[:cut], first, middle, before)
+            split(members[cut:], middle, end, borders[cut])
+
+    split(np.arange(len(sizes)), 0, n_shards, 0)
+    return shards
+
+
+def test_shards_are_the_leaves_of_a_plain_tree(spark):
+    draw = np.random.default_rng(0)
+    values, lengths = draw.uniform(-3, 9, (3, 150)), draw.integers(100, 400, 150)
+    texts = [str(doc_id).ljust(length) for doc_id, length in enumerate(lengths)]
+    docs = spark.createDataFrame(pa.table({"doc_id": range(150), "text": texts, **dict(zip("xyz", values))}))
+    placed = shard_documents(docs, ["x", "y", "z"], n_shards=7).select("doc_id", "shard")
+    assert_rows(placed, enumerate(plain_tree(np.arcsinh(values.T), lengths + 8, 7).tolist()))
 
 
 def test_a_grid_is_cut_into_squares_along_the_widest_side(spark, without_python):
@@ -70,13 +105,9 @@ def test_exactly_one_size_is_given(spark, wanted):
         shard_documents(documents(spark, []), ["lang"], **wanted)
 
 
-def test_a_corpus_fills_all_shards_evenly_and_keeps_small_groups_together(spark, sample_dir):
-    shards, groups = by_shard(queries.document_shards(spark, sample_dir)), defaultdict(list)
+def test_a_corpus_fills_all_shards_evenly_and_keeps_groups_together(spark, sample_dir):
+    shards = by_shard(queries.document_shards(spark, sample_dir))
     assert len(shards) == 24
     assert_balanced(shards, 24)
     rows = [row for rows in shards.values() for row in rows]
     assert len({row.doc_id for row in rows}) == len(rows) == queries.table(spark, sample_dir, "documents").count()
-    for row in rows:
-        groups[row.size, row.text_crc32].append(row.shard)
-    largest = max(row.size for row in rows)
-    assert all(len(set(own)) == 1 for (size, _), own in groups.items() if size * len(own) <= largest)
