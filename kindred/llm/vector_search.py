@@ -22,8 +22,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from kindred.llm.binary_codes import BinaryCode, MultiIndex
 from kindred.llm.sampling import hash_sample
+from kindred.plans.joins import union_all
 from kindred.plans.ranking import top_n
-from kindred.plans.scratch import materialize
+from kindred.plans.scratch import materialize, measured
 
 # `reach` is the Hamming radius that holds the vectors which are as near as this one.
 FOUND_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "reach": pa.int64()})
@@ -49,18 +50,23 @@ def nearest_vectors(
 
     Both sides have `vec_id` and `embedding`. A query does not find its own id, ties go to the smaller id,
     and fewer candidates give fewer rows. A row takes no part if its id is null, or its vector is null,
-    zero, has a null or non-finite component, or is not of the most common length. Of rows with the same
-    id, the greatest vector counts. Copies of one vector are spread over the shards like any others.
+    zero, or has a null or non-finite component. A query is held against all vectors of its own length. Of
+    rows with the same id, the greatest vector counts. Copies of one vector are spread over the shards like any
+    others. Other columns are not read, and an empty side gives no rows.
     """
     if k < 1:
         raise ValueError("A search needs at least one neighbour")
-    vectors = materialize(_usable(vectors))
-    commonest = vectors.groupBy(F.expr("size(embedding) AS length")).count().orderBy(F.desc("count"), "length").first()
-    if commonest is None:
-        return vectors.selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "0D AS score")
-    length, n_vectors = commonest
-    vectors = vectors.where(f"size(embedding) = {length}")
-    queries = materialize(_usable(queries).where(f"size(embedding) = {length}"))
+    lengths = "collect_set(size(embedding)) AS lengths"
+    (vectors, offered), (queries, asked) = (measured(_usable(side), lengths) for side in (vectors, queries))
+    found = [vectors.selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "0D AS score").limit(0)]
+    for length in sorted({*offered["lengths"]} & {*asked["lengths"]}):
+        found.append(_search(*(side.where(f"size(embedding) = {length}") for side in (vectors, queries)), k, settings))
+    return union_all(found)
+
+
+def _search(vectors: DataFrame, queries: DataFrame, k: int, settings: SearchSettings) -> DataFrame:
+    """`nearest_vectors` among usable vectors of one length."""
+    length, n_vectors = vectors.selectExpr("max(size(embedding))", "count(*)").first()
     code = _learn_code(hash_sample(vectors, "vec_id", settings.sample_size), settings.n_bits)
 
     def search(tile: pa.Table) -> pa.Table:

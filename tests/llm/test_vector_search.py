@@ -82,6 +82,12 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert_rows(found, [(10, 1, 11, 1.0), (10, 2, 12, 1.0), (10, 3, 13, -0.6)])
 
 
+def test_each_length_is_searched_on_its_own(spark):
+    table = embeddings(spark, range(6), [[1, 0], [3, 4], [0, 1], [1, 2, 2], [0, 0, 5], [7]])
+    found = nearest_vectors(table, table.where("vec_id IN (0, 3, 5)"), 1)
+    assert_rows(found, [(0, 1, 1, 0.6), (3, 1, 4, 2 / 3)])
+
+
 def test_a_crowd_of_one_vector_is_ranked_by_id(spark):
     matrix = np.random.default_rng(0).normal(size=(900, 33))
     matrix[::3] = matrix[0]
