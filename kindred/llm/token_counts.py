@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.llm.arrays import slices
-from kindred.llm.documents import text_column
+from kindred.llm.documents import text_column, use_small_batches
 from kindred.llm.tokenizer import Encoder, Vocabulary
 from kindred.plans.aggregation import summarize
 from kindred.plans.ranking import running_totals
@@ -26,6 +26,7 @@ def length_histogram(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     Every row counts, repeated or not, with its whole text. A null text has length 0. No documents give
     no rows. Histograms of parts of a corpus add up to that of the whole.
     """
+    use_small_batches(docs.sparkSession)
     vocabulary = Vocabulary(docs.sparkSession, tokenizer_path)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

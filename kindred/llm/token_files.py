@@ -14,6 +14,7 @@ Every task attempt writes a file of its own name, and `blocks/` is written last
 attempts that finished. So a lost executor leaves at most a file that no reader opens.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from kindred.llm import varbyte
 from kindred.llm.arrays import as_binary, from_binary, offsets_of, slices
-from kindred.llm.documents import texts
+from kindred.llm.documents import texts, use_small_batches
 from kindred.llm.tokenizer import Encoder, Vocabulary
 from kindred.plans.ranking import running_totals
 from kindred.plans.scratch import materialize, scratch_scope
@@ -36,6 +37,8 @@ from kindred.sources.files import SharedPath
 # A file has about this many tokens. It may be as small as the second number, to give every task some work.
 FILE_TOKENS, SMALLEST_FILE_TOKENS = 500_000_000, 1_000_000
 
+ARROW_SCHEMES = ("file", "hdfs", "viewfs", "s3", "gs", "abfs", "abfss")
+
 BLOCK_SCHEMA = """part long, position long, file string, n_bytes long, first_doc_id long, last_doc_id long,
                   n_docs long, n_tokens long"""
 
@@ -52,7 +55,8 @@ def write_token_files(
     spark = docs.sparkSession
     if SharedPath(spark, folder).exists():
         raise FileExistsError(folder)
-    vocabulary = Vocabulary(spark, tokenizer_path)
+    use_small_batches(spark)
+    vocabulary, location = Vocabulary(spark, tokenizer_path), _token_folder(spark, folder)
     n_ids = max(end_id, *vocabulary.load(Encoder).library.get_vocab().values()) + 1
     id_type = np.min_scalar_type(n_ids - 1)
     with scratch_scope(spark):
@@ -66,7 +70,7 @@ def write_token_files(
         n_files = max(1, ceil(total / file_tokens), min(n_tasks, total // SMALLEST_FILE_TOKENS))
         coded = _coded(encoded, id_type, rank_of, _boundaries(encoded, n_files))
         ordered = coded.repartitionById(n_files, "part").sortWithinPartitions("doc_id", "n_tokens", "data")
-        blocks = materialize(_write_blocks(ordered, _token_folder(spark, folder)))
+        blocks = materialize(_write_blocks(ordered, location))
         placed = running_totals(blocks, [], ["part", "position"], "n_tokens")
         placed.selectExpr(*blocks.columns, "running_total - n_tokens AS start").write.parquet(f"{folder}/blocks")
 
@@ -100,6 +104,14 @@ def decode_block(block: bytes, id_of_rank: np.ndarray) -> tuple[pa.Array, np.nda
     return pa.array(doc_ids, mask=has_id == 0), lengths, id_of_rank.take(varbyte.decode(control, data, lengths))
 
 
+def arrow_address(address: str) -> str:
+    """Hadoop's full address of a folder as PyArrow spells it. One that PyArrow cannot open is an error."""
+    address = re.sub("^s3[an]:", "s3:", address)
+    if address.partition(":")[0] not in ARROW_SCHEMES:
+        raise ValueError(f"Token files need a file system that PyArrow knows, which {address} is not on")
+    return address
+
+
 def _encoded(docs: DataFrame, vocabulary: Vocabulary, end_id: int, id_type: np.dtype) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -176,4 +188,4 @@ def _write_blocks(ordered: DataFrame, location: str) -> DataFrame:
 def _token_folder(spark: SparkSession, folder: str) -> str:
     """The full address of `tokens/`, so that tasks resolve it to the same place as Spark does."""
     path = SharedPath(spark, f"{folder}/tokens")
-    return path.file_system.makeQualified(path.hadoop_path).toUri().toASCIIString()
+    return arrow_address(path.file_system.makeQualified(path.hadoop_path).toUri().toASCIIString())

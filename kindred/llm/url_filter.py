@@ -57,8 +57,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     Of the matching rules the highest priority decides, then the longest pattern, then 'allow'. Without
     a match, the verdict is the `default`. A null URL, or one without '://', has an empty host and path.
-    Every row is judged, also a repeated one or one without an id. Rules without a pattern or a known
-    action match nothing, and a null priority is 0.
+    Every row is judged on its whole URL at any length, also a repeated one or one without an id. Rules without
+    a pattern or a known action match nothing, and a null priority is 0. Other columns are not read, and no
+    pages give no rows.
     """
     host, path, query = (F.regexp_extract(F.nvl(F.col("url"), F.lit("")), URL_PARTS, part) for part in (1, 2, 3))
     host = F.translate(host, UPPER_CASE, UPPER_CASE.lower())

@@ -44,6 +44,44 @@ def test_every_token_is_placed_once_and_only_the_last_window_has_room(lengths):
     assert all(size * len(step) == 128 for size, step in steps[:-1])
 
 
+def plain_windows(lengths: list[int], tiers: list[int], step_tokens: int) -> list[tuple[int, list[tuple]]]:
+    """The tier and the tokens of every window, by moving lists of (document, position) with linear searches."""
+    waiting, windows = [[(document, at) for at in range(length)] for document, length in enumerate(lengths)], []
+
+    def order(piece: list) -> tuple:
+        return len(piece), piece[0]
+
+    def fill_whole(window: list[list], pieces: list[list], size: int) -> list[list]:
+        while fitting := [piece for piece in pieces if sum(map(len, window)) + len(piece) <= size]:
+            window.append(max(fitting, key=order))
+            pieces.remove(window[-1])
+        return window
+
+    for size, shorter in zip(tiers, [*tiers[1:], 0]):
+        waiting = [piece[at : at + size] for piece in waiting for at in range(0, len(piece), size)]
+        n_tokens, per_step, tier = sum(map(len, waiting)), step_tokens // size, []
+        own, waiting = ([piece for piece in waiting if (len(piece) > shorter) == is_own] for is_own in (True, False))
+        while own:
+            tier.append(fill_whole([], own, size))
+        tier.sort(key=lambda window: -sum(map(len, window)))
+        n_windows = min(-(-len(tier) // per_step), n_tokens // step_tokens) * per_step if shorter else n_tokens // size
+        waiting += sum(tier[n_windows:], [])
+        tier = [sum(fill_whole(tier[at] if at < len(tier) else [], waiting, size), []) for at in range(n_windows)]
+        for tokens in tier:
+            while len(tokens) < size:
+                tokens.append(min(waiting, key=order).pop(0))
+                waiting = [piece for piece in waiting if piece]
+        windows += [(size, tokens) for tokens in tier]
+    return windows + [(tiers[-1], sum(sorted(waiting, key=order, reverse=True), []))] * bool(waiting)
+
+
+@given(st.lists(st.integers(1, 20) | st.integers(1, 150), max_size=30))
+def test_every_window_holds_what_a_plain_packer_puts_there(lengths):
+    windows = [(size, window) for size, step in plan_steps(lengths, [64, 32, 8], 128) for window in step]
+    spelled = [(size, [(p.document, p.start + at) for p in window for at in range(p.length)]) for size, window in windows]
+    assert sorted(spelled) == sorted(plain_windows(lengths, [64, 32, 8], 128))
+
+
 def test_odd_rows_are_packed_whole_in_any_layout(spark, configure):
     def packed(docs):
         return pack_documents(docs, vocabulary_path(), 2, step_tokens=4096, pool_bytes=200_000)

@@ -1,5 +1,8 @@
+from collections import Counter
+
 import pytest
 
+from kindred.llm import queries
 from kindred.llm.token_counts import length_histogram, length_quantiles, suffix_sums, truncated_totals
 from tests.compare import assert_rows
 from tests.llm.samples import documents, library_ids, odd_rows, prose, vocabulary_path
@@ -43,3 +46,10 @@ def test_no_documents_have_no_lengths(spark):
     assert sums.isEmpty()
     assert_rows(truncated_totals(sums, [8]), [(8, 0, 0, 0)])
     assert_rows(length_quantiles(sums, [0.5]), [(0.5, None)])
+
+
+def test_a_corpus_has_the_lengths_that_the_tokenizers_library_finds(spark, sample_dir):
+    counts = Counter(len(library_ids(row.text)) for row in queries.table(spark, sample_dir, "documents").collect())
+    total = sum(length * n_docs for length, n_docs in counts.items())
+    found = queries.token_lengths(spark, sample_dir).select("n_tokens", "n_docs", "total_tokens")
+    assert_rows(found, [(*row, total) for row in counts.items()])

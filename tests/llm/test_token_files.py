@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from kindred.llm import queries, varbyte
 from kindred.llm.arrays import offsets_of
-from kindred.llm.token_files import decode_block, read_token_files, write_token_files
+from kindred.llm.token_files import arrow_address, decode_block, read_token_files, write_token_files
 from tests.compare import assert_rows
 from tests.llm.samples import documents, library_ids, odd_rows, prose, unpacked, vocabulary_path
 
@@ -85,3 +85,10 @@ def test_the_checksums_of_a_corpus_match_the_library(spark, sample_dir):
         expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
     assert_rows(queries.stored_tokens(spark, sample_dir), expected)
+
+
+def test_hadoop_addresses_are_respelled_or_refused():
+    addresses = ["s3a://bucket/a", "s3n://bucket/a", "hdfs://host:8020/s3a:", "file:/a"]
+    assert list(map(arrow_address, addresses)) == ["s3://bucket/a", "s3://bucket/a", *addresses[2:]]
+    with pytest.raises(ValueError, match="PyArrow"):
+        arrow_address("ftp://host/a")
