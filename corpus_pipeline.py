@@ -18,22 +18,38 @@ from kindred.plans.scratch import iterate
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the `labels` table, finds toxic. Without labels all rows stay."""
+    """Drop what a classifier, trained on the `labels` table, finds toxic. Without labels all rows stay.
+
+    A null or empty text scores the model's bias, and a long one is scored whole. Repeated rows share their
+    fate, ids may be null, further columns of any name are passed on, and no documents give no rows.
+    """
     return drop_toxic(docs, toxicity_model(spark, docs, sf_dir))
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, very short and repetitive texts, and the outliers of each language and source."""
+    """Drop null, empty, very short and repetitive texts, and the outliers of each language and source.
+
+    Long texts are counted whole, and a null language or source is a group of its own. Repeated rows share
+    their fate, ids may be null, further columns of any name are passed on, and no documents give no rows.
+    """
     return drop_low_quality(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, and one of rows that repeat both id and text."""
+    """Keep the smallest id of each group of near copies, and one of rows that repeat both id and text.
+
+    Null and empty texts are copies of nothing, and long ones are compared whole. A row without an id stays
+    only if no copy of it has one. Further columns of any name are passed on, and no documents give no rows.
+    """
     return drop_near_duplicates(docs, Resemblance(shingle_words=5, threshold=0.8))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids, their checksum and their place in a sequence."""
+    """One row per piece of a document, with its token ids, their checksum and their place in a sequence.
+
+    A null or empty text is just the end id, and a long one is cut into several pieces. Every row is packed,
+    also a repeated one or one without an id. Further columns are not read, and no documents give no pieces.
+    """
     return pack_documents(docs, tokenizer_path(), END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
