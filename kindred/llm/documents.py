@@ -51,7 +51,7 @@ def rows_without_keys(docs: DataFrame, listed: DataFrame, key: Column) -> DataFr
 
 
 def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The whole rows whose verdict, found by `doc_id` and `row_key`, is `kept`; of those with equal id and text, one."""
+    """The whole rows whose verdict, by `doc_id` and `row_key`, is `kept`; of those with equal id and text, one."""
     counted = verdicts.groupBy("doc_id", "row_key", "kept").count()
     counted, found = measured(counted, "count_if(kept AND count > 1) AS n_repeated")
     single = rows_without_keys(docs, counted.where("NOT kept OR count > 1"), row_key())

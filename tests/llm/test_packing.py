@@ -78,7 +78,7 @@ def plain_windows(lengths: list[int], tiers: list[int], step_tokens: int) -> lis
 @given(st.lists(st.integers(1, 20) | st.integers(1, 150), max_size=30))
 def test_every_window_holds_what_a_plain_packer_puts_there(lengths):
     windows = [(size, window) for size, step in plan_steps(lengths, [64, 32, 8], 128) for window in step]
-    spelled = [(size, [(p.document, p.start + at) for p in window for at in range(p.length)]) for size, window in windows]
+    spelled = [(size, [(p.document, p.start + at) for p in own for at in range(p.length)]) for size, own in windows]
     assert sorted(spelled) == sorted(plain_windows(lengths, [64, 32, 8], 128))
 
 

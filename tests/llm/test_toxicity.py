@@ -42,7 +42,7 @@ def plain_fit(examples: dict[str, int], training: Training = Training()) -> dict
     """Sequential FTRL-proximal on dictionaries, one coordinate at a time. The bias is that of feature None."""
     hashed = {text: toxicity.hashed_features(pa.array([text])) for text in examples}
     counts = {text: Counter(features.tolist()) for text, (_, features, _) in hashed.items()}
-    clean, toxic = (Counter(f for text in examples if examples[text] == label for f in counts[text]) for label in (0, 1))
+    clean, toxic = (Counter(f for text in examples if examples[text] == y for f in counts[text]) for y in (0, 1))
     rate = (sum(examples.values()) + 0.5) / (len(examples) + 1.5)
     ratios = {f: (n + 4 * rate) / (clean[f] + 4 * (1 - rate)) * (1 - rate) / rate for f, n in toxic.items() if n > 1}
     scales = {f: math.log(ratio) for f, ratio in ratios.items() if ratio >= training.min_odds_ratio}
@@ -58,8 +58,8 @@ def plain_fit(examples: dict[str, int], training: Training = Training()) -> dict
 
     for epoch in range(1, training.epochs + 1):
         for text in sorted(examples, key=lambda text: turn(text, epoch)):
-            length = hashed[text][2][0] + 64
-            x = {None: 1.0} | {f: scales[f] * math.sqrt(320 * n / length) for f, n in counts[text].items() if f in scales}
+            share = 320 / (hashed[text][2][0] + 64)
+            x = {None: 1.0} | {f: scales[f] * math.sqrt(n * share) for f, n in counts[text].items() if f in scales}
             error = 1 / (1 + math.exp(-prior - sum(weight(f) * x[f] for f in x))) - examples[text]
             for f in x:
                 sigma = (math.sqrt(squares[f] + (error * x[f]) ** 2) - math.sqrt(squares[f])) / training.alpha
