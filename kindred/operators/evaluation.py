@@ -15,7 +15,7 @@ from kindred.operators.predictors import (
     predict_many,
 )
 from kindred.operators.ratings import PAIR, distinct_keys, highest_ratings
-from kindred.operators.similarity.pairs import knn_storage_by_k, overlap_stats, similarity_pair_counts
+from kindred.operators.similarity.pairs import knn_storage, overlap_stats, similarity_pair_counts
 from kindred.operators.similarity.tiles import metric_name
 from kindred.plans.aggregation import summarize
 from kindred.plans.concurrency import together
@@ -84,8 +84,8 @@ def compare_similarity_models(training: TrainingSet, test: DataFrame) -> DataFra
     maes = [f"{_mae(f'{name}_prediction')} AS {name}_mae" for name in models]
     errors, overlaps = together(
         test.sparkSession,
-        lambda: predict_many(training, test, models).selectExpr(*maes),
-        lambda: materialize(overlap_stats(vectors)),
+        lambda: materialize(predict_many(training, test, models).selectExpr(*maes)),
+        lambda: overlap_stats(vectors),
     )
     errors = errors.selectExpr(
         "*", "cosine_mae - baseline_mae AS cosine_minus_baseline", "jaccard_mae - cosine_mae AS jaccard_minus_cosine"
@@ -129,16 +129,17 @@ def select_k(
     Of the sizes that beat the baseline, the smallest `is_lowest_k` and the one that beats it by least
     `is_closest_k`. The baseline is fitted here unless its error is given.
     """
-    ks = sorted(set(ks))
-    sizes = knn_storage_by_k(training.vectors.users, ks)
-    if baseline_mae is None:
-        to_beat = error_table(predict_baseline(training, test), "k", dict.fromkeys(ks, "prediction"))
-        sizes = sizes.join(to_beat.selectExpr("k", "mae AS baseline_mae"), "k")
-    else:
-        sizes = sizes.withColumn("baseline_mae", F.lit(baseline_mae))
+
+    def error_to_beat() -> float | None:
+        fitted = mean_absolute_error(predict_baseline(training, test))
+        return fitted.first().mae if baseline_mae is None else baseline_mae
+
+    errors, to_beat = together(
+        test.sparkSession, lambda: knn_mae_by_k(training, test, ks, include_self=True), error_to_beat
+    )
     return (
-        knn_mae_by_k(training, test, ks, include_self=True)
-        .join(sizes, "k")
+        errors.withColumn("baseline_mae", F.lit(to_beat).cast("double"))
+        .withColumn("storage_bytes", knn_storage(F.lit(training.vectors.n_users)))
         .withColumns({error: round_metric(F.col(error)) for error in ("mae", "baseline_mae")})
         .withColumn("margin", round_metric(F.expr("mae - baseline_mae")))
         .selectExpr(

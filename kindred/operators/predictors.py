@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from kindred.functions.scale import FIVE_STARS, POPULARITY_THRESHOLD, Scale, denormalize_rating
 from kindred.operators.baseline import BaselineModel
 from kindred.operators.ratings import PAIR, usable_ratings
+from kindred.operators.similarity.hits import Hits
 from kindred.operators.similarity.vectors import ItemSets, UserVectors
 from kindred.operators.similarity.votes import Poll
 from kindred.plans.joins import skew_join
 from kindred.plans.ranking import top_n
+from kindred.plans.scratch import materialize
 
 # Default neighbourhood sizes: of other users, and with the user in the first place.
 DEFAULT_K = 200
@@ -173,6 +175,18 @@ def predict_by_k(
     )
 
 
+def predict_hits(training: TrainingSet, n_hits: int) -> DataFrame:
+    """The `cosine_prediction` and `jaccard_prediction` of the most rated items, for all who have not rated them."""
+    vectors, metrics = training.vectors, ("cosine", "jaccard")
+    audiences = vectors.entries.groupBy("item_id").count().orderBy(F.desc("count"), "item_id")
+    hits = Hits([row.item_id for row in audiences.take(n_hits)], are_dense=False)
+    everyone = vectors.users.select("user_id", F.explode(F.lit(hits.items).cast("array<long>")).alias("item_id"))
+    targets = materialize(everyone.join(vectors.entries.where(hits.is_hit), PAIR, "left_anti"))
+    rows = _with_deviations(vectors.users, targets, Poll(vectors, targets).deviations_of_all(metrics, hits))
+    moved = (_moved_mean(f"deviation_{name}", training.scale).alias(f"{name}_prediction") for name in metrics)
+    return rows.select(*PAIR, *moved)
+
+
 def apply_deviations(users: DataFrame, targets: DataFrame, deviations: DataFrame, scale: Scale) -> DataFrame:
     """Turn the result of `neighbor_deviations` into a `prediction` around the `user_avg` of `users`."""
     rows = _with_deviations(users, targets, deviations.select(*PAIR, "deviation"))

@@ -23,7 +23,7 @@ from kindred.operators.similarity.tiles import Limits, Search, Tiles, pair_simil
 from kindred.plans.concurrency import together
 from kindred.plans.joins import skew_join
 from kindred.plans.ranking import COULD_ENTER, top_n
-from kindred.plans.scratch import materialize
+from kindred.plans.scratch import materialize, measured
 
 # Costs in units of one product from the lists. A pair that meets costs one more for this many hits that
 # its entries carry, or for this many when all fans are multiplied as two matrices.
@@ -47,15 +47,14 @@ class Hits:
     def find(cls, left: DataFrame, right: DataFrame) -> "Hits":
         """The most popular items, as many as make the estimated work least. That may be none.
 
-        If the left side has targets, those stay in the lists, and fans need not meet in any other way.
+        If the left side has targets, those for a hit are answered from sums, and fans need not meet at all.
         """
         has_targets = "is_target" in left.columns
-        on_left = "if(is_target, 'target', 'left')" if has_targets else "'left'"
-        sides = left.selectExpr(*PAIR, f"{on_left} AS side").union(right.selectExpr(*PAIR, "'right'"))
-        products, asked = (f"double(count_if(side = '{own}')) * count_if(side = 'right')" for own in ("left", "target"))
-        items = sides.groupBy("item_id").agg(F.expr(f"{products} AS products"), F.expr(f"{asked} AS asked"))
-        items = materialize(items)
-        total = items.selectExpr("nvl(sum(products + asked), 0D)").first()[0]
+        sides = left.selectExpr(*PAIR, "'left' AS side").union(right.selectExpr(*PAIR, "'right'"))
+        products = "double(count_if(side = 'left')) * count_if(side = 'right')"
+        items = sides.groupBy("item_id").agg(F.expr(f"{products} AS products"))
+        items, found = measured(items, "nvl(sum(products), 0D) AS total")
+        total = found["total"]
         n_pairs = inf if has_targets else sides.select("user_id", "side").distinct().selectExpr(products).first()[0]
         # Few items can be this large: `MATRIX_HITS`, or its square root times the items of an average user.
         least = max(min(n_pairs, total) / MATRIX_HITS, (Limits.of(left.sparkSession).hit_raters / 4) ** 2)
@@ -113,9 +112,7 @@ class Hits:
 
 def search_around_hits(left: DataFrame, right: DataFrame, search: Search) -> DataFrame:
     """Each left user's best positive pairs."""
-    right = right.select("user_id", "item_id", "weight", "n_items")
-    # Of right users with equal vectors only the smallest ids can win a place; one may be the left user.
-    right = materialize(_of_users(right, top_n(fingerprints(right), ["fingerprint"], ["user_id"], search.k + 1)))
+    right = without_surplus_twins(right, search.k)
     hits = Hits.find(left, right)
     if not hits.items:
         return search.ranked(search.in_tiles(Tiles(left, right)))
@@ -148,6 +145,12 @@ def search_around_hits(left: DataFrame, right: DataFrame, search: Search) -> Dat
     return search.ranked(found.union(with_leaders).dropDuplicates(["user_id", "neighbor_id"]))
 
 
+def without_surplus_twins(entries: DataFrame, k: int) -> DataFrame:
+    """The stored entries of those who can win one of `k` places. Of twins, that is the first `k` and one for self."""
+    entries = entries.select("user_id", "item_id", "weight", "n_items")
+    return materialize(_of_users(entries, top_n(fingerprints(entries), ["fingerprint"], ["user_id"], k + 1)))
+
+
 def fingerprints(entries: DataFrame, *user_fields: str) -> DataFrame:
     """A `fingerprint` per user, of 128 hashed bits and `n_items`, that is equal for equal vectors."""
     return entries.groupBy("user_id", *user_fields).agg(

@@ -7,15 +7,23 @@ between the positive and the negative neighbours: they take up places, but are n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.operators.similarity.hits import search_around_hits
-from kindred.operators.similarity.tiles import Search, Tiles, joined_pairs, metric_name, pair_similarity
+from kindred.operators.similarity.hits import search_around_hits, without_surplus_twins
+from kindred.operators.similarity.norm_index import NormIndex
+from kindred.operators.similarity.norm_search import NormSearch
+from kindred.operators.similarity.tiles import Limits, Search, Tiles, joined_pairs, metric_name, pair_similarity
 from kindred.operators.similarity.vectors import ItemSets, UserVectors
 from kindred.plans.concurrency import together
 from kindred.plans.joins import skew_join
-from kindred.plans.scratch import materialize
+from kindred.plans.scratch import materialize, stored_result
 
 NEIGHBOR_COLUMNS = ["user_id", "neighbor_id", "similarity", "overlap", "rank"]
 
+# Verifying the candidates for this many places costs as much again as the rest of a pruned search.
+PLACES_PER_INDEX = 50
+
+# Users who share more items than this on average would meet on too many lists of the pruned index.
+SPARSE_OVERLAP = 3
+
 
 def nearest_neighbors(vectors: ItemSets, k: int, metric: str = "cosine", population: int | None = None) -> DataFrame:
     """The others in each user's first `k` places. Users score 0 against themselves.
@@ -49,6 +57,23 @@ def positive_neighbors(vectors: UserVectors, k: int, metric: str = "cosine") ->
     return best_matches(Tiles(vectors.weights, vectors.weights), k, metric)
 
 
+def pruned_neighbors(left: DataFrame, right: DataFrame, k: int) -> DataFrame:
+    """Each left user's `k` best positive cosines, from an index of the right users that is pruned by their norms.
+
+    No bound rules out anyone for a prolific user, so those few are joined with all right users instead.
+    """
+    is_prolific = F.col("n_items") > Limits.of(left.sparkSession).prolific_items
+
+    def build() -> DataFrame:
+        index = NormIndex.build(without_surplus_twins(right, k), k)
+        found = NormSearch(index, left.where(~is_prolific), k).neighbors()
+        if left.where(is_prolific).isEmpty():
+            return found
+        return found.unionByName(joined_matches(left.where(is_prolific), index.entries, Search("cosine", k), None))
+
+    return stored_result(left.sparkSession, build)
+
+
 def new_user_neighbors(newcomers: UserVectors, known: UserVectors, k: int, metric: str = "cosine") -> DataFrame:
     """Each newcomer's `k` most similar known users, among those with a positive similarity."""
     return best_matches(Tiles(newcomers.weights, known.weights), k, metric)
@@ -92,15 +117,23 @@ def best_matches(
     search = Search(metric_name(metric), k, min_overlap)
     if k < 0:
         raise ValueError("A neighbourhood cannot have fewer than no places")
-    matches = search.in_tiles(tiles, population) if ranks_in_tile(tiles) else _merged_matches(tiles, search, population)
+    is_plain = ranks_in_tile(tiles, search)
+    matches = search.in_tiles(tiles, population) if is_plain else _merged_matches(tiles, search, population)
     if tiles.has_wide_users:
         matches = matches.unionByName(joined_matches(tiles.wide, tiles.right, search, population))
     return matches
 
 
-def ranks_in_tile(tiles: Tiles) -> bool:
+def ranks_in_tile(tiles: Tiles, search: Search) -> bool:
     """Whether each tile holds all partners of its users, and it is affordable to compare them all."""
-    return tiles.shards == 1 and not tiles.is_ruled_by_hits
+    return tiles.shards == 1 and not tiles.is_ruled_by_hits and not pruning_pays(tiles, search)
+
+
+def pruning_pays(tiles: Tiles, search: Search) -> bool:
+    """Whether `pruned_neighbors` serves this search, and is expected to be faster than multiplying out the lists."""
+    cost = tiles.limits.pruning_products * (1 + search.k / PLACES_PER_INDEX) * (tiles.n_left + tiles.n_right) / 2
+    is_served = search.metric == "cosine" and search.min_overlap == 1
+    return is_served and tiles.products > cost and tiles.mean_overlap <= SPARSE_OVERLAP
 
 
 def joined_matches(left: DataFrame, right: DataFrame, search: Search, population: int | None) -> DataFrame:
@@ -118,7 +151,9 @@ def joined_matches(left: DataFrame, right: DataFrame, search: Search, population
 
 def _merged_matches(tiles: Tiles, search: Search, population: int | None) -> DataFrame:
     """`best_matches` for users whose partners lie in several tiles."""
-    if tiles.is_ruled_by_hits:
+    if pruning_pays(tiles, search):
+        positive = pruned_neighbors(tiles.left, tiles.right, search.k)
+    elif tiles.is_ruled_by_hits:
         positive = search_around_hits(tiles.left, tiles.right, search)
     else:
         positive = search.ranked(search.in_tiles(tiles))

@@ -1,20 +1,26 @@
 """Similarity and overlap of all users who share an item."""
 
 from collections.abc import Sequence
+from math import ceil, sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kindred.operators.similarity import kernels
 from kindred.operators.similarity.hits import Hits, fingerprints
+from kindred.operators.similarity.overlaps import overlap_moments, overlapping_pairs
 from kindred.operators.similarity.tiles import Limits, Tiles, joined_pairs, pair_similarity
 from kindred.operators.similarity.vectors import ItemSets, UserVectors
-from kindred.plans.joins import skew_join, union_all
-from kindred.plans.scratch import materialize
+from kindred.plans.concurrency import many_tasks
+from kindred.plans.joins import side_by_side, skew_join, union_all
+from kindred.plans.scratch import materialize, measured
 
 # A stored similarity is one double.
 BYTES_PER_SIMILARITY = 8
 
+# Beyond this many tiles, a task finishes several.
+MOST_TASKS = 1 << 20
+
 
 def co_rating_counts(sets: ItemSets) -> DataFrame:
     """The number of common items of every two users who have any, each pair once.
@@ -78,21 +84,23 @@ def overlap_histogram(sets: ItemSets) -> DataFrame:
 
 def overlap_stats(sets: ItemSets) -> DataFrame:
     """One row on the overlap of all ordered pairs, and the bytes for a similarity per overlapping pair."""
-    mean = "sum(CAST(overlap AS DOUBLE) * n_pairs) / sum(n_pairs)"
-    return overlap_histogram(sets).selectExpr(
-        "min(overlap) AS overlap_min",
-        "max(overlap) AS overlap_max",
+    n_pairs, totals = sets.n_users**2, side_by_side(overlap_moments(sets), similarity_storage(sets))
+    totals, found = measured(totals, "max(overlapping_pairs) AS n_overlapping")
+    # Only where nobody is a stranger to anybody does the smallest overlap take a look at the pairs.
+    least = overlap_histogram(sets).agg(F.min("overlap")).first()[0] if found["n_overlapping"] == n_pairs > 0 else 0
+    mean = f"overlap_sum / {max(n_pairs, 1)}D"
+    return totals.selectExpr(
+        f"if(overlapping_pairs > 0, {least}L, NULL) AS overlap_min",
+        f"nullif({sets.most_items}L, 0L) AS overlap_max",
         f"{mean} AS overlap_avg",
-        f"sqrt(abs(sum(pow(overlap, 2) * n_pairs) / sum(n_pairs) - pow({mean}, 2))) AS overlap_stddev",
-        f"{BYTES_PER_SIMILARITY} * nvl(sum(n_pairs) FILTER (WHERE overlap > 0), 0) AS storage_bytes",
+        f"sqrt(abs(square_sum / {max(n_pairs, 1)}D - pow({mean}, 2))) AS overlap_stddev",
+        "storage_bytes",
     )
 
 
 def similarity_storage(sets: ItemSets) -> DataFrame:
     """One row with the ordered pairs that share an item, self-pairs included, and their bytes."""
-    return overlap_stats(sets).selectExpr(
-        f"storage_bytes DIV {BYTES_PER_SIMILARITY} AS overlapping_pairs", "storage_bytes"
-    )
+    return overlapping_pairs(sets).selectExpr("*", f"{BYTES_PER_SIMILARITY} * overlapping_pairs AS storage_bytes")
 
 
 def similarity_pair_counts(train: DataFrame, targets: DataFrame) -> DataFrame:
@@ -103,53 +111,64 @@ def similarity_pair_counts(train: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def knn_storage_by_k(train: DataFrame, ks: Sequence[int]) -> DataFrame:
-    """The bytes for a similarity in each of every user's first `k` places."""
+    """The `knn_storage` of the users in `train` for each `k`."""
     users = train.select("user_id").distinct().selectExpr("count(*) AS n_users")
-    return users.select("n_users", F.explode(F.lit(list(ks)).cast("array<long>")).alias("k")).selectExpr(
-        "k", f"{BYTES_PER_SIMILARITY} * n_users * least(k, n_users) AS storage_bytes"
-    )
+    sizes = users.select("n_users", F.explode(F.lit(list(ks)).cast("array<long>")).alias("k"))
+    return sizes.select("k", knn_storage(F.col("n_users")).alias("storage_bytes"))
+
+
+def knn_storage(n_users: Column) -> Column:
+    """The bytes for a similarity in each of every user's first `k` places."""
+    return F.least("k", n_users) * n_users * BYTES_PER_SIMILARITY
 
 
 def _all_pairs(sets: ItemSets) -> DataFrame:
     """`dot`, `overlap` and the summed sizes `n_both` of every two users who share an item, the smaller id first.
 
-    Pairs far outnumber ratings. So if the ratings are few enough to broadcast, each task finishes the pairs
-    of its own users, and no pair is shuffled.
+    Pairs far outnumber ratings, so none is shuffled: every pair is finished in the task that makes its terms.
+    If the ratings are few enough to broadcast, a task has its own users, and otherwise two blocks of users.
     """
     spark = sets.entries.sparkSession
-    limits = Limits.of(spark)
-    theirs = sets.weights.toDF(*(name if name == "item_id" else f"their_{name}" for name in sets.weights.columns))
-    # The input of the join is small against its output, so its number of tasks is not left to the input's size.
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    if sets.entries.count() <= limits.broadcast_ratings:
-        own = sets.weights.repartition(tasks, "user_id").sortWithinPartitions("user_id")
+    if sets.n_entries <= Limits.of(spark).broadcast_ratings:
+        theirs = sets.weights.toDF(*(name if name == "item_id" else f"their_{name}" for name in sets.weights.columns))
+        own = sets.weights.repartition(many_tasks(spark), "user_id").sortWithinPartitions("user_id")
         terms = own.join(F.broadcast(theirs), "item_id").where("user_id < their_user_id")
-        ends = "user_id", "their_user_id AS neighbor_id"
+        keys = "user_id", "their_user_id AS neighbor_id"
     else:
-        terms = _terms_by_parts(sets.weights, theirs, limits.part_raters, tasks)
-        ends = "least(user_id, their_user_id) AS user_id", "greatest(user_id, their_user_id) AS neighbor_id"
+        terms = _terms_in_tiles(sets)
+        keys = "task", "least(user_id, their_user_id) AS user_id", "greatest(user_id, their_user_id) AS neighbor_id"
     sums = ("sum(weight * their_weight) AS dot", "count(*) AS overlap", "max(n_items + their_n_items) AS n_both")
-    return terms.groupBy(*map(F.expr, ends)).agg(*map(F.expr, sums))
+    return terms.groupBy(*map(F.expr, keys)).agg(*map(F.expr, sums))
 
 
-def _terms_by_parts(own: DataFrame, theirs: DataFrame, part_raters: int, tasks: int) -> DataFrame:
-    """Every two ratings of an item side by side, once.
+def _terms_in_tiles(sets: ItemSets) -> DataFrame:
+    """Every two ratings of an item side by side, once, in the `task` that has the blocks of both users.
 
-    An item's raters are dealt into parts, and each part is joined with itself and with the later ones,
-    so the square of a hit is spread over many tasks and its lower half is never made.
+    Users are hashed into blocks, and any two blocks make a tile. A rating goes to the tiles in which its
+    item has another rater, so the square of a hit is spread over all of them.
     """
-    n_parts = F.expr(f"ceil(count(*) / {part_raters}) AS n_parts")
-    split_items = materialize(own.groupBy("item_id").agg(n_parts).where("n_parts > 1"))
-
-    def dealt(side: DataFrame, user: str, *parts: str) -> DataFrame:
-        rows = skew_join(side, split_items, "item_id", "left").fillna(1, "n_parts")
-        return rows.selectExpr("*", f"pmod(xxhash64({user}), n_parts) AS part").selectExpr(*side.columns, *parts)
-
-    left = dealt(own, "user_id", "part AS low", "explode(sequence(part, n_parts - 1)) AS high")
-    right = dealt(theirs, "their_user_id", "explode(sequence(0L, part)) AS low", "part AS high")
-    keys = ["item_id", "low", "high"]
-    terms = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys)
-    return terms.where("low < high OR user_id < their_user_id")
+    spark = sets.entries.sparkSession
+    limits = Limits.of(spark)
+    products = sets.entries.groupBy("item_id").count().selectExpr("nvl(sum(pow(count, 2)), 0D)").first()[0]
+    by_pairs = sqrt(max(products / limits.tile_pairs, 2 * many_tasks(spark)))
+    n_blocks = ceil(max(by_pairs, sets.n_entries / limits.block_ratings))
+    n_tasks = min(n_blocks * (n_blocks + 1) // 2, MOST_TASKS)
+
+    lists = sets.weights.groupBy("item_id", F.expr(f"pmod(xxhash64(user_id), {n_blocks}) AS block"))
+    lists = materialize(lists.agg(F.expr("collect_list(struct(user_id, weight, n_items)) AS raters")))
+    # A list learns the other blocks of its item first, so that each block of a hit is joined by another task.
+    theirs = lists.toDF("item_id", "their_block", "their_raters")
+    routed = skew_join(lists, theirs.drop("their_raters"), "item_id")
+    routed = routed.where("block < their_block OR (block = their_block AND size(raters) > 1)")
+    task = f"CAST((their_block * (their_block + 1) DIV 2 + block) % {n_tasks} AS INT) AS task"
+    return (
+        skew_join(routed, theirs.hint("merge"), ["item_id", "their_block"])
+        .selectExpr(task, "block < their_block AS are_apart", "raters", "their_raters")
+        .repartitionById(n_tasks, "task")
+        .selectExpr("task", "are_apart", "their_raters", "inline(raters)")
+        .selectExpr("*", "inline(their_raters) AS (their_user_id, their_weight, their_n_items)")
+        .where("are_apart OR user_id < their_user_id")
+    )
 
 
 def _counts_between_users(tiles: Tiles) -> DataFrame:

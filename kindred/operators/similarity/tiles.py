@@ -1,10 +1,13 @@
 """The product of two sparse user-by-item matrices, cut into tasks of bounded size.
 
 Joining ratings with themselves on the item would make a row for every two raters of every item. Here
-left users are hashed into blocks and right users into shards instead, and what is joined on the item
+left users are dealt into blocks and right users into shards instead, and what is joined on the item
 is one list of raters per block with one list per shard. A block and a shard make a tile. It receives
 only the items that both have, and a kernel reduces it to its result inside the task.
 
+A right list is copied to every block that has one of its raters. So where blocks are many, users who share
+their most popular items are put into the same one.
+
 A left user with too many ratings for one block, such as a guest account, stays out of the tiles. Such
 users are few, and `joined_pairs` spreads their work by item.
 """
@@ -21,7 +24,7 @@ from kindred.functions.rounding import round_score
 from kindred.operators.similarity import kernels
 from kindred.operators.similarity.kernels import Kernel, as_arrow_function
 from kindred.plans.joins import BROADCAST_ROWS, skew_join, union_all
-from kindred.plans.ranking import top_n
+from kindred.plans.ranking import running_totals, top_n
 
 METRICS = ("cosine", "jaccard", "dot")
 
@@ -34,6 +37,9 @@ MIN_TILE_PRODUCTS = 100_000
 # Into how many parts a block may be cut so that its right lists fit into one tile.
 BLOCK_SPLITS = (1, 2, 4, 8, 16)
 
+# Users are clustered by this many of their items, each as one number: its audience, with a hash to part ties.
+CLUSTERED_ITEMS, POPULARITY = 6, "shiftleft(n_right, 24) + pmod(xxhash64(item_id), 16777216)"
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -49,8 +55,18 @@ class Limits:
     tile_products: int = 200_000_000
     # Ratings that a pair table hands to every task.
     broadcast_ratings: int = BROADCAST_ROWS
-    # Raters of an item that a pair table joins with as many others under one key.
+    # Pairs that one task of a larger pair table finishes.
+    tile_pairs: int = 4_000_000
+    # Rows of a hot key that are joined with the other side's in one piece.
     part_raters: int = 500
+    # From this many blocks on, they are formed by shared items and not by a hash.
+    clustered_blocks: int = 64
+    # Products per rating from which a search for a few cosine neighbours goes through a pruned index.
+    pruning_products: int = 2_000
+    # In that index, an item with more raters has a list with each more popular item,
+    long_raters: int = 200
+    # on which are the users with at most this many items.
+    paired_items: int = 256
     # An item with more raters than this is a hit.
     hit_raters: int = 20_000
     # A user with more items than this is too prolific to go through them for everyone they are similar to.
@@ -81,6 +97,7 @@ class Tiles:
 
         census = self._census(left.selectExpr(*self.keys, f"{is_wide} AS is_wide"))
         self.products = sum(row.products for row in census)
+        self.n_left, self.n_right = sum(row.n_left for row in census), sum(row.n_right for row in census)
         self.has_wide_users = any(row.has_wide for row in census)
         self.is_ruled_by_hits = 2 * sum(row.hit_products for row in census) > self.products
         self.longest_list = max((row.longest_list for row in census), default=0)
@@ -94,6 +111,12 @@ class Tiles:
         tiles = rows.groupBy("task", "block", "shard")
         return tiles.applyInArrow(as_arrow_function(partial(kernel, **options)), schema)
 
+    @cached_property
+    def mean_overlap(self) -> float:
+        """The items that a left and a right user share on average."""
+        sides = union_all([self.left.selectExpr("user_id", "1 AS is_left"), self.right.select("user_id")]).distinct()
+        return self.products / max(1, sides.selectExpr("double(count(is_left)) * count_if(is_left IS NULL)").first()[0])
+
     def _census(self, left: DataFrame) -> list:
         """Totals over the items, by the power of two of their number of left raters: at most 64 rows."""
         items = (
@@ -126,8 +149,7 @@ class Tiles:
             return width * sum(min(row.n_right, row.products / blocks) for row in census)
 
         busy = min(self.spark.sparkContext.defaultParallelism, ceil(self.products / MIN_TILE_PRODUCTS))
-        n_left = sum(row.n_left for row in census)
-        fewest = max(1, busy, ceil(n_left / limits.block_ratings), ceil(n_left * self.n_hits / limits.tile_values))
+        fewest = max(1, busy, ceil(self.n_left * max(1 / limits.block_ratings, self.n_hits / limits.tile_values)))
         # Smaller blocks come before more shards, because a single shard leaves no results to merge.
         options = (fewest * split for split in BLOCK_SPLITS)
         blocks = next((option for option in options if values_per_block(option) <= limits.tile_values), fewest)
@@ -140,9 +162,8 @@ class Tiles:
         """One row per tile and item, with the lists of its raters on both sides."""
         # Without a hot item, one shuffle by item serves both the grouping and the join.
         is_even = self.longest_list <= self.limits.list_ratings and self.shards == 1
-        left, right = (side.repartition(*self.keys) if is_even else side for side in (self.left, self.right))
-        block = F.expr(f"pmod(xxhash64(user_id), {self.blocks}) AS block")
-        shard = F.expr(f"pmod(xxhash64(user_id), {self.shards}) AS shard")
+        left, right = (side.repartition(*self.keys) if is_even else side for side in (self._in_blocks(), self.right))
+        block, shard = F.col("block"), F.expr(f"pmod(xxhash64(user_id), {self.shards}) AS shard")
         # The planner takes a list for a single value, and would broadcast a side far larger than it thinks.
         left, right = self._lists(left, "left", block).hint("merge"), self._lists(right, "right", shard).hint("merge")
         if is_even:
@@ -158,9 +179,30 @@ class Tiles:
         dealt = rows.selectExpr("*", f"CAST((block * {self.shards} + shard) % {tasks} AS INT) AS task")
         return dealt.repartitionById(tasks, "task")
 
+    def _in_blocks(self) -> DataFrame:
+        """The left rows with their user's `block`.
+
+        Clustered, the users stand in the order of their most popular items, and that line is cut into
+        stretches of equal load. Half of a user's load is their share of the rows, and half that of the products.
+        """
+        if self.blocks < self.limits.clustered_blocks or not self.products:
+            return self.left.selectExpr("*", f"pmod(xxhash64(user_id), {self.blocks}) AS block")
+        audiences = self.right.groupBy(self.keys).agg(F.expr("count(*) AS n_right"))
+        users = (
+            skew_join(self.left.select("user_id", *self.keys), audiences, self.keys)
+            .groupBy("user_id")
+            .agg(
+                F.expr(f"slice(sort_array(collect_list({POPULARITY}), false), 1, {CLUSTERED_ITEMS}) AS items"),
+                F.expr(f"count(*) / {2 * self.n_left} + sum(n_right) / {2 * self.products!r}D AS load"),
+            )
+        )
+        lined_up = running_totals(users, [], ["items", "user_id"], "load")
+        block = f"least(floor((running_total - load / 2) / group_total * {self.blocks}), {self.blocks - 1}) AS block"
+        return skew_join(self.left, lined_up.selectExpr("user_id", block), "user_id")
+
     def _lists(self, side: DataFrame, name: str, part: Column) -> DataFrame:
         """One array per field, which is a third smaller than an array of structs and faster to hand over."""
-        columns = ["user_id", *side.drop("user_id", *self.keys).columns]
+        columns = ["user_id", *side.drop("user_id", "block", *self.keys).columns]
         # Kernels merge the lists, which is three times as fast when they are sorted.
         entries = F.expr(f"sort_array(collect_list(struct({', '.join(columns)}))) AS entries")
         lists = side.groupBy(*self.keys, part).agg(entries)

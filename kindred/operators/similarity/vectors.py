@@ -1,6 +1,6 @@
 """Users as sparse vectors of unit length, with one entry per rated item."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from kindred.functions.scale import FIVE_STARS, Scale, normalize_rating
 from kindred.operators.ratings import highest_ratings
 from kindred.plans.joins import skew_join
-from kindred.plans.scratch import materialize
+from kindred.plans.scratch import measured
+
+SIZES = ("count(*) AS n_entries", "count_if(item_id = first_item_id) AS n_users", "nvl(max(n_items), 0) AS most_items")
 
 
 def user_norms(ratings: DataFrame, scale: Scale = FIVE_STARS) -> DataFrame:
@@ -56,12 +58,15 @@ class ItemSets:
     """Who rated what, stored with one entry of weight 1 per pair. Overlaps and Jaccard need no more."""
 
     entries: DataFrame
+    # The `SIZES` of the entries, where they were taken while those were written.
+    sizes: dict[str, int] = field(default_factory=dict, kw_only=True, compare=False)
 
     @classmethod
     def of(cls, ratings: DataFrame) -> "ItemSets":
         pairs = ratings.select("user_id", "item_id").distinct()
         users = pairs.groupBy("user_id").agg(F.expr("count(*) AS n_items"), F.expr("min(item_id) AS first_item_id"))
-        return ItemSets(materialize(skew_join(pairs, users, "user_id", "left")).withColumn("weight", F.lit(1.0)))
+        entries, sizes = measured(skew_join(pairs, users, "user_id", "left"), *SIZES)
+        return ItemSets(entries.withColumn("weight", F.lit(1.0)), sizes=sizes)
 
     @cached_property
     def weights(self) -> DataFrame:
@@ -74,9 +79,21 @@ class ItemSets:
         columns = [name for name in ("user_id", "n_items", "user_avg") if name in self.entries.columns]
         return self.entries.where("item_id = first_item_id").select(columns)
 
-    @cached_property
+    @property
+    def n_entries(self) -> int:
+        return self._sizes["n_entries"]
+
+    @property
     def n_users(self) -> int:
-        return self.users.count()
+        return self._sizes["n_users"]
+
+    @property
+    def most_items(self) -> int:
+        return self._sizes["most_items"]
+
+    @cached_property
+    def _sizes(self) -> dict[str, int]:
+        return self.sizes or self.entries.selectExpr(*SIZES).first().asDict()
 
 
 @dataclass(frozen=True)
@@ -87,4 +104,5 @@ class UserVectors(ItemSets):
 
     @classmethod
     def fit(cls, ratings: DataFrame, scale: Scale = FIVE_STARS) -> "UserVectors":
-        return cls(materialize(unit_deviations(ratings, scale).drop("user_norm")), scale)
+        entries, sizes = measured(unit_deviations(ratings, scale).drop("user_norm"), *SIZES)
+        return cls(entries, scale, sizes=sizes)

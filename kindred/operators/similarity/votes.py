@@ -13,16 +13,20 @@ from pyspark.sql import functions as F
 
 from kindred.operators.ratings import PAIR, distinct_keys
 from kindred.operators.similarity import kernels
+from kindred.operators.similarity.hit_votes import HitVotes, totals_schema
 from kindred.operators.similarity.hits import Hits
 from kindred.operators.similarity.neighbors import best_matches, joined_matches, ranks_in_tile
 from kindred.operators.similarity.tiles import Search, Tiles, joined_pairs, metric_name, pair_similarity
 from kindred.operators.similarity.vectors import UserVectors
 from kindred.plans.concurrency import together
-from kindred.plans.joins import skew_join
+from kindred.plans.joins import skew_join, union_all
 from kindred.plans.scratch import materialize
 
 VOTE_AS_TOTALS = ["1L AS n_votes", "abs(similarity) AS weight", "similarity * deviation AS weighted_deviation"]
 
+# Less weight than this is what is left of sums that cancel; no rounded similarity is as small.
+LEAST_WEIGHT = 5e-10
+
 
 class Poll:
     """A set of targets, put to their users' neighbours. One poll serves any metric and any `k`."""
@@ -39,8 +43,8 @@ class Poll:
         With `include_self`, users take the first of their own places, but do not vote.
         """
         metric, own_places = metric_name(metric), int(include_self)
-        tiles, n_users = together(self.requests.sparkSession, lambda: self._tiles, lambda: self.vectors.n_users)
-        votes = self._votes_of_others(tiles, k - own_places, metric, (population or n_users) - own_places)
+        n_others = (population or self.vectors.n_users) - own_places
+        votes = self._votes_of_others(self._tiles, k - own_places, metric, n_others)
         return votes.withColumn("rank", F.expr(f"rank + {own_places}"))
 
     def deviations_by_k(
@@ -53,15 +57,18 @@ class Poll:
         tallies = [column for k in ks for column in _tally(f"rank <= {k}", f"_{k}")]
         return votes.selectExpr(*PAIR, "rank", *VOTE_AS_TOTALS).groupBy(PAIR).agg(*tallies)
 
-    def deviations_of_all(self, metrics: Sequence[str] = ("cosine",)) -> DataFrame:
+    def deviations_of_all(self, metrics: Sequence[str] = ("cosine",), hits: Hits | None = None) -> DataFrame:
         """Each target's `deviation_<metric>` when every other rater of the item is a neighbour, from one pass.
 
-        Hits are not multiplied out, so a user meets all fans of one only by asking about that very hit.
+        The fans of the `hits` are not paired with anyone. By default those are the items for which that pays.
         """
         metrics, tiles = [metric_name(metric) for metric in metrics], self._tiles
-        sums = [f"{name}_{metric}" for metric in metrics for name in ("weight", "total")]
-        schema = ", ".join(["user_id long, item_id long", *(f"{name} double" for name in sums)])
-        totals = self._tiles_around_hits().run(kernels.vote_totals, schema, metrics=metrics)
+        if hits is None and tiles.is_ruled_by_hits:
+            hits = Hits.find(tiles.left, tiles.right)
+        if hits and hits.items:
+            totals = self._totals_around(hits, metrics)
+        else:
+            totals = tiles.run(kernels.vote_totals, totals_schema(metrics), metrics=metrics)
         if tiles.has_wide_users:
             pairs = joined_pairs(tiles.wide.where("NOT is_target"), tiles.right)
             raters = tiles.right.selectExpr("user_id AS neighbor_id", "item_id", "deviation")
@@ -69,19 +76,27 @@ class Poll:
             scores = map(pair_similarity, metrics)
             terms = [term for score in scores for term in (F.abs(score), score * F.col("deviation"))]
             totals = totals.union(votes.select(*PAIR, *terms))
-        means = (f"nvl(try_divide(sum(total_{name}), sum(weight_{name})), 0D) AS deviation_{name}" for name in metrics)
-        return totals.groupBy(PAIR).agg(*map(F.expr, means))
+        mean = f"if(sum(weight_{{0}}) > {LEAST_WEIGHT}, sum(total_{{0}}) / sum(weight_{{0}}), 0D) AS deviation_{{0}}"
+        return totals.groupBy(PAIR).agg(*(F.expr(mean.format(metric)) for metric in metrics))
+
+    def _totals_around(self, hits: Hits, metrics: Sequence[str]) -> DataFrame:
+        left, fans = self._tiles.left, hits.fans(self.vectors.weights)
+
+        def on_other_items() -> DataFrame:
+            own = left.where(~hits.is_hit)
+            own = skew_join(own, own.where("is_target").select("user_id").distinct(), "user_id", "left_semi")
+            sides = (hits.carried(side, fans) for side in (own, self._tiles.right.where(~hits.is_hit)))
+            tiles = Tiles(*sides, size="1", n_hits=len(hits.items))
+            return tiles.run(kernels.vote_totals, totals_schema(metrics), metrics=metrics)
+
+        def on_hits() -> DataFrame:
+            requests = left.where(F.col("is_target") & hits.is_hit)
+            return HitVotes(hits, fans, self.vectors.entries, requests).totals(metrics)
 
-    def _tiles_around_hits(self) -> Tiles:
-        tiles = self._tiles
-        if not tiles.is_ruled_by_hits or not (hits := Hits.find(tiles.left, tiles.right)).items:
-            return tiles
-        fans, left = hits.fans(self.vectors.weights), tiles.left.where(F.col("is_target") | ~hits.is_hit)
-        right = skew_join(tiles.right, left.select("item_id").distinct(), "item_id", "left_semi")
-        return Tiles(hits.carried(left, fans), hits.carried(right, fans), size="1", n_hits=len(hits.items))
+        return union_all(together(left.sparkSession, on_other_items, on_hits))
 
     def _votes_of_others(self, tiles: Tiles, k: int, metric: str, population: int) -> DataFrame:
-        if not ranks_in_tile(tiles):
+        if not ranks_in_tile(tiles, Search(metric, k)):
             askers = self._entries.where("NOT is_target").select(self.vectors.weights.columns)
             neighbors = best_matches(Tiles(askers, self.vectors.weights), k, metric, population)
             return neighbor_votes(self.vectors.entries, materialize(neighbors), self.requests, k)

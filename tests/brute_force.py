@@ -1,5 +1,7 @@
 """The definitions on dense arrays, for checking results that SQL cannot state or that need other options."""
 
+from collections.abc import Iterable
+
 import numpy as np
 
 
@@ -41,13 +43,19 @@ class DenseRatings:
             if scores[v]
         ]
 
-    def predictions(self, targets: list[tuple], k: int | None, include_self: bool = False) -> list[tuple]:
-        """The targets, each with the cosine prediction of its user's first `k` places, or of everyone."""
-        weights = self.similarity()
+    def voted_deviations(self, weights: np.ndarray) -> np.ndarray:
+        """For each user and item, the mean deviation of its raters under these weights."""
+        return weights @ self.deviations / np.maximum(np.abs(weights) @ self.rated, 1e-300)
+
+    def predictions(
+        self, targets: list[tuple], k: int | None, include_self: bool = False, metric: str = "cosine"
+    ) -> list[tuple]:
+        """The targets, each with the prediction of its user's first `k` places, or of everyone."""
+        weights = self.similarity(metric)
         if k is not None:
             standing = weights + 2 * include_self * np.eye(len(weights))
             np.put_along_axis(weights, np.argsort(-standing, axis=1, kind="stable")[:, k:], 0, axis=1)
-        deviation = weights @ self.deviations / np.maximum(np.abs(weights) @ self.rated, 1e-300)
+        deviation = self.voted_deviations(weights)
 
         def predict(user: int, item: int) -> float | None:
             if user not in self.row_of:
@@ -57,3 +65,22 @@ class DenseRatings:
             return float(mean + move * (5 - mean if move > 0 else mean - 1))
 
         return [(*target, predict(*target[:2])) for target in targets]
+
+
+def best_cosines(rows: list[tuple], askers: Iterable[int], k: int) -> list[tuple]:
+    """The positive rows of `DenseRatings.neighbors` for some users, where distinct pairs are too many for a matrix."""
+    user_ids, item_ids, ratings = map(np.array, zip(*rows))
+    (users, user), (items, item) = (np.unique(ids, return_inverse=True) for ids in (user_ids, item_ids))
+    means = (np.bincount(user, ratings) / np.bincount(user))[user]
+    deviations = (ratings - means) / np.where(ratings > means, 5 - means, np.where(ratings < means, means - 1, 1))
+    weights = deviations / np.maximum(np.sqrt(np.bincount(user, deviations**2)), 1e-300)[user]
+
+    found = []
+    for asker in askers:
+        own = np.full(len(items), np.nan)
+        own[item[user_ids == asker]] = weights[user_ids == asker]
+        shared = np.flatnonzero(~np.isnan(own)[item] & (user_ids != asker))
+        scores = np.round(np.bincount(user[shared], weights[shared] * own[item[shared]], len(users)), 9)
+        overlaps, best = np.bincount(user[shared], minlength=len(users)), np.argsort(-scores, kind="stable")[:k]
+        found += [(asker, users[v], scores[v], overlaps[v], rank) for rank, v in enumerate(best, 1) if scores[v] > 0]
+    return found

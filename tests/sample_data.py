@@ -4,6 +4,7 @@ import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -126,6 +127,24 @@ def skewed_ratings(seed: int, n_users: int = 90, n_items: int = 70, extreme_ids:
     return rows
 
 
+def with_hits(n_hits: int, n_users: int = 1200) -> list[tuple]:
+    """Every user rates each hit with a chance of a third, and three of many other items."""
+    draw = np.random.default_rng(n_hits)
+    return [
+        (user, int(item), float(draw.integers(1, 6)))
+        for user in range(n_users)
+        for item in [*np.flatnonzero(draw.random(n_hits) < 1 / 3), *(1000 + draw.choice(n_users, 3, replace=False))]
+    ]
+
+
+def long_tailed_ratings(n_users: int, n_items: int = 20_000, flatness: int = 1) -> list[tuple]:
+    """Popularity falls with the item's id by Zipf's law. The median user has twelve ratings, a few have hundreds."""
+    draw, popularity = np.random.default_rng(0), 1 / (np.arange(n_items) + flatness)
+    users = np.repeat(np.arange(n_users), np.ceil(draw.lognormal(np.log(12), 0.8, n_users)).astype(int))
+    pairs = np.unique(users * n_items + draw.choice(n_items, len(users), p=popularity / popularity.sum()))
+    return list(zip(*(ids.tolist() for ids in np.divmod(pairs, n_items)), map(float, draw.integers(1, 6, len(pairs)))))
+
+
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """A whole warehouse of skewed ratings, with nulls, copies, extreme ids and damaged text."""
     rng = random.Random(seed)

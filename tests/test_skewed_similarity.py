@@ -13,7 +13,7 @@ from kindred.operators.similarity.kernels import NEIGHBOR_SCHEMA
 from kindred.operators.similarity.tiles import Tiles
 from tests.brute_force import DenseRatings
 from tests.compare import assert_rows
-from tests.sample_data import GUEST, frame, skewed_ratings
+from tests.sample_data import GUEST, frame, long_tailed_ratings, skewed_ratings, with_hits
 
 ROWS = skewed_ratings(seed=11)
 DENSE = DenseRatings(ROWS)
@@ -25,6 +25,7 @@ LARGE_K = len(DENSE.users) - 25
 WIDE_USERS = {"spark.kindred.block_ratings": 40}
 SHARDS = {"spark.kindred.list_ratings": 30}
 HITS = {"spark.kindred.hit_raters": 25}
+CLUSTERS = {"spark.kindred.clustered_blocks": 2}
 EVERYTHING = WIDE_USERS | SHARDS | HITS
 
 
@@ -53,6 +54,7 @@ def test_limits_select_the_plan(training, configure):
     [
         (WIDE_USERS, "cosine", LARGE_K),
         (SHARDS, "cosine", LARGE_K),
+        (WIDE_USERS | SHARDS | CLUSTERS, "jaccard", 9),
         (HITS, "cosine", 2),
         (HITS, "jaccard", 3),
         (EVERYTHING, "cosine", LARGE_K),
@@ -63,6 +65,20 @@ def test_neighbors_are_exact(training, configure, limits, metric, k):
     assert_rows(neighbors.nearest_neighbors(training.vectors, k, metric), DENSE.neighbors(k, metric))
 
 
+def test_blocks_of_users_with_the_same_items_are_even_and_need_fewer_copies_of_the_lists(spark, configure):
+    rows = long_tailed_ratings(2000, n_items=2000, flatness=10)
+    vectors, loads = TrainingSet(frame(spark, rows)).vectors, []
+    for clustered_blocks in (1000, 2):
+        configure({"spark.kindred.block_ratings": 400, "spark.kindred.clustered_blocks": clustered_blocks})
+        lists = Tiles(vectors.weights, vectors.weights)._rows
+        sizes = lists.selectExpr("block", "size(left_user_id) AS own", "size(right_user_id) AS copied")
+        loads.append(sizes.groupBy("block").sum("own", "copied").toArrow().to_pandas())
+    hashed, clustered = loads
+    assert clustered["sum(copied)"].sum() < 0.9 * hashed["sum(copied)"].sum()
+    assert clustered["sum(own)"].max() < 2 * 400 and len(clustered) == len(hashed)
+    assert_rows(neighbors.nearest_neighbors(vectors, 3), DenseRatings(rows).neighbors(3))
+
+
 @pytest.fixture
 def products(configure, monkeypatch):
     """Takes items with over 100 raters for hits, and records the products of all tiles that are run."""
@@ -77,16 +93,6 @@ def products(configure, monkeypatch):
     return counts
 
 
-def with_hits(n_hits: int, n_users: int = 1200) -> list[tuple]:
-    """Every user rates each hit with a chance of a third, and three of many other items."""
-    draw = np.random.default_rng(n_hits)
-    return [
-        (user, int(item), float(draw.integers(1, 6)))
-        for user in range(n_users)
-        for item in [*np.flatnonzero(draw.random(n_hits) < 1 / 3), *(1000 + draw.choice(n_users, 3, replace=False))]
-    ]
-
-
 @pytest.mark.parametrize(("n_hits", "metric"), [(3, "cosine"), (40, "cosine"), (200, "cosine"), (40, "jaccard")])
 def test_any_number_of_hits_takes_fewer_products_than_the_plain_plan(spark, products, n_hits, metric):
     rows = with_hits(n_hits)
@@ -161,10 +167,12 @@ def test_the_overlap_histogram_is_exact(training, configure, limits):
 
 
 @pytest.mark.parametrize("broadcast_ratings", [0, 1_000_000])
-def test_every_overlapping_pair_comes_once_without_python(training, configure, capsys, broadcast_ratings):
-    configure({"spark.kindred.part_raters": 10, "spark.kindred.broadcast_ratings": broadcast_ratings})
+def test_every_overlapping_pair_comes_once_without_python_or_shuffle(training, configure, capsys, broadcast_ratings):
+    configure({"spark.kindred.tile_pairs": 400, "spark.kindred.broadcast_ratings": broadcast_ratings})
     pairs.cosine_similarity(training.vectors).explain()
-    assert "Arrow" not in capsys.readouterr().out
+    plan = capsys.readouterr().out
+    after_pairing, pairing, _ = plan.partition("BroadcastHashJoin" if broadcast_ratings else "Generate")
+    assert pairing and "Arrow" not in plan and "Exchange" not in after_pairing
     expected = [row[:4] for row in DENSE.neighbors(len(DENSE.users), "jaccard") if row[0] < row[1]]
     assert_rows(pairs.jaccard_similarity(training.item_sets).drop("union_size"), expected)
 
