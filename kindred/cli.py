@@ -9,9 +9,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kindred.functions.scale import FIVE_STARS, POPULARITY_THRESHOLD, Scale
-from kindred.jobs import erasure, ingest, studies
+from kindred.jobs import curation, erasure, ingest, studies
 from kindred.jobs.provenance import OtherModelError
+from kindred.jobs.sheet_index import index_ratings
 from kindred.jobs.stored_model import StoredModel, UnfinishedModelError, fit_model
+from kindred.operators.curation import CORE_MINIMUM, SHEET_LENGTH
 from kindred.operators.evaluation import K_GRID, SIMPLE_MODELS
 from kindred.operators.predictors import DEFAULT_K, PREDICTORS, TrainingSet
 from kindred.operators.recommend import SHEET_KS
@@ -76,6 +78,17 @@ def recommend_knn(spark: SparkSession, args: Namespace) -> DataFrame:
     return studies.recommend_knn(_data(spark, args), _personal(spark, args), ks=args.k, **_study_options(spark, args))
 
 
+def index(spark: SparkSession, args: Namespace) -> None:
+    """Index a rating file, so that sheets can be answered without a refit."""
+    scale = Scale(*args.scale)
+    index_ratings(ingest.load_ratings(_data(spark, args), _folder(spark, args), scale), args.index, args.k, scale)
+
+
+def recommend_indexed(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Recommend from a personal sheet by cosine neighbours in a stored index."""
+    return studies.recommend_from_index(args.index, _personal(spark, args), ks=args.k, **_outputs(spark, args))
+
+
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a train and a test file into a typed table."""
     ratings = ingest.ingest_ratings(_train_and_test(spark, args), _folder(spark, args), Scale(*args.scale))
@@ -112,6 +125,36 @@ def score(spark: SparkSession, args: Namespace) -> DataFrame:
     return publish(StoredModel.load(spark, args.model).score(spark.read.parquet(args.requests)), args.output)
 
 
+def export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the log as train and test files with ids from 1."""
+    log = spark.read.parquet(args.ratings)
+    rows = curation.export_rating_files(log, args.output, args.separator, Scale(*args.scale))
+    return rows.groupBy("file_kind").count()
+
+
+def merge_movies(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give movies that are listed several times one id, and join their ratings."""
+    log, titles = map(spark.read.parquet, (args.ratings, args.titles))
+    return curation.merge_duplicate_movies(log, titles, args.output, Scale(*args.scale)).where("n_ids > 1")
+
+
+def dense_core(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Cut the log down to its well-known users and movies."""
+    log = spark.read.parquet(args.ratings)
+    return curation.dense_rating_core(log, args.output, args.min_items, args.min_raters, Scale(*args.scale))
+
+
+def starter_sheet(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write a blank personal sheet that overlaps with many known users."""
+    log, titles = map(spark.read.parquet, (args.ratings, args.titles))
+    return curation.build_starter_sheet(log, titles, args.output, args.length, args.separator, Scale(*args.scale))
+
+
+def past_means(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give every logged rating the means as they stood just before it."""
+    return curation.point_in_time_means(spark.read.parquet(args.ratings), args.output, Scale(*args.scale))
+
+
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made queries on a warehouse folder."""
     run = all_queries()[args.name]
@@ -155,6 +198,10 @@ def build_parser() -> ArgumentParser:
         "--threshold", type=int, default=POPULARITY_THRESHOLD, help="ratings that make an item half popular"
     )
     add_sizes(add(recommend_knn, _data_options, _sheet_options, *study), SHEET_KS)
+    add(index, _data_options, _index_option, _text_options, _scale_option).add_argument(
+        "--k", type=int, default=max(SHEET_KS), help="the largest neighbourhood that should be fast"
+    )
+    add_sizes(add(recommend_indexed, _index_option, _sheet_options, _text_options, _report_option), SHEET_KS)
     add(load, _split_options, _text_options, _scale_option)
     add(load_whole, _text_options, _scale_option).add_argument("files", nargs="+", help="rating files")
 
@@ -169,9 +216,8 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--users", required=True, help="Parquet with the user_id of everyone to erase")
     options.add_argument("--output", required=True, help="folder for the model and ratings without them")
 
-    options = add(relate, _scale_option)
+    options = add(relate, _titles_option, _scale_option)
     options.add_argument("--ratings", required=True, help="Parquet with user_id, item_id and rating")
-    options.add_argument("--titles", required=True, help="Parquet with item_id and title")
     options.add_argument("--output", required=True, help="table for the lists")
 
     options = add(score)
@@ -179,6 +225,18 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--requests", required=True, help="Parquet with user_id and item_id")
     options.add_argument("--output", required=True, help="table for the scores")
 
+    add(export, _log_options).add_argument("--separator", default="\t", help="text between fields; a tab by default")
+    add(merge_movies, _log_options, _titles_option)
+    add(past_means, _log_options)
+
+    options = add(dense_core, _log_options)
+    options.add_argument("--min-items", type=int, default=CORE_MINIMUM, help="movies that every user has rated")
+    options.add_argument("--min-raters", type=int, default=CORE_MINIMUM, help="users who have rated every movie")
+
+    options = add(starter_sheet, _log_options, _titles_option)
+    options.add_argument("--length", type=int, default=SHEET_LENGTH, help="movies on the sheet")
+    options.add_argument("--separator", default=",", help="text between the sheet's fields")
+
     options = add(query)
     options.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     options.add_argument("--warehouse", required=True, help="folder of the input tables")
@@ -224,6 +282,20 @@ def _text_options(options: ArgumentParser) -> None:
     options.add_argument("--folder", help="folder for tables and quarantined lines; a new one by default")
 
 
+def _log_options(options: ArgumentParser) -> None:
+    options.add_argument("--ratings", required=True, help="Parquet with user_id, item_id, rating and rated_at")
+    options.add_argument("--output", required=True, help="folder for the job's tables")
+    _scale_option(options)
+
+
+def _titles_option(options: ArgumentParser) -> None:
+    options.add_argument("--titles", required=True, help="Parquet with item_id and title")
+
+
+def _index_option(options: ArgumentParser) -> None:
+    options.add_argument("--index", required=True, help="folder of the index")
+
+
 def _scale_option(options: ArgumentParser) -> None:
     default = (FIVE_STARS.low, FIVE_STARS.high)
     options.add_argument("--scale", type=float, nargs=2, default=default, metavar=("LOW", "HIGH"))
@@ -259,6 +331,10 @@ def _folder(spark: SparkSession, args: Namespace) -> str:
 
 
 def _study_options(spark: SparkSession, args: Namespace) -> dict:
+    return _outputs(spark, args) | {"scale": Scale(*args.scale)}
+
+
+def _outputs(spark: SparkSession, args: Namespace) -> dict:
     if args.report and SharedPath(spark, args.report).exists():
         raise FileExistsError(f"{args.report} already exists")
-    return {"folder": _folder(spark, args), "report": args.report, "scale": Scale(*args.scale)}
+    return {"folder": _folder(spark, args), "report": args.report}

@@ -5,11 +5,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kindred.queries import evaluation, ingest, prediction, recommendation, similarity, statistics, streams, studies
+from kindred.queries import (
+    curation,
+    evaluation,
+    ingest,
+    prediction,
+    recommendation,
+    similarity,
+    statistics,
+    streams,
+    studies,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (studies, ingest, statistics, similarity, prediction, evaluation, recommendation, streams)
+MODULES = (studies, ingest, curation, statistics, similarity, prediction, evaluation, recommendation, streams)
 
 
 def all_queries() -> dict[str, Query]:

@@ -16,6 +16,16 @@ PREDICT_COSINE = f"{_TEST_ROW}, prediction FROM {sql.knn_predictions(TRAIN, TEST
 
 PREDICT_JACCARD = f"{_TEST_ROW}, prediction FROM {sql.knn_predictions(TRAIN, TEST, sql.EVERYONE, metric='jaccard')}"
 
+_UNSEEN_HITS = f"""(
+    SELECT user_id, item_id FROM (SELECT DISTINCT user_id FROM {LOG})
+    CROSS JOIN (SELECT item_id FROM {LOG} GROUP BY item_id ORDER BY count(DISTINCT user_id) DESC, item_id LIMIT 3)
+    ANTI JOIN {LOG} USING (user_id, item_id))"""
+
+PREDICT_HITS = f"""
+    SELECT user_id, item_id, c.prediction AS cosine_prediction, j.prediction AS jaccard_prediction
+    FROM {sql.knn_predictions(LOG, _UNSEEN_HITS, sql.EVERYONE)} c
+    JOIN {sql.knn_predictions(LOG, _UNSEEN_HITS, sql.EVERYONE, metric="jaccard")} j USING (user_id, item_id)"""
+
 PREDICT_KNN_WITH_SELF = f"{_TEST_ROW}, prediction FROM {sql.knn_predictions(TRAIN, TEST, [30], with_self=True)}"
 
 PREDICT_KNN = f"{_TEST_ROW}, prediction FROM {sql.knn_predictions(TRAIN, TEST, [200])}"

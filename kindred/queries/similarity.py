@@ -43,6 +43,11 @@ def similarity_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.similarity_storage(training_set(spark, data_dir).item_sets)
 
 
+def log_overlap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact overlap figures and similarity storage of the full log, where a third of all users rate each hit."""
+    return pairs.overlap_stats(TrainingSet(rating_log(spark, data_dir)).item_sets)
+
+
 def similarity_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many similarities a dense model would compute: for all users, and for the test users only."""
     training, test = held_out(spark, data_dir)
@@ -64,6 +69,12 @@ def nearest_neighbors_with_self(spark: SparkSession, data_dir: str) -> DataFrame
     return neighbors.nearest_neighbors_with_self(training_set(spark, data_dir).vectors, k=943)
 
 
+def log_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's 30 best positive cosines in the full log, with its hits and guest, through the pruned index."""
+    weights = TrainingSet(rating_log(spark, data_dir)).vectors.weights
+    return neighbors.pruned_neighbors(weights, weights, k=30)
+
+
 def jaccard_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's 30 nearest users by which items they rated, whatever the ratings were."""
     return neighbors.nearest_neighbors(training_set(spark, data_dir).item_sets, k=30, metric="jaccard")

@@ -25,6 +25,11 @@ OVERLAP_STATS = f"""
 SIMILARITY_STORAGE = f"""
     SELECT count(*) AS overlapping_pairs, 8 * count(*) AS storage_bytes FROM {_PAIRS} WHERE overlap > 0"""
 
+LOG_OVERLAP_STATS = f"""
+    SELECT min(overlap) AS overlap_min, max(overlap) AS overlap_max, avg(overlap) AS overlap_avg,
+        stddev_pop(overlap) AS overlap_stddev, 8 * count(*) FILTER (overlap > 0) AS storage_bytes
+    FROM {sql.all_pairs(LOG, LOG)}"""
+
 SIMILARITY_PAIR_COUNTS = f"""
     SELECT n * n AS all_pairs, n * (SELECT count(DISTINCT user_id) FROM {TEST}) AS target_pairs
     FROM (SELECT count(DISTINCT user_id) AS n FROM {TRAIN})"""
@@ -37,6 +42,8 @@ NEAREST_NEIGHBORS = f"SELECT * FROM {sql.places(TRAIN)} WHERE rank <= 200"
 
 NEAREST_NEIGHBORS_WITH_SELF = f"SELECT * FROM {sql.places(TRAIN, with_self=True)} WHERE rank <= 943"
 
+LOG_NEIGHBORS = f"SELECT * FROM {sql.places(LOG)} WHERE rank <= 30 AND similarity > 0"
+
 JACCARD_NEIGHBORS = f"SELECT * FROM {sql.places(TRAIN, 'jaccard')} WHERE rank <= 30"
 
 NEW_USER_NEIGHBORS = f"""

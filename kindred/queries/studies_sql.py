@@ -80,6 +80,8 @@ RECOMMEND_KNN = f"""
     {_WITH_SHEETS}, scored AS {sql.knn_predictions("known", "candidates", [30, 300], with_self=True)}
     SELECT * FROM {sql.top_five("scored", keys="user_id, k")}"""
 
+RECOMMEND_FROM_INDEX = RECOMMEND_KNN
+
 RECOMMENDATION_AGREEMENT = f"""
     WITH lists AS ({RECOMMEND_KNN})
     SELECT user_id, count(DISTINCT few.item_id) AS n_items,
