@@ -1,8 +1,9 @@
 """An inverted index for BM25 whose lists are sorted by impact, what one posting adds to a score.
 
-All arithmetic is in integers, so a score does not depend on the order of its sum. Every list is cut into
-tiers, each four times as deep as the one before, and a tier of all lists is one folder. The cuts come from a
-histogram per term. So no list is ever brought together in one task, however common its term.
+All arithmetic is in integers, so a score does not depend on the order of its sum. A task turns a few megabytes
+of text into one sorted run of postings per term. Every list is then cut into tiers, each four times as deep as
+the one before, and a tier of all lists is one folder. The cuts come from a histogram per term. So no list is
+ever brought together in one task, however common its term.
 """
 
 from collections.abc import Iterator
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 from kindred.llm.arrays import as_binary, from_binary, slices, split_words
 from kindred.llm.documents import texts, use_small_batches
 from kindred.plans.joins import skew_join, stored_side
-from kindred.plans.scratch import measured, scratch_scope
+from kindred.plans.scratch import materialize, scratch_scope
 
 # Terms are runs of ASCII letters and digits and of all that is not ASCII. Other bytes become spaces.
-TERM_BYTES = np.array([ord(chr(byte).lower()) if chr(byte).isalnum() else 32 for byte in range(128)], np.uint8)
+SPACE = ord(" ")
+TERM_BYTES = np.array([ord(chr(byte).lower()) if chr(byte).isalnum() else SPACE for byte in range(128)], np.uint8)
 TERM_BYTES = np.append(TERM_BYTES, np.arange(128, 256, dtype=np.uint8))
 
 # No impact is higher, and tiers are cut between bins of this width.
@@ -27,8 +29,34 @@ FULL_IMPACT, IMPACT_BIN = 1_000_000, 4096
 
 DEEPENING = 4
 
+# The runs of about this much text are sorted at a time.
+RUN_BYTES = 6_000_000
+
 TERM_SCHEMA = "term string, term_id long, idf long, ceilings array<long>"
-POSTING_SCHEMA = "term_id long, doc long, doc_id long, impact long, tier int"
+RUN_FIELDS = {"doc": "array<long>", "doc_id": "array<long>", "impact": "array<int>"}
+RUN_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RUN_FIELDS.items())
+
+
+@dataclass(frozen=True)
+class CorpusSize:
+    """The documents that have a term, and all their terms with repeats."""
+
+    n_docs: int
+    n_terms: int
+
+    @classmethod
+    def of(cls, docs: DataFrame) -> "CorpusSize":
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches):
+                content, bounds = from_binary(batch["text"], np.uint8)
+                is_letter = TERM_BYTES.take(content) != SPACE
+                follows_gap = np.append(True, ~is_letter)
+                follows_gap[bounds] = True
+                n_terms = np.diff(np.searchsorted(np.flatnonzero(is_letter & follows_gap[:-1]), bounds))
+                yield pa.record_batch({"n_docs": [np.count_nonzero(n_terms)], "n_terms": [n_terms.sum()]})
+
+        counts = texts(docs).select("text").mapInArrow(count, "n_docs long, n_terms long")
+        return cls(*counts.selectExpr("nvl(sum(n_docs), 0)", "nvl(sum(n_terms), 0)").first())
 
 
 @dataclass(frozen=True)
@@ -44,10 +72,10 @@ class Bm25:
         if self.k1_tenths < 0 or not 0 <= self.b_percent <= 100 or self.first_depth < 1:
             raise ValueError("k1 is not negative, b is from 0 to 100 percent, and the first tier is not empty")
 
-    def impact(self, n_docs: int, all_terms: int) -> str:
-        """SQL for the impact of a term that occurs `tf` times among the `n_terms` of a document."""
-        norm = f"({100 - self.b_percent} + ({self.b_percent * n_docs}L * n_terms) DIV {max(all_terms, 1)}L)"
-        return f"({1000 * FULL_IMPACT}L * tf) DIV (1000 * tf + {self.k1_tenths} * {norm})"
+    def damping(self, n_terms: np.ndarray, corpus: CorpusSize) -> np.ndarray:
+        """How strongly the length of each document lowers its impacts. The product may exceed 64 bits."""
+        relative = self.b_percent * corpus.n_docs * n_terms.astype(object) // max(corpus.n_terms, 1)
+        return self.k1_tenths * (100 - self.b_percent + relative.astype(np.int64))
 
     def depths(self, n_docs: int) -> list[int]:
         """How many postings of a list the tiers hold at most, from the first up to each."""
@@ -61,7 +89,8 @@ class Bm25:
 class LexicalIndex:
     """Two stored tables. `ceilings[t]` of a term is the highest impact in its tiers from `t` on, or 0.
 
-    `doc` tells the documents apart also where their ids are null or repeated.
+    A posting has `term_id`, `doc`, `doc_id`, `impact` and `tier`. `doc` tells the documents apart also where
+    their ids are null or repeated.
     """
 
     terms: DataFrame
@@ -72,63 +101,115 @@ class LexicalIndex:
         cls, docs: DataFrame, folder: str, bm25: Bm25 = Bm25(), vocabulary: DataFrame | None = None
     ) -> "LexicalIndex":
         """Index every row of `docs` into a new `folder`: by all terms, or by each `term` of a vocabulary."""
+        use_small_batches(docs.sparkSession)
         with scratch_scope(docs.sparkSession):
-            counts = term_counts(texts(docs, F.monotonically_increasing_id().alias("doc")))
+            corpus = CorpusSize.of(docs)
+            runs = _sorted_runs(docs, bm25, corpus)
             if vocabulary is not None:
-                wanted = vocabulary.selectExpr("explode(array(term, '')) AS term").distinct()
-                counts = skew_join(counts, stored_side(wanted, "octet_length(term)"), "term", "left_semi")
-            totals = "count_if(term = '') AS n_docs", "nvl(sum(if(term = '', n_terms, 0)), 0) AS all_terms"
-            counts, corpus = measured(counts, *totals)
-
-            postings = counts.where("term != ''").withColumn("impact", F.expr(bm25.impact(**corpus)))
-            terms = _terms(postings, corpus["n_docs"], bm25.depths(corpus["n_docs"]))
-            terms = stored_side(terms, "octet_length(term) + 8 * size(ceilings)")
-            tier = "size(filter(ceilings, ceiling -> impact <= ceiling)) - 1 AS tier"
-            tiered = skew_join(postings, terms, "term").selectExpr("term_id", "doc", "doc_id", "impact", tier)
-            ordered = tiered.sortWithinPartitions("tier", "term_id", F.desc("impact"))
-            ordered.write.partitionBy("tier").parquet(f"{folder}/postings")
+                wanted = stored_side(vocabulary.select("term").distinct(), "octet_length(term)")
+                runs = skew_join(runs, wanted, "term", "left_semi")
+            runs = materialize(runs)
+            terms = stored_side(_terms(runs, bm25, corpus), "octet_length(term) + 8 * size(ceilings)")
+            tiered = _cut_into_tiers(skew_join(runs, terms, "term")).sortWithinPartitions("tier", "term_id")
+            tiered.write.partitionBy("tier").parquet(f"{folder}/postings")
             terms.write.parquet(f"{folder}/terms")
         return cls.load(docs.sparkSession, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LexicalIndex":
         terms = spark.read.schema(TERM_SCHEMA).parquet(f"{folder}/terms")
-        return cls(terms, spark.read.schema(POSTING_SCHEMA).parquet(f"{folder}/postings"))
+        runs = spark.read.schema(f"term_id long, {RUN_SCHEMA}, tier int").parquet(f"{folder}/postings")
+        return cls(terms, runs.selectExpr("term_id", f"inline(arrays_zip({', '.join(RUN_FIELDS)}))", "tier"))
 
 
 def term_counts(rows: DataFrame) -> DataFrame:
-    """Replace a `text` that is not null by each of its distinct terms, with A to Z in lower case.
-
-    A `term` occurs `tf` times among the text's `n_terms`. A text with any also gets a row for the empty term.
-    """
+    """Replace a `text` that is not null by each distinct `term`, with A to Z in lower case, that occurs `tf` times."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            content, ends = from_binary(batch["text"], np.uint8)
-            words, offsets = split_words(as_binary(TERM_BYTES.take(content), ends).view(pa.string()))
-            terms, n_terms = pa.concat_arrays([pa.array([""]), words.dictionary]), np.diff(offsets)
-            firsts = np.arange(len(n_terms)) * len(terms)
-            keys = np.append(np.repeat(firsts + 1, n_terms) + words.indices.to_numpy(), firsts[n_terms > 0])
-            keys, tf = np.unique(keys, return_counts=True)
-            row, term = np.divmod(keys, len(terms))
+            terms, term, row, tf = _occurrences(batch["text"])
             others = batch.drop_columns("text").take(row)
-            columns = [*others.columns, terms.take(term), pa.array(tf), pa.array(n_terms[row])]
-            yield pa.record_batch(columns, [*others.column_names, "term", "tf", "n_terms"])
+            yield others.append_column("term", terms.take(term)).append_column("tf", pa.array(tf))
 
     use_small_batches(rows.sparkSession)
-    return rows.mapInArrow(count, f"{rows.drop('text').schema.toDDL()}, term string, tf long, n_terms long")
-
-
-def _terms(postings: DataFrame, n_docs: int, depths: list[int]) -> DataFrame:
-    bins = postings.groupBy("term", F.expr(f"impact DIV {IMPACT_BIN}")).agg(
-        F.expr("count(*) AS n"), F.expr("max(impact) AS highest")
+    return rows.mapInArrow(count, f"{rows.drop('text').schema.toDDL()}, term string, tf long")
+
+
+def _occurrences(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct terms, and term by term: its number, each row that has it, and how often."""
+    content, bounds = from_binary(texts, np.uint8)
+    words, offsets = split_words(as_binary(TERM_BYTES.take(content), bounds).view(pa.string()))
+    rows = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    keys, tf = np.unique(words.indices.to_numpy().astype(np.int64) * len(texts) + rows, return_counts=True)
+    return words.dictionary, *np.divmod(keys, len(texts)), tf
+
+
+def _sorted_runs(docs: DataFrame, bm25: Bm25, corpus: CorpusSize) -> DataFrame:
+    """Parts of each `term`'s list, by falling impact. Each of their `bins` has `n` postings and their `highest`."""
+
+    def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _gathered(slices(batches)):
+            terms, term, row, tf = _occurrences(batch["text"])
+            damping = bm25.damping(np.bincount(row, tf, len(batch)).astype(np.int64), corpus)
+            impact = 1000 * FULL_IMPACT * tf // (1000 * tf + damping[row])
+            order = np.argsort(term * (FULL_IMPACT + 1) - impact)
+            row, impact = row[order], impact[order].astype(np.int32)
+
+            runs, bins = _bounds(term), _bounds(term * FULL_IMPACT + impact // IMPACT_BIN)
+            fields = {"doc": batch["doc"].take(row), "doc_id": batch["doc_id"].take(row), "impact": pa.array(impact)}
+            histogram = pa.StructArray.from_arrays([np.diff(bins), impact[bins[:-1]]], ["n", "highest"])
+            yield pa.record_batch(
+                {
+                    "term": terms.take(term[runs[:-1]]),
+                    **{name: pa.ListArray.from_arrays(runs, values) for name, values in fields.items()},
+                    "bins": pa.ListArray.from_arrays(np.searchsorted(bins, runs), histogram),
+                }
+            )
+
+    numbered = texts(docs, F.monotonically_increasing_id().alias("doc"))
+    return numbered.mapInArrow(invert, f"term string, {RUN_SCHEMA}, bins array<struct<n int, highest int>>")
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `RUN_BYTES`."""
+    waiting, n_bytes = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= RUN_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting, n_bytes = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _bounds(keys: np.ndarray) -> np.ndarray:
+    """Where each stretch of equal keys starts, and where the last one ends. No key is negative."""
+    return np.flatnonzero(np.diff(keys, prepend=-1, append=-2)).astype(np.int32)
+
+
+def _terms(runs: DataFrame, bm25: Bm25, corpus: CorpusSize) -> DataFrame:
+    bins = (
+        runs.selectExpr("term", "inline(bins)")
+        .groupBy("term", F.expr(f"highest DIV {IMPACT_BIN}"))
+        .agg(F.expr("sum(n) AS n"), F.expr("CAST(max(highest) AS BIGINT) AS highest"))
     )
     # A bin lies in the first tier that is deep enough for all of it.
-    ceilings = ", ".join(f"max(if(depth > {above}, highest, 0L))" for above in [0, *depths[:-1]])
-    idf = f"floor(1000 * ln({2 * n_docs + 2}D / (2 * sum(n) + 1))) AS idf"
+    ceilings = ", ".join(f"max(if(depth > {above}, highest, 0L))" for above in [0, *bm25.depths(corpus.n_docs)[:-1]])
+    idf = f"floor(1000 * ln({2 * corpus.n_docs + 2}D / (2 * sum(n) + 1))) AS idf"
     return (
         bins.selectExpr("*", "sum(n) OVER (PARTITION BY term ORDER BY highest DESC) AS depth")
         .groupBy("term")
         .agg(F.expr(idf), F.expr(f"array({ceilings}) AS ceilings"))
         .select("term", F.monotonically_increasing_id().alias("term_id"), "idf", "ceilings")
     )
+
+
+def _cut_into_tiers(runs: DataFrame) -> DataFrame:
+    """The piece that each run has in each `tier`, given the `ceilings` of its term."""
+    n_above = "aggregate(bins, 0, (n, bin) -> n + if(bin.highest > ceiling, bin.n, 0))"
+    cuts = f"array_append(transform(ceilings, ceiling -> {n_above}), size(impact)) AS cuts"
+    fields = ", ".join(f"slice({name}, cuts[tier] + 1, cuts[tier + 1] - cuts[tier]) AS {name}" for name in RUN_FIELDS)
+    filled = "filter(sequence(0, size(cuts) - 2), tier -> cuts[tier + 1] > cuts[tier])"
+    pieces = f"inline(transform({filled}, tier -> struct({fields}, tier AS tier)))"
+    return runs.selectExpr("term_id", *RUN_FIELDS, cuts).selectExpr("term_id", pieces)

@@ -121,4 +121,4 @@ def _first_places(candidates: DataFrame, k: int) -> DataFrame:
 
 def _query_terms(queries: DataFrame) -> DataFrame:
     distinct = queries.select("item_id", text_column()).where("item_id IS NOT NULL").distinct()
-    return term_counts(distinct).where("term != ''")
+    return term_counts(distinct)
