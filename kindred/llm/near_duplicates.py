@@ -7,20 +7,21 @@
 3. Each list is led by its most typical member, and the lists of one leader make a circle. Tasks compare
    small parts of a circle: overlaps from the lists, then the estimate from the sketch of the union,
    then the exact Jaccard index. The leader is in every part, which joins a crowd in linear time.
-4. Where a large circle is still in several components, the pairs between those are compared in bounded
-   tiles. No list is cut short.
+4. Where a large circle is still in several components, parities of a few bytes rule out nearly all pairs
+   between those. Only the nodes that are left are compared by their texts, in bounded tiles. No list is cut short.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from kindred.llm.arrays import offsets_of, slices
 from kindred.llm.documents import kept_rows, row_key, texts, use_small_batches
+from kindred.llm.parities import parity, possible_groups
 from kindred.llm.sketches import Comparison, Resemblance, shingle_sets
 from kindred.plans.components import connected_components
 from kindred.plans.joins import broadcast_if_few, skew_join
@@ -32,6 +33,9 @@ PART_NODES = 48
 # One side of a tile holds about this many shingles, with each node counting as this many more.
 BLOCK_SHINGLES, NODE_SHINGLES = 600_000, 300
 
+# A side that has only parities stands for this many blocks.
+PARITY_BLOCKS = 8
+
 # Why two nodes need no comparison, if it holds for both: they are in the main component of their circle,
 # or have so many shingles of their own that only a node with fewer can be near them.
 SETTLED, ALOOF = 1, 2
@@ -131,7 +135,11 @@ def _link_circles(circles: DataFrame, candidates: DataFrame, resemblance: Resemb
     unsettled = materialize(_split_circles(crowds.selectExpr("leader", "node", "nvl(label, node) AS label")))
     if unsettled.isEmpty():
         return labels
-    merged = _link_tiles(_open_tiles(unsettled, candidates, resemblance), candidates, resemblance)
+    outlines = materialize(_outlines(candidates.join(unsettled, "node", "left_semi"), resemblance))
+    narrowed = materialize(_narrowed_circles(_open_tiles(unsettled, outlines, PARITY_BLOCKS), outlines, resemblance))
+    if narrowed.isEmpty():
+        return labels
+    merged = _link_tiles(_open_tiles(_split_circles(narrowed), outlines), candidates, resemblance)
     relabelled = skew_join(labels, merged.selectExpr("node AS label", "label AS merged"), "label", "left")
     return relabelled.selectExpr("node", "nvl(merged, label) AS label").union(merged.join(labels, "node", "left_anti"))
 
@@ -144,18 +152,31 @@ def _split_circles(members: DataFrame) -> DataFrame:
     return split.selectExpr("leader", "node", "label", "label = main AS is_main")
 
 
-def _open_tiles(members: DataFrame, candidates: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Each member's `block`, once for every block of the circle that it has to be held `against`."""
+def _outlines(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Of those `nodes` that share enough with the others to be near one: `n_shingles`, `is_aloof` and `parity`."""
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = shingle_sets(batch["text"], resemblance.shingle_words)
+            yield pa.record_batch({"node": batch["node"], "parity": list(map(parity, sets))})
+
     # Near sets differ in at most this share of their summed sizes, and all shingles of their own differ.
     top, bottom = resemblance.ratio
-    is_aloof = f"n_own * {bottom + top} > n_shingles * {bottom - top}"
-    counts = _own_shingles(candidates.join(members, "node", "left_semi"), resemblance)
-    kind = f"if(is_main, {SETTLED}, 0) + if({is_aloof}, {ALOOF}, 0) AS kind"
-    linkable = counts.where(f"(n_shingles - n_own) * {bottom} >= n_shingles * {top}")
-    members = materialize(members.join(linkable, "node").selectExpr("*", kind))
+    return (
+        _own_shingles(nodes, resemblance)
+        .where(f"(n_shingles - n_own) * {bottom} >= n_shingles * {top}")
+        .selectExpr("node", "n_shingles", f"n_own * {bottom + top} > n_shingles * {bottom - top} AS is_aloof")
+        .join(nodes.mapInArrow(outline, "node long, parity binary"), "node")
+    )
+
+
+def _open_tiles(members: DataFrame, outlines: DataFrame, blocks_per_side: int = 1) -> DataFrame:
+    """Each member's `block`, once for every block of the circle that it has to be held `against`."""
+    kind = f"if(is_main, {SETTLED}, 0) + if(is_aloof, {ALOOF}, 0) AS kind"
+    members = materialize(members.join(outlines.drop("parity"), "node").selectExpr("*", kind))
     kinds = (
         members.groupBy("leader", "kind")
-        .agg(F.expr(f"ceil(sum(n_shingles + {NODE_SHINGLES}) / {BLOCK_SHINGLES}) AS n_blocks"))
+        .agg(F.expr(f"ceil(sum(n_shingles + {NODE_SHINGLES}) / {blocks_per_side * BLOCK_SHINGLES}) AS n_blocks"))
         .groupBy("leader")
         .agg(F.expr("map_from_entries(collect_list(struct(kind, n_blocks))) AS kinds"))
     )
@@ -185,6 +206,21 @@ def _own_shingles(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
     return nodes.join(own, "node", "left").selectExpr("node", "n_shingles", "nvl(count, 0) AS n_own")
 
 
+def _narrowed_circles(members: DataFrame, outlines: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """New circles of the members whom parities cannot tell apart from someone that they are held `against`."""
+
+    def narrow(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("n_shingles", "ascending"), ("node", "ascending")])
+        nodes, labels, sizes = (tile[name].to_numpy() for name in ("node", "label", "n_shingles"))
+        sides = nodes if tile["low"][0] == tile["high"][0] else tile["block"].to_numpy()
+        groups = possible_groups(tile["parity"].to_pylist(), sizes, labels, sides, resemblance)
+        circles = pa.table({"leader": nodes[groups], "node": nodes, "label": labels})
+        return circles.filter(np.bincount(groups)[groups] > 1)
+
+    tiles = _in_tiles(members, outlines.select("node", "n_shingles", "parity"))
+    return tiles.applyInArrow(narrow, "leader long, node long, label long").distinct()
+
+
 def _link_tiles(members: DataFrame, candidates: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Compare each `block` with those that it is held `against`, and give linked labels a common new `label`."""
 
@@ -197,7 +233,11 @@ def _link_tiles(members: DataFrame, candidates: DataFrame, resemblance: Resembla
         links = Comparison(sets, resemblance).links(labels, leader_first[is_asker[leader_first]], is_open)
         return pa.table(list(np.array(list(links), np.int64).reshape(-1, 2).T), names=["one", "other"])
 
-    tiles = members.selectExpr("* EXCEPT (against)", "least(block, against) AS low", "greatest(block, against) AS high")
-    tiles = skew_join(tiles, candidates.select("node", "text"), "node")
-    links = tiles.groupBy("leader", "low", "high").applyInArrow(compare, "one long, other long")
+    links = _in_tiles(members, candidates.select("node", "text")).applyInArrow(compare, "one long, other long")
     return connected_components(links).withColumnRenamed("component", "label")
+
+
+def _in_tiles(members: DataFrame, contents: DataFrame) -> GroupedData:
+    """One group for every `low` and `high` block of a circle that meet, with the `contents` of their nodes."""
+    tiles = members.selectExpr("* EXCEPT (against)", "least(block, against) AS low", "greatest(block, against) AS high")
+    return skew_join(tiles, contents, "node").groupBy("leader", "low", "high")

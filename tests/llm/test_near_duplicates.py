@@ -10,6 +10,7 @@ import pytest
 from kindred.llm import near_duplicates as operator
 from kindred.llm import queries, queries_sql
 from kindred.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from kindred.llm.parities import parity, possible_groups
 from kindred.llm.sketches import Comparison, Resemblance, shingle_sets
 from tests.compare import assert_rows, assert_same_table
 from tests.llm.samples import ODD_TEXTS, documents, edited, odd_rows, prose, sql_result
@@ -41,6 +42,28 @@ def numbered(start: int, end: int) -> str:
     return " ".join(f"w{number}" for number in range(start, end))
 
 
+def filled_forms(n_forms: int) -> tuple[np.ndarray, list[tuple]]:
+    """One form of 300 words with 20 slots of 10 choices. Every tenth text keeps some slots of the one before."""
+    draw = np.random.default_rng(0)
+    choices = draw.integers(10, size=(n_forms, 20))
+    choices[1::10] = np.where(draw.random(choices[1::10].shape) < 0.55, choices[::10], choices[1::10])
+    texts = ([f"s{at}c{own[at // 15]}" if at % 15 == 7 else f"w{at}" for at in range(300)] for own in choices.tolist())
+    return choices, [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)]
+
+
+@pytest.fixture
+def shipped(monkeypatch):
+    """How many texts each round of exact comparisons is sent."""
+    counts, link = [], operator._link_tiles
+
+    def counted(members, *arguments):
+        counts.append(members.count())
+        return link(members, *arguments)
+
+    monkeypatch.setattr(operator, "_link_tiles", counted)
+    return counts
+
+
 @pytest.mark.parametrize("size", [1, 3, 5])
 def test_hashed_sets_have_the_sizes_of_the_true_ones(size):
     texts = [text or "" for text in ODD_TEXTS] + ["a b a b a b A B", "a b c d e f g"]
@@ -56,6 +79,15 @@ def test_sketches_lose_no_pair_that_lies_right_on_the_threshold():
         assert list(comparison.links(np.array([7, 9]), np.arange(2), np.ones(2, bool))) == [(7, 9)]
 
 
+def test_parities_lose_no_pair_on_the_threshold_and_part_those_well_below():
+    draw = np.random.default_rng(0)
+    for n_own, n_theirs, n_common in [(3, 3, 34), (0, 45, 255), (30, 30, 340), (0, 720, 4080), (90, 90, 300)] * 50:
+        hashes = draw.integers(-(2**63), 2**63, n_own + n_common + n_theirs)
+        sets, apart = [hashes[: n_own + n_common], hashes[n_own:]], np.arange(2)
+        groups = possible_groups(list(map(parity, sets)), np.array(list(map(len, sets))), apart, apart, THREE_WORDS)
+        assert (groups[0] == groups[1]) == (100 * n_common >= 85 * len(hashes))
+
+
 def test_odd_rows_chains_and_the_exact_threshold(spark):
     rows = odd_rows() + [(50, None), (51, ""), (52, "ONE"), (53, " one\ntwo "), (55, "ÜNÏ"), (56, "ünï")]
     rows += [(60, numbered(0, 22)), (61, numbered(0, 19)), (62, numbered(100, 202)), (63, numbered(100, 186))]
@@ -80,14 +112,7 @@ def test_crowds_near_the_threshold_lose_no_link(spark, monkeypatch):
     assert_rows(near_duplicates(documents(spark, rows), THREE_WORDS), expected)
 
 
-def test_neither_a_crowd_nor_a_common_template_is_compared_pair_by_pair(spark, monkeypatch):
-    shipped, link = [], operator._link_tiles
-
-    def counted(members, *arguments):
-        shipped.append(members.count())
-        return link(members, *arguments)
-
-    monkeypatch.setattr(operator, "_link_tiles", counted)
+def test_neither_a_crowd_nor_a_common_template_is_compared_pair_by_pair(spark, shipped):
     crowd = [(seed, edited(prose(0, 150), seed, 1)) for seed in range(1500)]
     templated = [(seed, f"{prose(1, 120)} {numbered(30 * seed, 30 * seed + 16)}") for seed in range(1500, 3000)]
     kept = near_duplicates(documents(spark, crowd + templated), THREE_WORDS).where("kept").select("doc_id")
@@ -95,6 +120,16 @@ def test_neither_a_crowd_nor_a_common_template_is_compared_pair_by_pair(spark, m
     assert shipped[0] < 10 * 3000 and sum(shipped[1:]) == 0
 
 
+def test_of_filled_in_forms_only_the_few_near_ones_are_compared_by_their_texts(spark, shipped):
+    choices, rows = filled_forms(2000)
+    # A slot is in three of the 298 shingles, so near copies differ in at most eight slots.
+    firsts = ((choices[:, None] != choices).sum(axis=2) <= 8).argmax(axis=1).tolist()
+    expected = [(doc_id, 298, first, doc_id == first) for doc_id, first in enumerate(firsts)]
+    assert 50 < sum(not row[3] for row in expected) < 200
+    assert_rows(near_duplicates(documents(spark, rows), THREE_WORDS), expected)
+    assert shipped[0] < 28 * 2000 and 0 < shipped[1] < 2000 / 4
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     page = prose(0, 300)
     rows = [(5, edited(page, 1, 2)), (3, page), (3, page), (9, page), (8, None)]
