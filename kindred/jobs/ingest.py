@@ -13,7 +13,7 @@ from kindred.operators.ratings import rating_matrix
 from kindred.operators.sheets import SheetSplit, item_titles, sheet_readiness, split_rated_unrated
 from kindred.plans.concurrency import together
 from kindred.plans.joins import skew_join
-from kindred.plans.scratch import materialize
+from kindred.plans.scratch import materialize, measured
 from kindred.sources.deliveries import Delivery, RefusedInputError, Strictness, check_row_count, numbered_lines
 from kindred.sources.ratings import parse_ratings
 from kindred.sources.sheets import parse_sheets
@@ -39,17 +39,17 @@ def quarantine_rating_lines(parsed: DataFrame, folder: str) -> DataFrame:
 
 def load_ratings(delivery: Delivery, folder: str, scale: Scale = FIVE_STARS, within_shape: bool = False) -> DataFrame:
     """The good ratings of a delivery. The text is parsed once, and the other lines are quarantined."""
-    parsed = materialize(parse_ratings(delivery, scale, within_shape))
-    quarantine_rating_lines(parsed, folder)
-    _enforce_strictness(delivery, parsed)
+    parsed, suspect = _stored_lines(parse_ratings(delivery, scale, within_shape))
+    quarantine_rating_lines(suspect, folder)
+    _enforce_strictness(delivery, suspect)
     return accepted_lines(parsed)
 
 
 def load_sheets(delivery: Delivery, folder: str, scale: Scale = FIVE_STARS) -> DataFrame:
     """The good entries of a delivery of personal sheets. The other lines are quarantined."""
-    parsed = materialize(parse_sheets(delivery, scale))
-    publish(rejected_lines(parsed), f"{folder}/quarantine/sheet_lines", ["reason"])
-    _enforce_strictness(delivery, parsed)
+    parsed, suspect = _stored_lines(parse_sheets(delivery, scale))
+    publish(rejected_lines(suspect), f"{folder}/quarantine/sheet_lines", ["reason"])
+    _enforce_strictness(delivery, suspect)
     return accepted_lines(parsed).withColumnRenamed("file_id", "sheet_id")
 
 
@@ -118,6 +118,12 @@ def split_sheets(sheets: DataFrame, folder: str, scale: Scale = FIVE_STARS) -> D
     return sheet_readiness(SheetSplit(*stored))
 
 
+def _stored_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored lines, and those to search for faults: none, if the write has not come across any."""
+    stored, found = measured(parsed, "count(reason) AS n_bad")
+    return stored, stored if found["n_bad"] else stored.limit(0)
+
+
 def _enforce_strictness(delivery: Delivery, parsed: DataFrame) -> None:
     if delivery.strictness == Strictness.NOTHING:
         return
