@@ -3,6 +3,7 @@
 Items are ordered from the rarest. Two users need only meet on the first item that they share: whatever else
 they share is more popular, and adds at most the product of the norms that they have left there. That is the
 bound of L2AP (Anastasiu and Karypis, 2014). It needs no notion of a hit, and prunes most where lists are longest.
+Weights of opposite signs only lower a cosine, so here an item counts as shared only where the signs agree.
 
 Where the first item has a long list, they meet on the much shorter list of their first two common items
 instead. The long list then only serves those who share nothing else, and for them it is sorted by weight.
@@ -53,12 +54,11 @@ class NormIndex:
         """Index stored entries with `weight` and `n_items`. It serves any search, and is fastest up to `k` places."""
         audiences = materialize(entries.where("weight != 0").groupBy("item_id").agg(F.expr("count(*) AS n_raters")))
         plain = postings_of(ranked_entries(entries, audiences))
-        graded = plain.selectExpr(
-            "*",
-            "CAST(signum(weight) AS INT) AS sign",
-            "CAST(signum(second) AS INT) AS second_sign",
-            "sqrt(weight * weight + second * second) AS strength",
-        ).selectExpr("*", f"CAST(rint(strength * {GRADES}) AS INT) AS grade")
+        graded = (
+            with_signs(plain)
+            .selectExpr("*", "sqrt(weight * weight + second * second) AS strength")
+            .selectExpr("*", f"CAST(rint(strength * {GRADES}) AS INT) AS grade")
+        )
 
         depth = max(2 * k + 2, Limits.of(entries.sparkSession).long_raters // 4)
         heads = top_n(graded.select(*SIGNED_LIST, "grade", "user_id"), SIGNED_LIST, [F.desc("grade"), "user_id"], depth)
@@ -110,6 +110,11 @@ def postings_of(ranked: DataFrame, *user_fields: str) -> DataFrame:
     return singles.union(couples.withColumn("is_paired", F.lit(False)).select(singles.columns))
 
 
+def with_signs(postings: DataFrame) -> DataFrame:
+    """Add the columns that tell on which `SIGNED_LIST` each posting stands."""
+    return postings.selectExpr("*", "int(signum(weight)) AS sign", "int(signum(second)) AS second_sign")
+
+
 def _cells(placed: DataFrame) -> DataFrame:
     """Per cell: the `strongest` weights, the `longest_rest`, the `top_grade` and the `first_id` that has it."""
     cell = [*SIGNED_LIST, "cell", "is_paired"]

@@ -15,7 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.functions.rounding import SCORE_DECIMALS
-from kindred.operators.similarity.norm_index import GRADES, LIST, MARKS, NormIndex, postings_of, ranked_entries
+from kindred.operators.similarity.norm_index import (
+    GRADES,
+    LIST,
+    MARKS,
+    SIGNED_LIST,
+    NormIndex,
+    postings_of,
+    ranked_entries,
+    with_signs,
+)
 from kindred.operators.similarity.tiles import Limits, Search, pair_similarity
 from kindred.plans.joins import narrowed, skew_join, spread_join, union_all
 from kindred.plans.ranking import top_n
@@ -47,14 +56,14 @@ class NormSearch:
         self.without, self.are_few = without, are_few
         self.ranked = ranked_entries(entries, self._needed(index.audiences, entries, ["item_id"]))
         own_items = self.ranked.selectExpr("item_id", "item_id AS second_id")
-        self.heads = self._allowed(self._needed(index.postings.where("cell = 0"), own_items, LIST))
+        self.heads = with_signs(self._allowed(self._needed(index.postings.where("cell = 0"), own_items, LIST)))
         self.cells = self._needed(index.cells, own_items, LIST)
 
     def neighbors(self) -> DataFrame:
         """`user_id`, `neighbor_id`, `similarity`, `overlap` and `rank`."""
         last = self._best_of(self._seeds()).where(f"rank = {self.search.k}")
         visitors = self._visitors(last.selectExpr("user_id", "similarity AS floor", "neighbor_id AS last_id"), "rest")
-        candidates = [_promising(meet(visitors, self.heads, LIST))]
+        candidates = [_promising(meet(visitors, self.heads, SIGNED_LIST))]
         opened, found = measured(_cells_to_open(visitors, self.cells), "count(*) AS n")
         if found["n"]:
             candidates.append(_promising(self._in_cells(opened)))
@@ -68,14 +77,14 @@ class NormSearch:
         paces = top_n(singles, ["item_id", "is_for"], [F.abs("pace").desc()], n_seeds + 1).where(f"rank > {n_seeds}")
         paced = skew_join(self.ranked.selectExpr("*", side), paces, ["item_id", "is_for"])
         visitors = self._visitors(paced.groupBy("user_id").agg(F.expr("max(weight * pace) AS floor")), "0")
-        met = meet(visitors, self.heads, LIST).where(f"{ON_LIST} >= floor AND user_id != their_user_id")
+        met = meet(visitors, self.heads, SIGNED_LIST).where(f"{ON_LIST} >= floor AND user_id != their_user_id")
         scored = met.groupBy(*map(F.expr, CANDIDATE)).agg(F.expr(f"max({ON_LIST}) AS on_list"))
         return top_n(scored, ["user_id"], [F.desc("on_list"), "neighbor_id"], n_seeds).drop("on_list", "rank")
 
     def _visitors(self, floors: DataFrame, rest: str) -> DataFrame:
         """The users on those lists whose items, with the `rest`, can reach their floor. Without one, that is 0."""
         users = skew_join(self.ranked, materialize(floors), "user_id", "left").fillna(0.0, "floor")
-        postings = postings_of(users, *floors.columns[1:])
+        postings = with_signs(postings_of(users, *floors.columns[1:]))
         return postings.where(f"sqrt(weight * weight + second * second + {rest} * {rest}) > floor + {TO_TIE}")
 
     def _in_cells(self, opened: DataFrame) -> DataFrame:
@@ -133,11 +142,10 @@ def _promising(meetings: DataFrame) -> DataFrame:
 
 def _cells_to_open(visitors: DataFrame, cells: DataFrame) -> DataFrame:
     """A cell whose top grade can only tie with the floor is ruled out by its ids, however large that crowd."""
-    agreeing = "pow(greatest(weight * their_sign, 0), 2) + pow(greatest(second * their_second_sign, 0), 2)"
-    bound = f"if(is_paired AND their_is_paired, 0, rest * their_longest_rest) + sqrt({agreeing})"
+    bound = "if(is_paired AND their_is_paired, 0, rest * their_longest_rest) + sqrt(weight * weight + second * second)"
     at_top = f"{bound} * their_strongest > {_to_enter('their_first_id')}"
     below_top = f"{bound} * (their_top_grade - 0.5D) * {1 / GRADES} > greatest(floor + {TO_TIE}, 0)"
-    opened = meet(visitors, cells, LIST).where(f"{at_top} OR {below_top}")
+    opened = meet(visitors, cells, SIGNED_LIST).where(f"{at_top} OR {below_top}")
     return opened.selectExpr(*visitors.columns, "their_cell AS cell")
 
 
