@@ -30,6 +30,7 @@ def export_rating_files(
 
     The text lies in `lines`, by kind and file. `files` declares each file, and `users` and `items` hold the
     numberings. A rerun goes on from the finished tables, and refuses other ratings or another separator.
+    A log without usable ratings declares no file, and has no `lines`.
     """
     _check_separator(sep)
     spark, ratings = log.sparkSession, usable_ratings(log, scale)
@@ -43,7 +44,8 @@ def export_rating_files(
     )
     shape = ("count(*) AS n", "nvl(max(user_no), 0) AS max_user_id", "nvl(max(item_no), 0) AS max_item_id")
     rows, shape = measured(skew_join(skew_join(split, users, "user_id"), items, "item_id").drop(*PAIR), *shape)
-    n_files = 2 * max(1, ceil(shape.pop("n") / file_lines))
+    n_lines = shape.pop("n")
+    n_files = 2 * max(1, ceil(n_lines / file_lines))
     file_id = f"2 * pmod(xxhash64(user_no, item_no), {n_files // 2}) + int(file_kind = 'test') AS file_id"
     line = F.concat_ws(sep, "user_no", "item_no", "rating").alias("line_text")
     text = rows.select(line, "file_kind", F.expr(file_id))
@@ -51,7 +53,7 @@ def export_rating_files(
     declared = [F.lit(sep).alias("sep"), F.expr("count(*) AS expected_lines")]
     declared += [F.expr(f"{value}L AS {name}") for name, value in shape.items()]
     lines = Table(spark, f"{folder}/lines", partition_by=["file_kind", "file_id"], file_format="text")
-    lines = lines.create(lambda: text.repartitionById(n_files, F.col("file_id").cast("int")))
+    lines = lines.create(lambda: text.repartitionById(n_files, F.col("file_id").cast("int"))) if n_lines else text
     files = Table(spark, f"{folder}/files").create(lambda: text.groupBy("file_id", "file_kind").agg(*declared))
 
     parsed = accepted_lines(parse_ratings(Delivery(files, lines.drop("file_kind")), scale, within_shape=True))
