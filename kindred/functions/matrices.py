@@ -1,7 +1,10 @@
-"""SQL for small matrices, held as arrays of rows."""
+"""SQL for small matrices, held as arrays of rows or as one column per cell."""
 
 from collections.abc import Callable
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 
 def matrix(size: int, cell: Callable[[int, int], str]) -> str:
     """A square matrix from the SQL of its cells."""
@@ -27,3 +30,22 @@ def inverted(column: str) -> str:
             swept -> named_struct(
                 'inverse', transform(swept.cells, line -> transform(line, cell -> -cell)),
                 'log_determinant', swept.log_determinant))"""
+
+
+def solved(equations: DataFrame, size: int) -> DataFrame:
+    """Add the `solution` of each row's positive definite system, by Gaussian elimination in generated code.
+
+    `cell_<i>_<j>` is its upper triangle, with the right-hand side as column `size`. The cells are used up.
+    """
+    for pivot in range(size - 1):
+        equations = equations.withColumns(
+            {
+                f"cell_{i}_{j}": F.expr(f"cell_{i}_{j} - cell_{pivot}_{i} * cell_{pivot}_{j} / cell_{pivot}_{pivot}")
+                for i in range(pivot + 1, size)
+                for j in range(i, size + 1)
+            }
+        )
+    for i in reversed(range(size)):
+        known = "".join(f" - cell_{i}_{j} * cell_{j}_{size}" for j in range(i + 1, size))
+        equations = equations.withColumn(f"cell_{i}_{size}", F.expr(f"(cell_{i}_{size}{known}) / cell_{i}_{i}"))
+    return equations.withColumn("solution", F.array(*(f"cell_{i}_{size}" for i in range(size))))

@@ -1,17 +1,22 @@
 """A latent factor model: a bias and a short vector per user and item, instead of neighbour lists."""
 
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kindred.functions.matrices import inverted, matrix
 from kindred.functions.scale import FIVE_STARS, Scale
 from kindred.operators.learning.factor_search import appeal, best_unseen
+from kindred.operators.learning.residual_blocks import ResidualBlocks
 from kindred.operators.ratings import PAIR
 from kindred.operators.recommend import LIST_LENGTH, as_lists, titled_items
-from kindred.plans.joins import skew_join
-from kindred.plans.scratch import iterate, materialize
+from kindred.plans.joins import skew_join, union_all
+from kindred.plans.scratch import iterate, materialize, measured, stored_result
+
+# The vectors are stored after this many iterations, which is the most that a lost executor can undo.
+ITERATIONS_PER_JOB = 2
 
 
 @dataclass(frozen=True)
@@ -22,6 +27,8 @@ class FactorSettings:
     # A bias is shrunk as if there were this many more ratings without one.
     bias_damping: float = 3.0
     seed: int = 0
+    # A task holds about this many ratings at most. This changes the plan, and never the model.
+    block_ratings: int = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -43,26 +50,21 @@ class FactorModel:
     ) -> "FactorModel":
         """Fit damped biases, then vectors on what they leave, by alternating least squares.
 
-        A repeated pair counts once, at its mean. Normal equations are sums, which every task adds up for
-        its own ratings, so a hit or a guest account is spread like any other and the model does not
-        depend on the partitioning.
+        A repeated pair counts once, at its mean. The steps shuffle vectors and sums, and never the ratings;
+        see `ResidualBlocks`. The model does not depend on the partitioning.
         """
-        pairs = materialize(ratings.groupBy(PAIR).agg(F.expr("avg(rating) AS rating")))
-        mean = pairs.selectExpr("nvl(avg(rating), 0D)").first()[0]
+        pairs = ratings.groupBy(PAIR).agg(F.expr("avg(rating) AS rating"))
+        pairs, found = measured(pairs, "nvl(avg(rating), 0D) AS mean", "count(*) AS n_ratings")
+        mean = found["mean"]
         residuals = pairs.selectExpr(*PAIR, f"rating - {mean}D AS residual")
         item_biases, residuals = _take_out_bias(residuals, "item_id", settings)
         user_biases, residuals = _take_out_bias(residuals, "user_id", settings)
-        residuals = materialize(residuals)
-
-        draws = (f"xxhash64({settings.seed}, {axis}, item_id) / pow(2, 63)" for axis in range(settings.rank))
-        sides = iter([("user_id", "item_id"), ("item_id", "user_id")] * settings.iterations)
 
-        def alternate(vectors: DataFrame) -> DataFrame | None:
-            keys = next(sides, None)
-            return _best_vectors(residuals, vectors, *keys, settings) if keys else None
+        def learn() -> DataFrame:
+            return _alternate(ResidualBlocks.store(residuals, found["n_ratings"], settings.block_ratings), settings)
 
-        item_vectors = iterate(item_biases.selectExpr("item_id", f"array({', '.join(draws)}) AS vector"), alternate)
-        user_vectors = _best_vectors(residuals, item_vectors, "user_id", "item_id", settings)
+        vectors = stored_result(ratings.sparkSession, learn)
+        user_vectors, item_vectors = (vectors.select(key, "vector").dropna(subset=key) for key in PAIR)
         users = user_biases.join(user_vectors, "user_id").selectExpr(
             "user_id", "n AS n_items", f"{mean}D + bias AS user_base", "vector AS user_vector"
         )
@@ -106,28 +108,25 @@ class FactorModel:
 
 
 def _take_out_bias(residuals: DataFrame, key: str, settings: FactorSettings) -> tuple[DataFrame, DataFrame]:
-    """The `n` ratings and the `bias` of each id, and the residuals without it."""
+    """The `n` ratings and the `bias` of each id, and the residuals without it, with `n` as `<key>_ratings`."""
     bias = F.expr(f"sum(residual) / (count(*) + {settings.bias_damping}D) AS bias")
     biases = materialize(residuals.groupBy(key).agg(F.expr("count(*) AS n"), bias))
-    return biases, skew_join(residuals, biases, key).selectExpr(*PAIR, "residual - bias AS residual")
-
-
-def _best_vectors(
-    residuals: DataFrame, fixed: DataFrame, key: str, fixed_key: str, settings: FactorSettings
-) -> DataFrame:
-    """The ridge solution for each `key`, given the `fixed` vectors of the other side."""
-    axes = range(settings.rank)
-
-    def gram(i: int, j: int) -> str:
-        ridge = f" + {settings.regularization}D * count(*)" if i == j else ""
-        return f"sum(vector[{min(i, j)}] * vector[{max(i, j)}]){ridge}"
-
-    pull = ", ".join(f"sum(residual * vector[{i}])" for i in axes)
-    solution = ", ".join(" + ".join(f"solver.inverse[{i}][{j}] * pull[{j}]" for j in axes) for i in axes)
-    return (
-        skew_join(residuals, fixed, fixed_key)
-        .groupBy(key)
-        .agg(F.expr(f"{matrix(settings.rank, gram)} AS gram"), F.expr(f"array({pull}) AS pull"))
-        .selectExpr(key, "pull", f"{inverted('gram')} AS solver")
-        .selectExpr(key, f"array({solution}) AS vector")
-    )
+    unbiased = skew_join(residuals, biases, key).withColumn("residual", F.expr("residual - bias"))
+    return biases, unbiased.withColumnRenamed("n", f"{key}_ratings").drop("bias")
+
+
+def _alternate(blocks: ResidualBlocks, settings: FactorSettings) -> DataFrame:
+    """The `vector` of every `user_id` and of every `item_id`, from items that start at random."""
+    best = partial(blocks.best_vectors, rank=settings.rank, regularization=settings.regularization)
+    stretches = batched(range(settings.iterations), ITERATIONS_PER_JOB)
+
+    def improve(items: DataFrame) -> DataFrame | None:
+        stretch = next(stretches, ())
+        for _ in stretch:
+            items = best("item_id", best("user_id", items))
+        return items if stretch else None
+
+    draws = (f"xxhash64({settings.seed}, {axis}, item_id) / pow(2, 63)" for axis in range(settings.rank))
+    ids = blocks.routes["item_id"].select("item_id").distinct()
+    items = iterate(ids.selectExpr("item_id", f"array({', '.join(draws)}) AS vector"), improve)
+    return union_all([best("user_id", items), items])

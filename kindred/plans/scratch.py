@@ -73,9 +73,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[list[str]]:
 
 
 def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Store what `build` returns, and free everything that it stored on the way."""
+    """Store what `build` returns, continue from it in `spark`, and free everything that it stored on the way."""
     with scratch_scope(spark) as written:
-        result = materialize(build())
+        result = materialize(build(), spark)
         path = written.pop()
     _free_later(spark, path)
     return result
