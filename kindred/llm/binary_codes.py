@@ -48,13 +48,13 @@ class BinaryCode:
         return np.packbits(self.project(units) > 0, axis=1).view(np.uint64)
 
     def radii(self, unit: np.ndarray, others: np.ndarray, margin: float) -> np.ndarray:
-        """For each of `others`, a Hamming distance that vectors as near to `unit` rarely exceed.
+        """For each of `others`, a Hamming distance that vectors as near to `unit`, or to its row, rarely exceed.
 
         Each bit differs with a chance of the angle over pi. `margin` is in standard deviations of their sum.
         """
         own, theirs, n_bits = self.project(unit), self.project(others), self.projection.shape[1]
-        lengths = np.linalg.norm(theirs, axis=1) * np.linalg.norm(own)
-        cosines = theirs @ own / np.maximum(lengths, np.finfo(float).tiny)
+        lengths = np.linalg.norm(theirs, axis=1) * np.linalg.norm(own, axis=-1)
+        cosines = np.vecdot(theirs, own) / np.maximum(lengths, np.finfo(float).tiny)
         chance = np.arccos(np.clip(cosines, -1, 1)) / np.pi
         return np.ceil(n_bits * chance + margin * np.sqrt(n_bits * chance * (1 - chance))).astype(np.int64)
 

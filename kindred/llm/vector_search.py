@@ -1,28 +1,36 @@
 """Approximate nearest neighbours by cosine, with multi-index hashing.
 
-Vectors get learned binary codes. They are dealt by a hash into shards of bounded size, and each shard
-indexes the substrings of its codes. A query takes from it every code within a Hamming radius, and those
-candidates are ranked by their exact cosine. The radius follows from the best candidates so far: it is
-small where near neighbours exist, and grows where they do not, so that recall holds either way.
+Vectors get learned binary codes, once. A query takes every code within a Hamming radius from an index of their
+substrings, and those candidates are ranked by their exact cosine. The radius follows from the best candidates
+so far: it is small where near neighbours exist, and grows where they do not, so that recall holds either way.
 
-Most shards hold none of a query's near neighbours, and on their own would search far for their best. So all
-shards are first probed within a small radius, and what they find together limits the radius of each.
+Small radii are probed in one index over all codes, which is partitioned by bucket. A query visits only the
+partitions near its own code, and floats are fetched only for its candidates.
+
+A query with a wide radius would visit nearly every partition, and one in a crowd would list too many candidates.
+Those go to the vectors instead, which are dealt into shards of bounded size with an index each. Either way
+every code within the radius is found.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from kindred.llm.arrays import as_binary, slices
 from kindred.llm.binary_codes import BinaryCode, MultiIndex
+from kindred.llm.code_index import Substrings, code_words, near_codes
+from kindred.llm.resident_tiles import answer_in_tiles
 from kindred.llm.sampling import hash_sample
-from kindred.plans.joins import union_all
+from kindred.plans.joins import skew_join, union_all
 from kindred.plans.ranking import top_n
 from kindred.plans.scratch import materialize, measured
 
@@ -35,11 +43,13 @@ class SearchSettings:
     n_bits: int = 128
     # The radius lies this many standard deviations above the distance to expect of the last neighbour.
     margin: float = 2.0
-    # The radius of the first pass, as a share of the bits.
-    first_reach: float = 0.24
+    # The rising radii that are probed by bucket, as shares of the bits.
+    routed_reaches: tuple[float, ...] = (0.12, 0.24)
+    # A query that meets more codes than this in one place goes to the shards.
+    crowd: int = 500
     # The code is learned from at most this many vectors. All vectors are indexed.
     sample_size: int = 10_000
-    # A task holds one shard and one block of queries, each of about this many numbers.
+    # A task holds one shard of vectors, or one cell of codes, of about this many numbers.
     tile_values: int = 2_000_000
 
 
@@ -66,41 +76,83 @@ def nearest_vectors(
 
 def _search(vectors: DataFrame, queries: DataFrame, k: int, settings: SearchSettings) -> DataFrame:
     """`nearest_vectors` among usable vectors of one length."""
-    length, n_vectors = vectors.selectExpr("max(size(embedding))", "count(*)").first()
-    code = _learn_code(hash_sample(vectors, "vec_id", settings.sample_size), settings.n_bits)
-
-    def search(tile: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_search_tile(tile, code, k, settings.margin), FOUND_SCHEMA)
-
-    tile_rows = max(1, settings.tile_values // max(length, settings.n_bits // 2))
-
-    def probe(asking: DataFrame) -> DataFrame:
-        tiles = _tiles(vectors, asking, ceil(n_vectors / tile_rows), ceil(asking.count() / tile_rows))
-        return tiles.applyInArrow(search, from_arrow_schema(FOUND_SCHEMA))
+    (length, n_vectors), n_bits = vectors.selectExpr("max(size(embedding))", "count(*)").first(), settings.n_bits
+    code = _learn_code(hash_sample(vectors, "vec_id", settings.sample_size), n_bits)
+    substrings = Substrings.of(n_bits, n_vectors, ceil(settings.tile_values / (n_bits // 16)))
+    codes = materialize(_encoded(vectors, code, substrings).drop("embedding"))
+    unsettled = materialize(_encoded(queries, code, substrings))
+    unsettled = unsettled.selectExpr("*", f"{n_bits} AS radius", "false AS is_crowded")
 
     def ranked(found: DataFrame) -> DataFrame:
         return top_n(found, ["query_id"], [F.desc("score"), "vec_id"], k)
 
-    first_radius = int(settings.first_reach * settings.n_bits)
-    best = materialize(ranked(probe(queries.withColumn("radius", F.lit(first_radius)))))
-    unsettled = materialize(_with_radius(queries, best, k, settings.n_bits).where(f"radius > {first_radius}"))
-    if not unsettled.isEmpty():
-        best = ranked(best.union(ranked(probe(unsettled))).dropDuplicates(["query_id", "vec_id"]))
+    def merged(best: DataFrame, found: DataFrame) -> DataFrame:
+        return ranked(best.unionByName(ranked(found)).dropDuplicates(["query_id", "vec_id"]))
+
+    best = vectors.selectExpr("vec_id AS query_id", "vec_id", "0D AS score", "0L AS reach", "0L AS rank").limit(0)
+    for covered, limit in pairwise([-1, *(int(reach * n_bits) for reach in settings.routed_reaches)]):
+        ring = {"covered": F.lit(covered), "radius": F.expr(f"least(radius, {limit})")}
+        near = near_codes(codes, unsettled.where("NOT is_crowded").withColumns(ring), substrings, settings.crowd)
+        near, met = measured(near.where("NOT vec_id <=> query_id"), "count(*) AS n")
+        if met["n"]:
+            best = materialize(merged(best, _reranked(near, vectors, queries, code, settings.margin)))
+            unsettled = materialize(_with_radius(_with_crowds(unsettled, near).drop("radius"), best, k, n_bits))
+        unsettled = unsettled.where(f"is_crowded OR radius > {limit}")
+        if unsettled.isEmpty():
+            break
+    else:
+        shard_rows = max(1, settings.tile_values // max(length, n_bits // 2))
+        tiles = _tiles(vectors, unsettled, ceil(n_vectors / shard_rows))
+        found = answer_in_tiles(*tiles, lambda rows: partial(Shard(rows, code).best, k, settings.margin), FOUND_SCHEMA)
+        best = merged(best, found)
     return best.selectExpr("query_id", "CAST(rank AS INT) AS rank", "vec_id", "score")
 
 
 class Vectors:
     """Rows as a matrix of doubles. Each is scaled by a power of two, which is exact and keeps squares finite."""
 
-    def __init__(self, rows: pa.Table):
-        self.ids = rows["vec_id"].to_numpy()
-        matrix = pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
+    def __init__(self, embeddings: pa.Array | pa.ChunkedArray):
+        matrix = pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(len(embeddings), -1)
         self.matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1))[1][:, None], out=matrix)
         self.norms = np.linalg.norm(self.matrix, axis=1)
 
-    def units(self, rows: np.ndarray | slice | int) -> np.ndarray:
+    def units(self, rows: np.ndarray | slice | int = slice(None)) -> np.ndarray:
         return self.matrix[rows] / self.norms[rows, None]
 
+    def cosines(self, rows: np.ndarray | slice, others: "Vectors", other_rows: slice | int) -> np.ndarray:
+        # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
+        dots = (self.matrix[rows] * others.matrix[other_rows]).sum(axis=1)
+        return dots / (self.norms[rows] * others.norms[other_rows])
+
+
+class Shard:
+    """Vectors with an index of their own."""
+
+    def __init__(self, rows: pa.Table, code: BinaryCode):
+        self.ids, self.vectors, self.code = rows["vec_id"].to_numpy(), Vectors(rows["embedding"]), code
+        self.index = MultiIndex(code.encode(self.vectors.units()))
+
+    def best(self, k: int, margin: float, asking: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Each query's `k` best within its `radius`, which shrinks as they are found."""
+        queries, ids, limits = Vectors(asking["embedding"]), asking["vec_id"].to_numpy(), asking["radius"].to_numpy()
+        for query, own_code in enumerate(code_words(asking["code"])):
+            best, scores, radius = np.empty(0, np.int64), np.empty(0), np.inf
+            for distance, rows in self.index.shells(own_code):
+                if len(rows):
+                    rows = rows[self.ids[rows] != ids[query]]
+                    cosines = self.vectors.cosines(rows, queries, query)
+                    enters = cosines >= (scores[-1] if len(best) == k else -np.inf)
+                    if enters.any():
+                        best, scores = np.append(best, rows[enters]), np.append(scores, cosines[enters])
+                        order = np.lexsort((self.ids[best], -scores))[:k]
+                        best, scores = best[order], scores[order]
+                        if len(best) == k:
+                            radius = self.code.radii(queries.units(query), self.vectors.units(best), margin).max()
+                if distance >= min(radius, limits[query]):
+                    break
+            reaches = self.code.radii(queries.units(query), self.vectors.units(best), margin)
+            yield pa.record_batch([np.full(len(best), ids[query]), self.ids[best], scores, reaches], FOUND_SCHEMA)
+
 
 def _usable(rows: DataFrame) -> DataFrame:
     usable = rows.selectExpr("CAST(vec_id AS BIGINT) AS vec_id", "embedding").where(
@@ -113,13 +165,48 @@ def _learn_code(sample: DataFrame, n_bits: int) -> BinaryCode:
     """Fit on the bounded sample in a task, where the many small decompositions do not fight over threads."""
 
     def fit(rows: pa.Table) -> pa.Table:
-        code = BinaryCode.fit(Vectors(rows.sort_by("vec_id")).units(slice(None)), n_bits)
+        code = BinaryCode.fit(Vectors(rows.sort_by("vec_id")["embedding"]).units(), n_bits)
         return pa.table({"center": [code.center], "projection": [code.projection.ravel()]})
 
     center, projection = sample.groupBy().applyInArrow(fit, "center array<double>, projection array<double>").first()
     return BinaryCode(np.array(center), np.reshape(projection, (-1, n_bits)))
 
 
+def _encoded(rows: DataFrame, code: BinaryCode, substrings: Substrings) -> DataFrame:
+    """Add each vector's `code` and its `substrings`."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "embedding"):
+            words, steps = code.encode(Vectors(batch["embedding"]).units()), np.arange(len(batch) + 1)
+            cuts = pa.ListArray.from_arrays(steps * substrings.n_tables, substrings.cut(words).ravel())
+            coded = batch.append_column("code", as_binary(words.ravel(), steps * words.shape[1]))
+            yield coded.append_column("substrings", cuts)
+
+    return rows.mapInArrow(encode, f"{rows.schema.toDDL()}, code binary, substrings array<long>")
+
+
+def _reranked(near: DataFrame, vectors: DataFrame, queries: DataFrame, code: BinaryCode, margin: float) -> DataFrame:
+    """Fetch the floats of the `near` pairs, and score them."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "embedding"):
+            found, asked = Vectors(batch["embedding"]), Vectors(batch["asked"])
+            scores = found.cosines(slice(None), asked, slice(None))
+            reaches = code.radii(asked.units(), found.units(), margin)
+            yield pa.record_batch([batch["query_id"], batch["vec_id"], scores, reaches], FOUND_SCHEMA)
+
+    asked = queries.selectExpr("vec_id AS query_id", "embedding AS asked")
+    pairs = skew_join(skew_join(vectors, near, "vec_id"), asked, "query_id")
+    return pairs.mapInArrow(score, from_arrow_schema(FOUND_SCHEMA))
+
+
+def _with_crowds(queries: DataFrame, near: DataFrame) -> DataFrame:
+    """Set `is_crowded` for the queries of which `near` does not list every code."""
+    crowded = near.where("vec_id IS NULL").selectExpr("query_id AS vec_id", "true AS met_crowd")
+    marked = queries.join(crowded, "vec_id", "left").withColumn("is_crowded", F.expr("nvl(met_crowd, is_crowded)"))
+    return marked.drop("met_crowd")
+
+
 def _with_radius(queries: DataFrame, best: DataFrame, k: int, n_bits: int) -> DataFrame:
     """Add the `radius` beyond which nothing should beat a query's `best`. Without a full list there is none."""
     lists = best.groupBy(F.col("query_id").alias("vec_id"))
@@ -127,48 +214,14 @@ def _with_radius(queries: DataFrame, best: DataFrame, k: int, n_bits: int) -> Da
     return queries.join(radii, "vec_id", "left").fillna(n_bits, "radius")
 
 
-def _tiles(vectors: DataFrame, queries: DataFrame, n_shards: int, least_blocks: int) -> GroupedData:
-    """One group for each shard of the vectors and block of the queries."""
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    counts = {"shard": n_shards, "block": max(least_blocks, ceil(cores / n_shards))}
+def _tiles(vectors: DataFrame, queries: DataFrame, n_shards: int) -> tuple[DataFrame, DataFrame, int]:
+    """Both sides with their `tile`, and the number of tiles. A shard is copied only to employ idle cores."""
+    counts = {"shard": n_shards, "copy": ceil(vectors.sparkSession.sparkContext.defaultParallelism / n_shards)}
 
     def side(rows: DataFrame, own: str, every: str) -> DataFrame:
-        return rows.selectExpr(
-            "*",
-            f"{own == 'block'} AS is_query",
-            f"pmod(xxhash64(vec_id), {counts[own]}) AS {own}",
-            f"explode(sequence(0L, {counts[every] - 1})) AS {every}",
-        )
-
-    # Tiles are dealt out in turn, since hashing a few would leave some cores with two and some with none.
-    n_tasks = min(n_shards * counts["block"], max(*counts.values(), 4 * cores))
-    rows = side(vectors, "shard", "block").unionByName(side(queries, "block", "shard"), allowMissingColumns=True)
-    rows = rows.selectExpr("*", f"CAST((block * {n_shards} + shard) % {n_tasks} AS INT) AS task")
-    return rows.repartitionById(n_tasks, "task").groupBy("task", "shard", "block")
-
-
-def _search_tile(tile: pa.Table, code: BinaryCode, k: int, margin: float) -> Iterator[pa.RecordBatch]:
-    sides = tile.filter(pc.invert(tile["is_query"])), tile.filter(tile["is_query"])
-    if not all(side.num_rows for side in sides):
-        return
-    shard, queries = map(Vectors, sides)
-    index, limits = MultiIndex(code.encode(shard.units(slice(None)))), sides[1]["radius"].to_numpy()
-    for query, own_code in enumerate(code.encode(queries.units(slice(None)))):
-        best, scores, radius = np.empty(0, np.int64), np.empty(0), np.inf
-        for distance, rows in index.shells(own_code):
-            if len(rows):
-                rows = rows[shard.ids[rows] != queries.ids[query]]
-                # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
-                dots = (shard.matrix[rows] * queries.matrix[query]).sum(axis=1)
-                cosines = dots / (shard.norms[rows] * queries.norms[query])
-                enters = cosines >= (scores[-1] if len(best) == k else -np.inf)
-                if enters.any():
-                    best, scores = np.append(best, rows[enters]), np.append(scores, cosines[enters])
-                    order = np.lexsort((shard.ids[best], -scores))[:k]
-                    best, scores = best[order], scores[order]
-                    if len(best) == k:
-                        radius = code.radii(queries.units(query), shard.units(best), margin).max()
-            if distance >= min(radius, limits[query]):
-                break
-        reaches = code.radii(queries.units(query), shard.units(best), margin)
-        yield pa.record_batch([np.full(len(best), queries.ids[query]), shard.ids[best], scores, reaches], FOUND_SCHEMA)
+        one, each = f"pmod(xxhash64(vec_id), {counts[own]})", f"explode(sequence(0L, {counts[every] - 1}))"
+        dealt = rows.selectExpr("*", f"{one} AS {own}", f"{each} AS {every}")
+        return dealt.selectExpr(*rows.columns, f"copy * {n_shards} + shard AS tile")
+
+    asking = queries.select("vec_id", "embedding", "code", "radius")
+    return side(vectors, "shard", "copy"), side(asking, "copy", "shard"), n_shards * counts["copy"]

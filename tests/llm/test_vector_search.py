@@ -4,6 +4,7 @@ import pytest
 
 from kindred.llm import queries, vector_search
 from kindred.llm.binary_codes import BinaryCode, MultiIndex
+from kindred.llm.code_index import Cell, Substrings, near_codes
 from kindred.llm.vector_search import SearchSettings, nearest_vectors
 from tests.compare import assert_rows
 from tests.llm.samples import with_clashing_names
@@ -40,6 +41,58 @@ def test_probing_retrieves_exactly_the_codes_at_each_distance():
     assert [sorted(rows) for _, rows in shells] == [np.flatnonzero(bits.sum(axis=1) == r).tolist() for r in range(129)]
 
 
+def clustered_codes(n_codes: int, flip_chance: float) -> np.ndarray:
+    draw = np.random.default_rng(n_codes)
+    bits = np.repeat(draw.random((n_codes // 10, 128)) < 0.5, 10, axis=0) ^ (draw.random((n_codes, 128)) < flip_chance)
+    return np.packbits(bits, axis=1).view(np.uint64)
+
+
+def code_table(spark, codes: np.ndarray, substrings: Substrings):
+    columns = {"code": [row.tobytes() for row in codes], "substrings": substrings.cut(codes).tolist()}
+    return spark.createDataFrame(pa.table({"vec_id": np.arange(len(codes)), **columns}))
+
+
+def test_routing_by_bucket_finds_exactly_the_codes_within_each_radius(spark):
+    codes, substrings = clustered_codes(2000, 0.1), Substrings(n_tables=5, cell_bits=2, bucket_bits=6, cell_codes=64)
+    table = code_table(spark, codes, substrings)
+    asking = table.where("vec_id < 50").selectExpr("*", "vec_id AS radius", "vec_id DIV 2 - 1 AS covered")
+    distances = np.bitwise_count(codes[:50, None] ^ codes).sum(axis=2).tolist()
+    expected = [(at, row) for at in range(50) for row in range(2000) if at // 2 - 1 < distances[at][row] <= at]
+    assert_rows(near_codes(table, asking, substrings, crowd=2000), expected)
+
+
+def test_a_query_in_a_crowd_is_marked_instead_of_paired_with_it(spark):
+    codes, substrings = clustered_codes(900, 0), Substrings.of(128, 60_000, 60_000)
+    codes[:300] = codes[0]
+    table = code_table(spark, codes, substrings)
+    asking = table.where("vec_id IN (0, 300)").selectExpr("*", "8 AS radius", "-1 AS covered")
+    assert_rows(near_codes(table, asking, substrings, crowd=50), [(0, None), *((300, row) for row in range(300, 310))])
+
+
+def routed_work(n_codes: int, radius: int = 15) -> int:
+    """Buckets looked up plus codes compared, when every fiftieth code asks."""
+    substrings, work = Substrings.of(128, n_codes, cell_codes=2 * n_codes), 0
+    for table, buckets in enumerate(substrings.cut(clustered_codes(n_codes, 0.03)).T):
+        rows = pa.table({"vec_id": np.arange(n_codes), "code": pa.repeat(bytes(16), n_codes), "bucket": buckets})
+        cell = Cell(rows, substrings.bucket_bits, n_codes)
+        probed = buckets[::50, None] ^ cell.masks[: cell.n_masks[(radius - table) // substrings.n_tables]]
+        work += probed.size + cell.sizes[probed].sum()
+    return work
+
+
+def test_five_times_the_clustered_rows_and_queries_cost_far_less_than_25_times_the_work():
+    works = [routed_work(n_codes) for n_codes in (8_000, 40_000, 200_000)]
+    assert works[1] < 12 * works[0] and works[2] < 12 * works[1]
+
+
+def test_tight_clusters_are_answered_without_dealing_out_the_vectors(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "_tiles", lambda *_: pytest.fail("No query needs the shards"))
+    draw = np.random.default_rng(0)
+    matrix = np.repeat(draw.normal(size=(400, 64)), 10, axis=0) + 0.2 * draw.normal(size=(4000, 64))
+    table = embeddings(spark, range(4000), list(matrix))
+    assert recall(nearest_vectors(table, table.where("vec_id % 50 = 0"), 5), matrix) >= 0.95
+
+
 def test_the_learned_rotation_loses_less_than_a_random_one():
     draw = np.random.default_rng(0)
     points = units(draw.normal(size=(30, 96))[draw.integers(30, size=2000)] + 0.3 * draw.normal(size=(2000, 96)))
@@ -88,11 +141,12 @@ def test_each_length_is_searched_on_its_own(spark):
     assert_rows(found, [(0, 1, 1, 0.6), (3, 1, 4, 2 / 3)])
 
 
-def test_a_crowd_of_one_vector_is_ranked_by_id(spark):
+@pytest.mark.parametrize("crowd", [500, 20])
+def test_a_crowd_of_one_vector_is_ranked_by_id(spark, crowd):
     matrix = np.random.default_rng(0).normal(size=(900, 33))
     matrix[::3] = matrix[0]
     table = embeddings(spark, range(900), list(matrix))
-    found = nearest_vectors(table, table.where("vec_id = 6"), 4, SearchSettings(tile_values=10_000))
+    found = nearest_vectors(table, table.where("vec_id = 6"), 4, SearchSettings(tile_values=10_000, crowd=crowd))
     assert_rows(found, [(6, rank, vec_id, 1.0) for rank, vec_id in enumerate([0, 3, 9, 12], 1)])
 
 
