@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kindred.functions.matrices import solved
 from kindred.operators.ratings import PAIR
-from kindred.plans.concurrency import many_tasks, together
+from kindred.plans.concurrency import together
 from kindred.plans.joins import skew_join
 from kindred.plans.scratch import materialize
 from kindred.session import session_with
@@ -39,7 +39,7 @@ class ResidualBlocks:
     @classmethod
     def store(cls, residuals: DataFrame, n_ratings: int, block_ratings: int) -> "ResidualBlocks":
         """Lay out one `residual` per pair. `user_id_ratings` and `item_id_ratings` count the pairs of its ids."""
-        n_blocks = max(many_tasks(residuals.sparkSession), ceil(n_ratings / block_ratings))
+        n_blocks = max(residuals.sparkSession.sparkContext.defaultParallelism, ceil(n_ratings / block_ratings))
         spark = session_with(residuals.sparkSession, _block_settings(n_blocks))
         labels, part_ratings = bucket_labels(residuals.sparkSession, n_blocks), ceil(PART_SHARE * n_ratings / n_blocks)
         for key, other in OTHER_SIDE.items():

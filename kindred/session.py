@@ -34,8 +34,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like `spark` but for these settings, which then affect no other job."""
-    session = spark.newSession()
-    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
-    for name, value in {**dict(inherited), **settings}.items():
+    # `newSession` would forget what was set at run time, such as credentials for the shared folder.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
         session.conf.set(name, value)
     return session

@@ -46,6 +46,12 @@ def test_the_fit_equals_plain_alternating_least_squares(spark):
     assert all(row.item_vector == pytest.approx(item_vectors[item], abs=1e-9) for item, row in items.items())
 
 
+def test_no_ratings_give_an_empty_model_in_the_callers_session(spark):
+    model = FactorModel.fit(frame(spark, []), FactorSettings(rank=1, iterations=1))
+    assert model.users.isEmpty() and model.items.isEmpty() and model.users.sparkSession is spark
+    assert spark.getActiveSession().conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 @pytest.fixture(scope="module")
 def blocks(spark):
     """Users with three ratings each, one of which is of the same hit."""
