@@ -6,7 +6,8 @@ is one list of raters per block with one list per shard. A block and a shard mak
 only the items that both have, and a kernel reduces it to its result inside the task.
 
 A right list is copied to every block that has one of its raters. So where blocks are many, users who share
-their most popular items are put into the same one.
+their most popular items are put into the same one. A right side that is counted as small is not copied through
+the shuffle at all: its lists are broadcast, and each left row goes straight to its tile.
 
 A left user with too many ratings for one block, such as a guest account, stays out of the tiles. Such
 users are few, and `joined_pairs` spreads their work by item.
@@ -28,6 +29,8 @@ from kindred.plans.ranking import running_totals, top_n
 
 METRICS = ("cosine", "jaccard", "dot")
 
+TILE = ["task", "block", "shard"]
+
 # A term with this weight spoils its pair's dot product, and the kernels rank no such pair.
 VETO = "double('NaN')"
 
@@ -53,7 +56,7 @@ class Limits:
     tile_values: int = 16_000_000
     # Multiplications in a tile.
     tile_products: int = 200_000_000
-    # Ratings that a pair table hands to every task.
+    # Ratings that may be handed to every task.
     broadcast_ratings: int = BROADCAST_ROWS
     # Pairs that one task of a larger pair table finishes.
     tile_pairs: int = 4_000_000
@@ -108,8 +111,13 @@ class Tiles:
         rows = self._rows
         if options.get("metric") in ("cosine", "dot"):
             rows = rows.drop("left_n_items", "right_n_items")
-        tiles = rows.groupBy("task", "block", "shard")
-        return tiles.applyInArrow(as_arrow_function(partial(kernel, **options)), schema)
+        return rows.groupBy(TILE).applyInArrow(as_arrow_function(partial(kernel, **options)), schema)
+
+    @property
+    def broadcasts_right(self) -> bool:
+        """Whether the census has found few enough right rows. Carried hits make a row count as several."""
+        n_rows = self.n_right * (1 + self.n_hits / len(self.right.columns))
+        return self.shards == 1 and n_rows <= self.limits.broadcast_ratings
 
     @cached_property
     def mean_overlap(self) -> float:
@@ -160,19 +168,25 @@ class Tiles:
     @cached_property
     def _rows(self) -> DataFrame:
         """One row per tile and item, with the lists of its raters on both sides."""
+        left = self._in_blocks()
+        if self.broadcasts_right:
+            own = self._lists(self._dealt(left.selectExpr("*", "0L AS shard")), "left")
+            return own.join(F.broadcast(self._lists(self.right.repartition(*self.keys), "right")), self.keys)
+
+        sharded = self.right.selectExpr("*", f"pmod(xxhash64(user_id), {self.shards}) AS shard")
         # Without a hot item, one shuffle by item serves both the grouping and the join.
         is_even = self.longest_list <= self.limits.list_ratings and self.shards == 1
-        left, right = (side.repartition(*self.keys) if is_even else side for side in (self._in_blocks(), self.right))
-        block, shard = F.col("block"), F.expr(f"pmod(xxhash64(user_id), {self.shards}) AS shard")
+        left, right = (side.repartition(*self.keys) if is_even else side for side in (left, sharded))
         # The planner takes a list for a single value, and would broadcast a side far larger than it thinks.
-        left, right = self._lists(left, "left", block).hint("merge"), self._lists(right, "right", shard).hint("merge")
+        left, right = self._lists(left, "left").hint("merge"), self._lists(right, "right").hint("merge")
         if is_even:
-            rows = left.join(right, self.keys)
-        else:
-            # A left list learns its item's shards first, so that each shard of a hit is joined by another task.
-            routed = skew_join(left, self.right.select(*self.keys, shard).distinct(), self.keys)
-            rows = skew_join(routed, right, [*self.keys, "shard"])
+            return self._dealt(left.join(right, self.keys))
+        # A left list learns its item's shards first, so that each shard of a hit is joined by another task.
+        routed = skew_join(left, sharded.select(*self.keys, "shard").distinct(), self.keys)
+        return self._dealt(skew_join(routed, right, [*self.keys, "shard"]))
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """The rows in the `task` that has their tile."""
         cores = self.spark.sparkContext.defaultParallelism
         tasks = min(self.blocks * self.shards, max(4 * cores, int(self.spark.conf.get("spark.sql.shuffle.partitions"))))
         # Tiles are dealt out in turn: hashing a few of them would leave some cores with two and some with none.
@@ -200,13 +214,13 @@ class Tiles:
         block = f"least(floor((running_total - load / 2) / group_total * {self.blocks}), {self.blocks - 1}) AS block"
         return skew_join(self.left, lined_up.selectExpr("user_id", block), "user_id")
 
-    def _lists(self, side: DataFrame, name: str, part: Column) -> DataFrame:
+    def _lists(self, side: DataFrame, name: str) -> DataFrame:
         """One array per field, which is a third smaller than an array of structs and faster to hand over."""
-        columns = ["user_id", *side.drop("user_id", "block", *self.keys).columns]
+        keys = [*self.keys, *(part for part in TILE if part in side.columns)]
+        columns = ["user_id", *(column for column in side.columns if column not in ("user_id", *keys))]
         # Kernels merge the lists, which is three times as fast when they are sorted.
-        entries = F.expr(f"sort_array(collect_list(struct({', '.join(columns)}))) AS entries")
-        lists = side.groupBy(*self.keys, part).agg(entries)
-        return lists.selectExpr("*", *(f"entries.{column} AS {name}_{column}" for column in columns)).drop("entries")
+        lists = side.groupBy(keys).agg(F.expr(f"sort_array(collect_list(struct({', '.join(columns)}))) AS entries"))
+        return lists.selectExpr(*keys, *(f"entries.{column} AS {name}_{column}" for column in columns))
 
 
 @dataclass(frozen=True)
