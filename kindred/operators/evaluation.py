@@ -82,15 +82,16 @@ def compare_similarity_models(training: TrainingSet, test: DataFrame) -> DataFra
     """One row on what cosine and Jaccard weights gain over the baseline, and what they cost to keep."""
     models, vectors = ("baseline", "cosine", "jaccard"), training.vectors
     maes = [f"{_mae(f'{name}_prediction')} AS {name}_mae" for name in models]
-    errors, overlaps = together(
+    errors, pair_counts, overlaps = together(
         test.sparkSession,
         lambda: materialize(predict_many(training, test, models).selectExpr(*maes)),
+        lambda: materialize(similarity_pair_counts(vectors.users, test)),
         lambda: overlap_stats(vectors),
     )
     errors = errors.selectExpr(
         "*", "cosine_mae - baseline_mae AS cosine_minus_baseline", "jaccard_mae - cosine_mae AS jaccard_minus_cosine"
     )
-    return _rounded(side_by_side(errors, similarity_pair_counts(training.ratings, test), overlaps))
+    return _rounded(side_by_side(errors, pair_counts, overlaps))
 
 
 def knn_mae_by_k(

@@ -16,17 +16,22 @@ from kindred.operators.similarity import kernels
 from kindred.operators.similarity.hit_votes import HitVotes, totals_schema
 from kindred.operators.similarity.hits import Hits
 from kindred.operators.similarity.neighbors import best_matches, joined_matches, ranks_in_tile
-from kindred.operators.similarity.tiles import Search, Tiles, joined_pairs, metric_name, pair_similarity
+from kindred.operators.similarity.tiles import Limits, Search, Tiles, joined_pairs, metric_name, pair_similarity
 from kindred.operators.similarity.vectors import UserVectors
 from kindred.plans.concurrency import together
-from kindred.plans.joins import skew_join, union_all
-from kindred.plans.scratch import materialize
+from kindred.plans.joins import skew_join, stored_side, union_all
+from kindred.plans.scratch import materialize, measured
 
 VOTE_AS_TOTALS = ["1L AS n_votes", "abs(similarity) AS weight", "similarity * deviation AS weighted_deviation"]
 
 # Less weight than this is what is left of sums that cancel; no rounded similarity is as small.
 LEAST_WEIGHT = 5e-10
 
+# If the users who ask have this share of all ratings, picking theirs out costs more than it saves.
+NEARLY_ALL = 0.9
+
+ASKER_SIZE = "greatest(n_items, n_targets)"
+
 
 class Poll:
     """A set of targets, put to their users' neighbours. One poll serves any metric and any `k`."""
@@ -113,17 +118,40 @@ class Poll:
 
     @cached_property
     def _entries(self) -> DataFrame:
-        """The ratings and the targets of the known users who ask."""
-        asking = self.requests.groupBy("user_id").agg(F.expr("count(*) AS n_targets"))
+        """The targets of the known users who ask, and at least their ratings."""
+        asking = self.requests.groupBy("user_id").agg(F.expr("count(*) AS n_targets"), F.expr("min(item_id) AS first"))
         askers = asking.join(self.vectors.users.select("user_id", "n_items"), "user_id")
-        ratings = self.vectors.weights.selectExpr(*PAIR, "weight", "false AS is_target")
-        targets = self.requests.selectExpr("*", "0D AS weight", "true AS is_target")
-        return materialize(skew_join(ratings.unionByName(targets), askers, "user_id"))
+        asked, found = measured(
+            skew_join(self.requests, askers, "user_id"),
+            "count_if(item_id = first) AS n_askers",
+            "nvl(sum(if(item_id = first, n_items, 0)), 0) AS n_ratings",
+            "nvl(max(n_targets), 0) AS most_targets",
+        )
+        ratings = self._ratings_of(asked.where("item_id = first").select("user_id", "n_targets"), **found)
+        targets = asked.selectExpr(*PAIR, "0D", "true", "n_items", "n_targets")
+        return ratings.selectExpr(*PAIR, "weight", "false AS is_target", "n_items", "n_targets").union(targets)
+
+    def _ratings_of(self, askers: DataFrame, n_askers: int, n_ratings: int, most_targets: int) -> DataFrame:
+        """The weights of the askers, with their `n_targets` wherever that makes them too wide for a block.
+
+        When nearly everyone asks, as in an evaluation, the stored vectors are used where they lie. That saves a
+        shuffle and a copy of all ratings, at the price of finding neighbours for the few who want none.
+        """
+        weights, limits = self.vectors.weights, Limits.of(askers.sparkSession)
+        if n_ratings < NEARLY_ALL * self.vectors.n_entries:
+            if n_askers <= limits.broadcast_ratings:
+                return weights.join(F.broadcast(askers), "user_id")
+            return materialize(skew_join(weights, askers, "user_id"))
+        if max(most_targets, self.vectors.most_items) <= limits.block_ratings:
+            return weights.selectExpr("*", "0L AS n_targets")
+        wide = askers.join(self.vectors.users, "user_id").where(f"{ASKER_SIZE} > {limits.block_ratings}")
+        marked = skew_join(weights, stored_side(wide.select(askers.columns)), "user_id", "left")
+        return marked.where(f"n_items <= {limits.block_ratings} OR n_targets IS NOT NULL").fillna(0, "n_targets")
 
     @cached_property
     def _tiles(self) -> Tiles:
         raters = self.vectors.entries.select(*self.vectors.weights.columns, "deviation")
-        return Tiles(self._entries, raters, size="greatest(n_items, n_targets)")
+        return Tiles(self._entries, raters, size=ASKER_SIZE)
 
 
 def neighbor_votes(entries: DataFrame, neighbors: DataFrame, requests: DataFrame, k: int) -> DataFrame:

@@ -26,6 +26,7 @@ WIDE_USERS = {"spark.kindred.block_ratings": 40}
 SHARDS = {"spark.kindred.list_ratings": 30}
 HITS = {"spark.kindred.hit_raters": 25}
 CLUSTERS = {"spark.kindred.clustered_blocks": 2}
+NO_BROADCAST = {"spark.kindred.broadcast_ratings": 0}
 EVERYTHING = WIDE_USERS | SHARDS | HITS
 
 
@@ -57,6 +58,7 @@ def test_limits_select_the_plan(training, configure):
         (WIDE_USERS | SHARDS | CLUSTERS, "jaccard", 9),
         (HITS, "cosine", 2),
         (HITS, "jaccard", 3),
+        (HITS | NO_BROADCAST, "jaccard", 3),
         (EVERYTHING, "cosine", LARGE_K),
     ],
 )
@@ -65,6 +67,16 @@ def test_neighbors_are_exact(training, configure, limits, metric, k):
     assert_rows(neighbors.nearest_neighbors(training.vectors, k, metric), DENSE.neighbors(k, metric))
 
 
+@pytest.mark.parametrize("n_too_many", [0, 1])
+def test_lists_are_broadcast_up_to_the_limit_and_then_never_shuffled(training, configure, capsys, n_too_many):
+    configure({"spark.kindred.broadcast_ratings": training.vectors.n_entries - n_too_many})
+    found = neighbors.nearest_neighbors(training.vectors, LARGE_K)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert ("Broadcast" not in plan) == ("Exchange" in plan.partition("Join")[0]) == bool(n_too_many)
+    assert_rows(found, DENSE.neighbors(LARGE_K))
+
+
 def test_blocks_of_users_with_the_same_items_are_even_and_need_fewer_copies_of_the_lists(spark, configure):
     rows = long_tailed_ratings(2000, n_items=2000, flatness=10)
     vectors, loads = TrainingSet(frame(spark, rows)).vectors, []
@@ -183,6 +195,29 @@ def test_neighbor_predictions_are_exact(spark, training, configure, limits):
     assert_rows(predict_knn(training, frame(spark, TARGETS), k=20), DENSE.predictions(TARGETS, 20))
 
 
+@pytest.mark.parametrize("limits", [{}, WIDE_USERS | NO_BROADCAST])
+def test_a_few_askers_bring_only_their_own_ratings(spark, training, configure, limits):
+    configure(limits)
+    rows = [row for row in TARGETS if row[0] in (2, 3, GUEST)]
+    targets = frame(spark, rows)
+    assert_rows(predict_knn(training, targets, k=20), DENSE.predictions(rows, 20))
+    assert_rows(training.poll(targets)._entries.select("user_id").distinct(), [(2,), (3,), (GUEST,)])
+
+
+def test_when_nearly_all_ask_no_rating_is_copied_and_a_silent_guest_is_left_out(spark, configure):
+    configure(WIDE_USERS)
+    rows = with_hits(1, n_users=300) + [(-1, 1000 + item, 1.0 + item % 5) for item in range(45)]
+    # The first user asks for nothing, and the second for more than a block holds.
+    asked = [(user, 1000 + user, 3.0) for user in range(2, 300)] + [(1, 1000 + item, 3.0) for item in range(50)]
+    training, targets = TrainingSet(frame(spark, rows)), frame(spark, asked)
+    tiles = training.poll(targets)._tiles
+    assert set(training.vectors.entries.inputFiles()) <= set(tiles.left.inputFiles())
+    assert not tiles.left.where("user_id = 0").isEmpty()
+    assert_rows(tiles.wide.select("user_id").distinct(), [(1,)])
+    assert_rows(predict_knn(training, targets, k=20), DenseRatings(rows).predictions(asked, 20))
+    assert_rows(predict_cosine(training, targets), DenseRatings(rows).predictions(asked, None))
+
+
 @pytest.mark.parametrize("limits", [WIDE_USERS | SHARDS, EVERYTHING])
 def test_predictions_from_all_raters_are_exact(spark, training, configure, limits):
     by_jaccard = predict_jaccard(training, frame(spark, TARGETS)).collect()
