@@ -6,7 +6,8 @@
    shared values. Phrases that are everywhere are not among those.
 3. Each list is led by its most typical member, and the lists of one leader make a circle. Tasks compare
    small parts of a circle: overlaps from the lists, then the estimate from the sketch of the union,
-   then the exact Jaccard index. The leader is in every part, which joins a crowd in linear time.
+   then the exact Jaccard index. Pairs that exact bounds rule out skip all three. The leader is in every
+   part, which joins a crowd in linear time.
 4. Where a large circle is still in several components, parities of a few bytes rule out nearly all pairs
    between those. Only the nodes that are left are compared by their texts, in bounded tiles. No list is cut short.
 """

@@ -13,6 +13,9 @@ import pyarrow.compute as pc
 
 from kindred.llm.arrays import chain_hashes, hash_words, offsets_of, ranges, split_words
 
+# Within a comparison, a parity has one 64-bit word for this many shingles of an average set.
+SHINGLES_PER_WORD = 24
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -73,6 +76,7 @@ class Comparison:
         self.shingles, self.blank = shingles.astype(np.int32), len(n_holders)
         self.shareable = np.add.reduceat(n_holders[shingles] > 1, self.starts)
         self.is_marked = np.zeros(self.blank, bool)
+        self.parities = self._parities(n_holders)
 
         kept = np.minimum(self.sizes, resemblance.sketch_size)
         values = self.shingles[ranges(self.starts, kept)]
@@ -92,7 +96,7 @@ class Comparison:
         for asker in askers:
             is_open[asker] = False
             others = np.flatnonzero(is_open & (labels != labels[asker]))
-            for passes in (self._have_room, self._overlap, self._estimate_high, self._are_near):
+            for passes in (self._have_room, self._differ_little, self._overlap, self._estimate_high, self._are_near):
                 if len(others):
                     others = others[passes(asker, others)]
             if len(others):
@@ -100,10 +104,27 @@ class Comparison:
                 labels[np.isin(labels, list(joined))] = first = min(joined)
                 yield from ((first, label) for label in joined - {first})
 
+    def _parities(self, n_holders: np.ndarray) -> np.ndarray:
+        """A row of words per set, in which each of its shingles has flipped one bit.
+
+        The bits are dealt out in turn to the shingles that most sets lack, since those tell the sets apart.
+        """
+        n_words = 1 + len(self.shingles) // len(self.sizes) // SHINGLES_PER_WORD
+        word, bit = np.divmod(np.cumsum(2 * n_holders <= len(self.sizes)) % (64 * n_words), 64)
+        parities = np.zeros(len(self.sizes) * n_words, np.uint64)
+        places = np.repeat(np.arange(0, len(parities), n_words), self.sizes) + word[self.shingles]
+        np.bitwise_xor.at(parities, places, (1 << bit.astype(np.uint64))[self.shingles])
+        return parities.reshape(-1, n_words)
+
     def _have_room(self, asker: int, others: np.ndarray) -> np.ndarray:
         """Whether the sets would be near if they had every shingle in common that is not theirs alone."""
         return self._suffices(np.minimum(self.shareable[asker], self.shareable[others]), asker, others)
 
+    def _differ_little(self, asker: int, others: np.ndarray) -> np.ndarray:
+        """Whether the sets would be near if they differed in no more shingles than their parities do in bits."""
+        n_differing = np.bitwise_count(self.parities[others] ^ self.parities[asker]).sum(axis=1, dtype=np.int64)
+        return self._suffices((self.sizes[asker] + self.sizes[others] - n_differing) // 2, asker, others)
+
     def _overlap(self, asker: int, others: np.ndarray) -> np.ndarray:
         """Whether the sets are on enough inverted lists together."""
         (top, bottom), least = self.resemblance.ratio, self.resemblance.least_matches

@@ -88,6 +88,20 @@ def test_parities_lose_no_pair_on_the_threshold_and_part_those_well_below():
         assert (groups[0] == groups[1]) == (100 * n_common >= 85 * len(hashes))
 
 
+def test_of_the_filled_in_forms_in_one_task_hardly_any_but_the_near_ones_reach_the_exact_test(monkeypatch):
+    (choices, rows), tested, are_near = filled_forms(2000), [], Comparison._are_near
+
+    def counted(comparison, asker, others):
+        tested.extend(others)
+        return are_near(comparison, asker, others)
+
+    monkeypatch.setattr(Comparison, "_are_near", counted)
+    comparison = Comparison(shingle_sets(pa.array([text for _, text in rows]), 3), THREE_WORDS)
+    links = set(comparison.links(np.arange(2000), np.arange(2000), np.ones(2000, bool)))
+    assert links == set(zip(*np.nonzero(np.triu((choices[:, None] != choices).sum(axis=2) <= 8, 1))))
+    assert len(links) <= len(tested) < 2 * len(links)
+
+
 def test_odd_rows_chains_and_the_exact_threshold(spark):
     rows = odd_rows() + [(50, None), (51, ""), (52, "ONE"), (53, " one\ntwo "), (55, "ÜNÏ"), (56, "ünï")]
     rows += [(60, numbered(0, 22)), (61, numbered(0, 19)), (62, numbered(100, 202)), (63, numbered(100, 186))]
