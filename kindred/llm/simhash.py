@@ -88,7 +88,8 @@ def hamming_links(nodes: DataFrame, simhash: SimHash) -> DataFrame:
     while True:
         segments = _segments(members, width, n_segments)
         cells, found = measured(_cells(segments, -(-width // n_segments)), "nvl(max(size), 0) AS largest")
-        members = skew_join(segments, cells, ["scope", "segment"]).select("cell", "size", "fingerprint", "rest")
+        members = skew_join(segments.hint("merge"), cells, ["scope", "segment"])
+        members = members.select("cell", "size", "fingerprint", "rest")
         width -= width // n_segments
         # Without enough bits left to cut, a cell cannot have many distinct members.
         limit = simhash.cell_size if width >= 2 * n_segments else found["largest"]
@@ -162,7 +163,8 @@ def _cells(segments: DataFrame, segment_bits: int) -> DataFrame:
     )
     with_zero = variants.where("NOT is_set").drop("is_set")
     with_one = variants.where("is_set").drop("is_set").withColumnRenamed("size", "other_size")
-    joined = with_zero.join(with_one, ["signature", "wildcard", "scope"]).selectExpr(
+    # The planner does not count the rows that `explode` adds, and would gather all variants on the driver.
+    joined = with_zero.join(with_one.hint("merge"), ["signature", "wildcard", "scope"]).selectExpr(
         "xxhash64(scope, signature, wildcard) AS cell",
         "size + other_size AS size",
         "scope",

@@ -6,9 +6,9 @@ import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
-from kindred.llm import queries
+from kindred.llm import queries, simhash
 from kindred.llm.simhash import SimHash, drop_simhash_duplicates, hamming_links, simhash_groups
-from kindred.plans.scratch import materialize
+from kindred.plans.scratch import materialize, measured
 from tests.compare import assert_rows
 from tests.llm.samples import documents, edited, odd_rows, prose
 
@@ -81,6 +81,17 @@ def test_a_crowd_with_a_common_half_is_not_paired(spark):
     assert len(links) < 10 * len(prints)
 
 
+def test_segments_and_their_variants_are_never_gathered_on_the_driver(spark, monkeypatch, capsys):
+    def explained(rows, *aggregates):
+        rows.explain()
+        return measured(rows, *aggregates)
+
+    monkeypatch.setattr(simhash, "measured", explained)
+    hamming_links(materialize(spark.range(2000).selectExpr("xxhash64(id) AS fingerprint")), SimHash()).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 2 and "Broadcast" not in plans
+
+
 def test_odd_rows_and_chains_of_edits_equal_brute_force(spark):
     chain = [prose(7, 900)]
     for step in range(12):
