@@ -17,8 +17,9 @@ from kindred.operators.predictors import DEFAULT_K_WITH_SELF
 from kindred.operators.ratings import PAIR
 from kindred.operators.recommend import LIST_LENGTH, as_lists, titled_items
 from kindred.operators.similarity import kernels
+from kindred.operators.similarity.limits import Limits
 from kindred.operators.similarity.neighbors import other_neighbors_with_self
-from kindred.operators.similarity.tiles import VETO, Limits, offer_tiles
+from kindred.operators.similarity.tiles import VETO, offer_tiles
 from kindred.operators.similarity.vectors import UserVectors
 from kindred.operators.similarity.votes import neighbor_deviations
 from kindred.plans.concurrency import together

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from kindred.operators.ratings import PAIR
 from kindred.operators.similarity import kernels
+from kindred.operators.similarity.limits import Limits
 from kindred.operators.similarity.neighbors import best_matches
 from kindred.operators.similarity.pairs import BYTES_PER_SIMILARITY, user_pairs
-from kindred.operators.similarity.tiles import Limits, Tiles, joined_pairs
+from kindred.operators.similarity.tiles import Tiles, joined_pairs
 from kindred.operators.similarity.vectors import UserVectors
 from kindred.plans.joins import skew_join, union_all
 from kindred.plans.ranking import top_n

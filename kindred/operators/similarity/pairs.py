@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from kindred.operators.similarity import kernels
 from kindred.operators.similarity.hits import Hits, fingerprints
+from kindred.operators.similarity.limits import Limits
 from kindred.operators.similarity.overlaps import overlap_moments, overlapping_pairs
-from kindred.operators.similarity.tiles import Limits, Tiles, joined_pairs, pair_similarity
+from kindred.operators.similarity.tiles import Tiles, joined_pairs, pair_similarity
 from kindred.operators.similarity.vectors import ItemSets, UserVectors
 from kindred.plans.concurrency import many_tasks
 from kindred.plans.joins import side_by_side, skew_join, union_all

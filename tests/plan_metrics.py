@@ -1,9 +1,11 @@
 """What the plans of a test really did."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from pathlib import Path
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def children(step: JavaObject) -> list[JavaObject]:
@@ -32,3 +34,18 @@ def rows_read(rows: DataFrame, table_name: str = "") -> int:
     counted = rows.groupBy().count()
     counted.collect()
     return sum(scan.metrics().apply("numOutputRows").value() for scan, *_ in scans(counted, table_name))
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run the action in a local session, and tell the size of the shuffle files that it left on the disk."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, total = files(), 0
+    action()
+    for file in files() - earlier:
+        with suppress(FileNotFoundError):
+            total += file.stat().st_size
+    return total

@@ -13,7 +13,7 @@ from kindred.operators.similarity.norm_search import NormSearch
 from kindred.operators.similarity.tiles import Search, Tiles
 from tests.brute_force import DenseRatings, best_cosines
 from tests.compare import assert_rows
-from tests.plan_metrics import rows_read
+from tests.plan_metrics import rows_read, shuffled_bytes
 from tests.sample_data import frame, long_tailed_ratings, skewed_ratings
 
 ALWAYS = {"spark.kindred.pruning_products": 0}
@@ -81,6 +81,24 @@ def test_a_crowd_that_ties_on_two_hits_is_ruled_out_by_its_ids(spark, work):
     assert sum(work) < 300 * 3000
 
 
+@pytest.mark.parametrize("k", [1, 60])
+def test_indexes_by_block_are_exact_for_twins_a_guest_and_extreme_ids(spark, configure, k):
+    limits = {"copied_ratings": 0, "tile_values": 1500, "tile_pairs": 400, "block_ratings": 40, "prolific_items": 40}
+    configure({f"spark.kindred.{name}": limit for name, limit in limits.items()})
+    rows = skewed_ratings(seed=11)
+    weights = TrainingSet(frame(spark, rows)).vectors.weights
+    expected = [row for row in DenseRatings(rows).neighbors(k) if row[2] > 0]
+    assert_rows(neighbors.pruned_neighbors(weights, weights, k), expected)
+
+
+def test_a_large_search_shuffles_neither_postings_nor_candidates(spark, configure):
+    configure({"spark.kindred.copied_ratings": 100_000})
+    rows, weights = long_tailed_ratings(3000), vectors_of(spark, 3000).weights
+    expected = best_cosines(rows, range(3000), 3)
+    shuffled = shuffled_bytes(spark, lambda: assert_rows(neighbors.pruned_neighbors(weights, weights, 3), expected))
+    assert 0 < shuffled < 100 * len(rows)
+
+
 def test_pruning_is_chosen_by_the_products_per_rating(spark, configure):
     weights = vectors_of(spark, 3000).weights
     assert not neighbors.pruning_pays(Tiles(weights, weights), Search("cosine", 10))
