@@ -3,13 +3,14 @@
 import numpy as np
 import pytest
 
-from kindred.operators.predictors import TrainingSet, predict_many
+from kindred.operators.predictors import TrainingSet, predict_hits, predict_many
 from kindred.operators.similarity import hit_votes
 from kindred.operators.similarity.hits import Hits
 from kindred.operators.similarity.tiles import Tiles
 from kindred.operators.similarity.votes import Poll
 from tests.brute_force import DenseRatings
 from tests.compare import assert_rows
+from tests.plan_metrics import shuffled_bytes
 from tests.sample_data import frame, with_hits
 
 METRICS = ("cosine", "jaccard")
@@ -67,3 +68,17 @@ def test_any_number_of_shared_hits_and_own_ratings_of_the_target_are_exact(spark
     found = poll.requests.join(poll.deviations_of_all(METRICS, hits), ["user_id", "item_id"], "left").fillna(0.0)
     moves = [dense.voted_deviations(dense.similarity(metric)) for metric in METRICS]
     assert_rows(found, [(u, i, *(move[dense.row_of[u], dense.column_of[i]] for move in moves)) for u, i in targets])
+
+
+def test_pairs_that_share_a_lesser_hit_are_not_shuffled(spark, configure):
+    configure({"spark.kindred.tile_values": 50_000, "spark.kindred.block_ratings": 100})
+    rows = with_hits(12, n_users=1500)
+    # Two users are too wide for a block, and each lacks hits that the other has rated.
+    rows += [(-user, item, 1.0 + item % 5) for user in (1, 2) for item in [*range(user - 1, 12, 2), *range(1000, 1200)]]
+    training, dense = TrainingSet(frame(spark, rows)), DenseRatings(rows)
+    hits = [dense.items[column] for column in np.argsort(-dense.rated.sum(axis=0), kind="stable")[:3]]
+    targets = sorted({(user, hit) for user in dense.users for hit in hits} - {row[:2] for row in rows})
+    by_cosine, by_jaccard = (dense.predictions(targets, None, metric=metric) for metric in METRICS)
+    expected = [(*one, other[2]) for one, other in zip(by_cosine, by_jaccard)]
+    shuffled = shuffled_bytes(spark, lambda: assert_rows(predict_hits(training, 3), expected, tolerance=1e-8))
+    assert 0 < shuffled < 500 * len(rows)
