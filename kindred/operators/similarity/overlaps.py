@@ -3,8 +3,10 @@
 The moments come from the side of the items. All overlaps add up to the squared audiences of the items, and
 their squares to the squared audiences of the ordered pairs of items.
 
-Who overlaps at all is a union of audiences, which bitmaps count 64 users at a time. Hits stay out of the
-bitmaps: users with the same hits are one class, and two classes overlap as a whole or not at all.
+Who overlaps at all is a union of audiences. Bitmaps count the long ones 64 users at a time. Hits stay out of it:
+users with the same hits are one class, and two classes overlap as a whole or not at all.
+
+Pairs of users and pairs of items are both counted inside the tiles of a `Grid`, each of which returns one number.
 """
 
 from math import isqrt
@@ -13,10 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.operators.ratings import PAIR
-from kindred.operators.similarity.tiles import Limits, joined_pairs
+from kindred.operators.similarity.grid import Grid, blocks_for
+from kindred.operators.similarity.limits import Limits
+from kindred.operators.similarity.overlap_kernels import partner_counts, squared_overlaps
+from kindred.operators.similarity.tiles import joined_pairs
 from kindred.operators.similarity.vectors import ItemSets
-from kindred.plans.concurrency import many_tasks
-from kindred.plans.joins import skew_join, spread_join, union_all
+from kindred.plans.joins import skew_join, spread_join, stored_side, union_all
 from kindred.plans.scratch import materialize
 
 # The hits of a class are the bits of one number. Any further ones go into the bitmaps like other items.
@@ -29,12 +33,10 @@ def overlap_moments(sets: ItemSets) -> DataFrame:
     # A user with more items is cheaper to hold against all ratings than to pair their items.
     most_items = min(isqrt(2 * sets.n_entries), Limits.of(spark).prolific_items)
     is_narrow = f"n_items <= {most_items}"
-    items = sets.entries.groupBy("item_id").agg(
-        F.expr("pow(count(*), 2) AS overlaps"), F.expr(f"pow(count_if({is_narrow}), 2) AS squares")
-    )
-    narrow = sets.entries.where(is_narrow).select(PAIR).repartition(many_tasks(spark), "user_id")
-    couples = narrow.join(narrow.toDF("user_id", "other_id").hint("merge"), "user_id").where("item_id < other_id")
-    parts = [items, couples.groupBy("item_id", "other_id").agg(F.expr("2D * count(*) * count(*) AS squares"))]
+    counts = F.expr("count(*) AS n_raters"), F.expr(f"count_if({is_narrow}) AS n_narrow")
+    items = materialize(sets.entries.groupBy("item_id").agg(*counts))
+    parts = [items.selectExpr("pow(n_raters, 2) AS overlaps", "pow(n_narrow, 2) AS squares")]
+    parts.append(_between_items(sets.entries.where(is_narrow), items, sets.n_entries))
     if sets.most_items > most_items:
         with_wide = joined_pairs(sets.weights.where(f"NOT {is_narrow}"), sets.weights)
         parts.append(with_wide.selectExpr(f"if(neighbor_{is_narrow}, 2, 1) * pow(overlap, 2) AS squares"))
@@ -46,16 +48,18 @@ def overlapping_pairs(sets: ItemSets) -> DataFrame:
     """One row with the number of `overlapping_pairs`, self-pairs included."""
     limits = Limits.of(sets.entries.sparkSession)
     hits = _hits(sets, limits.hit_raters)
-    users = sets.users.selectExpr("user_id", "0L AS class")
+    is_narrow = f"n_items <= {limits.block_ratings}"
+    narrow = sets.entries.where(is_narrow).select(PAIR)
+    parts = [Grid.triangle(narrow, blocks_for(narrow, sets.n_entries)).run(partner_counts, "n_pairs long", hits=hits)]
     if hits:
         bits = ", ".join(f"{item}L, {1 << bit}L" for bit, item in enumerate(hits))
-        users = sets.entries.groupBy("user_id").agg(F.expr(f"nvl(bit_or(map({bits})[item_id]), 0L) AS class"))
-    users = materialize(users.sortWithinPartitions("class").withColumn("number", F.monotonically_increasing_id()))
-
-    others = skew_join(sets.entries.where(~F.col("item_id").isin(hits)), users, "user_id")
-    parts = [_through_other_items(others, limits.part_raters), users.selectExpr("count_if(class = 0) AS n_pairs")]
-    if hits:
-        parts.append(_through_hits(users, limits.part_raters))
+        fans = narrow.where(F.col("item_id").isin(hits)).groupBy("user_id")
+        fans = materialize(fans.agg(F.expr(f"bit_or(map({bits})[item_id]) AS class")).select("class"))
+        parts.append(_through_hits(fans, limits.part_raters))
+    if sets.most_items > limits.block_ratings:
+        with_wide = joined_pairs(sets.weights.where(f"NOT {is_narrow}"), sets.weights)
+        parts.append(with_wide.selectExpr(f"sum(if(neighbor_{is_narrow}, 2, 1)) AS n_pairs"))
+        parts.append(sets.users.selectExpr(f"count_if(NOT {is_narrow}) AS n_pairs"))
     return union_all(parts).selectExpr("sum(n_pairs) AS overlapping_pairs")
 
 
@@ -74,15 +78,15 @@ def _through_hits(users: DataFrame, part_rows: int) -> DataFrame:
     return met.where("class & their_class & (bit - 1) = 0").selectExpr("sum(count * their_count) AS n_pairs")
 
 
-def _through_other_items(entries: DataFrame, part_rows: int) -> DataFrame:
-    """Twice the partners who come after each user and share no hit with them."""
-    bitmaps = entries.groupBy("item_id", F.expr("class AS their_class"), F.expr("shiftright(number, 6) AS word"))
-    bitmaps = bitmaps.agg(F.expr("bit_or(shiftleft(1L, CAST(number & 63 AS INT))) AS raters"))
-    later = "if(word = shiftright(number, 6), shiftleft(-2L, CAST(number & 63 AS INT)), -1L)"
-    return (
-        spread_join(entries.select("item_id", "class", "number"), bitmaps, ["item_id"], part_rows)
-        .where("word >= shiftright(number, 6) AND class & their_class = 0")
-        .groupBy("number", "word")
-        .agg(F.expr("bit_or(raters) AS partners"))
-        .selectExpr(f"2 * sum(bit_count(partners & {later})) AS n_pairs")
-    )
+def _between_items(entries: DataFrame, items: DataFrame, n_entries: int) -> DataFrame:
+    """The `squares` of the common audiences of two different items. Items too wide for a block are joined."""
+    turned = entries.selectExpr("item_id AS user_id", "user_id AS item_id")
+    is_wide = F.col("n_narrow") > Limits.of(entries.sparkSession).block_ratings
+    wide, parts = stored_side(items.where(is_wide).selectExpr("item_id AS user_id", "true AS is_wide")), []
+    if not wide.isEmpty():
+        marked = skew_join(turned, wide, "user_id", "left").selectExpr("*", "1D AS weight")
+        with_wide = joined_pairs(marked.where("is_wide"), marked, ["is_wide"])
+        parts.append(with_wide.selectExpr("if(neighbor_is_wide, 1, 2) * pow(overlap, 2) AS squares"))
+        turned = marked.where("is_wide IS NULL").select(PAIR)
+    grid = Grid.triangle(turned, blocks_for(turned, n_entries))
+    return union_all([*parts, grid.run(squared_overlaps, "squares double")])

@@ -7,7 +7,8 @@ from kindred.operators.similarity.pairs import overlap_stats
 from kindred.operators.similarity.vectors import ItemSets
 from tests.brute_force import DenseRatings
 from tests.compare import assert_rows
-from tests.sample_data import frame, skewed_ratings, with_hits
+from tests.plan_metrics import shuffled_bytes
+from tests.sample_data import frame, long_tailed_ratings, skewed_ratings, with_hits
 
 
 def assert_exact(spark, rows):
@@ -41,3 +42,14 @@ def test_the_fans_of_hits_are_not_paired(spark, configure, monkeypatch):
     monkeypatch.setattr(overlaps, "spread_join", counted)
     assert_exact(spark, with_hits(3, n_users=2000))
     assert sum(joined) < 15 * 2000
+
+
+def test_users_and_items_that_are_too_wide_for_a_block(spark, configure):
+    configure({"spark.kindred.hit_raters": 45, "spark.kindred.block_ratings": 10, "spark.kindred.tile_values": 1200})
+    assert_exact(spark, skewed_ratings(seed=11))
+
+
+def test_neither_pairs_of_users_nor_pairs_of_items_are_shuffled(spark, configure):
+    configure({"spark.kindred.hit_raters": 1000})
+    rows = long_tailed_ratings(3000, n_items=2000)
+    assert 0 < shuffled_bytes(spark, lambda: assert_exact(spark, rows)) < 100 * len(rows)
