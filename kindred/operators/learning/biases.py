@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kindred.operators.learning.pair_tiles import PairTiles
 from kindred.operators.ratings import PAIR
-from kindred.plans.joins import skew_join
-from kindred.plans.scratch import iterate, materialize
+from kindred.plans.scratch import iterate, materialize, stored_result
 
 # A bias is shrunk as if its user or item had this many more ratings at the global mean.
 BIAS_PENALTY = 10.0
@@ -19,19 +19,23 @@ def fit_rating_biases(ratings: DataFrame, penalty: float = BIAS_PENALTY, toleran
     The biases minimise the squared error of mean + user bias + item bias, plus `penalty` times their
     own squares, to within `tolerance` stars. The best user biases follow directly from the item biases,
     which are found by preconditioned conjugate gradients. Plain alternation would take many times the
-    passes, because a constant can move from one side to the other at almost no cost.
+    passes, because a constant can move from one side to the other at almost no cost. No pass shuffles the
+    ratings; see `PairTiles`.
     """
-    mean = ratings.agg(F.avg("rating")).first()[0] or 0.0
+    n_ids = "greatest(approx_count_distinct(user_id), approx_count_distinct(item_id))"
+    mean, *sizes = ratings.selectExpr("nvl(avg(rating), 0D)", "count(*)", n_ids).first()
     pairs = ratings.groupBy(PAIR).agg(F.expr("count(*) AS n"), F.expr(f"sum(rating - {mean}D) AS excess"))
-    pairs = materialize(pairs)
+    return stored_result(ratings.sparkSession, lambda: _fit(PairTiles.store(pairs, *sizes), mean, penalty, tolerance))
 
+
+def _fit(tiles: PairTiles, mean: float, penalty: float, tolerance: float) -> DataFrame:
     def user_biases(rows: DataFrame, unexplained: str) -> DataFrame:
         return rows.groupBy("user_id").agg(
             F.expr("sum(n) AS n_ratings"), F.expr(f"sum({unexplained}) / (sum(n) + {penalty}D) AS bias")
         )
 
     items = (
-        skew_join(pairs, user_biases(pairs, "excess"), "user_id")
+        tiles.beside(user_biases(tiles.pairs, "excess"), "user_id")
         .groupBy("item_id")
         .agg(
             F.expr("sum(n) AS n_item_ratings"),
@@ -43,8 +47,8 @@ def fit_rating_biases(ratings: DataFrame, penalty: float = BIAS_PENALTY, toleran
 
     def with_response(items: DataFrame) -> DataFrame:
         """Add how the residuals respond to a move along the direction, once the users have adjusted to it."""
-        moved = skew_join(pairs, items.select("item_id", "direction"), "item_id")
-        adjusted = skew_join(pairs, user_biases(moved, "n * direction"), "user_id")
+        moved = tiles.beside(items.select("item_id", "direction"), "item_id")
+        adjusted = tiles.beside(user_biases(moved, "n * direction"), "user_id")
         absorbed = adjusted.groupBy("item_id").agg(F.expr("sum(n * bias) AS absorbed"))
         response = f"(n_item_ratings + {penalty}D) * direction - absorbed AS response"
         return items.join(absorbed, "item_id").selectExpr(*items.columns, response)
@@ -76,7 +80,7 @@ def fit_rating_biases(ratings: DataFrame, penalty: float = BIAS_PENALTY, toleran
 
     start = materialize(items).selectExpr("*", "0D AS item_bias", "residual / diagonal AS direction")
     items = iterate(with_response(start), descend)
-    users = user_biases(skew_join(pairs, items.select("item_id", "item_bias"), "item_id"), "excess - n * item_bias")
+    users = user_biases(tiles.beside(items.select("item_id", "item_bias"), "item_id"), "excess - n * item_bias")
     return users.selectExpr("'user' AS level", "user_id AS id", "n_ratings", f"{mean}D + bias AS adjusted_avg").union(
         items.selectExpr("'item'", "item_id", "n_item_ratings", f"{mean}D + item_bias")
     )

@@ -40,7 +40,7 @@ class ResidualBlocks:
     def store(cls, residuals: DataFrame, n_ratings: int, block_ratings: int) -> "ResidualBlocks":
         """Lay out one `residual` per pair. `user_id_ratings` and `item_id_ratings` count the pairs of its ids."""
         n_blocks = max(residuals.sparkSession.sparkContext.defaultParallelism, ceil(n_ratings / block_ratings))
-        spark = session_with(residuals.sparkSession, _block_settings(n_blocks))
+        spark = session_with(residuals.sparkSession, block_settings(n_blocks))
         labels, part_ratings = bucket_labels(residuals.sparkSession, n_blocks), ceil(PART_SHARE * n_ratings / n_blocks)
         for key, other in OTHER_SIDE.items():
             part = f"pmod(xxhash64({other}), ceil({key}_ratings / {max(1, part_ratings)}))"
@@ -69,7 +69,8 @@ class ResidualBlocks:
         return solved(equations, rank).selectExpr(key, "solution AS vector")
 
 
-def _block_settings(n_blocks: int) -> dict[str, str]:
+def block_settings(n_blocks: int) -> dict[str, str]:
+    """The settings of a session in which joins read this many buckets where they lie."""
     return {
         "spark.sql.shuffle.partitions": str(n_blocks),
         "spark.sql.sources.bucketing.maxBuckets": str(n_blocks),

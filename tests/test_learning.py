@@ -7,6 +7,7 @@ import pytest
 
 from kindred.jobs.training import train_association_model, train_factor_model
 from kindred.operators.evaluation import mean_absolute_error
+from kindred.operators.learning.biases import fit_rating_biases
 from kindred.operators.learning.blend import BLENDED_MODELS, blend_predictors
 from kindred.operators.learning.factors import FactorModel, FactorSettings
 from kindred.operators.predictors import predict_baseline, predict_many
@@ -16,6 +17,7 @@ from kindred.queries.inputs import held_out, movies, rating_log
 from kindred.queries.sql_parts import TEST, TRAIN
 from tests.brute_force import DenseRatings
 from tests.compare import assert_rows, duckdb_result
+from tests.plan_metrics import shuffled_bytes
 from tests.sample_data import GUEST, frame, skewed_ratings
 
 
@@ -29,6 +31,13 @@ def test_biases_reach_the_exact_minimum(spark, awkward_dir):
     assert_rows(prediction.fit_rating_biases(spark, awkward_dir), expected, tolerance=1e-3)
 
 
+def test_the_steps_of_the_bias_fit_shuffle_no_ratings(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    ids = "pmod(xxhash64(id, 1), 1000) AS user_id", "pmod(xxhash64(id, 2), 1000) AS item_id"
+    ratings = spark.range(100_000).selectExpr(*ids).selectExpr("*", "1D + user_id % 3 + item_id % 3 AS rating")
+    assert 0 < shuffled_bytes(spark, lambda: fit_rating_biases(ratings).collect()) < 80 * 100_000
+
+
 def test_the_blend_is_the_least_squares_one(spark, awkward_dir):
     predicted = predict_many(*held_out(spark, awkward_dir), BLENDED_MODELS).toArrow().to_pandas().dropna()
     design = predicted[[f"{model}_prediction" for model in BLENDED_MODELS]].assign(intercept=1.0)
