@@ -60,7 +60,7 @@ def overlapping_pairs(sets: ItemSets) -> DataFrame:
         with_wide = joined_pairs(sets.weights.where(f"NOT {is_narrow}"), sets.weights)
         parts.append(with_wide.selectExpr(f"sum(if(neighbor_{is_narrow}, 2, 1)) AS n_pairs"))
         parts.append(sets.users.selectExpr(f"count_if(NOT {is_narrow}) AS n_pairs"))
-    return union_all(parts).selectExpr("sum(n_pairs) AS overlapping_pairs")
+    return union_all(parts).selectExpr("nvl(sum(n_pairs), 0) AS overlapping_pairs")
 
 
 def _hits(sets: ItemSets, hit_raters: int) -> list[int]:

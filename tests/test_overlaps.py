@@ -3,7 +3,7 @@
 import numpy as np
 
 from kindred.operators.similarity import overlaps
-from kindred.operators.similarity.pairs import overlap_stats
+from kindred.operators.similarity.pairs import overlap_stats, similarity_storage
 from kindred.operators.similarity.vectors import ItemSets
 from tests.brute_force import DenseRatings
 from tests.compare import assert_rows
@@ -53,3 +53,7 @@ def test_neither_pairs_of_users_nor_pairs_of_items_are_shuffled(spark, configure
     configure({"spark.kindred.hit_raters": 1000})
     rows = long_tailed_ratings(3000, n_items=2000)
     assert 0 < shuffled_bytes(spark, lambda: assert_exact(spark, rows)) < 100 * len(rows)
+
+
+def test_no_ratings_need_no_storage(spark):
+    assert_rows(similarity_storage(ItemSets.of(frame(spark, []))), [(0, 0)])
