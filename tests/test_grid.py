@@ -60,3 +60,16 @@ def test_related_titles_do_not_shuffle_a_copy_of_the_lists_per_block(spark, conf
     configure(limits(block_ratings=400, tile_values=100_000))
     shuffled = shuffled_bytes(spark, lambda: assert_rows(items.similar_items(vectors, titles), expected))
     assert 0 < shuffled < 100 * len(rows)
+
+
+def assert_predicts_without_copies(spark, configure, predict, k):
+    configure(limits(block_ratings=400, tile_values=100_000))
+    rows = long_tailed_ratings(1500, n_items=600, flatness=100)
+    training, targets = TrainingSet(frame(spark, rows)), [(user, user % 600, 3.0) for user in range(1500)]
+    expected = DenseRatings(rows).predictions(targets, k)
+    shuffled = shuffled_bytes(spark, lambda: assert_rows(predict(training, frame(spark, targets)), expected))
+    assert 0 < shuffled < 150 * len(rows)
+
+
+def test_the_votes_of_all_raters_shuffle_no_copies_of_the_lists(spark, configure):
+    assert_predicts_without_copies(spark, configure, predict_cosine, None)
