@@ -1,6 +1,7 @@
 """Tiles over stored blocks: exact against brute force, and without a shuffled copy of the lists for each block."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -73,3 +74,7 @@ def assert_predicts_without_copies(spark, configure, predict, k):
 
 def test_the_votes_of_all_raters_shuffle_no_copies_of_the_lists(spark, configure):
     assert_predicts_without_copies(spark, configure, predict_cosine, None)
+
+
+def test_the_votes_of_neighbors_shuffle_no_copies_of_the_lists(spark, configure):
+    assert_predicts_without_copies(spark, configure, partial(predict_knn, k=10), 10)
