@@ -4,11 +4,12 @@ Each side is cut into blocks of whole users, by ranges of ids, and stored once.
 make a tile, which a task reads from the shared folder. So the disk holds a rating once per side, however many users
 it meets. The price is that a block is read once for every block of the other side.
 
-A tile has the whole similarity of its pairs, but only some of a user's partners. Where partners are ranked, it
-passes on the scores of its best ones, at a few bytes each, and those are merged for a few users at a time.
+A tile has the whole similarity of its pairs, but only some of a user's partners. So where partners are ranked, a
+task keeps some left users and goes through a strip of right blocks, holding only the places that can still win. If
+there are several strips, each passes on the scores of its best places, which are merged for a few users at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from math import ceil, inf, sqrt
@@ -32,7 +33,7 @@ MIN_BLOCK_ENTRIES = 20_000
 
 @dataclass(frozen=True)
 class Blocks:
-    """One stored row per block, with its `first_id` and its packed `entries`."""
+    """One stored row per block, with its `number`, its `first_id` and its packed `entries`."""
 
     rows: DataFrame
     n_blocks: int
@@ -42,7 +43,8 @@ class Blocks:
     def store(cls, entries: DataFrame, order: Sequence[str], n_blocks: int) -> "Blocks":
         ordered = entries.repartitionByRange(n_blocks, "user_id").sortWithinPartitions(*order)
         packed = ordered.mapInArrow(grid_kernels.pack_block, grid_kernels.BLOCK_SCHEMA)
-        rows, found = measured(packed, "count(*) AS n_blocks", "nvl(sum(n_users), 0) AS n_users")
+        numbered = packed.selectExpr("*", "spark_partition_id() AS number")
+        rows, found = measured(numbered, "nvl(max(number) + 1, 0) AS n_blocks", "nvl(sum(n_users), 0) AS n_users")
         return cls(rows, **found)
 
 
@@ -76,7 +78,12 @@ class Grid:
 
     def run(self, kernel: Kernel, schema: str, **options) -> DataFrame:
         """Reduce every tile with `kernel(tile, **options)`."""
-        return self._reduced(partial(kernel, **options), schema)
+        left = self.left.rows.selectExpr("first_id AS left_id", "entries AS left")
+        right = self.right.rows.selectExpr("first_id AS right_id", "entries AS right")
+        tiles = left.crossJoin(right.hint("shuffle_replicate_nl"))
+        if self.left is self.right:
+            tiles = tiles.where("left_id <= right_id")
+        return tiles.mapInArrow(grid_kernels.as_map_function(partial(kernel, **options), self.within), schema)
 
     def ranked(
         self, kernel: RankingKernel, schema: str, k: int, population: int | None = None, products: float = inf
@@ -85,21 +92,39 @@ class Grid:
 
         They get the `user_id`, `similarity` and `rank` of their place. No more pairs meet than there are `products`.
         """
-        n_places = min(products, self.left.n_users * k * self.right.n_blocks) / max(1, self.left.n_blocks)
+        n_slices = self._slices(min(products, self.left.n_users * k))
+        n_held = min(products, self.left.n_users * k * max(self._n_strips, grid_kernels.HELD_LISTS + 1))
         # A merge holds its places twice, as they came and in order.
-        n_parts = max(1, ceil(2 * n_places / Limits.of(self.left.rows.sparkSession).tile_pairs))
-        contend = partial(grid_kernels.packed_contenders, kernel=partial(kernel, k=k))
-        contenders = self._reduced(contend, grid_kernels.CONTENDER_SCHEMA, n_parts)
+        n_parts = max(1, ceil(2 * n_held / max(1, self.left.n_blocks * n_slices) / self._limits.tile_pairs))
+        contend = partial(grid_kernels.strip_contenders, kernel=partial(kernel, k=k), k=k)
         merge = grid_kernels.as_merge_function(k, population, StructType.fromDDL(schema).names)
+        if self._n_strips == 1:
+            return self._by_strip(partial(contend, finish=merge), schema, n_slices, n_parts)
+        contenders = self._by_strip(contend, grid_kernels.CONTENDER_SCHEMA, n_slices, n_parts)
         return contenders.groupBy("block", "part").applyInArrow(merge, schema)
 
-    def _reduced(self, kernel: Kernel, schema: str, n_parts: int = 1) -> DataFrame:
-        left = self.left.rows.selectExpr("first_id AS left_id", "entries AS left")
-        right = self.right.rows.selectExpr("first_id AS right_id", "entries AS right")
-        tiles = left.crossJoin(right.hint("shuffle_replicate_nl"))
-        if self.left is self.right:
-            tiles = tiles.where("left_id <= right_id")
-        return tiles.mapInArrow(grid_kernels.as_map_function(kernel, self.within, n_parts), schema)
+    @property
+    def _limits(self) -> Limits:
+        return Limits.of(self.left.rows.sparkSession)
+
+    @property
+    def _n_strips(self) -> int:
+        return max(1, ceil(self.right.n_blocks / self._limits.strip_blocks))
+
+    def _slices(self, n_values: float = 0) -> int:
+        """Into how many slices each left block is cut, to keep the cores busy and share out `n_values` to hold."""
+        busy = self.left.rows.sparkSession.sparkContext.defaultParallelism / self._n_strips
+        return ceil(max(busy, n_values / self._limits.tile_values) / max(1, self.left.n_blocks))
+
+    def _by_strip(self, reduce: Callable, schema: str, n_slices: int, n_parts: int = 1) -> DataFrame:
+        """What `reduce(tiles)` makes of each slice of left users with each strip of right blocks."""
+        cut = partial(grid_kernels.slice_blocks, n_slices=n_slices)
+        slices = self.left.rows.mapInArrow(cut, grid_kernels.SLICE_SCHEMA)
+        slices = slices.repartitionById(max(1, self.left.n_blocks * n_slices), "slice")
+        strips = self.right.rows.selectExpr("entries AS right").coalesce(self._n_strips)
+        # The first side of the product is streamed, and only the second is held.
+        tiles = strips.crossJoin(slices.hint("shuffle_replicate_nl"))
+        return tiles.mapInArrow(grid_kernels.as_strip_function(reduce, self.within, n_parts), schema)
 
 
 def blocks_for(entries: DataFrame, n_entries: int, more_values: int = 0) -> int:

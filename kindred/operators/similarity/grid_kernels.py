@@ -5,8 +5,9 @@ A ranking kernel yields `Contenders`: the places that the users of one step coul
 """
 
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,11 @@ from kindred.operators.similarity.kernels import Columns, Kernel, Pairs, Side, T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_SCHEMA = "first_id long, n_users long, entries binary"
-CONTENDER_SCHEMA = "block long, part long, first_id long, places binary, results binary"
+SLICE_SCHEMA = "slice int, left binary"
+CONTENDER_SCHEMA = "block long, part long, first_id long, n_places long, places binary, results binary"
+
+# A task drops the places that have lost once it holds this many full lists per user.
+HELD_LISTS = 2
 
 Contenders = tuple[Columns, Columns]
 RankingKernel = Callable[..., Iterator[Contenders]]
@@ -36,30 +41,73 @@ def pack_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"first_id": [users.min()], "n_users": [len(users)], "entries": [_packed(entries)]})
 
 
-def as_map_function(kernel: Kernel, within: Sequence[str], n_parts: int) -> Callable:
+def slice_blocks(batches: Iterator[pa.RecordBatch], n_slices: int) -> Iterator[pa.RecordBatch]:
+    """Cut blocks that are ordered by user into numbered slices of equally many users."""
+    for batch in batches:
+        for number, cell in zip(batch["number"].to_pylist(), batch["entries"]):
+            entries = _opened(cell)
+            starts = runs(pd.factorize(entries["user_id"].to_numpy())[0])[0]
+            edges = [*(some[0] for some in np.array_split(starts, min(n_slices, len(starts)))), len(entries)]
+            for at, (start, end) in enumerate(pairwise(edges), number * n_slices):
+                yield pa.record_batch({"slice": pa.array([at], pa.int32()), "left": [_packed(entries[start:end])]})
+
+
+def as_map_function(kernel: Kernel, within: Sequence[str]) -> Callable:
     def reduce_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for left, right in zip(batch["left"], batch["right"]):
-                yield from map(pa.record_batch, kernel(_tile(_unpacked(left), _unpacked(right), within, n_parts)))
+                yield from map(pa.record_batch, kernel(_tile(_unpacked(left), _unpacked(right), within)))
 
     return reduce_tiles
 
 
-def packed_contenders(tile: Tile, kernel: RankingKernel) -> Iterator[dict[str, list]]:
+def as_strip_function(reduce: Callable, within: Sequence[str], n_parts: int) -> Callable:
+    """For a task with a single slice. Its tiles have only those right entries whose item is in the slice."""
+
+    def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Tile]:
+        left = None
+        for batch in batches:
+            for own, theirs in zip(batch["left"], batch["right"]):
+                if left is None:
+                    left = _unpacked(own)
+                    items = np.sort(pd.unique(left["item_id"]))
+                right = _opened(theirs)
+                rated = right["item_id"].to_numpy()
+                right = right.filter(items[np.searchsorted(items, rated, "right") - 1] == rated)
+                if len(right):
+                    yield _tile(dict(left), _columns(right), within, n_parts)
+
+    def reduce_strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from reduce(tiles(batches))
+
+    return reduce_strip
+
+
+def strip_contenders(
+    tiles: Iterator[Tile], kernel: RankingKernel, k: int, finish: Callable | None = None
+) -> Iterator[pa.RecordBatch]:
+    """The `packed_contenders` that can still win after all tiles, or what `finish` makes of those of each part."""
+    held: dict[int, list[pa.RecordBatch]] = defaultdict(list)
+    for tile in tiles:
+        most_places = HELD_LISTS * k * np.bincount(tile.parts)
+        for row in packed_contenders(tile, kernel):
+            part = row["part"][0].as_py()
+            held[part].append(row)
+            if sum(one["n_places"][0].as_py() for one in held[part]) > most_places[part]:
+                held[part] = _without_losers(held[part], k)
+    for rows in held.values():
+        yield from finish(rows) if finish else _without_losers(rows, k)
+
+
+def packed_contenders(tile: Tile, kernel: RankingKernel) -> Iterator[pa.RecordBatch]:
     """What a ranking kernel yields, in one row for each part of the left block."""
 
     def part_of(step: Contenders) -> int:
         return tile.parts[np.searchsorted(tile.left.user_ids, step[0]["user_id"][0])]
 
     for part, steps in groupby((step for step in kernel(tile) if len(step[0]["user_id"])), part_of):
-        places, results = map(_stacked, zip(*steps))
-        # Rounded similarities take half the space as whole numbers.
-        whole = np.rint(np.clip(places["similarity"], -1, 1) * 10.0**SCORE_DECIMALS).astype(np.int32)
-        if np.array_equal(whole / 10.0**SCORE_DECIMALS, places["similarity"]):
-            places["similarity"] = whole
-        row = {"block": tile.left.user_ids[0], "part": part, "first_id": tile.right.user_ids[0]}
-        row |= {"places": _packed(pa.table(places)), "results": _packed(pa.table(results))}
-        yield {name: [value] for name, value in row.items()}
+        origin = {"block": [tile.left.user_ids[0]], "part": [part], "first_id": [tile.right.user_ids[0]]}
+        yield _contender_row(origin, *map(_stacked, zip(*steps)))
 
 
 def as_merge_function(k: int, population: int | None, names: Sequence[str]) -> Callable:
@@ -135,7 +183,33 @@ def _contenders(pairs: Pairs, similarity: np.ndarray, k: int, is_signed: bool) -
     return np.concatenate([index, np.flatnonzero((similarity < 0) & np.repeat(n_ahead < k, sizes))])
 
 
-def _tile(left: Columns, right: Columns, within: Sequence[str], n_parts: int) -> Tile:
+def _contender_row(origin: dict[str, list], places: Columns, results: Columns) -> pa.RecordBatch:
+    # Rounded similarities take half the space as whole numbers.
+    whole = np.rint(np.clip(places["similarity"], -1, 1) * 10.0**SCORE_DECIMALS).astype(np.int32)
+    if np.array_equal(whole / 10.0**SCORE_DECIMALS, places["similarity"]):
+        places = places | {"similarity": whole}
+    packed = {"places": [_packed(pa.table(places))], "results": [_packed(pa.table(results))]}
+    return pa.record_batch(origin | {"n_places": [len(whole)]} | packed)
+
+
+def _without_losers(rows: list[pa.RecordBatch], k: int) -> list[pa.RecordBatch]:
+    """The contenders of one part, less the positive places that have `k` others ahead of them."""
+    rows = sorted(rows, key=lambda row: row["first_id"][0].as_py())
+    pieces = [_places(row["places"][0]) for row in rows]
+    user, similarity = (np.concatenate([piece[name] for piece in pieces]) for name in ("user_id", "similarity"))
+    order, survives, kept = np.argsort(user, kind="stable"), similarity < 0, []
+    survives[order[best_places(pd.factorize(user[order])[0], similarity[order], k, None)[0]]] = True
+    ends = np.cumsum([len(piece["user_id"]) for piece in pieces])
+    for row, places, stays in zip(rows, pieces, np.split(survives, ends[:-1])):
+        if stays.any():
+            of_rows = np.repeat(stays, places["n_rows"])
+            results = {name: values[of_rows] for name, values in _unpacked(row["results"][0]).items()}
+            origin = row.select(["block", "part", "first_id"]).to_pydict()
+            kept.append(_contender_row(origin, {name: values[stays] for name, values in places.items()}, results))
+    return kept
+
+
+def _tile(left: Columns, right: Columns, within: Sequence[str], n_parts: int = 1) -> Tile:
     def numbered(key: str) -> tuple[np.ndarray, np.ndarray]:
         return pd.factorize(np.concatenate([left.pop(key), right.pop(key)]), sort=True)
 
@@ -155,8 +229,15 @@ def _packed(table: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
+def _opened(cell: pa.BinaryScalar) -> pa.Table:
+    return pq.ParquetFile(pa.BufferReader(cell.as_buffer())).read(use_threads=False)
+
+
 def _unpacked(cell: pa.BinaryScalar) -> Columns:
-    table = pq.ParquetFile(pa.BufferReader(cell.as_buffer())).read(use_threads=False)
+    return _columns(_opened(cell))
+
+
+def _columns(table: pa.Table) -> Columns:
     flat = (pc.list_flatten(values) if pa.types.is_list(values.type) else values for values in table.columns)
     return {name: values.to_numpy() for name, values in zip(table.column_names, flat)}
 

@@ -23,6 +23,8 @@ class Limits:
     broadcast_ratings: int = BROADCAST_ROWS
     # Copies of ratings that a search may shuffle. A larger one reads stored blocks of users instead.
     copied_ratings: int = 4_000_000
+    # Stored blocks that one task goes through, one after the other, before it passes on what it has found.
+    strip_blocks: int = 32
     # Pairs that one task of a larger pair table finishes.
     tile_pairs: int = 4_000_000
     # Rows of a hot key that are joined with the other side's in one piece.

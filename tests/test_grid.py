@@ -7,7 +7,7 @@ import pytest
 
 from kindred.operators.predictors import TrainingSet, predict_cosine, predict_knn
 from kindred.operators.similarity import items, neighbors, pairs
-from kindred.operators.similarity.tiles import Tiles
+from kindred.operators.similarity.tiles import Search, Tiles
 from tests.brute_force import DenseRatings
 from tests.compare import assert_rows
 from tests.plan_metrics import shuffled_bytes
@@ -78,3 +78,29 @@ def test_the_votes_of_all_raters_shuffle_no_copies_of_the_lists(spark, configure
 
 def test_the_votes_of_neighbors_shuffle_no_copies_of_the_lists(spark, configure):
     assert_predicts_without_copies(spark, configure, partial(predict_knn, k=10), 10)
+
+
+@pytest.fixture(scope="module")
+def crowd(spark):
+    """Ratings in which nearly everyone has partners in every block, and one target per user."""
+    rows = long_tailed_ratings(1500, n_items=600, flatness=100)
+    targets = [(user, user % 600, 3.0) for user in range(1500)]
+    return rows, TrainingSet(frame(spark, rows)), targets
+
+
+def test_places_that_lose_in_another_block_are_not_shuffled(spark, crowd, configure):
+    rows, training, _ = crowd
+    configure(limits(block_ratings=400, tile_values=30_000, tile_pairs=100_000))
+    tiles = Tiles(training.vectors.weights, training.vectors.weights)
+    found = Search("cosine", 40).in_tiles(tiles, training.vectors.n_users)
+    assert tiles.grid.right.n_blocks > 4
+    shuffled = shuffled_bytes(spark, lambda: assert_rows(found, DenseRatings(rows).neighbors(40)))
+    assert 0 < shuffled < 15 * len(rows)
+
+
+@pytest.mark.parametrize(("metric", "k"), [("cosine", LARGE_K), ("jaccard", 3)])
+def test_ties_and_negative_neighbors_are_exact_over_several_strips(spark, training, configure, metric, k):
+    configure(limits(tile_values=900, strip_blocks=3))
+    assert Tiles(training.vectors.weights, training.vectors.weights).grid_shape[1] > 3
+    assert_rows(neighbors.nearest_neighbors(training.vectors, k, metric), DENSE.neighbors(k, metric))
+    assert_rows(predict_knn(training, frame(spark, TARGETS), k, metric), DENSE.predictions(TARGETS, k, metric=metric))
