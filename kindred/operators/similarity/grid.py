@@ -7,6 +7,7 @@ it meets. The price is that a block is read once for every block of the other si
 A tile has the whole similarity of its pairs, but only some of a user's partners. So where partners are ranked, a
 task keeps some left users and goes through a strip of right blocks, holding only the places that can still win. If
 there are several strips, each passes on the scores of its best places, which are merged for a few users at a time.
+Sums over a user's partners are likewise added up along the strip.
 """
 
 from collections.abc import Callable, Sequence
@@ -85,6 +86,11 @@ class Grid:
             tiles = tiles.where("left_id <= right_id")
         return tiles.mapInArrow(grid_kernels.as_map_function(partial(kernel, **options), self.within), schema)
 
+    def summed(self, kernel: Kernel, schema: str, keys: Sequence[str], **options) -> DataFrame:
+        """`run` for results that add up by `keys`. Each strip returns one row per key."""
+        add_up = partial(grid_kernels.strip_sums, kernel=partial(kernel, **options), keys=list(keys))
+        return self._by_strip(add_up, schema, self._slices())
+
     def ranked(
         self, kernel: RankingKernel, schema: str, k: int, population: int | None = None, products: float = inf
     ) -> DataFrame:
@@ -93,7 +99,7 @@ class Grid:
         They get the `user_id`, `similarity` and `rank` of their place. No more pairs meet than there are `products`.
         """
         n_slices = self._slices(min(products, self.left.n_users * k))
-        n_held = min(products, self.left.n_users * k * max(self._n_strips, grid_kernels.HELD_LISTS + 1))
+        n_held = min(products, self.left.n_users * k * max(self._n_strips, grid_kernels.MERGE_RATIO + 1))
         # A merge holds its places twice, as they came and in order.
         n_parts = max(1, ceil(2 * n_held / max(1, self.left.n_blocks * n_slices) / self._limits.tile_pairs))
         contend = partial(grid_kernels.strip_contenders, kernel=partial(kernel, k=k), k=k)

@@ -26,8 +26,8 @@ BLOCK_SCHEMA = "first_id long, n_users long, entries binary"
 SLICE_SCHEMA = "slice int, left binary"
 CONTENDER_SCHEMA = "block long, part long, first_id long, n_places long, places binary, results binary"
 
-# A task drops the places that have lost once it holds this many full lists per user.
-HELD_LISTS = 2
+# A task merges what it holds once that is this many times as much as the merge can leave.
+MERGE_RATIO = 2
 
 Contenders = tuple[Columns, Columns]
 RankingKernel = Callable[..., Iterator[Contenders]]
@@ -83,13 +83,26 @@ def as_strip_function(reduce: Callable, within: Sequence[str], n_parts: int) ->
     return reduce_strip
 
 
+def strip_sums(tiles: Iterator[Tile], kernel: Kernel, keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """What a kernel yields for all tiles, with its other columns added up by `keys`."""
+    held: list[pa.RecordBatch] = []
+    n_summed = 0
+    for tile in tiles:
+        held.extend(map(pa.record_batch, kernel(tile)))
+        if sum(map(len, held)) > MERGE_RATIO * n_summed:
+            held = _added_up(held, keys)
+            n_summed = sum(map(len, held))
+    if held:
+        yield from _added_up(held, keys)
+
+
 def strip_contenders(
     tiles: Iterator[Tile], kernel: RankingKernel, k: int, finish: Callable | None = None
 ) -> Iterator[pa.RecordBatch]:
     """The `packed_contenders` that can still win after all tiles, or what `finish` makes of those of each part."""
     held: dict[int, list[pa.RecordBatch]] = defaultdict(list)
     for tile in tiles:
-        most_places = HELD_LISTS * k * np.bincount(tile.parts)
+        most_places = MERGE_RATIO * k * np.bincount(tile.parts)
         for row in packed_contenders(tile, kernel):
             part = row["part"][0].as_py()
             held[part].append(row)
@@ -183,6 +196,13 @@ def _contenders(pairs: Pairs, similarity: np.ndarray, k: int, is_signed: bool) -
     return np.concatenate([index, np.flatnonzero((similarity < 0) & np.repeat(n_ahead < k, sizes))])
 
 
+def _added_up(batches: list[pa.RecordBatch], keys: list[str]) -> list[pa.RecordBatch]:
+    rows = pa.Table.from_batches(batches)
+    names = {f"{name}_sum": name for name in rows.column_names if name not in keys}
+    sums = rows.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in names.values()])
+    return sums.rename_columns(names).select(rows.column_names).to_batches()
+
+
 def _contender_row(origin: dict[str, list], places: Columns, results: Columns) -> pa.RecordBatch:
     # Rounded similarities take half the space as whole numbers.
     whole = np.rint(np.clip(places["similarity"], -1, 1) * 10.0**SCORE_DECIMALS).astype(np.int32)

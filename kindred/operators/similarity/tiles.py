@@ -91,6 +91,12 @@ class Tiles:
             rows = rows.drop("left_n_items", "right_n_items")
         return rows.groupBy(TILE).applyInArrow(as_arrow_function(partial(kernel, **options)), schema)
 
+    def partial_sums(self, kernel: Kernel, schema: str, keys: Sequence[str], **options) -> DataFrame:
+        """`run` for results that the caller adds up by `keys`."""
+        if self.grid_shape:
+            return self.grid.summed(kernel, schema, keys, **options)
+        return self.run(kernel, schema, **options)
+
     @cached_property
     def grid(self) -> Grid:
         """Both sides in stored blocks, if there is a `grid_shape`. They serve any number of runs."""

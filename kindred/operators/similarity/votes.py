@@ -74,7 +74,7 @@ class Poll:
         if hits and hits.items:
             totals = self._totals_around(hits, metrics)
         else:
-            totals = tiles.run(kernels.vote_totals, totals_schema(metrics), metrics=metrics)
+            totals = tiles.partial_sums(kernels.vote_totals, totals_schema(metrics), PAIR, metrics=metrics)
         if tiles.has_wide_users:
             pairs = joined_pairs(tiles.wide.where("NOT is_target"), tiles.right)
             raters = tiles.right.selectExpr("user_id AS neighbor_id", "item_id", "deviation")
@@ -93,7 +93,7 @@ class Poll:
             own = skew_join(own, own.where("is_target").select("user_id").distinct(), "user_id", "left_semi")
             sides = (hits.carried(side, fans) for side in (own, self._tiles.right.where(~hits.is_hit)))
             tiles = Tiles(*sides, size="1", n_hits=len(hits.items))
-            return tiles.run(kernels.vote_totals, totals_schema(metrics), metrics=metrics)
+            return tiles.partial_sums(kernels.vote_totals, totals_schema(metrics), PAIR, metrics=metrics)
 
         def on_hits() -> DataFrame:
             requests = left.where(F.col("is_target") & hits.is_hit)

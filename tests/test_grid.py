@@ -5,7 +5,7 @@ from functools import partial
 
 import pytest
 
-from kindred.operators.predictors import TrainingSet, predict_cosine, predict_knn
+from kindred.operators.predictors import TrainingSet, predict_cosine, predict_jaccard, predict_knn
 from kindred.operators.similarity import items, neighbors, pairs
 from kindred.operators.similarity.tiles import Search, Tiles
 from tests.brute_force import DenseRatings
@@ -82,14 +82,13 @@ def test_the_votes_of_neighbors_shuffle_no_copies_of_the_lists(spark, configure)
 
 @pytest.fixture(scope="module")
 def crowd(spark):
-    """Ratings in which nearly everyone has partners in every block, and one target per user."""
+    """Ratings in which nearly everyone has partners in every block."""
     rows = long_tailed_ratings(1500, n_items=600, flatness=100)
-    targets = [(user, user % 600, 3.0) for user in range(1500)]
-    return rows, TrainingSet(frame(spark, rows)), targets
+    return rows, TrainingSet(frame(spark, rows))
 
 
 def test_places_that_lose_in_another_block_are_not_shuffled(spark, crowd, configure):
-    rows, training, _ = crowd
+    rows, training = crowd
     configure(limits(block_ratings=400, tile_values=30_000, tile_pairs=100_000))
     tiles = Tiles(training.vectors.weights, training.vectors.weights)
     found = Search("cosine", 40).in_tiles(tiles, training.vectors.n_users)
@@ -98,9 +97,38 @@ def test_places_that_lose_in_another_block_are_not_shuffled(spark, crowd, config
     assert 0 < shuffled < 15 * len(rows)
 
 
-@pytest.mark.parametrize(("metric", "k"), [("cosine", LARGE_K), ("jaccard", 3)])
-def test_ties_and_negative_neighbors_are_exact_over_several_strips(spark, training, configure, metric, k):
-    configure(limits(tile_values=900, strip_blocks=3))
-    assert Tiles(training.vectors.weights, training.vectors.weights).grid_shape[1] > 3
-    assert_rows(neighbors.nearest_neighbors(training.vectors, k, metric), DENSE.neighbors(k, metric))
-    assert_rows(predict_knn(training, frame(spark, TARGETS), k, metric), DENSE.predictions(TARGETS, k, metric=metric))
+@pytest.fixture(scope="module")
+def circle(spark):
+    """Ninety users who mostly overlap, each with twins in other blocks."""
+    items_of = {taste: [item for item in range(12) if (taste + item) % 3] for taste in range(29)}
+    rows = [(user, item, 1.0 + (user % 29 * item % 13) % 5) for user in range(90) for item in items_of[user % 29]]
+    targets = [(user, item, 3.0) for user in range(90) for item in (user % 12, 5)]
+    return DenseRatings(rows), TrainingSet(frame(spark, rows)), targets
+
+
+@pytest.mark.parametrize(("metric", "k", "strip_blocks"), [("cosine", 70, 3), ("jaccard", 3, 4), ("cosine", 1, 32)])
+def test_ties_and_negative_neighbors_are_exact_along_strips(spark, circle, configure, metric, k, strip_blocks):
+    dense, training, targets = circle
+    configure(limits(tile_values=900, block_ratings=100, strip_blocks=strip_blocks))
+    assert Tiles(training.vectors.weights, training.vectors.weights).grid_shape[1] > 4
+    assert_rows(neighbors.nearest_neighbors(training.vectors, k, metric), dense.neighbors(k, metric))
+    assert_rows(predict_knn(training, frame(spark, targets), k, metric), dense.predictions(targets, k, metric=metric))
+
+
+def test_the_votes_of_all_raters_are_not_shuffled_block_by_block(spark, crowd, configure):
+    rows, training = crowd
+    configure(limits(block_ratings=400, tile_values=30_000))
+    targets = [(user, item, 3.0) for user in range(1500) for item in range(10)]
+    poll = training.poll(frame(spark, targets))
+    deviations = poll.deviations_of_all(["cosine", "jaccard"])
+    assert poll._tiles.grid.right.n_blocks > 4
+    assert 0 < shuffled_bytes(spark, deviations.collect) < 15 * len(rows) + 60 * len(targets)
+
+
+@pytest.mark.parametrize(("predict", "metric"), [(predict_cosine, "cosine"), (predict_jaccard, "jaccard")])
+def test_the_votes_of_all_raters_are_exact_over_several_strips(spark, circle, configure, predict, metric):
+    dense, training, rows = circle
+    configure(limits(tile_values=900, block_ratings=100, strip_blocks=3))
+    targets = frame(spark, rows)
+    assert training.poll(targets)._tiles.grid_shape[1] > 3
+    assert_rows(predict(training, targets), dense.predictions(rows, None, metric=metric))
