@@ -31,6 +31,7 @@ STEP_PRODUCTS = 100_000
 COUNT_SCHEMA = "overlap long, n_pairs long"
 NEIGHBOR_SCHEMA = "user_id long, neighbor_id long, similarity double, overlap long, rank long"
 VOTE_SCHEMA = "user_id long, item_id long, neighbor_id long, rank long, similarity double, deviation double"
+PAIR_SCHEMA = "user_id long, neighbor_id long, dot double, overlap long, n_both long"
 SCORED_ITEM_SCHEMA = "user_id long, item_id long, score double"
 
 Columns = dict[str, np.ndarray]
@@ -244,6 +245,14 @@ def all_pairs(tile: Tile, fields: Sequence[str]) -> Iterator[Columns]:
         yield columns
 
 
+def ascending_pairs(tile: Tile) -> Iterator[Columns]:
+    """The pairs whose left user has the smaller id, with the summed sizes of the two."""
+    for columns in all_pairs(tile, ["n_items"]):
+        columns["n_both"] = columns.pop("n_items") + columns.pop("neighbor_n_items")
+        ascends = columns["user_id"] < columns["neighbor_id"]
+        yield {name: values[ascends] for name, values in columns.items()}
+
+
 def overlap_counts(tile: Tile) -> Iterator[Columns]:
     """Pairs by overlap, each user standing for `copies` users.
 

@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kindred.operators.similarity import kernels
+from kindred.operators.similarity.grid import Grid, blocks_for
 from kindred.operators.similarity.hits import Hits, fingerprints
 from kindred.operators.similarity.limits import Limits
 from kindred.operators.similarity.overlaps import overlap_moments, overlapping_pairs
-from kindred.operators.similarity.tiles import Tiles, joined_pairs, pair_similarity
+from kindred.operators.similarity.tiles import READS_PER_COPY, Tiles, joined_pairs, pair_similarity
 from kindred.operators.similarity.vectors import ItemSets, UserVectors
 from kindred.plans.concurrency import many_tasks
 from kindred.plans.joins import side_by_side, skew_join, union_all
@@ -128,31 +129,49 @@ def _all_pairs(sets: ItemSets) -> DataFrame:
 
     Pairs far outnumber ratings, so none is shuffled: every pair is finished in the task that makes its terms.
     If the ratings are few enough to broadcast, a task has its own users, and otherwise two blocks of users.
+    Those are read where they are stored, unless it is cheaper to copy their lists through the shuffle.
     """
     spark = sets.entries.sparkSession
-    if sets.n_entries <= Limits.of(spark).broadcast_ratings:
+    limits = Limits.of(spark)
+    if sets.n_entries <= limits.broadcast_ratings:
         theirs = sets.weights.toDF(*(name if name == "item_id" else f"their_{name}" for name in sets.weights.columns))
         own = sets.weights.repartition(many_tasks(spark), "user_id").sortWithinPartitions("user_id")
         terms = own.join(F.broadcast(theirs), "item_id").where("user_id < their_user_id")
         keys = "user_id", "their_user_id AS neighbor_id"
     else:
-        terms = _terms_in_tiles(sets)
+        audiences = materialize(sets.entries.groupBy("item_id").count().select("count"))
+        products = audiences.selectExpr("sum(pow(count, 2))").first()[0]
+        by_pairs = sqrt(max(products / limits.tile_pairs, 2 * many_tasks(spark)))
+        n_blocks = ceil(max(by_pairs, sets.n_entries / limits.block_ratings))
+        copies = audiences.selectExpr(f"sum(double(count) * least(count - 1, {n_blocks}))").first()[0]
+        n_stored = max(blocks_for(sets.weights, sets.n_entries), ceil(sqrt(products / limits.tile_pairs)))
+        if copies > limits.copied_ratings and n_stored * sets.n_entries <= READS_PER_COPY * copies:
+            return _pairs_in_grid(sets, n_stored)
+        terms = _terms_in_tiles(sets, n_blocks)
         keys = "task", "least(user_id, their_user_id) AS user_id", "greatest(user_id, their_user_id) AS neighbor_id"
     sums = ("sum(weight * their_weight) AS dot", "count(*) AS overlap", "max(n_items + their_n_items) AS n_both")
     return terms.groupBy(*map(F.expr, keys)).agg(*map(F.expr, sums))
 
 
-def _terms_in_tiles(sets: ItemSets) -> DataFrame:
+def _pairs_in_grid(sets: ItemSets, n_blocks: int) -> DataFrame:
+    """`_all_pairs` from stored blocks. Users who are too wide for a block are joined."""
+    most_items = Limits.of(sets.entries.sparkSession).block_ratings
+    is_narrow = f"n_items <= {most_items}"
+    pairs = Grid.triangle(sets.weights.where(is_narrow), n_blocks).run(kernels.ascending_pairs, kernels.PAIR_SCHEMA)
+    if sets.most_items <= most_items:
+        return pairs
+    with_wide = joined_pairs(sets.weights.where(f"NOT {is_narrow}"), sets.weights)
+    once = with_wide.where(f"neighbor_{is_narrow} OR user_id < neighbor_id")
+    ids = "least(user_id, neighbor_id)", "greatest(user_id, neighbor_id)"
+    return pairs.union(once.selectExpr(*ids, "dot", "overlap", "n_items + neighbor_n_items"))
+
+
+def _terms_in_tiles(sets: ItemSets, n_blocks: int) -> DataFrame:
     """Every two ratings of an item side by side, once, in the `task` that has the blocks of both users.
 
     Users are hashed into blocks, and any two blocks make a tile. A rating goes to the tiles in which its
     item has another rater, so the square of a hit is spread over all of them.
     """
-    spark = sets.entries.sparkSession
-    limits = Limits.of(spark)
-    products = sets.entries.groupBy("item_id").count().selectExpr("nvl(sum(pow(count, 2)), 0D)").first()[0]
-    by_pairs = sqrt(max(products / limits.tile_pairs, 2 * many_tasks(spark)))
-    n_blocks = ceil(max(by_pairs, sets.n_entries / limits.block_ratings))
     n_tasks = min(n_blocks * (n_blocks + 1) // 2, MOST_TASKS)
 
     lists = sets.weights.groupBy("item_id", F.expr(f"pmod(xxhash64(user_id), {n_blocks}) AS block"))

@@ -132,3 +132,21 @@ def test_the_votes_of_all_raters_are_exact_over_several_strips(spark, circle, co
     targets = frame(spark, rows)
     assert training.poll(targets)._tiles.grid_shape[1] > 3
     assert_rows(predict(training, targets), dense.predictions(rows, None, metric=metric))
+
+
+def test_the_table_of_all_pairs_shuffles_no_copies_of_the_lists(spark, crowd, configure):
+    rows, training = crowd
+
+    def some_pairs():
+        return pairs.cosine_similarity(training.vectors).where("pmod(user_id + neighbor_id, 50) = 0")
+
+    expected = some_pairs().collect()
+    configure(limits(block_ratings=1000, tile_values=100_000, tile_pairs=100_000))
+    assert 0 < shuffled_bytes(spark, lambda: assert_rows(some_pairs(), expected)) < 50 * len(rows)
+
+
+@pytest.mark.parametrize("block_ratings", [6, 1000])
+def test_stored_blocks_give_every_overlapping_pair_once(training, configure, block_ratings):
+    configure(limits(block_ratings=block_ratings))
+    expected = [row[:4] for row in DENSE.neighbors(len(DENSE.users), "jaccard") if row[0] < row[1]]
+    assert_rows(pairs.jaccard_similarity(training.item_sets).drop("union_size"), expected)
