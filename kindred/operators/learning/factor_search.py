@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kindred.functions.rounding import SCORE_DECIMALS, round_score
 from kindred.operators.catalogue import first_places, first_unseen, without_seen
 from kindred.operators.ratings import PAIR
-from kindred.plans.joins import skew_join
+from kindred.plans.joins import skew_join, stored_side
 from kindred.plans.ranking import number_rows, top_n
 from kindred.plans.scratch import materialize
 
@@ -45,7 +45,7 @@ def best_unseen(users: DataFrame, items: DataFrame, seen: DataFrame, rank: int,
     length `rank`. Ties go to the smaller item id.
     """
     users, items = users.select("user_id", "user_vector"), materialize(items)
-    seen = materialize(seen.select(PAIR).distinct())
+    seen = seen.select(PAIR)
     guessed = materialize(users.join(_guess_last_places(users, items, seen, rank, n), "user_id", "left"))
     placed, n_users = number_rows(guessed.orderBy(_curve_position(users, rank), "last_score", "user_id"))
     # Whoever has no last place has seen nearly everything, and takes what is left.
@@ -63,7 +63,13 @@ def best_unseen(users: DataFrame, items: DataFrame, seen: DataFrame, rank: int,
 
     scored = _offer(reached, placed).withColumn("score", round_score(appeal(rank)))
     entrants = scored.where("score > last_score OR (score = last_score AND item_id <= last_id)")
-    return first_places(without_seen(entrants.select(*PAIR, "score"), seen), n)
+    entrants = materialize(entrants.select(*PAIR, "score"))
+    return first_places(without_seen(entrants, _seen_among(seen, entrants, "item_id")), n)
+
+
+def _seen_among(seen: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The distinct seen pairs whose `key` occurs in `rows`. While those keys are few, no other pair is shuffled."""
+    return skew_join(seen, stored_side(rows.select(key).distinct()), key, "left_semi").select(PAIR).distinct()
 
 
 def _guess_last_places(users: DataFrame, items: DataFrame, seen: DataFrame, rank: int, n: int) -> DataFrame:
@@ -81,13 +87,17 @@ def _guess_last_places(users: DataFrame, items: DataFrame, seen: DataFrame, rank
     faced = items.selectExpr("*", f"explode(sequence(0, {(1 << n_axes) - 1})) AS sector")
     faced = faced.join(F.broadcast(centres), "sector")
     favourites = top_n(faced, ["sector"], [appeal(rank).desc(), "item_id"], max(GUESSED_ITEMS, 2 * n))
-    offered = sectored.join(F.broadcast(favourites.select("sector", *items.columns)), "sector")
-    guessed = materialize(last_places(without_seen(offered, seen)))
+    favourites = materialize(favourites.select("sector", *items.columns))
+    # Users bring along the few favourites that they have seen, so that their guesses are cut before any shuffle.
+    known = _seen_among(seen, favourites, "item_id").groupBy("user_id").agg(F.expr("collect_list(item_id) AS known"))
+    offered = sectored.join(known, "user_id", "left").join(F.broadcast(favourites), "sector")
+    guessed = materialize(last_places(offered.where("known IS NULL OR NOT array_contains(known, item_id)")))
 
     # Those who have seen their sector's favourites start from the items with the highest bias instead.
     well_read = users.join(guessed, "user_id", "left_anti")
     if well_read.isEmpty():
         return guessed
+    seen = materialize(_seen_among(seen, well_read, "user_id"))
     counted = well_read.join(seen.groupBy("user_id").agg(F.expr("count(*) AS n_seen")), "user_id")
     return guessed.union(last_places(first_unseen(counted, items, [F.desc("item_bias"), "item_id"], seen, n)))
 

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from kindred.functions.scale import FIVE_STARS, Scale
 from kindred.operators.learning.factor_search import appeal, best_unseen
+from kindred.operators.learning.packed_residuals import PackedResiduals
 from kindred.operators.learning.residual_blocks import ResidualBlocks
 from kindred.operators.ratings import PAIR
 from kindred.operators.recommend import LIST_LENGTH, as_lists, titled_items
+from kindred.operators.similarity.limits import Limits
 from kindred.plans.joins import skew_join, union_all
 from kindred.plans.scratch import iterate, materialize, measured, stored_result
 
@@ -51,19 +53,15 @@ class FactorModel:
         """Fit damped biases, then vectors on what they leave, by alternating least squares.
 
         A repeated pair counts once, at its mean. The steps shuffle vectors and sums, and never the ratings;
-        see `ResidualBlocks`. The model does not depend on the partitioning.
+        see `ResidualBlocks` and, for a large fit, `PackedResiduals`. The model does not depend on the partitioning.
         """
         pairs = ratings.groupBy(PAIR).agg(F.expr("avg(rating) AS rating"))
         pairs, found = measured(pairs, "nvl(avg(rating), 0D) AS mean", "count(*) AS n_ratings")
         mean = found["mean"]
         residuals = pairs.selectExpr(*PAIR, f"rating - {mean}D AS residual")
-        item_biases, residuals = _take_out_bias(residuals, "item_id", settings)
-        user_biases, residuals = _take_out_bias(residuals, "user_id", settings)
-
-        def learn() -> DataFrame:
-            return _alternate(ResidualBlocks.store(residuals, found["n_ratings"], settings.block_ratings), settings)
-
-        vectors = stored_result(ratings.sparkSession, learn)
+        is_large = found["n_ratings"] > Limits.of(ratings.sparkSession).broadcast_ratings
+        learn = _learn_from_pages if is_large else _learn_from_copies
+        user_biases, item_biases, vectors = learn(residuals, found["n_ratings"], settings)
         user_vectors, item_vectors = (vectors.select(key, "vector").dropna(subset=key) for key in PAIR)
         users = user_biases.join(user_vectors, "user_id").selectExpr(
             "user_id", "n AS n_items", f"{mean}D + bias AS user_base", "vector AS user_vector"
@@ -107,16 +105,46 @@ class FactorModel:
         return F.when(rating < low, low).when(rating > high, high).otherwise(rating)
 
 
+def _learn_from_copies(residuals: DataFrame, n_ratings: int, settings: FactorSettings) -> list[DataFrame]:
+    """The biases of users, those of items, and all vectors. Each step sends a vector to every block that needs it."""
+    item_biases, residuals = _take_out_bias(residuals, "item_id", settings)
+    user_biases, residuals = _take_out_bias(residuals, "user_id", settings)
+
+    def learn() -> DataFrame:
+        blocks = ResidualBlocks.store(residuals, n_ratings, settings.block_ratings)
+        return _alternate(blocks, blocks.routes["item_id"].select("item_id").distinct(), settings)
+
+    return [user_biases, item_biases, stored_result(residuals.sparkSession, learn)]
+
+
+def _learn_from_pages(residuals: DataFrame, n_ratings: int, settings: FactorSettings) -> list[DataFrame]:
+    """`_learn_from_copies` where blocks are too many for that, and read the vectors where they are stored."""
+
+    def learn() -> DataFrame:
+        blocks, biases = PackedResiduals.store(residuals, n_ratings, settings.block_ratings), {}
+        for key in ("item_id", "user_id"):
+            biases[key] = _biases(blocks.rows(key), key, settings)
+            blocks = blocks.without(biases[key], key)
+        return union_all([_alternate(blocks, biases["item_id"], settings), *biases.values()])
+
+    learned = stored_result(residuals.sparkSession, learn)
+    return [*(learned.select(key, "n", "bias").dropna() for key in PAIR), learned.where("vector IS NOT NULL")]
+
+
+def _biases(residuals: DataFrame, key: str, settings: FactorSettings) -> DataFrame:
+    bias = F.expr(f"sum(residual) / (count(*) + {settings.bias_damping}D) AS bias")
+    return materialize(residuals.groupBy(key).agg(F.expr("count(*) AS n"), bias))
+
+
 def _take_out_bias(residuals: DataFrame, key: str, settings: FactorSettings) -> tuple[DataFrame, DataFrame]:
     """The `n` ratings and the `bias` of each id, and the residuals without it, with `n` as `<key>_ratings`."""
-    bias = F.expr(f"sum(residual) / (count(*) + {settings.bias_damping}D) AS bias")
-    biases = materialize(residuals.groupBy(key).agg(F.expr("count(*) AS n"), bias))
+    biases = _biases(residuals, key, settings)
     unbiased = skew_join(residuals, biases, key).withColumn("residual", F.expr("residual - bias"))
     return biases, unbiased.withColumnRenamed("n", f"{key}_ratings").drop("bias")
 
 
-def _alternate(blocks: ResidualBlocks, settings: FactorSettings) -> DataFrame:
-    """The `vector` of every `user_id` and of every `item_id`, from items that start at random."""
+def _alternate(blocks: ResidualBlocks | PackedResiduals, ids: DataFrame, settings: FactorSettings) -> DataFrame:
+    """The `vector` of every `user_id` and of every `item_id`, from item `ids` that start at random."""
     best = partial(blocks.best_vectors, rank=settings.rank, regularization=settings.regularization)
     stretches = batched(range(settings.iterations), ITERATIONS_PER_JOB)
 
@@ -127,6 +155,5 @@ def _alternate(blocks: ResidualBlocks, settings: FactorSettings) -> DataFrame:
         return items if stretch else None
 
     draws = (f"xxhash64({settings.seed}, {axis}, item_id) / pow(2, 63)" for axis in range(settings.rank))
-    ids = blocks.routes["item_id"].select("item_id").distinct()
     items = iterate(ids.selectExpr("item_id", f"array({', '.join(draws)}) AS vector"), improve)
     return union_all([best("user_id", items), items])

@@ -13,12 +13,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark import cloudpickle
 
 from kindred.functions.rounding import SCORE_DECIMALS
 from kindred.operators.similarity import kernels
 from kindred.operators.similarity.kernels import Columns, Kernel, Pairs, Side, Tile, best_places, runs, spans
+from kindred.plans.packing import opened, packed
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -38,18 +38,18 @@ def pack_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if filled := [batch for batch in batches if len(batch)]:
         entries = pa.Table.from_batches(filled)
         users = pc.unique(entries["user_id"]).to_numpy()
-        yield pa.record_batch({"first_id": [users.min()], "n_users": [len(users)], "entries": [_packed(entries)]})
+        yield pa.record_batch({"first_id": [users.min()], "n_users": [len(users)], "entries": [packed(entries)]})
 
 
 def slice_blocks(batches: Iterator[pa.RecordBatch], n_slices: int) -> Iterator[pa.RecordBatch]:
     """Cut blocks that are ordered by user into numbered slices of equally many users."""
     for batch in batches:
         for number, cell in zip(batch["number"].to_pylist(), batch["entries"]):
-            entries = _opened(cell)
+            entries = opened(cell)
             starts = runs(pd.factorize(entries["user_id"].to_numpy())[0])[0]
             edges = [*(some[0] for some in np.array_split(starts, min(n_slices, len(starts)))), len(entries)]
             for at, (start, end) in enumerate(pairwise(edges), number * n_slices):
-                yield pa.record_batch({"slice": pa.array([at], pa.int32()), "left": [_packed(entries[start:end])]})
+                yield pa.record_batch({"slice": pa.array([at], pa.int32()), "left": [packed(entries[start:end])]})
 
 
 def as_map_function(kernel: Kernel, within: Sequence[str]) -> Callable:
@@ -71,7 +71,7 @@ def as_strip_function(reduce: Callable, within: Sequence[str], n_parts: int) ->
                 if left is None:
                     left = _unpacked(own)
                     items = np.sort(pd.unique(left["item_id"]))
-                right = _opened(theirs)
+                right = opened(theirs)
                 rated = right["item_id"].to_numpy()
                 right = right.filter(items[np.searchsorted(items, rated, "right") - 1] == rated)
                 if len(right):
@@ -208,8 +208,8 @@ def _contender_row(origin: dict[str, list], places: Columns, results: Columns) -
     whole = np.rint(np.clip(places["similarity"], -1, 1) * 10.0**SCORE_DECIMALS).astype(np.int32)
     if np.array_equal(whole / 10.0**SCORE_DECIMALS, places["similarity"]):
         places = places | {"similarity": whole}
-    packed = {"places": [_packed(pa.table(places))], "results": [_packed(pa.table(results))]}
-    return pa.record_batch(origin | {"n_places": [len(whole)]} | packed)
+    cells = {"places": [packed(pa.table(places))], "results": [packed(pa.table(results))]}
+    return pa.record_batch(origin | {"n_places": [len(whole)]} | cells)
 
 
 def _without_losers(rows: list[pa.RecordBatch], k: int) -> list[pa.RecordBatch]:
@@ -241,20 +241,8 @@ def _tile(left: Columns, right: Columns, within: Sequence[str], n_parts: int = 1
     return Tile(item_ids, Side(left, own, len(item_ids)), Side(right, theirs, len(item_ids)), n_parts)
 
 
-def _packed(table: pa.Table) -> bytes:
-    encodings = {field.name: "DELTA_BINARY_PACKED" for field in table.schema if pa.types.is_integer(field.type)}
-    options = {"column_encoding": encodings, "use_dictionary": table.drop_columns(list(encodings)).column_names}
-    sink = pa.BufferOutputStream()
-    pq.write_table(table, sink, compression="zstd", write_statistics=False, store_schema=False, **options)
-    return sink.getvalue().to_pybytes()
-
-
-def _opened(cell: pa.BinaryScalar) -> pa.Table:
-    return pq.ParquetFile(pa.BufferReader(cell.as_buffer())).read(use_threads=False)
-
-
 def _unpacked(cell: pa.BinaryScalar) -> Columns:
-    return _columns(_opened(cell))
+    return _columns(opened(cell))
 
 
 def _columns(table: pa.Table) -> Columns:

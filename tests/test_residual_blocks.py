@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 
 from kindred.operators.learning.factors import FactorModel, FactorSettings
+from kindred.operators.learning.packed_residuals import PackedResiduals
 from kindred.operators.learning.residual_blocks import ResidualBlocks
 from kindred.operators.ratings import highest_ratings
 from kindred.session import session_with
-from tests.plan_metrics import scans
+from tests.plan_metrics import scans, shuffled_bytes
 from tests.sample_data import frame, skewed_ratings
 
 N_RATINGS, N_ITEMS, N_BLOCKS = 60_000, 100, 20
@@ -86,3 +87,27 @@ def test_a_derived_session_inherits_settings_and_keeps_its_own(spark, configure)
     derived = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
     assert derived.conf.get("spark.kindred.hit_raters") == "7"
     assert [session.conf.get("spark.sql.adaptive.enabled") for session in (spark, derived)] == ["true", "false"]
+
+
+@pytest.mark.parametrize("strip_blocks", [2, 32])
+def test_a_fit_from_stored_pages_gives_the_same_model(spark, configure, strip_blocks):
+    pairs = highest_ratings(frame(spark, skewed_ratings(seed=33)))
+    settings = FactorSettings(rank=2, iterations=1, block_ratings=pairs.count() // 8)
+
+    def numbers() -> list[float]:
+        model = FactorModel.fit(pairs, settings)
+        assert model.users.sparkSession is spark
+        rows = sorted(model.users.collect()) + sorted(model.items.collect())
+        return [number for row in rows for number in (*row[:-1], *row[-1])]
+
+    expected = numbers()
+    configure({"spark.kindred.broadcast_ratings": 0, "spark.kindred.strip_blocks": strip_blocks})
+    assert numbers() == pytest.approx(expected, abs=1e-9)
+
+
+def test_a_step_from_stored_pages_shuffles_one_vector_per_id(spark):
+    residuals = spark.range(N_RATINGS).selectExpr("id DIV 60 AS user_id", "id % 997 AS item_id", "sin(id) AS residual")
+    packed = PackedResiduals.store(residuals, N_RATINGS, N_RATINGS // N_BLOCKS)
+    items = packed.spark.range(997).selectExpr("id AS item_id", "array(sin(id), cos(id)) AS vector")
+    shuffled = shuffled_bytes(spark, lambda: packed.best_vectors("user_id", items, 2, 0.1).collect())
+    assert 0 < shuffled < 60 * residuals.select("user_id").distinct().count()
