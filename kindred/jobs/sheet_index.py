@@ -17,14 +17,15 @@ from kindred.operators.predictors import TrainingSet, apply_deviations
 from kindred.operators.ratings import PAIR, usable_ratings
 from kindred.operators.recommend import LIST_LENGTH, SHEET_KS, top_n_items
 from kindred.operators.sheets import titled_candidates
-from kindred.operators.similarity.neighbors import best_matches, joined_matches
+from kindred.operators.similarity.limits import Limits
+from kindred.operators.similarity.neighbors import best_matches, joined_matches, pruned_neighbors
 from kindred.operators.similarity.norm_index import LIST, NormIndex
 from kindred.operators.similarity.norm_search import NormSearch
 from kindred.operators.similarity.tiles import Search, Tiles
 from kindred.operators.similarity.vectors import UserVectors
 from kindred.operators.similarity.votes import neighbor_deviations, neighbor_votes
 from kindred.plans.concurrency import together
-from kindred.plans.joins import matching, skew_join, union_all
+from kindred.plans.joins import broadcast_if_few, matching, skew_join, union_all
 from kindred.plans.scratch import materialize, measured, scratch_scope
 from kindred.sources.tables import Table
 
@@ -77,7 +78,7 @@ class SheetIndex:
         neighbors = materialize(self._neighbors(owners, max(ks) - 1, n_others))
 
         stored = matching(self.index.entries, neighbors.selectExpr("neighbor_id AS user_id"), "user_id")
-        entries = materialize(_with_owners(stored, owners))
+        entries = materialize(_with_owners(stored.select(*PAIR, "deviation"), owners))
         votes = materialize(neighbor_votes(entries, neighbors, candidates.select(PAIR), max(ks)))
         opinions = {k: neighbor_deviations(votes.where(f"rank < {k}")) for k in ks}
         predicted = union_all(
@@ -89,12 +90,7 @@ class SheetIndex:
     def _neighbors(self, owners: UserVectors, k: int, n_others: int) -> DataFrame:
         """The owners' first `k` places among all other users, the other owners included."""
         search, own = Search("cosine", k), owners.weights
-        found = together(
-            own.sparkSession,
-            lambda: NormSearch(self.index, own, k, without=owners.users, are_few=True).neighbors(),
-            lambda: best_matches(Tiles(own, own), k),
-        )
-        positive = materialize(search.ranked(union_all(found)))
+        positive = self._positive_neighbors(owners, search)
 
         # A negative neighbour needs an owner who has places to spare and shares items with nearly everyone.
         audiences = skew_join(own, matching(self.index.audiences, own, "item_id"), "item_id", "left")
@@ -107,7 +103,24 @@ class SheetIndex:
         signed = joined_matches(skew_join(own, unfilled, "user_id", "left_semi"), everyone, search, n_others)
         return positive.unionByName(signed.where("similarity < 0"))
 
+    def _positive_neighbors(self, owners: UserVectors, search: Search) -> DataFrame:
+        """Scoring candidates by joins copies the owners' ratings for every place, which only a few sheets can afford.
+
+        For more, the stored lists of the owners' items are looked up whole, and pruned and scored block by block.
+        """
+        own, k = owners.weights, search.k
+        if k * owners.n_entries > Limits.of(own.sparkSession).copied_ratings:
+            lists = matching(self.index.postings.where("item_id = second_id").select(own.columns), own, "item_id")
+            return pruned_neighbors(own, materialize(_with_owners(lists, owners)), k)
+        found = together(
+            own.sparkSession,
+            lambda: NormSearch(self.index, own, k, without=owners.users, are_few=True).neighbors(),
+            lambda: best_matches(Tiles(own, own), k),
+        )
+        return materialize(search.ranked(union_all(found)))
+
 
 def _with_owners(stored: DataFrame, owners: UserVectors) -> DataFrame:
     """The stored entries, with the owners' replaced by their new ones."""
-    return skew_join(stored, owners.users.select("user_id"), "user_id", "left_anti").unionByName(owners.entries)
+    others = skew_join(stored, broadcast_if_few(owners.users.select("user_id")), "user_id", "left_anti")
+    return others.unionByName(owners.entries.select(stored.columns))

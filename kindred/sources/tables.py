@@ -26,6 +26,9 @@ from kindred.sources.files import SMALL_PAGES, SharedPath
 # of live commits, and a row is rewritten a logarithmic number of times.
 MERGED_DELTAS = 8
 
+# Options for the files of a sorted table, which is written once and then looked up many times.
+SORTED_FILES = SMALL_PAGES | {"parquet.compression": "zstd"}
+
 
 class MissingTableError(LookupError):
     """The table has no finished commit."""
@@ -135,7 +138,7 @@ class Table:
 
     def _commit(self, rows: DataFrame, generation: int) -> dict:
         commit = {"name": f"{self._latest()['version'] + 1:010d}.{uuid.uuid4().hex[:8]}", "generation": generation}
-        writer = rows.orderBy(*self.sorted_by).write.options(**SMALL_PAGES) if self.sorted_by else rows.write
+        writer = rows.orderBy(*self.sorted_by).write.options(**SORTED_FILES) if self.sorted_by else rows.write
         writer.save(self._folder(commit), self.file_format, partitionBy=list(self.partition_by) or None)
         return commit
 

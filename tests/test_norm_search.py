@@ -128,3 +128,17 @@ def test_a_sheet_reads_a_small_part_of_the_stored_lists(spark, tmp_path, monkeyp
     dense = DenseRatings(rated + [row for row in rows if row[0] in nearest])
     assert_rows(lists.select("user_id", "item_id", "prediction"), dense.predictions([(-1, 2), (-1, 5), (-1, 6)], None))
     assert 0 < sum(read) < index.index.postings.count() / 8
+
+
+def test_many_sheets_get_the_same_neighbors_without_shuffling_candidates(spark, tmp_path, configure):
+    rows = long_tailed_ratings(1500)
+    index_ratings(frame(spark, [row for row in rows if row[0] < 1200]), str(tmp_path), k=30)
+    index = SheetIndex.load(spark, str(tmp_path))
+    owners = TrainingSet(frame(spark, [row for row in rows if row[0] >= 1000])).vectors
+    expected = [row[:3] for row in best_cosines(rows, range(1000, 1500), 30)]
+    configure({"spark.kindred.copied_ratings": 100_000})
+
+    def search():
+        assert_rows(index._neighbors(owners, 30, 1499).select("user_id", "neighbor_id", "similarity"), expected)
+
+    assert 0 < shuffled_bytes(spark, search) < 60 * len(rows)
