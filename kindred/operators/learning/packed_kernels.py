@@ -37,12 +37,6 @@ def pack_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"entries": [packed(pa.Table.from_batches(filled))]})
 
 
-def unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for cell in batch["entries"]:
-            yield from opened(cell).to_batches()
-
-
 def pack_page(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for every `id` and `vector` of a partition, in the order of the ids."""
     if filled := [batch for batch in batches if len(batch)]:

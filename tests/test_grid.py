@@ -8,6 +8,7 @@ import pytest
 from kindred.operators.predictors import TrainingSet, predict_cosine, predict_jaccard, predict_knn
 from kindred.operators.similarity import items, neighbors, pairs
 from kindred.operators.similarity.tiles import Search, Tiles
+from kindred.plans.scratch import materialize
 from tests.brute_force import DenseRatings
 from tests.compare import assert_rows
 from tests.plan_metrics import shuffled_bytes
@@ -150,3 +151,12 @@ def test_stored_blocks_give_every_overlapping_pair_once(training, configure, blo
     configure(limits(block_ratings=block_ratings))
     expected = [row[:4] for row in DENSE.neighbors(len(DENSE.users), "jaccard") if row[0] < row[1]]
     assert_rows(pairs.jaccard_similarity(training.item_sets).drop("union_size"), expected)
+
+
+def test_lists_are_not_ranked_again_when_users_only_leave(spark, crowd):
+    rows, training = crowd
+    stored, left = materialize(neighbors.nearest_neighbors(training.vectors, 40)), frame(spark, [(7,)], "user_id long")
+    remaining = [row for row in rows if row[0] != 7]
+    repaired = neighbors.refreshed_neighbors(stored, TrainingSet(frame(spark, remaining)).vectors, left, 40)
+    shuffled = shuffled_bytes(spark, lambda: assert_rows(repaired, DenseRatings(remaining).neighbors(40)))
+    assert 0 < shuffled < 35 * len(rows)
