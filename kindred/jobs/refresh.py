@@ -150,8 +150,11 @@ class StoredNeighbors:
         changed_users = UserVectors(self.vectors.read_label(label)).users.select("user_id")
         vectors = UserVectors(materialize(self.vectors.read()), self.scale)
         stored, key = self.current(), list(self.neighbors.key)
-        wanted = materialize(refreshed_neighbors(stored, vectors, changed_users, self.k))
-        changed = wanted.join(stored, wanted.columns, "left_anti")
-        moved = changed.join(stored.selectExpr(*key, "rank AS previous_rank"), key, "left")
-        gone = stored.join(wanted, key, "left_anti")
+        wanted = refreshed_neighbors(stored, vectors, changed_users, self.k)
+        values = stored.drop(*key).columns
+        previous = stored.withColumnsRenamed({name: f"previous_{name}" for name in values})
+        differs = " OR ".join(f"{name} IS DISTINCT FROM previous_{name}" for name in values)
+        changes = wanted.join(previous, key, "full").where(differs)
+        changes = materialize(changes.select(*NEIGHBOR_COLUMNS, "previous_rank"))
+        moved, gone = changes.where("rank IS NOT NULL"), changes.where("rank IS NULL")
         self.neighbors.upsert(moved.withColumn("written_by", F.lit(label)), label, deleted_keys=gone)

@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 
+from kindred.jobs.refresh import StoredNeighbors
 from kindred.operators.predictors import TrainingSet, predict_cosine, predict_jaccard, predict_knn
 from kindred.operators.similarity import items, neighbors, pairs
 from kindred.operators.similarity.tiles import Search, Tiles
@@ -160,3 +161,14 @@ def test_lists_are_not_ranked_again_when_users_only_leave(spark, crowd):
     repaired = neighbors.refreshed_neighbors(stored, TrainingSet(frame(spark, remaining)).vectors, left, 40)
     shuffled = shuffled_bytes(spark, lambda: assert_rows(repaired, DenseRatings(remaining).neighbors(40)))
     assert 0 < shuffled < 35 * len(rows)
+
+
+def test_a_refresh_compares_the_old_and_the_new_lists_once(spark, crowd, configure, tmp_path):
+    rows, training = crowd
+    stored, added = StoredNeighbors(spark, str(tmp_path), k=200), [(-1, 598, 5.0), (-1, 599, 1.0)]
+    stored.fit(training.ratings)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    shuffled = shuffled_bytes(spark, lambda: stored.refresh(frame(spark, added)))
+    expected = DenseRatings(rows + added).neighbors(200)
+    assert 0 < shuffled < 115 * len(expected)
+    assert_rows(stored.current(), expected)
