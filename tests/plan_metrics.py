@@ -1,8 +1,10 @@
 """What the plans of a test really did."""
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from pathlib import Path
+from threading import Event
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -49,3 +51,29 @@ def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
         with suppress(FileNotFoundError):
             total += file.stat().st_size
     return total
+
+
+def watched_shuffle_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """`shuffled_bytes` including the files that Spark cleans up meanwhile, so that two runs can be compared."""
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    def watch() -> None:
+        is_over = False
+        while not is_over:
+            is_over = finished.wait(0.02)
+            for file in files() - earlier - sizes.keys():
+                with suppress(FileNotFoundError):
+                    sizes[file] = file.stat().st_size
+
+    earlier, sizes, finished = files(), {}, Event()
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(watch)
+        try:
+            action()
+        finally:
+            finished.set()
+        watching.result()
+    return sum(sizes.values())
