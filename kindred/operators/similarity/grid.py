@@ -6,13 +6,14 @@ it meets. The price is that a block is read once for every block of the other si
 
 A tile has the whole similarity of its pairs, but only some of a user's partners. So where partners are ranked, a
 task keeps some left users and goes through a strip of right blocks, holding only the places that can still win. If
-there are several strips, each passes on the scores of its best places, which are merged for a few users at a time.
-Sums over a user's partners are likewise added up along the strip.
+there are several strips, each passes on the scores of its best places as one ordered list per user, and those are
+merged for a few users at a time. Sums over a user's partners are likewise added up along the strip.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from math import ceil, inf, sqrt
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ from kindred.operators.similarity.grid_kernels import RankingKernel
 from kindred.operators.similarity.kernels import Kernel
 from kindred.operators.similarity.limits import Limits
 from kindred.plans.concurrency import together
+from kindred.plans.joins import union_all
 from kindred.plans.scratch import measured
 
 # A tile derives about this many more numbers from each entry.
@@ -117,6 +119,13 @@ class Grid:
     def _n_strips(self) -> int:
         return max(1, ceil(self.right.n_blocks / self._limits.strip_blocks))
 
+    def _strips(self) -> Iterator[DataFrame]:
+        """The right blocks in strips of one partition each. A strip is a range of ids, as its blocks are."""
+        edges = (self.right.n_blocks * strip // self._n_strips for strip in range(self._n_strips + 1))
+        for start, end in pairwise(edges):
+            blocks = self.right.rows.where(f"number >= {start} AND number < {end}")
+            yield blocks.selectExpr("entries AS right").coalesce(1)
+
     def _slices(self, n_values: float = 0) -> int:
         """Into how many slices each left block is cut, to keep the cores busy and share out `n_values` to hold."""
         busy = self.left.rows.sparkSession.sparkContext.defaultParallelism / self._n_strips
@@ -127,9 +136,8 @@ class Grid:
         cut = partial(grid_kernels.slice_blocks, n_slices=n_slices)
         slices = self.left.rows.mapInArrow(cut, grid_kernels.SLICE_SCHEMA)
         slices = slices.repartitionById(max(1, self.left.n_blocks * n_slices), "slice")
-        strips = self.right.rows.selectExpr("entries AS right").coalesce(self._n_strips)
         # The first side of the product is streamed, and only the second is held.
-        tiles = strips.crossJoin(slices.hint("shuffle_replicate_nl"))
+        tiles = union_all(strip.crossJoin(slices.hint("shuffle_replicate_nl")) for strip in self._strips())
         return tiles.mapInArrow(grid_kernels.as_strip_function(reduce, self.within, n_parts), schema)
 
 

@@ -99,7 +99,7 @@ def strip_sums(tiles: Iterator[Tile], kernel: Kernel, keys: list[str]) -> Iterat
 def strip_contenders(
     tiles: Iterator[Tile], kernel: RankingKernel, k: int, finish: Callable | None = None
 ) -> Iterator[pa.RecordBatch]:
-    """The `packed_contenders` that can still win after all tiles, or what `finish` makes of those of each part."""
+    """The contenders that can still win after all tiles, in one row per part, or what `finish` makes of each part."""
     held: dict[int, list[pa.RecordBatch]] = defaultdict(list)
     for tile in tiles:
         most_places = MERGE_RATIO * k * np.bincount(tile.parts)
@@ -109,7 +109,7 @@ def strip_contenders(
             if sum(one["n_places"][0].as_py() for one in held[part]) > most_places[part]:
                 held[part] = _without_losers(held[part], k)
     for rows in held.values():
-        yield from finish(rows) if finish else _without_losers(rows, k)
+        yield from finish(rows) if finish else _in_one_row(_without_losers(rows, k))
 
 
 def packed_contenders(tile: Tile, kernel: RankingKernel) -> Iterator[pa.RecordBatch]:
@@ -125,7 +125,7 @@ def packed_contenders(tile: Tile, kernel: RankingKernel) -> Iterator[pa.RecordBa
 
 def as_merge_function(k: int, population: int | None, names: Sequence[str]) -> Callable:
     def merge_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Right blocks are ranges of ids, so their order settles the ties between them.
+        # Right blocks and strips are ranges of ids, so their order settles the ties between them.
         sent = pa.Table.from_batches(batches).sort_by("first_id")
         places, results = _stacked(map(_places, sent["places"])), _stacked(map(_unpacked, sent["results"]))
         order = np.argsort(places["user_id"], kind="stable")
@@ -204,12 +204,16 @@ def _added_up(batches: list[pa.RecordBatch], keys: list[str]) -> list[pa.RecordB
 
 
 def _contender_row(origin: dict[str, list], places: Columns, results: Columns) -> pa.RecordBatch:
+    # Equal places in a row, which ties make common, are stored once.
+    n_places = len(places["user_id"])
+    starts = np.flatnonzero(np.append(True, np.any([values[1:] != values[:-1] for values in places.values()], axis=0)))
+    places = _taken(places, starts) | {"n_equal": np.diff(starts, append=n_places)}
     # Rounded similarities take half the space as whole numbers.
     whole = np.rint(np.clip(places["similarity"], -1, 1) * 10.0**SCORE_DECIMALS).astype(np.int32)
     if np.array_equal(whole / 10.0**SCORE_DECIMALS, places["similarity"]):
         places = places | {"similarity": whole}
     cells = {"places": [packed(pa.table(places))], "results": [packed(pa.table(results))]}
-    return pa.record_batch(origin | {"n_places": [len(whole)]} | cells)
+    return pa.record_batch(origin | {"n_places": [n_places]} | cells)
 
 
 def _without_losers(rows: list[pa.RecordBatch], k: int) -> list[pa.RecordBatch]:
@@ -222,13 +226,29 @@ def _without_losers(rows: list[pa.RecordBatch], k: int) -> list[pa.RecordBatch]:
     ends = np.cumsum([len(piece["user_id"]) for piece in pieces])
     for row, places, stays in zip(rows, pieces, np.split(survives, ends[:-1])):
         if stays.any():
-            of_rows = np.repeat(stays, places["n_rows"])
-            results = {name: values[of_rows] for name, values in _unpacked(row["results"][0]).items()}
-            origin = row.select(["block", "part", "first_id"]).to_pydict()
-            kept.append(_contender_row(origin, {name: values[stays] for name, values in places.items()}, results))
+            results = _taken(_unpacked(row["results"][0]), np.repeat(stays, places["n_rows"]))
+            kept.append(_contender_row(_origin(row), _taken(places, stays), results))
     return kept
 
 
+def _in_one_row(rows: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The contenders of ascending blocks as one falling list per user, whose size does not depend on the blocks."""
+    if rows:
+        places = _stacked(_places(row["places"][0]) for row in rows)
+        results = _stacked(_unpacked(row["results"][0]) for row in rows)
+        order = np.lexsort((-places["similarity"], places["user_id"]))
+        at = spans(np.cumsum(places["n_rows"])[order], places["n_rows"][order])
+        yield _contender_row(_origin(rows[0]), _taken(places, order), _taken(results, at))
+
+
+def _origin(row: pa.RecordBatch) -> dict[str, list]:
+    return row.select(["block", "part", "first_id"]).to_pydict()
+
+
+def _taken(columns: Columns, index: np.ndarray) -> Columns:
+    return {name: values[index] for name, values in columns.items()}
+
+
 def _tile(left: Columns, right: Columns, within: Sequence[str], n_parts: int = 1) -> Tile:
     def numbered(key: str) -> tuple[np.ndarray, np.ndarray]:
         return pd.factorize(np.concatenate([left.pop(key), right.pop(key)]), sort=True)
@@ -254,7 +274,8 @@ def _places(cell: pa.BinaryScalar) -> Columns:
     places = _unpacked(cell)
     if places["similarity"].dtype == np.int32:
         places["similarity"] = places["similarity"] / 10.0**SCORE_DECIMALS
-    return places
+    n_equal = places.pop("n_equal")
+    return {name: np.repeat(values, n_equal) for name, values in places.items()}
 
 
 def _stacked(pieces: Iterable[Columns]) -> Columns:
