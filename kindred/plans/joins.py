@@ -24,12 +24,13 @@ def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how:
 
     Adaptive execution splits an oversized join partition, but only if both sides come straight from a
     shuffle and no later step relies on the join's partitioning. The usual "aggregate by user, join
-    back on user" meets neither condition, and leaves a guest account in one task. Joining on the hash
+    back on user" meets neither condition, and leaves a guest account in one task. Joining on a hash
     of the keys as well gives the join a partitioning that it shares with no other step, so the split
-    always applies. A side that Spark has measured as small is still broadcast.
+    always applies. One bit does that, where a whole hash would add eight bytes that do not compress to
+    every shuffled row. A side that Spark has measured as small is still broadcast.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    key_hash = f"xxhash64({', '.join(keys)}) AS key_hash"
+    key_hash = f"xxhash64({', '.join(keys)}) & 1 AS key_hash"
     joined = left.selectExpr("*", key_hash).join(right.selectExpr("*", key_hash), [*keys, "key_hash"], how)
     return joined.drop("key_hash")
 

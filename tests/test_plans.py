@@ -13,6 +13,7 @@ from kindred.plans.ranking import number_rows, running_totals, top_n
 from kindred.plans.scratch import iterate, materialize, measured, scratch_scope, shared_folder, stored_result
 from kindred.queries import prediction, statistics
 from tests.compare import assert_rows
+from tests.plan_metrics import watched_shuffle_bytes
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -43,6 +44,18 @@ def test_a_hot_key_is_split_where_a_plain_join_would_leave_it_whole(spark, confi
     assert not is_split(rows.join(smallest, "key", "left"))
 
 
+def test_a_join_that_can_be_split_shuffles_little_more_than_a_plain_one(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = spark.range(200_000, numPartitions=4).selectExpr("pmod(xxhash64(id), 50000) AS key", "id")
+    keys = spark.range(50_000, numPartitions=4).selectExpr("id AS key", "id % 7 AS x")
+
+    def shuffled(joined):
+        totals = joined.selectExpr("count(x)", "sum(id)")
+        return watched_shuffle_bytes(spark, lambda: assert_rows(totals, [(200_000, sum(range(200_000)))]))
+
+    assert 0 < shuffled(skew_join(rows, keys, "key")) < 1.3 * shuffled(rows.join(keys, "key"))
+
+
 def test_a_key_that_is_hot_on_both_sides_is_joined_in_many_tasks(spark, configure):
     configure(NO_COALESCING)
     left, right = (spark.range(300).selectExpr("if(id < 200, 0, id) AS key", f"id AS {name}") for name in "ab")
