@@ -60,3 +60,7 @@ def test_a_wide_guest_gets_exact_predictions_with_or_without_room(spark, trainin
         (predict_jaccard(training, targets), dense.predictions(TARGETS, None, metric="jaccard")),
     ):
         assert_rows(predicted.where("item_id < 1000"), expected)
+
+
+def test_a_wide_guest_adds_no_shuffle_to_the_choice_of_k(spark, training, configure):
+    assert_a_wide_guest_adds_no_shuffle(spark, training, configure, evaluation.select_k)
